@@ -1,0 +1,74 @@
+"""What becomes of each raw reading and result, and which of the dropped results could be saved."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import CHART, LAB
+from wardclock.operators.cohort import stay_bounds
+from wardclock.operators.joins import join_dimension, join_within
+from wardclock.operators.measurements import ADMISSION, is_plausible, map_items
+from wardclock.operators.reshape import union_all
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.tables import Location, Sources
+
+
+def measurement_disposition(spark: SparkSession, location: Location) -> DataFrame:
+    """Account for every raw reading and result, per item: used, masked or dropped, and why."""
+    extraction = Extraction.open(spark, location)
+    judged = union_all(
+        map_items(events, extraction.catalogue.for_table(name), "left").select(
+            F.lit(name).alias("table_name"), "itemid", _outcome().alias("outcome")
+        )
+        for name, events in ((CHART, _place_chart(extraction)), (LAB, _place_labs(extraction.sources)))
+    )
+    counts = judged.groupBy("table_name", "itemid", "outcome").agg(F.count("*").alias("row_count"))
+    of_item = F.sum("row_count").over(Window.partitionBy("table_name", "itemid"))
+    return counts.withColumn("item_share", F.col("row_count") / of_item)
+
+
+def recover_unlinked_labs(spark: SparkSession, location: Location) -> DataFrame:
+    """Find the stay of results that lack an admission id, by patient and time; the latest admitted wins."""
+    sources = Sources(spark, location)
+    unlinked = sources.table(LAB, "labevent_id").where("hadm_id IS NULL").drop("hadm_id")
+    stays = stay_bounds(sources.table("icustays"), *ADMISSION)
+    candidates = join_within(unlinked, stays, ["subject_id"], at="charttime", start="icu_intime", end="icu_outtime")
+    since_admission = (F.col("charttime") - F.col("icu_intime")).alias("since_admission")
+    return (
+        candidates.groupBy("labevent_id", "subject_id", "itemid", "charttime")
+        .agg(
+            F.min(F.struct(since_admission, "stay_id", "hadm_id")).alias("best"),
+            F.count("*").alias("candidate_count"),
+        )
+        .select("labevent_id", "subject_id", "best.hadm_id", "best.stay_id", "itemid", "charttime", "candidate_count")
+    )
+
+
+def _outcome() -> Column:
+    return (
+        F.when(F.col("feature").isNull(), "no_rule")
+        .when(F.col("valuenum").isNull(), "no_value")
+        .when(F.col("has_stay").isNull(), "no_stay")
+        .when(~F.col("in_stay").eqNullSafe(True), "outside_stay")
+        .when(~is_plausible(), "out_of_range")
+        .otherwise("used")
+    )
+
+
+def _place_chart(extraction: Extraction) -> DataFrame:
+    """Every bedside event, with whether its stay is in the cohort and whether it holds the event."""
+    stays = stay_bounds(extraction.cohort).withColumn("has_stay", F.lit(True))
+    placed = join_dimension(extraction.sources.table(CHART), stays, ["stay_id"], "left")
+    return placed.withColumn("in_stay", F.col("charttime").between(F.col("icu_intime"), F.col("icu_outtime")))
+
+
+def _place_labs(sources: Sources) -> DataFrame:
+    """Every result, once, with whether its admission has any stay and whether one of them holds it."""
+    labs, stays = sources.table(LAB), stay_bounds(sources.table("icustays"), *ADMISSION)
+    draw = [*ADMISSION, "charttime"]
+    draws_in_stay = (
+        join_within(labs.select(*draw).distinct(), stays, ADMISSION, at="charttime", start="icu_intime", end="icu_outtime")
+        .select(*draw, F.lit(True).alias("in_stay"))
+        .distinct()
+    )
+    with_stays = stays.select(*ADMISSION, F.lit(True).alias("has_stay")).distinct()
+    return join_dimension(labs, with_stays, ADMISSION, "left").join(draws_in_stay, draw, "left")

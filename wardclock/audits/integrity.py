@@ -1,0 +1,112 @@
+"""Broken links, impossible times and repeats in the source tables."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import CHART, LAB
+from wardclock.functions.numeric import total
+from wardclock.operators.cohort import join_stay_dimensions
+from wardclock.operators.joins import index_by_day
+from wardclock.operators.reshape import rows_of, union_all
+from wardclock.sources.tables import Location, Sources
+
+
+def source_integrity_audit(spark: SparkSession, location: Location) -> DataFrame:
+    """Count the violations of twelve assumptions that the extraction makes about its sources.
+
+    Event tables are counted per key before they meet their parent table, so a hot or null key is one row.
+    """
+    sources = Sources(spark, location)
+    sources.validate()
+    stays, admissions = sources.table("icustays"), sources.table("admissions", "subject_id")
+    known_stays = stays.select("stay_id", F.lit(True).alias("has_stay"))
+    return union_all(
+        [
+            _audit_stays(stays, sources.table("patients"), admissions),
+            _audit_chart(sources.table(CHART), known_stays),
+            _audit_labs(sources.table(LAB), admissions),
+            _audit_orders(sources.table("antibiotic"), known_stays),
+            _audit_onsets(sources.table("sepsis3"), known_stays),
+        ]
+    )
+
+
+def overlapping_stays(stays: DataFrame) -> DataFrame:
+    """The ids of the stays that share an instant with another stay of their admission.
+
+    Two such stays share a day, so each admission is examined day by day. In order of admission time, a stay
+    overlaps another exactly if an earlier one reaches it or the next one starts before it ends.
+    """
+    by_day = index_by_day(stays.where("intime <= outtime"), "intime", "outtime")
+    in_order = Window.partitionBy("hadm_id", "day_slot").orderBy("intime", "stay_id")
+    reached = F.max("outtime").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("intime")
+    interrupted = F.lead("intime").over(in_order) <= F.col("outtime")
+    return by_day.withColumn("shared", reached | interrupted).where("shared").select("stay_id").distinct()
+
+
+def _audit_stays(stays: DataFrame, patients: DataFrame, admissions: DataFrame) -> DataFrame:
+    linked = join_stay_dimensions(
+        stays.withColumn("rows", F.lit(1)),
+        patients.select("subject_id", F.lit(True).alias("has_patient")),
+        admissions.select("hadm_id", F.lit(True).alias("has_admission")),
+        how="left",
+    ).join(overlapping_stays(stays).withColumn("shared", F.lit(True)), "stay_id", "left")
+    return _tally(
+        linked,
+        {
+            "stay_without_patient": _rows_where("has_patient IS NULL"),
+            "stay_without_admission": _rows_where("has_admission IS NULL"),
+            "stay_time_missing": _rows_where("intime IS NULL OR outtime IS NULL"),
+            "stay_inverted": _rows_where("outtime < intime"),
+            "stay_overlap": _rows_where("shared"),
+        },
+    )
+
+
+def _audit_chart(chartevents: DataFrame, known_stays: DataFrame) -> DataFrame:
+    readings = chartevents.groupBy("stay_id", "charttime", "itemid", "valuenum").count()
+    per_stay = readings.groupBy("stay_id").agg(F.sum("count").alias("rows"), F.count("*").alias("readings"))
+    return _tally(
+        per_stay.join(known_stays, "stay_id", "left"),
+        {"chart_without_stay": _rows_where("has_stay IS NULL"), "chart_repeat": F.col("rows") - F.col("readings")},
+    )
+
+
+def _audit_labs(labevents: DataFrame, admissions: DataFrame) -> DataFrame:
+    per_admission = labevents.groupBy("hadm_id", "subject_id").agg(F.count("*").alias("rows"))
+    owners = admissions.select("hadm_id", F.col("subject_id").alias("owner"), F.lit(True).alias("has_admission"))
+    return _tally(
+        per_admission.join(owners, "hadm_id", "left"),
+        {
+            "lab_unlinked": _rows_where("has_admission IS NULL"),
+            "lab_wrong_patient": _rows_where("subject_id != owner"),
+        },
+    )
+
+
+def _audit_orders(orders: DataFrame, known_stays: DataFrame) -> DataFrame:
+    inverted = F.count_if(F.col("stoptime") < F.col("starttime"))
+    per_stay = orders.groupBy("stay_id").agg(F.count("*").alias("rows"), inverted.alias("inverted"))
+    return _tally(
+        per_stay.join(known_stays, "stay_id", "left"),
+        {"order_without_stay": _rows_where("has_stay IS NULL"), "order_inverted": F.col("inverted")},
+    )
+
+
+def _audit_onsets(suspicions: DataFrame, known_stays: DataFrame) -> DataFrame:
+    linked = suspicions.withColumn("rows", F.lit(1)).join(known_stays, "stay_id", "left")
+    return _tally(linked, {"onset_without_stay": _rows_where("has_stay IS NULL")})
+
+
+def _rows_where(condition: str) -> Column:
+    return F.when(F.expr(condition), F.col("rows"))
+
+
+def _tally(groups: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
+    """One row per check, from groups that each stand for ``rows`` source rows."""
+    totals = groups.agg(total("rows").alias("rows"), *(total(count).alias(name) for name, count in violations.items()))
+    return totals.select(
+        rows_of({"check_name": name, "checked_rows": F.col("rows"), "violations": F.col(name)} for name in violations)
+    )

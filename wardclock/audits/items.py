@@ -1,0 +1,95 @@
+"""Profiles of every item in the event tables, with or without a rule, as a basis for new rules."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import CHART, LAB
+from wardclock.functions.numeric import is_finite
+from wardclock.operators.reshape import rows_of, union_all
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.tables import Location, Sources
+
+ITEM = ("table_name", "itemid")
+
+# A quantile sketch of this accuracy is off by at most 1/2000 of the ranks.
+_QUANTILE_ACCURACY = 2000
+# A distinct-count sketch of 2^14 registers has a standard error of 0.8 %.
+_SKETCH_BITS = 14
+
+
+def all_events(sources: Sources, *columns: str) -> DataFrame:
+    """The ``itemid`` and the given columns of both event tables, with the ``table_name`` of each row."""
+    return union_all(
+        sources.table(name, *columns).select(F.lit(name).alias("table_name"), "itemid", *columns)
+        for name in (CHART, LAB)
+    )
+
+
+def item_rules(extraction: Extraction) -> DataFrame:
+    """The catalogue keyed like ``all_events``, and marked for broadcast as its size is bounded."""
+    return F.broadcast(extraction.catalogue.to_frame(extraction.spark).withColumnRenamed("linksto", "table_name"))
+
+
+def item_unit_inventory(spark: SparkSession, location: Location) -> DataFrame:
+    """List the items and units in use, to find items without a rule and units that are not the expected one."""
+    extraction = Extraction.open(spark, location)
+    events = all_events(extraction.sources, "subject_id", "valuenum", "valueuom")
+    per_patient = events.groupBy(*ITEM, _unit_text("valueuom").alias("unit_text"), "subject_id").agg(
+        F.count("*").alias("row_count"), F.count("valuenum").alias("numeric_rows")
+    )
+    inventory = per_patient.groupBy(*ITEM, "unit_text").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("numeric_rows").alias("numeric_rows"),
+        F.count("subject_id").alias("patient_count"),
+    )
+    dictionary = extraction.sources.table("item_dictionary").withColumn("expected", _unit_text("unitname"))
+    return (
+        inventory.join(dictionary, "itemid", "left")
+        .join(item_rules(extraction), list(ITEM), "left")
+        .select(
+            *inventory.columns,
+            "item_label",
+            "feature",
+            (F.col("unit_text") == F.col("expected")).alias("expected_unit"),
+        )
+    )
+
+
+def approx_item_quantiles(
+    spark: SparkSession, location: Location, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
+    """Estimate percentiles of every item's raw values in one pass, with a mergeable sketch per item."""
+    values = all_events(Sources(spark, location), "valuenum").where(is_finite("valuenum"))
+    sketched = values.groupBy(*ITEM).agg(
+        F.count("*").alias("value_count"),
+        F.percentile_approx("valuenum", [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY).alias("estimates"),
+    )
+    return sketched.select(
+        *ITEM,
+        rows_of(
+            {"pct": pct, "value_count": F.col("value_count"), "estimate": F.col("estimates")[position]}
+            for position, pct in enumerate(percentiles)
+        ),
+    )
+
+
+def approx_distinct_patients(spark: SparkSession, location: Location) -> DataFrame:
+    """Estimate how many patients have each item, per year and, by merging the yearly sketches, overall."""
+    events = all_events(Sources(spark, location), "subject_id", "charttime").where("charttime IS NOT NULL")
+    yearly = events.groupBy(*ITEM, F.year("charttime").alias("year")).agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg("subject_id", _SKETCH_BITS).alias("patients")
+    )
+    return (
+        yearly.withColumn("chart_year", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
+        .groupBy(*ITEM, "chart_year")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patient_estimate"),
+        )
+    )
+
+
+def _unit_text(unit: str) -> Column:
+    return F.when(F.trim(unit) != "", F.lower(F.trim(unit))).otherwise("(none)")

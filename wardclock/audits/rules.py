@@ -1,0 +1,125 @@
+"""Tests the feature rules against the data: their mapping, their pooling of items and their ranges."""
+
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.audits.items import ITEM, all_events, item_rules
+from wardclock.functions.numeric import TOLERANCE, is_finite, total
+from wardclock.operators.distributions import describe
+from wardclock.operators.measurements import is_plausible, select_measurements
+from wardclock.operators.medians import CELL, hourly_medians
+from wardclock.operators.panel import estimated_mean_pressure
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.tables import Location
+from wardclock.storage.workspace import checkpoint
+
+
+def pressure_mapping_audit(spark: SparkSession, location: Location) -> DataFrame:
+    """Test whether the rules exchange mean and diastolic pressure.
+
+    Under the right mapping the three pressures are in order, and the mean is close to its textbook estimate.
+    """
+    mappings = F.array(_mapping_fit("as_given", "map", "dbp"), _mapping_fit("exchanged", "dbp", "map"))
+    pressures = Extraction.open(spark, location).for_features("sbp", "map", "dbp").vitals()
+    return pressures.agg(mappings.alias("mappings")).select(F.inline("mappings"))
+
+
+def synonym_item_agreement(spark: SparkSession, location: Location) -> DataFrame:
+    """Compare the two items of a pooled feature, such as line and cuff pressure, in the hours that have both."""
+    extraction = Extraction.open(spark, location)
+    items_per_feature = Counter(rule.feature for rule in extraction.catalogue.rules)
+    pooled = extraction.for_features(*(name for name, items in items_per_feature.items() if items == 2))
+    difference = F.max_by("median_value", "itemid") - F.min_by("median_value", "itemid")
+    agreement = (
+        hourly_medians(pooled.readings().where("value IS NOT NULL"), "itemid")
+        .groupBy(*CELL)
+        .agg(F.when(F.count("*") == 2, difference).alias("difference"))
+        .groupBy("feature")
+        .agg(
+            F.count("difference").alias("paired_hours"),
+            F.avg("difference").alias("mean_difference"),
+            F.avg(F.abs("difference")).alias("mean_abs_difference"),
+            F.stddev_samp("difference").alias("sd_difference"),
+        )
+    )
+    rules = pooled.catalogue.to_frame(spark)
+    pairs = rules.groupBy("feature").agg(F.min("itemid").alias("item_a"), F.max("itemid").alias("item_b"))
+    return pairs.join(agreement, "feature", "left").fillna(0, ["paired_hours"])
+
+
+def plausible_range_refit(spark: SparkSession, location: Location) -> DataFrame:
+    """Derive each item's range from its data by repeated outlier removal, and hold it against the rule's."""
+    extraction = Extraction.open(spark, location)
+    rules = item_rules(extraction)
+    events = select_measurements(all_events(extraction.sources, "valuenum"), extraction.catalogue)
+    counts = checkpoint(
+        events.where(is_finite("valuenum")).join(rules, list(ITEM), "semi").groupBy("itemid", "valuenum").count()
+    )
+    count, kept = F.col("count"), _is_kept()
+    return (
+        counts.join(F.broadcast(clip_outliers(counts)), "itemid")
+        .join(rules, "itemid")
+        .groupBy("itemid", "feature")
+        .agg(
+            F.sum(count).alias("value_count"),
+            total(F.when(kept, count)).alias("kept_count"),
+            F.max("dropping_passes").alias("dropping_rounds"),
+            F.min(F.when(kept, F.col("valuenum"))).alias("kept_low"),
+            F.max(F.when(kept, F.col("valuenum"))).alias("kept_high"),
+            total(F.when(kept & ~is_plausible(), count)).alias("kept_but_masked"),
+            total(F.when(~kept & is_plausible(), count)).alias("dropped_but_valid"),
+        )
+    )
+
+
+def clip_outliers(counts: DataFrame, deviations: float = 4, max_passes: int = 10) -> DataFrame:
+    """Per item, the ``low`` and ``high`` limits left after repeatedly dropping values far from the mean.
+
+    ``counts`` has a ``count`` per catalogue item and distinct ``valuenum``, so no pass reads raw events. The
+    kept values always form an interval, so the state is one row per item and bounded like the catalogue.
+    Moments are taken about the median, which keeps them accurate however wild the dropped values were.
+    """
+    values = counts.withColumnRenamed("valuenum", "value")
+    limits = describe(values, ["itemid"], weight=F.col("count"), median=0.5).select(
+        "itemid",
+        "median",
+        F.col("min_value").alias("low"),
+        F.col("max_value").alias("high"),
+        F.lit(0).alias("dropping_passes"),
+    )
+    count, offset = F.col("count"), F.col("valuenum") - F.col("median")
+    shift = F.sum(count * offset) / F.sum(count)
+    variance = F.greatest(F.sum(count * offset * offset) / F.sum(count) - shift * shift, F.lit(0.0))
+    mean, reach = F.col("median") + shift, deviations * F.sqrt(variance) + TOLERANCE
+    dropping = (F.min("valuenum") < mean - reach) | (F.max("valuenum") > mean + reach)
+    next_limits = [
+        F.greatest(F.min("valuenum"), mean - reach).alias("low"),
+        F.least(F.max("valuenum"), mean + reach).alias("high"),
+        (F.max("dropping_passes") + dropping.cast("int")).alias("dropping_passes"),
+        dropping.alias("dropping"),
+    ]
+    for _ in range(max_passes):
+        kept = counts.join(F.broadcast(limits), "itemid").where(_is_kept())
+        limits = checkpoint(kept.groupBy("itemid", "median").agg(*next_limits))
+        if limits.where("dropping").isEmpty():
+            break
+    return limits
+
+
+def _is_kept() -> Column:
+    return F.col("valuenum").between(F.col("low"), F.col("high"))
+
+
+def _mapping_fit(name: str, mean: str, diastolic: str) -> Column:
+    """Aggregate: how well the hourly pressures fit together if these columns are the mean and the diastolic."""
+    estimate = estimated_mean_pressure(diastolic=diastolic)
+    error = F.abs(F.col(mean) - estimate)
+    return F.struct(
+        F.lit(name).alias("mapping"),
+        F.count(error).alias("complete_hours"),
+        F.count_if(F.col(mean).between(F.col(diastolic), F.col("sbp"))).alias("ordered_hours"),
+        F.avg(error).alias("mean_formula_error"),
+        F.count_if(F.col(mean).isNull() & estimate.isNotNull()).alias("fillable_hours"),
+    )

@@ -1,0 +1,82 @@
+"""How often features are really measured, and whether their values were known in time."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardclock.functions.clock import hours, minutes_between
+from wardclock.functions.numeric import differs
+from wardclock.operators.distributions import describe
+from wardclock.operators.medians import CELL, count_values, middle_value
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.tables import Location
+from wardclock.storage.workspace import checkpoint
+
+
+def measurement_gaps(spark: SparkSession, location: Location) -> DataFrame:
+    """Describe, per feature, the time between consecutive readings, to judge whether hours are the right grain."""
+    gaps = gaps_between_readings(Extraction.open(spark, location).readings().where("value IS NOT NULL"))
+    tallies = checkpoint(
+        gaps.withColumnRenamed("minutes", "value")
+        .groupingSets([("feature", "value"), ("feature", "stay_id")], "feature", "value", "stay_id")
+        .agg(F.count("*").alias("gaps"))
+    )
+    counts = tallies.groupBy("feature").agg(
+        F.count("stay_id").alias("stay_count"),
+        F.sum(F.when(F.col("value") > 60, F.col("gaps")).otherwise(0)).alias("gaps_over_hour"),
+    )
+    lengths = describe(tallies, ["feature"], weight=F.col("gaps"), median_minutes=0.5, p90_minutes=0.9)
+    return lengths.join(counts, "feature").select(
+        "feature",
+        F.col("value_count").alias("gap_count"),
+        "stay_count",
+        "median_minutes",
+        "p90_minutes",
+        F.col("max_value").alias("max_minutes"),
+        "gaps_over_hour",
+    )
+
+
+def gaps_between_readings(readings: DataFrame) -> DataFrame:
+    """The ``minutes`` between consecutive distinct times of each stay and feature.
+
+    A dense stay is never sorted in one task. Readings find their predecessor within their own hour, and only
+    the first of each hour is lined up with the stay's other hours.
+    """
+    in_hour = Window.partitionBy(*CELL).orderBy("charttime")
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Exactly the first readings of the hours have a null `previous`, and so share a partition.
+    across_hours = Window.partitionBy("stay_id", "feature", "previous").orderBy("hour")
+    return (
+        readings.select(*CELL, "charttime")
+        .distinct()
+        .withColumns({"previous": F.lag("charttime").over(in_hour), "hour_end": F.max("charttime").over(whole_hour)})
+        .withColumn("previous", F.coalesce("previous", F.lag("hour_end").over(across_hours)))
+        .where("previous IS NOT NULL")
+        .select("stay_id", "feature", minutes_between("previous", "charttime").alias("minutes"))
+    )
+
+
+def late_result_leakage(spark: SparkSession, location: Location) -> DataFrame:
+    """Count, per feature, the hourly values that were unknown or different when their hour ended.
+
+    A model trained on such values learns from information that it would not have had at the bedside.
+    """
+    readings = Extraction.open(spark, location).readings("storetime").where("value IS NOT NULL")
+    on_time = F.count_if(F.col("storetime") < F.col("hour") + hours(1))
+    cells = (
+        count_values(readings, CELL, on_time.alias("on_time"))
+        .withColumns({"final": middle_value(CELL), "known": middle_value(CELL, weight="on_time")})
+        .groupBy(*CELL)
+        .agg(
+            F.avg("final").alias("final"),
+            F.avg("known").alias("known"),
+            F.sum(F.col("valid_readings") - F.col("on_time")).alias("late_readings"),
+        )
+    )
+    return cells.groupBy("feature").agg(
+        F.count("*").alias("cell_count"),
+        F.count_if(F.col("known").isNull()).alias("unknown_cells"),
+        F.count_if(F.col("known").isNotNull() & differs("known", "final")).alias("revised_cells"),
+        F.count_if(~differs("known", "final")).alias("settled_cells"),
+        F.sum("late_readings").alias("late_readings"),
+    )

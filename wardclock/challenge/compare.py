@@ -1,0 +1,117 @@
+"""How closely the dataset resembles the challenge's data, and weights that even out their case mix."""
+
+from collections import Counter
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import FEATURES
+from wardclock.challenge.load import challenge_hours
+from wardclock.operators.distributions import running_totals
+from wardclock.operators.reshape import literal_table, unpivot_features
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.tables import Location
+
+Stratum = tuple[bool, int]
+
+_SIDES = ("own", "challenge")
+
+
+def compare_with_challenge(spark: SparkSession, location: Location) -> DataFrame:
+    """Check feature by feature that the dataset is really on the same scale as the challenge's data."""
+    extraction = Extraction.open(spark, location)
+    return compare_distributions(extraction.dataset(), challenge_hours(extraction.sources), FEATURES)
+
+
+def compare_distributions(own: DataFrame, challenge: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: counts, means, standardised difference and exact Kolmogorov-Smirnov distance of two tables.
+
+    Values are compared to six decimals, so that noise from unit conversions does not split equal values.
+    """
+    values = unpivot_features(own, features).withColumn("side", F.lit("own"))
+    values = values.union(unpivot_features(challenge, features).withColumn("side", F.lit("challenge")))
+    counts = (
+        values.groupBy("feature", "value")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES))
+        .groupBy("feature", F.round("value", 6).alias("value"))
+        .agg(*(F.sum(side).alias(side) for side in _SIDES))
+        .withColumns({f"{side}_mass": F.col(side) * F.col("value") for side in _SIDES})
+    )
+    own_share, challenge_share = (F.try_divide(f"{side}_through", f"{side}_total") for side in _SIDES)
+    pooled_sd = F.sqrt((_variance("own") + _variance("challenge")) / 2)
+    compared = (
+        running_totals(counts, ["feature"], [*_SIDES, *(f"{side}_mass" for side in _SIDES)])
+        .groupBy("feature")
+        .agg(
+            *(F.sum(side).alias(f"{side}_count") for side in _SIDES),
+            *(_mean(side).alias(f"{side}_mean") for side in _SIDES),
+            F.try_divide(_mean("own") - _mean("challenge"), pooled_sd).alias("standardized_difference"),
+            F.max(F.abs(own_share - challenge_share)).alias("ks_distance"),
+        )
+    )
+    listing = literal_table(own.sparkSession, ({"feature": name} for name in features))
+    return listing.join(compared, "feature", "left").fillna(0, ["own_count", "challenge_count"])
+
+
+def cohort_raking_weights(spark: SparkSession, location: Location) -> DataFrame:
+    """Weight the cohort's stays so that their gender and age mix equals that of the challenge's patients."""
+    extraction = Extraction.open(spark, location)
+    patients = (
+        challenge_hours(extraction.sources)
+        .groupBy("file_name")
+        .agg(*(F.min_by(name, "line_no").alias(name) for name in ("gender", "age")))
+        .where("age IS NOT NULL")
+        .select(*_stratum(male=1))
+    )
+    stays = extraction.cohort.select("stay_id", *_stratum(male="M"))
+    weight = F.lit(None).cast("double")
+    for (is_male, age_band), value in rake(_count_strata(stays), _count_strata(patients)).items():
+        weight = F.when((F.col("is_male") == is_male) & (F.col("age_band") == age_band), value).otherwise(weight)
+    return stays.withColumn("stay_weight", weight)
+
+
+def rake(sizes: Mapping[Stratum, int], target_sizes: Mapping[Stratum, int], sweeps: int = 20) -> dict[Stratum, float]:
+    """Iterative proportional fitting: a weight per stratum under which both margins have the target's shares.
+
+    Stays of one stratum share their weight, so eight counts stand for the cohort whatever its size. A category
+    that the target lacks is left as it is.
+    """
+    weights = dict.fromkeys(sizes, 1.0)
+    population, target_population = sum(sizes.values()), sum(target_sizes.values())
+    for axis in (0, 1) * sweeps:
+        wanted = _margin(target_sizes, axis)
+        reached = _margin({stratum: size * weights[stratum] for stratum, size in sizes.items()}, axis)
+        for stratum in weights:
+            if wanted[stratum[axis]]:
+                weights[stratum] *= wanted[stratum[axis]] / target_population * population / reached[stratum[axis]]
+    return weights
+
+
+def _mean(side: str) -> Column:
+    return F.try_divide(F.sum(f"{side}_mass"), F.sum(side))
+
+
+def _variance(side: str) -> Column:
+    """Aggregate: one side's population variance, exactly 0 if it has a single distinct value."""
+    deviation = F.col("value") - F.try_divide(f"{side}_mass_total", f"{side}_total")
+    variance = F.try_divide(F.sum(F.col(side) * deviation * deviation), F.sum(side))
+    return F.when(F.count_if(F.col(side) > 0) == 1, 0.0).otherwise(variance)
+
+
+def _stratum(male: object) -> tuple[Column, Column]:
+    age = F.col("age")
+    age_band = F.when(age < 45, 1).when(age < 65, 2).when(age < 80, 3).otherwise(4)
+    return F.col("gender").eqNullSafe(male).alias("is_male"), age_band.alias("age_band")
+
+
+def _count_strata(people: DataFrame) -> dict[Stratum, int]:
+    counts = people.groupBy("is_male", "age_band").count().collect()
+    return {(is_male, age_band): count for is_male, age_band, count in sorted(counts)}
+
+
+def _margin(amounts: Mapping[Stratum, float], axis: int) -> Counter:
+    margin: Counter = Counter()
+    for stratum, amount in amounts.items():
+        margin[stratum[axis]] += amount
+    return margin

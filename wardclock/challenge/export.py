@@ -1,0 +1,119 @@
+"""Writes the dataset as challenge files, so that the same models and scorers can read both."""
+
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import FEATURES
+from wardclock.challenge.layout import FIELDS, FIO2_PERCENT_PER_FRACTION, HEADER, MISSING, SEPARATOR, SUFFIX
+from wardclock.functions.clock import hours, whole_hours_between
+from wardclock.functions.text import plain_decimal
+from wardclock.operators.cohort import attach_stay_bounds
+from wardclock.operators.labels import attach_onsets, horizon_label
+from wardclock.operators.reshape import expand_to_hours
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.schemas import as_ddl
+from wardclock.sources.tables import Location
+from wardclock.storage import files
+from wardclock.storage.workspace import new_folder
+
+CURRENT_FILE = "CURRENT"
+
+_WHOLE_NUMBER_FIELDS = {"age", "gender", "unit1", "unit2", "iculos", "sepsislabel"}
+
+
+def export_challenge_files(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """Export one challenge file per stay of the dataset, and return the files read back."""
+    target = output or new_folder(spark, "export")
+    write_challenge_files(to_challenge_layout(Extraction.open(spark, location)), target)
+    return read_export(spark, target)
+
+
+def to_challenge_layout(extraction: Extraction) -> DataFrame:
+    """The dataset with the challenge's fields and conventions, and ``stay_id``.
+
+    The challenge has a line for every hour, so the hours that a stay skips are added, labelled but unmeasured.
+    Its ``iculos`` counts the hours so far, and its ``hospadmtime`` looks back from ICU admission.
+    """
+    dataset = attach_onsets(attach_stay_bounds(extraction.dataset(), extraction.cohort), extraction.onsets())
+    in_time = Window.partitionBy("stay_id").orderBy("hour")
+    spans = dataset.withColumns(
+        {
+            "first_hour": F.first("hour").over(in_time),
+            "before_next": F.coalesce(F.lead("hour").over(in_time) - hours(1), "hour"),
+            "fio2": F.col("fio2") / FIO2_PERCENT_PER_FRACTION,
+        }
+    ).withColumnRenamed("hour", "measured_hour")
+    packed = spans.withColumn("features", F.struct(*FEATURES)).drop(*FEATURES)
+    return (
+        horizon_label(expand_to_hours(packed, "measured_hour", "before_next"), extraction.settings)
+        .withColumns(
+            {
+                "features": F.when(F.col("hour") == F.col("measured_hour"), F.col("features")),
+                "gender": F.when(F.col("gender") == "M", 1).when(F.col("gender") == "F", 0),
+                "hospadmtime": 0 - F.col("hospadmtime"),
+                "iculos": (whole_hours_between("first_hour", "hour") + 1).cast("int"),
+            }
+        )
+        .select("*", "features.*")
+        .select("stay_id", *FIELDS)
+    )
+
+
+def write_challenge_files(rows: DataFrame, target: str) -> str:
+    """Write one file per ``stay_id`` of ``rows``, and return the folder that holds them.
+
+    Each export gets a new folder in ``target``. The file ``CURRENT`` is pointed at it once it is complete,
+    which replaces an earlier export in one step: readers never see a mix of the two, or half of one.
+    """
+    spark, name = rows.sparkSession, f"files-{uuid.uuid4().hex}"
+    cells = F.transform(F.array(*FIELDS), plain_decimal)
+    lines = rows.select("stay_id", "iculos", F.array_join(cells, SEPARATOR, MISSING).alias("line"))
+    in_file_order = lines.repartition("stay_id").sortWithinPartitions("stay_id", "iculos")
+    _write_from_tasks(in_file_order.select("stay_id", "line"), files.as_uri(spark, f"{target}/{name}"))
+    files.write_text(spark, f"{target}/{name}/_SUCCESS", "")
+    files.write_text(spark, f"{target}/{CURRENT_FILE}", name)
+    return f"{target}/{name}"
+
+
+def read_export(spark: SparkSession, target: str) -> DataFrame:
+    """The current export at ``target``: one typed row per data line, with its ``file_name``."""
+    name = files.read_text(spark, f"{target}/{CURRENT_FILE}")
+    if not name:
+        raise FileNotFoundError(f"there is no finished export at {target}")
+    lines = spark.read.csv(
+        f"{target}/{name}",
+        schema=as_ddl({field: "int" if field in _WHOLE_NUMBER_FIELDS else "double" for field in FIELDS}),
+        sep=SEPARATOR,
+        nullValue=MISSING,
+        header=True,
+        mode="FAILFAST",
+    )
+    return lines.select("_metadata.file_name", "*")
+
+
+def _write_from_tasks(lines: DataFrame, folder_uri: str) -> None:
+    """Stream sorted (stay, line) rows into files named after the stay, which Spark's own writers cannot do.
+
+    A file is written under a hidden name and then moved into place, so a retried task just replaces it.
+    """
+
+    def write_partition(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        file_system, folder = FileSystem.from_uri(folder_uri)
+        file_system.create_dir(folder)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for stay_id, stay_rows in groupby(rows, key=itemgetter(0)):
+            unfinished = f"{folder}/.{stay_id}-{uuid.uuid4().hex}"
+            with file_system.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
+                stream.write(f"{HEADER}\n".encode())
+                stream.writelines(f"{line}\n".encode() for _, line in stay_rows)
+            file_system.move(unfinished, f"{folder}/{stay_id}{SUFFIX}")
+        return iter(())
+
+    lines.mapInArrow(write_partition, "written int").write.format("noop").mode("append").save()

@@ -1,0 +1,15 @@
+"""The challenge's file format: one pipe-separated file per patient, with a header and a line per hour."""
+
+# The 41 field names, in file order.
+HEADER = (
+    "HR|O2Sat|Temp|SBP|MAP|DBP|Resp|EtCO2|BaseExcess|HCO3|FiO2|pH|PaCO2|SaO2|AST|BUN|Alkalinephos|Calcium|"
+    "Chloride|Creatinine|Bilirubin_direct|Glucose|Lactate|Magnesium|Phosphate|Potassium|Bilirubin_total|"
+    "TroponinI|Hct|Hgb|PTT|WBC|Fibrinogen|Platelets|Age|Gender|Unit1|Unit2|HospAdmTime|ICULOS|SepsisLabel"
+)
+SEPARATOR = "|"
+MISSING = "NaN"
+SUFFIX = ".psv"
+FIELDS = tuple(HEADER.lower().split(SEPARATOR))
+
+# The challenge gives supplied oxygen as a fraction, the dataset as a percentage.
+FIO2_PERCENT_PER_FRACTION = 100

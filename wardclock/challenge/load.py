@@ -1,0 +1,90 @@
+"""Parses the challenge's per-patient files into one typed hourly table."""
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.challenge.layout import FIELDS, FIO2_PERCENT_PER_FRACTION, HEADER, MISSING, SEPARATOR, SUFFIX
+from wardclock.sources.tables import Location, Sources
+from wardclock.storage.intake import Intake, store_intake
+from wardclock.storage.workspace import new_folder
+
+LINE_ID = ("file_name", "line_no", "site")
+
+_SEPARATOR_PATTERN = re.escape(SEPARATOR)
+_VALUE_PATTERN = rf"(?:{MISSING}|-?[0-9]++(?:\.[0-9]++)?){_SEPARATOR_PATTERN}"
+_LINE_PATTERN = rf"\A(?:{_VALUE_PATTERN}){{{len(FIELDS) - 1}}}[01]\z"
+
+
+def load_challenge_files(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """Load the ``challenge_files`` table, quarantine its bad files and lines, and return the typed table."""
+    files = Sources(spark, location).table("challenge_files")
+    return ingest_challenge_files(files, output or new_folder(spark, "challenge")).table
+
+
+def read_challenge_folder(spark: SparkSession, folder: str, site: str) -> DataFrame:
+    """A folder of challenge files in the shape of the ``challenge_files`` table: one row per file."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
+    return files.select("_metadata.file_name", F.lit(site).alias("site"), F.col("value").alias("file_text"))
+
+
+def ingest_challenge_files(files: DataFrame, output: str) -> Intake:
+    """Store the accepted lines as a typed table, and each rejected file or line with its ``reason``."""
+    accepted = F.col("reason").isNull()
+    return store_intake(
+        _with_fields(judge_lines(files)).withColumn("line", F.when(~accepted, F.col("line"))),
+        output,
+        accepted=accepted,
+        table_columns=[*LINE_ID, *FIELDS],
+        quarantine_columns=[*LINE_ID, "reason", "line"],
+    )
+
+
+def challenge_hours(sources: Sources) -> DataFrame:
+    """The accepted lines of the ``challenge_files`` table in the dataset's units, without storing anything."""
+    lines = judge_lines(sources.table("challenge_files")).where("reason IS NULL")
+    typed = _with_fields(lines.withColumn("reason", F.lit(None))).drop("line", "reason")
+    return typed.withColumn("fio2", F.col("fio2") * FIO2_PERCENT_PER_FRACTION)
+
+
+def judge_lines(files: DataFrame) -> DataFrame:
+    """One row per non-empty data ``line``, with the ``reason`` to reject it, if any. Nothing is trimmed.
+
+    A file with a wrong header is rejected whole, and appears as a single row for its first line.
+    """
+    first_line = F.substring_index("file_text", "\n", 1)
+    has_header, line = F.col("has_header"), F.col("line")
+    raw_lines = F.when(has_header, F.split("file_text", "\n")).otherwise(F.array(first_line))
+    reason = (
+        F.when(~has_header, "bad_header")
+        .when(line.rlike(_LINE_PATTERN), None)
+        .when(F.size(F.split(line, _SEPARATOR_PATTERN)) != len(FIELDS), "wrong_field_count")
+        .when(~F.substring_index(line, SEPARATOR, -1).isin("0", "1"), "bad_label")
+        .otherwise("not_a_number")
+    )
+    return (
+        files.withColumn("has_header", _without_carriage_return(first_line) == HEADER)
+        .select("file_name", "site", "has_header", F.posexplode(raw_lines).alias("position", "line"))
+        .where(~has_header | ((F.col("position") > 0) & ~line.isin("", "\r")))
+        .withColumns({"line_no": F.col("position") + 1, "line": _without_carriage_return(line)})
+        .select(*LINE_ID, "line", reason.alias("reason"))
+    )
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the 41 typed fields; they are null in a rejected line."""
+    *numbers, label = FIELDS
+    return (
+        lines.withColumn("fields", F.when(F.col("reason").isNull(), F.split("line", _SEPARATOR_PATTERN)))
+        .selectExpr(
+            "*",
+            *(f"double(if(fields[{n}] = '{MISSING}', NULL, fields[{n}])) AS {name}" for n, name in enumerate(numbers)),
+            f"int(fields[{len(numbers)}]) AS {label}",
+        )
+        .drop("fields")
+    )
+
+
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -1,0 +1,46 @@
+"""Arithmetic on wall-clock times (``timestamp_ntz``) that ignores the session time zone.
+
+``date_trunc`` and ``timestamp_diff`` first convert to a zoned timestamp, which moves any time that falls in
+a daylight-saving gap. Interval arithmetic does not, so everything here is built on it. Times are passed as
+column names.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Earlier than any data, so that truncating the distance from it rounds down.
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
+
+def hours(amount: float) -> Column:
+    """A fixed number of hours as an interval."""
+    return F.expr(f"INTERVAL '{amount * 3600:.6f}' SECOND")
+
+
+def floor_hour(time: str) -> Column:
+    """The start of the clock hour that holds ``time``."""
+    return F.expr(f"{_ORIGIN} + CAST({time} - {_ORIGIN} AS INTERVAL HOUR)")
+
+
+def hour_number(time: str) -> Column:
+    """A running number for the clock hour that holds ``time``; consecutive hours differ by one."""
+    return whole_hours_between(_ORIGIN, time)
+
+
+def whole_hours_between(start: str, end: str) -> Column:
+    """``end - start`` in complete hours, truncated towards zero."""
+    return F.expr(f"bigint(CAST({end} - {start} AS INTERVAL HOUR))")
+
+
+def hours_between(start: str, end: str) -> Column:
+    """``end - start`` in fractional hours."""
+    return _elapsed(start, end, unit_seconds=3600)
+
+
+def minutes_between(start: str, end: str) -> Column:
+    """``end - start`` in fractional minutes."""
+    return _elapsed(start, end, unit_seconds=60)
+
+
+def _elapsed(start: str, end: str, unit_seconds: int) -> Column:
+    return F.expr(f"double(CAST({end} - {start} AS DECIMAL(18, 6))) / {unit_seconds}")

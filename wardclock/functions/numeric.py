@@ -1,0 +1,35 @@
+"""Numeric expressions with exact rounding and defined behaviour on nulls and zeros."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Two measurements closer than this are the same value; the difference is floating-point noise.
+TOLERANCE = 1e-9
+
+
+def percent(part: Column, whole: Column) -> Column:
+    """``100 * part / whole`` for two counts, rounded half up to two decimals; null if ``whole`` is 0.
+
+    Integer division decides the rounding, so a tie such as 201 / 20000 is not lost to binary fractions.
+    """
+    return F.when(whole > 0, F.call_function("div", part * 20_000 + whole, whole * 2) / 100)
+
+
+def total(amount: Column | str) -> Column:
+    """A sum that is 0 rather than null over no rows."""
+    return F.coalesce(F.sum(amount), F.lit(0))
+
+
+def is_finite(value: Column | str) -> Column:
+    """True for a real number, false for NaN and the infinities, null for null."""
+    return F.abs(value) < float("inf")
+
+
+def differs(left: str, right: str) -> Column:
+    """Whether two double columns are more than ``TOLERANCE`` apart, or exactly one of them is null."""
+    return F.expr(f"NOT ({left} <=> {right} OR coalesce(abs({left} - {right}) <= {TOLERANCE}, false))")
+
+
+def logistic(log_odds: Column) -> Column:
+    """The probability that belongs to the given log odds."""
+    return 1 / (1 + F.exp(-log_odds))

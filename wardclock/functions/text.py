@@ -1,0 +1,28 @@
+"""Text forms of name sets and numbers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+NAME_SEPARATOR = "; "
+
+
+def name_list(names: Column | str, separator: str = NAME_SEPARATOR) -> Column:
+    """An array of names as one text in code point order; null for an empty array."""
+    return F.when(F.size(names) > 0, F.array_join(F.sort_array(names), separator))
+
+
+def plain_decimal(number: Column) -> Column:
+    """A finite double as text without an exponent, keeping every digit that is needed to read it back."""
+    text = number.cast("string")
+    sign = F.when(number < 0, "-").otherwise("")
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    whole_digits = F.substring_index(text, "E", -1).cast("int") + 1
+    below_one = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
+    decimals = F.when(F.length(digits) > whole_digits, F.substr(digits, whole_digits + 1))
+    above_one = F.concat(sign, F.concat_ws(".", F.rpad(digits, whole_digits, "0"), decimals))
+    return (
+        F.when(text.endswith(".0"), F.substring_index(text, ".", 1))
+        .when(~text.contains("E"), text)
+        .when(text.contains("E-"), below_one)
+        .otherwise(above_one)
+    )

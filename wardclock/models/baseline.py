@@ -1,0 +1,64 @@
+"""The interpretable baseline: a logistic model of the label on one hour's age and features."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import FEATURES
+from wardclock.models.logistic import LogisticModel
+from wardclock.operators.reshape import STAY_HOUR
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.tables import Location
+from wardclock.storage.workspace import checkpoint, new_folder
+
+PREDICTORS = ("age", *FEATURES)
+PENALTY = 0.005
+
+
+def fit_baseline(dataset: DataFrame) -> LogisticModel:
+    """Fit the baseline on all rows of a stored dataset, each weighing the same."""
+    return LogisticModel.fit(dataset, PREDICTORS, "sepsislabel", PENALTY)
+
+
+def sepsis_risk_logistic(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """Fit and store the baseline model and return its terms; there are none unless both labels occur."""
+    path = output or new_folder(spark, "baseline-model")
+    model = fit_baseline(checkpoint(Extraction.open(spark, location).dataset()))
+    model.save(spark, path)
+    return spark.read.parquet(path).where(F.lit(bool(model.coefficients)))
+
+
+def risk_feature_attribution(spark: SparkSession, location: Location) -> DataFrame:
+    """Explain each hour's baseline risk by what every measured value contributed, for the review of alarms."""
+    dataset = checkpoint(Extraction.open(spark, location).dataset())
+    return attribute_risk(dataset, fit_baseline(dataset))
+
+
+def attribute_risk(dataset: DataFrame, model: LogisticModel) -> DataFrame:
+    """One row per hour and measured predictor, ranked within the hour by the size of its ``contribution``.
+
+    A contribution is the change in log odds against a patient with the average value, which for a linear
+    model is the predictor's Shapley value. An hour's contributions and ``base_log_odds`` add up to exactly
+    the log odds of its ``risk``; a missing value contributes nothing and has no row.
+    """
+    entries = [
+        f"if(`{name}` IS NULL, NULL, struct(abs({effect}) AS size, '{name}' AS feature,"
+        f" double(`{name}`) AS value, {effect} AS contribution))"
+        for name, effect in model.contributions().items()
+    ]
+    entry_type = "struct<size: double, feature: string, value: double, contribution: double>"
+    largest_first = F.sort_array(F.expr(f"array({', '.join(entries)})").cast(f"array<{entry_type}>"), asc=False)
+    return (
+        dataset.select(*STAY_HOUR, model.risk().alias("risk"), largest_first.alias("entries"))
+        .select(*STAY_HOUR, "risk", F.posexplode_outer("entries").alias("position", "entry"))
+        .where("entry IS NOT NULL")
+        .select(
+            *STAY_HOUR,
+            "risk",
+            F.lit(model.intercept).alias("base_log_odds"),
+            "entry.feature",
+            "entry.value",
+            "entry.contribution",
+            F.exp("entry.contribution").alias("odds_ratio"),
+            (F.col("position") + 1).alias("contribution_rank"),
+        )
+    )

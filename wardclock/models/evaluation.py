@@ -1,0 +1,24 @@
+"""Measures how well a score separates the labels."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.functions.numeric import total
+from wardclock.operators.distributions import running_totals
+
+
+def area_under_roc(scores: DataFrame, score: str = "risk", label: str = "sepsislabel") -> DataFrame:
+    """One row: the numbers of ``positives`` and ``negatives``, and the exact ``area_under_roc``.
+
+    The area is the share of positive-negative pairs that the score puts in the right order, with ties as
+    half. It comes from ranks, without forming any pair, and is null unless both labels occur.
+    """
+    counts = scores.groupBy(F.lit(score).alias("score"), F.col(score).alias("value")).agg(
+        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
+    )
+    share_beaten = F.try_divide(F.col("negatives_through") - F.col("negatives") / 2, "negatives_total")
+    return running_totals(counts, ["score"], ["negatives"]).agg(
+        total("positives").alias("positives"),
+        total("negatives").alias("negatives"),
+        F.try_divide(F.sum(F.col("positives") * share_beaten), F.sum("positives")).alias("area_under_roc"),
+    )

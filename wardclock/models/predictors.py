@@ -1,0 +1,89 @@
+"""Early sepsis predictors, each judged on patients that it never saw."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import FEATURES, FeatureCatalogue
+from wardclock.challenge.load import challenge_hours
+from wardclock.functions.clock import hour_number, hours_between
+from wardclock.models.evaluation import area_under_roc
+from wardclock.models.logistic import LogisticModel
+from wardclock.operators.cohort import attach_stay_bounds
+from wardclock.operators.labels import is_after_warmup
+from wardclock.operators.reshape import STAY_HOUR
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.tables import Location
+from wardclock.storage.stages import materialize_stage
+from wardclock.storage.workspace import checkpoint, new_folder
+
+# Vital signs that are charted often enough to have a trend, and the hours over which it is taken.
+TREND_FEATURES = ("hr", "o2sat", "temp", "sbp", "resp")
+TREND_HOURS = 6
+# Inputs that mean the same in the challenge's data and in the dataset. `map` and `dbp` may be exchanged.
+TRANSFERABLE = ("age", *(name for name in FEATURES if name not in ("map", "dbp")))
+
+_ROW_ID = ("subject_id", *STAY_HOUR, "sepsislabel")
+_PLAUSIBLE_AGE = (0, 120)
+
+
+def sepsis_risk_model(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """Train on four in five patients and score every hour; store the model and its held-out area under ROC.
+
+    The split is by patient, since hours and stays of one patient are too alike to lie on both sides of it.
+    """
+    folder, extraction = output or new_folder(spark, "risk-model"), Extraction.open(spark, location)
+    hours = attach_stay_bounds(extraction.dataset(FEATURES), extraction.cohort)
+    history = history_features(hours, extraction.settings.warmup_hours)
+    predictors = [name for name in history.columns if name not in _ROW_ID]
+    examples = checkpoint(history.withColumn("held_out", F.col("subject_id") % 5 == 0))
+    model = LogisticModel.fit(examples.where("NOT held_out"), predictors, "sepsislabel", penalty=0.025)
+    model.save(spark, f"{folder}/model")
+    risk = LogisticModel.load(spark, f"{folder}/model").risk().alias("risk")
+    scores = materialize_stage(examples.select(*STAY_HOUR, "held_out", "sepsislabel", risk), f"{folder}/scores")
+    materialize_stage(area_under_roc(scores.where("held_out")), f"{folder}/evaluation")
+    return scores
+
+
+def history_features(hours: DataFrame, warmup_hours: float) -> DataFrame:
+    """What is known at the bedside in each dataset hour; needs ``icu_intime``.
+
+    That is the latest value of every feature, the recent level of the main vitals and its drift from the
+    stay's own average, and the static facts. Later hours, stay length, antibiotics and onsets are not used.
+    """
+    in_time = Window.partitionBy("stay_id").orderBy("hour_number")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    recent = {name: F.avg(name).over(in_time.rangeBetween(1 - TREND_HOURS, 0)) for name in TREND_FEATURES}
+    return hours.withColumn("hour_number", hour_number("hour")).select(
+        *_ROW_ID,
+        "age",
+        "unit1",
+        "unit2",
+        (F.col("gender") == "M").cast("int").alias("is_male"),
+        is_after_warmup("hour", warmup_hours).cast("int").alias("after_warmup"),
+        F.log1p(F.least(hours_between("icu_intime", "hour"), F.lit(24.0))).alias("first_day_progress"),
+        *(F.last(name, ignorenulls=True).over(so_far).alias(f"{name}_latest") for name in FEATURES),
+        *(level.alias(f"{name}_recent") for name, level in recent.items()),
+        *((level - F.avg(name).over(so_far)).alias(f"{name}_drift") for name, level in recent.items()),
+    )
+
+
+def challenge_transfer_model(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """Train on the challenge's data alone and score the dataset; store the model and its area under ROC."""
+    folder, extraction = output or new_folder(spark, "transfer-model"), Extraction.open(spark, location)
+    examples = checkpoint(_mask_like_dataset(challenge_hours(extraction.sources), extraction.catalogue))
+    model = LogisticModel.fit(examples, TRANSFERABLE, "sepsislabel", penalty=0.005)
+    model.save(spark, f"{folder}/model")
+    scored = extraction.dataset(TRANSFERABLE[1:]).select(*STAY_HOUR, "sepsislabel", model.risk().alias("risk"))
+    scores = materialize_stage(scored, f"{folder}/scores")
+    materialize_stage(area_under_roc(scores), f"{folder}/evaluation")
+    return scores
+
+
+def _mask_like_dataset(challenge: DataFrame, catalogue: FeatureCatalogue) -> DataFrame:
+    """The label and the transferable inputs, without the values that the extraction would have masked."""
+    ranges = {"age": _PLAUSIBLE_AGE, **catalogue.plausible_ranges()}
+    inputs = (
+        F.when(F.col(name).between(*ranges[name]), F.col(name)).alias(name) if name in ranges else name
+        for name in TRANSFERABLE
+    )
+    return challenge.select("sepsislabel", *inputs)

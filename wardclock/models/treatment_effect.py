@@ -1,0 +1,159 @@
+"""How starting antibiotics soon after sepsis onset changes the chance of dying in hospital.
+
+This emulates a trial on observational data. It adjusts only for what was measured, so a cause of both early
+treatment and death that is not among the confounders still biases the result.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.functions.clock import floor_hour, hours, hours_between
+from wardclock.models.logistic import LogisticModel
+from wardclock.operators.reshape import rows_of
+from wardclock.plans.extraction import Extraction
+from wardclock.session import run_together
+from wardclock.sources.tables import Location
+from wardclock.storage.workspace import checkpoint
+
+# Signs of severity, which make doctors treat sooner and patients die more often.
+SEVERITY = ("hr", "o2sat", "temp", "sbp", "resp", "lactate", "creatinine", "bilirubin_total", "platelets", "wbc")
+CONFOUNDERS = ("age", "is_male", "unit1", "unit2", "log_hours_to_onset", *SEVERITY)
+
+_PENALTY = 0.005
+# Propensities are held this far from 0 and 1, so that no single stay dominates its arm.
+_MIN_PROPENSITY = 0.02
+_Z_95 = 1.959964
+_ARMS = ("early", "later")
+
+
+def antibiotic_effect_estimate(spark: SparkSession, location: Location, grace_hours: int = 3) -> DataFrame:
+    """Compare hospital mortality under antibiotics within ``grace_hours`` of onset with later or no treatment."""
+    return estimate_effect(trial_participants(Extraction.open(spark, location), grace_hours), CONFOUNDERS)
+
+
+def trial_participants(extraction: Extraction, grace_hours: int) -> DataFrame:
+    """One row per stay that could have entered the trial, with ``treated_early``, ``died`` and the confounders.
+
+    A stay needs an onset, a known outcome and no antibiotic in the hour before that of the onset. It must still
+    be in the ICU when the grace period ends; otherwise those who died too soon to be treated would all count
+    against later treatment. Severity is the last value before the hour of onset, so treatment cannot alter it.
+    """
+    onset_hour, deadline = F.col("onset_hour"), F.col("onset_hour") + hours(grace_hours)
+    outcomes = extraction.sources.table("admissions", "hospital_expire_flag").where("hospital_expire_flag IN (0, 1)")
+    septic = checkpoint(
+        extraction.cohort.join(extraction.onsets(), "stay_id")
+        .withColumn("onset_hour", floor_hour("sepsis_time"))
+        .where(F.col("icu_outtime") >= deadline)
+        .join(outcomes, "hadm_id")
+    )
+    timeline = septic.select("stay_id", "onset_hour")
+    treatment = (
+        extraction.antibiotic_spans()
+        .join(timeline, "stay_id")
+        .where(F.col("last_hour") >= onset_hour - hours(1))
+        .groupBy("stay_id")
+        .agg(F.min("first_hour").alias("treated_from"))
+    )
+    severity = (
+        extraction.dataset(SEVERITY)
+        .join(timeline, "stay_id")
+        .where(F.col("hour") < onset_hour)
+        .groupBy("stay_id")
+        .agg(*(F.expr(f"max_by({name}, hour) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in SEVERITY))
+    )
+    return (
+        septic.join(treatment, "stay_id", "left")
+        .where(F.col("treated_from").isNull() | (F.col("treated_from") >= onset_hour))
+        .join(severity, "stay_id", "left")
+        .withColumns(
+            {
+                "treated_early": F.when(F.col("treated_from") < deadline, 1).otherwise(0),
+                "died": F.col("hospital_expire_flag"),
+                "is_male": (F.col("gender") == "M").cast("int"),
+                "log_hours_to_onset": F.log1p(hours_between("icu_intime", "sepsis_time")),
+            }
+        )
+        .select("subject_id", "stay_id", "treated_early", "died", *CONFOUNDERS)
+    )
+
+
+def estimate_effect(participants: DataFrame, confounders: Sequence[str]) -> DataFrame:
+    """The risk of ``died`` with and without ``treated_early``, and their difference, by three estimators.
+
+    'unadjusted' compares the arms as they are. 'propensity_weighted' weights them to the same mix of
+    confounders. 'doubly_robust' corrects an outcome model by its weighted errors, and is right if either model
+    is. Standard errors come from the influence function, summed per patient, with the models taken as given.
+    """
+    terms = _estimator_terms(checkpoint(participants), confounders)
+    totals = terms.groupBy("estimator").agg(
+        *(F.count_if(F.col(f"{arm}.weight") > 0).alias(f"{arm}_stays") for arm in _ARMS),
+        *(_arm_totals(arm).alias(f"{arm}_totals") for arm in _ARMS),
+    )
+    errors = (
+        terms.join(F.broadcast(totals), "estimator")
+        .groupBy("estimator", "subject_id")
+        .agg(F.sum(_influence("early") - _influence("later")).alias("influence"))
+        .groupBy("estimator")
+        .agg(F.sqrt(F.sum(F.col("influence") ** 2)).alias("standard_error"))
+    )
+    risk_early, risk_later = (F.col(f"{arm}_totals.expected") + F.col(f"{arm}_totals.correction") for arm in _ARMS)
+    difference, margin = risk_early - risk_later, _Z_95 * F.col("standard_error")
+    return totals.join(errors, "estimator").select(
+        "estimator",
+        "early_stays",
+        "later_stays",
+        risk_early.alias("risk_early"),
+        risk_later.alias("risk_later"),
+        difference.alias("risk_difference"),
+        "standard_error",
+        (difference - margin).alias("difference_low"),
+        (difference + margin).alias("difference_high"),
+    )
+
+
+def _estimator_terms(participants: DataFrame, confounders: Sequence[str]) -> DataFrame:
+    """One row per stay and estimator, with the stay's ``weight`` in each arm and its ``expected`` outcome there."""
+    fit = partial(LogisticModel.fit, participants, penalty=_PENALTY)
+    treatment_model, outcome_model = run_together(
+        participants.sparkSession,
+        [partial(fit, confounders, "treated_early"), partial(fit, ["treated_early", *confounders], "died")],
+    )
+    propensity = F.least(F.greatest(treatment_model.risk(), F.lit(_MIN_PROPENSITY)), F.lit(1 - _MIN_PROPENSITY))
+    scored = participants.withColumns({"actual": F.col("treated_early").cast("double"), "propensity": propensity})
+    for arm, treated in zip(_ARMS, (1, 0)):
+        scored = scored.withColumn("treated_early", F.lit(treated)).withColumn(f"if_{arm}", outcome_model.risk())
+
+    def estimator(name: str, weighted: bool, modelled: bool) -> dict[str, object]:
+        chance, actual = F.col("propensity") if weighted else F.lit(0.5), F.col("actual")
+        weights = {"early": actual / chance, "later": (1 - actual) / (1 - chance)}
+        expected = {arm: F.col(f"if_{arm}") if modelled else F.lit(0.0) for arm in _ARMS}
+        arms = {arm: F.struct(weights[arm].alias("weight"), expected[arm].alias("expected")) for arm in _ARMS}
+        return {"estimator": name, **arms}
+
+    estimators = [
+        estimator("unadjusted", weighted=False, modelled=False),
+        estimator("propensity_weighted", weighted=True, modelled=False),
+        estimator("doubly_robust", weighted=True, modelled=True),
+    ]
+    return scored.select("subject_id", "died", rows_of(estimators))
+
+
+def _arm_totals(arm: str) -> Column:
+    weight, expected = F.col(f"{arm}.weight"), F.col(f"{arm}.expected")
+    return F.struct(
+        F.count("*").alias("stays"),
+        F.sum(weight).alias("weight"),
+        F.avg(expected).alias("expected"),
+        F.try_divide(F.sum(weight * (F.col("died") - expected)), F.sum(weight)).alias("correction"),
+    )
+
+
+def _influence(arm: str) -> Column:
+    """How much one stay moves the estimated risk of an arm."""
+    own, totals = F.col(arm), F.col(f"{arm}_totals")
+    residual = F.col("died") - own["expected"] - totals["correction"]
+    through_model = (own["expected"] - totals["expected"]) / totals["stays"]
+    return through_model + F.try_divide(own["weight"] * residual, totals["weight"])

@@ -1,0 +1,64 @@
+"""Static features of ICU stays, and the selection of the eligible ones."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.functions.clock import hours_between
+from wardclock.settings import DEFAULT_SETTINGS, Settings
+
+# Flag column, and the text that marks a medical or a surgical unit in a care unit's name.
+UNIT_MARKS = {"unit1": "MICU", "unit2": "SICU"}
+
+
+def join_stay_dimensions(
+    stays: DataFrame, patients: DataFrame, admissions: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Give each stay the columns of its patient and of its hospital admission."""
+    return stays.join(patients, "subject_id", how).join(admissions, "hadm_id", how)
+
+
+def care_unit_flags(stays: DataFrame, marks: Mapping[str, str] = UNIT_MARKS) -> DataFrame:
+    """Add a 0/1 column per mark: 1 if ``first_careunit`` contains it, in the same case."""
+    unit = F.col("first_careunit")
+    flags = {flag: F.when(unit.contains(mark), 1).otherwise(0) for flag, mark in marks.items()}
+    return stays.withColumns(flags)
+
+
+def stay_durations(stays: DataFrame) -> DataFrame:
+    """Add the stay's length ``iculos`` and its time in hospital before the ICU ``hospadmtime``, in hours."""
+    return stays.withColumns(
+        {"iculos": hours_between("intime", "outtime"), "hospadmtime": hours_between("admittime", "intime")}
+    )
+
+
+def age_at_admission(stays: DataFrame) -> DataFrame:
+    """Add ``age``: the patient's anchor age moved on to the year of the hospital admission."""
+    return stays.withColumn("age", F.col("anchor_age") + F.year("admittime") - F.col("anchor_year"))
+
+
+def is_long_enough(settings: Settings) -> Column:
+    """Whether a stay lasts long enough for the cohort."""
+    return F.col("iculos") >= settings.min_stay_hours
+
+
+def has_eligible_age(settings: Settings) -> Column:
+    """Whether a stay's patient is of an age that the cohort admits."""
+    return F.col("age").between(settings.min_age, settings.max_age)
+
+
+def eligible_stays(stays: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Keep the stays whose length and age are both known and within the settings."""
+    return stays.where(is_long_enough(settings) & has_eligible_age(settings))
+
+
+def stay_bounds(stays: DataFrame, *keep: str) -> DataFrame:
+    """``stay_id``, ``icu_intime``, ``icu_outtime`` and the ``keep`` columns, of a cohort or of raw stays."""
+    named = stays.withColumnsRenamed({"intime": "icu_intime", "outtime": "icu_outtime"})
+    return named.select("stay_id", "icu_intime", "icu_outtime", *keep)
+
+
+def attach_stay_bounds(panel: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Keep the rows of cohort stays, and give them their stay's ``icu_intime`` and ``icu_outtime``."""
+    return panel.join(stay_bounds(cohort), "stay_id")

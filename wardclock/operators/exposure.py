@@ -1,0 +1,72 @@
+"""From drug orders to the clock hours in which a stay is exposed to each drug."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.functions.clock import floor_hour, hours
+from wardclock.functions.text import NAME_SEPARATOR, name_list
+from wardclock.operators.cohort import stay_bounds
+from wardclock.operators.joins import join_dimension
+from wardclock.operators.reshape import STAY_HOUR, expand_to_hours
+from wardclock.settings import DEFAULT_SETTINGS, Settings
+
+
+def order_stop() -> Column:
+    """When an order ends. One that is still open runs until the patient leaves the ICU."""
+    return F.coalesce("stoptime", "icu_outtime")
+
+
+def order_outcome(settings: Settings = DEFAULT_SETTINGS) -> Column:
+    """For an order beside its stay's bounds: 'kept', or the first reason why it does not count."""
+    start, intime = F.col("starttime"), F.col("icu_intime")
+    return (
+        F.when(intime.isNull(), "no_cohort_stay")
+        .when(start.isNull(), "no_start")
+        .when((start >= F.col("icu_outtime")) | (order_stop() <= intime), "no_overlap")
+        .when(start < intime - hours(settings.order_lookback_hours), "started_too_early")
+        .otherwise("kept")
+    )
+
+
+def join_overlapping_intervals(
+    orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Keep the orders that overlap their cohort stay and are recent enough, with that stay's bounds."""
+    placed = join_dimension(orders, stay_bounds(cohort), ["stay_id"], "inner")
+    return placed.where(order_outcome(settings) == "kept")
+
+
+def clip_intervals(orders: DataFrame) -> DataFrame:
+    """Add the part of each order inside its stay, exactly and in clock hours. It may be inverted."""
+    clipped = orders.withColumns(
+        {"clipped_start": F.greatest("starttime", "icu_intime"), "clipped_stop": F.least(order_stop(), "icu_outtime")}
+    )
+    return clipped.withColumns({"first_hour": floor_hour("clipped_start"), "last_hour": floor_hour("clipped_stop")})
+
+
+def covered_spans(clipped: DataFrame) -> DataFrame:
+    """Collapse the orders of one stay and drug that start in the same hour, and drop those covering no hour.
+
+    However many orders a stay has, it keeps at most one row per drug and hour, which bounds all later work.
+    """
+    return (
+        clipped.where(F.col("first_hour") <= F.col("last_hour"))
+        .groupBy("stay_id", "antibiotic", "first_hour")
+        .agg(F.max("last_hour").alias("last_hour"), F.count("*").alias("order_count"))
+    )
+
+
+def hourly_regimens(spans: DataFrame) -> DataFrame:
+    """One row per covered stay and hour, with the distinct drug names in ``regimen``; unnamed orders add none."""
+    covered = expand_to_hours(spans, "first_hour", "last_hour")
+    return covered.groupBy(*STAY_HOUR).agg(F.collect_set("antibiotic").alias("regimen"))
+
+
+def summarise_regimens(regimens: DataFrame, separator: str = NAME_SEPARATOR) -> DataFrame:
+    """Turn each hour's regimen into the number of its drugs, their sorted list and an exposure flag."""
+    return regimens.select(
+        *STAY_HOUR,
+        F.size("regimen").cast("bigint").alias("antibiotic_count"),
+        name_list("regimen", separator).alias("antibiotics_used"),
+        F.lit(1).alias("antibiotic_flag"),
+    )

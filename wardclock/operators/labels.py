@@ -1,0 +1,55 @@
+"""Sepsis onsets, and the hourly label that turns positive shortly before one."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.functions.clock import hours, hours_between
+from wardclock.operators.cohort import attach_stay_bounds
+from wardclock.settings import DEFAULT_SETTINGS, Settings
+
+
+def onset_times(suspicions: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add ``sepsis_time``, the earlier of suspicion and organ failure, and how the two lie to each other."""
+    difference = hours_between("suspected_infection_time", "sofa_time")
+    close_enough = difference.between(-settings.sofa_before_hours, settings.sofa_after_hours)
+    return suspicions.withColumns(
+        {
+            "sepsis_time": F.least("suspected_infection_time", "sofa_time"),
+            "time_diff_hours": difference,
+            "time_window_valid": F.coalesce(close_enough, F.lit(False)),
+        }
+    )
+
+
+def valid_onsets(onsets: DataFrame) -> DataFrame:
+    """Keep the confirmed onsets whose organ failure lies within the window around the suspicion."""
+    return onsets.where(F.col("sepsis3") & F.col("time_window_valid"))
+
+
+def is_after_warmup(time: str, warmup_hours: float) -> Column:
+    """Whether ``time`` is at least ``warmup_hours`` after ICU admission."""
+    return F.col(time) >= F.col("icu_intime") + hours(warmup_hours)
+
+
+def join_onsets_after_warmup(
+    onsets: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Keep the onsets of cohort stays that come after the warm-up, even after discharge."""
+    return attach_stay_bounds(onsets, cohort).where(is_after_warmup("sepsis_time", settings.warmup_hours))
+
+
+def attach_onsets(panel: DataFrame, onsets: DataFrame) -> DataFrame:
+    """Add the stay's ``sepsis_time`` to each row; null for a stay without an onset."""
+    return panel.join(onsets.select("stay_id", "sepsis_time"), "stay_id", "left")
+
+
+def is_positive_hour(lead_hours: float, warmup_hours: float) -> Column:
+    """Whether ``hour`` starts after the warm-up and no earlier than ``lead_hours`` before the onset."""
+    near_onset = F.col("hour") >= F.col("sepsis_time") - hours(lead_hours)
+    return near_onset & is_after_warmup("hour", warmup_hours)
+
+
+def horizon_label(panel: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add the 0/1 ``sepsislabel``. Once it is 1, it stays 1 until discharge."""
+    positive = is_positive_hour(settings.lead_hours, settings.warmup_hours)
+    return panel.withColumn("sepsislabel", F.when(positive, 1).otherwise(0))

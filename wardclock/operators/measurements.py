@@ -1,0 +1,54 @@
+"""From raw events to readings: selected, mapped to features, cleaned and assigned to stays."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import FeatureCatalogue
+from wardclock.operators.cohort import stay_bounds
+from wardclock.operators.joins import join_within
+
+ADMISSION = ("subject_id", "hadm_id")
+
+
+def select_measurements(events: DataFrame, catalogue: FeatureCatalogue) -> DataFrame:
+    """Keep the events that have a rule and a number. Both tests are pushed down to the scan."""
+    return events.where(F.col("itemid").isin(catalogue.itemids) & F.col("valuenum").isNotNull())
+
+
+def map_items(events: DataFrame, catalogue: FeatureCatalogue, how: str = "inner") -> DataFrame:
+    """Add the ``feature``, the bounds and the unit flag of each event's rule."""
+    rules = catalogue.to_frame(events.sparkSession).drop("linksto", "panel")
+    return events.join(F.broadcast(rules), "itemid", how)
+
+
+def is_plausible() -> Column:
+    """Whether ``valuenum`` lies within its rule's bounds. NaN never does."""
+    return F.expr("valid_low <= valuenum AND valuenum <= valid_high")
+
+
+def mask_implausible(events: DataFrame) -> DataFrame:
+    """Add ``value``: the number if plausible, else null. The row stays, as the hour was still charted."""
+    return events.withColumn("value", F.when(is_plausible(), F.col("valuenum")))
+
+
+def convert_units(events: DataFrame) -> DataFrame:
+    """Bring the ``value`` of Fahrenheit items to Celsius."""
+    return events.withColumn("value", F.expr("if(fahrenheit, (value - 32) * 5 / 9, value)"))
+
+
+def clean_measurements(events: DataFrame, catalogue: FeatureCatalogue) -> DataFrame:
+    """The events that have a rule and a number, with their ``feature`` and masked, converted ``value``."""
+    mapped = map_items(select_measurements(events, catalogue), catalogue)
+    return convert_units(mask_implausible(mapped)).drop("valid_low", "valid_high", "fahrenheit")
+
+
+def join_events_by_stay(events: DataFrame, stays: DataFrame) -> DataFrame:
+    """Keep the events charted during the stay that they name, with their ``hour`` and the stay's bounds."""
+    bounds = stay_bounds(stays)
+    return join_within(events, bounds, ["stay_id"], at="charttime", start="icu_intime", end="icu_outtime")
+
+
+def join_events_by_admission(events: DataFrame, stays: DataFrame) -> DataFrame:
+    """Give events without a stay id every stay of their patient and admission that holds their time."""
+    bounds = stay_bounds(stays, *ADMISSION)
+    return join_within(events, bounds, ADMISSION, at="charttime", start="icu_intime", end="icu_outtime")

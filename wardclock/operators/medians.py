@@ -1,0 +1,80 @@
+"""Exact medians of the many small groups that readings form, such as one feature in one hour of a stay.
+
+Readings are first counted per distinct value, before any shuffle, which shrinks a dense device feed to the
+resolution of its instrument. The middle is then found in the sorted counts. No step keeps a list of values
+in memory, and the sort spills. For a few very large groups see ``wardclock.operators.distributions``.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardclock.operators.reshape import STAY_HOUR, pivot_features
+
+CELL = (*STAY_HOUR, "feature")
+
+
+def count_values(readings: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One row per group and distinct ``value``, with its ``valid_readings`` and any ``more`` aggregates.
+
+    ``keys`` must include the stay and the hour, by which the result is partitioned.
+    """
+    counts = readings.groupBy(*keys, "value").agg(F.count("value").alias("valid_readings"), *more)
+    return counts.repartition(*STAY_HOUR)
+
+
+def middle_value(keys: Sequence[str], weight: str = "valid_readings") -> Column:
+    """Over value counts: ``value`` in the one or two middle rows of a group, else null.
+
+    The group's median is the mean of this column.
+    """
+    ascending = Window.partitionBy(*keys).orderBy("value")
+    through = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    size = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    own = F.col(weight)
+    return F.when((own > 0) & (F.abs(2 * through - own - size) <= own), F.col("value"))
+
+
+def hourly_medians(readings: DataFrame, *split_by: str) -> DataFrame:
+    """Count, median and range of the readings per stay, hour, feature and any ``split_by`` columns.
+
+    A group whose readings are all masked keeps its row, with a null median.
+    """
+    keys = (*CELL, *split_by)
+    return (
+        count_values(readings, keys, F.count("*").alias("readings"))
+        .withColumn("middle", middle_value(keys))
+        .groupBy(*keys)
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("valid_readings").alias("valid_readings"),
+            F.avg("middle").alias("median_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+
+
+def approximate_hourly_medians(readings: DataFrame, rank_error: float = 0.002) -> DataFrame:
+    """A reading within ``rank_error`` of the middle rank, per stay, hour and feature with a valid reading.
+
+    For feeds whose values hardly repeat: each task shrinks its share of an hour to a small mergeable sketch.
+    """
+    estimate = F.percentile_approx("value", 0.5, math.ceil(1 / rank_error))
+    valid = readings.where(F.col("value").isNotNull())
+    return valid.groupBy(*CELL).agg(F.count("*").alias("value_count"), estimate.alias("median_estimate"))
+
+
+def hourly_panel(readings: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per stay and hour with any reading, and one column with the median of each of ``features``.
+
+    Readings of other features still make their hour exist, but their values are never shuffled.
+    """
+    if not features:
+        return readings.select(*STAY_HOUR).distinct()
+    wanted = F.col("feature").isin(*features)
+    narrowed = readings.withColumns({name: F.when(wanted, F.col(name)) for name in ("feature", "value")})
+    middles = count_values(narrowed, CELL).withColumn("middle", middle_value(CELL))
+    return pivot_features(middles, features, "middle")

@@ -1,0 +1,82 @@
+"""Combines hourly panels, tables with one row per stay and clock hour.
+
+A stay has at most one row per hour of its length here, however dense its raw feed was. That is why these
+operators may partition by stay, which the operators on raw events never do.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardclock.functions.clock import hours
+from wardclock.operators.reshape import STAY_HOUR, union_all
+
+
+def align_panels(**panels: DataFrame) -> DataFrame:
+    """Put panels side by side, on every stay and hour that any of them has.
+
+    Each panel becomes a struct column of its name. ``has_<name>`` says whether it has the row, even if all
+    its values are null. Any number of panels costs one shuffle, where full outer joins cost one for each,
+    and the result is partitioned by stay and sorted by hour for whatever follows.
+    """
+    stacked = union_all(
+        panel.selectExpr(*STAY_HOUR, f"struct(* EXCEPT (stay_id, hour)) AS {name}") for name, panel in panels.items()
+    )
+    return (
+        stacked.repartition("stay_id")
+        .groupBy(*STAY_HOUR)
+        .agg(
+            *(F.expr(f"count({name}) > 0 AS has_{name}") for name in panels),
+            *(F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in panels),
+        )
+    )
+
+
+def default_exposure(panel: DataFrame) -> DataFrame:
+    """Give hours without exposure a flag and a count of 0. Their list of names stays null."""
+    return panel.fillna(0, ["antibiotic_flag", "antibiotic_count"])
+
+
+def is_within_stay() -> Column:
+    """Whether ``hour`` starts during the stay. A partial first hour does not; a partial last hour does."""
+    return F.expr("icu_intime <= hour AND hour <= icu_outtime")
+
+
+def is_chosen_hour() -> Column:
+    """Whether an aligned hour belongs in the dataset.
+
+    A stay's hours are those within it that have vitals. Only a stay without any falls back on the hours
+    within it that have laboratory results. Drug exposure alone never makes an hour.
+    """
+    within, has_vitals = is_within_stay(), F.col("has_vitals")
+    stay_has_vitals = F.bool_or(within & has_vitals).over(Window.partitionBy("stay_id"))
+    return within & F.when(stay_has_vitals, has_vitals).otherwise(F.col("has_labs"))
+
+
+def choose_hours(aligned: DataFrame) -> DataFrame:
+    """Keep the hours that belong in the dataset, out of aligned vitals and labs with their stay's bounds."""
+    return aligned.withColumn("_chosen", is_chosen_hour()).where("_chosen").drop("_chosen")
+
+
+def carry_forward(panel: DataFrame, max_age_hours: Mapping[str, float]) -> DataFrame:
+    """Fill each named column with the stay's latest earlier value, if that is at most so many hours old."""
+    so_far = Window.partitionBy("stay_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hour = F.col("hour")
+
+    def latest(name: str) -> Column:
+        measured_at = F.expr(f"max(if(`{name}` IS NULL, NULL, hour))").over(so_far)
+        value = F.last(name, ignorenulls=True).over(so_far)
+        return F.when(hour - measured_at <= hours(max_age_hours[name]), value)
+
+    return panel.withColumns({name: latest(name) for name in max_age_hours})
+
+
+def estimated_mean_pressure(systolic: str = "sbp", diastolic: str = "dbp") -> Column:
+    """The textbook estimate of mean arterial pressure: diastole lasts about twice as long as systole."""
+    return (F.col(systolic) + 2 * F.col(diastolic)) / 3
+
+
+def fill_mean_pressure(panel: DataFrame) -> DataFrame:
+    """Estimate a missing ``map`` from the hour's other two pressures. The estimate gets no range test."""
+    return panel.withColumn("map", F.coalesce("map", estimated_mean_pressure()))

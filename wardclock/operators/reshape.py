@@ -1,0 +1,62 @@
+"""Changes of shape: stacking tables, long and wide form, and intervals as rows of hours."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.functions.clock import floor_hour, hours, whole_hours_between
+
+STAY_HOUR = ("stay_id", "hour")
+
+# Hours are generated in chunks of this size, so that even an absurdly long interval needs no large array.
+_CHUNK_HOURS = 4096
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def rows_of(records: Iterable[Mapping[str, object]]) -> Column:
+    """A generator column that makes one row per record. A field is a column or a literal."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records)
+    return F.inline(F.array(*structs))
+
+
+def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few literal rows, such as the names that a result must list even if the data has none of them."""
+    return spark.range(0, 1, numPartitions=1).select(rows_of(records))
+
+
+def pivot_features(long: DataFrame, features: Sequence[str], value: str, keys: Sequence[str] = STAY_HOUR) -> DataFrame:
+    """Long to wide: one column per feature, with the mean of that feature's non-null ``value`` entries."""
+    cells = (F.expr(f"avg(CASE feature WHEN '{name}' THEN {value} END) AS `{name}`") for name in features)
+    return long.groupBy(*keys).agg(*cells)
+
+
+def unpivot_features(wide: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Wide to long: the ``keep`` columns with ``feature`` and ``value``, for every non-null cell."""
+    cells = ", ".join(f"`{name}`" for name in features)
+    names = ", ".join(f"'{name}'" for name in features)
+    return (
+        wide.selectExpr(*keep, f"posexplode(array({cells})) AS (_position, value)")
+        .where("value IS NOT NULL")
+        .selectExpr(*keep, f"array({names})[_position] AS feature", "value")
+    )
+
+
+def expand_to_hours(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Repeat each row for every clock ``hour`` from that of ``start`` to that of ``end``, inclusive.
+
+    A row vanishes if an end is null or ``end`` lies in an earlier hour than ``start``.
+    """
+    return (
+        intervals.withColumn("_first", floor_hour(start))
+        .withColumn("_last", F.when(F.col("_first") <= F.col(end), whole_hours_between("_first", end)))
+        .withColumn("_chunk", F.expr(f"explode(sequence(0, _last, {_CHUNK_HOURS}))"))
+        .withColumn("_step", F.expr(f"explode(sequence(_chunk, least(_chunk + {_CHUNK_HOURS - 1}, _last)))"))
+        .withColumn("hour", F.col("_first") + F.col("_step") * hours(1))
+        .drop("_first", "_last", "_chunk", "_step")
+    )

@@ -1,0 +1,27 @@
+"""Merges intervals that overlap or lie close together into unbroken runs."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardclock.functions.clock import hours
+
+
+def merge_runs(
+    intervals: DataFrame, by: Sequence[str], start: str, end: str, *measures: Column, max_gap_hours: float
+) -> DataFrame:
+    """One row per run, with its ``by`` keys, earliest ``start``, latest ``end`` and aggregate ``measures``.
+
+    An interval continues a run if it starts at most ``max_gap_hours`` after the latest end so far. Each
+    ``by`` group is sorted in one task, so reduce raw events to about one interval per hour first.
+    """
+    in_order = Window.partitionBy(*by).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        intervals.withColumn("_opens_run", F.col(start) > reached + hours(max_gap_hours))
+        .withColumn("_run", F.count_if("_opens_run").over(in_order))
+        .groupBy(*by, "_run")
+        .agg(F.min(start).alias(start), F.max(end).alias(end), *measures)
+        .drop("_run")
+    )

@@ -1,0 +1,66 @@
+"""Counts, rates and rankings over an hourly panel, from which the checks and reports are composed."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.functions.numeric import percent, total
+from wardclock.storage.workspace import checkpoint
+
+
+def panel_totals(
+    panel: DataFrame, *, by: Sequence[str] = (), flags: Sequence[str] = (), extremes: Sequence[str] = ()
+) -> DataFrame:
+    """Count ``rows`` and distinct ``stays``, overall or per ``by`` group.
+
+    Each 0/1 column in ``flags`` adds ``<flag>_rows`` (null over no rows) and ``<flag>_stays``. Each column in
+    ``extremes`` adds ``<column>_min`` and ``<column>_max``. Summing up per stay first gives all distinct
+    counts in one pass, without the copy of the input per distinct count that Spark would otherwise make.
+    """
+    per_stay = panel.groupBy(*by, "stay_id").agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(F.col(flag) == 1).alias(flag) for flag in flags),
+        *(F.min(name).alias(f"{name}_min") for name in extremes),
+        *(F.max(name).alias(f"{name}_max") for name in extremes),
+    )
+    return per_stay.groupBy(*by).agg(
+        total("rows").alias("rows"),
+        F.count("stay_id").alias("stays"),
+        *(F.sum(flag).alias(f"{flag}_rows") for flag in flags),
+        *(F.count_if(F.col(flag) > 0).alias(f"{flag}_stays") for flag in flags),
+        *(F.min(f"{name}_min").alias(f"{name}_min") for name in extremes),
+        *(F.max(f"{name}_max").alias(f"{name}_max") for name in extremes),
+    )
+
+
+def conditional_counts(panel: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """One row: the number of all ``rows``, and under each name the number that meet its condition."""
+    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return panel.agg(F.count("*").alias("rows"), *counts)
+
+
+def flag_rates(
+    panel: DataFrame, flags: Sequence[str], *, by: Sequence[str] = (), extremes: Sequence[str] = ()
+) -> DataFrame:
+    """``panel_totals`` with ``<flag>_percent``, the percentage of rows that have each flag."""
+    rates = {f"{flag}_percent": percent(F.col(f"{flag}_rows"), F.col("rows")) for flag in flags}
+    return panel_totals(panel, by=by, flags=flags, extremes=extremes).withColumns(rates)
+
+
+def value_frequencies(panel: DataFrame, key: str) -> DataFrame:
+    """The ``rows``, distinct ``stays`` and ``percentage`` of all rows, for each value of ``key``."""
+    return share_of_total(panel_totals(panel, by=[key]))
+
+
+def share_of_total(counts: DataFrame, count: str = "rows") -> DataFrame:
+    """Add each group's ``percentage`` of all groups. The total is a subquery, so no task sees every group."""
+    counts = checkpoint(counts)
+    overall = counts.agg(F.sum(count)).scalar()
+    with_total = counts.withColumn("_overall", overall)
+    return with_total.withColumn("percentage", percent(F.col(count), F.col("_overall"))).drop("_overall")
+
+
+def top_k(counts: DataFrame, key: str, k: int, count: str = "rows") -> DataFrame:
+    """The ``k`` largest groups, largest first. Ties go to the smaller ``key``."""
+    return counts.orderBy(F.desc(count), key).limit(k)

@@ -1,0 +1,65 @@
+"""Five quality checks on a labelled hourly dataset. They inform; none of them raises an error."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.functions.numeric import percent
+from wardclock.operators.cohort import attach_stay_bounds
+from wardclock.operators.labels import is_after_warmup
+from wardclock.operators.panel import is_within_stay
+from wardclock.operators.summaries import conditional_counts, flag_rates, panel_totals
+from wardclock.settings import DEFAULT_SETTINGS, Settings
+
+
+def check_label_times(dataset: DataFrame) -> DataFrame:
+    """How many hours and stays are labelled septic, and over what span of time."""
+    return panel_totals(dataset.where(F.col("sepsislabel") == 1), extremes=["hour"]).select(
+        F.lit("Sepsis Label Time Logic Validation").alias("check_type"),
+        F.col("rows").alias("total_sepsis_hours"),
+        F.col("stays").alias("sepsis_stays"),
+        F.col("hour_min").alias("earliest_positive_label"),
+        F.col("hour_max").alias("latest_positive_label"),
+    )
+
+
+def check_early_labels(dataset: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How many positive labels fall into a stay's warm-up. A correct dataset has none."""
+    early = (F.col("sepsislabel") == 1) & ~is_after_warmup("hour", settings.warmup_hours)
+    return conditional_counts(attach_stay_bounds(dataset, cohort), {"invalid_early_labels": early}).select(
+        F.lit("Early Label Validation (Should be 0)").alias("check_type"), "invalid_early_labels"
+    )
+
+
+def check_antibiotics(dataset: DataFrame) -> DataFrame:
+    """How many hours and stays are exposed to antibiotics, and to how many at most in one hour."""
+    return flag_rates(dataset, ["antibiotic_flag"], extremes=["antibiotic_count"]).select(
+        F.lit("Antibiotic Data Validation").alias("check_type"),
+        F.col("rows").alias("total_records"),
+        F.col("antibiotic_flag_rows").alias("records_with_antibiotics"),
+        F.col("antibiotic_flag_stays").alias("stays_with_antibiotics"),
+        F.col("antibiotic_flag_percent").alias("antibiotic_usage_rate_percent"),
+        F.col("antibiotic_count_max").alias("max_concurrent_antibiotics"),
+    )
+
+
+def check_antibiotics_by_label(dataset: DataFrame) -> DataFrame:
+    """Antibiotic exposure in septic and in other hours."""
+    rates = flag_rates(dataset, ["antibiotic_flag"], by=["sepsislabel"])
+    return rates.orderBy("sepsislabel").select(
+        F.lit("Antibiotic-Sepsis Relationship").alias("check_type"),
+        "sepsislabel",
+        F.col("rows").alias("total_records"),
+        F.col("antibiotic_flag_rows").alias("records_with_antibiotics"),
+        F.col("antibiotic_flag_percent").alias("antibiotic_rate_percent"),
+    )
+
+
+def check_time_window(dataset: DataFrame, cohort: DataFrame) -> DataFrame:
+    """What share of the hours lies inside their stay. A correct dataset gives 100."""
+    counts = conditional_counts(attach_stay_bounds(dataset, cohort), {"inside": is_within_stay()})
+    return counts.select(
+        F.lit("Time Window Consistency").alias("check_type"),
+        F.col("rows").alias("total_records"),
+        F.col("inside").alias("valid_time_records"),
+        percent(F.col("inside"), F.col("rows")).alias("time_consistency_percentage"),
+    )

@@ -1,0 +1,243 @@
+"""The extraction's jobs. Each takes a session and the location of the source tables.
+
+A job that stores something takes an optional ``output`` folder; without one it uses a new folder in the
+session's shared folder.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import LAB
+from wardclock.functions.clock import hours_between
+from wardclock.operators import panel
+from wardclock.operators.measurements import join_events_by_admission
+from wardclock.operators.medians import approximate_hourly_medians, hourly_medians
+from wardclock.plans import checks, reports
+from wardclock.plans.extraction import Extraction
+from wardclock.plans.loads import discharge_years, load_discharge_year, monthly_summary, read_loaded
+from wardclock.plans.run import measure_results, run_extraction, store_dataset, store_input_stages
+from wardclock.plans.versions import diff_datasets
+from wardclock.settings import DEFAULT_SETTINGS, Settings
+from wardclock.sources.tables import Location, Sources
+from wardclock.storage import publish
+from wardclock.storage.stages import StageStore
+from wardclock.storage.workspace import checkpoint, new_folder
+
+# A broader study design: more ages, longer stays, a wider onset window and an earlier warning.
+BROAD_STUDY = Settings(
+    min_stay_hours=12,
+    min_age=16,
+    max_age=99,
+    sofa_before_hours=48,
+    sofa_after_hours=24,
+    warmup_hours=6,
+    lead_hours=12,
+)
+
+
+def icu_cohort(spark: SparkSession, location: Location) -> DataFrame:
+    """Select adult ICU stays of at least eight hours, with their static features."""
+    return Extraction.open(spark, location).select_cohort()
+
+
+def antibiotic_hours(spark: SparkSession, location: Location) -> DataFrame:
+    """Turn drug orders into hourly antibiotic exposure of the cohort."""
+    return Extraction.open(spark, location).exposure()
+
+
+def sepsis_onsets(spark: SparkSession, location: Location) -> DataFrame:
+    """Find the accepted sepsis onset of each cohort stay."""
+    return Extraction.open(spark, location).onsets()
+
+
+def vitals_hourly(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly medians of all nine vital signs of the cohort."""
+    return Extraction.open(spark, location).vitals()
+
+
+def vitals_basic(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly heart rate, oxygen saturation and temperature in Celsius."""
+    return Extraction.open(spark, location).vitals("basic")
+
+
+def vitals_pressure(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly blood pressures, with line and cuff readings pooled."""
+    return Extraction.open(spark, location).vitals("pressure")
+
+
+def vitals_respiratory(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly breathing rate, exhaled carbon dioxide and supplied oxygen."""
+    return Extraction.open(spark, location).vitals("respiratory")
+
+
+def labs_hourly(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly medians of all 25 laboratory features of every ICU stay."""
+    return Extraction.open(spark, location).labs()
+
+
+def labs_blood_gas(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly blood gas results of every ICU stay."""
+    return Extraction.open(spark, location).labs("blood_gas")
+
+
+def labs_liver_kidney(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly liver and kidney results of every ICU stay."""
+    return Extraction.open(spark, location).labs("liver_kidney")
+
+
+def labs_metabolic(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly metabolic results of every ICU stay."""
+    return Extraction.open(spark, location).labs("metabolic")
+
+
+def labs_electrolyte_cardiac(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly electrolytes and cardiac markers of every ICU stay."""
+    return Extraction.open(spark, location).labs("electrolyte_cardiac")
+
+
+def labs_hematology(spark: SparkSession, location: Location) -> DataFrame:
+    """Hourly blood counts and clotting results of every ICU stay."""
+    return Extraction.open(spark, location).labs("hematology")
+
+
+def clean_chart_measurements(spark: SparkSession, location: Location) -> DataFrame:
+    """The cohort's bedside readings at their own times, each with its raw and its cleaned value."""
+    readings = Extraction.open(spark, location).chart_readings()
+    return readings.select(
+        "stay_id", "charttime", "hour", "itemid", "feature", "valuenum", F.col("value").alias("clean_value")
+    )
+
+
+def assign_labs_to_stays(spark: SparkSession, location: Location) -> DataFrame:
+    """Pair every laboratory result, of any item, with each ICU stay during which it was drawn."""
+    sources = Sources(spark, location)
+    return join_events_by_admission(sources.table(LAB, "labevent_id"), sources.table("icustays")).select(
+        "labevent_id",
+        "stay_id",
+        "itemid",
+        "charttime",
+        "valuenum",
+        hours_between("icu_intime", "charttime").alias("hours_since_intime"),
+        F.count("*").over(Window.partitionBy("labevent_id")).alias("stay_matches"),
+    )
+
+
+def hourly_medians_long(spark: SparkSession, location: Location) -> DataFrame:
+    """Every hourly median as a row of its own, with the number and range of the readings behind it."""
+    return hourly_medians(Extraction.open(spark, location).readings())
+
+
+def approx_hourly_medians(spark: SparkSession, location: Location) -> DataFrame:
+    """Estimate the hourly vital medians in bounded memory, however dense a device feed is."""
+    return approximate_hourly_medians(Extraction.open(spark, location).chart_readings())
+
+
+def align_panels(spark: SparkSession, location: Location) -> DataFrame:
+    """Vitals, labs and antibiotics on all their hours, including those that the dataset leaves out."""
+    extraction = Extraction.open(spark, location)
+    antibiotics = extraction.exposure().drop("antibiotic_flag")
+    aligned = panel.align_panels(vitals=extraction.vitals(), labs=extraction.labs(), antibiotics=antibiotics)
+    return aligned.select("*", "vitals.*", "labs.*", "antibiotics.*").drop("vitals", "labs", "antibiotics")
+
+
+def sepsis_dataset(spark: SparkSession, location: Location) -> DataFrame:
+    """The 48-column dataset: one labelled row per stay and hour, with vitals, labs and antibiotics."""
+    return Extraction.open(spark, location).dataset()
+
+
+def sepsis_dataset_custom(spark: SparkSession, location: Location, settings: Settings = BROAD_STUDY) -> DataFrame:
+    """The dataset under other thresholds, with mean and diastolic pressure in their right columns."""
+    standard = Extraction.open(spark, location)
+    return Extraction(standard.sources, settings, standard.catalogue.exchanging("map", "dbp")).dataset()
+
+
+def dataset_version_diff(spark: SparkSession, location: Location) -> DataFrame:
+    """List what would change if the custom dataset replaced the standard one."""
+    return diff_datasets(sepsis_dataset(spark, location), sepsis_dataset_custom(spark, location))
+
+
+def check_label_times(spark: SparkSession, location: Location) -> DataFrame:
+    """Check how many hours and stays are labelled septic, and when."""
+    return checks.check_label_times(Extraction.open(spark, location).labelled_hours())
+
+
+def check_early_labels(spark: SparkSession, location: Location) -> DataFrame:
+    """Check that no hour of a stay's warm-up is labelled septic."""
+    extraction = Extraction.open(spark, location)
+    return checks.check_early_labels(extraction.labelled_hours(), extraction.cohort)
+
+
+def check_antibiotics(spark: SparkSession, location: Location) -> DataFrame:
+    """Check the overall antibiotic exposure."""
+    return checks.check_antibiotics(Extraction.open(spark, location).labelled_hours())
+
+
+def check_antibiotics_by_label(spark: SparkSession, location: Location) -> DataFrame:
+    """Compare antibiotic exposure between septic and other hours."""
+    return checks.check_antibiotics_by_label(Extraction.open(spark, location).labelled_hours())
+
+
+def check_time_window(spark: SparkSession, location: Location) -> DataFrame:
+    """Check that every hour of the dataset lies inside its stay."""
+    extraction = Extraction.open(spark, location)
+    return checks.check_time_window(extraction.labelled_hours(), extraction.cohort)
+
+
+def report_summary(spark: SparkSession, location: Location) -> DataFrame:
+    """Report the dataset's size, label rate and antibiotic rate."""
+    return reports.report_summary(Extraction.open(spark, location).labelled_hours())
+
+
+def report_antibiotic_counts(spark: SparkSession, location: Location) -> DataFrame:
+    """Report how many antibiotics share an hour, and how often."""
+    return reports.report_antibiotic_counts(Extraction.open(spark, location).labelled_hours())
+
+
+def report_top_combinations(spark: SparkSession, location: Location) -> DataFrame:
+    """Report the ten most frequent hourly combinations of antibiotics."""
+    return reports.report_top_combinations(Extraction.open(spark, location).labelled_hours())
+
+
+def sepsis_extraction_run(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """Run the whole extraction, store its 14 results and measure each of them."""
+    store = StageStore(spark, output or new_folder(spark, "extraction"))
+    return measure_results(run_extraction(Extraction.open(spark, location), store)).drop("reused")
+
+
+def replace_cohort_stage(
+    spark: SparkSession, location: Location, output: str | None = None, min_stay_hours: float = 24
+) -> DataFrame:
+    """Store the stages, then narrow the cohort to longer stays and show which stages that redoes, and how."""
+    folder, sources = output or new_folder(spark, "stages"), Sources(spark, location)
+
+    def stage_sizes(settings: Settings, resume: bool) -> DataFrame:
+        extraction, store = Extraction(sources, settings), StageStore(spark, folder, resume)
+        inputs = store_input_stages(extraction, store)
+        return checkpoint(measure_results([*inputs, store_dataset(extraction, store, inputs)]))
+
+    before = stage_sizes(DEFAULT_SETTINGS, resume=False)
+    after = stage_sizes(replace(DEFAULT_SETTINGS, min_stay_hours=min_stay_hours), resume=True)
+    return before.join(after, "result_name").select(
+        F.col("result_name").alias("stage_name"),
+        before["row_count"].alias("rows_before"),
+        after["row_count"].alias("rows_after"),
+        (~after["reused"]).alias("rebuilt"),
+    )
+
+
+def publish_dataset(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """Replace the published table with the sorted dataset, and read it back with each row's position."""
+    target = output or new_folder(spark, "published")
+    return publish.with_stored_position(publish.publish_dataset(sepsis_dataset(spark, location), target))
+
+
+def append_discharged_stays(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """Backfill the table one discharge year at a time, refresh the latest year, and summarise it by month."""
+    extraction, target = Extraction.open(spark, location), output or new_folder(spark, "discharges")
+    years = discharge_years(extraction.cohort)
+    for year in [*years, *years[-1:]]:
+        load_discharge_year(extraction, year, target)
+    stored = read_loaded(spark, target) if years else extraction.labelled_hours()
+    return monthly_summary(stored, extraction.cohort)

@@ -1,0 +1,86 @@
+"""Keeps a stored dataset equal to a full rebuild as late readings and results come in."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import CHART, LAB
+from wardclock.operators.measurements import ADMISSION
+from wardclock.operators.reshape import STAY_HOUR
+from wardclock.plans.extraction import Extraction
+from wardclock.plans.versions import changed_columns, pair_versions
+from wardclock.sources.tables import conform
+from wardclock.storage.stages import materialize_stage
+from wardclock.storage.upserts import UpsertTable
+from wardclock.storage.workspace import checkpoint
+
+
+class MaintainedDataset:
+    """A stored dataset, together with the batches of late events that have been merged into it.
+
+    ``extraction`` supplies the events of the first version and must never come to include a batch. Besides
+    the dataset's columns, each row has the ``merge_action`` that last changed it: 'inserted', 'updated', or
+    'unchanged' since the first version.
+    """
+
+    def __init__(self, extraction: Extraction, folder: str) -> None:
+        self.extraction = extraction
+        self.folder = folder
+
+    def build(self) -> None:
+        """Store the first version."""
+        first = self.extraction.dataset().withColumn("merge_action", F.lit("unchanged"))
+        table = UpsertTable.open_or_create(self.extraction.spark, self._table_folder, first.schema, STAY_HOUR)
+        if table.versions():
+            raise FileExistsError(f"{self.folder} already holds a dataset")
+        table.commit(0, first)
+
+    def merge(self, batch: int, chartevents: DataFrame, labevents: DataFrame) -> bool:
+        """Apply the late events of one batch, numbered from 1. Returns False if it was applied before.
+
+        Only the stays that the batch touches are recomputed, and only their rows that differ are written. A
+        stay is recomputed whole, as its first vitals end the fallback on laboratory hours.
+        """
+        table = UpsertTable(self.extraction.spark, self._table_folder)
+        expected = max(table.versions(), default=-1) + 1
+        if not 1 <= batch <= expected:
+            raise ValueError(f"batch {batch} is out of sequence: the next version is {expected}")
+        if batch < expected:
+            return False
+        touched = self._touched_stays(
+            materialize_stage(conform(chartevents, CHART), self._batch_folder(CHART, batch)),
+            materialize_stage(conform(labevents, LAB), self._batch_folder(LAB, batch)),
+        )
+        events = {name: self._events_through(name, batch) for name in (CHART, LAB)}
+        fresh = self.extraction.restricted_to(touched, **events).dataset()
+        stored = table.read().drop("merge_action").join(touched, "stay_id", "semi").selectExpr(*fresh.columns)
+        changes = checkpoint(pair_versions(stored, fresh).where("NOT old <=> new"))
+        action = (
+            F.when(F.col("old").isNull(), "inserted")
+            .when(changed_columns(fresh.dtypes) != "", "updated")
+            .otherwise("unchanged")
+        )
+        upserts = changes.where("new IS NOT NULL").select("new.*", action.alias("merge_action"))
+        table.commit(batch, upserts, deletes=changes.where("new IS NULL"))
+        return True
+
+    def read(self) -> DataFrame:
+        """The stored dataset with every merged batch applied."""
+        return UpsertTable(self.extraction.spark, self._table_folder).read()
+
+    @property
+    def _table_folder(self) -> str:
+        return f"{self.folder}/dataset"
+
+    def _batch_folder(self, table: str, batch: int) -> str:
+        return f"{self.folder}/late/{table}/batch-{batch:09d}"
+
+    def _events_through(self, table: str, batch: int) -> DataFrame:
+        first = self.extraction.sources.table(table)
+        folders = [self._batch_folder(table, number) for number in range(1, batch + 1)]
+        return first.unionByName(self.extraction.spark.read.schema(first.schema).parquet(*folders))
+
+    def _touched_stays(self, chartevents: DataFrame, labevents: DataFrame) -> DataFrame:
+        cohort = self.extraction.cohort
+        by_lab = cohort.join(labevents.select(*ADMISSION).distinct(), list(ADMISSION), "semi").select("stay_id")
+        stays = chartevents.select("stay_id").union(by_lab).distinct()
+        return checkpoint(cohort.join(stays, "stay_id", "semi"))

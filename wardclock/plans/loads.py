@@ -1,0 +1,45 @@
+"""Grows the stored dataset as stays end, in one load per calendar year of discharge.
+
+A stay's rows depend on no other stay, so a load computes only its own stays and writes only its own folder.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.operators.cohort import attach_stay_bounds
+from wardclock.operators.summaries import panel_totals
+from wardclock.plans.extraction import Extraction
+from wardclock.storage.publish import publish_dataset
+
+PARTITION_COLUMN = "discharge_year"
+
+
+def discharge_years(cohort: DataFrame) -> list[int]:
+    """The calendar years in which a cohort stay ended, oldest first."""
+    return sorted(cohort.agg(F.collect_set(F.year("icu_outtime"))).first()[0])
+
+
+def load_discharge_year(extraction: Extraction, year: int, target: str) -> None:
+    """Store all rows of the stays that ended in ``year``, replacing an earlier load of that year only."""
+    stays = extraction.cohort.where(F.year("icu_outtime") == year)
+    publish_dataset(extraction.restricted_to(stays).dataset(), f"{target}/{PARTITION_COLUMN}={year}")
+
+
+def read_loaded(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of all loads so far."""
+    return spark.read.parquet(target).drop(PARTITION_COLUMN)
+
+
+def monthly_summary(dataset: DataFrame, cohort: DataFrame) -> DataFrame:
+    """What the dataset holds for each month of discharge."""
+    dated = attach_stay_bounds(dataset, cohort).withColumn("discharge_month", F.trunc("icu_outtime", "month"))
+    flags = ["sepsislabel", "antibiotic_flag"]
+    return panel_totals(dated, by=["discharge_month"], flags=flags, extremes=["hour"]).select(
+        "discharge_month",
+        F.col("stays").alias("stay_count"),
+        F.col("rows").alias("row_count"),
+        F.col("sepsislabel_rows").alias("positive_labels"),
+        F.col("antibiotic_flag_rows").alias("antibiotic_records"),
+        F.col("hour_min").alias("first_hour"),
+        F.col("hour_max").alias("last_hour"),
+    )

@@ -1,0 +1,159 @@
+"""The stages of the extraction, each a function from DataFrames to a DataFrame."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import CHART, FEATURES, LAB, STANDARD_CATALOGUE, FeatureCatalogue
+from wardclock.operators.cohort import (
+    age_at_admission,
+    care_unit_flags,
+    eligible_stays,
+    join_stay_dimensions,
+    stay_durations,
+)
+from wardclock.operators.exposure import (
+    clip_intervals,
+    covered_spans,
+    hourly_regimens,
+    join_overlapping_intervals,
+    summarise_regimens,
+)
+from wardclock.operators.labels import (
+    attach_onsets,
+    horizon_label,
+    join_onsets_after_warmup,
+    onset_times,
+    valid_onsets,
+)
+from wardclock.operators.measurements import clean_measurements, join_events_by_admission, join_events_by_stay
+from wardclock.operators.medians import hourly_panel
+from wardclock.operators.panel import (
+    align_panels,
+    choose_hours,
+    default_exposure,
+    fill_mean_pressure,
+)
+from wardclock.operators.reshape import STAY_HOUR
+from wardclock.settings import DEFAULT_SETTINGS, Settings
+
+STAY_COLUMNS = (
+    "subject_id",
+    "hadm_id",
+    "stay_id",
+    "gender",
+    "age",
+    "unit1",
+    "unit2",
+    "hospadmtime",
+    "iculos",
+)
+OUTCOME_COLUMNS = ("antibiotic_flag", "antibiotic_count", "antibiotics_used", "sepsislabel")
+
+
+def icu_cohort(
+    icustays: DataFrame, patients: DataFrame, admissions: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """One row per eligible stay, with its bounds and static features.
+
+    ``iculos`` is the length of the whole stay, so a model that uses it sees the future.
+    """
+    stays = join_stay_dimensions(icustays, patients, admissions)
+    described = stays.transform(care_unit_flags).transform(stay_durations).transform(age_at_admission)
+    return eligible_stays(described, settings).select(
+        "stay_id",
+        "subject_id",
+        "hadm_id",
+        F.col("intime").alias("icu_intime"),
+        F.col("outtime").alias("icu_outtime"),
+        "unit1",
+        "unit2",
+        "iculos",
+        "gender",
+        "age",
+        "hospadmtime",
+    )
+
+
+def antibiotic_spans(orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ranges of clock hours in which a cohort stay has an order for a drug."""
+    return covered_spans(clip_intervals(join_overlapping_intervals(orders, cohort, settings)))
+
+
+def antibiotic_hours(orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row per cohort stay and hour under an order, with the number and the names of the drugs."""
+    return summarise_regimens(hourly_regimens(antibiotic_spans(orders, cohort, settings)))
+
+
+def chart_readings(
+    chartevents: DataFrame, stays: DataFrame, catalogue: FeatureCatalogue = STANDARD_CATALOGUE
+) -> DataFrame:
+    """The bedside events inside ``stays``, with their ``hour``, ``feature`` and cleaned ``value``."""
+    return join_events_by_stay(clean_measurements(chartevents, catalogue.for_table(CHART)), stays)
+
+
+def lab_readings(
+    labevents: DataFrame, stays: DataFrame, catalogue: FeatureCatalogue = STANDARD_CATALOGUE
+) -> DataFrame:
+    """The laboratory results inside ``stays``, once per stay, with ``hour``, ``feature`` and ``value``."""
+    return join_events_by_admission(clean_measurements(labevents, catalogue.for_table(LAB)), stays)
+
+
+def vitals_hourly(
+    chartevents: DataFrame,
+    stays: DataFrame,
+    catalogue: FeatureCatalogue = STANDARD_CATALOGUE,
+    features: Sequence[str] | None = None,
+) -> DataFrame:
+    """Hourly medians of all vital signs, or of the given ``features``, from one scan."""
+    columns = catalogue.features(CHART) if features is None else features
+    return hourly_panel(chart_readings(chartevents, stays, catalogue), columns)
+
+
+def labs_hourly(
+    labevents: DataFrame,
+    stays: DataFrame,
+    catalogue: FeatureCatalogue = STANDARD_CATALOGUE,
+    features: Sequence[str] | None = None,
+) -> DataFrame:
+    """Hourly medians of all laboratory features, or of the given ``features``, from one scan."""
+    columns = catalogue.features(LAB) if features is None else features
+    return hourly_panel(lab_readings(labevents, stays, catalogue), columns)
+
+
+def sepsis_onsets(sepsis3: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The accepted onsets of cohort stays. A stay whose onset is rejected counts as free of sepsis."""
+    return join_onsets_after_warmup(valid_onsets(onset_times(sepsis3, settings)), cohort, settings).select(
+        "stay_id",
+        "sepsis_time",
+        "sepsis3",
+        F.col("suspected_infection_time").alias("suspicion_time"),
+        "sofa_time",
+        "time_window_valid",
+        "time_diff_hours",
+    )
+
+
+def sepsis_dataset(
+    cohort: DataFrame,
+    vitals: DataFrame,
+    labs: DataFrame,
+    exposure: DataFrame,
+    onsets: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Assemble the labelled hourly table from the five stages, with whatever features the two panels have."""
+    measured = [name for name in (*vitals.columns, *labs.columns) if name not in STAY_HOUR]
+    features = [name for name in dict.fromkeys([*FEATURES, *measured]) if name in measured]
+    if {"sbp", "dbp", "map"}.issubset(features):
+        vitals = fill_mean_pressure(vitals)
+    return (
+        align_panels(vitals=vitals, labs=labs, exposure=exposure)
+        .join(attach_onsets(cohort, onsets), "stay_id")
+        .transform(choose_hours)
+        .select("*", "vitals.*", "labs.*", "exposure.*")
+        .transform(default_exposure)
+        .transform(horizon_label, settings)
+        .selectExpr(*STAY_COLUMNS, "hour", *features, *OUTCOME_COLUMNS)
+    )

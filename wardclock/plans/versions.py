@@ -1,0 +1,44 @@
+"""Compares two versions of the hourly dataset, row by row and column by column."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.functions.numeric import differs
+from wardclock.operators.reshape import STAY_HOUR
+
+
+def pair_versions(old: DataFrame, new: DataFrame, keys: Sequence[str] = STAY_HOUR) -> DataFrame:
+    """One row per key of either version, with its ``old`` and ``new`` row as structs; null where absent."""
+    if old.dtypes != new.dtypes:
+        raise ValueError("both versions must have the same columns and types")
+    return old.select(*keys, F.struct("*").alias("old")).join(
+        new.select(*keys, F.struct("*").alias("new")), list(keys), "full"
+    )
+
+
+def changed_columns(columns: Sequence[tuple[str, str]]) -> Column:
+    """The names, out of the (name, type) ``columns``, whose ``old`` and ``new`` differ by more than noise."""
+
+    def changed(name: str, kind: str) -> Column:
+        old, new = f"old.`{name}`", f"new.`{name}`"
+        return differs(old, new) if kind == "double" else F.expr(f"NOT {old} <=> {new}")
+
+    return F.concat_ws(",", *(F.when(changed(name, kind), name) for name, kind in columns))
+
+
+def diff_datasets(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per stay and hour that was added, removed or changed, with its label in both versions."""
+    was_there, is_there = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return (
+        pair_versions(old, new)
+        .select(
+            *STAY_HOUR,
+            F.when(~was_there, "added").when(~is_there, "removed").otherwise("changed").alias("change_kind"),
+            F.when(was_there & is_there, changed_columns(new.dtypes)).alias("changed_columns"),
+            F.col("old.sepsislabel").alias("old_label"),
+            F.col("new.sepsislabel").alias("new_label"),
+        )
+        .where(~F.col("changed_columns").eqNullSafe(""))
+    )

@@ -1,0 +1,44 @@
+"""Ingests laboratory results from CSV dumps."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import LAB
+from wardclock.sources.schemas import COLUMN_TYPES, as_ddl
+from wardclock.storage.intake import Intake, store_intake
+
+# RFC 4180 text in UTF-8: a header, doubled quotes, line breaks inside quotes, and no trimming.
+CSV_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+
+
+def ingest_lab_csv(spark: SparkSession, dump: str, output: str, line_end: str = "\n") -> Intake:
+    """Load the plain or compressed CSV files at ``dump`` into a typed table and a quarantine under ``output``.
+
+    An empty field is null. A record that does not fit the schema is quarantined with its ``raw_record`` text.
+    A file whose header does not name the schema's columns fails the load, as its fields cannot be trusted.
+    Files are parsed in parallel, each by one task, so deliver a large dump as many files.
+    """
+    columns = COLUMN_TYPES[LAB]
+    records = spark.read.options(**CSV_DIALECT).csv(
+        dump,
+        schema=as_ddl({**columns, "raw_record": "string"}),
+        lineSep=line_end,
+        enforceSchema=False,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="raw_record",
+    )
+    return store_intake(
+        records,
+        output,
+        accepted=F.col("raw_record").isNull(),
+        table_columns=list(columns),
+        quarantine_columns=["labevent_id", "raw_record"],
+    )

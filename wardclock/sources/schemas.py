@@ -1,0 +1,92 @@
+"""Declared schemas of the source tables."""
+
+from collections.abc import Iterable
+
+TIME = "timestamp_ntz"
+
+# Every column that some job reads, with the type it is loaded as.
+COLUMN_TYPES: dict[str, dict[str, str]] = {
+    "icustays": {
+        "stay_id": "bigint",
+        "subject_id": "bigint",
+        "hadm_id": "bigint",
+        "first_careunit": "string",
+        "intime": TIME,
+        "outtime": TIME,
+    },
+    "patients": {"subject_id": "bigint", "gender": "string", "anchor_age": "int", "anchor_year": "int"},
+    "admissions": {
+        "hadm_id": "bigint",
+        "subject_id": "bigint",
+        "admittime": TIME,
+        "hospital_expire_flag": "int",
+    },
+    "chartevents": {
+        "stay_id": "bigint",
+        "subject_id": "bigint",
+        "charttime": TIME,
+        "storetime": TIME,
+        "itemid": "bigint",
+        "valuenum": "double",
+        "valueuom": "string",
+    },
+    "labevents": {
+        "labevent_id": "bigint",
+        "subject_id": "bigint",
+        "hadm_id": "bigint",
+        "specimen_id": "bigint",
+        "charttime": TIME,
+        "storetime": TIME,
+        "itemid": "bigint",
+        "valuetext": "string",
+        "valuenum": "double",
+        "valueuom": "string",
+        "remarks": "string",
+    },
+    "antibiotic": {"stay_id": "bigint", "antibiotic": "string", "starttime": TIME, "stoptime": TIME},
+    "sepsis3": {
+        "stay_id": "bigint",
+        "suspected_infection_time": TIME,
+        "sofa_time": TIME,
+        "sepsis3": "boolean",
+    },
+    "feature_rules": {
+        "itemid": "bigint",
+        "linksto": "string",
+        "panel": "string",
+        "feature": "string",
+        "valid_low": "double",
+        "valid_high": "double",
+        "fahrenheit": "boolean",
+    },
+    "item_dictionary": {"itemid": "bigint", "item_label": "string", "unitname": "string"},
+    "challenge_files": {"file_name": "string", "site": "string", "file_text": "string"},
+}
+
+# Columns that the extraction does without. A table needs them only for the jobs that ask for them.
+OPTIONAL_COLUMNS = {
+    "admissions": {"subject_id", "hospital_expire_flag"},
+    "chartevents": {"subject_id", "storetime", "valueuom"},
+    "labevents": {"labevent_id", "specimen_id", "storetime", "valuetext", "valueuom", "remarks"},
+}
+
+EXTRACTION_TABLES = (
+    "icustays",
+    "patients",
+    "admissions",
+    "chartevents",
+    "labevents",
+    "antibiotic",
+    "sepsis3",
+)
+
+
+def declared_columns(table: str, optional: Iterable[str] = ()) -> dict[str, str]:
+    """Name and type of the required columns of ``table``, and of the ``optional`` ones asked for."""
+    unwanted = OPTIONAL_COLUMNS.get(table, set()).difference(optional)
+    return {name: kind for name, kind in COLUMN_TYPES[table].items() if name not in unwanted}
+
+
+def as_ddl(columns: dict[str, str]) -> str:
+    """Columns in the schema notation that Spark's readers accept."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -1,0 +1,43 @@
+"""Stores incoming records as a table of the accepted ones and a quarantine of the others."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The two are the folders `destination=table` and `destination=quarantine` of one partitioned output, so the
+# input is parsed once, and both are committed together or not at all.
+DESTINATION = "destination"
+
+
+class Intake(NamedTuple):
+    """Both halves of a load, read back from storage."""
+
+    table: DataFrame
+    quarantine: DataFrame
+
+
+def with_destination(records: DataFrame, accepted: Column) -> DataFrame:
+    """Add the partition column that sends each record to the table or to the quarantine."""
+    return records.withColumn(DESTINATION, F.when(accepted, "table").otherwise("quarantine"))
+
+
+def split_by_destination(stored: DataFrame) -> Intake:
+    """Take stored records apart again. Each half reads only its own folder."""
+    return Intake(*(stored.where(F.col(DESTINATION) == half).drop(DESTINATION) for half in Intake._fields))
+
+
+def store_intake(
+    records: DataFrame,
+    output: str,
+    *,
+    accepted: Column,
+    table_columns: Sequence[str],
+    quarantine_columns: Sequence[str],
+) -> Intake:
+    """Replace the load at ``output`` with ``records``, and read back the given columns of each half."""
+    routed = with_destination(records, accepted)
+    routed.write.parquet(output, mode="overwrite", partitionBy=DESTINATION)
+    table, quarantine = split_by_destination(records.sparkSession.read.schema(routed.schema).parquet(output))
+    return Intake(table.select(*table_columns), quarantine.select(*quarantine_columns))

@@ -1,0 +1,45 @@
+"""The published dataset: sorted Parquet files that readers can search without scanning them whole."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SORT_KEYS = ("subject_id", "stay_id", "hour")
+
+# Sorting keeps each stay's rows together, so the statistics of a small page cover few stays and one short
+# span of time. Readers then skip pages by stay, hour, label and flag, and whole row groups by Bloom filter.
+_SELECTIVE_READS = {
+    "parquet.page.row.count.limit": "2000",
+    "parquet.bloom.filter.enabled#stay_id": "true",
+    "parquet.bloom.filter.enabled#hour": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
+
+def sort_dataset(dataset: DataFrame, keys: Sequence[str] = SORT_KEYS) -> DataFrame:
+    """Sort across all partitions. The ranges split on every key, so one patient may span several tasks."""
+    return dataset.orderBy(*keys)
+
+
+def publish_dataset(dataset: DataFrame, target: str, *, as_table: bool = False) -> DataFrame:
+    """Replace the folder or catalog table ``target`` with the sorted dataset, and read it back."""
+    spark = dataset.sparkSession
+    writer = sort_dataset(dataset).write.format("parquet").mode("overwrite").options(**_SELECTIVE_READS)
+    if as_table:
+        writer.saveAsTable(target)
+        return spark.table(target)
+    writer.save(target)
+    return spark.read.schema(dataset.schema).parquet(target)
+
+
+def with_stored_position(stored: DataFrame) -> DataFrame:
+    """Number the rows of a Parquet table from 1 as they lie in its files, taken in name order.
+
+    Only the row count of each file goes through one task; the rows themselves are numbered in parallel.
+    """
+    rows = stored.select("*", "_metadata.file_name", "_metadata.row_index")
+    rows_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    offsets = rows.groupBy("file_name").count().select("file_name", rows_before.alias("rows_before"))
+    position = F.col("rows_before") + F.col("row_index") + 1
+    return rows.join(offsets, "file_name").select(*stored.columns, position.alias("stored_position"))

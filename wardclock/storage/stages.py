@@ -1,0 +1,77 @@
+"""Stored stage results, kept so that a run can be resumed or partly redone without leaving stale data."""
+
+import hashlib
+import json
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardclock.storage import files
+
+_RUN_FILE = "_RUN"
+_FINISHED_FILE = "_FINISHED"
+
+
+def materialize_stage(frame: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``frame`` and read it back."""
+    frame.write.parquet(path, mode="overwrite")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class StoredStage:
+    """A finished stage. ``version`` changes with every write; ``reused`` says that this call made none."""
+
+    name: str
+    frame: DataFrame
+    version: str
+    reused: bool
+
+
+class StageStore:
+    """A folder with one Parquet table per stage.
+
+    Once a stage is fully written, a marker records what it was built from: the run, its parameters and the
+    versions of its input stages. A resumed run keeps exactly the stages whose marker still holds. A new run
+    keeps none, as the sources may have changed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, resume: bool = False) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._run = files.read_text(spark, f"{folder}/{_RUN_FILE}") if resume else None
+        if not self._run:
+            self._run = uuid.uuid4().hex
+            files.write_text(spark, f"{folder}/{_RUN_FILE}", self._run)
+
+    def path(self, name: str) -> str:
+        """Where the stage ``name`` is stored."""
+        return f"{self.folder}/{name}"
+
+    def stage(
+        self,
+        name: str,
+        build: Callable[..., DataFrame],
+        *inputs: StoredStage,
+        parameters: object = None,
+        write: Callable[[DataFrame, str], DataFrame] = materialize_stage,
+    ) -> StoredStage:
+        """Store ``build(*input frames)`` as the stage ``name``, unless that very result is stored already.
+
+        ``parameters`` stands for everything else that the result depends on, and is compared by its ``repr``.
+        """
+        path = self.path(name)
+        recipe = json.dumps([self._run, repr(parameters), [stage.version for stage in inputs]])
+        signature = hashlib.sha256(recipe.encode()).hexdigest()
+        marker = files.read_text(self.spark, f"{path}/{_FINISHED_FILE}") or ""
+        version, _, stored_signature = marker.partition(" ")
+        if stored_signature == signature:
+            return StoredStage(name, self.spark.read.parquet(path), version, reused=True)
+        if marker:
+            files.write_text(self.spark, f"{path}/{_FINISHED_FILE}", "")
+        frame = write(build(*(stage.frame for stage in inputs)), path)
+        version = uuid.uuid4().hex
+        files.write_text(self.spark, f"{path}/{_FINISHED_FILE}", f"{version} {signature}")
+        return StoredStage(name, frame, version, reused=False)

@@ -1,0 +1,47 @@
+"""Validates the bedside feed on arrival."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wardclock.catalogue import CHART
+from wardclock.operators.cohort import stay_bounds
+from wardclock.operators.joins import join_dimension
+from wardclock.operators.measurements import is_plausible, map_items, select_measurements
+from wardclock.plans.extraction import Extraction
+from wardclock.session import STATE_ON_DISK, apply_defaults
+from wardclock.sources.schemas import as_ddl, declared_columns
+from wardclock.sources.tables import conform
+from wardclock.storage.intake import DESTINATION, Intake, split_by_destination, with_destination
+from wardclock.streaming.feeds import start, table_folder
+
+
+def start_chart_intake(
+    chartevents: DataFrame, extraction: Extraction, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Append each reading that has a rule and a number once, to a table or, with its ``outcome``, a quarantine.
+
+    A reading that is sent again with the same stay, time, item and number is dropped, however much later.
+    """
+    apply_defaults(extraction.spark, STATE_ON_DISK)
+    rules, number = extraction.catalogue.for_table(CHART), F.col("valuenum")
+    # Streaming state compares keys by their bytes, so -0.0 and the many forms of NaN are unified first.
+    canonical = F.when(F.isnan(number), float("nan")).when(number == 0, 0.0).otherwise(number)
+    readings = select_measurements(conform(chartevents, CHART), rules).withColumn("valuenum", canonical)
+    stays = stay_bounds(extraction.sources.table("icustays")).withColumn("has_stay", F.lit(True))
+    placed = join_dimension(map_items(readings.dropDuplicates(), rules), stays, ["stay_id"], "left")
+    outcome = (
+        F.when(F.col("has_stay").isNull(), "unknown_stay")
+        .when(F.expr("charttime < icu_intime OR charttime > icu_outtime"), "outside_stay")
+        .when(~is_plausible(), "out_of_range")
+        .otherwise("accepted")
+    )
+    judged = with_destination(placed.select(*readings.columns, outcome.alias("outcome")), F.col("outcome") == "accepted")
+    writer = judged.writeStream.format("parquet").partitionBy(DESTINATION).option("path", table_folder(output))
+    return start(writer, output, every)
+
+
+def read_chart_intake(spark: SparkSession, output: str) -> Intake:
+    """The accepted and the quarantined readings of all finished batches."""
+    schema = as_ddl({**declared_columns(CHART), "outcome": "string", DESTINATION: "string"})
+    return split_by_destination(spark.read.schema(schema).parquet(table_folder(output)))

@@ -1,0 +1,21 @@
+"""Scores dataset hours as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wardclock.models.logistic import LogisticModel
+from wardclock.operators.reshape import STAY_HOUR
+from wardclock.streaming.feeds import start, table_folder
+
+
+def start_risk_scoring(hours: DataFrame, model_path: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Append each hour's risk under the stored model, exactly once. A model that learned nothing scores nothing."""
+    model = LogisticModel.load(hours.sparkSession, model_path)
+    scores = hours.where(F.lit(bool(model.coefficients))).select(*STAY_HOUR, model.risk().alias("risk"))
+    return start(scores.writeStream.format("parquet").option("path", table_folder(output)), output, every)
+
+
+def read_risk_scores(spark: SparkSession, output: str) -> DataFrame:
+    """The scores of all finished batches."""
+    return spark.read.schema("stay_id bigint, hour timestamp_ntz, risk double").parquet(table_folder(output))

@@ -1,0 +1,57 @@
+"""Tracks unbroken periods of bedside charting, whose gaps become missing hours in the dataset."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from wardclock.operators.reshape import union_all
+from wardclock.operators.runs import merge_runs
+from wardclock.storage.upserts import UpsertTable
+from wardclock.storage.workspace import checkpoint
+from wardclock.streaming.feeds import start_merging
+
+_COLUMNS = "stay_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, row_count bigint"
+
+
+def maintain_monitoring_sessions(
+    chartevents: DataFrame, output: str, every: str | None = None, max_gap_hours: int = 2
+) -> StreamingQuery:
+    """Keep one row per run of a stay's events without a pause of more than ``max_gap_hours``.
+
+    Spark's session windows need a watermark to emit anything and then drop late rows. Here the stored sessions
+    are the state instead, so a late row can still extend a session or join two.
+    """
+    merge = partial(_merge_batch, max_gap_hours=max_gap_hours)
+    events = chartevents.select("stay_id", "charttime")
+    return start_merging(events, merge, StructType.fromDDL(_COLUMNS), ["stay_id", "session_start"], output, every)
+
+
+def _merge_batch(table: UpsertTable, events: DataFrame, batch: int, max_gap_hours: int) -> None:
+    # Events of one period no longer than the gap always share a session, so a dense feed shrinks to one row
+    # per period before it is shuffled.
+    fragments = checkpoint(
+        events.groupBy("stay_id", F.window("charttime", f"{max_gap_hours} hours"))
+        .agg(
+            F.min("charttime").alias("session_start"),
+            F.max("charttime").alias("session_end"),
+            F.count("*").alias("row_count"),
+        )
+        .drop("window")
+    )
+    stored = table.read(batch - 1).join(fragments, "stay_id", "semi").withColumn("stored_start", F.col("session_start"))
+    sessions = merge_runs(
+        union_all([stored, fragments]),
+        ["stay_id"],
+        "session_start",
+        "session_end",
+        F.sum("row_count").alias("row_count"),
+        F.bool_or(F.col("stored_start").isNull()).alias("grown"),
+        F.collect_list("stored_start").alias("absorbed"),
+        max_gap_hours=max_gap_hours,
+    )
+    changed = checkpoint(sessions.where("grown"))
+    replaced = changed.selectExpr("stay_id", "explode(array_remove(absorbed, session_start)) AS session_start")
+    table.commit(batch, changed, deletes=replaced)

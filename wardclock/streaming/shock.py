@@ -1,0 +1,95 @@
+"""Flags high lactate close in time to low blood pressure, from two feeds that arrive independently."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from wardclock.analysis.screening import LOW_SBP
+from wardclock.catalogue import CHART, LAB
+from wardclock.functions.clock import hour_number, hours
+from wardclock.operators.joins import during_any, join_dimension
+from wardclock.operators.reshape import rows_of, union_all
+from wardclock.plans.extraction import Extraction
+from wardclock.plans.stages import chart_readings, lab_readings
+from wardclock.sources.tables import conform
+from wardclock.storage.stages import materialize_stage
+from wardclock.storage.upserts import UpsertTable
+from wardclock.streaming.feeds import start_merging
+
+# Lactate, in mmol/L, above which tissue is short of oxygen, and how close in time low pressure must be.
+HIGH_LACTATE = 2
+REACH_HOURS = 1
+
+_KEYS = ("labevent_id", "stay_id")
+_COLUMNS = (
+    "labevent_id bigint, stay_id bigint, charttime timestamp_ntz, lactate double, low_readings bigint,"
+    " lowest_sbp double"
+)
+
+
+def maintain_shock_alerts(
+    chartevents: DataFrame, labevents: DataFrame, extraction: Extraction, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep one alert per high lactate result of a cohort stay that has low systolic readings within an hour.
+
+    Both kinds of evidence are stored as they come, so either may arrive first and by any delay.
+    """
+    cohort, rules = extraction.cohort, extraction.catalogue.for_features("sbp", "lactate")
+    low = chart_readings(conform(chartevents, CHART), cohort, rules).where(F.col("value") < LOW_SBP)
+    high = lab_readings(conform(labevents, LAB, "labevent_id"), cohort, rules).where(F.col("value") > HIGH_LACTATE)
+    evidence = union_all(
+        [
+            high.select(*_KEYS, "charttime", F.col("value").alias("lactate")),
+            low.select("stay_id", "charttime", F.col("value").alias("sbp")),
+        ]
+    )
+    merge = partial(_merge_batch, evidence_folder=f"{output}/evidence")
+    return start_merging(evidence, merge, StructType.fromDDL(_COLUMNS), _KEYS, output, every)
+
+
+def match_low_pressures(results: DataFrame, pressures: DataFrame) -> DataFrame:
+    """Give each result the total ``low_readings`` and the ``lowest_sbp`` within reach; drop those without any.
+
+    Time is cut into blocks as long as the whole search range, so a range is the tail of one block plus the head
+    of the next. Both are running aggregates. No result is ever paired with a reading, and a stay's blocks are
+    sorted by separate tasks.
+    """
+    time, reach = F.col("charttime"), hours(REACH_HOURS)
+    ends = rows_of([{"at": time - reach, "is_start": True}, {"at": time + reach, "is_start": False}])
+    probes = results.select(*_KEYS, "charttime", "lactate", ends)
+    readings = pressures.select("stay_id", time.alias("at"), "low_readings", "lowest_sbp")
+    block = Window.partitionBy("stay_id", "block")
+    head, tail = block.orderBy("at"), block.orderBy(F.desc("at"))
+    measures = {"low_readings": F.sum("low_readings"), "lowest_sbp": F.min("lowest_sbp")}
+    in_range = {
+        name: F.when(F.col("is_start"), measure.over(tail)).otherwise(measure.over(head))
+        for name, measure in measures.items()
+    }
+    return (
+        union_all([probes, readings])
+        .withColumn("block", F.floor(hour_number("at") / (2 * REACH_HOURS)))
+        .withColumns(in_range)
+        .where("is_start IS NOT NULL AND low_readings IS NOT NULL")
+        .groupBy(*_KEYS, "charttime", "lactate")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+
+
+def _merge_batch(table: UpsertTable, arrived: DataFrame, batch: int, evidence_folder: str) -> None:
+    """Store a batch's evidence, and redo the alerts of the results that it may have affected."""
+    counted = arrived.groupBy(*_KEYS, "charttime", "lactate").agg(
+        F.count("sbp").alias("low_readings"), F.min("sbp").alias("lowest_sbp")
+    )
+    fresh = materialize_stage(counted, f"{evidence_folder}/batch={batch}")
+    reach, time = hours(REACH_HOURS), F.col("charttime")
+    affected = fresh.groupBy("stay_id").agg((F.min(time) - reach).alias("since"), (F.max(time) + reach).alias("until"))
+    since, until = F.col("since"), F.col("until")
+    stored = table.spark.read.schema(counted.schema).parquet(evidence_folder)
+    in_period = stored.where(during_any(affected, at="charttime", start=since - reach, end=until + reach))
+    nearby = join_dimension(in_period, affected, ["stay_id"], "inner")
+    results = nearby.where(F.col("lactate").isNotNull() & time.between(since, until))
+    pressures = nearby.where(F.col("lactate").isNull() & time.between(since - reach, until + reach))
+    table.commit(batch, match_low_pressures(results, pressures))
