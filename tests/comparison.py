@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardclock.sources.schemas import COLUMN_TYPES
+from wardclock.specs import spec_sql
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -30,6 +31,12 @@ def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(name: str, folder: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements."""
+    with open_duckdb(folder) as connection:
+        return connection.sql(spec_sql(name)).df()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Same columns, types and rows in any order; doubles may differ by floating-point noise."""
     with open_duckdb(folder) as connection:

@@ -16,6 +16,7 @@ from wardclock.sources.tables import Location
 from wardclock.storage.workspace import checkpoint
 
 _BOOTSTRAP_BLOCKS = 4096
+_BOOTSTRAP_TASKS = 8
 
 
 def sepsis_incidence_cube(spark: SparkSession, location: Location) -> DataFrame:
@@ -88,8 +89,10 @@ def bootstrap_rates(dataset: DataFrame, flags: Sequence[str], replicates: int =
     # Replicate 0 takes every block once, and so gives the observed rate.
     observed = F.col("replicate") == 0
     rates = (
-        blocks.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .withColumn("draws", F.when(observed, 1).otherwise(_poisson_draw(F.xxhash64("block", "replicate"))))
+        blocks.repartition(_BOOTSTRAP_TASKS, "block")
+        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+        .withColumn("uniform", F.xxhash64("block", "replicate") / 2.0**64 + 0.5)
+        .withColumn("draws", F.when(observed, 1).otherwise(_poisson_draw(F.col("uniform"))))
         .groupBy("replicate")
         .agg(
             F.sum("patients").alias("patients"),
@@ -107,9 +110,8 @@ def bootstrap_rates(dataset: DataFrame, flags: Sequence[str], replicates: int =
     )
 
 
-def _poisson_draw(hash_value: Column) -> Column:
-    """A Poisson count with mean 1, from a uniform 64-bit hash by inverting the distribution function."""
-    uniform = hash_value / 2.0**64 + 0.5
+def _poisson_draw(uniform: Column) -> Column:
+    """A Poisson count with mean 1, from a uniform number by inverting the distribution function."""
     limits = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
     draw = F.when(uniform < limits[0], 0)
     for count, limit in enumerate(limits[1:], start=1):

@@ -15,13 +15,13 @@ from wardclock.sources.tables import Location, Sources
 def measurement_disposition(spark: SparkSession, location: Location) -> DataFrame:
     """Account for every raw reading and result, per item: used, masked or dropped, and why."""
     extraction = Extraction.open(spark, location)
-    judged = union_all(
+    outcomes = union_all(
         map_items(events, extraction.catalogue.for_table(name), "left").select(
             F.lit(name).alias("table_name"), "itemid", _outcome().alias("outcome")
         )
         for name, events in ((CHART, _place_chart(extraction)), (LAB, _place_labs(extraction.sources)))
     )
-    counts = judged.groupBy("table_name", "itemid", "outcome").agg(F.count("*").alias("row_count"))
+    counts = outcomes.groupBy("table_name", "itemid", "outcome").agg(F.count("*").alias("row_count"))
     of_item = F.sum("row_count").over(Window.partitionBy("table_name", "itemid"))
     return counts.withColumn("item_share", F.col("row_count") / of_item)
 
@@ -31,7 +31,7 @@ def recover_unlinked_labs(spark: SparkSession, location: Location) -> DataFrame:
     sources = Sources(spark, location)
     unlinked = sources.table(LAB, "labevent_id").where("hadm_id IS NULL").drop("hadm_id")
     stays = stay_bounds(sources.table("icustays"), *ADMISSION)
-    candidates = join_within(unlinked, stays, ["subject_id"], at="charttime", start="icu_intime", end="icu_outtime")
+    candidates = join_within(unlinked, stays, ["subject_id"])
     since_admission = (F.col("charttime") - F.col("icu_intime")).alias("since_admission")
     return (
         candidates.groupBy("labevent_id", "subject_id", "itemid", "charttime")
@@ -66,7 +66,7 @@ def _place_labs(sources: Sources) -> DataFrame:
     labs, stays = sources.table(LAB), stay_bounds(sources.table("icustays"), *ADMISSION)
     draw = [*ADMISSION, "charttime"]
     draws_in_stay = (
-        join_within(labs.select(*draw).distinct(), stays, ADMISSION, at="charttime", start="icu_intime", end="icu_outtime")
+        join_within(labs.select(*draw).distinct(), stays, ADMISSION)
         .select(*draw, F.lit(True).alias("in_stay"))
         .distinct()
     )

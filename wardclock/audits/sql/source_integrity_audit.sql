@@ -28,7 +28,13 @@ WITH verdicts AS (
     ]) FROM antibiotic
     UNION ALL SELECT {'name': 'onset_without_stay', 'broken': stay_id NOT IN (SELECT stay_id FROM icustays)}
     FROM sepsis3
+), checks AS (
+    SELECT unnest([
+        'stay_without_patient', 'stay_without_admission', 'stay_time_missing', 'stay_inverted', 'stay_overlap',
+        'chart_without_stay', 'chart_repeat', 'lab_unlinked', 'lab_wrong_patient', 'order_without_stay',
+        'order_inverted', 'onset_without_stay'
+    ]) AS check_name
 )
-SELECT verdict.name AS check_name, count(*) AS checked_rows, count(*) FILTER (verdict.broken) AS violations
-FROM verdicts
+SELECT check_name, count(verdict) AS checked_rows, count(*) FILTER (verdict.broken) AS violations
+FROM checks LEFT JOIN verdicts ON verdict.name = check_name
 GROUP BY ALL

@@ -13,7 +13,7 @@ from wardclock.storage.workspace import checkpoint
 
 
 def measurement_gaps(spark: SparkSession, location: Location) -> DataFrame:
-    """Describe, per feature, the time between consecutive readings, to judge whether hours are the right grain."""
+    """Describe, per feature, the time between consecutive readings, to see whether hours are the right grain."""
     gaps = gaps_between_readings(Extraction.open(spark, location).readings().where("value IS NOT NULL"))
     tallies = checkpoint(
         gaps.withColumnRenamed("minutes", "value")

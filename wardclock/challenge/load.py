@@ -33,7 +33,7 @@ def ingest_challenge_files(files: DataFrame, output: str) -> Intake:
     """Store the accepted lines as a typed table, and each rejected file or line with its ``reason``."""
     accepted = F.col("reason").isNull()
     return store_intake(
-        _with_fields(judge_lines(files)).withColumn("line", F.when(~accepted, F.col("line"))),
+        _with_fields(validate_lines(files)).withColumn("line", F.when(~accepted, F.col("line"))),
         output,
         accepted=accepted,
         table_columns=[*LINE_ID, *FIELDS],
@@ -43,12 +43,12 @@ def ingest_challenge_files(files: DataFrame, output: str) -> Intake:
 
 def challenge_hours(sources: Sources) -> DataFrame:
     """The accepted lines of the ``challenge_files`` table in the dataset's units, without storing anything."""
-    lines = judge_lines(sources.table("challenge_files")).where("reason IS NULL")
+    lines = validate_lines(sources.table("challenge_files")).where("reason IS NULL")
     typed = _with_fields(lines.withColumn("reason", F.lit(None))).drop("line", "reason")
     return typed.withColumn("fio2", F.col("fio2") * FIO2_PERCENT_PER_FRACTION)
 
 
-def judge_lines(files: DataFrame) -> DataFrame:
+def validate_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty data ``line``, with the ``reason`` to reject it, if any. Nothing is trimmed.
 
     A file with a wrong header is rejected whole, and appears as a single row for its first line.

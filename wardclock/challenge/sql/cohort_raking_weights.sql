@@ -1,7 +1,7 @@
 -- Stay weights after 20 sweeps of fitting gender, on even steps, and age band, on odd ones.
 -- uses: icu_cohort, load_challenge_files
 WITH RECURSIVE people AS (
-    SELECT stay_id, gender IS NOT DISTINCT FROM 'M' AS is_male, age FROM icu_cohort
+    SELECT stay_id, gender IS NOT DISTINCT FROM 'M' AS is_male, age::DOUBLE AS age FROM icu_cohort
     UNION ALL
     SELECT NULL, gender IS NOT DISTINCT FROM 1, age
     FROM load_challenge_files

@@ -4,7 +4,8 @@ WITH split_files AS (
            [if(ends_with(l, chr(13)), l[:-2], l) FOR l IN string_split(file_text, chr(10))] AS lines
     FROM challenge_files
 ), split_lines AS (
-    SELECT file_name, site, generate_subscripts(lines, 1)::INTEGER AS line_no, string_split(unnest(lines), '|') AS fields
+    SELECT file_name, site, generate_subscripts(lines, 1)::INTEGER AS line_no,
+           string_split(unnest(lines), '|') AS fields
     FROM split_files
     WHERE lines[1] = 'HR|O2Sat|Temp|SBP|MAP|DBP|Resp|EtCO2|BaseExcess|HCO3|FiO2|pH|PaCO2|SaO2|AST|BUN|Alkalinephos|'
         || 'Calcium|Chloride|Creatinine|Bilirubin_direct|Glucose|Lactate|Magnesium|Phosphate|Potassium|'

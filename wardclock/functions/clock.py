@@ -8,7 +8,7 @@ column names.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Earlier than any data, so that truncating the distance from it rounds down.
+# Earlier than any data, so that the distance from it is positive and truncates downwards.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 

@@ -22,7 +22,7 @@ def plain_decimal(number: Column) -> Column:
     above_one = F.concat(sign, F.concat_ws(".", F.rpad(digits, whole_digits, "0"), decimals))
     return (
         F.when(text.endswith(".0"), F.substring_index(text, ".", 1))
-        .when(~text.contains("E"), text)
         .when(text.contains("E-"), below_one)
-        .otherwise(above_one)
+        .when(text.contains("E"), above_one)
+        .otherwise(text)
     )

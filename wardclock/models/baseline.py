@@ -28,7 +28,7 @@ def sepsis_risk_logistic(spark: SparkSession, location: Location, output: str |
 
 
 def risk_feature_attribution(spark: SparkSession, location: Location) -> DataFrame:
-    """Explain each hour's baseline risk by what every measured value contributed, for the review of alarms."""
+    """Explain each hour's baseline risk by what every measured value contributed, so that alarms can be checked."""
     dataset = checkpoint(Extraction.open(spark, location).dataset())
     return attribute_risk(dataset, fit_baseline(dataset))
 

@@ -78,7 +78,8 @@ class LogisticModel:
         """Read a stored model, one row per predictor."""
         terms = {row.term: row for row in spark.read.parquet(path).collect()}
         intercept = terms.pop(INTERCEPT).coefficient
-        return cls(intercept, {Scale(name, row.centre, row.spread): row.coefficient for name, row in sorted(terms.items())})
+        coefficients = {Scale(name, row.centre, row.spread): row.coefficient for name, row in sorted(terms.items())}
+        return cls(intercept, coefficients)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model stored at ``path``."""

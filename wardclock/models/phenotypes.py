@@ -43,8 +43,9 @@ def cluster_stays(stays: DataFrame, features: Sequence[str], types: int, starts:
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     axes = range(len(features))
-    # One row per type.
-    centres = assigned.groupBy("phenotype").agg(F.array(*(F.avg(F.col("point")[axis]) for axis in axes)).alias("centre"))
+    mean_point = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
+    # One row per type, and so safe to broadcast.
+    centres = assigned.groupBy("phenotype").agg(mean_point.alias("centre"))
     squared_distance = sum((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes)
     return assigned.join(F.broadcast(centres), "phenotype").select(
         "stay_id", "phenotype", F.sqrt(squared_distance).alias("distance")

@@ -22,7 +22,9 @@ from wardclock.storage.workspace import checkpoint
 SEVERITY = ("hr", "o2sat", "temp", "sbp", "resp", "lactate", "creatinine", "bilirubin_total", "platelets", "wbc")
 CONFOUNDERS = ("age", "is_male", "unit1", "unit2", "log_hours_to_onset", *SEVERITY)
 
-_PENALTY = 0.005
+# Each coefficient gets a normal prior of this variance. Unlike a fixed penalty it fades as the data grows, so
+# shrinkage leaves no confounding behind.
+_PRIOR_VARIANCE = 1.0
 # Propensities are held this far from 0 and 1, so that no single stay dominates its arm.
 _MIN_PROPENSITY = 0.02
 _Z_95 = 1.959964
@@ -116,7 +118,8 @@ def estimate_effect(participants: DataFrame, confounders: Sequence[str]) -> Data
 
 def _estimator_terms(participants: DataFrame, confounders: Sequence[str]) -> DataFrame:
     """One row per stay and estimator, with the stay's ``weight`` in each arm and its ``expected`` outcome there."""
-    fit = partial(LogisticModel.fit, participants, penalty=_PENALTY)
+    penalty = 1 / (2 * _PRIOR_VARIANCE * max(participants.count(), 1))
+    fit = partial(LogisticModel.fit, participants, penalty=penalty)
     treatment_model, outcome_model = run_together(
         participants.sparkSession,
         [partial(fit, confounders, "treated_early"), partial(fit, ["treated_early", *confounders], "died")],

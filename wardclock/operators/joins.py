@@ -43,7 +43,13 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str], ho
 
 
 def join_within(
-    events: DataFrame, spans: DataFrame, on: Sequence[str], *, at: str, start: str, end: str
+    events: DataFrame,
+    spans: DataFrame,
+    on: Sequence[str],
+    *,
+    at: str = "charttime",
+    start: str = "icu_intime",
+    end: str = "icu_outtime",
 ) -> DataFrame:
     """Pair each event with every span of equal ``on`` keys that holds it, and add the event's clock ``hour``.
 
@@ -69,7 +75,9 @@ def join_within(
     return nearby.where(F.col(at).between(F.col(start), F.col(end))).drop("day_slot")
 
 
-def during_any(spans: DataFrame, *, at: str, start: Column | str, end: Column | str) -> Column:
+def during_any(
+    spans: DataFrame, *, at: str = "charttime", start: Column | str = "icu_intime", end: Column | str = "icu_outtime"
+) -> Column:
     """A coarse filter for events: ``at`` lies between the earliest start and the latest end of ``spans``.
 
     The two times are looked up now and become literals, so a scan can skip the files of other periods.

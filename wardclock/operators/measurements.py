@@ -44,11 +44,9 @@ def clean_measurements(events: DataFrame, catalogue: FeatureCatalogue) -> DataFr
 
 def join_events_by_stay(events: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep the events charted during the stay that they name, with their ``hour`` and the stay's bounds."""
-    bounds = stay_bounds(stays)
-    return join_within(events, bounds, ["stay_id"], at="charttime", start="icu_intime", end="icu_outtime")
+    return join_within(events, stay_bounds(stays), ["stay_id"])
 
 
 def join_events_by_admission(events: DataFrame, stays: DataFrame) -> DataFrame:
     """Give events without a stay id every stay of their patient and admission that holds their time."""
-    bounds = stay_bounds(stays, *ADMISSION)
-    return join_within(events, bounds, ADMISSION, at="charttime", start="icu_intime", end="icu_outtime")
+    return join_within(events, stay_bounds(stays, *ADMISSION), ADMISSION)

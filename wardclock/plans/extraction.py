@@ -12,7 +12,7 @@ from wardclock.operators.joins import during_any
 from wardclock.plans import stages
 from wardclock.settings import DEFAULT_SETTINGS, Settings
 from wardclock.sources.tables import Location, Sources
-from wardclock.storage.workspace import checkpoint
+from wardclock.storage.workspace import set_aside
 
 
 class Extraction:
@@ -46,7 +46,7 @@ class Extraction:
         Events are read only for the period that these stays span.
         """
         sources = self.sources.replacing(**tables)
-        in_period = during_any(stays, at="charttime", start="icu_intime", end="icu_outtime")
+        in_period = during_any(stays)
         events = {name: sources.table(name).where(in_period) for name in (CHART, LAB)}
         part = Extraction(sources.replacing(**events), self.settings, self.catalogue)
         part.cohort = stays
@@ -56,6 +56,10 @@ class Extraction:
         """An extraction that reads only the items of the named features."""
         return Extraction(self.sources, self.settings, self.catalogue.for_features(*features))
 
+    def with_pressures_exchanged(self) -> Extraction:
+        """An extraction in which the items of ``map`` and ``dbp`` change places, which corrects the standard rules."""
+        return Extraction(self.sources, self.settings, self.catalogue.exchanging("map", "dbp"))
+
     @cached_property
     def catalogue(self) -> FeatureCatalogue:
         """The rules that were passed in, else those of the ``feature_rules`` table, else the standard ones."""
@@ -68,7 +72,7 @@ class Extraction:
     @cached_property
     def cohort(self) -> DataFrame:
         """The eligible stays, stored in the shared folder."""
-        return checkpoint(self.select_cohort())
+        return set_aside(self.select_cohort(), "cohort")
 
     def select_cohort(self) -> DataFrame:
         """The eligible stays as a lazy plan."""

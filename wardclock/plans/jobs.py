@@ -149,8 +149,7 @@ def sepsis_dataset(spark: SparkSession, location: Location) -> DataFrame:
 
 def sepsis_dataset_custom(spark: SparkSession, location: Location, settings: Settings = BROAD_STUDY) -> DataFrame:
     """The dataset under other thresholds, with mean and diastolic pressure in their right columns."""
-    standard = Extraction.open(spark, location)
-    return Extraction(standard.sources, settings, standard.catalogue.exchanging("map", "dbp")).dataset()
+    return Extraction.open(spark, location, settings).with_pressures_exchanged().dataset()
 
 
 def dataset_version_diff(spark: SparkSession, location: Location) -> DataFrame:

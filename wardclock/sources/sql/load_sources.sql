@@ -1,40 +1,38 @@
 -- Row and null counts of every column that the extraction needs.
-WITH cells AS (
-    SELECT 'icustays' AS table_name, unnest([
-        ['stay_id', stay_id::VARCHAR], ['subject_id', subject_id::VARCHAR], ['hadm_id', hadm_id::VARCHAR],
-        ['first_careunit', first_careunit], ['intime', intime::VARCHAR], ['outtime', outtime::VARCHAR]
-    ]) AS cell FROM icustays
-    UNION ALL SELECT 'patients', unnest([
-        ['subject_id', subject_id::VARCHAR], ['gender', gender],
-        ['anchor_age', anchor_age::VARCHAR], ['anchor_year', anchor_year::VARCHAR]
-    ]) FROM patients
-    UNION ALL SELECT 'admissions', unnest([
-        ['hadm_id', hadm_id::VARCHAR], ['admittime', admittime::VARCHAR]
-    ]) FROM admissions
-    UNION ALL SELECT 'chartevents', unnest([
-        ['stay_id', stay_id::VARCHAR], ['charttime', charttime::VARCHAR],
-        ['itemid', itemid::VARCHAR], ['valuenum', valuenum::VARCHAR]
-    ]) FROM chartevents
-    UNION ALL SELECT 'labevents', unnest([
-        ['subject_id', subject_id::VARCHAR], ['hadm_id', hadm_id::VARCHAR], ['charttime', charttime::VARCHAR],
-        ['itemid', itemid::VARCHAR], ['valuenum', valuenum::VARCHAR]
-    ]) FROM labevents
-    UNION ALL SELECT 'antibiotic', unnest([
-        ['stay_id', stay_id::VARCHAR], ['antibiotic', orders.antibiotic],
-        ['starttime', starttime::VARCHAR], ['stoptime', stoptime::VARCHAR]
-    ]) FROM antibiotic AS orders
-    UNION ALL SELECT 'sepsis3', unnest([
-        ['stay_id', stay_id::VARCHAR], ['suspected_infection_time', suspected_infection_time::VARCHAR],
-        ['sofa_time', sofa_time::VARCHAR], ['sepsis3', suspicions.sepsis3::VARCHAR]
-    ]) FROM sepsis3 AS suspicions
+WITH counts AS (
+    SELECT 'icustays' AS table_name, count(*) AS row_count,
+           count(COLUMNS(['stay_id', 'subject_id', 'hadm_id', 'first_careunit', 'intime', 'outtime']))
+    FROM icustays
+    UNION ALL BY NAME
+    SELECT 'patients' AS table_name, count(*) AS row_count,
+           count(COLUMNS(['subject_id', 'gender', 'anchor_age', 'anchor_year']))
+    FROM patients
+    UNION ALL BY NAME
+    SELECT 'admissions' AS table_name, count(*) AS row_count, count(COLUMNS(['hadm_id', 'admittime']))
+    FROM admissions
+    UNION ALL BY NAME
+    SELECT 'chartevents' AS table_name, count(*) AS row_count,
+           count(COLUMNS(['stay_id', 'charttime', 'itemid', 'valuenum']))
+    FROM chartevents
+    UNION ALL BY NAME
+    SELECT 'labevents' AS table_name, count(*) AS row_count,
+           count(COLUMNS(['subject_id', 'hadm_id', 'charttime', 'itemid', 'valuenum']))
+    FROM labevents
+    UNION ALL BY NAME
+    SELECT 'antibiotic' AS table_name, count(*) AS row_count,
+           count(COLUMNS(['stay_id', 'antibiotic', 'starttime', 'stoptime']))
+    FROM antibiotic
+    UNION ALL BY NAME
+    SELECT 'sepsis3' AS table_name, count(*) AS row_count,
+           count(COLUMNS(['stay_id', 'suspected_infection_time', 'sofa_time', 'sepsis3']))
+    FROM sepsis3
 )
-SELECT table_name, cell[1] AS column_name,
+SELECT table_name, column_name,
        CASE WHEN column_name LIKE '%id' THEN 'bigint'
             WHEN column_name LIKE '%time' THEN 'timestamp_ntz'
             WHEN column_name LIKE 'anchor%' THEN 'int'
             WHEN column_name = 'valuenum' THEN 'double'
             WHEN column_name = 'sepsis3' THEN 'boolean'
             ELSE 'string' END AS data_type,
-       count(*) AS row_count, count(*) - count(cell[2]) AS null_count
-FROM cells
-GROUP BY table_name, column_name
+       row_count, row_count - filled AS null_count
+FROM counts UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (table_name, row_count))))

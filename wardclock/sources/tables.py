@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardclock.operators.reshape import rows_of, union_all
 from wardclock.session import run_together
-from wardclock.sources.schemas import EXTRACTION_TABLES, declared_columns
+from wardclock.sources.schemas import COLUMN_TYPES, EXTRACTION_TABLES, declared_columns
 from wardclock.storage import files
 
 # A folder that holds `<table>.parquet` for each table, or a mapping from each table to its catalog name.
@@ -30,6 +30,12 @@ class SourceError(ValueError):
     """A source table is missing, lacks a column or holds a column of an unusable type."""
 
 
+def database_location(spark: SparkSession, database: str) -> Location:
+    """The source tables that one database of the catalog holds under their own names."""
+    names = {table: f"{database}.{table}" for table in COLUMN_TYPES}
+    return {table: name for table, name in names.items() if spark.catalog.tableExists(name)}
+
+
 def conform(frame: DataFrame, table: str, *optional: str) -> DataFrame:
     """Project ``frame`` onto the declared columns of ``table``; no row is dropped and no value changed."""
     found = {name.lower(): kind for name, kind in frame.dtypes}

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardclock.storage.stages import materialize_stage
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -26,8 +28,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, for plans that read it more than once."""
+    """Compute ``frame`` once into the shared folder, for plans that read all of it more than once."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
     return frame.checkpoint()
+
+
+def set_aside(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, this lets later plans read single columns and choose their joins by the true size.
+    """
+    return materialize_stage(frame, new_folder(frame.sparkSession, purpose))

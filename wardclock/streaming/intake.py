@@ -36,8 +36,9 @@ def start_chart_intake(
         .when(~is_plausible(), "out_of_range")
         .otherwise("accepted")
     )
-    judged = with_destination(placed.select(*readings.columns, outcome.alias("outcome")), F.col("outcome") == "accepted")
-    writer = judged.writeStream.format("parquet").partitionBy(DESTINATION).option("path", table_folder(output))
+    checked = placed.select(*readings.columns, outcome.alias("outcome"))
+    routed = with_destination(checked, accepted=F.col("outcome") == "accepted")
+    writer = routed.writeStream.format("parquet").partitionBy(DESTINATION).option("path", table_folder(output))
     return start(writer, output, every)
 
 

@@ -88,7 +88,7 @@ def _merge_batch(table: UpsertTable, arrived: DataFrame, batch: int, evidence_fo
     affected = fresh.groupBy("stay_id").agg((F.min(time) - reach).alias("since"), (F.max(time) + reach).alias("until"))
     since, until = F.col("since"), F.col("until")
     stored = table.spark.read.schema(counted.schema).parquet(evidence_folder)
-    in_period = stored.where(during_any(affected, at="charttime", start=since - reach, end=until + reach))
+    in_period = stored.where(during_any(affected, start=since - reach, end=until + reach))
     nearby = join_dimension(in_period, affected, ["stay_id"], "inner")
     results = nearby.where(F.col("lactate").isNotNull() & time.between(since, until))
     pressures = nearby.where(F.col("lactate").isNull() & time.between(since - reach, until + reach))
