@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.hospitals import HEART_RATE, Hospital, challenge_line, frame, rows
+from tests.hospitals import HEART_RATE, Hospital, at, challenge_line, frame, rows
 from wardclock import Extraction
 from wardclock.challenge.compare import compare_distributions, rake
 from wardclock.challenge.export import read_export, to_challenge_layout, write_challenge_files
 from wardclock.challenge.layout import HEADER
 from wardclock.challenge.load import ingest_challenge_files, read_challenge_folder
+from wardclock.challenge.utility import alarm_utility
 
 
 def test_bad_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
@@ -67,6 +68,16 @@ def test_distribution_comparison_of_shifted_constant_and_absent_features(spark):
     assert shifted[1:] == pytest.approx((4, 4, 2.0, 3.0, -(2**0.5), 0.5))
 
 
+def test_utility_is_one_for_ideal_alarms_zero_for_silence_and_less_for_false_ones(spark):
+    onsets = frame(spark, "stay_id bigint, sepsis_time timestamp_ntz", [(1, at("15:00"))])
+    hours = [(stay, at(f"{hour:02}:00"), int(stay == 1 and 3 <= hour <= 18)) for stay in (1, 2) for hour in range(24)]
+    scores = frame(spark, "stay_id bigint, hour timestamp_ntz, score int", hours)
+    always, ideal, never = rows(alarm_utility(scores, onsets, "score", thresholds=[0, 1, 2]))
+    assert ideal[1:] == pytest.approx((16, 15, 17.5, 1))
+    assert never[1:] == (0, 0, 0, 0)
+    assert always[1:4] == pytest.approx((48, 15, 17.5 - 27 * 0.05))
+
+
 def test_raking_meets_both_margins():
     sizes = {(True, 1): 10, (True, 2): 30, (False, 1): 40, (False, 2): 20}
     weights = rake(sizes, {(True, 1): 6, (True, 2): 1, (False, 2): 3})

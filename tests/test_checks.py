@@ -1,9 +1,13 @@
 """The checks notice a broken dataset, and checks and reports cope with ties and with no rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.hospitals import at, frame, rows
+from wardclock import STANDARD_CATALOGUE
+from wardclock.audits.dataset import audit_dataset
 from wardclock.plans import checks, reports
+from wardclock.plans.stages import STAY_COLUMNS
 from wardclock.plans.versions import diff_datasets
 
 DATASET = (
@@ -44,6 +48,28 @@ def test_top_combinations_break_ties_by_name_and_share_out_all_lists(spark):
     assert [row[1:] for row in top.collect()] == [("z", 2, 2, 40.0), ("", 1, 1, 20.0), ("a", 1, 1, 20.0)]
 
 
+def test_the_integrity_audit_finds_each_kind_of_damage(spark):
+    sound = {"age": 50, "hour": at("09:00"), "hr": 80.0, "flag": 1, "drugs": "Alfa", "sepsislabel": 1}
+    next_hour = {**sound, "hour": at("10:00")}
+    damages = [{}, {"hour": at("09:00")}, {"hour": at("09:30")}, {"sepsislabel": 0}, {"age": None}, {"hr": 301.0}]
+    damages += [{"flag": 0}, {"drugs": None}]
+    stays = [(stay, *row.values()) for stay, damage in enumerate(damages) for row in (sound, {**next_hour, **damage})]
+    schema = (
+        "stay_id bigint, age int, hour timestamp_ntz, hr double, antibiotic_flag int, antibiotics_used string,"
+        " sepsislabel int"
+    )
+    dataset = frame(spark, schema, stays)
+    constants = {name: F.lit(1) for name in (*STAY_COLUMNS, "antibiotic_count") if name not in dataset.columns}
+    assert rows(audit_dataset(dataset.withColumns(constants), STANDARD_CATALOGUE)) == [
+        ("exposure_inconsistent", 16, 2),
+        ("hour_off_the_clock", 16, 1),
+        ("implausible_value", 16, 1),
+        ("label_falls", 16, 1),
+        ("repeated_hour", 16, 1),
+        ("stay_facts_change", 16, 1),
+    ]
+
+
 def test_diff_names_every_kind_of_change_and_ignores_noise(spark):
     def version(*stays):
         schema = "stay_id bigint, hr double, antibiotics_used string, sepsislabel int, hour timestamp_ntz"

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.hospitals import HEART_RATE, LACTATE, SYSTOLIC, Hospital, at, rows
-from wardclock import STANDARD_CATALOGUE, Extraction, FeatureCatalogue, FeatureRule, Settings
+from wardclock import STANDARD_CATALOGUE, Extraction, FeatureCatalogue, FeatureRule, Settings, Sources
 from wardclock.catalogue import CHART, FEATURES, LAB, MAX_RULES
+from wardclock.operators.medians import hourly_medians
 from wardclock.operators.panel import align_panels
+from wardclock.plans.point_in_time import as_known_at_the_time, sepsis_dataset_point_in_time
 
 
 def test_vitals_only_in_the_partial_first_hour_fall_back_on_labs(spark, tmp_path):
@@ -84,6 +86,35 @@ def test_row_order_partitioning_and_time_zone_do_not_matter(spark, disorderly_ta
     assert_same_rows(Extraction(sources.replacing(**shuffled)).dataset().toArrow(), expected.toArrow())
 
 
+def test_the_point_in_time_dataset_uses_values_only_once_they_are_known(spark, tmp_path):
+    hospital = Hospital()
+    hospital.admit(1, "08:30", "20:00")
+    hospital.chart(1, "09:10", HEART_RATE, 70, stored="09:59:59.999999")
+    hospital.chart(1, "09:20", HEART_RATE, 150, stored="10:00")
+    hospital.chart(1, "10:20", HEART_RATE, 150, stored=None)
+    hospital.chart(1, "11:00", HEART_RATE, 80, stored="10:55")
+    hospital.lab(1, "09:15", LACTATE, 4, storetime="11:30")
+    hospital.lab(1, "09:15", LACTATE, 9, storetime=None)
+    hospital.lab(1, None, LACTATE, 9, storetime="09:30")
+    dataset = sepsis_dataset_point_in_time(spark, hospital.write(tmp_path))
+    assert len(dataset.columns) == 48
+    assert rows(dataset.select("hour", "iculos", "hr", "lactate")) == [
+        (at("09:00"), 0.5, 70, None),
+        (at("11:00"), 2.5, 80, 4),
+    ]
+
+
+def test_events_stored_after_an_hour_never_change_its_point_in_time_features(spark, disorderly_tables):
+    sources, now = Sources(spark, disorderly_tables), F.lit("2150-03-08 01:00").cast("timestamp_ntz")
+    so_far = {name: sources.table(name, "storetime").where(F.col("storetime") < now) for name in (CHART, LAB)}
+    then, later = (
+        hourly_medians(Extraction(as_known_at_the_time(seen)).readings()).where(F.col("hour") < now).toArrow()
+        for seen in (sources.replacing(**so_far), sources)
+    )
+    assert then.num_rows > 100
+    assert_same_rows(then, later)
+
+
 def test_standard_rules_equal_the_rules_table(spark, sample_tables):
     assert set(Extraction.open(spark, sample_tables).catalogue.rules) == set(STANDARD_CATALOGUE.rules)
 

@@ -1,0 +1,89 @@
+"""Audits of a finished hourly dataset: its structure, and its stability over time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import FEATURES, FeatureCatalogue
+from wardclock.functions.clock import floor_hour
+from wardclock.functions.numeric import TOLERANCE
+from wardclock.operators.reshape import rows_of
+from wardclock.operators.summaries import conditional_counts
+from wardclock.plans.extraction import Extraction
+from wardclock.plans.stages import STAY_COLUMNS
+from wardclock.sources.tables import Location
+
+
+def dataset_integrity_audit(spark: SparkSession, location: Location) -> DataFrame:
+    """Count the dataset's violations of six invariants that its users rely on. Every count should be 0."""
+    extraction = Extraction.open(spark, location)
+    return audit_dataset(extraction.dataset(), extraction.catalogue)
+
+
+def audit_dataset(dataset: DataFrame, catalogue: FeatureCatalogue) -> DataFrame:
+    """One row per invariant, with its ``violations`` in any table of the dataset's shape.
+
+    These are the faults that a repeated source key, a bad merge or a mix of two versions leaves behind.
+    """
+    in_time = Window.partitionBy("stay_id").orderBy("hour", "sepsislabel")
+    stay_facts = F.struct(*STAY_COLUMNS)
+    # An estimated mean pressure is exempt from the range of a measured one.
+    out_of_range = [
+        f"`{name}` < {low - TOLERANCE!r}D OR `{name}` > {high + TOLERANCE!r}D"
+        for name, (low, high) in catalogue.plausible_ranges().items()
+        if name in dataset.columns and name != "map"
+    ]
+    faults = {
+        "repeated_hour": F.lag("hour").over(in_time) == F.col("hour"),
+        "hour_off_the_clock": F.col("hour").isNull() | (floor_hour("hour") != F.col("hour")),
+        "label_falls": F.col("sepsislabel") < F.lag("sepsislabel").over(in_time),
+        "stay_facts_change": stay_facts != F.lag(stay_facts).over(in_time),
+        "exposure_inconsistent": F.expr(
+            "(antibiotic_count > 0) != (antibiotics_used IS NOT NULL) OR antibiotic_count > 0 AND antibiotic_flag = 0"
+        ),
+        "implausible_value": F.expr(" OR ".join(["false", *out_of_range])),
+    }
+    counts = conditional_counts(dataset.withColumns(faults), {name: F.col(name) for name in faults})
+    return counts.select(
+        rows_of({"check_name": name, "checked_rows": F.col("rows"), "violations": F.col(name)} for name in faults)
+    )
+
+
+def feature_drift(spark: SparkSession, location: Location) -> DataFrame:
+    """Follow each feature's coverage and level by quarter, to notice a retired item id or a change of unit."""
+    return quarterly_drift(Extraction.open(spark, location).dataset(), FEATURES)
+
+
+def quarterly_drift(dataset: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per feature and calendar quarter that has hours, compared with all quarters together.
+
+    ``coverage_ratio`` is 1 if the feature is measured as often as usual. ``mean_shift`` is the distance of the
+    quarter's mean from the overall mean in overall standard deviations, and null for a constant feature.
+    """
+    cells = ", ".join(f"'{name}', `{name}`" for name in features)
+    quarters = (
+        dataset.selectExpr("trunc(date(hour), 'quarter') AS quarter_start", f"stack({len(features)}, {cells})")
+        .toDF("quarter_start", "feature", "value")
+        .groupBy("feature", "quarter_start")
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.count("value").alias("value_count"),
+            F.avg("value").alias("mean_value"),
+            F.var_pop("value").alias("variance"),
+        )
+    )
+    overall, values = Window.partitionBy("feature"), F.col("value_count")
+    usual_coverage = F.sum(values).over(overall) / F.sum("hour_count").over(overall)
+    usual_mean = F.try_divide(F.sum(values * F.col("mean_value")).over(overall), F.sum(values).over(overall))
+    squares = F.sum(values * (F.col("variance") + F.col("shift") ** 2)).over(overall)
+    spread = F.sqrt(F.try_divide(squares, F.sum(values).over(overall)))
+    return quarters.withColumn("shift", F.col("mean_value") - usual_mean).select(
+        "feature",
+        "quarter_start",
+        "hour_count",
+        "value_count",
+        F.try_divide(values / F.col("hour_count"), usual_coverage).alias("coverage_ratio"),
+        "mean_value",
+        F.when(spread > TOLERANCE, F.col("shift") / spread).alias("mean_shift"),
+    )

@@ -10,6 +10,7 @@ from wardclock.operators.measurements import ADMISSION, is_plausible, map_items
 from wardclock.operators.reshape import union_all
 from wardclock.plans.extraction import Extraction
 from wardclock.sources.tables import Location, Sources
+from wardclock.storage.workspace import checkpoint
 
 
 def measurement_disposition(spark: SparkSession, location: Location) -> DataFrame:
@@ -70,5 +71,5 @@ def _place_labs(sources: Sources) -> DataFrame:
         .select(*draw, F.lit(True).alias("in_stay"))
         .distinct()
     )
-    with_stays = stays.select(*ADMISSION, F.lit(True).alias("has_stay")).distinct()
+    with_stays = checkpoint(stays.select(*ADMISSION, F.lit(True).alias("has_stay")).distinct())
     return join_dimension(labs, with_stays, ADMISSION, "left").join(draws_in_stay, draw, "left")

@@ -1,0 +1,61 @@
+"""The challenge's measure of success: how useful hourly alarms would be, given when they come."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.analysis.screening import SIRS_MAX_AGE_HOURS, sirs_scores
+from wardclock.functions.clock import hours_between
+from wardclock.functions.numeric import total
+from wardclock.operators.labels import attach_onsets
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.tables import Location
+
+# The published utility function (Reyna et al., Critical Care Medicine, 2020). In hours from onset: when an alarm
+# starts to help, helps most and no longer helps. Then the costs of a false alarm and of silence at the last moment.
+EARLIEST, BEST, LATEST = -12, -6, 3
+FALSE_ALARM_COST, MISS_COST = 0.05, 2.0
+
+
+def screening_utility(spark: SparkSession, location: Location) -> DataFrame:
+    """Score alarms at one to four SIRS signs by the challenge's utility, to compare them with published models."""
+    extraction = Extraction.open(spark, location)
+    scores = sirs_scores(extraction.dataset(SIRS_MAX_AGE_HOURS))
+    return alarm_utility(scores, extraction.onsets(), "sirs_score", thresholds=[1, 2, 3, 4])
+
+
+def alarm_utility(scores: DataFrame, onsets: DataFrame, score: str, thresholds: Sequence[float]) -> DataFrame:
+    """One row per threshold, for alarms in the hours whose ``score`` reaches it.
+
+    ``utility_gain`` is what the alarms gain over silence. ``normalised_utility`` is 0 for silence, 1 for alarms
+    in exactly the hours where they help, and negative if the alarms do more harm than good.
+    """
+    gain = F.col("gain")
+    hours = attach_onsets(scores, onsets).withColumn("from_onset", hours_between("sepsis_time", "hour"))
+
+    def outcome(threshold: float) -> Column:
+        alarm = F.col(score) >= threshold
+        gained = total(F.when(alarm, gain))
+        return F.struct(
+            F.lit(threshold).alias("threshold"),
+            F.count_if(alarm).alias("alarm_hours"),
+            F.count_if(alarm & (gain > 0)).alias("helpful_hours"),
+            gained.alias("utility_gain"),
+            F.try_divide(gained, F.sum(F.when(gain > 0, gain))).alias("normalised_utility"),
+        )
+
+    outcomes = F.array(*map(outcome, thresholds)).alias("outcomes")
+    return hours.withColumn("gain", _gain_of_alarm(F.col("from_onset"))).agg(outcomes).select(F.inline("outcomes"))
+
+
+def _gain_of_alarm(from_onset: Column) -> Column:
+    """The utility of an alarm minus that of silence, at so many hours from onset; null hours mean no onset."""
+    earliness = (from_onset - EARLIEST) / (BEST - EARLIEST)
+    lateness = (from_onset - BEST) / (LATEST - BEST)
+    return (
+        F.when(from_onset.isNull(), -FALSE_ALARM_COST)
+        .when(from_onset <= BEST, F.greatest(earliness, F.lit(-FALSE_ALARM_COST)))
+        .when(from_onset <= LATEST, 1 - lateness + MISS_COST * lateness)
+        .otherwise(0.0)
+    )

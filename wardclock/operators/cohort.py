@@ -35,7 +35,7 @@ def stay_durations(stays: DataFrame) -> DataFrame:
 
 def age_at_admission(stays: DataFrame) -> DataFrame:
     """Add ``age``: the patient's anchor age moved on to the year of the hospital admission."""
-    return stays.withColumn("age", F.col("anchor_age") + F.year("admittime") - F.col("anchor_year"))
+    return stays.withColumn("age", F.expr("try_cast(bigint(anchor_age) + year(admittime) - anchor_year AS int)"))
 
 
 def is_long_enough(settings: Settings) -> Column:

@@ -50,29 +50,34 @@ def join_within(
     at: str = "charttime",
     start: str = "icu_intime",
     end: str = "icu_outtime",
+    one_span_per_key: bool = False,
 ) -> DataFrame:
     """Pair each event with every span of equal ``on`` keys that holds it, and add the event's clock ``hour``.
 
-    Both ends of a span count, and a null matches nothing. Time is always part of the join key, so an event
-    is compared only with the spans around it, however many spans its key has:
+    Both ends of a span count, and a null matches nothing. Unless a key is known to have only one span, time
+    becomes part of the join key, so that an event is compared only with the spans around it.
 
-    * Few spans are broadcast, indexed by day. The events are not shuffled.
-    * Many spans are cut into clock hours and joined on ``(*on, hour)``. A key with a dense feed is spread
-      over all its hours, and the hourly aggregation that follows needs no further shuffle.
+    * Few spans are broadcast, and the events are not shuffled.
+    * Many spans are cut into clock hours and joined on ``(*on, hour)``. A key with a dense feed is spread over
+      all its hours, and the hourly aggregation that follows needs no further shuffle.
     * A stream's batch may hold just one hour, so there many spans are joined with a salt.
     """
     spans = spans.where(F.col(start) <= F.col(end))
     events = events.withColumn("hour", F.window(at, "1 hour").start)
-    by_day, dated = index_by_day(spans, start, end), events.withColumn("day_slot", _day_slot(_day_number(at)))
-    if fits_in_broadcast(by_day):
-        nearby = dated.join(F.broadcast(by_day), [*on, "day_slot"])
+    keyed_events, keyed_spans, keys = events, spans, list(on)
+    if not one_span_per_key:
+        keyed_events = events.withColumn("day_slot", F.expr(f"pmod({_day_number(at)}, {_DAY_SLOTS})"))
+        keyed_spans, keys = index_by_day(spans, start, end), [*on, "day_slot"]
+
+    if fits_in_broadcast(keyed_spans):
+        nearby = keyed_events.join(F.broadcast(keyed_spans), keys)
     elif events.isStreaming:
-        nearby = _join_salted(dated, by_day, [*on, "day_slot"], "inner")
+        nearby = _join_salted(keyed_events, keyed_spans, keys, "inner")
     else:
         apply_defaults(events.sparkSession, SKEWED_JOINS)
         # Spark's size estimate misses the expansion to hours; the hint keeps it from broadcasting them.
         nearby = events.join(expand_to_hours(spans, start, end).hint("merge"), [*on, "hour"])
-    return nearby.where(F.col(at).between(F.col(start), F.col(end))).drop("day_slot")
+    return nearby.where(f"{start} <= {at} AND {at} <= {end}").drop("day_slot")
 
 
 def during_any(
@@ -89,8 +94,8 @@ def during_any(
 def index_by_day(spans: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each span for the ``day_slot`` of each of its days. Slots recur, so no span has very many."""
     first = _day_number(start)
-    days = F.sequence(first, F.least(_day_number(end), first + _DAY_SLOTS - 1))
-    return spans.withColumn("day_slot", F.explode(days)).withColumn("day_slot", _day_slot(F.col("day_slot")))
+    days = F.expr(f"explode(sequence({first}, least({_day_number(end)}, {first} + {_DAY_SLOTS - 1})))")
+    return spans.withColumn("day_slot", days).withColumn("day_slot", F.pmod("day_slot", F.lit(_DAY_SLOTS)))
 
 
 def _join_salted(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -99,9 +104,5 @@ def _join_salted(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _day_number(time: str) -> Column:
-    return F.unix_date(F.col(time).cast("date"))
-
-
-def _day_slot(day_number: Column) -> Column:
-    return F.pmod(day_number, F.lit(_DAY_SLOTS))
+def _day_number(time: str) -> str:
+    return f"unix_date(date({time}))"

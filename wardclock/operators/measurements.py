@@ -44,7 +44,7 @@ def clean_measurements(events: DataFrame, catalogue: FeatureCatalogue) -> DataFr
 
 def join_events_by_stay(events: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep the events charted during the stay that they name, with their ``hour`` and the stay's bounds."""
-    return join_within(events, stay_bounds(stays), ["stay_id"])
+    return join_within(events, stay_bounds(stays), ["stay_id"], one_span_per_key=True)
 
 
 def join_events_by_admission(events: DataFrame, stays: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardclock.operators.reshape import STAY_HOUR, pivot_features
+from wardclock.operators.reshape import STAY_HOUR, feature_position, pivot_features
 
 CELL = (*STAY_HOUR, "feature")
 
@@ -74,7 +74,9 @@ def hourly_panel(readings: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     if not features:
         return readings.select(*STAY_HOUR).distinct()
-    wanted = F.col("feature").isin(*features)
-    narrowed = readings.withColumns({name: F.when(wanted, F.col(name)) for name in ("feature", "value")})
-    middles = count_values(narrowed, CELL).withColumn("middle", middle_value(CELL))
-    return pivot_features(middles, features, "middle")
+    keys = (*STAY_HOUR, "position")
+    wanted = readings.withColumn("position", feature_position(features)).selectExpr(
+        *keys, "if(position IS NULL, NULL, value) AS value"
+    )
+    middles = count_values(wanted, keys).withColumn("middle", middle_value(keys))
+    return pivot_features(middles, features, "position", "middle")

@@ -30,10 +30,16 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object]])
     return spark.range(0, 1, numPartitions=1).select(rows_of(records))
 
 
-def pivot_features(long: DataFrame, features: Sequence[str], value: str, keys: Sequence[str] = STAY_HOUR) -> DataFrame:
-    """Long to wide: one column per feature, with the mean of that feature's non-null ``value`` entries."""
-    cells = (F.expr(f"avg(CASE feature WHEN '{name}' THEN {value} END) AS `{name}`") for name in features)
-    return long.groupBy(*keys).agg(*cells)
+def feature_position(features: Sequence[str]) -> Column:
+    """The index of a row's ``feature`` in ``features``, or null. It groups and sorts faster than the name."""
+    cases = " ".join(f"WHEN '{name}' THEN {position}" for position, name in enumerate(features))
+    return F.expr(f"CASE feature {cases} END")
+
+
+def pivot_features(long: DataFrame, features: Sequence[str], position: str, value: str) -> DataFrame:
+    """Long to wide per stay and hour: each feature gets the mean of the non-null values at its position."""
+    cells = (f"avg({value}) FILTER (WHERE {position} = {index}) AS `{name}`" for index, name in enumerate(features))
+    return long.groupBy(*STAY_HOUR).agg(*map(F.expr, cells))
 
 
 def unpivot_features(wide: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

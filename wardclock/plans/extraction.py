@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardclock.catalogue import CHART, LAB, STANDARD_CATALOGUE, FeatureCatalogue, panel_features
 from wardclock.operators.joins import during_any
 from wardclock.plans import stages
+from wardclock.session import run_together
 from wardclock.settings import DEFAULT_SETTINGS, Settings
 from wardclock.sources.tables import Location, Sources
 from wardclock.storage.workspace import set_aside
@@ -125,15 +126,16 @@ class Extraction:
         if unknown := wanted.difference(vitals, labs):
             raise ValueError(f"unknown features: {sorted(unknown)}")
         needed = wanted | {"sbp", "dbp"} if "map" in wanted else wanted
-        table, cohort = self.sources.table, self.cohort
-        return stages.sepsis_dataset(
-            cohort,
-            stages.vitals_hourly(table(CHART), cohort, self.catalogue, [f for f in vitals if f in needed]),
-            stages.labs_hourly(table(LAB), cohort, self.catalogue, [f for f in labs if f in needed]),
-            self.exposure(),
-            self.onsets(),
-            self.settings,
-        ).drop(*(needed - wanted))
+        table, cohort, catalogue = self.sources.table, self.cohort, self.catalogue
+        # Planning a stage counts the stays that it may broadcast, so the four are planned together.
+        planners = [
+            partial(stages.vitals_hourly, table(CHART), cohort, catalogue, [name for name in vitals if name in needed]),
+            partial(stages.labs_hourly, table(LAB), cohort, catalogue, [name for name in labs if name in needed]),
+            self.exposure,
+            self.onsets,
+        ]
+        dataset = stages.sepsis_dataset(cohort, *run_together(self.spark, planners), self.settings)
+        return dataset.drop(*(needed - wanted))
 
     def labelled_hours(self) -> DataFrame:
         """The dataset without any feature column, which is all that the checks and reports read."""

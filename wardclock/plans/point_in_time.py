@@ -1,0 +1,36 @@
+"""A variant of the dataset whose features hold only what was known by the end of each hour."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.catalogue import CHART, LAB
+from wardclock.functions.clock import floor_hour, hours_between
+from wardclock.operators.cohort import attach_stay_bounds
+from wardclock.plans.extraction import Extraction
+from wardclock.sources.tables import Location, Sources
+
+
+def sepsis_dataset_point_in_time(spark: SparkSession, location: Location) -> DataFrame:
+    """The 48-column dataset without its glimpses of the future, to train models that must work at the bedside.
+
+    The standard dataset files a value under the hour in which it was measured, even if it was reported days
+    later, and gives every row the length of the whole stay. Here ``iculos`` is the time in the ICU so far.
+    """
+    extraction = Extraction(as_known_at_the_time(Sources(spark, location)))
+    dataset = extraction.dataset()
+    elapsed = hours_between("icu_intime", "hour")
+    return attach_stay_bounds(dataset, extraction.cohort).withColumn("iculos", elapsed).selectExpr(*dataset.columns)
+
+
+def as_known_at_the_time(sources: Sources) -> Sources:
+    """The sources as a live system would have seen them. An event without a ``storetime`` was never seen.
+
+    A vital sign is stale by the next hour, so it counts only if it was stored before its own hour ended. A
+    laboratory result is news when it is reported, so it moves to that time.
+    """
+    chart, labs = sources.table(CHART, "storetime"), sources.table(LAB, "storetime")
+    reported = labs.dropna(subset=["charttime", "storetime"])
+    return sources.replacing(
+        chartevents=chart.where(floor_hour("storetime") <= F.col("charttime")),
+        labevents=reported.withColumn("charttime", F.greatest("charttime", "storetime")),
+    )

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wardclock.analysis import antibiotics, features, incidence, onset, screening
-from wardclock.audits import disposition, integrity, items, losses, rules, timing
-from wardclock.challenge import compare, export, load
+from wardclock.audits import dataset, disposition, integrity, items, losses, rules, timing
+from wardclock.challenge import compare, export, load, utility
 from wardclock.models import baseline, phenotypes, predictors, treatment_effect
-from wardclock.plans import jobs
+from wardclock.plans import jobs, point_in_time
 from wardclock.sources import tables
 
 Job = Callable[..., DataFrame]
@@ -36,6 +36,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         jobs.align_panels,
         jobs.sepsis_dataset,
         jobs.sepsis_dataset_custom,
+        point_in_time.sepsis_dataset_point_in_time,
     ),
     "Checks and reports": (
         jobs.check_label_times,
@@ -70,6 +71,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         rules.plausible_range_refit,
         timing.measurement_gaps,
         timing.late_result_leakage,
+        dataset.dataset_integrity_audit,
+        dataset.feature_drift,
     ),
     "Analysis": (
         features.feature_profile,
@@ -95,6 +98,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         export.export_challenge_files,
         compare.compare_with_challenge,
         compare.cohort_raking_weights,
+        utility.screening_utility,
     ),
     "Models": (
         baseline.sepsis_risk_logistic,
