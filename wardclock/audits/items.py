@@ -13,31 +13,36 @@ from wardclock.sources.tables import Location, Sources
 
 ITEM = ("table_name", "itemid")
 
-# A quantile sketch of this accuracy is off by at most 1/2000 of the ranks.
-_QUANTILE_ACCURACY = 2000
+# A quantile sketch of this accuracy is off by at most 1/1000 of the ranks.
+_QUANTILE_ACCURACY = 1000
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8 %.
 _SKETCH_BITS = 14
 
 
-def all_events(sources: Sources, *columns: str) -> DataFrame:
-    """The ``itemid`` and the given columns of both event tables, with the ``table_name`` of each row."""
-    return union_all(
+def event_tables(sources: Sources, *columns: str) -> list[DataFrame]:
+    """The ``itemid`` and the given columns of each event table, with a constant ``table_name``.
+
+    Aggregating each before stacking them spares Spark from hashing the name in every row.
+    """
+    return [
         sources.table(name, *columns).select(F.lit(name).alias("table_name"), "itemid", *columns)
         for name in (CHART, LAB)
-    )
+    ]
 
 
 def item_rules(extraction: Extraction) -> DataFrame:
-    """The catalogue keyed like ``all_events``, and marked for broadcast as its size is bounded."""
+    """The catalogue keyed like ``event_tables``, and marked for broadcast as its size is bounded."""
     return F.broadcast(extraction.catalogue.to_frame(extraction.spark).withColumnRenamed("linksto", "table_name"))
 
 
 def item_unit_inventory(spark: SparkSession, location: Location) -> DataFrame:
     """List the items and units in use, to find items without a rule and units that are not the expected one."""
     extraction = Extraction.open(spark, location)
-    events = all_events(extraction.sources, "subject_id", "valuenum", "valueuom")
-    per_patient = events.groupBy(*ITEM, _unit_text("valueuom").alias("unit_text"), "subject_id").agg(
-        F.count("*").alias("row_count"), F.count("valuenum").alias("numeric_rows")
+    per_patient = union_all(
+        events.groupBy(*ITEM, _unit_text("valueuom").alias("unit_text"), "subject_id").agg(
+            F.count("*").alias("row_count"), F.count("valuenum").alias("numeric_rows")
+        )
+        for events in event_tables(extraction.sources, "subject_id", "valuenum", "valueuom")
     )
     inventory = per_patient.groupBy(*ITEM, "unit_text").agg(
         F.sum("row_count").alias("row_count"),
@@ -61,10 +66,12 @@ def approx_item_quantiles(
     spark: SparkSession, location: Location, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
     """Estimate percentiles of every item's raw values in one pass, with a mergeable sketch per item."""
-    values = all_events(Sources(spark, location), "valuenum").where(is_finite("valuenum"))
-    sketched = values.groupBy(*ITEM).agg(
-        F.count("*").alias("value_count"),
-        F.percentile_approx("valuenum", [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY).alias("estimates"),
+    estimates = F.percentile_approx("valuenum", [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY)
+    sketched = union_all(
+        events.where(is_finite("valuenum"))
+        .groupBy(*ITEM)
+        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        for events in event_tables(Sources(spark, location), "valuenum")
     )
     return sketched.select(
         *ITEM,
@@ -77,9 +84,11 @@ def approx_item_quantiles(
 
 def approx_distinct_patients(spark: SparkSession, location: Location) -> DataFrame:
     """Estimate how many patients have each item, per year and, by merging the yearly sketches, overall."""
-    events = all_events(Sources(spark, location), "subject_id", "charttime").where("charttime IS NOT NULL")
-    yearly = events.groupBy(*ITEM, F.year("charttime").alias("year")).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg("subject_id", _SKETCH_BITS).alias("patients")
+    yearly = union_all(
+        events.where("charttime IS NOT NULL")
+        .groupBy(*ITEM, F.year("charttime").alias("year"))
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("subject_id", _SKETCH_BITS).alias("patients"))
+        for events in event_tables(Sources(spark, location), "subject_id", "charttime")
     )
     return (
         yearly.withColumn("chart_year", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))

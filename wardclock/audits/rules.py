@@ -5,12 +5,13 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.audits.items import ITEM, all_events, item_rules
+from wardclock.audits.items import ITEM, event_tables, item_rules
 from wardclock.functions.numeric import TOLERANCE, is_finite, total
 from wardclock.operators.distributions import describe
 from wardclock.operators.measurements import is_plausible, select_measurements
 from wardclock.operators.medians import CELL, hourly_medians
 from wardclock.operators.panel import estimated_mean_pressure
+from wardclock.operators.reshape import union_all
 from wardclock.plans.extraction import Extraction
 from wardclock.sources.tables import Location
 from wardclock.storage.workspace import checkpoint
@@ -53,10 +54,11 @@ def plausible_range_refit(spark: SparkSession, location: Location) -> DataFrame:
     """Derive each item's range from its data by repeated outlier removal, and hold it against the rule's."""
     extraction = Extraction.open(spark, location)
     rules = item_rules(extraction)
-    events = select_measurements(all_events(extraction.sources, "valuenum"), extraction.catalogue)
-    counts = checkpoint(
-        events.where(is_finite("valuenum")).join(rules, list(ITEM), "semi").groupBy("itemid", "valuenum").count()
+    per_value = union_all(
+        select_measurements(events, extraction.catalogue).groupBy(*ITEM, "valuenum").count()
+        for events in event_tables(extraction.sources, "valuenum")
     )
+    counts = checkpoint(per_value.where(is_finite("valuenum")).join(rules, list(ITEM), "semi").drop("table_name"))
     count, kept = F.col("count"), _is_kept()
     return (
         counts.join(F.broadcast(clip_outliers(counts)), "itemid")

@@ -31,9 +31,9 @@ def read_challenge_folder(spark: SparkSession, folder: str, site: str) -> DataFr
 
 def ingest_challenge_files(files: DataFrame, output: str) -> Intake:
     """Store the accepted lines as a typed table, and each rejected file or line with its ``reason``."""
-    accepted = F.col("reason").isNull()
+    accepted, line = F.col("reason").isNull(), F.col("line")
     return store_intake(
-        _with_fields(validate_lines(files)).withColumn("line", F.when(~accepted, F.col("line"))),
+        _with_fields(validate_lines(files), F.when(accepted, line)).withColumn("line", F.when(~accepted, line)),
         output,
         accepted=accepted,
         table_columns=[*LINE_ID, *FIELDS],
@@ -44,7 +44,7 @@ def ingest_challenge_files(files: DataFrame, output: str) -> Intake:
 def challenge_hours(sources: Sources) -> DataFrame:
     """The accepted lines of the ``challenge_files`` table in the dataset's units, without storing anything."""
     lines = validate_lines(sources.table("challenge_files")).where("reason IS NULL")
-    typed = _with_fields(lines.withColumn("reason", F.lit(None))).drop("line", "reason")
+    typed = _with_fields(lines, F.col("line")).drop("line", "reason")
     return typed.withColumn("fio2", F.col("fio2") * FIO2_PERCENT_PER_FRACTION)
 
 
@@ -72,18 +72,12 @@ def validate_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the 41 typed fields; they are null in a rejected line."""
-    *numbers, label = FIELDS
-    return (
-        lines.withColumn("fields", F.when(F.col("reason").isNull(), F.split("line", _SEPARATOR_PATTERN)))
-        .selectExpr(
-            "*",
-            *(f"double(if(fields[{n}] = '{MISSING}', NULL, fields[{n}])) AS {name}" for n, name in enumerate(numbers)),
-            f"int(fields[{len(numbers)}]) AS {label}",
-        )
-        .drop("fields")
-    )
+def _with_fields(lines: DataFrame, valid_line: Column) -> DataFrame:
+    """Add the 41 typed fields of ``valid_line``; they are all null where that is null."""
+    numbers = F.split(valid_line, _SEPARATOR_PATTERN).cast("array<double>")
+    fields = {name: F.expr(f"nanvl(get(numbers, {position}), NULL)") for position, name in enumerate(FIELDS)}
+    fields["sepsislabel"] = fields["sepsislabel"].cast("int")
+    return lines.withColumn("numbers", numbers).withColumns(fields).drop("numbers")
 
 
 def _without_carriage_return(line: Column) -> Column:

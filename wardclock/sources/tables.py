@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardclock.operators.reshape import rows_of, union_all
-from wardclock.session import run_together
+from wardclock.session import WIDE_ROWS, apply_defaults, run_together
 from wardclock.sources.schemas import COLUMN_TYPES, EXTRACTION_TABLES, declared_columns
 from wardclock.storage import files
 
@@ -53,6 +53,7 @@ class Sources:
 
     def __init__(self, spark: SparkSession, location: Location, **frames: DataFrame) -> None:
         """Tables passed by name in ``frames`` take the place of those at ``location``."""
+        apply_defaults(spark, WIDE_ROWS)
         self.spark = spark
         self.location = location
         self._frames = frames
