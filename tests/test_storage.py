@@ -7,15 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.hospitals import DAY, frame, rows
-from wardclock import StageStore
 from wardclock.storage.publish import publish_dataset, with_stored_position
+from wardclock.storage.stages import StageStore, Step
 from wardclock.storage.upserts import UpsertTable
 from wardclock.storage.workspace import shared_folder
 
 
 def two_stages(store, size=3):
-    first = store.stage("first", lambda: store.spark.range(size), parameters=size)
-    return first, store.stage("second", lambda numbers: numbers.selectExpr("id * 2 AS id"), first)
+    first = store.stage(Step("first", lambda: store.spark.range(size), parameters=size))
+    return first, store.stage(Step("second", lambda numbers: numbers.selectExpr("id * 2 AS id"), [first]))
 
 
 def test_only_a_resumed_run_keeps_stages(spark, tmp_path):

@@ -103,9 +103,11 @@ def _write_from_tasks(lines: DataFrame, folder_uri: str) -> None:
 
     A file is written under a hidden name and then moved into place, so a retried task just replaces it.
     """
+    # Arrow knows Hadoop's s3a under the name s3.
+    arrow_uri = folder_uri.replace("s3a://", "s3://", 1)
 
     def write_partition(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        file_system, folder = FileSystem.from_uri(folder_uri)
+        file_system, folder = FileSystem.from_uri(arrow_uri)
         file_system.create_dir(folder)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for stay_id, stay_rows in groupby(rows, key=itemgetter(0)):

@@ -150,7 +150,7 @@ def jobs(_: Namespace) -> None:
     for title, group in JOB_GROUPS.items():
         print(title)
         for function in group:
-            print(f"  {function.__name__:28}{function.__doc__.splitlines()[0]}")
+            print(f"  {function.__name__:28} {function.__doc__.splitlines()[0]}")
 
 
 def _with_sources(parser: ArgumentParser) -> ArgumentParser:

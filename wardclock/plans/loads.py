@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardclock.operators.cohort import attach_stay_bounds
 from wardclock.operators.summaries import panel_totals
 from wardclock.plans.extraction import Extraction
-from wardclock.storage.publish import publish_dataset
+from wardclock.storage.stages import materialize_stage
 
 PARTITION_COLUMN = "discharge_year"
 
@@ -22,7 +22,7 @@ def discharge_years(cohort: DataFrame) -> list[int]:
 def load_discharge_year(extraction: Extraction, year: int, target: str) -> None:
     """Store all rows of the stays that ended in ``year``, replacing an earlier load of that year only."""
     stays = extraction.cohort.where(F.year("icu_outtime") == year)
-    publish_dataset(extraction.restricted_to(stays).dataset(), f"{target}/{PARTITION_COLUMN}={year}")
+    materialize_stage(extraction.restricted_to(stays).dataset(), f"{target}/{PARTITION_COLUMN}={year}")
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The whole extraction as one resumable run: five stages, five checks, the published table, three reports."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,18 @@ from wardclock.functions.numeric import total
 from wardclock.operators.reshape import literal_table, union_all
 from wardclock.plans import checks, reports, stages
 from wardclock.plans.extraction import Extraction
-from wardclock.session import run_together
 from wardclock.storage.publish import publish_dataset
-from wardclock.storage.stages import StageStore, StoredStage
+from wardclock.storage.stages import StageStore, Step, StoredStage
+
+
+class InputStages(NamedTuple):
+    """The stored stages from which the dataset is assembled."""
+
+    cohort: StoredStage
+    vitals: StoredStage
+    labs: StoredStage
+    exposure: StoredStage
+    onsets: StoredStage
 
 
 def run_extraction(extraction: Extraction, store: StageStore) -> list[StoredStage]:
@@ -23,77 +33,57 @@ def run_extraction(extraction: Extraction, store: StageStore) -> list[StoredStag
     describe what was really published.
     """
     inputs = store_input_stages(extraction, store)
-    cohort = inputs[0]
-    draft = store_dataset(extraction, store, inputs, name="draft_dataset")
+    cohort, draft = inputs.cohort, store_dataset(extraction, store, inputs, name="draft_dataset")
     early_labels = partial(checks.check_early_labels, settings=extraction.settings)
-    checked = _store_concurrently(
-        store,
-        ("check_label_times", checks.check_label_times, [draft]),
-        ("check_early_labels", early_labels, [draft, cohort]),
-        ("check_antibiotics", checks.check_antibiotics, [draft]),
-        ("check_antibiotics_by_label", checks.check_antibiotics_by_label, [draft]),
-        ("check_time_window", checks.check_time_window, [draft, cohort]),
+    checked = store.stages(
+        Step("check_label_times", checks.check_label_times, [draft]),
+        Step("check_early_labels", early_labels, [draft, cohort]),
+        Step("check_antibiotics", checks.check_antibiotics, [draft]),
+        Step("check_antibiotics_by_label", checks.check_antibiotics_by_label, [draft]),
+        Step("check_time_window", checks.check_time_window, [draft, cohort]),
     )
-    published = store.stage("sepsis_dataset", lambda rows: rows, draft, write=publish_dataset)
-    reported = _store_concurrently(
-        store,
-        ("report_summary", reports.report_summary, [published]),
-        ("report_antibiotic_counts", reports.report_antibiotic_counts, [published]),
-        ("report_top_combinations", reports.report_top_combinations, [published]),
+    published = store.stage(Step("sepsis_dataset", lambda rows: rows, [draft], write=publish_dataset))
+    reported = store.stages(
+        Step("report_summary", reports.report_summary, [published]),
+        Step("report_antibiotic_counts", reports.report_antibiotic_counts, [published]),
+        Step("report_top_combinations", reports.report_top_combinations, [published]),
     )
     return [*inputs, published, *checked, *reported]
 
 
-def store_input_stages(extraction: Extraction, store: StageStore) -> list[StoredStage]:
-    """Store the cohort, vitals, labs, exposure and onsets, and return them in that order.
-
-    Each stage names the settings that it uses, so that a change of one setting redoes only what it affects.
-    """
+def store_input_stages(extraction: Extraction, store: StageStore) -> InputStages:
+    """Store the five stages. Each names the settings that it uses, so that a change redoes only what it affects."""
     extraction.sources.validate()
     table, settings, location = extraction.sources.table, extraction.settings, extraction.sources.location
     chart_rules, lab_rules = extraction.catalogue.for_table(CHART), extraction.catalogue.for_table(LAB)
-    cohort = store.stage(
-        "icu_cohort",
-        extraction.select_cohort,
-        parameters=(location, settings.values("min_stay_hours", "min_age", "max_age")),
-    )
-    exposure = store.stage(
-        "antibiotic_hours",
-        partial(stages.antibiotic_hours, table("antibiotic"), settings=settings),
-        cohort,
-        parameters=settings.values("order_lookback_hours"),
+    eligibility = settings.values("min_stay_hours", "min_age", "max_age")
+    onset_window = settings.values("sofa_before_hours", "sofa_after_hours", "warmup_hours")
+
+    build_exposure = partial(stages.antibiotic_hours, table("antibiotic"), settings=settings)
+    build_vitals = partial(stages.vitals_hourly, table(CHART), catalogue=chart_rules)
+    build_labs = partial(stages.labs_hourly, table(LAB), table("icustays"), lab_rules)
+    build_onsets = partial(stages.sepsis_onsets, table("sepsis3"), settings=settings)
+
+    cohort = store.stage(Step("icu_cohort", extraction.select_cohort, parameters=(location, eligibility)))
+    exposure, vitals, labs = store.stages(
+        Step("antibiotic_hours", build_exposure, [cohort], parameters=settings.values("order_lookback_hours")),
+        Step("vitals_hourly", build_vitals, [cohort], parameters=chart_rules),
+        Step("labs_hourly", build_labs, parameters=(location, lab_rules)),
     )
-    vitals = store.stage(
-        "vitals_hourly",
-        partial(stages.vitals_hourly, table(CHART), catalogue=chart_rules),
-        cohort,
-        parameters=chart_rules,
-    )
-    labs = store.stage(
-        "labs_hourly",
-        partial(stages.labs_hourly, table(LAB), table("icustays"), lab_rules),
-        parameters=(location, lab_rules),
-    )
-    onsets = store.stage(
-        "sepsis_onsets",
-        partial(stages.sepsis_onsets, table("sepsis3"), settings=settings),
-        cohort,
-        parameters=settings.values("sofa_before_hours", "sofa_after_hours", "warmup_hours"),
-    )
-    return [cohort, vitals, labs, exposure, onsets]
+    onsets = store.stage(Step("sepsis_onsets", build_onsets, [cohort], parameters=onset_window))
+    return InputStages(cohort, vitals, labs, exposure, onsets)
 
 
 def store_dataset(
-    extraction: Extraction, store: StageStore, inputs: list[StoredStage], name: str = "sepsis_dataset"
+    extraction: Extraction, store: StageStore, inputs: InputStages, name: str = "sepsis_dataset"
 ) -> StoredStage:
     """Assemble the dataset from the stored ``inputs`` and store it, unsorted."""
     build = partial(stages.sepsis_dataset, settings=extraction.settings)
-    return store.stage(name, build, *inputs, parameters=extraction.settings.values("lead_hours", "warmup_hours"))
+    return store.stage(Step(name, build, inputs, parameters=extraction.settings.values("lead_hours", "warmup_hours")))
 
 
-def measure_results(results: Iterable[StoredStage]) -> DataFrame:
+def measure_results(results: Sequence[StoredStage]) -> DataFrame:
     """One row per stored result, even an empty one: its rows, stays and non-null cells as read back."""
-    results = list(results)
     rows = union_all(_row_sizes(result) for result in results)
     listing = literal_table(
         rows.sparkSession,
@@ -121,9 +111,3 @@ def _row_sizes(result: StoredStage) -> DataFrame:
         (F.col("stay_id") if "stay_id" in columns else F.lit(None).cast("bigint")).alias("stay_id"),
         F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in columns)).alias("cells"),
     )
-
-
-def _store_concurrently(
-    store: StageStore, *steps: tuple[str, Callable[..., DataFrame], list[StoredStage]]
-) -> list[StoredStage]:
-    return run_together(store.spark, [partial(store.stage, name, build, *inputs) for name, build, inputs in steps])

@@ -3,11 +3,13 @@
 import hashlib
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardclock.session import run_together
 from wardclock.storage import files
 
 _RUN_FILE = "_RUN"
@@ -30,6 +32,20 @@ class StoredStage:
     reused: bool
 
 
+@dataclass(frozen=True)
+class Step:
+    """How to make a stage: ``write`` stores what ``build`` makes of the frames of the ``inputs``.
+
+    ``parameters`` stands for everything else that the result depends on, and is compared by its ``repr``.
+    """
+
+    name: str
+    build: Callable[..., DataFrame]
+    inputs: Sequence[StoredStage] = ()
+    parameters: object = None
+    write: Callable[[DataFrame, str], DataFrame] = materialize_stage
+
+
 class StageStore:
     """A folder with one Parquet table per stage.
 
@@ -50,28 +66,23 @@ class StageStore:
         """Where the stage ``name`` is stored."""
         return f"{self.folder}/{name}"
 
-    def stage(
-        self,
-        name: str,
-        build: Callable[..., DataFrame],
-        *inputs: StoredStage,
-        parameters: object = None,
-        write: Callable[[DataFrame, str], DataFrame] = materialize_stage,
-    ) -> StoredStage:
-        """Store ``build(*input frames)`` as the stage ``name``, unless that very result is stored already.
-
-        ``parameters`` stands for everything else that the result depends on, and is compared by its ``repr``.
-        """
-        path = self.path(name)
-        recipe = json.dumps([self._run, repr(parameters), [stage.version for stage in inputs]])
+    def stage(self, step: Step) -> StoredStage:
+        """Carry out a step, unless its very result is stored already."""
+        path = self.path(step.name)
+        marker_path = f"{path}/{_FINISHED_FILE}"
+        recipe = json.dumps([self._run, repr(step.parameters), [stage.version for stage in step.inputs]])
         signature = hashlib.sha256(recipe.encode()).hexdigest()
-        marker = files.read_text(self.spark, f"{path}/{_FINISHED_FILE}") or ""
-        version, _, stored_signature = marker.partition(" ")
+        version, _, stored_signature = (files.read_text(self.spark, marker_path) or "").partition(" ")
         if stored_signature == signature:
-            return StoredStage(name, self.spark.read.parquet(path), version, reused=True)
-        if marker:
-            files.write_text(self.spark, f"{path}/{_FINISHED_FILE}", "")
-        frame = write(build(*(stage.frame for stage in inputs)), path)
+            return StoredStage(step.name, self.spark.read.parquet(path), version, reused=True)
+        if version:
+            # A crash halfway through the replacement must not leave the old marker vouching for the remains.
+            files.write_text(self.spark, marker_path, "")
+        frame = step.write(step.build(*(stage.frame for stage in step.inputs)), path)
         version = uuid.uuid4().hex
-        files.write_text(self.spark, f"{path}/{_FINISHED_FILE}", f"{version} {signature}")
-        return StoredStage(name, frame, version, reused=False)
+        files.write_text(self.spark, marker_path, f"{version} {signature}")
+        return StoredStage(step.name, frame, version, reused=False)
+
+    def stages(self, *steps: Step) -> list[StoredStage]:
+        """Carry out independent steps at the same time. If one fails, the others still finish and are kept."""
+        return run_together(self.spark, [partial(self.stage, step) for step in steps])
