@@ -7,8 +7,8 @@ from tests.hospitals import at, frame, rows
 from wardclock import STANDARD_CATALOGUE
 from wardclock.audits.dataset import audit_dataset
 from wardclock.plans import checks, reports
-from wardclock.plans.stages import STAY_COLUMNS
 from wardclock.plans.versions import diff_datasets
+from wardclock.sources.schemas import STAY_COLUMNS
 
 DATASET = (
     "stay_id bigint, hour timestamp_ntz, sepsislabel int, antibiotic_flag int, antibiotic_count bigint,"

@@ -9,6 +9,7 @@ from wardclock import STANDARD_CATALOGUE, Extraction, FeatureCatalogue, FeatureR
 from wardclock.catalogue import CHART, FEATURES, LAB, MAX_RULES
 from wardclock.operators.medians import hourly_medians
 from wardclock.operators.panel import align_panels
+from wardclock.operators.reshape import union_all
 from wardclock.plans.point_in_time import as_known_at_the_time, sepsis_dataset_point_in_time
 
 
@@ -107,10 +108,12 @@ def test_the_point_in_time_dataset_uses_values_only_once_they_are_known(spark, t
 def test_events_stored_after_an_hour_never_change_its_point_in_time_features(spark, disorderly_tables):
     sources, now = Sources(spark, disorderly_tables), F.lit("2150-03-08 01:00").cast("timestamp_ntz")
     so_far = {name: sources.table(name, "storetime").where(F.col("storetime") < now) for name in (CHART, LAB)}
-    then, later = (
-        hourly_medians(Extraction(as_known_at_the_time(seen)).readings()).where(F.col("hour") < now).toArrow()
-        for seen in (sources.replacing(**so_far), sources)
-    )
+
+    def medians_until_now(seen):
+        medians = union_all(map(hourly_medians, Extraction(as_known_at_the_time(seen)).readings()))
+        return medians.where(F.col("hour") < now).toArrow()
+
+    then, later = medians_until_now(sources.replacing(**so_far)), medians_until_now(sources)
     assert then.num_rows > 100
     assert_same_rows(then, later)
 

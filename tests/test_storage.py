@@ -8,7 +8,7 @@ import pytest
 
 from tests.hospitals import DAY, frame, rows
 from wardclock.storage.publish import publish_dataset, with_stored_position
-from wardclock.storage.stages import StageStore, Step
+from wardclock.storage.stages import StageStore, Step, materialize_stage
 from wardclock.storage.upserts import UpsertTable
 from wardclock.storage.workspace import shared_folder
 
@@ -59,6 +59,16 @@ def test_publishing_replaces_the_table_with_files_in_sorted_order(spark, tmp_pat
     assert rows(with_stored_position(stored)) == [(*key, position) for position, key in enumerate(in_order, start=1)]
 
 
+@pytest.mark.parametrize("write", [publish_dataset, materialize_stage])
+def test_a_target_that_is_not_a_table_is_left_alone(spark, tmp_path, write):
+    notes = tmp_path / "patients.txt"
+    notes.write_text("keep")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="not replaced"):
+            write(hourly_rows(spark, 1)[0], str(target))
+    assert notes.read_text() == "keep"
+
+
 def test_publishing_to_the_catalog(spark):
     publish_dataset(hourly_rows(spark, 9)[0], "published_hours", as_table=True)
     dataset, in_order = hourly_rows(spark, 5)

@@ -15,11 +15,12 @@ from tests.comparison import assert_matches_sql
 from tests.hospitals import DAY, HEART_RATE, LACTATE, SYSTOLIC, Hospital, arrow_table, at, frame, rows
 from wardclock import Extraction
 from wardclock.catalogue import CHART, LAB
-from wardclock.models.logistic import LogisticModel, Scale
+from wardclock.models.logistic import LogisticModel
+from wardclock.models.scaling import Scale
 from wardclock.sources.schemas import COLUMN_TYPES
 from wardclock.specs import spec_sql
 from wardclock.streaming import panels
-from wardclock.streaming.feeds import read_current, read_feed, read_files
+from wardclock.streaming.feeds import read_current, read_dataset_feed, read_feed
 from wardclock.streaming.intake import read_chart_intake, start_chart_intake
 from wardclock.streaming.scoring import read_risk_scores, start_risk_scoring
 from wardclock.streaming.sessions import maintain_monitoring_sessions
@@ -146,7 +147,7 @@ def test_each_hour_is_scored_once_by_the_stored_model(spark, tmp_path):
     schema, output = "stay_id bigint, hour timestamp_ntz, hr double", tmp_path / "output"
     for stay, heart_rate in enumerate([90.0, None]):
         frame(spark, schema, [(stay, DAY, heart_rate)]).write.parquet(f"{tmp_path}/landing", mode="append")
-        feed = read_files(spark, f"{tmp_path}/landing", schema)
+        feed = read_dataset_feed(spark, f"{tmp_path}/landing")
         start_risk_scoring(feed, f"{tmp_path}/model", str(output)).awaitTermination()
         if stay == 0:
             forget_last_commit(output)

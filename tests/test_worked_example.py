@@ -5,6 +5,7 @@ import pytest
 from tests.hospitals import CELSIUS, FAHRENHEIT, HEART_RATE, LACTATE, SYSTOLIC, Hospital, at, rows
 from wardclock import Extraction, StageStore, run_extraction
 from wardclock.catalogue import FEATURES
+from wardclock.sources.schemas import DATASET_COLUMNS
 
 
 def example_hospital() -> Hospital:
@@ -93,6 +94,7 @@ def test_dataset(results):
         for row in dataset.collect()
     }
     assert len(dataset.columns) == 48
+    assert dataset.dtypes == list(DATASET_COLUMNS.items())
     assert found == {
         (100, 9): ({"hr": 85.5, "temp": 36.5, "lactate": 2.0}, 1, 1, "Vancomycin", 0),
         (100, 12): ({"sbp": 120, "dbp": 90, "map": 100}, 1, 2, "Cefepime; Vancomycin", 0),

@@ -13,7 +13,7 @@ from wardclock.operators.distributions import describe
 from wardclock.operators.reshape import literal_table, unpivot_features
 from wardclock.plans.extraction import Extraction
 from wardclock.sources.tables import Location
-from wardclock.storage.workspace import checkpoint
+from wardclock.storage.workspace import set_aside
 
 
 def feature_profile(spark: SparkSession, location: Location) -> DataFrame:
@@ -23,7 +23,7 @@ def feature_profile(spark: SparkSession, location: Location) -> DataFrame:
 
 def profile_features(dataset: DataFrame, features: Sequence[str], by: str = "sepsislabel") -> DataFrame:
     """One row per feature and value of ``by``, with exact quartiles, even if the feature is never measured."""
-    dataset = checkpoint(dataset.selectExpr(by, "stay_id", *features))
+    dataset = set_aside(dataset.selectExpr(by, "stay_id", *features), "dataset")
     per_stay = dataset.groupBy(by, "stay_id").agg(
         F.count("*").alias("row_count"), *(F.expr(f"count(`{name}`) > 0 AS `{name}`") for name in features)
     )

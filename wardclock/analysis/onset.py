@@ -14,7 +14,7 @@ from wardclock.operators.cohort import stay_bounds
 from wardclock.operators.distributions import describe
 from wardclock.operators.labels import attach_onsets, is_after_warmup, is_positive_hour
 from wardclock.operators.medians import hourly_medians
-from wardclock.operators.reshape import rows_of, unpivot_features
+from wardclock.operators.reshape import rows_of, union_all, unpivot_features
 from wardclock.plans import stages
 from wardclock.plans.extraction import Extraction
 from wardclock.sources.tables import Location
@@ -54,10 +54,12 @@ def values_at_onset(spark: SparkSession, location: Location, max_age_hours: floa
             }
         )
     )
-    latest = (
-        hourly_medians(extraction.readings(stays=before_onset).where("value IS NOT NULL"), "charttime")
-        .groupBy("stay_id", "feature")
-        .agg(F.max("charttime").alias("charttime"), F.max_by("median_value", "charttime").alias("reading"))
+    medians = union_all(
+        hourly_medians(readings.where("value IS NOT NULL"), "charttime")
+        for readings in extraction.readings(stays=before_onset)
+    )
+    latest = medians.groupBy("stay_id", "feature").agg(
+        F.max("charttime").alias("charttime"), F.max_by("median_value", "charttime").alias("reading")
     )
     wanted = before_onset.select("stay_id", "sepsis_time", F.explode(F.lit(list(FEATURES))).alias("feature"))
     age = minutes_between("charttime", "sepsis_time")

@@ -11,7 +11,7 @@ from wardclock.functions.numeric import TOLERANCE
 from wardclock.operators.reshape import rows_of
 from wardclock.operators.summaries import conditional_counts
 from wardclock.plans.extraction import Extraction
-from wardclock.plans.stages import STAY_COLUMNS
+from wardclock.sources.schemas import STAY_COLUMNS
 from wardclock.sources.tables import Location
 
 

@@ -33,17 +33,17 @@ def synonym_item_agreement(spark: SparkSession, location: Location) -> DataFrame
     items_per_feature = Counter(rule.feature for rule in extraction.catalogue.rules)
     pooled = extraction.for_features(*(name for name, items in items_per_feature.items() if items == 2))
     difference = F.max_by("median_value", "itemid") - F.min_by("median_value", "itemid")
-    agreement = (
-        hourly_medians(pooled.readings().where("value IS NOT NULL"), "itemid")
+    differences = union_all(
+        hourly_medians(readings.where("value IS NOT NULL"), "itemid")
         .groupBy(*CELL)
         .agg(F.when(F.count("*") == 2, difference).alias("difference"))
-        .groupBy("feature")
-        .agg(
-            F.count("difference").alias("paired_hours"),
-            F.avg("difference").alias("mean_difference"),
-            F.avg(F.abs("difference")).alias("mean_abs_difference"),
-            F.stddev_samp("difference").alias("sd_difference"),
-        )
+        for readings in pooled.readings()
+    )
+    agreement = differences.groupBy("feature").agg(
+        F.count("difference").alias("paired_hours"),
+        F.avg("difference").alias("mean_difference"),
+        F.avg(F.abs("difference")).alias("mean_abs_difference"),
+        F.stddev_samp("difference").alias("sd_difference"),
     )
     rules = pooled.catalogue.to_frame(spark)
     pairs = rules.groupBy("feature").agg(F.min("itemid").alias("item_a"), F.max("itemid").alias("item_b"))

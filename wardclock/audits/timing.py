@@ -7,6 +7,7 @@ from wardclock.functions.clock import hours, minutes_between
 from wardclock.functions.numeric import differs
 from wardclock.operators.distributions import describe
 from wardclock.operators.medians import CELL, count_values, middle_value
+from wardclock.operators.reshape import union_all
 from wardclock.plans.extraction import Extraction
 from wardclock.sources.tables import Location
 from wardclock.storage.workspace import checkpoint
@@ -14,7 +15,7 @@ from wardclock.storage.workspace import checkpoint
 
 def measurement_gaps(spark: SparkSession, location: Location) -> DataFrame:
     """Describe, per feature, the time between consecutive readings, to see whether hours are the right grain."""
-    gaps = gaps_between_readings(Extraction.open(spark, location).readings().where("value IS NOT NULL"))
+    gaps = union_all(map(gaps_between_readings, Extraction.open(spark, location).readings()))
     tallies = checkpoint(
         gaps.withColumnRenamed("minutes", "value")
         .groupingSets([("feature", "value"), ("feature", "stay_id")], "feature", "value", "stay_id")
@@ -37,7 +38,7 @@ def measurement_gaps(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def gaps_between_readings(readings: DataFrame) -> DataFrame:
-    """The ``minutes`` between consecutive distinct times of each stay and feature.
+    """The ``minutes`` between the consecutive distinct times at which a stay has a valid reading of a feature.
 
     A dense stay is never sorted in one task. Readings find their predecessor within their own hour, and only
     the first of each hour is lined up with the stay's other hours.
@@ -47,7 +48,8 @@ def gaps_between_readings(readings: DataFrame) -> DataFrame:
     # Exactly the first readings of the hours have a null `previous`, and so share a partition.
     across_hours = Window.partitionBy("stay_id", "feature", "previous").orderBy("hour")
     return (
-        readings.select(*CELL, "charttime")
+        readings.where("value IS NOT NULL")
+        .select(*CELL, "charttime")
         .distinct()
         .withColumns({"previous": F.lag("charttime").over(in_hour), "hour_end": F.max("charttime").over(whole_hour)})
         .withColumn("previous", F.coalesce("previous", F.lag("hour_end").over(across_hours)))
@@ -61,10 +63,21 @@ def late_result_leakage(spark: SparkSession, location: Location) -> DataFrame:
 
     A model trained on such values learns from information that it would not have had at the bedside.
     """
-    readings = Extraction.open(spark, location).readings("storetime").where("value IS NOT NULL")
+    cells = union_all(map(_final_and_known_medians, Extraction.open(spark, location).readings("storetime")))
+    return cells.groupBy("feature").agg(
+        F.count("*").alias("cell_count"),
+        F.count_if(F.col("known").isNull()).alias("unknown_cells"),
+        F.count_if(F.col("known").isNotNull() & differs("known", "final")).alias("revised_cells"),
+        F.count_if(~differs("known", "final")).alias("settled_cells"),
+        F.sum("late_readings").alias("late_readings"),
+    )
+
+
+def _final_and_known_medians(readings: DataFrame) -> DataFrame:
+    """Per stay, hour and feature: the median of all valid readings, and of those stored before the hour ended."""
     on_time = F.count_if(F.col("storetime") < F.col("hour") + hours(1))
-    cells = (
-        count_values(readings, CELL, on_time.alias("on_time"))
+    return (
+        count_values(readings.where("value IS NOT NULL"), CELL, on_time.alias("on_time"))
         .withColumns({"final": middle_value(CELL), "known": middle_value(CELL, weight="on_time")})
         .groupBy(*CELL)
         .agg(
@@ -73,10 +86,3 @@ def late_result_leakage(spark: SparkSession, location: Location) -> DataFrame:
             F.sum(F.col("valid_readings") - F.col("on_time")).alias("late_readings"),
         )
     )
-    return cells.groupBy("feature").agg(
-        F.count("*").alias("cell_count"),
-        F.count_if(F.col("known").isNull()).alias("unknown_cells"),
-        F.count_if(F.col("known").isNotNull() & differs("known", "final")).alias("revised_cells"),
-        F.count_if(~differs("known", "final")).alias("settled_cells"),
-        F.sum("late_readings").alias("late_readings"),
-    )

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from wardclock.catalogue import CHART, LAB
 from wardclock.challenge.export import to_challenge_layout, write_challenge_files
 from wardclock.challenge.load import ingest_challenge_files, read_challenge_folder
+from wardclock.models.baseline import sepsis_risk_logistic
 from wardclock.plans.extraction import Extraction
 from wardclock.plans.late_data import MaintainedDataset
 from wardclock.plans.loads import load_discharge_year
@@ -20,8 +21,8 @@ from wardclock.sources.tables import Location, SourceError, Sources, database_lo
 from wardclock.storage.intake import Intake
 from wardclock.storage.publish import publish_dataset
 from wardclock.storage.stages import StageStore
-from wardclock.streaming import intake, panels, sessions, shock
-from wardclock.streaming.feeds import read_feed
+from wardclock.streaming import intake, panels, scoring, sessions, shock
+from wardclock.streaming.feeds import read_dataset_feed, read_feed
 
 # Each stream's function of (feeds..., extraction, output, every), and the tables that it takes as feeds.
 STREAMS = {
@@ -34,6 +35,8 @@ STREAMS = {
     "sessions": (lambda feed, _, output, every: sessions.maintain_monitoring_sessions(feed, output, every), [CHART]),
 }
 
+_EVERY_HELP = "keep running, with a batch every such interval as '1 minute'; by default, catch up and stop"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -68,17 +71,24 @@ def build_parser() -> ArgumentParser:
     stream_options = command(stream)
     stream_options.add_argument("name", choices=STREAMS)
     stream_options.add_argument("landing", help="folder in which files arrive, in one subfolder per table")
-    _with_extraction(stream_options).add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
+    _with_extraction(stream_options).add_argument("--every", help=_EVERY_HELP)
+
+    _with_sources(command(fit_baseline)).add_argument("model", help="new folder for the model")
+    score_options = command(score)
+    score_options.add_argument("model", help="folder of a stored baseline model")
+    score_options.add_argument("landing", help="folder in which files of dataset hours arrive")
+    score_options.add_argument("output", help="folder for the scores")
+    score_options.add_argument("--every", help=_EVERY_HELP)
 
     lab_options = command(ingest_labs)
     lab_options.add_argument("dump", help="folder of CSV files")
-    lab_options.add_argument("output", help="folder for the table and the quarantine")
+    lab_options.add_argument("output", help="new folder for the table and the quarantine")
     lab_options.add_argument("--crlf", action="store_true", help="records end in CR LF")
 
     challenge_options = command(ingest_challenge)
     challenge_options.add_argument("folder", help="folder of .psv files")
     challenge_options.add_argument("site", help="name of the hospital that they come from")
-    challenge_options.add_argument("output", help="folder for the table and the quarantine")
+    challenge_options.add_argument("output", help="new folder for the table and the quarantine")
 
     job_options = command(job)
     job_options.add_argument("name", choices=JOBS, metavar="name", help="see the command 'jobs'")
@@ -125,6 +135,17 @@ def stream(options: Namespace) -> None:
     start(*feeds, extraction, options.output, options.every).awaitTermination()
 
 
+def fit_baseline(options: Namespace) -> None:
+    """Fit and store the baseline risk model, and print its terms."""
+    sepsis_risk_logistic(_session(), _location(options), options.model).show(40)
+
+
+def score(options: Namespace) -> None:
+    """Score arriving dataset hours with a stored baseline model."""
+    hours = read_dataset_feed(_session(), options.landing)
+    scoring.start_risk_scoring(hours, options.model, options.output, options.every).awaitTermination()
+
+
 def ingest_labs(options: Namespace) -> None:
     """Load a CSV dump of laboratory results."""
     _print_intake(ingest_lab_csv(_session(), options.dump, options.output, "\r\n" if options.crlf else "\n"))

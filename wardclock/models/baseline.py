@@ -8,7 +8,7 @@ from wardclock.models.logistic import LogisticModel
 from wardclock.operators.reshape import STAY_HOUR
 from wardclock.plans.extraction import Extraction
 from wardclock.sources.tables import Location
-from wardclock.storage.workspace import checkpoint, new_folder
+from wardclock.storage.workspace import new_folder, set_aside
 
 PREDICTORS = ("age", *FEATURES)
 PENALTY = 0.005
@@ -22,14 +22,14 @@ def fit_baseline(dataset: DataFrame) -> LogisticModel:
 def sepsis_risk_logistic(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Fit and store the baseline model and return its terms; there are none unless both labels occur."""
     path = output or new_folder(spark, "baseline-model")
-    model = fit_baseline(checkpoint(Extraction.open(spark, location).dataset()))
+    model = fit_baseline(set_aside(Extraction.open(spark, location).dataset(), "dataset"))
     model.save(spark, path)
     return spark.read.parquet(path).where(F.lit(bool(model.coefficients)))
 
 
 def risk_feature_attribution(spark: SparkSession, location: Location) -> DataFrame:
     """Explain each hour's baseline risk by what every measured value contributed, so that alarms can be checked."""
-    dataset = checkpoint(Extraction.open(spark, location).dataset())
+    dataset = set_aside(Extraction.open(spark, location).dataset(), "dataset")
     return attribute_risk(dataset, fit_baseline(dataset))
 
 

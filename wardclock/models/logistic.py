@@ -12,8 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.functions.numeric import TOLERANCE, logistic
-from wardclock.operators.reshape import unpivot_features
+from wardclock.functions.numeric import logistic
+from wardclock.models.scaling import Scale, measure_scales, standardised_array
 
 INTERCEPT = "intercept"
 
@@ -22,33 +22,6 @@ _TERM_SCHEMA = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class Scale:
-    """Mean and population standard deviation of a column's non-null values; None if it has none."""
-
-    column: str
-    centre: float | None = None
-    spread: float | None = None
-
-    def standardised(self) -> str:
-        """SQL for the column in standard deviations from its mean. A null or a constant column gives 0."""
-        if self.spread is None or self.spread < TOLERANCE:
-            return "0D"
-        return f"coalesce((`{self.column}` - ({self.centre!r}D)) / {self.spread!r}D, 0D)"
-
-
-def measure_scales(rows: DataFrame, columns: Sequence[str]) -> list[Scale]:
-    """The scale of each column, from one pass over ``rows``."""
-    moments = unpivot_features(rows, columns).groupBy("feature").agg(F.avg("value"), F.stddev_pop("value"))
-    found = {row.feature: Scale(*row) for row in moments.collect()}
-    return [found.get(name, Scale(name)) for name in columns]
-
-
-def standardised_array(scales: Sequence[Scale]) -> Column:
-    """The standardised columns as one array."""
-    return F.expr(f"array({', '.join(scale.standardised() for scale in scales)})")
-
-
 @dataclass(frozen=True)
 class LogisticModel:
     """An intercept, and a coefficient for each standardised predictor."""
@@ -82,8 +55,8 @@ class LogisticModel:
         return cls(intercept, coefficients)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model stored at ``path``."""
-        self.to_frame(spark).coalesce(1).write.parquet(path, mode="overwrite")
+        """Store the model in the new folder ``path``."""
+        self.to_frame(spark).coalesce(1).write.parquet(path)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per ``term``, with its ``centre``, ``spread`` and ``coefficient``."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardclock.analysis.features import is_first_day
-from wardclock.models.logistic import measure_scales, standardised_array
+from wardclock.models.scaling import measure_scales, standardised_array
 from wardclock.operators.cohort import attach_stay_bounds
 from wardclock.plans.extraction import Extraction
 from wardclock.session import run_together

@@ -13,8 +13,8 @@ from wardclock.operators.labels import is_after_warmup
 from wardclock.operators.reshape import STAY_HOUR
 from wardclock.plans.extraction import Extraction
 from wardclock.sources.tables import Location
-from wardclock.storage.stages import materialize_stage
-from wardclock.storage.workspace import checkpoint, new_folder
+from wardclock.storage.stages import store_table
+from wardclock.storage.workspace import new_folder, set_aside
 
 # Vital signs that are charted often enough to have a trend, and the hours over which it is taken.
 TREND_FEATURES = ("hr", "o2sat", "temp", "sbp", "resp")
@@ -35,12 +35,12 @@ def sepsis_risk_model(spark: SparkSession, location: Location, output: str | Non
     hours = attach_stay_bounds(extraction.dataset(FEATURES), extraction.cohort)
     history = history_features(hours, extraction.settings.warmup_hours)
     predictors = [name for name in history.columns if name not in _ROW_ID]
-    examples = checkpoint(history.withColumn("held_out", F.col("subject_id") % 5 == 0))
+    examples = set_aside(history.withColumn("held_out", F.col("subject_id") % 5 == 0), "examples")
     model = LogisticModel.fit(examples.where("NOT held_out"), predictors, "sepsislabel", penalty=0.025)
     model.save(spark, f"{folder}/model")
     risk = LogisticModel.load(spark, f"{folder}/model").risk().alias("risk")
-    scores = materialize_stage(examples.select(*STAY_HOUR, "held_out", "sepsislabel", risk), f"{folder}/scores")
-    materialize_stage(area_under_roc(scores.where("held_out")), f"{folder}/evaluation")
+    scores = store_table(examples.select(*STAY_HOUR, "held_out", "sepsislabel", risk), f"{folder}/scores")
+    store_table(area_under_roc(scores.where("held_out")), f"{folder}/evaluation")
     return scores
 
 
@@ -70,12 +70,12 @@ def history_features(hours: DataFrame, warmup_hours: float) -> DataFrame:
 def challenge_transfer_model(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Train on the challenge's data alone and score the dataset; store the model and its area under ROC."""
     folder, extraction = output or new_folder(spark, "transfer-model"), Extraction.open(spark, location)
-    examples = checkpoint(_mask_like_dataset(challenge_hours(extraction.sources), extraction.catalogue))
+    examples = set_aside(_mask_like_dataset(challenge_hours(extraction.sources), extraction.catalogue), "examples")
     model = LogisticModel.fit(examples, TRANSFERABLE, "sepsislabel", penalty=0.005)
     model.save(spark, f"{folder}/model")
     scored = extraction.dataset(TRANSFERABLE[1:]).select(*STAY_HOUR, "sepsislabel", model.risk().alias("risk"))
-    scores = materialize_stage(scored, f"{folder}/scores")
-    materialize_stage(area_under_roc(scores), f"{folder}/evaluation")
+    scores = store_table(scored, f"{folder}/scores")
+    store_table(area_under_roc(scores), f"{folder}/evaluation")
     return scores
 
 

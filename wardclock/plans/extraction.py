@@ -19,7 +19,7 @@ from wardclock.storage.workspace import set_aside
 class Extraction:
     """Hands out every table of the extraction as a DataFrame.
 
-    The cohort feeds all other tables, so it is computed once, on first use. The rest is lazy.
+    The cohort feeds all other tables, so it is computed once, on first use. No event is read before an action.
     """
 
     def __init__(
@@ -96,14 +96,17 @@ class Extraction:
         """The readings behind the vitals panel."""
         return stages.chart_readings(self.sources.table(CHART), self.cohort, self.catalogue)
 
-    def readings(self, *optional: str, stays: DataFrame | None = None) -> DataFrame:
-        """The readings behind both hourly panels, or all inside ``stays``, with ``optional`` source columns."""
+    def readings(self, *optional: str, stays: DataFrame | None = None) -> list[DataFrame]:
+        """The bedside and the laboratory readings behind the panels, or inside ``stays``, with ``optional`` columns.
+
+        Aggregate each by hour before stacking them, so that the partitioning of its join is used again.
+        """
         table = self.sources.table
         chart_stays, lab_stays = (self.cohort, table("icustays")) if stays is None else (stays, stays)
-        chart = stages.chart_readings(table(CHART, *optional), chart_stays, self.catalogue)
-        labs = stages.lab_readings(table(LAB, *optional), lab_stays, self.catalogue)
-        columns = ("stay_id", "hour", "charttime", "itemid", "feature", "value", *optional)
-        return chart.select(*columns).union(labs.select(*columns))
+        return [
+            stages.chart_readings(table(CHART, *optional), chart_stays, self.catalogue),
+            stages.lab_readings(table(LAB, *optional), lab_stays, self.catalogue),
+        ]
 
     def vitals(self, panel: str | None = None) -> DataFrame:
         """Hourly medians of the cohort's vital signs: all of them, or one panel's."""

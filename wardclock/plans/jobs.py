@@ -14,6 +14,7 @@ from wardclock.functions.clock import hours_between
 from wardclock.operators import panel
 from wardclock.operators.measurements import join_events_by_admission
 from wardclock.operators.medians import approximate_hourly_medians, hourly_medians
+from wardclock.operators.reshape import union_all
 from wardclock.plans import checks, reports
 from wardclock.plans.extraction import Extraction
 from wardclock.plans.loads import discharge_years, load_discharge_year, monthly_summary, read_loaded
@@ -126,7 +127,7 @@ def assign_labs_to_stays(spark: SparkSession, location: Location) -> DataFrame:
 
 def hourly_medians_long(spark: SparkSession, location: Location) -> DataFrame:
     """Every hourly median as a row of its own, with the number and range of the readings behind it."""
-    return hourly_medians(Extraction.open(spark, location).readings())
+    return union_all(map(hourly_medians, Extraction.open(spark, location).readings()))
 
 
 def approx_hourly_medians(spark: SparkSession, location: Location) -> DataFrame:

@@ -37,19 +37,7 @@ from wardclock.operators.panel import (
 )
 from wardclock.operators.reshape import STAY_HOUR
 from wardclock.settings import DEFAULT_SETTINGS, Settings
-
-STAY_COLUMNS = (
-    "subject_id",
-    "hadm_id",
-    "stay_id",
-    "gender",
-    "age",
-    "unit1",
-    "unit2",
-    "hospadmtime",
-    "iculos",
-)
-OUTCOME_COLUMNS = ("antibiotic_flag", "antibiotic_count", "antibiotics_used", "sepsislabel")
+from wardclock.sources.schemas import OUTCOME_COLUMNS, STAY_COLUMNS
 
 
 def icu_cohort(

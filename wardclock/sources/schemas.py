@@ -1,7 +1,9 @@
-"""Declared schemas of the source tables."""
+"""Declared schemas of the source tables and of the dataset."""
 
 from collections.abc import Iterable
 
+from wardclock.catalogue import FEATURES
+
 TIME = "timestamp_ntz"
 
 # Every column that some job reads, with the type it is loaded as.
@@ -80,6 +82,26 @@ EXTRACTION_TABLES = (
     "sepsis3",
 )
 
+# The dataset: what is fixed for a stay, the hour, its features, and its treatment and label.
+STAY_COLUMNS = {
+    "subject_id": "bigint",
+    "hadm_id": "bigint",
+    "stay_id": "bigint",
+    "gender": "string",
+    "age": "int",
+    "unit1": "int",
+    "unit2": "int",
+    "hospadmtime": "double",
+    "iculos": "double",
+}
+OUTCOME_COLUMNS = {
+    "antibiotic_flag": "int",
+    "antibiotic_count": "bigint",
+    "antibiotics_used": "string",
+    "sepsislabel": "int",
+}
+DATASET_COLUMNS = {**STAY_COLUMNS, "hour": TIME, **dict.fromkeys(FEATURES, "double"), **OUTCOME_COLUMNS}
+
 
 def declared_columns(table: str, optional: Iterable[str] = ()) -> dict[str, str]:
     """Name and type of the required columns of ``table``, and of the ``optional`` ones asked for."""

@@ -1,5 +1,7 @@
 """Small marker files on whatever file system Spark itself would use for a path."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,8 +26,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders in ``parent`` that hold a file called ``marker``."""
-    file_system, pattern = resolve(spark, f"{parent}/*/{marker}")
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
+    return [status.getPath().getParent().getName() for status in _matches(spark, parent, f"*/{marker}")]
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is free or holds just a Spark table, so that a mistyped target costs no data."""
+    file_system, qualified = resolve(spark, path)
+    if not file_system.exists(qualified):
+        return
+    entries, table_files = _matches(spark, path, "*"), _matches(spark, path, "{part-*,_*,.*}")
+    if file_system.isFile(qualified) or len(entries) > len(table_files):
+        raise FileExistsError(f"{path} holds something other than a table, and is not replaced")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -48,3 +59,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, qualified = resolve(spark, f"{folder}/{pattern}")
+    return file_system.globStatus(qualified) or []

@@ -36,8 +36,8 @@ def store_intake(
     table_columns: Sequence[str],
     quarantine_columns: Sequence[str],
 ) -> Intake:
-    """Replace the load at ``output`` with ``records``, and read back the given columns of each half."""
+    """Store ``records`` in the new folder ``output``, and read back the given columns of each half."""
     routed = with_destination(records, accepted)
-    routed.write.parquet(output, mode="overwrite", partitionBy=DESTINATION)
+    routed.write.parquet(output, partitionBy=DESTINATION)
     table, quarantine = split_by_destination(records.sparkSession.read.schema(routed.schema).parquet(output))
     return Intake(table.select(*table_columns), quarantine.select(*quarantine_columns))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardclock.storage import files
+
 SORT_KEYS = ("subject_id", "stay_id", "hour")
 
 # Sorting keeps each stay's rows together, so the statistics of a small page cover few stays and one short
@@ -29,6 +31,7 @@ def publish_dataset(dataset: DataFrame, target: str, *, as_table: bool = False)
     if as_table:
         writer.saveAsTable(target)
         return spark.table(target)
+    files.require_replaceable(spark, target)
     writer.save(target)
     return spark.read.schema(dataset.schema).parquet(target)
 

@@ -16,10 +16,16 @@ _RUN_FILE = "_RUN"
 _FINISHED_FILE = "_FINISHED"
 
 
+def store_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``frame`` as a Parquet table, by default only to an unused path, and read it back."""
+    frame.write.parquet(path, mode=mode)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize_stage(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``frame`` and read it back."""
-    frame.write.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    files.require_replaceable(frame.sparkSession, path)
+    return store_table(frame, path, mode="overwrite")
 
 
 @dataclass(frozen=True)

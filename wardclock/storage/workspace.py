@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardclock.storage.stages import materialize_stage
+from wardclock.storage.stages import store_table
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -40,4 +40,4 @@ def set_aside(frame: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, this lets later plans read single columns and choose their joins by the true size.
     """
-    return materialize_stage(frame, new_folder(frame.sparkSession, purpose))
+    return store_table(frame, new_folder(frame.sparkSession, purpose))

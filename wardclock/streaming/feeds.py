@@ -7,24 +7,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardclock.session import STATE_ON_DISK, apply_defaults
-from wardclock.sources.schemas import COLUMN_TYPES, as_ddl
+from wardclock.sources.schemas import COLUMN_TYPES, DATASET_COLUMNS, as_ddl
 from wardclock.storage.upserts import UpsertTable
 
 # Spark ignores files whose modification time lags a week behind the newest. Here an old file still counts.
 _ANY_FILE_AGE = "36500d"
 
 
-def read_files(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere in ``folder``. A backlog is taken in several batches."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
-    return reader.parquet(folder, recursiveFileLookup=True)
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of a source table's rows, from the Parquet files that appear anywhere in ``folder``."""
+    return _read_files(spark, folder, COLUMN_TYPES[table], files_per_batch)
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the rows of the source table ``table`` that arrive in ``folder``, in its declared schema."""
-    return read_files(spark, folder, as_ddl(COLUMN_TYPES[table]), files_per_batch)
+def read_dataset_feed(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of dataset hours, from the Parquet files that appear anywhere in ``folder``."""
+    return _read_files(spark, folder, DATASET_COLUMNS, files_per_batch)
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
@@ -63,3 +60,8 @@ def table_folder(output: str) -> str:
 def read_current(spark: SparkSession, output: str) -> DataFrame:
     """The result of an upserting stream, as of its last finished batch."""
     return UpsertTable(spark, table_folder(output)).read()
+
+
+def _read_files(spark: SparkSession, folder: str, columns: dict[str, str], files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(as_ddl(columns)).parquet(folder, recursiveFileLookup=True)
