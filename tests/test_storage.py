@@ -59,6 +59,22 @@ def test_publishing_replaces_the_table_with_files_in_sorted_order(spark, tmp_pat
     assert rows(with_stored_position(stored)) == [(*key, position) for position, key in enumerate(in_order, start=1)]
 
 
+def test_lookups_in_the_published_table_skip_the_pages_without_a_match(spark, tmp_path):
+    dataset = spark.range(100_000).selectExpr(
+        "id div 100 AS subject_id",
+        "id div 50 AS stay_id",
+        f"TIMESTAMP_NTZ '{DAY}' + id * INTERVAL 1 HOUR AS hour",
+        "int(stay_id = 7) AS sepsislabel",
+        "int(stay_id = 900) AS antibiotic_flag",
+    )
+    stored = publish_dataset(dataset, f"{tmp_path}/table")
+    for lookup in ("stay_id = 1234", f"hour = TIMESTAMP_NTZ '{DAY}'", "sepsislabel = 1", "antibiotic_flag = 1"):
+        found = stored.where(lookup)
+        assert found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= 2000
+
+
 @pytest.mark.parametrize("write", [publish_dataset, materialize_stage])
 def test_a_target_that_is_not_a_table_is_left_alone(spark, tmp_path, write):
     notes = tmp_path / "patients.txt"

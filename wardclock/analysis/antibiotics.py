@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardclock.functions.clock import hours, hours_between, whole_hours_between
@@ -12,7 +12,8 @@ from wardclock.functions.text import name_list
 from wardclock.operators.cohort import attach_stay_bounds, stay_bounds
 from wardclock.operators.exposure import hourly_regimens, order_outcome, order_stop
 from wardclock.operators.joins import join_dimension
-from wardclock.operators.reshape import STAY_HOUR, expand_to_hours
+from wardclock.operators.panel import align_panels
+from wardclock.operators.reshape import STAY_HOUR, expand_to_days
 from wardclock.operators.runs import merge_runs
 from wardclock.plans.extraction import Extraction
 from wardclock.sources.tables import Location
@@ -47,7 +48,12 @@ def time_to_antibiotics(spark: SparkSession, location: Location) -> DataFrame:
 def antibiotic_courses(spark: SparkSession, location: Location) -> DataFrame:
     """Merge overlapping and renewed orders of one drug into courses without an uncovered hour."""
     drug = ["stay_id", "antibiotic"]
-    spans = _named_spans(Extraction.open(spark, location))
+    # A stay keeps at most one row per drug and hour, however many orders it has.
+    spans = (
+        _named_spans(Extraction.open(spark, location))
+        .groupBy(*drug, "first_hour")
+        .agg(F.max("last_hour").alias("last_hour"), F.count("*").alias("order_count"))
+    )
     orders = F.sum("order_count").alias("order_count")
     return merge_runs(spans, drug, "first_hour", "last_hour", orders, max_gap_hours=1).select(
         *drug,
@@ -62,17 +68,9 @@ def antibiotic_courses(spark: SparkSession, location: Location) -> DataFrame:
 def antibiotic_regimen_changes(spark: SparkSession, location: Location) -> DataFrame:
     """List each hour in which a stay's set of antibiotics starts, widens, narrows, switches or stops."""
     extraction = Extraction.open(spark, location)
-    # Each span also reports to the hour after it, so an hour sees its own drugs and the previous hour's.
-    spans = _named_spans(extraction).withColumn("hour_after", F.col("last_hour") + hours(1))
-    hour, name = F.col("hour"), F.col("antibiotic")
-    regimens = (
-        expand_to_hours(spans, "first_hour", "hour_after")
-        .groupBy(*STAY_HOUR)
-        .agg(
-            F.collect_set(F.when(hour <= F.col("last_hour"), name)).alias("current"),
-            F.collect_set(F.when(hour > F.col("first_hour"), name)).alias("previous"),
-        )
-    )
+    hourly = hourly_regimens(_named_spans(extraction))
+    aligned = align_panels(current=hourly, previous=hourly.withColumn("hour", F.col("hour") + hours(1)))
+    regimens = aligned.withColumns({name: F.coalesce(f"{name}.regimen", F.array()) for name in ("current", "previous")})
     changes = regimens.withColumns(
         {
             "started": name_list(F.array_except("current", "previous")),
@@ -88,7 +86,7 @@ def antibiotic_regimen_changes(spark: SparkSession, location: Location) -> DataF
     )
     return (
         attach_stay_bounds(changes, extraction.cohort)
-        .where(hour <= F.col("icu_outtime"))
+        .where("hour <= icu_outtime")
         .select(*STAY_HOUR, kind.alias("change_kind"), "started", "stopped", F.size("current").alias("regimen_size"))
     )
 
@@ -100,10 +98,9 @@ def antibiotic_days_of_therapy(spark: SparkSession, location: Location) -> DataF
         "stay_id", F.coalesce("first_careunit", F.lit("(unknown)")).alias("care_unit")
     )
     stays = stay_bounds(extraction.cohort).join(units, "stay_id")
-    stay_days = stays.select("stay_id", "care_unit", _each_day("icu_intime", "icu_outtime"))
+    stay_days = expand_to_days(stays, "icu_intime", "icu_outtime")
     drugs_per_day = (
-        _named_spans(extraction)
-        .select("stay_id", "antibiotic", _each_day("first_hour", "last_hour"))
+        expand_to_days(_named_spans(extraction), "first_hour", "last_hour")
         .groupBy("stay_id", "day")
         .agg(F.count_distinct("antibiotic").alias("drugs"))
     )
@@ -155,8 +152,3 @@ def frequent_sets(regimens: DataFrame, one_in: int) -> DataFrame:
 
 def _named_spans(extraction: Extraction) -> DataFrame:
     return extraction.antibiotic_spans().where("antibiotic IS NOT NULL")
-
-
-def _each_day(start: str, end: str) -> Column:
-    days = F.sequence(F.col(start).cast("date"), F.col(end).cast("date"))
-    return F.explode(days).alias("day")

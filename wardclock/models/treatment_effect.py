@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardclock.functions.clock import floor_hour, hours, hours_between
 from wardclock.models.logistic import LogisticModel
+from wardclock.operators.joins import join_dimension
 from wardclock.operators.reshape import rows_of
 from wardclock.plans.extraction import Extraction
 from wardclock.session import run_together
@@ -53,8 +54,7 @@ def trial_participants(extraction: Extraction, grace_hours: int) -> DataFrame:
     )
     timeline = septic.select("stay_id", "onset_hour")
     treatment = (
-        extraction.antibiotic_spans()
-        .join(timeline, "stay_id")
+        join_dimension(extraction.antibiotic_spans(), timeline, ["stay_id"], "inner")
         .where(F.col("last_hour") >= onset_hour - hours(1))
         .groupBy("stay_id")
         .agg(F.min("first_hour").alias("treated_from"))

@@ -7,7 +7,7 @@ from wardclock.functions.clock import floor_hour, hours
 from wardclock.functions.text import NAME_SEPARATOR, name_list
 from wardclock.operators.cohort import stay_bounds
 from wardclock.operators.joins import join_dimension
-from wardclock.operators.reshape import STAY_HOUR, expand_to_hours
+from wardclock.operators.reshape import STAY_HOUR, expand_to_days, expand_to_hours
 from wardclock.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -44,24 +44,32 @@ def clip_intervals(orders: DataFrame) -> DataFrame:
     return clipped.withColumns({"first_hour": floor_hour("clipped_start"), "last_hour": floor_hour("clipped_stop")})
 
 
-def covered_spans(clipped: DataFrame) -> DataFrame:
-    """Collapse the orders of one stay and drug that start in the same hour, and drop those covering no hour.
+def hourly_regimens(spans: DataFrame) -> DataFrame:
+    """One row per stay and hour from a span's ``first_hour`` to its ``last_hour``, with the drugs in ``regimen``.
 
-    However many orders a stay has, it keeps at most one row per drug and hour, which bounds all later work.
+    An unnamed order covers its hours but adds no name. Orders are shuffled once, as pieces of a day, and become
+    hours only afterwards. Equal pieces collapse, so however many orders a stay has, a day holds few per drug.
     """
+    midnight = F.col("day").cast("timestamp_ntz")
+    since, until = F.greatest("first_hour", midnight), F.least("last_hour", midnight + hours(23))
+    days = (
+        expand_to_days(spans, "first_hour", "last_hour")
+        .groupBy("stay_id", "day")
+        .agg(
+            F.collect_set(F.struct("antibiotic", since.alias("since"), until.alias("until"))).alias("pieces"),
+            F.min(since).alias("since"),
+            F.max(until).alias("until"),
+        )
+    )
+    running = F.expr("filter(pieces, piece -> piece.since <= hour AND hour <= piece.until).antibiotic")
     return (
-        clipped.where(F.col("first_hour") <= F.col("last_hour"))
-        .groupBy("stay_id", "antibiotic", "first_hour")
-        .agg(F.max("last_hour").alias("last_hour"), F.count("*").alias("order_count"))
+        expand_to_hours(days, "since", "until")
+        .select(*STAY_HOUR, running.alias("names"))
+        .where("size(names) > 0")
+        .select(*STAY_HOUR, F.array_distinct(F.array_compact("names")).alias("regimen"))
     )
 
 
-def hourly_regimens(spans: DataFrame) -> DataFrame:
-    """One row per covered stay and hour, with the distinct drug names in ``regimen``; unnamed orders add none."""
-    covered = expand_to_hours(spans, "first_hour", "last_hour")
-    return covered.groupBy(*STAY_HOUR).agg(F.collect_set("antibiotic").alias("regimen"))
-
-
 def summarise_regimens(regimens: DataFrame, separator: str = NAME_SEPARATOR) -> DataFrame:
     """Turn each hour's regimen into the number of its drugs, their sorted list and an exposure flag."""
     return regimens.select(

@@ -1,4 +1,4 @@
-"""Changes of shape: stacking tables, long and wide form, and intervals as rows of hours."""
+"""Changes of shape: stacking tables, long and wide form, and intervals as rows of days or hours."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -53,6 +53,11 @@ def unpivot_features(wide: DataFrame, features: Sequence[str], keep: Sequence[st
     )
 
 
+def expand_to_days(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Repeat each row for every calendar ``day`` from that of ``start`` to that of the later ``end``."""
+    return intervals.withColumn("day", F.expr(f"explode(sequence(date({start}), date({end})))"))
+
+
 def expand_to_hours(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each row for every clock ``hour`` from that of ``start`` to that of ``end``, inclusive.
 

@@ -81,7 +81,7 @@ class Extraction:
         return stages.icu_cohort(table("icustays"), table("patients"), table("admissions"), self.settings)
 
     def antibiotic_spans(self) -> DataFrame:
-        """The ranges of clock hours in which a cohort stay has an order for a drug."""
+        """The cohort's drug orders, each with the range of clock hours that it covers."""
         return stages.antibiotic_spans(self.sources.table("antibiotic"), self.cohort, self.settings)
 
     def exposure(self) -> DataFrame:

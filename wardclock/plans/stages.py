@@ -15,7 +15,6 @@ from wardclock.operators.cohort import (
 )
 from wardclock.operators.exposure import (
     clip_intervals,
-    covered_spans,
     hourly_regimens,
     join_overlapping_intervals,
     summarise_regimens,
@@ -65,8 +64,8 @@ def icu_cohort(
 
 
 def antibiotic_spans(orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The ranges of clock hours in which a cohort stay has an order for a drug."""
-    return covered_spans(clip_intervals(join_overlapping_intervals(orders, cohort, settings)))
+    """The orders that cover any clock hour of a cohort stay, with their ``first_hour`` and ``last_hour``."""
+    return clip_intervals(join_overlapping_intervals(orders, cohort, settings)).where("first_hour <= last_hour")
 
 
 def antibiotic_hours(orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -9,8 +9,9 @@ from wardclock.storage import files
 
 SORT_KEYS = ("subject_id", "stay_id", "hour")
 
-# Sorting keeps each stay's rows together, so the statistics of a small page cover few stays and one short
-# span of time. Readers then skip pages by stay, hour, label and flag, and whole row groups by Bloom filter.
+# Filters on any column reach the Parquet reader, which skips each page whose statistics rule it out. Pages are kept
+# small, so a lookup by patient reads little more than that patient. Stay ids and hours need not follow the sort
+# order, so they also get Bloom filters, by which whole row groups are skipped.
 _SELECTIVE_READS = {
     "parquet.page.row.count.limit": "2000",
     "parquet.bloom.filter.enabled#stay_id": "true",
