@@ -75,6 +75,8 @@ def test_one_scan_equals_the_aligned_panels(spark, disorderly_tables):
     aligned = align_panels(**panels).select("stay_id", "hour", *(f"{name}.*" for name in panels))
     fused = extraction.vitals()
     assert_same_rows(fused.toArrow(), aligned.select(fused.columns).toArrow())
+    with pytest.raises(ValueError, match="unknown panel"):
+        extraction.vitals("cardiac")
 
 
 def test_row_order_partitioning_and_time_zone_do_not_matter(spark, disorderly_tables):

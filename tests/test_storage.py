@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.hospitals import DAY, frame, rows
-from wardclock.storage.publish import publish_dataset, with_stored_position
+from wardclock.storage.publish import look_up, publish_dataset, with_stored_position
 from wardclock.storage.stages import StageStore, Step, materialize_stage
 from wardclock.storage.upserts import UpsertTable
 from wardclock.storage.workspace import shared_folder
@@ -69,8 +69,8 @@ def test_lookups_in_the_published_table_skip_the_pages_without_a_match(spark, tm
     )
     stored = publish_dataset(dataset, f"{tmp_path}/table")
     for lookup in ("stay_id = 1234", f"hour = TIMESTAMP_NTZ '{DAY}'", "sepsislabel = 1", "antibiotic_flag = 1"):
-        found = stored.where(lookup)
-        assert found.collect()
+        found = look_up(stored, lookup)
+        assert rows(found) == rows(look_up(stored, lookup, max_patients=0)) == rows(stored.where(lookup)) != []
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numOutputRows").value() <= 2000
 

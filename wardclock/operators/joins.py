@@ -6,9 +6,10 @@ that bound each join shuffles, in a way that spreads a hot key over many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardclock.functions.clock import whole_hours_between
 from wardclock.operators.reshape import expand_to_hours
 from wardclock.session import SKEWED_JOINS, apply_defaults
 
@@ -17,6 +18,7 @@ BROADCAST_ROWS_SETTING = "spark.wardclock.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 _DAY_SLOTS = 1024
+_MAX_MEAN_HOURS = 2000
 _STREAM_SALTS = 16
 
 
@@ -29,17 +31,10 @@ def fits_in_broadcast(table: DataFrame) -> bool:
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Inner or left join of ``facts``, whose keys may be hot or null, with a narrow table of unique keys.
-
-    Adaptive execution splits the oversized partitions of a batch. It does not run for stateful streams,
-    whose rows are salted instead.
-    """
+    """Inner or left join of ``facts``, whose keys may be hot or null, with a narrow table of unique keys."""
     if fits_in_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    if facts.isStreaming:
-        return _join_salted(facts, dimension, on, how)
-    apply_defaults(facts.sparkSession, SKEWED_JOINS)
-    return facts.join(dimension, list(on), how)
+    return _join_splitting_hot_keys(facts, dimension, on, how)
 
 
 def join_within(
@@ -60,7 +55,8 @@ def join_within(
     * Few spans are broadcast, and the events are not shuffled.
     * Many spans are cut into clock hours and joined on ``(*on, hour)``. A key with a dense feed is spread over
       all its hours, and the hourly aggregation that follows needs no further shuffle.
-    * A stream's batch may hold just one hour, so there many spans are joined with a salt.
+    * Hours do not help a stream, whose batch may hold just one, and are too many for spans that end on a placeholder
+      date. Both are joined on the keys, with the hot ones split.
     """
     spans = spans.where(F.col(start) <= F.col(end))
     events = events.withColumn("hour", F.window(at, "1 hour").start)
@@ -71,8 +67,8 @@ def join_within(
 
     if fits_in_broadcast(keyed_spans):
         nearby = keyed_events.join(F.broadcast(keyed_spans), keys)
-    elif events.isStreaming:
-        nearby = _join_salted(keyed_events, keyed_spans, keys, "inner")
+    elif events.isStreaming or _mean_hours(spans, start, end) > _MAX_MEAN_HOURS:
+        nearby = _join_splitting_hot_keys(keyed_events, keyed_spans, keys, "inner")
     else:
         apply_defaults(events.sparkSession, SKEWED_JOINS)
         # Spark's size estimate misses the expansion to hours; the hint keeps it from broadcasting them.
@@ -80,17 +76,6 @@ def join_within(
     return nearby.where(f"{start} <= {at} AND {at} <= {end}").drop("day_slot")
 
 
-def during_any(
-    spans: DataFrame, *, at: str = "charttime", start: Column | str = "icu_intime", end: Column | str = "icu_outtime"
-) -> Column:
-    """A coarse filter for events: ``at`` lies between the earliest start and the latest end of ``spans``.
-
-    The two times are looked up now and become literals, so a scan can skip the files of other periods.
-    """
-    earliest, latest = spans.agg(F.min(start).cast("string"), F.max(end).cast("string")).first()
-    return F.col(at).between(F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz"))
-
-
 def index_by_day(spans: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each span for the ``day_slot`` of each of its days. Slots recur, so no span has very many."""
     first = _day_number(start)
@@ -98,11 +83,19 @@ def index_by_day(spans: DataFrame, start: str, end: str) -> DataFrame:
     return spans.withColumn("day_slot", days).withColumn("day_slot", F.pmod("day_slot", F.lit(_DAY_SLOTS)))
 
 
-def _join_salted(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _join_splitting_hot_keys(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Adaptive execution splits a batch's oversized partitions. Stateful streams run without it, and are salted."""
+    if not facts.isStreaming:
+        apply_defaults(facts.sparkSession, SKEWED_JOINS)
+        return facts.join(dimension, list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(_STREAM_SALTS)))
     copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _mean_hours(spans: DataFrame, start: str, end: str) -> float:
+    return spans.agg(F.avg(whole_hours_between(start, end))).first()[0] or 0.0
+
+
 def _day_number(time: str) -> str:
     return f"unix_date(date({time}))"

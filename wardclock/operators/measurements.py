@@ -42,6 +42,15 @@ def clean_measurements(events: DataFrame, catalogue: FeatureCatalogue) -> DataFr
     return convert_units(mask_implausible(mapped)).drop("valid_low", "valid_high", "fahrenheit")
 
 
+def is_in_period_of(stays: DataFrame) -> Column:
+    """Whether an event lies between the first admission and the last discharge of ``stays``.
+
+    The two times are looked up now and become literals, so other events are dropped before any shuffle.
+    """
+    period = stays.agg(F.min("icu_intime").cast("string"), F.max("icu_outtime").cast("string")).first()
+    return F.col("charttime").between(*(F.lit(time).cast("timestamp_ntz") for time in period))
+
+
 def join_events_by_stay(events: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep the events charted during the stay that they name, with their ``hour`` and the stay's bounds."""
     return join_within(events, stay_bounds(stays), ["stay_id"], one_span_per_key=True)

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardclock.catalogue import CHART, LAB, STANDARD_CATALOGUE, FeatureCatalogue, panel_features
-from wardclock.operators.joins import during_any
+from wardclock.operators.measurements import is_in_period_of
 from wardclock.plans import stages
 from wardclock.session import run_together
 from wardclock.settings import DEFAULT_SETTINGS, Settings
@@ -44,10 +44,10 @@ class Extraction:
     def restricted_to(self, stays: DataFrame, **tables: DataFrame) -> Extraction:
         """The same extraction for some rows of its cohort, optionally with source tables exchanged.
 
-        Events are read only for the period that these stays span.
+        Events outside the period that these stays span are dropped at the scan.
         """
         sources = self.sources.replacing(**tables)
-        in_period = during_any(stays)
+        in_period = is_in_period_of(stays)
         events = {name: sources.table(name).where(in_period) for name in (CHART, LAB)}
         part = Extraction(sources.replacing(**events), self.settings, self.catalogue)
         part.cohort = stays
@@ -147,5 +147,8 @@ class Extraction:
     def _panel(self, panel: str | None) -> tuple[FeatureCatalogue, tuple[str, ...] | None]:
         if panel is None:
             return self.catalogue, None
-        rules = self.catalogue.for_panel(panel)
-        return rules, tuple(dict.fromkeys([*panel_features(panel), *(rule.feature for rule in rules.rules)]))
+        part = self.catalogue.for_panel(panel)
+        features = tuple(dict.fromkeys([*panel_features(panel), *(rule.feature for rule in part.rules)]))
+        if not features:
+            raise ValueError(f"unknown panel: {panel}")
+        return part, features

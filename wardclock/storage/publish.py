@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardclock.storage import files
 
 SORT_KEYS = ("subject_id", "stay_id", "hour")
 
-# Filters on any column reach the Parquet reader, which skips each page whose statistics rule it out. Pages are kept
-# small, so a lookup by patient reads little more than that patient. Stay ids and hours need not follow the sort
-# order, so they also get Bloom filters, by which whole row groups are skipped.
+# Readers skip each page whose statistics rule out their filter, so pages are kept small. Stay ids and hours need not
+# follow the sort order, so they also get Bloom filters, by which whole row groups are skipped.
 _SELECTIVE_READS = {
     "parquet.page.row.count.limit": "2000",
     "parquet.bloom.filter.enabled#stay_id": "true",
@@ -37,6 +36,17 @@ def publish_dataset(dataset: DataFrame, target: str, *, as_table: bool = False)
     return spark.read.schema(dataset.schema).parquet(target)
 
 
+def look_up(published: DataFrame, condition: Column | str, max_patients: int = 1000) -> DataFrame:
+    """The published rows that meet ``condition``, reading only the pages of the patients that have any.
+
+    Spark skips no pages for a filter on ``hour``, as it is a ``timestamp_ntz``. So the patients are found first, from
+    just the columns of the condition. With more than ``max_patients`` the result is the same, by a plain scan.
+    """
+    matching = published.where(condition)
+    patients = [row.subject_id for row in matching.select("subject_id").distinct().take(max_patients + 1)]
+    return matching.where(F.col("subject_id").isin(patients)) if len(patients) <= max_patients else matching
+
+
 def with_stored_position(stored: DataFrame) -> DataFrame:
     """Number the rows of a Parquet table from 1 as they lie in its files, taken in name order.
 

@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 from wardclock.analysis.screening import LOW_SBP
 from wardclock.catalogue import CHART, LAB
 from wardclock.functions.clock import hour_number, hours
-from wardclock.operators.joins import during_any, join_dimension
+from wardclock.operators.joins import join_dimension
 from wardclock.operators.reshape import rows_of, union_all
 from wardclock.plans.extraction import Extraction
 from wardclock.plans.stages import chart_readings, lab_readings
 from wardclock.sources.tables import conform
 from wardclock.storage.stages import materialize_stage
 from wardclock.storage.upserts import UpsertTable
+from wardclock.storage.workspace import checkpoint
 from wardclock.streaming.feeds import start_merging
 
 # Lactate, in mmol/L, above which tissue is short of oxygen, and how close in time low pressure must be.
@@ -83,13 +84,16 @@ def _merge_batch(table: UpsertTable, arrived: DataFrame, batch: int, evidence_fo
     counted = arrived.groupBy(*_KEYS, "charttime", "lactate").agg(
         F.count("sbp").alias("low_readings"), F.min("sbp").alias("lowest_sbp")
     )
-    fresh = materialize_stage(counted, f"{evidence_folder}/batch={batch}")
-    reach, time = hours(REACH_HOURS), F.col("charttime")
+    # Spark skips files by the statistics of a number, but not of a `timestamp_ntz`.
+    numbered = counted.withColumn("hour_number", hour_number("charttime"))
+    fresh = materialize_stage(numbered, f"{evidence_folder}/batch={batch}")
+    margin = 2 * REACH_HOURS
+    period = fresh.agg(F.min("hour_number") - margin, F.max("hour_number") + margin).first()
+    stored = table.spark.read.schema(fresh.schema).parquet(evidence_folder).where(F.col("hour_number").between(*period))
+
+    reach, time, since, until = hours(REACH_HOURS), F.col("charttime"), F.col("since"), F.col("until")
     affected = fresh.groupBy("stay_id").agg((F.min(time) - reach).alias("since"), (F.max(time) + reach).alias("until"))
-    since, until = F.col("since"), F.col("until")
-    stored = table.spark.read.schema(counted.schema).parquet(evidence_folder)
-    in_period = stored.where(during_any(affected, start=since - reach, end=until + reach))
-    nearby = join_dimension(in_period, affected, ["stay_id"], "inner")
+    nearby = join_dimension(stored, checkpoint(affected), ["stay_id"], "inner")
     results = nearby.where(F.col("lactate").isNotNull() & time.between(since, until))
     pressures = nearby.where(F.col("lactate").isNull() & time.between(since - reach, until + reach))
     table.commit(batch, match_low_pressures(results, pressures))
