@@ -26,10 +26,14 @@ def test_the_dataset_scans_each_event_table_once_narrowly_and_stays_in_the_jvm(e
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_with_a_large_cohort_events_shuffle_once_by_stay_and_hour(without_broadcast, sample_tables, plan_of):
-    plan = plan_of(Extraction.open(without_broadcast, sample_tables).vitals())
-    shuffle_keys = [re.sub(r"#\w+", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
-    assert shuffle_keys == ["stay_id, hour"] * 2
+def shuffle_keys(plan: str) -> list[str]:
+    return [re.sub(r"#\w+", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
+
+
+def test_with_a_large_cohort_events_shuffle_once_by_key_and_hour(without_broadcast, sample_tables, plan_of):
+    extraction = Extraction.open(without_broadcast, sample_tables)
+    assert shuffle_keys(plan_of(extraction.vitals())) == ["stay_id, hour"] * 2
+    assert shuffle_keys(plan_of(extraction.labs())) == ["subject_id, hadm_id, hour"] * 2 + ["stay_id, hour"]
 
 
 def test_with_a_small_cohort_cleaning_needs_no_shuffle(spark, sample_tables, plan_of):

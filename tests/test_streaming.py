@@ -142,6 +142,29 @@ def test_shock_alerts_equal_comparing_every_pair(spark, tmp_path):
     assert rows(read_current(spark, output)) == sorted((*key, len(low), min(low)) for key, low in matches.items())
 
 
+def test_a_running_stream_alerts_once_both_kinds_of_evidence_have_arrived(spark, tmp_path):
+    hospital = Hospital()
+    hospital.admit(1, "08:00", "20:00")
+    hospital.chart(1, "09:00", SYSTOLIC, 120)
+    hospital.lab(1, "10:00", LACTATE, 4)
+    hospital.chart(1, "11:00", SYSTOLIC, 80)
+    for table in (CHART, LAB):
+        (tmp_path / table).mkdir()
+    feeds = [read_feed(spark, f"{tmp_path}/{table}", table) for table in (CHART, LAB)]
+    extraction, output = Extraction.open(spark, hospital.write(tmp_path / "sources")), f"{tmp_path}/output"
+    query, alerts = maintain_shock_alerts(*feeds, extraction, output, every="100 milliseconds"), []
+    try:
+        for table, number in [(CHART, 0), (LAB, 0), (CHART, 1)]:
+            unfinished = tmp_path / table / "_arriving"
+            pq.write_table(arrow_table(COLUMN_TYPES[table], [hospital.tables[table][number]]), unfinished)
+            unfinished.rename(unfinished.with_name(f"{number}.parquet"))
+            query.processAllAvailable()
+            alerts.append(rows(read_current(spark, output)))
+    finally:
+        query.stop()
+    assert alerts == [[], [], [(0, 1, at("10:00"), 4, 1, 80)]]
+
+
 def test_each_hour_is_scored_once_by_the_stored_model(spark, tmp_path):
     LogisticModel(0.0, {Scale("hr", 80.0, 10.0): math.log(3)}).save(spark, f"{tmp_path}/model")
     schema, output = "stay_id bigint, hour timestamp_ntz, hr double", tmp_path / "output"

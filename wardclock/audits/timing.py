@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardclock.functions.clock import hours, minutes_between
 from wardclock.functions.numeric import differs
 from wardclock.operators.distributions import describe
-from wardclock.operators.medians import CELL, count_values, middle_value
+from wardclock.operators.medians import CELL, count_values, median_part
 from wardclock.operators.reshape import union_all
 from wardclock.plans.extraction import Extraction
 from wardclock.sources.tables import Location
@@ -78,11 +78,11 @@ def _final_and_known_medians(readings: DataFrame) -> DataFrame:
     on_time = F.count_if(F.col("storetime") < F.col("hour") + hours(1))
     return (
         count_values(readings.where("value IS NOT NULL"), CELL, on_time.alias("on_time"))
-        .withColumns({"final": middle_value(CELL), "known": middle_value(CELL, weight="on_time")})
+        .withColumns({"final": median_part(CELL), "known": median_part(CELL, weight="on_time")})
         .groupBy(*CELL)
         .agg(
-            F.avg("final").alias("final"),
-            F.avg("known").alias("known"),
+            F.sum("final").alias("final"),
+            F.sum("known").alias("known"),
             F.sum(F.col("valid_readings") - F.col("on_time")).alias("late_readings"),
         )
     )

@@ -1,8 +1,8 @@
 """Exact medians of the many small groups that readings form, such as one feature in one hour of a stay.
 
-Readings are first counted per distinct value, before any shuffle, which shrinks a dense device feed to the
-resolution of its instrument. The middle is then found in the sorted counts. No step keeps a list of values
-in memory, and the sort spills. For a few very large groups see ``wardclock.operators.distributions``.
+Each task first counts its readings per distinct value, which shrinks a dense device feed to the resolution of
+its instrument. The middle is then found in the sorted counts. No step keeps a list of values in memory, and the
+sort spills. For a few very large groups see ``wardclock.operators.distributions``.
 """
 
 import math
@@ -25,16 +25,17 @@ def count_values(readings: DataFrame, keys: Sequence[str], *more: Column) -> Dat
     return counts.repartition(*STAY_HOUR)
 
 
-def middle_value(keys: Sequence[str], weight: str = "valid_readings") -> Column:
-    """Over value counts: ``value`` in the one or two middle rows of a group, else null.
+def median_part(keys: Sequence[str], weight: str = "valid_readings") -> Column:
+    """Over value counts: what a row adds to its group's median, which is the sum of this column.
 
-    The group's median is the mean of this column.
+    That is its whole value if the middle lies among its readings, half if the middle is at their edge, else null.
     """
     ascending = Window.partitionBy(*keys).orderBy("value")
     through = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     size = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    own = F.col(weight)
-    return F.when((own > 0) & (F.abs(2 * through - own - size) <= own), F.col("value"))
+    own, value = F.col(weight), F.col("value")
+    off_centre = F.abs(2 * through - own - size)
+    return F.when(off_centre < own, value).when((off_centre == own) & (own > 0), value / 2)
 
 
 def hourly_medians(readings: DataFrame, *split_by: str) -> DataFrame:
@@ -45,12 +46,12 @@ def hourly_medians(readings: DataFrame, *split_by: str) -> DataFrame:
     keys = (*CELL, *split_by)
     return (
         count_values(readings, keys, F.count("*").alias("readings"))
-        .withColumn("middle", middle_value(keys))
+        .withColumn("part", median_part(keys))
         .groupBy(*keys)
         .agg(
             F.sum("readings").alias("readings"),
             F.sum("valid_readings").alias("valid_readings"),
-            F.avg("middle").alias("median_value"),
+            F.sum("part").alias("median_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
@@ -67,16 +68,17 @@ def approximate_hourly_medians(readings: DataFrame, rank_error: float = 0.002) -
     return valid.groupBy(*CELL).agg(F.count("*").alias("value_count"), estimate.alias("median_estimate"))
 
 
-def hourly_panel(readings: DataFrame, features: Sequence[str]) -> DataFrame:
+def hourly_panel(readings: DataFrame, features: Sequence[str], joined_on: Sequence[str] = ()) -> DataFrame:
     """One row per stay and hour with any reading, and one column with the median of each of ``features``.
 
-    Readings of other features still make their hour exist, but their values are never shuffled.
+    Readings of other features still make their hour exist, but their values are dropped early. ``joined_on`` names
+    columns of the stay by which a join may have partitioned the readings, so that counting needs no new shuffle.
     """
     if not features:
         return readings.select(*STAY_HOUR).distinct()
     keys = (*STAY_HOUR, "position")
     wanted = readings.withColumn("position", feature_position(features)).selectExpr(
-        *keys, "if(position IS NULL, NULL, value) AS value"
+        *keys, *joined_on, "if(position IS NULL, NULL, value) AS value"
     )
-    middles = count_values(wanted, keys).withColumn("middle", middle_value(keys))
-    return pivot_features(middles, features, "position", "middle")
+    parts = count_values(wanted, (*keys, *joined_on)).withColumn("part", median_part(keys))
+    return pivot_features(parts, features, "position", "part")

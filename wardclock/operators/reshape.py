@@ -37,8 +37,8 @@ def feature_position(features: Sequence[str]) -> Column:
 
 
 def pivot_features(long: DataFrame, features: Sequence[str], position: str, value: str) -> DataFrame:
-    """Long to wide per stay and hour: each feature gets the mean of the non-null values at its position."""
-    cells = (f"avg({value}) FILTER (WHERE {position} = {index}) AS `{name}`" for index, name in enumerate(features))
+    """Long to wide per stay and hour: each feature gets the sum of the values at its position, or null."""
+    cells = (f"sum({value}) FILTER (WHERE {position} = {index}) AS `{name}`" for index, name in enumerate(features))
     return long.groupBy(*STAY_HOUR).agg(*map(F.expr, cells))
 
 

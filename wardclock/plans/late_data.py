@@ -11,7 +11,7 @@ from wardclock.plans.versions import changed_columns, pair_versions
 from wardclock.sources.tables import conform
 from wardclock.storage.stages import materialize_stage
 from wardclock.storage.upserts import UpsertTable
-from wardclock.storage.workspace import checkpoint
+from wardclock.storage.workspace import set_aside
 
 
 class MaintainedDataset:
@@ -53,14 +53,16 @@ class MaintainedDataset:
         events = {name: self._events_through(name, batch) for name in (CHART, LAB)}
         fresh = self.extraction.restricted_to(touched, **events).dataset()
         stored = table.read().drop("merge_action").join(touched, "stay_id", "semi").selectExpr(*fresh.columns)
-        changes = checkpoint(pair_versions(stored, fresh).where("NOT old <=> new"))
         action = (
-            F.when(F.col("old").isNull(), "inserted")
+            F.when(F.col("new").isNull(), "deleted")
+            .when(F.col("old").isNull(), "inserted")
             .when(changed_columns(fresh.dtypes) != "", "updated")
             .otherwise("unchanged")
         )
-        upserts = changes.where("new IS NOT NULL").select("new.*", action.alias("merge_action"))
-        table.commit(batch, upserts, deletes=changes.where("new IS NULL"))
+        differing = pair_versions(stored, fresh).where("NOT old <=> new")
+        changes = set_aside(differing.select(*STAY_HOUR, "new", action.alias("merge_action")), "changes")
+        deleted = F.col("merge_action") == "deleted"
+        table.commit(batch, changes.where(~deleted).select("new.*", "merge_action"), deletes=changes.where(deleted))
         return True
 
     def read(self) -> DataFrame:
@@ -83,4 +85,4 @@ class MaintainedDataset:
         cohort = self.extraction.cohort
         by_lab = cohort.join(labevents.select(*ADMISSION).distinct(), list(ADMISSION), "semi").select("stay_id")
         stays = chartevents.select("stay_id").union(by_lab).distinct()
-        return checkpoint(cohort.join(stays, "stay_id", "semi"))
+        return set_aside(cohort.join(stays, "stay_id", "semi"), "touched-stays")

@@ -26,14 +26,14 @@ from wardclock.operators.labels import (
     onset_times,
     valid_onsets,
 )
-from wardclock.operators.measurements import clean_measurements, join_events_by_admission, join_events_by_stay
-from wardclock.operators.medians import hourly_panel
-from wardclock.operators.panel import (
-    align_panels,
-    choose_hours,
-    default_exposure,
-    fill_mean_pressure,
+from wardclock.operators.measurements import (
+    ADMISSION,
+    clean_measurements,
+    join_events_by_admission,
+    join_events_by_stay,
 )
+from wardclock.operators.medians import hourly_panel
+from wardclock.operators.panel import align_panels, choose_hours, default_exposure, fill_mean_pressure
 from wardclock.operators.reshape import STAY_HOUR
 from wardclock.settings import DEFAULT_SETTINGS, Settings
 from wardclock.sources.schemas import OUTCOME_COLUMNS, STAY_COLUMNS
@@ -106,7 +106,7 @@ def labs_hourly(
 ) -> DataFrame:
     """Hourly medians of all laboratory features, or of the given ``features``, from one scan."""
     columns = catalogue.features(LAB) if features is None else features
-    return hourly_panel(lab_readings(labevents, stays, catalogue), columns)
+    return hourly_panel(lab_readings(labevents, stays, catalogue), columns, joined_on=ADMISSION)
 
 
 def sepsis_onsets(sepsis3: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -136,7 +136,7 @@ def sepsis_dataset(
     if {"sbp", "dbp", "map"}.issubset(features):
         vitals = fill_mean_pressure(vitals)
     return (
-        align_panels(vitals=vitals, labs=labs, exposure=exposure)
+        align_panels(labs=labs, exposure=exposure, vitals=vitals)
         .join(attach_onsets(cohort, onsets), "stay_id")
         .transform(choose_hours)
         .select("*", "vitals.*", "labs.*", "exposure.*")
