@@ -9,6 +9,9 @@ from wardclock.storage import files
 
 SORT_KEYS = ("subject_id", "stay_id", "hour")
 
+# Spark pads file numbers to five digits, so with more files their names would no longer sort like their rows.
+_MAX_FILES = 100_000
+
 # Readers skip each page whose statistics rule out their filter, so pages are kept small. Stay ids and hours need not
 # follow the sort order, so they also get Bloom filters, by which whole row groups are skipped.
 _SELECTIVE_READS = {
@@ -21,7 +24,9 @@ _SELECTIVE_READS = {
 
 def sort_dataset(dataset: DataFrame, keys: Sequence[str] = SORT_KEYS) -> DataFrame:
     """Sort across all partitions. The ranges split on every key, so one patient may span several tasks."""
-    return dataset.orderBy(*keys)
+    if int(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_FILES:
+        return dataset.orderBy(*keys)
+    return dataset.repartitionByRange(_MAX_FILES, *keys).sortWithinPartitions(*keys)
 
 
 def publish_dataset(dataset: DataFrame, target: str, *, as_table: bool = False) -> DataFrame:
