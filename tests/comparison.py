@@ -41,7 +41,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Same columns, types and rows in any order; doubles may differ by floating-point noise."""
     with open_duckdb(folder) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.columns == expected.columns
+        assert [kind for _, kind in result.dtypes] == [SPARK_TYPES[str(kind)] for kind in expected.types]
         assert_same_rows(result.toArrow(), expected.to_arrow_table())
 
 

@@ -23,7 +23,7 @@ from wardclock.storage.workspace import checkpoint
 
 def onset_aligned_trajectories(spark: SparkSession, location: Location, reach_hours: int = 24) -> DataFrame:
     """Trace the mean and median of each feature over septic stays, from a day before onset to a day after."""
-    extraction = Extraction.open(spark, location)
+    extraction = Extraction.open(spark, location).septic_stays()
     around_onset = (
         extraction.dataset()
         .join(extraction.onsets(), "stay_id")

@@ -1,6 +1,6 @@
 """Accounts for the stays, hours, orders and onsets that do not reach the dataset."""
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +52,7 @@ def cohort_attrition(spark: SparkSession, location: Location) -> DataFrame:
 def funnel(stays: DataFrame, tests: dict[str, Column]) -> DataFrame:
     """One row per test, with the stays and patients that pass it and all before it. A null fails."""
     steps = list(tests)
-    survives = dict(zip(steps, accumulate(tests.values(), and_)))
+    survives = dict(zip(steps, accumulate(tests.values(), and_), strict=True))
     per_patient = stays.groupBy("subject_id").agg(*(F.count_if(survives[step]).alias(step) for step in steps))
     totals = per_patient.agg(
         *(total(step).alias(step) for step in steps),
@@ -67,7 +67,7 @@ def funnel(stays: DataFrame, tests: dict[str, Column]) -> DataFrame:
                 "patient_count": F.col(f"{step}_patients"),
                 "stays_dropped": F.col(previous) - F.col(step),
             }
-            for number, (previous, step) in enumerate(zip([steps[0], *steps], steps), start=1)
+            for number, (previous, step) in enumerate(pairwise([steps[0], *steps]), start=1)
         )
     )
 

@@ -109,7 +109,7 @@ def _write_from_tasks(lines: DataFrame, folder_uri: str) -> None:
     def write_partition(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         file_system, folder = FileSystem.from_uri(arrow_uri)
         file_system.create_dir(folder)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         for stay_id, stay_rows in groupby(rows, key=itemgetter(0)):
             unfinished = f"{folder}/.{stay_id}-{uuid.uuid4().hex}"
             with file_system.open_output_stream(unfinished, buffer_size=1 << 16) as stream:

@@ -44,7 +44,7 @@ class LogisticModel:
         # MLlib's objective halves the squared norm.
         learner = LogisticRegression(labelCol=label, regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=300)
         fitted = learner.fit(examples)
-        return cls(fitted.intercept, dict(zip(scales, fitted.coefficients.toArray().tolist())))
+        return cls(fitted.intercept, dict(zip(scales, fitted.coefficients.toArray().tolist(), strict=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
@@ -60,9 +60,12 @@ class LogisticModel:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per ``term``, with its ``centre``, ``spread`` and ``coefficient``."""
-        terms = [(scale.column, scale.centre, scale.spread, value) for scale, value in self.coefficients.items()]
-        rows = [dict(zip(_TERM_SCHEMA.names, term)) for term in [(INTERCEPT, None, None, self.intercept), *terms]]
-        return spark.createDataFrame(pa.Table.from_pylist(rows, _TERM_SCHEMA))
+        slopes = [
+            {"term": scale.column, "centre": scale.centre, "spread": scale.spread, "coefficient": value}
+            for scale, value in self.coefficients.items()
+        ]
+        terms = [{"term": INTERCEPT, "coefficient": self.intercept}, *slopes]
+        return spark.createDataFrame(pa.Table.from_pylist(terms, _TERM_SCHEMA))
 
     def contributions(self) -> dict[str, str]:
         """SQL for what each predictor adds to the log odds of an average row."""

@@ -60,7 +60,8 @@ def trial_participants(extraction: Extraction, grace_hours: int) -> DataFrame:
         .agg(F.min("first_hour").alias("treated_from"))
     )
     severity = (
-        extraction.dataset(SEVERITY)
+        extraction.septic_stays()
+        .dataset(SEVERITY)
         .join(timeline, "stay_id")
         .where(F.col("hour") < onset_hour)
         .groupBy("stay_id")
@@ -90,6 +91,7 @@ def estimate_effect(participants: DataFrame, confounders: Sequence[str]) -> Data
     is. Standard errors come from the influence function, summed per patient, with the models taken as given.
     """
     terms = _estimator_terms(checkpoint(participants), confounders)
+    # One row per estimator, and so safe to broadcast.
     totals = terms.groupBy("estimator").agg(
         *(F.count_if(F.col(f"{arm}.weight") > 0).alias(f"{arm}_stays") for arm in _ARMS),
         *(_arm_totals(arm).alias(f"{arm}_totals") for arm in _ARMS),
@@ -126,7 +128,7 @@ def _estimator_terms(participants: DataFrame, confounders: Sequence[str]) -> Dat
     )
     propensity = F.least(F.greatest(treatment_model.risk(), F.lit(_MIN_PROPENSITY)), F.lit(1 - _MIN_PROPENSITY))
     scored = participants.withColumns({"actual": F.col("treated_early").cast("double"), "propensity": propensity})
-    for arm, treated in zip(_ARMS, (1, 0)):
+    for arm, treated in (("early", 1), ("later", 0)):
         scored = scored.withColumn("treated_early", F.lit(treated)).withColumn(f"if_{arm}", outcome_model.risk())
 
     def estimator(name: str, weighted: bool, modelled: bool) -> dict[str, object]:

@@ -53,6 +53,10 @@ class Extraction:
         part.cohort = stays
         return part
 
+    def septic_stays(self) -> Extraction:
+        """The same extraction for only the stays with an accepted onset."""
+        return self.restricted_to(set_aside(self.cohort.join(self.onsets(), "stay_id", "semi"), "septic-stays"))
+
     def for_features(self, *features: str) -> Extraction:
         """An extraction that reads only the items of the named features."""
         return Extraction(self.sources, self.settings, self.catalogue.for_features(*features))
