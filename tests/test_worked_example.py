@@ -1,4 +1,4 @@
-"""Six stays whose dataset, checks and reports were worked out by hand."""
+"""Six made-up stays whose dataset, checks and reports were worked out by hand."""
 
 import pytest
 

@@ -66,10 +66,7 @@ def _place_labs(sources: Sources) -> DataFrame:
     """Every result, once, with whether its admission has any stay and whether one of them holds it."""
     labs, stays = sources.table(LAB), stay_bounds(sources.table("icustays"), *ADMISSION)
     draw = [*ADMISSION, "charttime"]
-    draws_in_stay = (
-        join_within(labs.select(*draw).distinct(), stays, ADMISSION)
-        .select(*draw, F.lit(True).alias("in_stay"))
-        .distinct()
-    )
+    placed_draws = join_within(labs.select(*draw).distinct(), stays, ADMISSION)
+    draws_in_stay = checkpoint(placed_draws.select(*draw, F.lit(True).alias("in_stay")).distinct())
     with_stays = checkpoint(stays.select(*ADMISSION, F.lit(True).alias("has_stay")).distinct())
-    return join_dimension(labs, with_stays, ADMISSION, "left").join(draws_in_stay, draw, "left")
+    return join_dimension(join_dimension(labs, with_stays, ADMISSION, "left"), draws_in_stay, draw, "left")
