@@ -73,10 +73,11 @@ def write_challenge_files(rows: DataFrame, target: str) -> str:
     which replaces an earlier export in one step: readers never see a mix of the two, or half of one.
     """
     spark, name = rows.sparkSession, f"files-{uuid.uuid4().hex}"
-    cells = F.transform(F.array(*FIELDS), plain_decimal)
-    lines = rows.select("stay_id", "iculos", F.array_join(cells, SEPARATOR, MISSING).alias("line"))
-    in_file_order = lines.repartition("stay_id").sortWithinPartitions("stay_id", "iculos")
-    _write_from_tasks(in_file_order.select("stay_id", "line"), files.as_uri(spark, f"{target}/{name}"))
+    line = F.array_join(F.transform(F.array(*FIELDS), plain_decimal), SEPARATOR, MISSING)
+    # The window also obliges Spark to hand each stay to a single task, in order, whatever plan produced the rows.
+    opens_file = F.row_number().over(Window.partitionBy("stay_id").orderBy("iculos")) == 1
+    lines = rows.withColumn("line", line).select("stay_id", F.concat_ws("\n", F.when(opens_file, HEADER), "line"))
+    _write_from_tasks(lines.toDF("stay_id", "line"), files.as_uri(spark, f"{target}/{name}"))
     files.write_text(spark, f"{target}/{name}/_SUCCESS", "")
     files.write_text(spark, f"{target}/{CURRENT_FILE}", name)
     return f"{target}/{name}"
@@ -113,7 +114,6 @@ def _write_from_tasks(lines: DataFrame, folder_uri: str) -> None:
         for stay_id, stay_rows in groupby(rows, key=itemgetter(0)):
             unfinished = f"{folder}/.{stay_id}-{uuid.uuid4().hex}"
             with file_system.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
-                stream.write(f"{HEADER}\n".encode())
                 stream.writelines(f"{line}\n".encode() for _, line in stay_rows)
             file_system.move(unfinished, f"{folder}/{stay_id}{SUFFIX}")
         return iter(())
