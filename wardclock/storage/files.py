@@ -18,6 +18,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that tasks can open with PyArrow, which knows Hadoop's s3a under the name s3."""
+    return as_uri(spark, path).replace("s3a://", "s3://", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, qualified = resolve(spark, path)
@@ -39,28 +44,39 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than a table, and is not replaced")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None if there is no such file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file, or None if there is no such file."""
     file_system, qualified = resolve(spark, path)
     if not file_system.exists(qualified):
         return None
     stream = file_system.open(qualified)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, qualified = resolve(spark, path)
     stream = file_system.create(qualified, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is no such file."""
+    content = read_bytes(spark, path)
+    return None if content is None else content.decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     file_system, qualified = resolve(spark, f"{folder}/{pattern}")
     return file_system.globStatus(qualified) or []

@@ -16,9 +16,9 @@ _RUN_FILE = "_RUN"
 _FINISHED_FILE = "_FINISHED"
 
 
-def store_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def store_table(frame: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> DataFrame:
     """Write ``frame`` as a Parquet table, by default only to an unused path, and read it back."""
-    frame.write.parquet(path, mode=mode)
+    frame.write.parquet(path, mode=mode, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

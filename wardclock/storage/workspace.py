@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardclock.storage import files
 from wardclock.storage.stages import store_table
 
 _SETTING = "spark.checkpoint.dir"
 
+# A local property, so that it holds for one thread and the threads that it starts, not for the whole session.
+_OPEN_WORK_FOLDER = "wardclock.workFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -23,8 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the innermost open ``work_folder``, or else in the shared folder."""
+    parent = spark.sparkContext.getLocalProperty(_OPEN_WORK_FOLDER) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_folder(spark: SparkSession) -> Iterator[str]:
+    """Keep all intermediate tables made inside the ``with`` block in one new folder, and remove it at the end.
+
+    Write or collect the results inside the block: DataFrames that read those tables do not outlive it.
+    """
+    context = spark.sparkContext
+    folder, outer = new_folder(spark, "work"), context.getLocalProperty(_OPEN_WORK_FOLDER)
+    context.setLocalProperty(_OPEN_WORK_FOLDER, folder)
+    try:
+        yield folder
+    finally:
+        context.setLocalProperty(_OPEN_WORK_FOLDER, outer)
+        file_system, made_here = files.resolve(spark, folder)
+        file_system.delete(made_here, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -35,9 +59,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def set_aside(frame: DataFrame, purpose: str) -> DataFrame:
+def set_aside(frame: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, this lets later plans read single columns and choose their joins by the true size.
     """
-    return store_table(frame, new_folder(frame.sparkSession, purpose))
+    return store_table(frame, new_folder(frame.sparkSession, purpose), compression=compression)
