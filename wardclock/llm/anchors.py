@@ -1,0 +1,69 @@
+"""Cuts text into overlapping passages such that equal windows always lie in passages with the same anchor.
+
+The anchor of a window is its minimizer (Roberts et al., 2004): the stretch of a third of its length whose hash is the
+smallest. It depends on the window's own bytes alone. Neighbouring windows mostly agree on it, and a passage is a run of
+windows that do. Every window lies in exactly one passage.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+MIN_WINDOW = 8
+
+_WORD = 8
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_POSITION_BITS = np.uint64((1 << 32) - 1)
+_WINDOWS_AT_ONCE = 1 << 15
+
+
+class Passages(NamedTuple):
+    """Per passage: the number of its text, its byte range, the bytes before its anchor, and the anchor's hash."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    leads: np.ndarray
+    anchors: np.ndarray
+
+
+def max_lead(window: int) -> int:
+    """The most bytes that a passage can have before its anchor, and also after it."""
+    return window - max(window // 3, _WORD)
+
+
+def cut_passages(data: np.ndarray, offsets: np.ndarray, window: int) -> Passages:
+    """The passages of the texts that lie end to end in ``data``. None crosses from one text into the next."""
+    count, choices = len(data) - window + 1, max_lead(window) + 1
+    if count <= 0:
+        return Passages(*[np.zeros(0, np.int64)] * 5)
+    words = np.ndarray(len(data) - _WORD + 1, "<u8", data, strides=(1,))
+    parts = [
+        _minimizer_runs(words[first : min(first + _WINDOWS_AT_ONCE, count) + choices - 1], choices) + first
+        for first in range(0, count, _WINDOWS_AT_ONCE)
+    ]
+    runs = np.concatenate(parts, axis=1)
+    first_windows, places = runs[:, np.diff(runs[1], prepend=-1) != 0]
+
+    rows = np.searchsorted(offsets, places, "right") - 1
+    starts = np.maximum(first_windows, offsets[rows])
+    ends = np.minimum(np.append(first_windows[1:], count) + window - 1, offsets[rows + 1])
+    rows, starts, ends, places = np.array([rows, starts, ends, places])[:, ends - starts >= window]
+
+    last_word, hashes = window - max_lead(window) - _WORD, np.zeros(len(places), np.uint64)
+    for skip in [*range(0, last_word, _WORD), last_word]:
+        hashes = (hashes ^ words[places + skip]) * _MIX
+        hashes ^= hashes >> np.uint64(29)
+    return Passages(rows, starts, ends, places - starts, hashes.view(np.int64))
+
+
+def _minimizer_runs(words: np.ndarray, choices: int) -> np.ndarray:
+    """Two rows: where the leftmost smallest of ``choices`` consecutive words changes, and where that word is."""
+    smallest = (words * _MIX) & ~_POSITION_BITS | np.arange(len(words), dtype=np.uint64)
+    reach = 1
+    while reach < choices:
+        step = min(reach, choices - reach)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        reach += step
+    changes = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
+    return np.array([changes, (smallest[changes] & _POSITION_BITS).astype(np.int64)])

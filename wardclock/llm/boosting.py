@@ -1,0 +1,145 @@
+"""Gradient-boosted trees with isotonic calibration, for a bounded sample of a few dense features.
+
+The trees use second-order gradients of the logistic loss over binned features (Chen and Guestrin, 2016). They are plain
+arrays, so the task that computes a document's features scores it in the same pass.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+_BINS = 64
+_RIDGE = 1.0
+_MIN_GAIN = 1.0
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """The size of the ensemble."""
+
+    trees: int = 60
+    depth: int = 3
+    learning_rate: float = 0.2
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A complete binary tree in heap order from index 1. A row goes right if its feature exceeds the threshold."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        nodes, row_numbers = np.ones(len(rows), np.int64), np.arange(len(rows))
+        for _ in range(len(self.leaves).bit_length() - 1):
+            nodes = 2 * nodes + (rows[row_numbers, self.features[nodes]] > self.thresholds[nodes])
+        return self.leaves[nodes - len(self.leaves)]
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Boosted trees that add up to log odds."""
+
+    prior: float
+    trees: tuple[Tree, ...]
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        return sum((tree.predict(rows) for tree in self.trees), np.full(len(rows), self.prior))
+
+
+@dataclass(frozen=True)
+class CalibratedClassifier:
+    """An ensemble, and the knots of a rising curve from its margins to probabilities."""
+
+    ensemble: Ensemble
+    knots: np.ndarray
+    rates: np.ndarray
+
+    def probabilities(self, rows: np.ndarray) -> np.ndarray:
+        return np.interp(self.ensemble.margins(rows), self.knots, self.rates)
+
+
+def fit_calibrated(
+    rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, boosting: Boosting = Boosting()
+) -> CalibratedClassifier:
+    """Fit on all rows, and calibrate on margins from ensembles that did not see the row's fold.
+
+    If all labels are the same, that label is every row's probability; without rows it is 0.
+    """
+    if len(np.unique(labels)) < 2:
+        return CalibratedClassifier(Ensemble(0.0, ()), np.zeros(1), np.array([labels.max(initial=0)], float))
+    unseen = np.zeros(len(rows))
+    for fold in np.unique(folds):
+        own = folds == fold
+        unseen[own] = fit_ensemble(rows[~own], labels[~own], boosting).margins(rows[own])
+    return CalibratedClassifier(fit_ensemble(rows, labels, boosting), *isotonic_fit(unseen, labels))
+
+
+def fit_ensemble(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Ensemble:
+    """Boost trees on 0/1 ``labels``, until there are enough or no split is worth making."""
+    prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+    cuts = np.array([_cut_points(column) for column in rows.T])
+    binned = np.array([np.searchsorted(points, column) for points, column in zip(cuts, rows.T, strict=True)])
+    margins, trees = np.full(len(rows), prior), []
+    for _ in range(boosting.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        tree = _fit_tree(binned, cuts, labels - chances, chances * (1 - chances), boosting)
+        if np.isinf(tree.thresholds).all():
+            break
+        margins += tree.predict(rows)
+        trees.append(tree)
+    return Ensemble(prior, tuple(trees))
+
+
+def isotonic_fit(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The knots and values of the closest rising fit of ``labels`` to ``scores``, by pooling adjacent violators."""
+    distinct, groups, sizes = np.unique(scores, return_inverse=True, return_counts=True)
+    pools: list[tuple[float, float, float, int]] = []
+    for score, total, size in zip(distinct, np.bincount(groups, labels), sizes, strict=True):
+        low = score
+        while pools and pools[-1][2] * size >= total * pools[-1][3]:
+            low, _, earlier_total, earlier_size = pools.pop()
+            total, size = total + earlier_total, size + earlier_size
+        pools.append((low, score, total, size))
+    knots = {edge: total / size for low, high, total, size in pools for edge in (low, high)}
+    return np.array(list(knots)), np.array(list(knots.values()))
+
+
+def _cut_points(column: np.ndarray) -> np.ndarray:
+    """Thresholds midway between distinct values, evenly spread over them and padded with infinity."""
+    distinct = np.unique(column)
+    middles = (distinct[1:] + distinct[:-1]) / 2
+    chosen = middles[np.linspace(0, len(middles) - 1, min(len(middles), _BINS - 1)).astype(int)]
+    return np.append(chosen, np.full(_BINS - len(chosen), np.inf))
+
+
+def _fit_tree(
+    binned: np.ndarray, cuts: np.ndarray, residuals: np.ndarray, weights: np.ndarray, boosting: Boosting
+) -> Tree:
+    size = 1 << boosting.depth
+    features, last_left_bins = np.zeros(size, np.int64), np.full(size, _BINS - 1)
+    nodes, row_numbers = np.ones(len(residuals), np.int64), np.arange(len(residuals))
+    for width in (1 << level for level in range(boosting.depth)):
+        gains = _split_gains(binned + (nodes - width) * _BINS, width, residuals, weights)
+        worthwhile = np.flatnonzero(gains.max(axis=1) > _MIN_GAIN)
+        features[width + worthwhile], last_left_bins[width + worthwhile] = divmod(gains[worthwhile].argmax(1), _BINS)
+        nodes = 2 * nodes + (binned[features[nodes], row_numbers] > last_left_bins[nodes])
+    steps = np.bincount(nodes - size, residuals, size) / (np.bincount(nodes - size, weights, size) + _RIDGE)
+    return Tree(features, cuts[features, last_left_bins], boosting.learning_rate * steps)
+
+
+def _split_gains(cells: np.ndarray, width: int, residuals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each of ``width`` nodes, how much a split after each bin of each feature lowers the loss."""
+
+    def running_sums(values: np.ndarray) -> np.ndarray:
+        histograms = [np.bincount(column, values, width * _BINS).reshape(width, _BINS) for column in cells]
+        return np.stack(histograms, axis=1).cumsum(axis=2)
+
+    def fit(residual: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return residual**2 / (weight + _RIDGE) / 2
+
+    left, left_weight = running_sums(residuals), running_sums(weights)
+    whole, whole_weight = left[:, :, -1:], left_weight[:, :, -1:]
+    gains = fit(left, left_weight) + fit(whole - left, whole_weight - left_weight) - fit(whole, whole_weight)
+    return gains.reshape(width, -1)

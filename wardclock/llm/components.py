@@ -1,0 +1,45 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+
+In each pass every node joins the node with the smallest hash among itself and its neighbours. That shrinks any graph,
+long chains included, by a constant factor in expectation, and never adds a link. Each pass is stored in the shared
+folder, so plans stay short and a lost executor costs at most one pass.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.storage.workspace import set_aside
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For ``links`` between the long values ``a`` and ``b``: each linked ``node``, and a ``leader`` for its component.
+
+    Links may repeat and have either direction. A link with a null or from a node to itself is ignored.
+    """
+    passes: list[DataFrame] = []
+    links = _stored_links(links)
+    while not links.isEmpty():
+        leaders = set_aside(_local_leaders(links, seed=len(passes)), "leaders")
+        passes.append(leaders)
+        for end in ("a", "b"):
+            links = links.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        links = _stored_links(links)
+
+    components = passes.pop() if passes else links.toDF("node", "leader")
+    for leaders in reversed(passes):
+        joined = leaders.join(components.toDF("leader", "final"), "leader", "left")
+        components = joined.select("node", F.coalesce("final", "leader").alias("leader"))
+    return components
+
+
+def _stored_links(links: DataFrame) -> DataFrame:
+    proper = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return set_aside(proper.distinct(), "links")
+
+
+def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
+    a_first = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
+    offers = links.select(
+        F.explode(F.array("a", "b")).alias("node"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("leader")
+    )
+    return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))

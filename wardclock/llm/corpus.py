@@ -1,0 +1,55 @@
+"""What all operators assume about a table of documents, and how they refer to its rows."""
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Wherever documents are ordered by id, one without an id takes this place.
+LAST_ID = 2**63 - 1
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<name>.parquet`` of a corpus folder."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def text_or_empty() -> Column:
+    """The ``text`` column, with null as the empty text."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def id_key() -> Column:
+    """The ``doc_id`` column as a sort and join key that is never null."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id_key")
+
+
+def text_key() -> Column:
+    """A 64-bit stand-in for the text, which tells apart rows that share an id or have none."""
+    return F.xxhash64(text_or_empty()).alias("text_key")
+
+
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and a ``text`` that is never null."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+
+
+def boxed(documents: DataFrame, *keys: Column) -> DataFrame:
+    """All columns in one struct ``row``, beside ``keys``, so that no name of the caller's can clash with ours."""
+    return documents.select(F.struct("*").alias("row"), *keys)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a loop over an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def positions(count: Column) -> Column:
+    """The array 1, 2, ..., ``count``, which is empty if ``count`` is not positive."""
+    return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))

@@ -1,0 +1,52 @@
+"""A bounded cache of per-word results that is looked up a whole array at a time."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+class WordMemo:
+    """Remembers what ``compute`` gave for recent words. Arrow arrays hold them in a fraction of a dict's memory."""
+
+    def __init__(
+        self, compute: Callable[[list[str]], pa.Array], result_type: pa.DataType, capacity: int = 1_500_000
+    ) -> None:
+        self._compute = compute
+        self._capacity = capacity
+        self._words = pa.array([], pa.string())
+        self._results = pa.array([], result_type)
+        self._last_used = np.zeros(0, np.int32)
+        self._clock = 0
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The result for each of ``words``. Only distinct words that are not remembered are computed."""
+        self._make_room()
+        self._clock += 1
+        coded = words.cast(pa.string()).dictionary_encode()
+        distinct = coded.dictionary
+        # Probing the small table of this call's words is cheaper than hashing all remembered words into a large one.
+        hits = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(hits >= 0)
+        self._last_used[known] = self._clock
+        slots = np.full(len(distinct), -1)
+        slots[hits[known]] = known
+
+        missing = np.flatnonzero(slots < 0)
+        if len(missing):
+            slots[missing] = len(self) + np.arange(len(missing))
+            new_words = distinct.take(missing)
+            self._results = pa.concat_arrays([self._results, self._compute(new_words.to_pylist())])
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._last_used = np.append(self._last_used, np.full(len(missing), self._clock, np.int32))
+        return self._results.take(slots).take(coded.indices)
+
+    def _make_room(self) -> None:
+        if len(self) > self._capacity:
+            recent = np.argsort(-self._last_used, kind="stable")[: self._capacity * 2 // 3]
+            self._words, self._results = self._words.take(recent), self._results.take(recent)
+            self._last_used = self._last_used[recent]

@@ -1,0 +1,118 @@
+"""Each operator applied, with its production settings, to the tables of a corpus folder.
+
+The results hold counts and digests in place of texts and ids, so that two runs are cheap to store and to compare.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.llm.corpus import read_table, tokenizer_file
+from wardclock.llm.decontamination import find_contamination
+from wardclock.llm.packing import pack_documents
+from wardclock.llm.pii import KINDS, find_personal_data
+from wardclock.llm.quality import LINE_RULES, assess_quality
+from wardclock.llm.repeats import remove_repeats
+from wardclock.llm.simhash import near_duplicate_groups
+from wardclock.llm.token_counts import count_tokens, sentencepiece_scores
+from wardclock.llm.token_files import read_token_files, write_token_files
+from wardclock.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from wardclock.storage.workspace import new_folder
+
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
+TOXICITY_THRESHOLD = 0.7
+SEQUENCE_TOKENS = 2048
+REPEAT_BYTES = 100
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies among the training sequences, with a checksum of its ids."""
+    return training_sequences(read_table(spark, folder, "documents")).drop("token_ids")
+
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The packed pieces with their ids and checksums. Each fills a sequence of its own, so its ``offset`` is 0."""
+    sequences = pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=1, max_length=SEQUENCE_TOKENS)
+    checksum, offset = F.crc32("token_ids").alias("ids_crc32"), F.lit(0).cast("long").alias("offset")
+    return sequences.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "token_ids")
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token files, and give each document's position and checksum as read back from them."""
+    target = new_folder(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), target, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    stored = read_token_files(spark, target)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it is among the third whose labels were held out."""
+    documents = read_table(spark, folder, "documents")
+    scored = score_toxicity(documents, fit_with_hold_out(documents, read_table(spark, folder, "labels")))
+    predicted = (F.col("toxicity") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def fit_with_hold_out(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The toxicity model, fitted without a fixed third of the labels so that they can measure it."""
+    return fit_toxicity_model(documents, labels.where(~_is_held_out()))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it holds an item of the benchmark, verbatim or with other values."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a digest of what remains."""
+    cut = remove_repeats(read_table(spark, folder, "documents"), REPEAT_BYTES)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens under a unigram model over the SentencePiece vocabulary."""
+    pieces = sentencepiece_scores(tokenizer_file("piece_bpe_32k.model"))
+    return count_tokens(read_table(spark, folder, "documents"), pieces).select("doc_id", "n_tokens")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality statistics, the lines that each rule removes, and whether it is kept."""
+    fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    fields += [*(f"n_{rule}_lines" for rule in LINE_RULES), "lost_share"]
+    return assess_quality(read_table(spark, folder, "documents")).select("doc_id", *(f"quality.{f}" for f in fields))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's undisguised identifiers, counted by kind and as a digest, and the list of all its spans."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    spans = found.select("doc_id", "pii_spans", F.filter("pii_spans", lambda span: ~span["disguised"]).alias("plain"))
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return spans.select(
+        "doc_id",
+        *map(count_of, KINDS),
+        F.sha2(listed("plain"), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+        (F.size("pii_spans") - F.size("plain")).cast("long").alias("n_disguised"),
+    )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

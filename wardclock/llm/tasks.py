@@ -1,0 +1,54 @@
+"""Runs this package's Python functions in Spark tasks, on Arrow data of bounded size."""
+
+import io
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardclock.llm.arrays import text_slices
+from wardclock.llm.corpus import text_or_empty
+from wardclock.storage import files
+from wardclock.storage.workspace import shared_folder
+
+Batches = Iterator[pa.RecordBatch]
+
+_PACKAGE = Path(__file__).parents[1]
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make wardclock importable on the executors, unless it was submitted as an archive already."""
+    context = spark.sparkContext
+    if context in _supplied or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
+    path = f"{shared_folder(spark)}/wardclock-{context.applicationId}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.as_uri(spark, path))
+    _supplied.add(context)
+
+
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function of this package."""
+    ship_package(frame.sparkSession)
+    return frame.mapInArrow(function, schema)
+
+
+def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """The column that ``function`` computes from slices of the ``text`` column, in which null is the empty text."""
+    ship_package(spark)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+
+    # The result is deterministic. Saying otherwise keeps the optimizer from computing it again for a filter.
+    return F.arrow_udf(apply, result_type).asNondeterministic()(text_or_empty())

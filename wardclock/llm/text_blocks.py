@@ -1,0 +1,91 @@
+"""A corpus as a table of compressed blocks of documents, for work that must come back to exact byte positions.
+
+A byte's address is its ``block`` and its place: the number of its document in the block, shifted by ``ROW_SHIFT``, plus
+its offset in that document. Addresses need no unique ids, and they survive a lost executor because the table is stored.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardclock.llm.arrays import binary_runs, flat_bytes, offsets_of, text_slices
+from wardclock.llm.corpus import ids_and_texts
+from wardclock.llm.tasks import Batches, map_batches
+from wardclock.storage.workspace import set_aside
+
+ROW_SHIFT = 32
+
+_BLOCK_BYTES = 1 << 20
+_CUT_TEXTS = "doc_id long, n_bytes long, removed array<struct<start:long, end:long>>, kept binary"
+
+
+def store_blocks(documents: DataFrame) -> DataFrame:
+    """The stored table of ``block`` numbers, which follow the input order, ``n_bytes`` of text and ``content``."""
+    blocks = map_batches(ids_and_texts(documents), _close_blocks, "block long, n_bytes long, content binary")
+    return set_aside(blocks, "text-blocks", compression="none")
+
+
+def with_content(blocks: DataFrame, per_block: DataFrame, how: str) -> DataFrame:
+    """Join ``blocks`` with a table that has at most one row for each. All such joins of a query share one shuffle."""
+    # An inner join would add this filter by itself, and then differ from an outer one.
+    return blocks.where("block IS NOT NULL").select("block", "content").join(per_block.hint("merge"), "block", how)
+
+
+def open_blocks(batches: Batches, *lists: str) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray]]]:
+    """For each row: the block's number, its ``doc_id`` and ``text`` columns, and the row's named ``lists``."""
+    for batch in batches:
+        for row, block in enumerate(batch["block"].to_pylist()):
+            content = batch["content"][row].as_buffer()
+            texts = pa.ipc.open_stream(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+            yield block, texts, [batch[name][row : row + 1].flatten().to_numpy() for name in lists]
+
+
+def cut_out(blocks: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each document without the places from ``starts`` to before ``ends``, which ``cuts`` lists by ``block``."""
+    gathered = cuts.groupBy("block").agg(F.collect_list(F.struct("starts", "ends")).alias("cuts"))
+    per_block = gathered.select("block", F.flatten("cuts.starts").alias("starts"), F.flatten("cuts.ends").alias("ends"))
+    return map_batches(with_content(blocks, per_block, "left"), _cut_blocks, _CUT_TEXTS)
+
+
+def _close_blocks(batches: Batches) -> Batches:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"], _BLOCK_BYTES))
+    for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, part.schema, options=options) as writer:
+            writer.write_batch(part)
+        n_bytes = len(flat_bytes(part["text"])[0])
+        yield pa.record_batch({"block": [number], "n_bytes": [n_bytes], "content": [content.getvalue().to_pybytes()]})
+
+
+def _cut_blocks(batches: Batches) -> Batches:
+    for _, texts, (starts, ends) in open_blocks(batches, "starts", "ends"):
+        data, offsets = flat_bytes(texts["text"])
+        starts, ends = _merge_ranges(starts, ends)
+        rows = starts >> ROW_SHIFT
+        starts, ends = starts - (rows << ROW_SHIFT), ends - (rows << ROW_SHIFT)
+        first_cuts = np.searchsorted(rows, np.arange(len(offsets)))
+        removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+
+        edges = np.column_stack([starts, ends]) + offsets[rows, None]
+        stretches = np.diff(edges.ravel(), prepend=0, append=len(data))
+        kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+        yield pa.record_batch(
+            {
+                "doc_id": texts["doc_id"],
+                "n_bytes": np.diff(offsets),
+                "removed": pa.ListArray.from_arrays(pa.array(first_cuts, pa.int32()), removed),
+                "kept": binary_runs(kept, offsets - offsets_of(ends - starts)[first_cuts]),
+            }
+        )
+
+
+def _merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal ranges, in order, that overlapping and touching ranges form."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    is_gap = starts[1:] > ends[:-1]
+    return np.append(starts[:1], starts[1:][is_gap]), np.append(ends[:-1][is_gap], ends[-1:])

@@ -1,0 +1,116 @@
+"""The dense features from which toxicity is scored. Each distinct word of a slice of texts is examined once."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from wardclock.llm.arrays import run_sums
+
+# English starter lexicons. Words of other languages and communities are learned from labels.
+LEXICONS = {
+    "insult": """
+        idiot idiots idiotic stupid dumb moron morons imbecile cretin fool fools loser losers pathetic worthless
+        useless disgusting ugly scum trash garbage filth vermin clown jerk creep freak liar coward
+    """.split(),
+    "profanity": "fuck fucking fucker shit bullshit crap damn ass asshole bastard bitch dick prick piss".split(),
+    "threat": "kill murder stab shoot strangle punch hurt destroy hate".split(),
+}
+SECOND_PERSON = "you your yours yourself you're u ur du dich dir dein deine tu toi vous tú usted eres".split()
+
+# Signs that are typed in place of letters.
+_STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+_EDGE_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”…"
+_OBFUSCATED = r"\pL[0-9@$!*#]+\pL|\pL[._-]\pL[._-]\pL"
+_STEM_LENGTHS = (4, 5, 6)
+_NEAR_WORDS = 5
+
+FEATURES = (
+    *(f"{name}_density" for name in LEXICONS),
+    "learned_density",
+    "abuse_density",
+    "second_person_density",
+    "directed_abuse_density",
+    "capital_word_rate",
+    "exclamation_rate",
+    "punctuation_rate",
+    "obfuscation_rate",
+    "abuse_count",
+    "second_person_proximity",
+)
+
+
+class Words:
+    """The words of some texts: ``spellings`` are the distinct ones, and ``codes`` index them in reading order."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
+        coded = split.values.cast(pa.string()).dictionary_encode()
+        self.offsets = split.offsets.to_numpy()
+        self.codes = coded.indices.to_numpy()
+        self.spellings = coded.dictionary
+        self.bare = pc.utf8_trim(self.spellings, _EDGE_MARKS)
+        self.obfuscated = pc.match_substring_regex(self.bare, _OBFUSCATED)
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text that holds the word at each of ``places``."""
+        return np.searchsorted(self.offsets, places, "right") - 1
+
+    def plain_forms(self) -> pa.Array:
+        """Each spelling in lower case, without marks around it, and with "1d10t" or "i.d.i.o.t" read as "idiot"."""
+        forms = pc.utf8_lower(self.bare)
+        restored = pc.replace_substring_regex(forms.filter(self.obfuscated), "[._-]", "")
+        for sign, letter in _STAND_INS.items():
+            restored = pc.replace_substring(restored, sign, letter)
+        return pc.replace_with_mask(forms, self.obfuscated, restored)
+
+
+def terms_of(forms: pa.Array) -> list[pa.Array]:
+    """The lexicon entries that would match each word: its stems, and the whole word followed by a space."""
+    closed = pc.binary_join_element_wise(forms, "", " ")
+    return [*(pc.utf8_slice_codeunits(closed, 0, length) for length in _STEM_LENGTHS), closed]
+
+
+def dense_features(texts: pa.Array, learned_terms: Sequence[str]) -> np.ndarray:
+    """A row of ``FEATURES`` for each text. Densities and rates are per word; an empty text has all zeros."""
+    words = Words(texts)
+    forms = words.plain_forms()
+
+    def among(values: pa.Array, entries: Sequence[str]) -> np.ndarray:
+        return np.asarray(pc.is_in(values, pa.array(entries, pa.string())))
+
+    def per_text(by_spelling: np.ndarray | pa.Array) -> np.ndarray:
+        return run_sums(np.asarray(by_spelling).take(words.codes), words.offsets)
+
+    listed = [among(forms, lexicon) for lexicon in LEXICONS.values()]
+    listed.append(np.any([among(terms, learned_terms) for terms in terms_of(forms)], axis=0))
+    abusive, addressing = np.any(listed, axis=0), among(forms, SECOND_PERSON)
+    directed, proximity = _directed_abuse(words, abusive, addressing)
+    letters, abuse_count = np.asarray(pc.utf8_length(words.bare)), per_text(abusive)
+    counts = [
+        *map(per_text, listed),
+        abuse_count,
+        per_text(addressing),
+        directed,
+        per_text(np.asarray(pc.utf8_is_upper(words.bare)) & (letters > 1)),
+        per_text(pc.count_substring(words.spellings, "!")),
+        per_text(np.asarray(pc.utf8_length(words.spellings)) - letters),
+        per_text(words.obfuscated),
+    ]
+    return np.column_stack([*(np.array(counts) / np.maximum(np.diff(words.offsets), 1)), abuse_count, proximity])
+
+
+def _directed_abuse(words: Words, abusive: np.ndarray, addressing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the abusive words near a second-person word, and one over the least distance between two such."""
+    hits, pronouns = np.flatnonzero(abusive.take(words.codes)), np.flatnonzero(addressing.take(words.codes))
+    owners, count = words.owners(hits), len(words.offsets) - 1
+    fenced = np.concatenate([[-1], pronouns, [len(words.codes)]])
+    after = np.searchsorted(fenced, hits)
+    distances = np.minimum(
+        np.where(fenced[after - 1] >= words.offsets[owners], hits - fenced[after - 1], np.inf),
+        np.where(fenced[after] < words.offsets[owners + 1], fenced[after] - hits, np.inf),
+    )
+    proximity = np.zeros(count)
+    np.maximum.at(proximity, owners, 1 / np.maximum(distances, 1))
+    return np.bincount(owners[distances <= _NEAR_WORDS], minlength=count), proximity

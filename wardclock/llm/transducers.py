@@ -1,0 +1,129 @@
+"""Rewrites that undo the usual disguises of identifiers, and remember where each character came from."""
+
+import re
+import unicodedata
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+
+# The characters from a start to before an end, and what replaces them.
+Edit = tuple[int, int, str]
+
+# Cyrillic and Greek letters and ideographic stops, above the ASCII characters that they pass for.
+_LOOKALIKES = str.maketrans(
+    "аеіјорсѕухһԁ" "АВСЕНІЈКМОРЅТХУ" "αικνορυ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "。｡−",
+    "aeijopcsyxhd" "ABCEHIJKMOPSTXY" "aikvopu" "ABEZHIKMNOPTYX" "..-",
+)
+# The digits from zero to nine in English, German, French and Spanish.
+_DIGIT_NAMES = (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+
+_UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe0f\ufeff]+")
+
+_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
+_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
+_NUMBER = re.compile(rf"\b(plus ?)?(?:[0-9]++|{_NAME})(?:(?:{_DOT}|[ ().,-]{{1,3}}+)(?:[0-9]++|{_NAME}))*+", re.I)
+_SPELLED_DIGIT = re.compile(rf"\b({_NAME})(?:(?:,? |-)(?={_NAME}))?", re.I)
+_SEPARATOR = re.compile(
+    rf"(?P<dot>{_DOT})|(?P<at> ?[\[({{<] ?(?:at|@) ?[\])}}>] ?| @ )| at (?=[a-z0-9-]++(?:(?P<spelled>{_DOT})|\.[a-z]))",
+    re.I,
+)
+_MAILBOX_END = re.compile(r"[a-z](?:[._][a-z0-9]+|[0-9]+)\Z", re.I)
+_MAX_MAILBOX = 64
+
+
+class Normalised:
+    """A text after a chain of rewrites, which can map any of its spans back to the source."""
+
+    def __init__(self, source: str) -> None:
+        self._maps: list[tuple[list[int], list[Edit]]] = []
+        self.text = source
+        if _UNUSUAL.search(source):
+            self.text = source.translate(_HOMOGLYPHS)
+            self._rewrite(invisible_characters(self.text))
+        self._rewrite(spelled_digits(self.text))
+        self._rewrite(spelled_separators(self.text))
+
+    def source_span(self, start: int, end: int) -> tuple[int, int]:
+        """The source characters that became ``text[start:end]``, which must not be empty."""
+        for places, edits in reversed(self._maps):
+            start, end = _origin(places, edits, start)[0], _origin(places, edits, end - 1)[1]
+        return start, end
+
+    def _rewrite(self, found: Iterable[Edit]) -> None:
+        edits = list(found)
+        if not edits:
+            return
+        pieces, places, copied_to, shift = [], [], 0, 0
+        for start, end, replacement in edits:
+            pieces += [self.text[copied_to:start], replacement]
+            places.append(start + shift)
+            copied_to, shift = end, shift + len(replacement) - (end - start)
+        self.text = "".join(pieces) + self.text[copied_to:]
+        self._maps.append((places, edits))
+
+
+def invisible_characters(text: str) -> Iterator[Edit]:
+    """Drop zero-width characters, soft hyphens and direction marks."""
+    return ((*match.span(), "") for match in _INVISIBLE.finditer(text))
+
+
+def spelled_digits(text: str) -> Iterator[Edit]:
+    """Write "plus four four 20 seven" as "+44 20 7". A single name at either end of a number is an ordinary word."""
+    for number in _NUMBER.finditer(text):
+        names = list(_SPELLED_DIGIT.finditer(text, *number.span()))
+        if number[1]:
+            yield *number.span(1), "+"
+        if len(names) == 1 and (names[0].start() == number.start() or names[0].end() == number.end()):
+            continue
+        for name in names:
+            if digit := _DIGITS.get(name[1].casefold()):
+                yield *name.span(), digit
+
+
+def spelled_separators(text: str) -> Iterator[Edit]:
+    """Write "ann [at] example dot org" as "ann@example.org".
+
+    A bare "at" is too common to trust, as in "find us at example.org". It counts only before a spelled dot, in capitals
+    amid lower case, or after something that looks like a mailbox.
+    """
+    for match in _SEPARATOR.finditer(text):
+        start, end = match.span()
+        before = text[max(start - _MAX_MAILBOX, 0) : start]
+        stands_out = match[0] == " AT " and before[-1:].islower()
+        if match["dot"]:
+            yield start, end, "."
+        elif match["at"] or match["spelled"] or stands_out or _MAILBOX_END.search(before):
+            yield start, end, "@"
+
+
+def _origin(places: list[int], edits: list[Edit], position: int) -> tuple[int, int]:
+    """The span that one rewrite turned into the character at ``position``; ``places`` is where its edits landed."""
+    index = bisect_right(places, position) - 1
+    if index < 0:
+        return position, position + 1
+    start, end, replacement = edits[index]
+    beyond = position - places[index] - len(replacement)
+    return (start, end) if beyond < 0 else (end + beyond, end + beyond + 1)
+
+
+class _Homoglyphs(dict):
+    """A translation table from each character to the single ASCII character that it resembles, filled as needed."""
+
+    def __missing__(self, code: int) -> int:
+        character = chr(code)
+        plain = unicodedata.normalize("NFKC", character)
+        if character.isdecimal():
+            plain = str(int(character))
+        elif unicodedata.category(character) == "Pd":
+            plain = "-"
+        self[code] = ord(plain) if len(plain) == 1 and plain.isascii() else code
+        return self[code]
+
+
+_HOMOGLYPHS = _Homoglyphs(_LOOKALIKES)

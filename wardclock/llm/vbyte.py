@@ -1,0 +1,38 @@
+"""Stream VByte (Lemire, Kurz and Rupp, 2018): byte-aligned variable-length integers with separate control bytes.
+
+An unsigned 32-bit value takes its one to four significant bytes, lowest first, in the data stream. Each control byte
+holds the sizes less one of four values, the first value's in its lowest two bits.
+"""
+
+import numpy as np
+
+_SHIFTS = np.arange(0, 8, 2)
+
+# For each control byte, which of the sixteen bytes of its four values are in the data stream.
+_STORED_BYTES = (np.arange(4) <= (np.arange(256)[:, None] >> _SHIFTS & 3)[:, :, None]).reshape(256, 16)
+
+
+def control_size(count: int) -> int:
+    """The number of control bytes for ``count`` values."""
+    return (count + 3) // 4
+
+
+def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The control bytes and the data bytes of unsigned 32-bit ``values``."""
+    values = np.ascontiguousarray(values, "<u4")
+    codes = np.zeros(4 * control_size(len(values)), np.uint8)
+    for bits in (8, 16, 24):
+        codes[: len(values)] += values >= 1 << bits
+    control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    return control, values.view(np.uint8).take(_stored_positions(control, len(values)))
+
+
+def decode(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` values that ``encode`` turned into ``control`` and ``data``."""
+    widened = np.zeros(4 * count, np.uint8)
+    widened[_stored_positions(control, count)] = data
+    return widened.view("<u4")
+
+
+def _stored_positions(control: np.ndarray, count: int) -> np.ndarray:
+    return np.flatnonzero(_STORED_BYTES.take(control, axis=0).ravel()[: 4 * count])
