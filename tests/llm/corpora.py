@@ -1,5 +1,6 @@
 """Builds small corpora. Every text in them is made up for the tests."""
 
+import os
 import random
 
 import pyarrow as pa
@@ -11,8 +12,8 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own results and intermediate columns.
 CLASHING_NAMES = """
-    row id_key text_key fingerprint keeper hash start length block shard offset item_id quality toxicity n_tokens
-    pii_spans toxic example count
+    row text_key fingerprint keeper hash start length block shard offset item_id quality toxicity n_tokens
+    pii_spans toxic example count id_rank text_hash words lines codes hits features prediction fold size tokens values
 """.split()
 
 
@@ -51,6 +52,10 @@ def cluttered(documents: DataFrame) -> DataFrame:
     return documents.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def stored_documents(folder: str) -> list[Document]:
     table = pq.read_table(f"{folder}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True))

@@ -4,6 +4,7 @@ import random
 import re
 from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.hospitals import frame, rows
@@ -16,6 +17,7 @@ from wardclock.llm.chat import (
     conversation_digests,
     escape,
     format_conversations,
+    formatted_conversations,
     text_parts,
     unescape,
 )
@@ -100,9 +102,16 @@ def test_odd_conversations_are_read_back_exactly_across_segments(spark):
         loss = "".join(text for *_, role, text in own if role == "assistant")
         expected.append((conv_id, len(own), digest(whole), len(loss), digest(loss)))
     segments = format_conversations(cluttered(text_messages(spark, turns)), turns_per_segment=4)
-    assert segments.where("conv_id = 1").count() == 5
+    assert segments.where(F.col("conv_id") == 1).count() == 5
     assert [row[:5] for row in rows(conversation_digests(segments))] == in_order(expected)
 
 
+def test_the_loss_mask_of_the_sample_conversations_covers_what_the_assistant_said(spark, sample_tables):
+    turns = pd.read_parquet(f"{sample_tables}/conversations.parquet").sort_values("turn")
+    said = turns.text.where(turns.role == "assistant").fillna("").groupby(turns.conv_id).agg("".join)
+    digests = conversation_digests(formatted_conversations(spark, sample_tables))
+    assert dict(digests.select("conv_id", "loss_sha256").collect()) == said.map(digest).to_dict()
+
+
 def test_no_conversations(spark):
     assert conversation_digests(format_conversations(text_messages(spark, []))).collect() == []

@@ -6,8 +6,7 @@ import pandas as pd
 
 from tests.hospitals import frame, rows
 from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, prose, stored_documents
-from wardclock.llm.decontamination import drop_contaminated, find_contamination
-from wardclock.llm.queries import benchmark_leaks
+from wardclock.llm.decontamination import benchmark_leaks, drop_contaminated, find_contamination, with_templates
 
 QUESTION = (
     "{0} walks {2} {3} to school with {1}. On the way home {4} walks the same road but {5} takes the bus."
@@ -22,6 +21,14 @@ def benchmark(spark, items=ITEMS):
     return frame(spark, "item_id bigint, text string", items)
 
 
+def test_a_template_has_typed_placeholders_and_a_hash_per_window(spark):
+    texts = corpus(spark, [(1, "The boy Omar pays $3.50 for two kg."), (2, "the BOY Li pays € 4 for 9 lbs"), (3, "Hi")])
+    first, second, short = with_templates(texts, window=5).orderBy("doc_id").collect()
+    assert " ".join(first.template) == "the boy <name> pays <unit> <number> for <number> <unit>"
+    assert first.hashes == second.hashes and len(set(first.hashes)) == 5
+    assert short.hashes == []
+
+
 def test_copies_are_caught_if_their_slots_are_consistent(either_session):
     texts = {
         "verbatim": ITEM,

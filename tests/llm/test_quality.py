@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.hospitals import rows
 from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, plan_of, prose, stored_documents
-from wardclock.llm.quality import assess_quality, failed_rule, keep_quality_text
-from wardclock.llm.queries import quality_verdicts
+from wardclock.llm.quality import assess_quality, failed_rule, keep_quality_text, quality_verdicts
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")

@@ -12,9 +12,7 @@ from hypothesis import strategies as st
 
 from tests.hospitals import rows
 from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, prose, stored_documents
-from wardclock.llm.interval_tree import DIVERSE, left_diverse_intervals
-from wardclock.llm.queries import repeated_bytes
-from wardclock.llm.repeats import remove_repeats, repeat_groups
+from wardclock.llm.repeats import DIVERSE, left_diverse_intervals, remove_repeats, repeat_groups, repeated_bytes
 
 
 def plain_removal(documents, window):
@@ -34,7 +32,8 @@ def plain_removal(documents, window):
 def tangled_documents(seed, window):
     """Texts patched together from cuts of a few strings, with periodic stretches and zero bytes."""
     chance = random.Random(seed)
-    sources = ["".join(chance.choices("ab\0é", k=4 * window)) for _ in range(4)] + ["ab" * 2 * window, "\0" * 4 * window]
+    sources = ["".join(chance.choices("ab\0é", k=4 * window)) for _ in range(4)]
+    sources += ["ab" * 2 * window, "\0" * 4 * window]
 
     def cut():
         start = chance.randrange(2 * window)

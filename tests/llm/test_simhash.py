@@ -9,9 +9,14 @@ from xxhash import xxh64_intdigest
 
 from tests.hospitals import frame, rows
 from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, prose, stored_documents
-from wardclock.llm.components import connected_components
-from wardclock.llm.queries import simhash_components
-from wardclock.llm.simhash import close_links, drop_near_duplicates, fingerprint, near_duplicate_groups
+from wardclock.llm.simhash import (
+    close_links,
+    connected_components,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicate_groups,
+    simhash_components,
+)
 
 
 def plain_fingerprint(text):

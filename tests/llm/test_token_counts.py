@@ -6,10 +6,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from tests.hospitals import rows
-from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, plan_of, stored_documents
-from wardclock.llm.corpus import tokenizer_file
-from wardclock.llm.queries import unigram_token_counts
-from wardclock.llm.token_counts import WORD_START, ForwardTrie, count_tokens, sentencepiece_scores
+from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, plan_of, stored_documents, tokenizer_file
+from wardclock.llm.token_counts import WORD_START, ForwardTrie, count_tokens, sentencepiece_scores, unigram_token_counts
 
 MODEL = "piece_bpe_32k.model"
 
@@ -52,7 +50,8 @@ def test_a_shared_prefix_is_scored_once():
 
 
 def test_the_sample_corpus_equals_a_unigram_tokenizer_and_is_close_to_the_models_own_merges(spark, sample_tables):
-    documents, counts = stored_documents(sample_tables), rows(unigram_token_counts(spark, sample_tables))
+    documents = stored_documents(sample_tables)
+    counts = rows(unigram_token_counts(spark, sample_tables).drop("n_bytes"))
     assert counts == sorted(library_counts(documents, sentencepiece_scores(tokenizer_file(MODEL))))
     merged = SentencePieceProcessor(model_file=tokenizer_file(MODEL)).encode([text for _, text in documents])
     assert 0.95 < sum(count for _, count in counts) / sum(map(len, merged)) < 1.05

@@ -1,29 +1,39 @@
-"""Toxicity features, trees and calibration, and held-out accuracy. The insults are made up for the tests."""
+"""Toxicity features, calibration and held-out accuracy. The insults are made up for the tests."""
 
+import random
+import re
 import zlib
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.hospitals import frame, rows
-from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, prose
-from wardclock.llm.boosting import fit_calibrated, isotonic_fit
-from wardclock.llm.corpus import read_table
-from wardclock.llm.queries import fit_with_hold_out, toxicity_scores
-from wardclock.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from wardclock.llm.toxicity_features import FEATURES, dense_features
+from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, plan_of, prose
+from wardclock.llm.toxicity import (
+    FEATURES,
+    drop_toxic,
+    fit_toxicity_model,
+    is_held_out,
+    score_toxicity,
+    toxicity_scores,
+    with_features,
+)
 
 
 def labels(spark, pairs):
     return frame(spark, "doc_id bigint, toxic int", pairs)
 
 
-def test_features_of_worked_examples():
+@pytest.fixture(scope="module")
+def sample_scores(spark, sample_tables):
+    return toxicity_scores(spark, sample_tables)
+
+
+def test_features_of_worked_examples(spark):
     texts = ["You are an ID10T!! Truly.", "idiot", "you", "", "grobnak grobnit s.t.u.p.i.d grob"]
-    shouted, lone, _, empty, learned = pd.DataFrame(dense_features(pa.array(texts), ["grobn"]), columns=FEATURES).iloc
+    features = with_features(corpus(spark, list(enumerate(texts))), ["grobn"]).orderBy("doc_id").select(*FEATURES)
+    shouted, lone, _, empty, learned = features.toPandas().iloc
     assert dict(shouted[shouted > 0]) == pytest.approx(
         {
             "insult_density": 0.2,
@@ -43,22 +53,9 @@ def test_features_of_worked_examples():
     assert (learned.learned_density, learned.insult_density, learned.abuse_count) == (0.5, 0.25, 3)
 
 
-def test_isotonic_fit_pools_violators_and_ties():
-    knots, rates = isotonic_fit(np.array([1, 2, 3, 4, 5, 5, 6]), np.array([0, 1, 0, 0, 1, 0, 1]))
-    assert np.interp(range(8), knots, rates) == pytest.approx([0, 0, 1 / 3, 1 / 3, 1 / 3, 0.5, 1, 1])
-
-
-def test_trees_learn_an_interaction_and_give_calibrated_probabilities():
-    chance = np.random.default_rng(0)
-    points = chance.random((12_000, 3))
-    truth = np.where((points[:, 0] > 0.4) & (points[:, 1] > 0.5), 0.9, 0.3 * points[:, 2])
-    outcomes = (chance.random(len(points)) < truth).astype(int)
-    classifier = fit_calibrated(points[:8000], outcomes[:8000], np.arange(8000) % 3)
-    assert np.abs(classifier.probabilities(points[8000:]) - truth[8000:]).mean() < 0.035
-
-
-def test_held_out_documents_of_the_sample_corpus(spark, sample_tables):
-    scores = toxicity_scores(spark, sample_tables).toPandas()
+def test_held_out_documents_of_the_sample_corpus(sample_scores, sample_tables):
+    assert not re.search("Python|Exchange", plan_of(sample_scores))
+    scores = sample_scores.toPandas()
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in scores.doc_id]
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.7)).all()
     held_out = scores[scores.held_out].merge(pd.read_parquet(f"{sample_tables}/labels.parquet"))
@@ -66,12 +63,26 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_tables):
     assert held_out[held_out.toxic == 0].predicted.mean() <= 0.01
 
 
-def test_held_out_labels_and_row_order_do_not_reach_the_model(spark, sample_tables):
-    documents, known = read_table(spark, sample_tables, "documents"), read_table(spark, sample_tables, "labels")
-    spoiled = known.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)"))
-    first, second = fit_with_hold_out(documents, known), fit_with_hold_out(documents.repartition(5), spoiled)
-    texts = documents.toArrow()["text"].combine_chunks()
-    assert first.scores(texts) == second.scores(texts)
+def test_held_out_labels_row_order_and_other_columns_do_not_reach_the_model(
+    spark, sample_tables, sample_scores, tmp_path
+):
+    documents = spark.read.parquet(f"{sample_tables}/documents.parquet")
+    documents.select("doc_id", "text").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    spoiled = spark.read.parquet(f"{sample_tables}/labels.parquet").withColumn("toxic", flipped)
+    spoiled.write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows(toxicity_scores(spark, str(tmp_path))) == rows(sample_scores)
+
+
+def test_scores_are_calibrated_where_two_signs_only_count_together(spark):
+    risks = {"so be it": 0.05, "so, stupid": 0.3, "so be you": 0.05, "you, stupid": 0.9}
+    chance = random.Random(0)
+    examples = [(n, f"{chance.choice(list(risks))} {n}") for n in range(6000)]
+    known = [(n, int(chance.random() < risks[text.rpartition(" ")[0]])) for n, text in examples]
+    model = fit_toxicity_model(corpus(spark, examples), labels(spark, known))
+    unseen = corpus(spark, [(n, f"{text} 0") for n, text in enumerate(risks)])
+    scores = [score for _, score in rows(score_toxicity(unseen, model).drop("text"))]
+    assert scores == pytest.approx(list(risks.values()), abs=0.05)
 
 
 def test_unknown_insults_are_learned_from_a_bounded_sample_with_odd_rows(spark):
@@ -87,8 +98,10 @@ def test_unknown_insults_are_learned_from_a_bounded_sample_with_odd_rows(spark):
     assert rows(kept.select("doc_id", "text")) == in_order(ODD_DOCUMENTS)
 
 
-@pytest.mark.parametrize(("known", "score"), [([], 0.0), ([(1, 0), (2, 0)], 0.0), ([(4, 1)], 1.0)])
-def test_without_both_labels_every_score_is_the_same(spark, known, score):
-    model = fit_toxicity_model(corpus(spark, ODD_DOCUMENTS[:5]), labels(spark, known))
+@pytest.mark.parametrize(
+    ("known", "score"), [([], 0.0), ([(1, 0), (2, 0)], 0.0), ([(4, 1)], 1.0), ([(1, 0), (4, 1)], 0.5)]
+)
+def test_with_nothing_to_learn_from_every_score_is_the_base_rate(spark, known, score):
+    model = fit_toxicity_model(corpus(spark, ODD_DOCUMENTS[:5]), labels(spark, known), trees=2)
     assert rows(score_toxicity(corpus(spark, ODD_DOCUMENTS[:5]), model).select("toxicity").distinct()) == [(score,)]
     assert score_toxicity(corpus(spark, []), model).collect() == []

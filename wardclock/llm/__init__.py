@@ -1,5 +1,6 @@
-"""Operators that turn a raw text corpus into training data for language models.
+"""Jobs that turn a raw text corpus into training data for language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Nothing else in wardclock depends on this
-subpackage.
+A corpus is a table with an integer ``doc_id`` and a string ``text``. Each module opens with its job, which reads the
+tables of a corpus folder, and goes on with the operators on DataFrames that the job is made of. Nothing else in
+wardclock depends on this subpackage.
 """

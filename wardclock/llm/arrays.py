@@ -1,6 +1,6 @@
-"""Small NumPy and Arrow helpers for code that runs inside tasks."""
+"""NumPy and Arrow building blocks for code that runs inside tasks: runs of values, and a cache of words."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,6 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
-def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The integer sum of each run of ``values``; runs may be empty."""
-    return np.diff(offsets_of(values)[offsets])
-
-
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs whose sizes add up to at most ``limit``, or that hold a single item."""
     offsets, start = offsets_of(sizes), 0
@@ -54,9 +49,49 @@ def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(values)])
 
 
-def lists_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """The distinct ``keys`` in order and, for each column, the list of its values under each key."""
-    order = np.argsort(keys, kind="stable")
-    distinct, sizes = np.unique(keys, return_counts=True)
-    offsets = pa.array(offsets_of(sizes), pa.int32())
-    return [pa.array(distinct), *(pa.ListArray.from_arrays(offsets, column[order]) for column in columns)]
+class WordMemo:
+    """Remembers what ``compute`` gave for recent words. Arrow arrays hold them in a fraction of a dict's memory.
+
+    Inside a broadcast variable, each Python worker fills a copy of its own and keeps it for all its tasks of a job.
+    """
+
+    def __init__(
+        self, compute: Callable[[list[str]], pa.Array], result_type: pa.DataType, capacity: int = 1_500_000
+    ) -> None:
+        self._compute = compute
+        self._capacity = capacity
+        self._words = pa.array([], pa.string())
+        self._results = pa.array([], result_type)
+        self._last_used = np.zeros(0, np.int32)
+        self._clock = 0
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The result for each of ``words``. Only distinct words that are not remembered are computed."""
+        self._make_room()
+        self._clock += 1
+        coded = words.cast(pa.string()).dictionary_encode()
+        distinct = coded.dictionary
+        # Probing the small table of this call's words is cheaper than hashing all remembered words into a large one.
+        hits = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(hits >= 0)
+        self._last_used[known] = self._clock
+        slots = np.full(len(distinct), -1)
+        slots[hits[known]] = known
+
+        missing = np.flatnonzero(slots < 0)
+        if len(missing):
+            slots[missing] = len(self) + np.arange(len(missing))
+            new_words = distinct.take(missing)
+            self._results = pa.concat_arrays([self._results, self._compute(new_words.to_pylist())])
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._last_used = np.append(self._last_used, np.full(len(missing), self._clock, np.int32))
+        return self._results.take(slots).take(coded.indices)
+
+    def _make_room(self) -> None:
+        if len(self) > self._capacity:
+            recent = np.argsort(-self._last_used, kind="stable")[: self._capacity * 2 // 3]
+            self._words, self._results = self._words.take(recent), self._results.take(recent)
+            self._last_used = self._last_used[recent]

@@ -12,7 +12,7 @@ So a text can forge no marker, and dropping each escape restores it exactly.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PART_TYPE = "struct<type:string, text:string, uri:string, width:int, height:int, seconds:double, pages:int>"
@@ -24,6 +24,12 @@ ESCAPE = "␛"
 CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The plain-text ``conversations`` of a corpus folder as training text, with their loss masks."""
+    turns = spark.read.parquet(f"{folder}/conversations.parquet")
+    return format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
+
+
 def escape(text: Column) -> Column:
     """``text`` without any control string, and with null as the empty text."""
     text = F.replace(F.coalesce(text, F.lit("")), F.lit(ESCAPE), F.lit(ESCAPE * 2))
@@ -81,7 +87,8 @@ class PartVisitor:
 
     def placeholder(self, kind: str, part: Column, tokens: Column) -> Column:
         """The piece that stands for an attachment of ``tokens`` tokens."""
-        return _piece(kind, F.lit(f"<|{kind}|>"), part["uri"], F.when(tokens > 0, tokens).otherwise(self.default_tokens))
+        expanded = F.when(tokens > 0, tokens).otherwise(self.default_tokens)
+        return _piece(kind, F.lit(f"<|{kind}|>"), part["uri"], expanded)
 
 
 def format_conversations(
@@ -105,7 +112,7 @@ def format_conversations(
     in_segment = Window.partitionBy(*keys)
     tidy = messages.select(
         "conv_id",
-        F.expr(f"CAST(turn AS long) div {turns_per_segment}").alias("segment"),
+        F.floor(F.col("turn") / turns_per_segment).alias("segment"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(F.filter("parts", lambda part: part.isNotNull()), F.array()).alias("parts"),

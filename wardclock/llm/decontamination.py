@@ -3,16 +3,17 @@
 "Alice walks 3 miles" and "Omar walks twelve km" share the template ``<name> walks <number> <unit>``. Windows of such
 templates are hash-joined. Matches at one offset form an alignment, which counts only if its slots are consistent:
 where the item repeats a value the document must repeat one too, and the other way round.
+
+Bare hashes screen the whole corpus. Only the distinct texts with a hit are shuffled and aligned.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.llm.corpus import boxed, let, positions, text_key, text_or_empty
-from wardclock.operators.joins import join_dimension
-from wardclock.storage.workspace import set_aside
+from wardclock.operators.joins import fits_in_broadcast
+from wardclock.storage.workspace import new_folder
 
 # Words that fill a number slot or a unit slot, and words that are no name even with a capital.
 NUMBER_WORDS = """
@@ -33,7 +34,8 @@ FUNCTION_WORDS = """
     in on at by for from of to with as is are was were do does did can could will would should has have had
 """.split()
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{N}\p{Sc}%°]"
+# Words, numbers and unit signs. Other marks and all spacing are dropped.
+_TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[\p{N}\p{Sc}%°]"
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,13 @@ class LeakRules:
     min_consistency: float = 0.8
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it holds an item of the benchmark, verbatim or with other values."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return find_contamination(documents, benchmark)
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated`` and the number ``n_items`` of benchmark items that it holds.
 
@@ -62,8 +71,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rules: LeakRu
     searched whole, and a null or empty one on either side matches nothing. The verdict depends on the text alone, so
     null and repeated ids are just passed on. Other columns are ignored. With an empty benchmark all rows are clean.
     """
-    rows = documents.select("doc_id", text_key())
-    return join_dimension(rows, _leaks(documents, benchmark, rules), ["text_key"], "left").select(
+    leaks = _leaking_texts(documents, benchmark, rules)
+    rows = documents.select("doc_id", F.sha1("text").alias("text_key"))
+    return rows.join(F.broadcast(leaks) if fits_in_broadcast(leaks) else leaks, "text_key", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -73,126 +83,124 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rules: LeakRu
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows, with all their columns, that ``find_contamination`` finds clean."""
-    leaks = _leaks(documents, benchmark, rules).select("text_key")
-    return join_dimension(boxed(documents, text_key()), leaks, ["text_key"], "left_anti").select("row.*")
+    leaks = _leaking_texts(documents, benchmark, rules).select("text_key")
+    rows = documents.select(F.struct("*").alias("row"), F.sha1("text").alias("text_key"))
+    return rows.join(F.broadcast(leaks) if fits_in_broadcast(leaks) else leaks, "text_key", "left_anti").select("row.*")
+
 
+def with_templates(texts: DataFrame, window: int) -> DataFrame:
+    """Add the lower-case ``values`` of the tokens of ``text``, their ``template``, and its windows' ``hashes``.
 
-def template(tokens: Column) -> Column:
-    """Each token in lower case, or the placeholder ``<number>``, ``<unit>`` or ``<name>`` in its place."""
+    The template has the placeholder ``<number>``, ``<unit>`` or ``<name>`` for each token that fills a slot.
+    """
 
-    def canonical(token: Column, word: Column) -> Column:
-        is_name = (token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}") & ~word.isin(FUNCTION_WORDS)
+    def canonical(token: Column, value: Column) -> Column:
+        is_name = (token != value) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}") & ~value.isin(FUNCTION_WORDS)
+        starts_with_digit = (value < ":") & (value >= "0")
         return (
-            F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), "<number>")
-            .when(word.isin(UNITS), "<unit>")
+            F.when(starts_with_digit | value.isin(NUMBER_WORDS), "<number>")
+            .when(value.isin(UNITS), "<unit>")
             .when(is_name, "<name>")
-            .otherwise(word)
+            .otherwise(value)
         )
 
-    return F.zip_with(tokens, _lower_case(tokens), canonical)
-
-
-def tokens_of(text: Column) -> Column:
-    """The words, numbers and unit signs of a text. Other marks and all spacing are dropped."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-
-def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The contaminated texts, by ``text_key``. Bare hashes screen the corpus; only distinct suspects are aligned."""
-    items = set_aside(_item_windows(benchmark, rules), "benchmark-windows")
+    texts = (
+        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+        .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("template", F.zip_with("tokens", "values", canonical))
+        .withColumn("hashes", F.transform("template", lambda token: F.xxhash64(token)))
+    )
+    # Each pass combines the hashes of two stretches into that of one up to twice as long.
+    reach = 1
+    while reach < window:
+        step = min(reach, window - reach)
+        count = F.greatest(F.size("hashes") - step, F.lit(0))
+        heads, tails = F.slice("hashes", 1, count), F.slice("hashes", 1 + step, count)
+        texts = texts.withColumn("hashes", F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail)))
+        reach += step
+    return texts
+
+
+def _leaking_texts(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """One row per contaminated text: its ``text_key``, ``n_items``, and what is known of the ``best`` covered item."""
+    spark = documents.sparkSession
+    folder = new_folder(spark, "contamination")
+    _item_windows(benchmark, rules).write.parquet(f"{folder}/items")
+    items = spark.read.parquet(f"{folder}/items")
     known = items.select("hash").distinct()
-    texts = documents.select(text_key(), text_or_empty().alias("text"))
-
-    hashes = let(tokens_of(F.col("text")), lambda tokens: _window_hashes(tokens, rules.window))
-    hits = join_dimension(texts.select("text_key", F.explode(hashes).alias("hash")), known, ["hash"], "left_semi")
-    suspect_keys = set_aside(hits.select("text_key").distinct(), "suspects")
-    suspects = join_dimension(texts, suspect_keys, ["text_key"], "left_semi").dropDuplicates(["text_key"])
-
-    windows = suspects.select("text_key", F.inline(_windows(F.col("text"), rules.window)))
-    windows = join_dimension(windows, known, ["hash"], "left_semi")
-    matches = windows.withColumnsRenamed({"start": "doc_start", "values": "doc_values"}).join(items, "hash")
-    leaks = _covered_items(_consistent_alignments(matches, rules), rules)
+    if fits_in_broadcast(known):
+        known = F.broadcast(known)
+
+    texts = documents.select(F.sha1("text").alias("text_key"), "text")
+    hashes = with_templates(texts, rules.window).select("text_key", F.explode_outer("hashes").alias("hash"))
+    hashes.join(known, "hash", "left_semi").select("text_key").distinct().write.parquet(f"{folder}/suspects")
+    suspect_keys = spark.read.parquet(f"{folder}/suspects")
+    if fits_in_broadcast(suspect_keys):
+        suspect_keys = F.broadcast(suspect_keys)
+    suspects = texts.join(suspect_keys, "text_key", "left_semi").distinct()
+
+    def window(code: Column, start: Column) -> Column:
+        values = F.slice("values", start + 1, rules.window)
+        return F.struct(code.alias("hash"), start.alias("doc_start"), values.alias("doc_values"))
+
+    windows = with_templates(suspects, rules.window).select("text_key", F.inline(F.transform("hashes", window)))
+    matches = windows.join(known, "hash", "left_semi").join(items, "hash")
     best = F.min_by(F.struct("item_id", "coverage", "changed_slots"), F.struct(-F.col("coverage"), "item_id", "item"))
-    return set_aside(leaks.groupBy("text_key").agg(F.count("*").alias("n_items"), best.alias("best")), "leaks")
+    leaks = _held_items(matches, rules).groupBy("text_key").agg(F.count("*").alias("n_items"), best.alias("best"))
+    leaks.write.parquet(f"{folder}/leaks")
+    return spark.read.parquet(f"{folder}/leaks")
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The windows of each distinct item. A copy in a single case shows no names, so those spellings are added."""
     text = F.col("text")
-    items = benchmark.groupBy(text_or_empty().alias("text")).agg(F.min("item_id").alias("item_id"))
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     spellings = items.select(
         "item_id",
         F.xxhash64(text).alias("item"),
         F.explode(F.array(text, F.lower(text), F.upper(text))).alias("text"),
     )
 
-    def is_slot(tokens: Column) -> Column:
-        return F.transform(template(tokens), lambda token: token.startswith("<"))
-
-    def with_slots(slots: Column) -> Column:
-        def described(window: Column) -> Column:
-            own_slots = F.slice(slots, window["start"], rules.window)
-            return window.withField("slots", own_slots).withField("item_tokens", F.size(slots))
-
-        return F.transform(_windows(text, rules.window), described)
+    def window(code: Column, start: Column) -> Column:
+        return F.struct(
+            code.alias("hash"),
+            start.alias("start"),
+            F.slice("values", start + 1, rules.window).alias("values"),
+            F.transform(F.slice("template", start + 1, rules.window), lambda part: part.startswith("<")).alias("slots"),
+        )
 
-    windows = spellings.select("item", "item_id", F.inline(let(let(tokens_of(text), is_slot), with_slots)))
+    windows = with_templates(spellings, rules.window).select(
+        "item", "item_id", F.size("template").alias("item_tokens"), F.inline(F.transform("hashes", window))
+    )
     return windows.where(F.size(F.array_remove("slots", True)) >= rules.min_words).distinct()
 
 
-def _consistent_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """Per text, item and offset between them, the item's ``covered`` positions. No set outgrows the item."""
-    aligned = matches.select(
-        "text_key",
-        "item",
-        "item_id",
-        "item_tokens",
+def _held_items(matches: DataFrame, rules: LeakRules) -> DataFrame:
+    """From matching windows to the items that each text holds. No set that is gathered here outgrows its item."""
+    pair = ["text_key", "item", "item_id", "item_tokens"]
+    aligned_tokens = matches.select(
+        *pair,
         "start",
         (F.col("doc_start") - F.col("start")).alias("offset"),
         F.posexplode(F.arrays_zip("slots", "values", "doc_values")).alias("step", "token"),
     )
     filling = F.struct(F.col("token.values").alias("old"), F.col("token.doc_values").alias("new"))
-    alignments = aligned.groupBy("text_key", "item", "item_id", "item_tokens", "offset").agg(
+    alignments = aligned_tokens.groupBy(*pair, "offset").agg(
         F.collect_set(F.col("start") + F.col("step")).alias("covered"),
         F.collect_set(F.when(F.col("token.slots"), filling)).alias("fillings"),
     )
+
     # A one-to-one substitution has as many distinct pairs as it has distinct values on either side.
     distinct_values = F.least(F.size(F.array_distinct("fillings.old")), F.size(F.array_distinct("fillings.new")))
-    return alignments.where(distinct_values >= rules.min_consistency * F.size("fillings"))
-
-
-def _covered_items(alignments: DataFrame, rules: LeakRules) -> DataFrame:
-    """Unite the alignments of a text and an item, which an inserted or dropped word separates, and apply the rules."""
-    changed = F.size(F.filter("fillings", lambda filling: filling["old"] != filling["new"])).alias("changed")
-    keys = ["text_key", "item", "item_id", "item_tokens"]
-    covered = alignments.select(*keys, changed, "covered").withColumn("covered", F.explode("covered"))
-    pairs = covered.groupBy(*keys).agg(
-        F.size(F.collect_set("covered")).alias("tokens"), F.max("changed").alias("changed_slots")
+    consistent = alignments.where(distinct_values >= rules.min_consistency * F.size("fillings"))
+
+    # An inserted or dropped word starts a new alignment, so those of a text and an item are united.
+    changed = F.size(F.filter("fillings", lambda slot: slot["old"] != slot["new"])).alias("changed")
+    return (
+        consistent.select(*pair, changed, "covered")
+        .withColumn("covered", F.explode("covered"))
+        .groupBy(*pair)
+        .agg(F.size(F.collect_set("covered")).alias("tokens"), F.max("changed").alias("changed_slots"))
+        .withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
+        .where((F.col("tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_share))
     )
-    measured = pairs.withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
-    return measured.where((F.col("tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_share))
-
-
-def _window_hashes(tokens: Column, size: int) -> Column:
-    def of_template(canonical: Column) -> Column:
-        starts = positions(F.size(canonical) - (size - 1))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(canonical, start, size)))
-
-    return let(template(tokens), of_template)
-
-
-def _windows(text: Column, size: int) -> Column:
-    """Each window of a text: the ``hash`` of its template, its ``start`` from 1, and its tokens' own ``values``."""
-
-    def of_tokens(tokens: Column) -> Column:
-        def window(code: Column, index: Column) -> Column:
-            values = _lower_case(F.slice(tokens, index + 1, size))
-            return F.struct(code.alias("hash"), (index + 1).alias("start"), values.alias("values"))
-
-        return F.transform(_window_hashes(tokens, size), window)
-
-    return let(tokens_of(text), of_tokens)
-
-
-def _lower_case(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.lower(token))

@@ -7,14 +7,12 @@ wherever that pattern is sure to split it, and the ids of its words looked up. A
 import json
 import os
 import string
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wardclock.llm.arrays import binary_runs, flat_bytes
-from wardclock.llm.memo import WordMemo
+from wardclock.llm.arrays import WordMemo, binary_runs, flat_bytes
 
 # The split pattern of word-level BPE vocabularies: contractions, letters, single digits and other marks.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -47,11 +45,10 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding."""
 
     def __init__(self, definition: str) -> None:
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.largest_id = max(self._tokenizer.get_vocab().values())
         self.by_word = _is_word_local(json.loads(definition))
         self._memo = WordMemo(self._encode_each, _ID_LISTS)
 
@@ -66,17 +63,13 @@ class Encoder:
         return np.insert(lists.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
+        # Spark runs one task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
         encode = self._tokenizer.encode_batch_fast
         return pa.array([result.ids for call in calls for result in encode(call, add_special_tokens=False)], _ID_LISTS)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
-    """The encoder for a tokenizer's JSON definition, which keeps its words from one task to the next."""
-    return Encoder(definition)
-
-
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where white space begins and between a letter and a mark; return the words and each text's first."""
     data, offsets = flat_bytes(texts)

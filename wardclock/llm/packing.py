@@ -5,86 +5,116 @@ A document is cut along the binary digits of its length: with a limit of 2048, 4
 are drawn. So no sequence crosses documents and none is padded.
 """
 
-from functools import partial
+import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardclock.llm.arrays import binary_runs, offsets_of, ranges, text_slices
-from wardclock.llm.corpus import ids_and_texts
-from wardclock.llm.encoding import worker_encoder
-from wardclock.llm.tasks import Batches, map_batches
-from wardclock.operators.joins import join_dimension
+from wardclock.llm.arrays import binary_runs, ranges, text_slices
+from wardclock.llm.encoding import Encoder
+from wardclock.operators.joins import fits_in_broadcast
 from wardclock.storage.workspace import new_folder
 
-_PIECES = "doc_id long, start long, doc_tokens long, token_ids binary, shard int, shard_rank long, length long"
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
+MAX_LENGTH = 2048
 
+_ID_BYTES = 4
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 2048) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``length``, ``doc_id``, ``start``, ``doc_tokens`` and ``token_ids``.
 
-    ``token_ids`` holds little-endian unsigned 32-bit ids, ``start`` counts the document's ids before them, and
-    ``doc_tokens`` all its ids, ``end_id`` included. Sequences are numbered from 0 without gaps, longest bucket first
-    and in input order within a bucket. The ids are written once, into a folder per bucket, and are not shuffled.
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among the training sequences, with a checksum of its ids."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    tokenizer_path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(documents, tokenizer_path, END_ID, MAX_LENGTH).drop("token_ids")
+
+
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_path: str | Path,
+    end_id: int,
+    max_length: int = MAX_LENGTH,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the pieces to the new folder ``output``, with a subfolder per length, and return one row for each.
+
+    * ``sequence_id`` numbers the sequences from 0 without gaps, longest bucket first. A piece fills its sequence, so
+      its ``offset`` there is 0.
+    * ``token_ids`` holds its ``length`` ids as little-endian unsigned 32-bit integers; ``ids_crc32`` is their CRC-32.
+    * ``start`` counts the ids of document ``doc_id`` before them, and ``doc_tokens`` all its ids with ``end_id``.
 
     A null or empty text is one sequence that holds just ``end_id``; a long one has as many as it needs. Every row is
     packed, also if its id is null or repeated. Other columns are ignored, and an empty table gives no sequence.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    spark, definition = documents.sparkSession, Path(tokenizer_path).read_text("utf-8")
-    cut = partial(_cut_documents, definition=definition, end_id=end_id, max_length=max_length)
-    folder = new_folder(spark, "sequences")
-    map_batches(ids_and_texts(documents), cut, _PIECES).write.parquet(folder, partitionBy="length")
-    pieces = spark.read.schema(_PIECES).parquet(folder)
-    sequence_id = F.col("first_ids")[F.col("length")] + F.col("shard_rank")
-    return join_dimension(pieces, _first_sequence_ids(pieces), ["shard"], "inner").select(
-        sequence_id.alias("sequence_id"), "length", "doc_id", "start", "doc_tokens", "token_ids"
+    spark = documents.sparkSession
+    output = output or new_folder(spark, "sequences")
+    chunks = _encode_in_chunks(documents, tokenizer_path, end_id, max_length)
+
+    # A chunk has a piece for each binary digit of its size, after the pieces of the higher digits.
+    size, length = F.col("size"), F.col("length")
+    skipped = size - size % (2 * length)
+    pieces = (
+        chunks.withColumn("length", F.explode(F.lit([1 << digit for digit in range(max_length.bit_length())])))
+        .where(size.bitwiseAND(length) > 0)
+        .select(
+            "doc_id",
+            (F.col("start") + skipped).alias("start"),
+            "doc_tokens",
+            F.col("token_ids").substr(skipped * _ID_BYTES + 1, length * _ID_BYTES).alias("token_ids"),
+            length.cast("long"),
+        )
+    )
+    pieces.write.partitionBy("length").parquet(output)
+
+    # Sequences are numbered as they are stored. The running sum sees one row per file, and the ids stay where they are.
+    stored = spark.read.schema(pieces.schema).parquet(output).select("*", "_metadata.file_name", "_metadata.row_index")
+    before = F.sum("count").over(Window.orderBy(F.desc("length"), "file_name")) - F.col("count")
+    first_ids = (
+        stored.groupBy("file_name", "length")
+        .count()
+        .withColumn("before", before)
+        .groupBy("file_name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("first_ids"))
+    )
+    return stored.join(F.broadcast(first_ids) if fits_in_broadcast(first_ids) else first_ids, "file_name").select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        (F.col("first_ids")[length] + F.col("row_index")).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
+        "token_ids",
     )
 
 
-def binary_pieces(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket lengths, longest first, and how many pieces of each length every document has."""
-    lengths = max_length >> np.arange(max_length.bit_length())
-    counts = doc_tokens[:, None] // lengths
-    counts[:, 1:] &= 1
-    return lengths, counts
-
-
-def _cut_documents(batches: Batches, definition: str, end_id: int, max_length: int) -> Batches:
-    """Encode and cut one task's documents, and rank the pieces within the task's share of each bucket."""
-    encoder, shard = worker_encoder(definition), TaskContext.get().partitionId()
-    bucket_sizes = np.zeros(max_length.bit_length(), np.int64)
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            ids, doc_offsets = encoder.encode(batch["text"][rows], end_id)
-            doc_tokens = np.diff(doc_offsets)
-            lengths, counts = binary_pieces(doc_tokens, max_length)
-            owners = np.repeat(np.arange(len(counts)), counts.sum(axis=1))
-            piece_lengths = np.repeat(np.tile(lengths, len(counts)), counts.ravel())
-            piece_offsets = offsets_of(piece_lengths)
-            first_ranks = bucket_sizes + counts.cumsum(axis=0) - counts
-            bucket_sizes += counts.sum(axis=0)
+def _encode_in_chunks(documents: DataFrame, tokenizer_path: str | Path, end_id: int, max_length: int) -> DataFrame:
+    """The ids of each document, in rows of ``max_length`` and a shorter last one, so that no row is ever large."""
+    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text("utf-8")))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            ids, offsets = encoder.value.encode(part["text"], end_id)
+            doc_tokens = np.diff(offsets)
+            chunk_counts = (doc_tokens + max_length - 1) // max_length
+            owners = np.repeat(np.arange(len(part)), chunk_counts)
+            starts = ranges(np.zeros_like(chunk_counts), chunk_counts) * max_length
+            bounds = np.append(offsets[owners] + starts, len(ids))
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][rows].take(owners),
-                    "start": piece_offsets[:-1] - doc_offsets[owners],
+                    "doc_id": part["doc_id"].take(owners),
+                    "start": starts,
                     "doc_tokens": doc_tokens[owners],
-                    "token_ids": binary_runs(ids.astype("<u4", copy=False), piece_offsets),
-                    "shard": np.full(len(owners), shard, np.int32),
-                    "shard_rank": ranges(first_ranks.ravel(), counts.ravel()),
-                    "length": piece_lengths,
+                    "size": np.diff(bounds).astype(np.int32),
+                    "token_ids": binary_runs(ids.astype("<u4", copy=False), bounds),
                 }
             )
 
-
-def _first_sequence_ids(pieces: DataFrame) -> DataFrame:
-    """For each shard, a map from length to its first sequence id. The running sum sees one row per task and bucket."""
-    before = F.sum("count").over(Window.orderBy(F.desc("length"), "shard")) - F.col("count")
-    shares = pieces.groupBy("shard", "length").count().withColumn("before", before)
-    first_ids = F.map_from_entries(F.collect_list(F.struct("length", "before")))
-    return shares.groupBy("shard").agg(first_ids.alias("first_ids"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, start long, doc_tokens long, size int, token_ids binary")

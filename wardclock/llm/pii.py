@@ -1,19 +1,22 @@
 """Finds and redacts e-mail addresses, IP addresses, card numbers and phone numbers, disguised ones included.
 
-The same detectors run on the text as it is and on its normalised form. What only the second run finds is mapped back to
-the source characters, so redaction removes the disguise itself and leaves all other text untouched.
+A chain of transducers undoes look-alike characters, spelled digits and spelled "at" and "dot", and remembers where each
+character came from. The same detectors run on the text as it is and on its normalised form. What only the second run
+finds is mapped back to the source characters, so redaction removes the disguise itself and touches no other text.
+
+Spark's regular expressions give no offsets of matches, so each text goes through an Arrow UDF. Nothing is shuffled.
 """
 
 import re
 import string
-from collections.abc import Callable, Iterator
+import unicodedata
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from wardclock.llm.tasks import per_text
-from wardclock.llm.transducers import Normalised
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -24,12 +27,38 @@ _TOP_LEVEL_DOMAIN = re.compile(r"\.[A-Za-z]{2,}\Z")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NOT_DIGIT = re.compile(r"[^0-9]")
+_DIGIT = re.compile(r"[0-9]")
 
-_SPANS_TYPE = "array<struct<kind:string, start:long, end:long, disguised:boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+# Cyrillic and Greek letters and ideographic stops, above the ASCII characters that they pass for.
+_LOOKALIKES = str.maketrans(
+    "аеіјорсѕухһԁ" "АВСЕНІЈКМОРЅТХУ" "αικνορυ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "。｡−",
+    "aeijopcsyxhd" "ABCEHIJKMOPSTXY" "aikvopu" "ABEZHIKMNOPTYX" "..-",
+)
+# The digits from zero to nine in English, German, French and Spanish.
+_DIGIT_NAMES = (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+
+_UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-ɏ]")
+_INVISIBLE = re.compile(r"[\xad​-‏‪-‮⁠-⁤️﻿]+")
+_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
+_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
+_NUMBER = re.compile(rf"(?<!\w)(plus ?)?(?:[0-9]++|{_NAME})(?:(?:{_DOT}|[ ().,-]{{1,3}}+)(?:[0-9]++|{_NAME}))*+")
+_SPELLED_DIGIT = re.compile(rf"\b({_NAME})(?:(?:,? |-)(?={_NAME}))?")
+_SEPARATOR_HINT = re.compile(r"[ \[({<](?:at|dot|[.@])[ \])}>]", re.I)
+_SEPARATOR = re.compile(
+    rf"(?P<dot>{_DOT})|(?P<at> ?[\[({{<] ?(?:at|@) ?[\])}}>] ?| @ )| at (?=[a-z0-9-]++(?:(?P<spelled>{_DOT})|\.[a-z]))",
+    re.I,
+)
+_MAILBOX_END = re.compile(r"[a-z](?:[._][a-z0-9]+|[0-9]+)\Z", re.I)
+_MAX_MAILBOX = 64
+
+# The characters from a start to before an end, and what replaces them.
+Edit = tuple[int, int, str]
 
 
 class Span(NamedTuple):
@@ -41,6 +70,30 @@ class Span(NamedTuple):
     disguised: bool
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's undisguised identifiers, counted by kind and as a digest, and the list of all its spans."""
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("plain_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return (
+        find_personal_data(documents)
+        .withColumn("plain_spans", F.filter("pii_spans", lambda span: ~span["disguised"]))
+        .select(
+            "doc_id",
+            *map(count_of, KINDS),
+            F.sha2(listed("plain_spans"), 256).alias("base_sha256"),
+            listed("pii_spans").alias("spans"),
+            (F.size("pii_spans") - F.size("plain_spans")).cast("long").alias("n_disguised"),
+        )
+    )
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add ``pii_spans``, the array of the text's ``Span`` values, ordered by start, then as in ``KINDS``, then by end.
 
@@ -49,22 +102,26 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     all others stay.
     """
 
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([find_spans(text) for text in texts.to_pylist()], _ARROW_SPANS)
+    @F.arrow_udf("array<struct<kind:string, start:long, end:long, disguised:boolean>>")
+    def spans_of(texts: pa.Array) -> pa.Array:
+        span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+        return pa.array([find_spans(text.as_py() or "") for text in texts], pa.list_(span))
 
-    return documents.withColumn("pii_spans", per_text(documents.sparkSession, of_texts, _SPANS_TYPE))
+    return documents.withColumn("pii_spans", spans_of(F.col("text").cast("string")))
 
 
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """All rows and columns, with each span of ``find_personal_data`` in ``text`` replaced by a tag like ``[EMAIL]``.
 
-    Overlapping spans become one tag, that of the first. A null text becomes the empty text.
+    Overlapping spans become one tag, that of the first. A text without spans, null included, stays as it is.
     """
 
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([redact(text, find_spans(text)) for text in texts.to_pylist()], texts.type)
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        values = (text.as_py() for text in texts)
+        return pa.array([text and redact(text, find_spans(text)) for text in values], texts.type)
 
-    return documents.withColumn("text", per_text(documents.sparkSession, of_texts, "string"))
+    return documents.withColumn("text", redacted(F.col("text").cast("string")))
 
 
 def find_spans(text: str) -> list[Span]:
@@ -91,14 +148,7 @@ def redact(text: str, spans: list[Span]) -> str:
 
 def detect(text: str) -> Iterator[tuple[str, int, int]]:
     """Kind, start and end of each kind's leftmost matches that do not overlap. An invalid match is not retried."""
-    yield from _emails(text)
-    yield from _valid_matches("ip", _IP, _is_ip, text)
-    yield from _valid_matches("card", _CARD, _is_card, text)
-    yield from _valid_matches("phone", _PHONE, _is_phone, text)
-
-
-def _emails(text: str) -> Iterator[tuple[str, int, int]]:
-    """Find each domain and then its mailbox, as trying every word as a mailbox takes quadratic time on long ones."""
+    # Each domain is found before its mailbox, as trying every word as a mailbox takes quadratic time on long ones.
     free_from = 0
     for domain in _DOMAIN.finditer(text):
         start = free_from + len(text[free_from : domain.start()].rstrip(_MAILBOX_CHARACTERS))
@@ -108,23 +158,104 @@ def _emails(text: str) -> Iterator[tuple[str, int, int]]:
         else:
             free_from = domain.start() + 1
 
-
-def _valid_matches(
-    kind: str, pattern: re.Pattern, is_valid: Callable[[str], bool], text: str
-) -> Iterator[tuple[str, int, int]]:
-    return ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
-
-
-def _is_ip(found: str) -> bool:
-    parts = [part.lstrip("0") for part in found.split(".")]
-    return all(len(part) <= 3 and int(part or "0") <= 255 for part in parts)
-
-
-def _is_card(found: str) -> bool:
-    digits = _NOT_DIGIT.sub("", found)
-    weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
-    return 14 <= len(digits) <= 19 and sum(value // 10 + value % 10 for value in weighted) % 10 == 0
-
-
-def _is_phone(found: str) -> bool:
-    return 10 <= len(_NOT_DIGIT.sub("", found)) <= 15
+    for match in _IP.finditer(text):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
+            yield "ip", *match.span()
+
+    for match in _CARD.finditer(text):
+        digits = _DIGIT.findall(match[0])
+        luhn_terms = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
+        if 14 <= len(digits) <= 19 and sum(term // 10 + term % 10 for term in luhn_terms) % 10 == 0:
+            yield "card", *match.span()
+
+    for match in _PHONE.finditer(text):
+        if 10 <= len(_DIGIT.findall(match[0])) <= 15:
+            yield "phone", *match.span()
+
+
+class Normalised:
+    """A text after the chain of transducers, which can map any of its spans back to the source."""
+
+    def __init__(self, source: str) -> None:
+        self.text = source
+        # For each transducer that changed the text: where its edits landed, and those edits.
+        self._maps: list[tuple[list[int], list[Edit]]] = []
+        if _UNUSUAL.search(source):
+            self.text = without_homoglyphs(source)
+            self._rewrite((*match.span(), "") for match in _INVISIBLE.finditer(self.text))
+        self._rewrite(spelled_digits(self.text))
+        if _SEPARATOR_HINT.search(self.text):
+            self._rewrite(spelled_separators(self.text))
+
+    def source_span(self, start: int, end: int) -> tuple[int, int]:
+        """The source characters that became ``text[start:end]``, which must not be empty."""
+
+        def origin(position: int, places: list[int], edits: list[Edit]) -> tuple[int, int]:
+            index = bisect_right(places, position) - 1
+            if index < 0:
+                return position, position + 1
+            edit_start, edit_end, replacement = edits[index]
+            beyond = position - places[index] - len(replacement)
+            return (edit_start, edit_end) if beyond < 0 else (edit_end + beyond, edit_end + beyond + 1)
+
+        for places, edits in reversed(self._maps):
+            start, end = origin(start, places, edits)[0], origin(end - 1, places, edits)[1]
+        return start, end
+
+    def _rewrite(self, found: Iterable[Edit]) -> None:
+        edits = list(found)
+        if not edits:
+            return
+        pieces, places, copied_to, shift = [], [], 0, 0
+        for start, end, replacement in edits:
+            pieces += [self.text[copied_to:start], replacement]
+            places.append(start + shift)
+            copied_to, shift = end, shift + len(replacement) - (end - start)
+        self.text = "".join(pieces) + self.text[copied_to:]
+        self._maps.append((places, edits))
+
+
+def without_homoglyphs(text: str) -> str:
+    """Write each character that passes for an ASCII one, such as a wide digit or a dash, as that one. None moves."""
+    plain_forms = {}
+    for character in set(_UNUSUAL.findall(text)):
+        if character.isdecimal():
+            plain = str(int(character))
+        elif unicodedata.category(character) == "Pd":
+            plain = "-"
+        else:
+            plain = unicodedata.normalize("NFKC", character.translate(_LOOKALIKES))
+        if len(plain) == 1 and plain.isascii():
+            plain_forms[ord(character)] = plain
+    return text.translate(plain_forms) if plain_forms else text
+
+
+def spelled_digits(text: str) -> Iterator[Edit]:
+    """Write "plus four four 20 seven" as "+44 20 7". A single name at either end of a number is an ordinary word."""
+    # The dotted capital I is the one character whose lower case is longer.
+    text = text.replace("İ", "I").lower()
+    for number in _NUMBER.finditer(text):
+        names = list(_SPELLED_DIGIT.finditer(text, *number.span()))
+        if number[1]:
+            yield *number.span(1), "+"
+        if len(names) == 1 and (names[0].start() == number.start() or names[0].end() == number.end()):
+            continue
+        for name in names:
+            yield *name.span(), _DIGITS[name[1]]
+
+
+def spelled_separators(text: str) -> Iterator[Edit]:
+    """Write "ann [at] example dot org" as "ann@example.org".
+
+    A bare "at" is too common to trust, as in "find us at example.org". It counts only before a spelled dot, in capitals
+    amid lower case, or after something that looks like a mailbox.
+    """
+    for match in _SEPARATOR.finditer(text):
+        start, end = match.span()
+        before = text[max(start - _MAX_MAILBOX, 0) : start]
+        stands_out = match[0] == " AT " and before[-1:].islower()
+        if match["dot"]:
+            yield start, end, "."
+        elif match["at"] or match["spelled"] or stands_out or _MAILBOX_END.search(before):
+            yield start, end, "@"

@@ -1,17 +1,15 @@
 """Line-first quality filtering, in built-in Spark functions alone and without a shuffle.
 
 Menus and notices surround good prose as well as bad. So each line is judged first and the failures are removed; only a
-document that loses too much that way is rejected. Documents that are too short or too repetitive fail beforehand.
+document that loses too much that way is rejected. Documents that are too short or too repetitive fail in any case.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.llm.corpus import boxed, let, positions, text_or_empty
-
 LINE_RULES = ("boilerplate", "navigation", "punctuation")
 
 # Phrases of legal notices and site furniture, and lines that are nothing but a link.
@@ -26,7 +24,6 @@ NAVIGATION_LABELS = (
     "log in", "sign in", "sign up", "about us", "contact us", "share this",
 )
 
-_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…]["')\]»”’]*+(?:\s|$)|[。！？।؟]|[:;,]\s*+$"""
 _MARK_RUN = r"[\p{P}\p{S}]{2,}"
@@ -47,11 +44,18 @@ class QualityRules:
     max_notice_chars: int = 200
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality statistics, the lines that each rule removes, and whether it is kept."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return assess_quality(documents.select("doc_id", "text")).select("doc_id", "quality.*").drop("clean_text")
+
+
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the struct ``quality``, with the document's statistics, its cleaned text and the verdict.
 
     * ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line) and
-      ``n_repeat_words`` (words in a run of three that occurs more than once) describe the text as it came.
+      ``n_repeat_words`` (words in a run of three that occurs more than once) describe the text as it came. Words lie
+      between ASCII white space.
     * ``base_failed`` says that it has too few words, or too many of them in repeats.
     * ``n_boilerplate_lines``, ``n_navigation_lines`` and ``n_punctuation_lines`` count the removed lines, each under
       the first rule that it fails. ``clean_text`` is what remains, and ``lost_share`` the share of characters lost.
@@ -60,124 +64,102 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     A null or empty text has zero counts and fails; a long one is judged whole. Rows are judged one by one, so null
     ids, repeats and empty tables need no care. An input column ``quality`` is replaced; all others stay.
     """
-    return documents.withColumn("quality", _quality(rules))
+    with_quality = F.col("row").withField("quality", F.col("quality"))
+    return _judge(documents, rules).select(with_quality.alias("row")).select("row.*")
 
 
 def keep_quality_text(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with their own columns and the cleaned text as ``text``."""
-    kept = boxed(documents, _quality(rules).alias("quality")).where("quality.kept")
-    return kept.select(F.col("row").withField("text", F.col("quality.clean_text")).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.col("quality.clean_text"))
+    return _judge(documents, rules).where(F.col("quality.kept")).select(cleaned.alias("row")).select("row.*")
 
 
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first of ``LINE_RULES`` that a line fails, or null. A blank line fails none."""
     notice = "|".join(rf"\Q{phrase}\E" for phrase in BOILERPLATE_PHRASES)
-    label = rf"(?i)^\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+$"
+    is_notice = (F.length(line) <= rules.max_notice_chars) & F.lower(line).rlike(rf"(?<![a-z])(?:{notice})")
 
-    def is_menu(separators: Column) -> Column:
-        words = F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+"))
-        return (separators >= 2) & (words <= (separators + 1) * rules.max_menu_entry_words)
-
-    def is_noise(runs: Column) -> Column:
-        return (F.size(runs) >= 3) & (F.length(F.concat_ws("", runs)) > F.length(line) * rules.max_mark_run_share)
+    is_link = line.rlike(rf"(?i)^\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+$")
+    entries = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + 1
+    is_menu = (entries >= 3) & (F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+")) <= entries * rules.max_menu_entry_words)
 
+    in_runs = F.length(line) - F.length(F.regexp_replace(line, _MARK_RUN, ""))
+    is_noise = (F.regexp_count(line, F.lit(_MARK_RUN)) >= 3) & (in_runs > F.length(line) * rules.max_mark_run_share)
+    ends_no_sentence = ~line.endswith(".") & ~line.rlike(_SENTENCE_END)
     return (
-        F.when(~line.rlike(_WORD_CHARACTER), F.lit(None))
-        .when((F.length(line) <= rules.max_notice_chars) & F.lower(line).rlike(notice), "boilerplate")
-        .when(line.rlike(label) | let(F.regexp_count(line, F.lit(_MENU_SEPARATOR)), is_menu), "navigation")
-        .when(~line.rlike(_SENTENCE_END) | let(_matches(line, _MARK_RUN), is_noise), "punctuation")
+        F.when(~line.rlike(r"\S"), F.lit(None))
+        .when(is_notice, "boilerplate")
+        .when(is_link | is_menu, "navigation")
+        .when(ends_no_sentence | is_noise, "punctuation")
     )
 
 
-def _quality(rules: QualityRules) -> Column:
-    def verdict(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
-        too_repetitive = 100 * words["n_repeat_words"] > rules.max_repeat_percent * words["n_words"]
-        base_failed = (words["n_words"] < rules.min_words) | too_repetitive
-        line_fields = ["n_dup_lines", *(f"n_{rule}_lines" for rule in LINE_RULES), "clean_text"]
-        lost_share = (parts["chars"] - F.length(lines["clean_text"])) / F.greatest(parts["chars"], F.lit(1))
-        return F.struct(
-            *(words[name].alias(name) for name in ("n_words", "word_chars", "n_repeat_words")),
-            parts["n_symbols"].alias("n_symbols"),
-            *(lines[name].alias(name) for name in line_fields),
-            lost_share.alias("lost_share"),
-            base_failed.alias("base_failed"),
-            (~base_failed & (lost_share <= rules.max_lost_share)).alias("kept"),
-        )
-
-    text = text_or_empty()
-    judged = F.transform(
-        F.split(text, "\n"), lambda line: F.struct(line.alias("line"), failed_rule(line, rules).alias("rule"))
-    )
-    parts = F.struct(
-        let(_matches(text, f"{_WORD_CHARACTER}+"), _word_statistics).alias("words"),
-        let(judged, _line_statistics).alias("lines"),
-        F.regexp_count(text, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
-        F.length(text).alias("chars"),
-    )
-    # As the output of a generator, the struct is computed once however many fields and filters use it.
-    return F.explode(F.transform(F.array(parts), verdict))
+def _judge(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each input ``row`` as one struct, so that its column names clash with nothing, beside its ``quality``."""
 
-
-def _line_statistics(judged: Column) -> Column:
-    worded = F.filter(judged["line"], lambda line: line.rlike(_WORD_CHARACTER))
+    def judged(line: Column) -> Column:
+        return F.struct(line.alias("text"), failed_rule(line, rules).alias("rule"))
 
     def failures(rule: str) -> Column:
-        return _count(F.filter(judged, lambda entry: entry["rule"] == rule)).alias(f"n_{rule}_lines")
-
-    return F.struct(
-        let(worded, lambda lines: _count(lines) - _count(F.array_distinct(lines))).alias("n_dup_lines"),
-        *map(failures, LINE_RULES),
-        F.array_join(F.filter(judged, lambda entry: entry["rule"].isNull())["line"], "\n").alias("clean_text"),
+        return F.size(F.filter("lines", lambda line: line["rule"] == rule)).cast("long").alias(f"n_{rule}_lines")
+
+    parsed = (
+        documents.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+        .withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
+        .transform(_count_repeated_words)
+        .withColumn("lines", F.transform(F.split("text", "\n"), judged))
+        .withColumn("worded_lines", F.filter("lines.text", lambda line: line.rlike(r"\S")))
+        .withColumn("clean_text", F.array_join(F.filter("lines", lambda line: line["rule"].isNull())["text"], "\n"))
     )
-
-
-def _word_statistics(words: Column) -> Column:
-    return F.struct(
-        _count(words).alias("n_words"),
-        F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-        _repeated_words(words).alias("n_repeat_words"),
+    n_words = F.size("words").cast("long")
+    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    lost_share = (F.length("text") - F.length("clean_text")) / F.greatest(F.length("text"), F.lit(1))
+    quality = F.struct(
+        n_words.alias("n_words"),
+        F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
+        (F.size("worded_lines") - F.size(F.array_distinct("worded_lines"))).cast("long").alias("n_dup_lines"),
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        (~base_failed & (lost_share <= rules.max_lost_share)).alias("kept"),
+        *map(failures, LINE_RULES),
+        lost_share.alias("lost_share"),
+        "clean_text",
     )
+    # As the output of a generator, the struct is computed once. A later filter would otherwise repeat all the steps.
+    return parsed.select("row", F.explode(F.array(quality)).alias("quality"))
 
 
-def _repeated_words(words: Column) -> Column:
-    """The number of words in windows that occur twice or more, found by sorting so that long texts stay cheap.
+def _count_repeated_words(texts: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``, the ``words`` in windows that occur twice or more. Sorting keeps long texts cheap.
 
     Longs that hold a window's hash above its position sort fast and rule out most windows. The rest are sorted by
-    their text, which makes the count exact.
+    their text, which makes the count exact. The last windows are cut short, and so equal no other.
     """
     low_bits = (1 << _POSITION_BITS) - 1
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, _REPEAT_WINDOW)
+    def window(start: Column) -> list[Column]:
+        return [F.get("words", start + step) for step in range(_REPEAT_WINDOW)]
 
     def spelled_out(code: Column) -> Column:
         start = code.bitwiseAND(low_bits).cast("int")
-        return F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("start"))
-
-    starts = positions(F.size(words) - (_REPEAT_WINDOW - 1))
-    codes = F.transform(starts, lambda start: F.xxhash64(window(start)).bitwiseAND(~low_bits).bitwiseOR(start))
-    suspects = _with_twin(codes, lambda code: F.shiftright(code, _POSITION_BITS))
-    repeated = _with_twin(F.transform(suspects, spelled_out), lambda entry: entry["text"])
-    covered = F.transform(repeated, lambda entry: F.array(*(entry["start"] + n for n in range(_REPEAT_WINDOW))))
-    return _count(F.array_distinct(F.flatten(covered)))
-
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values whose ``key`` another value has too. Sorting the values must bring equal keys together."""
-
-    def beside_twin(ordered: Column) -> Column:
+    def with_twin(ordered: str, key: Callable[[Column], Column]) -> Column:
         def has_twin(value: Column, index: Column) -> Column:
             return (key(value) == key(F.get(ordered, index - 1))) | (key(value) == key(F.get(ordered, index + 1)))
 
         return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(values), beside_twin)
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def _count(values: Column) -> Column:
-    return F.size(values).cast("long")
+    codes = F.transform("words", lambda _, start: F.xxhash64(*window(start)).bitwiseAND(~low_bits).bitwiseOR(start))
+    suspects = F.transform(with_twin("codes", lambda code: F.shiftright(code, _POSITION_BITS)), spelled_out)
+    starts = with_twin("suspects", lambda suspect: suspect["text"])["start"]
+    # Each repeated window adds the words before the next one starts, which are at most all of its own.
+    added = F.transform("starts", lambda start, n: F.least(F.get("starts", n + 1) - start, F.lit(_REPEAT_WINDOW)))
+    return (
+        texts.withColumn("codes", F.sort_array(codes))
+        .withColumn("suspects", F.sort_array(suspects))
+        .withColumn("starts", F.sort_array(starts))
+        .withColumn("n_repeat_words", F.aggregate(added, F.lit(0).cast("long"), lambda total, words: total + words))
+        .drop("codes", "suspects", "starts")
+    )

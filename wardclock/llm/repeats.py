@@ -1,43 +1,68 @@
-"""Exact substring deduplication (Lee et al., 2022) by a suffix array that is partitioned over the cluster.
+"""Exact substring deduplication (Lee et al., 2022) by an enhanced suffix array that is partitioned over the cluster.
 
-1. The corpus is stored as compressed blocks, which gives every byte a lasting address.
-2. Each block is cut into passages (``anchors``). Their anchors' hashes alone are shuffled to find those that recur.
+1. The corpus is stored as compressed blocks of documents, which gives every byte a lasting address without unique ids.
+2. Each block is cut into overlapping passages, such that equal windows of text lie in passages with the same anchor.
+   The anchors' hashes alone are sorted, to find those that recur.
 3. Only the passages of recurring anchors are shuffled, by anchor. Equal windows are now in the same task, which sorts
-   their suffixes and scans the interval tree for maximal repeats (``interval_tree``). Bytes are compared, not hashes.
+   their suffixes and scans the common-prefix interval tree for maximal repeats. Bytes are compared, not hashes.
 4. The occurrences go back to their blocks, where all but the first of each group are cut out.
 
 An anchor that is too crowded for one task is split down to single windows. The tree of each is a single interval, which
 a Spark aggregation finds with its usual partial sums, so no group is ever gathered in one place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardclock.llm import text_blocks
-from wardclock.llm.anchors import MIN_WINDOW, cut_passages
-from wardclock.llm.arrays import bounded_runs, flat_bytes, lists_by_key, offsets_of, ranges
-from wardclock.llm.corpus import LAST_ID
-from wardclock.llm.interval_tree import Groups, maximal_repeats
-from wardclock.llm.tasks import Batches, map_batches
-from wardclock.llm.text_blocks import ROW_SHIFT
-from wardclock.operators.joins import join_dimension
-from wardclock.storage.workspace import set_aside
-
-_TEXT_BYTES_PER_SLOT = 16 << 20
+from wardclock.llm.arrays import binary_runs, bounded_runs, flat_bytes, offsets_of, ranges, text_slices
+from wardclock.operators.joins import fits_in_broadcast
+from wardclock.storage.workspace import new_folder
+
+MIN_LENGTH = 100
+
+# Stands for the byte before the start of a string, which differs from everything, and for several different bytes.
+DIVERSE = -1
+
+# A byte's address is its `block` and its `place`: its document's number in the block, shifted, plus its offset there.
+_ROW_SHIFT = 32
+_BLOCK_BYTES = 1 << 20
 _ENTRIES_AT_ONCE = 1 << 20
 _PASSAGE_BYTES_AT_ONCE = 4 << 20
-_NO_BLOCK = -1
+_WINDOWS_AT_ONCE = 1 << 15
+
+# Where a document without an id ranks.
+_LAST_ID = 2**63 - 1
+
+# Anchors are chosen and hashed a machine word at a time.
+_WORD = 8
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_LOW_HALF = np.uint64((1 << 32) - 1)
 
 _PASSAGES = "anchor long, lead long, passage binary, block long, doc_ids array<long>, places array<long>"
-_OCCURRENCES = "first_block long, first_place long, length long, doc_id long, block long, place long"
+_OCCURRENCES = ("first_block", "first_place", "length", "doc_id", "block", "place")
+
+Batches = Iterator[pa.RecordBatch]
 
 
-def remove_repeats(documents: DataFrame, min_length: int = 100, crowd_size: int = 100_000) -> DataFrame:
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a digest of what remains."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return remove_repeats(documents, MIN_LENGTH).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, crowd_size: int = 100_000) -> DataFrame:
     """Remove every byte that lies in a string of ``min_length`` bytes which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further left in the same one. There is a row per input row, with
@@ -47,18 +72,30 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, crowd_size: int
     A null text is empty, and a long one is searched whole. Every row is a document: rows with equal ids count in input
     order, and rows without an id come last. Other columns are ignored, and an empty table gives no rows.
     """
-    blocks = text_blocks.store_blocks(documents)
-    passages, crowded = _partitioned_suffixes(blocks, min_length, crowd_size)
+    blocks = _store_blocks(documents)
+    passages, crowded = _recurring_passages(blocks, min_length, crowd_size)
     scan = partial(_later_occurrences, min_length=min_length)
-    cuts = map_batches(passages, scan, "block long, starts array<long>, ends array<long>")
+    cuts = passages.mapInArrow(scan, "block long, starts array<long>, ends array<long>")
     if crowded is not None:
-        later = crowded.where("block <> first_block OR place <> first_place")
-        starts = later.groupBy("block").agg(F.collect_list("place").alias("starts"))
-        cuts = cuts.union(starts.withColumn("ends", F.transform("starts", lambda start: start + min_length)))
-    return text_blocks.cut_out(blocks, cuts)
+        copies, originals, windows = _crowded_windows(crowded, min_length)
+        later_copies = copies.join(originals.select("first.*"), ["block", "place"], "left_anti")
+        later_windows = windows.where(F.col("first") != F.col("head")).select("first.*", "window")
+        cuts = cuts.union(
+            later_copies.select("block", "place", F.length("passage").alias("length"))
+            .union(later_windows.select("block", "place", F.length("window")))
+            .groupBy("block")
+            .agg(F.collect_list("place"), F.collect_list(F.col("place") + F.col("length")))
+        )
+
+    per_block = cuts.groupBy("block").agg(
+        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")
+    )
+    return blocks.join(per_block.hint("merge"), "block", "left").mapInArrow(
+        _cut_blocks, "doc_id long, n_bytes long, removed array<struct<start:long, end:long>>, kept binary"
+    )
 
 
-def repeat_groups(documents: DataFrame, min_length: int = 100, crowd_size: int = 100_000) -> DataFrame:
+def repeat_groups(documents: DataFrame, min_length: int = MIN_LENGTH, crowd_size: int = 100_000) -> DataFrame:
     """The repeats behind ``remove_repeats``, as a row for every occurrence of every group.
 
     The columns are ``group_id``, the ``length`` in bytes, ``n_occurrences``, ``doc_id``, the ``start`` in bytes and
@@ -66,10 +103,22 @@ def repeat_groups(documents: DataFrame, min_length: int = 100, crowd_size: int =
     reported in parts only around a stretch that is shared more widely, and that stretch is a group of its own.
     Odd input is treated as in ``remove_repeats``.
     """
-    passages, crowded = _partitioned_suffixes(text_blocks.store_blocks(documents), min_length, crowd_size)
-    found = map_batches(passages, partial(_all_occurrences, min_length=min_length), _OCCURRENCES)
-    found = set_aside(found if crowded is None else found.unionByName(crowded), "repeat-occurrences")
-
+    spark = documents.sparkSession
+    passages, crowded = _recurring_passages(_store_blocks(documents), min_length, crowd_size)
+    scan = partial(_all_occurrences, min_length=min_length)
+    found = passages.mapInArrow(scan, ", ".join(f"{name} long" for name in _OCCURRENCES))
+    if crowded is not None:
+        copies, _, windows = _crowded_windows(crowded, min_length)
+        found = found.union(
+            copies.join(windows, "passage").select(
+                "head.block", "head.place", F.lit(min_length), "doc_id", "block", F.col("place") + F.col("shift")
+            )
+        )
+    path = new_folder(spark, "repeat-occurrences")
+    found.write.parquet(path)
+    found = spark.read.parquet(path)
+
+    # Parts whose occurrences lie the same way around their first ones, and that overlap there, form a chain.
     part_key = ["first_block", "first_place", "length"]
     layout = F.bit_xor(F.xxhash64("block", F.col("place") - F.col("first_place"))).alias("layout")
     parts = found.groupBy(*part_key).agg(F.count("*").alias("n_occurrences"), layout)
@@ -78,7 +127,7 @@ def repeat_groups(documents: DataFrame, min_length: int = 100, crowd_size: int =
     end = F.col("first_place") + F.col("length")
     is_apart = F.col("first_place") > F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
     chains = (
-        parts.withColumn("first_row", F.shiftright("first_place", ROW_SHIFT))
+        parts.withColumn("first_row", F.shiftright("first_place", _ROW_SHIFT))
         .withColumn("is_apart", is_apart)
         .withColumn("chain", F.count_if("is_apart").over(along))
         .groupBy(*chain_key, "chain")
@@ -89,107 +138,285 @@ def repeat_groups(documents: DataFrame, min_length: int = 100, crowd_size: int =
         F.xxhash64(*part_key).alias("group_id"),
         (F.col("end") - F.col("first_place")).alias("length"),
         "n_occurrences",
-        F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"),
-        F.col("place").bitwiseAND((1 << ROW_SHIFT) - 1).alias("start"),
-        F.expr("block = first_block AND place = first_place").alias("is_first"),
+        F.nullif("doc_id", F.lit(_LAST_ID)).alias("doc_id"),
+        F.col("place").bitwiseAND((1 << _ROW_SHIFT) - 1).alias("start"),
+        ((F.col("block") == F.col("first_block")) & (F.col("place") == F.col("first_place"))).alias("is_first"),
     )
 
 
-def _partitioned_suffixes(blocks: DataFrame, min_length: int, crowd_size: int) -> tuple[DataFrame, DataFrame | None]:
-    """The passages of ordinary recurring anchors, sorted by anchor, and the occurrences under crowded ones, if any."""
-    if min_length < MIN_WINDOW:
-        raise ValueError(f"min_length must be at least {MIN_WINDOW}")
-    census = set_aside(_anchor_census(blocks, min_length, crowd_size), "recurring-anchors")
-    recurring = census.where(F.col("block") != _NO_BLOCK)
-    crowds = census.where(F.col("block") == _NO_BLOCK).select(F.explode("anchors").alias("anchor"))
-
-    def passages_of(anchors: DataFrame) -> DataFrame:
-        wanted = anchors.groupBy("block").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
-        cut = partial(_cut_wanted, min_length=min_length)
-        return map_batches(text_blocks.with_content(blocks, wanted, "inner"), cut, _PASSAGES)
+def _store_blocks(documents: DataFrame) -> DataFrame:
+    """The stored table of ``block`` numbers, which follow the input order, and their compressed ``content``."""
 
-    def by_crowding(how: str) -> DataFrame:
-        chosen = join_dimension(recurring.select("block", F.explode("anchors").alias("anchor")), crowds, ["anchor"], how)
-        return passages_of(chosen.groupBy("block").agg(F.collect_list("anchor").alias("anchors")))
+    def close_blocks(batches: Batches) -> Batches:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _BLOCK_BYTES)):
+            content = pa.BufferOutputStream()
+            with pa.ipc.new_stream(content, part.schema, options=options) as writer:
+                writer.write_batch(part)
+            yield pa.record_batch({"content": [content.getvalue().to_pybytes()]})
 
-    if crowds.isEmpty():
-        ordinary, crowded = passages_of(recurring), None
-    else:
-        ordinary, crowded = by_crowding("left_anti"), _window_groups(by_crowding("left_semi"), min_length)
-    return ordinary.repartition("anchor").sortWithinPartitions("anchor"), crowded
+    spark = documents.sparkSession
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    blocks = texts.mapInArrow(close_blocks, "content binary").withColumn("block", F.monotonically_increasing_id())
+    path = new_folder(spark, "text-blocks")
+    # A reader holds a whole row group of these large rows, so the groups are kept small.
+    blocks.write.option("parquet.block.size", 16 * _BLOCK_BYTES).parquet(path, compression="none")
+    return spark.read.parquet(path)
 
 
-def _anchor_census(blocks: DataFrame, min_length: int, crowd_size: int) -> DataFrame:
-    """Lists of the ``anchors`` of each ``block`` that recur, and under ``_NO_BLOCK`` those that are crowded."""
-    slots = (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // _TEXT_BYTES_PER_SLOT + 1
-    slots = max(slots, 4 * blocks.sparkSession.sparkContext.defaultParallelism)
+def _recurring_passages(blocks: DataFrame, min_length: int, crowd_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The passages of ordinary recurring anchors, sorted by anchor, and those of crowded anchors, if there are any."""
+    if min_length < _WORD:
+        raise ValueError(f"min_length must be at least {_WORD}")
+    spark = blocks.sparkSession
+    folder = new_folder(spark, "anchors")
 
     def list_anchors(batches: Batches) -> Batches:
-        for block, texts, _ in text_blocks.open_blocks(batches):
+        for block, texts, _ in _open_blocks(batches):
             anchors, uses = np.unique(cut_passages(*flat_bytes(texts["text"]), min_length).anchors, return_counts=True)
-            columns = lists_by_key(anchors % slots, anchors, uses.astype(np.int32))
-            yield pa.record_batch([*columns, np.full(len(columns[0]), block)], ["slot", "anchors", "uses", "block"])
+            yield pa.record_batch({"anchor": anchors, "block": np.full(len(anchors), block), "uses": uses})
+
+    def keep_recurring(batches: Batches) -> Batches:
+        # The two ends of a batch may have their twins in another. If they have none, they cost a passage each.
+        for batch in batches:
+            is_twin = np.concatenate([[True], np.diff(batch["anchor"].to_numpy()) == 0, [True]])
+            yield batch.filter(is_twin[1:] | is_twin[:-1] | (batch["uses"].to_numpy() > 1))
+
+    # Sorting by block as well spreads a hot anchor over as many tasks as it needs.
+    listed = blocks.mapInArrow(list_anchors, "anchor long, block long, uses long").orderBy("anchor", "block")
+    listed.mapInArrow(keep_recurring, listed.schema).write.parquet(f"{folder}/recurring")
+    recurring = spark.read.parquet(f"{folder}/recurring")
+    totals = recurring.groupBy("anchor").agg(F.sum("uses").alias("uses"))
+    totals.where(F.col("uses") > crowd_size).select("anchor").write.parquet(f"{folder}/crowds")
+    crowds = spark.read.parquet(f"{folder}/crowds")
+
+    def passages_of(anchors: DataFrame) -> DataFrame:
+        # Being a left join like the final one, this one shares its shuffle of the blocks.
+        wanted = anchors.groupBy("block").agg(F.collect_list("anchor").alias("anchors"))
+        cut = partial(_cut_wanted, min_length=min_length)
+        return blocks.join(wanted.hint("merge"), "block", "left").mapInArrow(cut, _PASSAGES)
 
-    def find_recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _find_recurring(batches, crowd_size)
+    crowded = None
+    if not crowds.isEmpty():
+        if fits_in_broadcast(crowds):
+            crowds = F.broadcast(crowds)
+        passages_of(recurring.join(crowds, "anchor", "left_semi")).write.parquet(f"{folder}/crowded")
+        crowded = spark.read.parquet(f"{folder}/crowded")
+        recurring = recurring.join(crowds, "anchor", "left_anti")
+    return passages_of(recurring).repartition("anchor").sortWithinPartitions("anchor"), crowded
 
-    schema = "slot long, anchors array<long>, uses array<int>, block long"
-    listed = map_batches(blocks.select("block", "content"), list_anchors, schema)
-    return listed.groupBy("slot").applyInArrow(find_recurring, "block long, anchors array<long>")
 
+def _crowded_windows(passages: DataFrame, min_length: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three tables for crowded anchors, whose equal passages collapse before they are split into windows.
+
+    * The copies: every occurrence of each ``passage``.
+    * The originals: the ``first`` occurrence of each distinct ``passage``.
+    * Each repeated ``window`` of an original, ``shift`` bytes into it, with its own ``first`` occurrence and the
+      ``head`` of its group.
+    """
+    occurrences = F.arrays_zip(F.col("doc_ids").alias("doc_id"), F.col("places").alias("place"))
+    copies = passages.select("passage", "block", F.inline(occurrences))
+    originals = copies.groupBy("passage").agg(
+        F.min(F.struct("doc_id", "block", "place")).alias("first"), F.count("*").alias("copies")
+    )
+    windows = (
+        originals.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("passage") - min_length)))
+        .withColumn("window", F.col("passage").substr(F.col("shift") + 1, F.lit(min_length)))
+        .withColumn("first", F.col("first").withField("place", F.col("first.place") + F.col("shift")))
+    )
+    groups = windows.groupBy("window").agg(F.min("first").alias("head"), F.sum("copies").alias("size"))
+    return copies, originals, windows.join(groups.where(F.col("size") > 1).hint("merge"), "window")
 
-def _find_recurring(batches: Batches, crowd_size: int) -> Batches:
-    """Stream one slot's entries past a tally of its distinct anchors, so that a hot anchor takes no extra memory."""
-    anchors = uses = blocks = np.zeros(0, np.int64)
+
+def _open_blocks(batches: Batches, *lists: str) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray]]]:
+    """For each row: the block's number, its ``doc_id`` and ``text`` columns, and the row's named ``lists``."""
     for batch in batches:
-        sizes = batch["anchors"].value_lengths().to_numpy()
-        anchors = np.append(anchors, batch["anchors"].flatten())
-        order = np.argsort(anchors, kind="stable")
-        anchors = anchors[order]
-        uses = np.append(uses, batch["uses"].flatten())[order]
-        blocks = np.append(blocks, np.repeat(batch["block"].to_numpy(), sizes))[order]
-
-        firsts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-        totals = np.add.reduceat(uses, firsts)
-        untold = np.repeat(totals > 1, np.diff(firsts, append=len(anchors))) & (blocks != _NO_BLOCK)
-        yield pa.record_batch(lists_by_key(blocks[untold], anchors[untold]), ["block", "anchors"])
-        anchors, uses, blocks = anchors[firsts], totals, np.where(totals > 1, _NO_BLOCK, blocks[firsts])
-    crowded = uses > max(crowd_size, 1)
-    yield pa.record_batch(lists_by_key(blocks[crowded], anchors[crowded]), ["block", "anchors"])
+        for row, block in enumerate(batch["block"].to_pylist()):
+            content = batch["content"][row].as_buffer()
+            texts = pa.ipc.open_stream(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+            yield block, texts, [batch[name][row : row + 1].flatten().to_numpy() for name in lists]
 
 
 def _cut_wanted(batches: Batches, min_length: int) -> Batches:
     """Each block's passages with wanted anchors. Equal ones travel once, with the list of their places."""
-    for block, texts, (wanted,) in text_blocks.open_blocks(batches, "anchors"):
+    with_wanted = (batch.filter(batch["anchors"].is_valid()) for batch in batches)
+    for block, texts, (wanted,) in _open_blocks(with_wanted, "anchors"):
         data, offsets = flat_bytes(texts["text"])
         passages = cut_passages(data, offsets, min_length)
         chosen = np.array(passages)[:, np.isin(passages.anchors, wanted)]
-        content, doc_ids = data.tobytes(), texts["doc_id"].fill_null(LAST_ID).to_numpy()
+        content, doc_ids = data.tobytes(), texts["doc_id"].fill_null(_LAST_ID).to_numpy()
         for some in bounded_runs(chosen[2] - chosen[1], _PASSAGE_BYTES_AT_ONCE):
             rows, starts, ends, leads, anchors = chosen[:, some]
             cut = [content[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
             coded = pa.array(cut, pa.binary()).dictionary_encode()
-            codes, places = coded.indices.to_numpy(), (rows << ROW_SHIFT) + starts - offsets[rows]
+            codes, places = coded.indices.to_numpy(), (rows << _ROW_SHIFT) + starts - offsets[rows]
             _, firsts = np.unique(codes, return_index=True)
-            _, *occurrences = lists_by_key(codes, doc_ids[rows], places)
+            _, *occurrences = _lists_by_key(codes, doc_ids[rows], places)
             columns = [anchors[firsts], leads[firsts], coded.dictionary, np.full(len(firsts), block), *occurrences]
             yield pa.record_batch(columns, ["anchor", "lead", "passage", "block", "doc_ids", "places"])
 
 
-def _window_groups(passages: DataFrame, min_length: int) -> DataFrame:
-    """The occurrences of each repeated window of crowded ``passages``."""
-    shifted = passages.withColumn("shift", F.expr(f"explode(sequence(0, length(passage) - {min_length}))"))
-    windows = shifted.select(
-        F.expr(f"substring(passage, shift + 1, {min_length})").alias("window"),
-        F.expr("zip_with(doc_ids, places, (id, at) -> struct(id AS doc_id, block, at + shift AS place))").alias("found"),
-    )
-    groups = windows.groupBy("window").agg(F.min(F.array_min("found")).alias("first"), F.sum(F.size("found")).alias("n"))
-    return windows.join(groups.where("n > 1").hint("merge"), "window").select(
-        F.col("first.block").alias("first_block"),
-        F.col("first.place").alias("first_place"),
-        F.lit(min_length).cast("long").alias("length"),
-        F.inline("found"),
-    )
+def _cut_blocks(batches: Batches) -> Batches:
+    """Each block's documents without the places from ``starts`` to before ``ends``, which may overlap."""
+    for _, texts, (starts, ends) in _open_blocks(batches, "starts", "ends"):
+        data, offsets = flat_bytes(texts["text"])
+        starts, ends = np.sort(starts), np.sort(ends)
+        is_gap = starts[1:] > ends[:-1]
+        starts, ends = np.append(starts[:1], starts[1:][is_gap]), np.append(ends[:-1][is_gap], ends[-1:])
+        rows = starts >> _ROW_SHIFT
+        starts, ends = starts - (rows << _ROW_SHIFT), ends - (rows << _ROW_SHIFT)
+        first_cuts = np.searchsorted(rows, np.arange(len(offsets)))
+        removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+
+        edges = np.column_stack([starts, ends]) + offsets[rows, None]
+        stretches = np.diff(edges.ravel(), prepend=0, append=len(data))
+        kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+        yield pa.record_batch(
+            {
+                "doc_id": texts["doc_id"],
+                "n_bytes": np.diff(offsets),
+                "removed": pa.ListArray.from_arrays(pa.array(first_cuts, pa.int32()), removed),
+                "kept": binary_runs(kept, offsets - offsets_of(ends - starts)[first_cuts]),
+            }
+        )
+
+
+def _lists_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """The distinct ``keys`` in order and, for each column, the list of its values under each key."""
+    order = np.argsort(keys, kind="stable")
+    distinct, sizes = np.unique(keys, return_counts=True)
+    offsets = pa.array(offsets_of(sizes), pa.int32())
+    return [pa.array(distinct), *(pa.ListArray.from_arrays(offsets, column[order]) for column in columns)]
+
+
+class Passages(NamedTuple):
+    """Per passage: the number of its text, its byte range, the bytes before its anchor, and the anchor's hash."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    leads: np.ndarray
+    anchors: np.ndarray
+
+
+def cut_passages(data: np.ndarray, offsets: np.ndarray, window: int) -> Passages:
+    """The passages of the texts that lie end to end in ``data``. None crosses from one text into the next.
+
+    The anchor of a window is its minimizer (Roberts et al., 2004): the stretch of a third of its length whose first
+    word hashes lowest. It depends on the window's own bytes alone. Neighbouring windows mostly agree on it, and a
+    passage is a run of windows that do. Every window lies in exactly one passage.
+    """
+    count, choices = len(data) - window + 1, _max_lead(window) + 1
+    if count <= 0:
+        return Passages(*[np.zeros(0, np.int64)] * 5)
+    words, parts = np.ndarray(len(data) - _WORD + 1, "<u8", data, strides=(1,)), []
+    for first in range(0, count, _WINDOWS_AT_ONCE):
+        some = words[first : min(first + _WINDOWS_AT_ONCE, count) + choices - 1]
+        smallest, reach = (some * _MIX) & ~_LOW_HALF | np.arange(len(some), dtype=np.uint64), 1
+        while reach < choices:
+            step = min(reach, choices - reach)
+            smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+        changes = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
+        parts.append(np.array([changes, (smallest[changes] & _LOW_HALF).astype(np.int64)]) + first)
+    runs = np.concatenate(parts, axis=1)
+    first_windows, places = runs[:, np.diff(runs[1], prepend=-1) != 0]
+
+    rows = np.searchsorted(offsets, places, "right") - 1
+    starts = np.maximum(first_windows, offsets[rows])
+    ends = np.minimum(np.append(first_windows[1:], count) + window - 1, offsets[rows + 1])
+    rows, starts, ends, places = np.array([rows, starts, ends, places])[:, ends - starts >= window]
+
+    last_word, hashes = window - _max_lead(window) - _WORD, np.zeros(len(places), np.uint64)
+    for skip in [*range(0, last_word, _WORD), last_word]:
+        hashes = (hashes ^ words[places + skip]) * _MIX
+        hashes ^= hashes >> np.uint64(29)
+    return Passages(rows, starts, ends, places - starts, hashes.view(np.int64))
+
+
+def _max_lead(window: int) -> int:
+    """The most bytes that a passage can have before its anchor, and also after it."""
+    return window - max(window // 3, _WORD)
+
+
+class Groups(NamedTuple):
+    """Repeats of ``lengths`` with ``sizes`` occurrences, which are listed in turn by string and offset in it."""
+
+    lengths: np.ndarray
+    sizes: np.ndarray
+    strings: np.ndarray
+    offsets: np.ndarray
+
+
+def maximal_repeats(
+    strings: Sequence[bytes], leads: np.ndarray, anchors: np.ndarray, min_length: int
+) -> Iterator[Groups]:
+    """The maximal repeats of ``min_length`` bytes or more among passages, a slice of their suffix array at a time.
+
+    The passages are laid out in a matrix so that their anchors start in the same column. Long enough equal stretches
+    then start in the same column too, and the suffix array falls into one independent slice per column.
+    """
+    anchor_column = _max_lead(min_length)
+    width = anchor_column + min_length
+    begins = anchor_column - leads
+    ends = begins + np.fromiter(map(len, strings), np.int64, len(strings))
+    padded = ((bytes(begin) + text).ljust(width, b"\0") for begin, text in zip(begins.tolist(), strings, strict=True))
+    matrix = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, width)
+    distinct, buckets = np.unique(anchors, return_inverse=True)
+
+    # A repeat can only start where two passages part when read leftwards from their anchor.
+    order, shared, same_bucket = _sort_with_common_prefixes(buckets, matrix[:, :anchor_column][:, ::-1], leads)
+    may_start = np.zeros((anchor_column + 1, len(distinct)), bool)
+    may_start[anchor_column - shared[same_bucket], buckets[order[1:][same_bucket]]] = True
+
+    for column in np.flatnonzero(may_start.any(axis=1)):
+        chosen = np.flatnonzero(may_start[column][buckets] & (begins <= column) & (ends - column >= min_length))
+        order, shared, _ = _sort_with_common_prefixes(buckets[chosen], matrix[chosen, column:], ends[chosen] - column)
+        suffixes = chosen[order]
+        before = np.where(begins[suffixes] < column, matrix[suffixes, column - 1].astype(np.int64), DIVERSE)
+        depths = np.where(shared >= min_length, shared, 0)
+        if intervals := list(left_diverse_intervals(depths.tolist(), before.tolist())):
+            lengths, firsts, stops = np.array(intervals).T
+            members = suffixes[ranges(firsts, stops - firsts)]
+            yield Groups(lengths, stops - firsts, members, column - begins[members])
+
+
+def left_diverse_intervals(common_prefixes: list[int], bytes_before: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Prefix length, first index and end index of each interval of sorted suffixes that is a maximal repeat.
+
+    Sorted suffixes that share a prefix form an interval, and the intervals nest into a tree, which one pass with a
+    stack walks bottom-up (Abouelhoda, Kurtz and Ohlebusch, 2004). No interval's prefix can be extended to the right. If
+    the bytes before its suffixes are not all the same, it cannot be extended to the left either.
+
+    ``common_prefixes[i]`` is shared by suffixes ``i`` and ``i + 1``. Children come before their parent.
+    """
+    stack = [[0, 0, DIVERSE]]
+    for index, (depth, before) in enumerate(zip([*common_prefixes, 0], bytes_before, strict=False)):
+        first = index
+        while depth < stack[-1][0]:
+            length, first, seen = stack.pop()
+            if seen != before:
+                before = DIVERSE
+            if before == DIVERSE:
+                yield length, first, index + 1
+        if depth > stack[-1][0]:
+            stack.append([depth, first, before])
+        elif stack[-1][2] != before:
+            stack[-1][2] = DIVERSE
+
+
+def _sort_with_common_prefixes(
+    buckets: np.ndarray, rows: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort zero-padded rows within buckets. Also give the bytes that neighbours share, and if they share a bucket."""
+    # The closing column keeps rows from being empty, and later marks the end of those that are equal throughout.
+    closed = np.zeros((len(rows), rows.shape[1] + 1), np.uint8)
+    closed[:, :-1] = rows
+    order = np.lexsort((lengths, closed.view(f"S{closed.shape[1]}").ravel(), buckets))
+    closed, lengths, buckets = closed[order], lengths[order], buckets[order]
+    differs = closed[1:] != closed[:-1]
+    differs[:, -1] = True
+    shared = np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
+    return order, shared, buckets[1:] == buckets[:-1]
 
 
 class _Occurrences:
@@ -252,10 +479,11 @@ def _later_occurrences(batches: Batches, min_length: int) -> Batches:
         repeated = np.flatnonzero(ends)
         at, owners = found.of_strings(repeated)
         cuts = found.places[at] + starts[repeated][owners], found.places[at] + ends[repeated][owners]
-        yield pa.record_batch(lists_by_key(found.blocks[at], *cuts), ["block", "starts", "ends"])
+        yield pa.record_batch(_lists_by_key(found.blocks[at], *cuts), ["block", "starts", "ends"])
 
 
 def _all_occurrences(batches: Batches, min_length: int) -> Batches:
+    """Every occurrence of every group, beside the address of the group's first."""
     for found in _whole_anchors(batches):
         for groups, is_earliest in found.groups(min_length):
             heads = found.firsts[groups.strings[is_earliest]]
@@ -264,5 +492,4 @@ def _all_occurrences(batches: Batches, min_length: int) -> Batches:
             for some in bounded_runs(found.counts[groups.strings], _ENTRIES_AT_ONCE):
                 at, owners = found.of_strings(groups.strings[some])
                 where = [found.doc_ids[at], found.blocks[at], found.places[at] + groups.offsets[some][owners]]
-                names = ["first_block", "first_place", "length", "doc_id", "block", "place"]
-                yield pa.record_batch([*keys[:, some][:, owners], *where], names)
+                yield pa.record_batch([*keys[:, some][:, owners], *where], list(_OCCURRENCES))

@@ -1,49 +1,46 @@
 """Near-duplicate detection by SimHash, searched with deletion-variant signatures (Zhang et al., "HmSearch", 2013).
 
-Two 64-bit fingerprints that differ in at most k bits, cut into k // 2 + 1 segments, have a segment that differs in at
-most one. So each segment is indexed once per bit, with that bit as a wildcard. Equal signatures are the candidates,
-and their full distance is verified. No link is missed.
+1. Every text gets a 64-bit fingerprint. Only the distinct fingerprints go on, so exact copies cost nothing more.
+2. Two fingerprints that differ in at most k bits, cut into k // 2 + 1 segments, have a segment that differs in at most
+   one. So each segment is indexed once per bit, with that bit as a wildcard. Equal signatures are the candidates, and
+   their full distance is verified. No link is missed.
+3. The links are contracted to connected components, and each document learns the smallest id in its own.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardclock.llm.arrays import bounded_runs
-from wardclock.llm.components import connected_components
-from wardclock.llm.corpus import LAST_ID, boxed, id_key, text_key
-from wardclock.llm.tasks import Batches, map_batches, per_text
-from wardclock.operators.joins import join_dimension
-from wardclock.storage.workspace import set_aside
+from wardclock.operators.joins import fits_in_broadcast
+from wardclock.storage.workspace import new_folder
+
+SHINGLE_WORDS = 4
+MAX_DISTANCE = 4
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _LINKS_AT_ONCE = 1 << 17
 
+# Where a document without an id ranks.
+_LAST_ID = 2**63 - 1
 
-def fingerprint(text: bytes, shingle_words: int = 4) -> int:
-    """The unsigned SimHash of UTF-8 ``text``: each bit that is set in over half the XXH64 hashes of its shingles.
 
-    Words lie between ASCII white space, and only A-Z are lower-cased. A text with fewer words than a shingle is one
-    shingle, and a text without words has the fingerprint zero.
-    """
-    words = text.lower().split()
-    windows = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
-    hashes = map(xxh64_intdigest, map(b" ".join, windows), repeat(_SEED))
-    votes, total = np.zeros(64, np.int64), 0
-    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        total += len(some)
-    return int.from_bytes(np.packbits(2 * votes > total).tobytes(), "little")
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    groups = near_duplicate_groups(documents, SHINGLE_WORDS, MAX_DISTANCE)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """One row per input row: ``doc_id``, its ``fingerprint`` as a signed long, and ``component_id``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. ``component_id`` is the smallest id that links
@@ -52,107 +49,153 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     Texts count whole, however long. Null, empty and blank texts have the fingerprint zero, which links like any other.
     Repeated rows each get their row. Other columns are ignored, and an empty table gives no rows.
     """
-    prints = _fingerprints(documents, shingle_words)
-    component_id = F.nullif(F.col("keeper.id_key"), F.lit(LAST_ID)).alias("component_id")
+    prints = _store_fingerprints(documents, shingle_words)
+    component_id = F.nullif(F.col("keeper.id_rank"), F.lit(_LAST_ID)).alias("component_id")
     return prints.join(_keepers(prints, max_distance), "fingerprint").select("doc_id", "fingerprint", component_id)
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     That is the row with the smallest id, where a null id counts as the largest. Among equal ids a hash of the text
-    decides, and of rows equal in both, any one stays.
+    decides, and of rows equal in both, any one stays. The texts are shuffled once, by id, so no group is a hot key.
     """
-    keepers = _keepers(_fingerprints(documents, shingle_words), max_distance).where("keeper = earliest")
-    keys = ["id_key", "text_key"]
-    rows = boxed(documents, id_key(), text_key()).dropDuplicates(keys)
-    return rows.join(keepers.select("keeper.*"), keys).select("row.*")
+    keepers = _keepers(_store_fingerprints(documents, shingle_words), max_distance)
+    kept_keys = keepers.where(F.col("keeper") == F.col("earliest")).select("keeper.*")
+    rows = _with_row_keys(documents).dropDuplicates(kept_keys.columns)
+    return rows.join(kept_keys, kept_keys.columns).select("row.*")
 
 
-def close_links(
-    fingerprints: DataFrame, max_distance: int = 4, crowd_size: int = 32, tile_size: int = 8192
-) -> DataFrame:
-    """Links ``a``, ``b`` that connect distinct ``fingerprint`` values just as all pairs within ``max_distance`` do.
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The unsigned SimHash of UTF-8 ``text``: each bit that is set in over half the XXH64 hashes of its shingles.
 
-    A signature whose segment values each have at most ``crowd_size`` fingerprints is joined with itself. A more crowded
-    one, as a large family of near copies makes, would give too many pairs. Its fingerprints are dealt into tiles of
-    about ``tile_size``, and each pair of tiles is verified on its own and yields only a spanning forest.
+    Words lie between ASCII white space, and only A-Z are lower-cased. A text with fewer words than a shingle is one
+    shingle, and a text without words has the fingerprint zero.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be from 0 to 63")
-    # Even the smallest distances get two segments, which leaves room in a signature for the wildcard's position.
-    segments = fingerprints.select("fingerprint", _segments(max(max_distance // 2 + 1, 2)))
-    crowds = segments.groupBy("low", "high", "segment").count().where(F.col("count") > crowd_size)
-    tiles = F.ceil(F.sum("count") / tile_size).alias("tiles")
-    crowded = set_aside(_with_signatures(crowds).groupBy("signature").agg(tiles), "crowded-signatures")
-    index = join_dimension(_with_signatures(segments), crowded, ["signature"], "left")
-    joined = _join_and_verify(index.where("tiles IS NULL"), max_distance)
-    return joined.union(_verify_in_tiles(index.where("tiles IS NOT NULL"), max_distance))
+    words = text.lower().split()
+    windows = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
+    hashes = map(xxh64_intdigest, map(b" ".join, windows), repeat(_SEED))
+    votes, total = np.zeros(64, np.int64), 0
+    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
+        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        total += len(some)
+    return int.from_bytes(np.packbits(2 * votes > total).tobytes(), "little")
 
 
-def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    def of_texts(texts: pa.Array) -> pa.Array:
-        prints = [fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]
-        return pa.array(np.array(prints, np.uint64).view(np.int64))
+def _with_row_keys(documents: DataFrame) -> DataFrame:
+    """Each row as one struct, so that its column names clash with nothing, and the two keys that rank it."""
+    return documents.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id_rank"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+
 
+def _store_fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """Read every text once, and store the narrow table that all later steps work on."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
-    column = per_text(documents.sparkSession, of_texts, "long").alias("fingerprint")
-    return set_aside(documents.select(F.col("doc_id").cast("long"), id_key(), text_key(), column), "fingerprints")
+
+    @F.arrow_udf("long")
+    def simhash(texts: pa.Array) -> pa.Array:
+        prints = (fingerprint(text.as_py() or b"", shingle_words) for text in texts.cast(pa.large_binary()))
+        return pa.array(np.fromiter(prints, np.uint64, len(texts)).view(np.int64))
+
+    spark = documents.sparkSession
+    prints = _with_row_keys(documents).select(
+        F.col("row.doc_id").cast("long").alias("doc_id"),
+        "id_rank",
+        "text_hash",
+        simhash(F.col("row.text").cast("string")).alias("fingerprint"),
+    )
+    path = new_folder(spark, "fingerprints")
+    prints.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _keepers(prints: DataFrame, max_distance: int) -> DataFrame:
     """Per distinct ``fingerprint``, the keys of its ``earliest`` row and of the ``keeper`` of its whole group."""
-    earliest = F.min(F.struct("id_key", "text_key")).alias("earliest")
-    distinct = set_aside(prints.groupBy("fingerprint").agg(earliest), "distinct-fingerprints")
+    spark = prints.sparkSession
+    folder = new_folder(spark, "near-duplicates")
+    earliest = F.min(F.struct("id_rank", "text_hash")).alias("earliest")
+    prints.groupBy("fingerprint").agg(earliest).write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+
     components = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "leader")
-    linked = set_aside(distinct.join(components, "fingerprint"), "linked-fingerprints")
+    distinct.join(components, "fingerprint").write.parquet(f"{folder}/linked")
+    linked = spark.read.parquet(f"{folder}/linked")
+
     keepers = linked.join(linked.groupBy("leader").agg(F.min("earliest").alias("keeper")), "leader")
     found = distinct.join(keepers.select("fingerprint", "keeper"), "fingerprint", "left")
     return found.withColumn("keeper", F.coalesce("keeper", "earliest"))
 
 
-def _segments(count: int) -> Column:
-    """A row for each ``segment`` of the fingerprint, which holds its bits from ``low`` to before ``high``."""
-
-    def segment(low: int, high: int) -> Column:
-        bits = F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << high - low) - 1)
-        return F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"), bits.alias("segment"))
-
-    return F.inline(F.array(*(segment(*ends) for ends in pairwise(64 * n // count for n in range(count + 1)))))
-
-
-def _with_signatures(segments: DataFrame) -> DataFrame:
-    """A row per wildcard. Its ``signature`` packs the segment's other bits, a first-bit flag and the bit's position."""
-    masked = "segment & ~shiftleft(1L, wildcard - low)"
-    return segments.withColumn("wildcard", F.expr("explode(sequence(low, high - 1))")).withColumn(
-        "signature", F.expr(f"shiftleft({masked}, 7) | if(wildcard = low, 64, 0) | wildcard")
-    )
+def close_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd_size: int = 32, tile_size: int = 8192
+) -> DataFrame:
+    """Links ``a``, ``b`` that connect distinct ``fingerprint`` values just as all pairs within ``max_distance`` do.
 
+    A signature whose segment values each have at most ``crowd_size`` fingerprints is joined with itself. A more crowded
+    one, as a large family of near copies or a very large corpus makes, would give too many pairs. Its fingerprints are
+    dealt into tiles of about ``tile_size``; each pair of tiles is verified on its own and yields a spanning forest.
+    """
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must be from 0 to 63")
+    spark, count = fingerprints.sparkSession, max(max_distance // 2 + 1, 2)
+    bounds = [64 * n // count for n in range(count + 1)]
+    cuts = [
+        F.struct(
+            F.lit(low).alias("low"),
+            F.lit(end - 1).alias("high"),
+            F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << end - low) - 1).alias("segment"),
+        )
+        for low, end in pairwise(bounds)
+    ]
+    segments = fingerprints.select("fingerprint", F.inline(F.array(*cuts)))
+
+    def variants(rows: DataFrame) -> DataFrame:
+        """A row for each bit of the segment, whose ``signature`` is the segment with that ``wildcard`` bit set."""
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("wildcard") - F.col("low"))
+        spread = rows.withColumn("wildcard", F.explode(F.sequence("low", "high")))
+        return spread.withColumn("signature", F.col("segment").bitwiseOR(bit))
+
+    keys, path = ["wildcard", "signature"], new_folder(spark, "crowded-signatures")
+    crowds = segments.groupBy("low", "high", "segment").count().where(F.col("count") > crowd_size)
+    variants(crowds).groupBy(keys).agg(F.ceil(F.sum("count") / tile_size).alias("tiles")).write.parquet(path)
+    crowded = spark.read.parquet(path)
+    index = variants(segments).join(F.broadcast(crowded) if fits_in_broadcast(crowded) else crowded, keys, "left")
 
-def _join_and_verify(index: DataFrame, max_distance: int) -> DataFrame:
-    entries = index.select("signature", "fingerprint").hint("merge")
-    candidates = entries.toDF("signature", "a").join(entries.toDF("signature", "b"), "signature")
+    ordinary = index.where(F.col("tiles").isNull()).select(*keys, "fingerprint").hint("merge")
+    difference = F.col("a").bitwiseXOR(F.col("b"))
     # Equal segments meet under every wildcard, and count only under the first.
-    counts_here = "signature & 64 > 0 OR getbit(a ^ b, int(signature & 63)) = 1"
-    return candidates.where(f"a < b AND bit_count(a ^ b) <= {max_distance} AND ({counts_here})").select("a", "b")
-
-
-def _verify_in_tiles(index: DataFrame, max_distance: int) -> DataFrame:
-    dealt = index.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-    met = dealt.withColumn("other", F.expr("explode(sequence(0L, tiles - 1))"))
-    meetings = met.groupBy("signature", F.least("tile", "other"), F.greatest("tile", "other"))
-    members = meetings.agg(F.collect_list("fingerprint").alias("members")).select("members")
-    return map_batches(members, partial(_spanning_links, max_distance=max_distance), "a long, b long")
-
+    counts_here = F.col("wildcard").isin(bounds) | (F.getbit(difference, "wildcard") == 1)
+    links = (
+        ordinary.toDF(*keys, "a")
+        .join(ordinary.toDF(*keys, "b"), keys)
+        .where((F.col("a") < F.col("b")) & (F.bit_count(difference) <= max_distance) & counts_here)
+        .select("a", "b")
+    )
 
-def _spanning_links(batches: Batches, max_distance: int) -> Batches:
-    for batch in batches:
-        for rows in bounded_runs(batch["members"].value_lengths().to_numpy(), _LINKS_AT_ONCE):
-            tiles = (np.sort(members.values.to_numpy().view(np.uint64)) for members in batch["members"][rows])
-            links = [link for members in tiles for link in _spanning_forest(members, max_distance)]
-            a, b = np.array(links, np.uint64).reshape(-1, 2).view(np.int64).T
-            yield pa.record_batch({"a": a, "b": b})
+    def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in bounded_runs(batch["members"].value_lengths().to_numpy(), _LINKS_AT_ONCE):
+                tiles = (np.sort(members.values.to_numpy().view(np.uint64)) for members in batch["members"][rows])
+                forest = [link for members in tiles for link in _spanning_forest(members, max_distance)]
+                a, b = np.array(forest, np.uint64).reshape(-1, 2).view(np.int64).T
+                yield pa.record_batch({"a": a, "b": b})
+
+    crowded_links = (
+        index.where(F.col("tiles").isNotNull())
+        .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .groupBy(*keys, F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
+        .agg(F.collect_list("fingerprint").alias("members"))
+        .select("members")
+        .mapInArrow(verify_tiles, "a long, b long")
+    )
+    return links.union(crowded_links)
 
 
 def _spanning_forest(unreached: np.ndarray, max_distance: int) -> Iterator[tuple[np.uint64, np.uint64]]:
@@ -166,3 +209,39 @@ def _spanning_forest(unreached: np.ndarray, max_distance: int) -> Iterator[tuple
                 reached, unreached = unreached[close], unreached[~close]
                 frontier.extend(reached)
                 yield from zip(repeat(root), reached)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For ``links`` between the long values ``a`` and ``b``: each linked ``node``, and a ``leader`` for its component.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins the node with the
+    smallest hash among itself and its neighbours. That shrinks any graph, long chains included, by a constant factor in
+    expectation, and never adds a link. Each pass is stored, so plans stay short and a lost executor costs one pass.
+
+    Links may repeat and have either direction. A link with a null or from a node to itself is ignored.
+    """
+    spark, a, b = links.sparkSession, F.col("a"), F.col("b")
+    folder, passes = new_folder(spark, "components"), []
+    while True:
+        links_path, leaders_path = f"{folder}/links-{len(passes)}", f"{folder}/leaders-{len(passes)}"
+        proper = links.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+        proper.distinct().write.parquet(links_path)
+        links = spark.read.schema("a long, b long").parquet(links_path)
+        if links.isEmpty():
+            break
+
+        seed = F.lit(len(passes))
+        offer = F.when(F.xxhash64(seed, a) < F.xxhash64(seed, b), a).otherwise(b)
+        offers = links.select(F.explode(F.array(a, b)).alias("node"), offer.alias("leader"))
+        best = F.min_by("leader", F.xxhash64(seed, "leader")).alias("leader")
+        offers.groupBy("node").agg(best).write.parquet(leaders_path)
+        leaders = spark.read.schema("node long, leader long").parquet(leaders_path)
+        passes.append(leaders)
+        for end in ("a", "b"):
+            links = links.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+
+    components = passes.pop() if passes else links.toDF("node", "leader")
+    for leaders in reversed(passes):
+        joined = leaders.join(components.toDF("leader", "final"), "leader", "left")
+        components = joined.select("node", F.coalesce("final", "leader").alias("leader"))
+    return components

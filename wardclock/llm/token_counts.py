@@ -1,30 +1,39 @@
-"""Token counts under a unigram language model (Kudo, 2018), without producing any token.
+"""Token counts under a unigram language model (Kudo, 2018), without producing any token and without a shuffle.
 
 The best segmentation of a word's prefix does not depend on what follows it. So the distinct pre-tokens go into a trie
 whose nodes hold the Viterbi forward score and token count of their prefix. A shared prefix is scored once, and the
-count of a pre-token is that of the node where it ends.
+count of a pre-token is that of the node where it ends. Each worker stores these terminal counts, and looks up in them
+every pre-token that it has met before.
 """
 
 import math
+import os
 from collections.abc import Mapping
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wardclock.llm.arrays import run_sums
-from wardclock.llm.memo import WordMemo
-from wardclock.llm.tasks import per_text
+from wardclock.llm.arrays import WordMemo, offsets_of, text_slices
 
+MODEL_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 
 # A character without a piece is spelled in bytes, and scores this much below the least likely piece.
 _FALLBACK_PENALTY = 10.0
-_MAX_NODES = 400_000
+_MAX_NODES = 200_000
+
+
+def unigram_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's size in tokens under a unigram model over the SentencePiece vocabulary, and in bytes."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = sentencepiece_scores(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return count_tokens(documents, pieces).select("doc_id", "n_tokens", n_bytes)
 
 
 def count_tokens(documents: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
@@ -36,17 +45,22 @@ def count_tokens(documents: DataFrame, pieces: Mapping[str, float]) -> DataFrame
     A null or empty text has no tokens, and a long one is counted whole. Rows are counted one by one, so null ids,
     repeats and empty tables need no care. An input column ``n_tokens`` is replaced; all others stay.
     """
-    model = tuple(pieces.items())
+    trie = ForwardTrie(pieces)
+    terminal_counts = documents.sparkSession.sparkContext.broadcast(WordMemo(trie.insert_words, pa.int32()))
 
-    def of_texts(texts: pa.Array) -> pa.Array:
-        pre_tokens = pc.split_pattern(texts, " ")
-        counts = run_sums(_worker_counts(model).look_up(pre_tokens.values).to_numpy(), pre_tokens.offsets.to_numpy())
-        return pa.array(np.where(pc.binary_length(texts).to_numpy() > 0, counts, 0))
+    @F.arrow_udf("long")
+    def n_tokens(texts: pa.Array) -> pa.Array:
+        totals = np.zeros(len(texts), np.int64)
+        for rows in text_slices(texts):
+            words = pc.split_pattern(texts[rows], " ")
+            counts = terminal_counts.value.look_up(words.values).to_numpy()
+            totals[rows] = np.diff(offsets_of(counts)[words.offsets.to_numpy()])
+        return pa.array(np.where(pc.binary_length(texts).to_numpy() > 0, totals, 0))
 
-    return documents.withColumn("n_tokens", per_text(documents.sparkSession, of_texts, "long"))
+    return documents.withColumn("n_tokens", n_tokens(F.coalesce("text", F.lit(""))))
 
 
-def sentencepiece_scores(model_path: str) -> dict[str, float]:
+def sentencepiece_scores(model_path: str | Path) -> dict[str, float]:
     """The ordinary pieces of a SentencePiece model, with their log probabilities.
 
     A BPE model has whole-numbered merge ranks in place of probabilities. Its pieces get Zipf's law over those ranks,
@@ -64,7 +78,10 @@ def sentencepiece_scores(model_path: str) -> dict[str, float]:
 
 
 class ForwardTrie:
-    """A trie of pre-tokens in which each node knows the best segmentation of its prefix."""
+    """A trie of pre-tokens in which each node knows the best segmentation of its prefix.
+
+    Beyond ``max_nodes`` it starts afresh, which bounds its memory and changes no count.
+    """
 
     def __init__(self, pieces: Mapping[str, float], max_nodes: int = _MAX_NODES) -> None:
         # Every ending of a piece, so that the search backwards from a node stops as soon as no piece can match.
@@ -77,6 +94,11 @@ class ForwardTrie:
     def __len__(self) -> int:
         return len(self._nodes)
 
+    def insert_words(self, words: list[str]) -> pa.Array:
+        """The terminal count of each of ``words``. They go in sorted, so that a fresh start loses little sharing."""
+        counts = {word: self.insert(WORD_START + word) for word in sorted(words)}
+        return pa.array([counts[word] for word in words], pa.int32())
+
     def insert(self, pre_token: str) -> int:
         """Add a pre-token, scoring only the nodes that are new, and return its token count."""
         nodes = self._nodes
@@ -111,14 +133,3 @@ class ForwardTrie:
             if before > score or (before == score and tokens < count - 1):
                 score, count = before, tokens + 1
         return len(self._nodes) + 1, score, count
-
-
-@lru_cache(maxsize=1)
-def _worker_counts(model: tuple[tuple[str, float], ...]) -> WordMemo:
-    """A worker's terminal counts, which outlast both its tasks and the nodes of its bounded trie."""
-    trie = ForwardTrie(dict(model))
-
-    def insert_all(words: list[str]) -> pa.Array:
-        return pa.array([trie.insert(WORD_START + word) for word in words], pa.int32())
-
-    return WordMemo(insert_all, pa.int32())

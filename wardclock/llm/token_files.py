@@ -1,7 +1,10 @@
 """A corpus as compact binary files of token ids, in ascending ``doc_id`` order.
 
-Each id is replaced by its rank by frequency in the whole corpus, so that the 256 commonest take one byte, and the ranks
-are written as Stream VByte. A folder holds:
+Each id is replaced by its rank by frequency in the whole corpus, so that the 256 commonest take one byte. The ranks are
+written as Stream VByte (Lemire, Kurz and Rupp, 2018): a value takes its one to four significant bytes in a data stream,
+and a separate control byte holds the sizes less one of four values, the first value's in its lowest two bits.
+
+A folder holds:
 
 * ``ranks.bin``: the token id of each rank, as unsigned 32-bit integers.
 * ``tokens-<number>.bin``: blocks of whole documents. A block is ``_HEADER`` followed by the documents' ids (signed 64
@@ -10,6 +13,7 @@ are written as Stream VByte. A folder holds:
 * ``manifest``: a Parquet table of the token files. It is committed last, so a folder that has it is complete.
 """
 
+import os
 import struct
 import uuid
 import zlib
@@ -25,45 +29,77 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from wardclock.llm import vbyte
 from wardclock.llm.arrays import binary_runs, flat_bytes, offsets_of, text_slices
-from wardclock.llm.corpus import ids_and_texts
-from wardclock.llm.encoding import worker_encoder
-from wardclock.llm.tasks import Batches, map_batches
+from wardclock.llm.encoding import Encoder
 from wardclock.storage import files
-from wardclock.storage.workspace import set_aside, work_folder
+from wardclock.storage.workspace import new_folder, work_folder
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
 
 # Format mark, documents, tokens, bytes after the header, and the CRC-32 of those bytes.
 _HEADER = struct.Struct("<4sIQQI")
 _MARK = b"SVB1"
 _BLOCK_BYTES = 1 << 20
-_MANIFEST = "file string, n_documents long, n_tokens long"
+
+# For each control byte, which of the sixteen bytes of its four values are in the data stream.
+_STORED_BYTES = (np.arange(4) <= (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)[:, :, None]).reshape(256, 16)
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
-    """Encode every text, end it with ``end_id``, and write the ids to ``folder``, which must not exist yet.
+def token_file_index(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, and give each document's position and checksum as read back from them."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    output = output or new_folder(spark, "token-files")
+    write_token_files(documents, output, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    stored = read_token_files(spark, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def write_token_files(documents: DataFrame, output: str, tokenizer_path: str | Path, end_id: int) -> None:
+    """Encode every text, end it with ``end_id``, and write the ids to the folder ``output``, which must be new.
 
     A null or empty text is just ``end_id``, and a long text makes a long block. Every row is written: rows that share
-    an id in a fixed order of their contents, and rows without one last. Other columns are ignored. An empty table
-    gives a complete folder without token files.
+    an id in a fixed order of their contents, and rows without one last. Of equally frequent ids the smaller ranks
+    first. Other columns are ignored. An empty table gives a complete folder without token files.
     """
-    spark, definition = documents.sparkSession, Path(tokenizer_path).read_text("utf-8")
-    if files.exists(spark, folder):
-        raise FileExistsError(f"{folder} exists already")
-    id_count = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-    id_type = np.min_scalar_type(id_count - 1)
-    with work_folder(spark):
-        encode = partial(_encode_texts, definition=definition, end_id=end_id, id_type=id_type)
-        encoded = map_batches(ids_and_texts(documents), encode, "doc_id long, ids binary")
-        encoded = set_aside(encoded, "token-ids", compression="zstd")
-        ids_by_rank = _ids_by_frequency(encoded, id_count, id_type)
-        files.write_bytes(spark, f"{folder}/ranks.bin", ids_by_rank.tobytes())
-        in_order = encoded.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("ids"))
+    spark = documents.sparkSession
+    if files.exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
+    encoder = Encoder(Path(tokenizer_path).read_text("utf-8"))
+    id_count = max(end_id, encoder.largest_id) + 1
+    id_type, shared_encoder = np.min_scalar_type(id_count - 1), spark.sparkContext.broadcast(encoder)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            ids, offsets = shared_encoder.value.encode(part["text"], end_id)
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": binary_runs(ids.astype(id_type), offsets)})
+
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(id_count, np.int64)
+        for part in (batch["ids"][rows] for batch in batches for rows in text_slices(batch["ids"], _BLOCK_BYTES)):
+            counts += np.bincount(flat_bytes(part)[0].view(id_type), minlength=id_count)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"id": seen, "uses": counts[seen]})
+
+    with work_folder(spark) as work:
+        texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+        texts.mapInArrow(encode, "doc_id long, ids binary").write.parquet(f"{work}/ids", compression="zstd")
+        encoded = spark.read.parquet(f"{work}/ids")
+
+        # At most one row per id of the vocabulary reaches the driver.
+        uses = encoded.select("ids").mapInArrow(count_ids, "id long, uses long").groupBy("id").sum("uses")
+        frequency = dict(uses.collect())
+        ids_by_rank = np.array(sorted(range(id_count), key=lambda token_id: -frequency.get(token_id, 0)), "<u4")
+        files.write_bytes(spark, f"{output}/ranks.bin", ids_by_rank.tobytes())
+
         ranks = np.argsort(ids_by_rank).astype(np.uint32)
-        write = partial(_write_file, uri=files.arrow_uri(spark, folder), ranks=ranks, id_type=id_type)
-        map_batches(in_order, write, _MANIFEST).write.parquet(f"{folder}/manifest")
+        write_file = partial(_write_file, uri=files.arrow_uri(spark, output), ranks=ranks, id_type=id_type)
+        in_order = encoded.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("ids"))
+        manifest = in_order.mapInArrow(write_file, "file string, n_documents long, n_tokens long")
+        manifest.write.parquet(f"{output}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,61 +108,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, and ``token_ids`` holds the tokenizer's own ids as
     little-endian unsigned 32-bit integers. A damaged or shortened file fails the read.
     """
-    ids_by_rank = np.frombuffer(files.read_bytes(spark, f"{folder}/ranks.bin") or b"", "<u4")
     manifest = spark.read.parquet(f"{folder}/manifest")
+    ids_by_rank = np.frombuffer(files.read_bytes(spark, f"{folder}/ranks.bin"), "<u4")
     # The running sum sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     one_per_task = manifest.withColumn("start", start).repartition(max(manifest.count(), 1))
-    read = partial(_read_files, uri=files.arrow_uri(spark, folder), ids_by_rank=ids_by_rank)
-    return map_batches(one_per_task, read, "doc_id long, start long, n_tokens long, token_ids binary")
-
-
-def read_blocks(stream: BinaryIO, ids_by_rank: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """The document ids, token counts and token ids of each block of an open token file. This needs no Spark."""
-    while header := stream.read(_HEADER.size):
-        mark, n_documents, n_tokens, size, checksum = _HEADER.unpack(header)
-        if mark != _MARK or zlib.crc32(body := stream.read(size)) != checksum:
-            raise ValueError("a block of the token file is damaged")
-        sizes = [8 * n_documents, 4 * n_documents, n_documents, vbyte.control_size(n_tokens)]
-        doc_ids, counts, no_id, control, data = np.split(np.frombuffer(body, np.uint8), np.cumsum(sizes))
-        ids = ids_by_rank.take(vbyte.decode(control, data, n_tokens))
-        yield pa.array(doc_ids.view("<i8"), mask=no_id.view(bool)), counts.view("<u4").astype(np.int64), ids
-
+    read_files = partial(_read_files, uri=files.arrow_uri(spark, folder), ids_by_rank=ids_by_rank)
+    return one_per_task.mapInArrow(read_files, "doc_id long, start long, n_tokens long, token_ids binary")
 
-def _block(doc_ids: pa.Array, counts: np.ndarray, ranks: np.ndarray) -> bytes:
-    no_id = doc_ids.is_null().to_numpy(zero_copy_only=False)
-    sections = [doc_ids.fill_null(0).to_numpy().astype("<i8"), counts.astype("<u4"), no_id, *vbyte.encode(ranks)]
-    body = b"".join(section.tobytes() for section in sections)
-    return _HEADER.pack(_MARK, len(doc_ids), len(ranks), len(body), zlib.crc32(body)) + body
 
-
-def _encode_texts(batches: Batches, definition: str, end_id: int, id_type: np.dtype) -> Batches:
-    encoder = worker_encoder(definition)
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            ids, offsets = encoder.encode(batch["text"][rows], end_id)
-            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": binary_runs(ids.astype(id_type), offsets)})
-
-
-def _ids_by_frequency(encoded: DataFrame, id_count: int, id_type: np.dtype) -> np.ndarray:
-    """All ids, commonest first and the smaller first in a tie. At most one row per id reaches the driver."""
-
-    def count_ids(batches: Batches) -> Batches:
-        counts = np.zeros(id_count, np.int64)
-        for batch in batches:
-            for rows in text_slices(batch["ids"], _BLOCK_BYTES):
-                counts += np.bincount(flat_bytes(batch["ids"][rows])[0].view(id_type), minlength=id_count)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"id": seen, "uses": counts[seen]})
-
-    per_task = map_batches(encoded.select("ids"), count_ids, "id long, uses long")
-    frequency = np.zeros(id_count, np.int64)
-    for token_id, uses in per_task.groupBy("id").sum("uses").collect():
-        frequency[token_id] = uses
-    return np.argsort(-frequency, kind="stable").astype("<u4")
-
-
-def _write_file(batches: Batches, uri: str, ranks: np.ndarray, id_type: np.dtype) -> Batches:
+def _write_file(
+    batches: Iterator[pa.RecordBatch], uri: str, ranks: np.ndarray, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
     """Write one task's documents under a hidden name and move the file into place, so that a retry replaces it."""
     blocks = (batch[rows] for batch in batches for rows in text_slices(batch["ids"], _BLOCK_BYTES))
     first = next(blocks, None)
@@ -139,13 +132,21 @@ def _write_file(batches: Batches, uri: str, ranks: np.ndarray, id_type: np.dtype
         for block in chain([first], blocks):
             data, offsets = flat_bytes(block["ids"])
             ids = data.view(id_type)
-            stream.write(_block(block["doc_id"], np.diff(offsets) // ids.itemsize, ranks.take(ids)))
+            sections = [
+                block["doc_id"].fill_null(0).to_numpy().astype("<i8"),
+                (np.diff(offsets) // ids.itemsize).astype("<u4"),
+                block["doc_id"].is_null().to_numpy(zero_copy_only=False),
+                *vbyte_encode(ranks.take(ids)),
+            ]
+            body = b"".join(section.tobytes() for section in sections)
+            stream.write(_HEADER.pack(_MARK, len(block), len(ids), len(body), zlib.crc32(body)) + body)
             n_documents, n_tokens = n_documents + len(block), n_tokens + len(ids)
     file_system.move(unfinished, f"{folder}/{name}")
     yield pa.record_batch({"file": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
 
-def _read_files(batches: Batches, uri: str, ids_by_rank: np.ndarray) -> Batches:
+def _read_files(batches: Iterator[pa.RecordBatch], uri: str, ids_by_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Decode the files of some manifest rows, a block at a time."""
     file_system, folder = FileSystem.from_uri(uri)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         start = entry["start"]
@@ -157,3 +158,34 @@ def _read_files(batches: Batches, uri: str, ids_by_rank: np.ndarray) -> Batches:
                 start += len(ids)
         if start != entry["start"] + entry["n_tokens"]:
             raise ValueError(f"{entry['file']} does not hold the tokens that the manifest lists")
+
+
+def read_blocks(stream: BinaryIO, ids_by_rank: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The document ids, token counts and token ids of each block of an open token file, as a trainer reads them."""
+    while header := stream.read(_HEADER.size):
+        mark, n_documents, n_tokens, size, checksum = _HEADER.unpack(header)
+        if mark != _MARK or zlib.crc32(body := stream.read(size)) != checksum:
+            raise ValueError("a block of the token file is damaged")
+        sizes = [8 * n_documents, 4 * n_documents, n_documents, (n_tokens + 3) // 4]
+        doc_ids, counts, no_id, control, data = np.split(np.frombuffer(body, np.uint8), np.cumsum(sizes))
+        ids = ids_by_rank.take(vbyte_decode(control, data, n_tokens))
+        yield pa.array(doc_ids.view("<i8"), mask=no_id.view(bool)), counts.view("<u4").astype(np.int64), ids
+
+
+def vbyte_encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The control bytes and the data bytes of unsigned 32-bit ``values``."""
+    values = np.ascontiguousarray(values, "<u4")
+    codes = np.zeros((len(values) + 3) // 4 * 4, np.uint8)
+    for bits in (8, 16, 24):
+        codes[: len(values)] += values >= 1 << bits
+    control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    is_stored = _STORED_BYTES.take(control, axis=0).ravel()[: values.nbytes]
+    return control, values.view(np.uint8).take(np.flatnonzero(is_stored))
+
+
+def vbyte_decode(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` values of ``vbyte_encode``: a table lookup per control byte says where each data byte belongs."""
+    widened = np.zeros(4 * count, np.uint8)
+    is_stored = _STORED_BYTES.take(control, axis=0).ravel()[: len(widened)]
+    widened[np.flatnonzero(is_stored)] = data
+    return widened.view("<u4")

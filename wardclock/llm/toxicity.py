@@ -1,163 +1,292 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration.
 
-Beside the starter lexicons, one is learned from the labelled examples. A lexicon fits its own examples far too well, so
-the trees see each example through the lexicon learned without that example's fold.
+1. A bounded sample of the labelled documents becomes the examples, in five folds.
+2. Beside the English starter lexicons, one is learned from the examples. A lexicon fits its own examples far too well,
+   so each example's features come from the lexicon that was learned without its fold.
+3. MLlib boosts trees on three folds, and calibrates their margin on the other two.
+4. Every document is scored in the JVM, from column expressions and without a shuffle.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
+from operator import or_
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.llm.arrays import text_slices
-from wardclock.llm.boosting import Boosting, CalibratedClassifier, fit_calibrated
-from wardclock.llm.corpus import ids_and_texts, text_key
-from wardclock.llm.tasks import Batches, map_batches, per_text
-from wardclock.llm.toxicity_features import FEATURES, Words, dense_features, terms_of
-from wardclock.storage.workspace import set_aside, work_folder
+from wardclock.storage.workspace import work_folder
+
+THRESHOLD = 0.7
+
+# English starter lexicons, and second-person words in English, German, French and Spanish.
+LEXICONS = {
+    "insult": """
+        idiot idiots idiotic stupid dumb moron morons imbecile cretin fool fools loser losers pathetic worthless
+        useless disgusting ugly scum trash garbage filth vermin clown jerk creep freak liar coward
+    """.split(),
+    "profanity": "fuck fucking fucker shit bullshit crap damn ass asshole bastard bitch dick prick piss".split(),
+    "threat": "kill murder stab shoot strangle punch hurt destroy hate slaughter lynch".split(),
+}
+SECOND_PERSON = "you your yours yourself you're u ur du dich dir dein deine tu toi vous tú usted eres".split()
+
+FEATURES = (
+    *(f"{name}_density" for name in (*LEXICONS, "learned", "second_person")),
+    "abuse_density",
+    "directed_abuse_density",
+    "capital_word_rate",
+    "exclamation_rate",
+    "punctuation_rate",
+    "obfuscation_rate",
+    "abuse_count",
+    "second_person_proximity",
+)
+
+# A word without the marks around it; a word with signs in or between its letters; and the letters that those signs
+# stand for. The last three signs stand for none.
+_WORD = r"[\p{L}\p{N}](?:\S*[\p{L}\p{M}\p{N}])?"
+_OBFUSCATION = r"[0-9@$!*#](?<=\p{L}.)[0-9@$!*#]*+\p{L}\S*+|[._-](?<=\p{L}.)\p{L}[._-]\p{L}\S*+"
+_SIGNS, _LETTERS = "013457@$!._-", "oieastasi"
+_STEM_LENGTHS = (4, 5, 6)
+_NEAR_WORDS = 5
 
 _FOLDS = 5
-_TERM_SLICE_BYTES = 1 << 20
+_CALIBRATION_FOLDS = (0, 1)
 
-# The lexicon is chosen from this many terms. An entry must be this sure a sign of a toxic text, and supply this many
-# hits to toxic texts that still lack some of theirs.
+# The lexicon is chosen from so many candidate terms. A candidate, and an entry, must be so many times as common among
+# toxic texts as among harmless ones. An entry must supply so many hits to toxic texts that still lack some of theirs.
 _CANDIDATE_TERMS = 3000
-_MIN_PRECISION = 0.9
+_CANDIDATE_LIFT = 10
+_ENTRY_LIFT = 60
 _MIN_NEW_HITS = 5
 _HITS_PER_TEXT = 6
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A learned lexicon and the calibrated trees. A score depends on the text alone."""
+    """A learned lexicon and the calibrated trees. Without trees, every text scores the ``base_rate``."""
 
     lexicon: tuple[str, ...]
-    classifier: CalibratedClassifier
+    classifier: PipelineModel | None
+    base_rate: float
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self.classifier.probabilities(dense_features(texts, self.lexicon)))
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it is among the third whose labels were held out."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = fit_toxicity_model(documents, labels.where(~is_held_out()))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+    )
 
-def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, boosting: Boosting = Boosting()
-) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) on at most ``max_examples`` labelled documents.
 
-    The sample is drawn by a hash of the id, so it does not depend on row order. Its texts stay on the cluster; only
-    their dense features and their hits of candidate terms are collected.
-
-    Labels with a null, or without a document, are ignored. Equal texts are one example, as are rows with one id, and
-    are toxic if any label says so. Without a toxic example all scores are 0, and without a harmless one they are 1.
-    """
-    with work_folder(documents.sparkSession):
-        examples = set_aside(_examples(documents, labels, max_examples), "toxicity-examples")
-        hits = _candidate_hits(examples)
-        folds = hits["example"].to_numpy() % _FOLDS
-        lexicons = [_choose_lexicon(hits.filter(folds != fold)) for fold in range(_FOLDS)]
-        describe = partial(_out_of_fold_features, lexicons=lexicons)
-        sample = map_batches(examples, describe, "example long, toxic int, features array<double>").toArrow()
-    sample = sample.sort_by("example")
-    rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    classifier = fit_calibrated(rows, sample["toxic"].to_numpy(), sample["example"].to_numpy() % _FOLDS, boosting)
-    return ToxicityModel(_choose_lexicon(hits), classifier)
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is among a fixed third of all ids, whose labels are kept to measure the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, the probability that the whole text is toxic. Nothing is shuffled.
+    """Add ``toxicity``, the probability that the whole text is toxic. It depends on the text alone.
 
     A null text scores like the empty one. Rows are scored one by one, so null ids, repeats and empty tables need no
     care. An input column ``toxicity`` is replaced; all others stay.
     """
-    return documents.withColumn("toxicity", per_text(documents.sparkSession, model.scores, "double"))
+    with_score = F.col("row").withField("toxicity", F.col("toxicity"))
+    return _score_rows(documents, model).select(with_score.alias("row")).select("row.*")
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, with all their columns, that ``score_toxicity`` scores below ``threshold``."""
+    return _score_rows(documents, model).where(F.col("toxicity") < threshold).select("row.*")
+
 
+def _score_rows(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each input ``row`` as one struct, so that its column names clash with nothing, beside its ``toxicity``."""
+    rows = documents.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    if model.classifier is None:
+        return rows.withColumn("toxicity", F.lit(model.base_rate))
+    return model.classifier.transform(with_features(rows, model.lexicon))
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows, with all their columns, that score below ``threshold``."""
-    return documents.where(per_text(documents.sparkSession, model.scores, "double") < threshold)
 
+def with_features(texts: DataFrame, lexicon: Sequence[str]) -> DataFrame:
+    """Add the ``FEATURES`` of a non-null ``text``. Densities and rates are per word; an empty text has all zeros."""
+    listed = {**LEXICONS, "second_person": SECOND_PERSON}
 
-def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    texts = ids_and_texts(documents)
-    known = labels.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
-    present = known.where("toxic IS NOT NULL").join(texts, "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return labelled.groupBy(text_key().alias("example")).agg(F.max("toxic").alias("toxic"), F.max("text").alias("text"))
+    def hit(word: Column, place: Column) -> Column:
+        is_listed = word.isin([entry for entries in listed.values() for entry in entries])
+        is_learned = reduce(or_, (term.isin(list(lexicon)) for term in _terms_of(word)))
+        kind = F.coalesce(*(F.when(word.isin(entries), name) for name, entries in listed.items()), F.lit("learned"))
+        return F.when(is_listed | is_learned, F.struct(kind.alias("kind"), place.alias("place")))
 
+    def distance(one: Column, following: Column) -> Column:
+        is_directed = (one["kind"] == "second_person") != (following["kind"] == "second_person")
+        return F.when(is_directed, following["place"] - one["place"])
 
-def _candidate_hits(examples: DataFrame) -> pa.Table:
-    """How often each example uses each of the terms that speak most for toxicity."""
-    schema = "term string, example long, toxic int, uses long"
-    in_toxic = map_batches(examples.where("toxic = 1"), _term_uses, schema).groupBy("term")
-    evidence = F.sum(F.least("uses", F.lit(_HITS_PER_TEXT))).alias("evidence")
-    suspects = in_toxic.agg(F.count("*").alias("toxic_texts"), evidence).where(F.col("evidence") >= _MIN_NEW_HITS)
-    in_harmless = map_batches(examples.where("toxic = 0"), _texts_per_term, "term string, texts long")
-    harmless = in_harmless.groupBy("term").agg(F.sum("texts").alias("harmless_texts"))
-    leaning = suspects.join(harmless, "term", "left").where("toxic_texts > coalesce(harmless_texts, 1)")
-    candidates = [row.term for row in leaning.orderBy(F.desc("evidence"), "term").take(_CANDIDATE_TERMS)]
-    return map_batches(examples, partial(_term_uses, only=candidates), schema).toArrow()
+    def hits_of(kind: str) -> Column:
+        return F.size(F.filter("hits", lambda found: found["kind"] == kind))
 
+    marked = (
+        _with_words(texts)
+        .withColumn("hits", F.array_compact(F.transform("words", hit)))
+        .withColumn("distances", F.array_compact(F.zip_with("hits", F.slice("hits", 2, F.size("hits")), distance)))
+    )
+    abuse_count = F.size("hits") - hits_of("second_person")
+    counts = {
+        **{f"{kind}_density": hits_of(kind) for kind in (*LEXICONS, "learned", "second_person")},
+        "abuse_density": abuse_count,
+        "directed_abuse_density": F.size(F.filter("distances", lambda words: words <= _NEAR_WORDS)),
+        "capital_word_rate": F.regexp_count("text", F.lit(r"\p{Lu}\p{Lu}\S*+")),
+        "exclamation_rate": F.octet_length("text") - F.octet_length(F.replace("text", F.lit("!"))),
+        "punctuation_rate": F.regexp_count("text", F.lit(r"\p{Punct}")),
+        "obfuscation_rate": F.col("obfuscated_words"),
+    }
+    features = F.struct(
+        *((count / F.greatest(F.size("words"), F.lit(1))).alias(name) for name, count in counts.items()),
+        abuse_count.cast("double").alias("abuse_count"),
+        F.coalesce(1 / F.array_min("distances"), F.lit(0.0)).alias("second_person_proximity"),
+    )
+    # As the output of a generator, the features are computed once. A later filter would otherwise repeat all the steps.
+    return marked.select(*texts.columns, F.inline(F.array(features)))
 
-def _count_terms(texts: pa.Array, only: Sequence[str] | None = None) -> tuple[pa.Array, ...]:
-    """The distinct terms, and for each pair of a term and a text that has it: their two numbers and the uses."""
-    words = Words(texts)
-    coded = pa.concat_arrays(terms_of(words.plain_forms())).dictionary_encode()
-    by_spelling = coded.indices.to_numpy().astype(np.int64).reshape(-1, len(words.spellings))
-    # The longer stems of a short word are the same term again.
-    wanted = np.diff(by_spelling, axis=0, prepend=-1) != 0
-    if only is not None:
-        wanted &= np.asarray(pc.is_in(coded.dictionary, pa.array(only, pa.string())))[by_spelling]
-    pairs = by_spelling[:, words.codes] * len(texts) + words.owners(np.arange(len(words.codes)))
-    distinct, uses = np.unique(pairs[wanted[:, words.codes]], return_counts=True)
-    return coded.dictionary, *divmod(distinct, len(texts)), uses
 
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Add the ``words`` of ``text`` in lower case, with "1d10t" or "i.d.i.o.t" read as "idiot"."""
 
-def _term_uses(batches: Batches, only: Sequence[str] | None = None) -> Batches:
-    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _TERM_SLICE_BYTES)):
-        terms, term_numbers, owners, uses = _count_terms(part["text"], only)
-        columns = [terms.take(term_numbers), part["example"].take(owners), part["toxic"].take(owners), uses]
-        yield pa.record_batch(columns, ["term", "example", "toxic", "uses"])
+    def restored(word: Column) -> Column:
+        return F.when(word.rlike(_OBFUSCATION), F.translate(word, _SIGNS, _LETTERS)).otherwise(word)
 
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    return texts.withColumn("obfuscated_words", F.regexp_count("text", F.lit(_OBFUSCATION))).withColumn(
+        "words", F.when(F.col("obfuscated_words") > 0, F.transform(words, restored)).otherwise(words)
+    )
 
-def _texts_per_term(batches: Batches) -> Batches:
-    for texts in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], _TERM_SLICE_BYTES)):
-        terms, term_numbers, _, _ = _count_terms(texts)
-        yield pa.record_batch({"term": terms, "texts": np.bincount(term_numbers, minlength=len(terms))})
 
+def _terms_of(word: Column) -> list[Column]:
+    """The entries of a learned lexicon that match a word: its stems, and the whole word."""
+    return [*(word.substr(1, length) for length in _STEM_LENGTHS), word]
 
-def _choose_lexicon(hits: pa.Table) -> tuple[str, ...]:
-    """Greedily pick the precise term that adds most hits to the toxic texts that still lack some.
 
-    The ordinary words of a much-copied toxic text are precise too, but add nothing once its real insults are picked.
+def fit_toxicity_model(
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, trees: int = 15
+) -> ToxicityModel:
+    """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) on at most ``max_examples`` labelled documents.
+
+    The sample is drawn by a hash of the id, so it does not depend on row order. Its texts stay on the cluster.
+
+    Labels with a null, or without a document, are ignored. Equal texts are one example, as are rows with one id, and
+    are toxic if any label says so. Without a toxic example all scores are 0, and without a harmless one they are 1.
+    If there are too few of either to be split, the trees are fitted and calibrated on the same examples.
+    """
+    spark = documents.sparkSession
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    drawn = (
+        labels.groupBy("doc_id")
+        .agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
+        .where(F.col("toxic").isNotNull())
+        .join(texts, "doc_id", "left_semi")
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(max_examples)
+    )
+    labelled = texts.join(F.broadcast(drawn), "doc_id").withColumn("example", F.xxhash64("text"))
+    one_per_id = labelled.groupBy("doc_id").agg(F.min("example").alias("example"))
+    examples = (
+        labelled.join(F.broadcast(one_per_id), ["doc_id", "example"], "left_semi")
+        .groupBy("example", "text")
+        .agg(F.max("toxic").alias("toxic"))
+        .withColumn("fold", F.pmod("example", F.lit(_FOLDS)).cast("int"))
+    )
+    with work_folder(spark) as work:
+        examples.write.parquet(f"{work}/examples")
+        examples = spark.read.parquet(f"{work}/examples")
+        sizes = examples.groupBy("fold", "toxic").count().toPandas()
+        base_rate = float(sizes["count"][sizes.toxic == 1].sum() / max(sizes["count"].sum(), 1))
+        if base_rate in (0, 1):
+            return ToxicityModel((), None, base_rate)
+
+        hits = _candidate_hits(examples, base_rate).toArrow().to_pandas()
+        folds = [
+            with_features(examples.where(F.col("fold") == fold), _choose_lexicon(hits[hits.fold != fold], base_rate))
+            for fold in range(_FOLDS)
+        ]
+        reduce(DataFrame.union, folds).drop("text").write.parquet(f"{work}/features")
+
+        # The sample is bounded and its rows are narrow, so the many small jobs of boosting run on one sorted partition.
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        sample = assembler.transform(spark.read.parquet(f"{work}/features").orderBy("example").limit(max_examples))
+        for_trees = for_calibration = sample.cache()
+        if sizes.groupby([sizes.fold.isin(_CALIBRATION_FOLDS), "toxic"]).ngroups == 4:
+            calibrates = F.col("fold").isin(*_CALIBRATION_FOLDS)
+            for_trees, for_calibration = sample.where(~calibrates), sample.where(calibrates)
+        boosting = GBTClassifier(
+            labelCol="toxic", maxIter=trees, maxDepth=3, stepSize=0.2, maxBins=512, minInstancesPerNode=3, seed=0
+        )
+        ensemble = boosting.fit(for_trees)
+        isotonic = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, labelCol="toxic")
+        calibration = isotonic.setPredictionCol("toxicity").fit(ensemble.transform(for_calibration))
+        sample.unpersist()
+    return ToxicityModel(_choose_lexicon(hits, base_rate), PipelineModel([assembler, ensemble, calibration]), base_rate)
+
+
+def _candidate_hits(examples: DataFrame, base_rate: float) -> DataFrame:
+    """How often each example uses each of the ``_CANDIDATE_TERMS`` terms that speak most for toxicity."""
+    worded = _with_words(examples)
+    terms = worded.select("example", "fold", "toxic", F.explode_outer("words").alias("word")).withColumn(
+        "term", F.explode(F.array_distinct(F.array(*_terms_of(F.col("word")))))
+    )
+    in_toxic = (
+        terms.where(F.col("toxic") == 1)
+        .groupBy("term", "example")
+        .count()
+        .groupBy("term")
+        .agg(F.count("*").alias("toxic_texts"), F.sum(F.least("count", F.lit(_HITS_PER_TEXT))).alias("evidence"))
+        .where((F.col("evidence") >= _MIN_NEW_HITS) & (F.col("toxic_texts") > 1))
+    )
+    own_terms = F.flatten(F.transform(F.array_distinct("words"), lambda word: F.array(*_terms_of(word))))
+    in_harmless = (
+        worded.where(F.col("toxic") == 0)
+        .select(F.explode(F.array_distinct(own_terms)).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("harmless_texts"))
+    )
+    least_toxic_texts = _CANDIDATE_LIFT * base_rate / (1 - base_rate) * F.coalesce("harmless_texts", F.lit(0))
+    candidates = (
+        in_toxic.join(in_harmless, "term", "left")
+        .where(F.col("toxic_texts") >= least_toxic_texts)
+        .orderBy(F.desc("evidence"), "term")
+        .limit(_CANDIDATE_TERMS)
+    )
+    used = terms.join(F.broadcast(candidates), "term", "left_semi")
+    return used.groupBy("term", "example", "fold", "toxic").agg(F.count("*").alias("uses"))
+
+
+def _choose_lexicon(hits: pd.DataFrame, base_rate: float) -> tuple[str, ...]:
+    """Greedily pick the telling term that adds most hits to the toxic texts that still lack some.
+
+    The ordinary words of a much-copied toxic text look telling too, but add nothing once its real insults are picked.
     """
-    terms, term_numbers = np.unique(hits["term"].to_numpy(), return_inverse=True)
-    examples, owners = np.unique(hits["example"].to_numpy(), return_inverse=True)
-    toxic = hits["toxic"].to_numpy()
-    toxic_texts = np.bincount(term_numbers, toxic)
-    precise = (toxic_texts > 1) & (toxic_texts >= _MIN_PRECISION * np.bincount(term_numbers))
-    usable = precise[term_numbers] & (toxic == 1)
-    term_numbers, owners, uses = term_numbers[usable], owners[usable], hits["uses"].to_numpy()[usable]
-
-    lacking, lexicon = np.full(len(examples), _HITS_PER_TEXT), []
+    labels_by_term = hits.groupby("term").toxic
+    toxic_texts = labels_by_term.transform("sum")
+    harmless_texts = labels_by_term.transform("count") - toxic_texts
+    is_telling = (toxic_texts > 1) & (toxic_texts * (1 - base_rate) >= _ENTRY_LIFT * base_rate * harmless_texts)
+    usable = hits[is_telling & (hits.toxic == 1)]
+    term_numbers, terms = pd.factorize(usable.term, sort=True)
+    owners, examples = pd.factorize(usable.example)
+
+    uses, lacking, lexicon = usable.uses.to_numpy(copy=True), np.full(len(examples), _HITS_PER_TEXT), []
     while (gains := np.bincount(term_numbers, np.minimum(uses, lacking[owners]))).max(initial=0) >= _MIN_NEW_HITS:
-        best = terms[gains.argmax()]
-        lexicon.append(best)
+        lexicon.append(terms[gains.argmax()])
         own = term_numbers == gains.argmax()
         lacking[owners[own]] -= np.minimum(uses[own], lacking[owners[own]])
         # A longer term with this stem would only count the same words again.
-        uses[np.array([term.startswith(best) for term in terms])[term_numbers]] = 0
+        uses[terms.str.startswith(lexicon[-1])[term_numbers]] = 0
     return tuple(lexicon)
-
-
-def _out_of_fold_features(batches: Batches, lexicons: Sequence[Sequence[str]]) -> Batches:
-    for batch in batches:
-        for fold, lexicon in enumerate(lexicons):
-            in_fold = batch.filter(batch["example"].to_numpy() % _FOLDS == fold)
-            for part in (in_fold[rows] for rows in text_slices(in_fold["text"])):
-                features = pa.array(list(dense_features(part["text"], lexicon)))
-                yield part.select(["example", "toxic"]).append_column("features", features)
