@@ -2,49 +2,52 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the ``labels`` and ``benchmark``
 tables. All but the last return the columns that they were given, whatever their names. Every stage reads texts whole,
-treats a null text as empty, accepts null and repeated ids, and turns an empty table into an empty one.
+judges a null text like the empty one, accepts null and repeated ids, and turns an empty table into an empty one.
+
+    spark-submit --py-files wardclock.zip corpus_pipeline.py CORPUS OUTPUT
 """
 
+import os
+from argparse import ArgumentParser
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.llm import queries
-from wardclock.llm.corpus import read_table
-from wardclock.llm.decontamination import drop_contaminated
-from wardclock.llm.pii import redact_personal_data
-from wardclock.llm.simhash import drop_near_duplicates
-from wardclock.llm.toxicity import drop_toxic
-from wardclock.storage.stages import store_table
+from wardclock.llm import decontamination, packing, pii, simhash, toxicity
 from wardclock.storage.workspace import new_folder, work_folder
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the labelled ones scores at or above the threshold."""
-    model = queries.fit_with_hold_out(docs, read_table(spark, sf_dir, "labels"))
-    return drop_toxic(docs, model, queries.TOXICITY_THRESHOLD)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = toxicity.fit_toxicity_model(docs, labels.where(~toxicity.is_held_out()))
+    return toxicity.drop_toxic(docs, model, toxicity.THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of near duplicates. Of repeated rows, one stays."""
-    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    return simhash.drop_near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return decontamination.drop_contaminated(docs, benchmark)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags. Every row stays, and ``n_chars``, where there is one, follows the new text."""
-    redacted = redact_personal_data(docs)
+    redacted = pii.redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row and cut it into sequences whose lengths are powers of two."""
-    return queries.training_sequences(docs)
+    tokenizer_path = Path(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    return packing.pack_documents(docs, tokenizer_path, packing.END_ID, packing.MAX_LENGTH)
 
 
 STAGES = [
@@ -56,10 +59,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder, and read back for the next."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the new folder ``output``, and read for the next."""
+    output = output or new_folder(spark, "corpus")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         with work_folder(spark):
-            docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), options.corpus, options.output)
