@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardclock.sources.schemas import COLUMN_TYPES
+from wardclock.sources.tables import COLUMN_TYPES
 from wardclock.specs import spec_sql
 
 SPARK_TYPES = {

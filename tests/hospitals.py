@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wardclock.catalogue import CHART, LAB, STANDARD_RULES, FeatureRule
-from wardclock.challenge.layout import FIELDS, HEADER
-from wardclock.sources.schemas import COLUMN_TYPES
+from wardclock.challenge.files import FIELDS, HEADER
+from wardclock.sources.tables import COLUMN_TYPES
 
 HEART_RATE, CELSIUS, FAHRENHEIT, SYSTOLIC, LACTATE = 220045, 223762, 223761, 220050, 50813
 
@@ -28,6 +28,7 @@ ARROW_TYPES = {
 
 # New York's clocks skip from 02:00 to 03:00 on this day, and wall-clock arithmetic must not notice.
 DAY = datetime(2150, 3, 8)
+DAY_NUMBER = (DAY - datetime(1970, 1, 1)).days
 Time = str | datetime | None
 
 
@@ -53,6 +54,18 @@ def rows(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the only scan of ``result`` returned when it was collected."""
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Overwrite the matching files with made-up bytes, so that any job which reads one of them fails."""
+    spoiled = [path.write_bytes(b"not parquet") for path in folder.glob(pattern)]
+    assert spoiled
+
+
 class Hospital:
     """Collects source rows and writes them as Parquet tables."""
 
@@ -109,10 +122,9 @@ def disorderly_hospital(seed: int, patients: int = 45) -> Hospital:
             hospital.add("patients", subject_id=patient, gender=gender, anchor_age=age, anchor_year=DAY.year)
         admitted = chance.choice([DAY, datetime(2150, 11, 1), datetime(2151, 1, 1)]) - timedelta(hours=14)
         if chance.random() < 0.95:
-            outcome = chance.choice([0, 0, 1, None])
-            hospital.add(
-                "admissions", hadm_id=patient, subject_id=patient, admittime=admitted, hospital_expire_flag=outcome
-            )
+            discharged = admitted + timedelta(days=patient % 5) if patient % 11 else None
+            outcome = {"dischtime": discharged, "hospital_expire_flag": chance.choice([0, 0, 1, None])}
+            hospital.add("admissions", hadm_id=patient, subject_id=patient, admittime=admitted, **outcome)
         intime = admitted + timedelta(minutes=chance.choice([-30, 0, 60, 95]), microseconds=chance.choice([0, 0, 1]))
         for number in range(chance.choice([1, 1, 2, 3])):
             outtime = intime + timedelta(hours=chance.choice([-1, 7.99, 8, 12, 20.5, 24, 30, 30, 55, 55]))

@@ -1,16 +1,17 @@
 """Parsing, exporting and comparing with the challenge's files."""
 
-from pathlib import Path
-
 import pytest
+from pyspark.sql import functions as F
 
 from tests.hospitals import HEART_RATE, Hospital, at, challenge_line, frame, rows
-from wardclock import Extraction
-from wardclock.challenge.compare import compare_distributions, rake
-from wardclock.challenge.export import read_export, to_challenge_layout, write_challenge_files
-from wardclock.challenge.layout import HEADER
-from wardclock.challenge.load import ingest_challenge_files, read_challenge_folder
-from wardclock.challenge.utility import alarm_utility
+from wardclock.challenge.comparison import alarm_utility, compare_distributions, rake
+from wardclock.challenge.files import (
+    HEADER,
+    export_challenge_files,
+    ingest_challenge_files,
+    ingest_challenge_folder,
+    write_challenge_files,
+)
 
 
 def test_bad_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
@@ -39,22 +40,26 @@ def test_an_export_fills_gaps_loads_again_and_replaces_the_one_before(spark, tmp
     hospital.lab(1, "10:30", 51002, 0.00002)
     hospital.chart(1, "12:00", HEART_RATE, 80.5)
     hospital.suspect(1, "17:00", "17:00")
+    one_stay, target = hospital.write(tmp_path / "one"), tmp_path / "my export"
     hospital.admit(2, "08:00", "20:00")
     hospital.chart(2, "10:00", HEART_RATE, 60)
-    layout = to_challenge_layout(Extraction.open(spark, hospital.write(tmp_path / "sources"))).checkpoint()
-    target = f"{tmp_path}/my export"
-    write_challenge_files(layout, target)
-    folder = write_challenge_files(layout.where("stay_id = 1"), target)
+    export_challenge_files(spark, hospital.write(tmp_path / "two"), str(target))
+    read_back = export_challenge_files(spark, one_stay, str(target))
 
     stay = {"age": 50, "gender": 1, "unit1": 1, "unit2": 0, "hospadmtime": "-0.0002777777777777778"}
-    assert Path(folder, "1.psv").read_text().splitlines() == [
+    assert (target / "1.psv").read_text().splitlines() == [
         HEADER,
         challenge_line(**stay, iculos=1, fio2=0.29, troponini="0.000020"),
         challenge_line(**stay, iculos=2, sepsislabel=1),
         challenge_line(**stay, iculos=3, sepsislabel=1, hr=80.5),
     ]
-    assert rows(read_export(spark, target).select("file_name").distinct()) == [("1.psv",)]
-    loaded = ingest_challenge_files(read_challenge_folder(spark, folder, "own"), f"{tmp_path}/loaded")
+    assert rows(read_back.select("file_name").distinct()) == [("1.psv",)]
+
+    failing = read_back.withColumn("stay_id", F.raise_error("lost executor").cast("bigint"))
+    with pytest.raises(Exception, match="lost executor"):
+        write_challenge_files(failing, str(target))
+    assert [path.name for path in target.rglob("*.psv")] == ["1.psv"]
+    loaded = ingest_challenge_folder(spark, str(target), "own", f"{tmp_path}/loaded")
     assert (loaded.table.count(), loaded.quarantine.count()) == (3, 0)
 
 

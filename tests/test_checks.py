@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.hospitals import at, frame, rows
 from wardclock import STANDARD_CATALOGUE
-from wardclock.audits.dataset import audit_dataset
-from wardclock.plans import checks, reports
-from wardclock.plans.versions import diff_datasets
-from wardclock.sources.schemas import STAY_COLUMNS
+from wardclock.audits.features import audit_dataset
+from wardclock.plans import reports
+from wardclock.plans.extraction import STAY_COLUMNS
+from wardclock.plans.updates import diff_datasets
 
 DATASET = (
     "stay_id bigint, hour timestamp_ntz, sepsislabel int, antibiotic_flag int, antibiotic_count bigint,"
@@ -25,26 +25,26 @@ def cohort(spark):
 def test_checks_count_early_labels_and_hours_outside_the_stay(spark, cohort):
     hours = [(1, "07:00"), (1, "11:00"), (1, "12:00"), (2, "08:00")]
     broken = frame(spark, DATASET, [(stay, at(hour), 1, 0, 0, None) for stay, hour in hours])
-    assert checks.check_early_labels(broken, cohort).first()[1:] == (2,)
-    assert checks.check_time_window(broken, cohort).first()[1:] == (3, 2, 66.67)
+    assert reports.early_labels(broken, cohort).first()[1:] == (2,)
+    assert reports.hours_in_stay(broken, cohort).first()[1:] == (3, 2, 66.67)
 
 
 def test_an_empty_dataset_gives_zero_counts_and_null_rates(spark, cohort):
     empty = frame(spark, DATASET, [])
-    assert checks.check_label_times(empty).first()[1:] == (0, 0, None, None)
-    assert checks.check_early_labels(empty, cohort).first()[1:] == (0,)
-    assert checks.check_antibiotics(empty).first()[1:] == (0, None, 0, None, None)
-    assert checks.check_time_window(empty, cohort).first()[1:] == (0, 0, None)
-    assert reports.report_summary(empty).first()[1:] == (0, 0, None, 0, None, None, 0, None)
-    assert checks.check_antibiotics_by_label(empty).isEmpty()
-    assert reports.report_antibiotic_counts(empty).isEmpty()
-    assert reports.report_top_combinations(empty).isEmpty()
+    assert reports.label_times(empty).first()[1:] == (0, 0, None, None)
+    assert reports.early_labels(empty, cohort).first()[1:] == (0,)
+    assert reports.antibiotic_use(empty).first()[1:] == (0, None, 0, None, None)
+    assert reports.hours_in_stay(empty, cohort).first()[1:] == (0, 0, None)
+    assert reports.summary(empty).first()[1:] == (0, 0, None, 0, None, None, 0, None)
+    assert reports.antibiotic_use_by_label(empty).isEmpty()
+    assert reports.antibiotic_counts(empty).isEmpty()
+    assert reports.top_combinations(empty).isEmpty()
 
 
 def test_top_combinations_break_ties_by_name_and_share_out_all_lists(spark):
     lists = ["z", "z", "b", "a", "", None]
     dataset = frame(spark, DATASET, [(stay, at("09:00"), 0, 1, 1, drugs) for stay, drugs in enumerate(lists)])
-    top = reports.report_top_combinations(dataset, k=3)
+    top = reports.top_combinations(dataset, k=3)
     assert [row[1:] for row in top.collect()] == [("z", 2, 2, 40.0), ("", 1, 1, 20.0), ("a", 1, 1, 20.0)]
 
 

@@ -1,11 +1,21 @@
 """The command line, run in the tests' session."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.hospitals import HEART_RATE, Hospital, at, rows
 from wardclock.cli import main
 from wardclock.registry import JOBS
-from wardclock.streaming.feeds import read_current
+from wardclock.session import RECOMMENDED_SETTINGS
+from wardclock.storage.upserts import UpsertTable
+
+
+@pytest.fixture(autouse=True)
+def default_settings_afterwards(spark):
+    yield
+    for key in RECOMMENDED_SETTINGS:
+        spark.conf.unset(key)
 
 
 @pytest.fixture
@@ -34,7 +44,7 @@ def test_a_job_is_saved(spark, sources, tmp_path):
 def test_a_stream_catches_up_and_stops(spark, sources, tmp_path):
     spark.read.parquet(f"{sources}/chartevents.parquet").write.parquet(f"{tmp_path}/landing/chartevents")
     main(["stream", "sessions", f"{tmp_path}/landing", sources, f"{tmp_path}/out"])
-    assert rows(read_current(spark, f"{tmp_path}/out")) == [(1, at("09:00"), at("09:00"), 2)]
+    assert rows(UpsertTable(spark, f"{tmp_path}/out/table").read()) == [(1, at("09:00"), at("09:00"), 2)]
 
 
 def test_every_job_is_listed(capsys):
@@ -44,5 +54,15 @@ def test_every_job_is_listed(capsys):
 
 def test_unusable_sources_end_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
-        main(["job", "icu_cohort", str(tmp_path)])
+        main(["extract", str(tmp_path), f"{tmp_path}/out"])
     assert "icustays cannot be read" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["job", "icu_cohort", str(tmp_path)])
+    assert "icustays.parquet" in capsys.readouterr().err
+
+
+def test_a_command_leaves_no_intermediate_tables_behind(spark, sources, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*"))
+    main(["job", "sepsis_onsets", sources, "--save", f"{tmp_path}/result"])
+    assert set(shared.rglob("*")) == before

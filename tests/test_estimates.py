@@ -5,12 +5,11 @@ import pandas as pd
 import pytest
 
 from tests.comparison import stated
-from tests.hospitals import frame, rows
+from tests.hospitals import DAY, HEART_RATE, Hospital, frame, rows
 from wardclock.analysis.incidence import bootstrap_rates, summary_rate_intervals
-from wardclock.audits.items import approx_distinct_patients, approx_item_quantiles
-from wardclock.audits.rules import clip_outliers
-from wardclock.operators.medians import approximate_hourly_medians
-from wardclock.plans.jobs import approx_hourly_medians
+from wardclock.audits.features import clip_outliers
+from wardclock.audits.sources import approx_distinct_patients, approx_item_quantiles
+from wardclock.plans.extraction import approx_hourly_medians
 
 
 def test_approximate_medians_split_every_hour_evenly(spark, disorderly_tables):
@@ -24,11 +23,13 @@ def test_approximate_medians_split_every_hour_evenly(spark, disorderly_tables):
     assert (cells.size() == cells.value_count.first()).all()
 
 
-def test_the_median_of_a_dense_hour_of_distinct_values_is_close_in_rank(spark):
-    size = 300_007
-    scrambled = f"double(id * 7919 % {size}) AS value"
-    feed = spark.range(size).selectExpr("1 AS stay_id", "1 AS hour", "'hr' AS feature", scrambled)
-    assert approximate_hourly_medians(feed).first().median_estimate / size == pytest.approx(0.5, abs=0.002)
+def test_the_median_of_a_dense_hour_of_distinct_values_is_close_in_rank(spark, tmp_path):
+    size, hospital = 300_007, Hospital()
+    hospital.admit(1, DAY, "12:00")
+    for number in range(size):
+        hospital.chart(1, DAY, HEART_RATE, 100 + number * 7919 % size / size)
+    estimate = approx_hourly_medians(spark, hospital.write(tmp_path)).first().median_estimate
+    assert estimate - 100 == pytest.approx(0.5, abs=0.002)
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "disorderly_tables"])
@@ -72,11 +73,12 @@ def test_rate_intervals_match_resampling_the_patients(spark, sample_tables):
         assert_like_plain_bootstrap(row, dataset.groupby("subject_id")[row.flag_name].agg(["sum", "size"]))
 
 
-def test_rate_intervals_hold_when_patients_share_blocks_and_ignore_row_order(spark):
+def test_rate_intervals_hold_when_many_patients_are_alike_and_ignore_row_order_and_ids(spark):
     dataset = spark.range(40_000).selectExpr("bigint(pow(id, 0.88)) AS subject_id", "int(subject_id % 10 = 0) AS flag")
     interval = bootstrap_rates(dataset, ["flag"]).first()
     assert_like_plain_bootstrap(interval, dataset.toPandas().groupby("subject_id").flag.agg(["sum", "size"]))
-    assert bootstrap_rates(dataset.repartition(5), ["flag"]).first() == interval
+    renumbered = dataset.withColumn("subject_id", 7 - dataset.subject_id).repartition(5)
+    assert bootstrap_rates(renumbered, ["flag"]).first() == interval
 
 
 def test_outlier_removal_keeps_a_value_exactly_on_the_limit_even_after_a_huge_one(spark):

@@ -1,16 +1,15 @@
 """Corners of the extraction's rules, and its parameters."""
 
+import random
+
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.hospitals import HEART_RATE, LACTATE, SYSTOLIC, Hospital, at, rows
-from wardclock import STANDARD_CATALOGUE, Extraction, FeatureCatalogue, FeatureRule, Settings, Sources
-from wardclock.catalogue import CHART, FEATURES, LAB, MAX_RULES
-from wardclock.operators.medians import hourly_medians
-from wardclock.operators.panel import align_panels
-from wardclock.operators.reshape import union_all
-from wardclock.plans.point_in_time import as_known_at_the_time, sepsis_dataset_point_in_time
+from tests.hospitals import HEART_RATE, LACTATE, SYSTOLIC, Hospital, at, disorderly_hospital, rows
+from wardclock import STANDARD_CATALOGUE, FeatureCatalogue, FeatureRule, Settings, sepsis_dataset
+from wardclock.catalogue import CHART, FEATURES, LAB, MAX_RULES, load_catalogue
+from wardclock.plans.extraction import align_hours, antibiotic_hours, sepsis_dataset_point_in_time, vitals_hourly
+from wardclock.sources.tables import REQUIRED_COLUMNS
 
 
 def test_vitals_only_in_the_partial_first_hour_fall_back_on_labs(spark, tmp_path):
@@ -19,7 +18,7 @@ def test_vitals_only_in_the_partial_first_hour_fall_back_on_labs(spark, tmp_path
     hospital.chart(1, "08:45", HEART_RATE, 80)
     hospital.lab(1, "08:50", LACTATE, 1)
     hospital.lab(1, "11:10", LACTATE, 2)
-    dataset = Extraction.open(spark, hospital.write(tmp_path)).dataset(["hr", "lactate"])
+    dataset = sepsis_dataset(spark, hospital.write(tmp_path), features=["hr", "lactate"])
     assert rows(dataset.select("hour", "hr", "lactate")) == [(at("11:00"), None, 2.0)]
 
 
@@ -32,7 +31,7 @@ def test_orders_at_the_ends_of_a_stay(spark, tmp_path):
     hospital.order(1, "starts longer before", at("07:59", day=-1), "12:00")
     hospital.order(1, "inverted within an hour", "10:40", "10:10")
     hospital.order(1, "inverted across hours", "11:10", "10:40")
-    exposure = Extraction.open(spark, hospital.write(tmp_path)).exposure()
+    exposure = antibiotic_hours(spark, hospital.write(tmp_path))
     assert rows(exposure.select("hour", "antibiotics_used")) == [
         (at("08:00"), "starts a day before"),
         (at("10:00"), "inverted within an hour"),
@@ -45,7 +44,7 @@ def test_two_onsets_of_one_stay_repeat_its_hours(spark, tmp_path):
     hospital.chart(1, "13:00", HEART_RATE, 80)
     hospital.suspect(1, "14:00", "14:00")
     hospital.suspect(1, "22:00", "22:00")
-    dataset = Extraction.open(spark, hospital.write(tmp_path)).labelled_hours()
+    dataset = sepsis_dataset(spark, hospital.write(tmp_path), features=())
     assert rows(dataset.select("hour", "sepsislabel")) == [(at("13:00"), 0), (at("13:00"), 1)]
 
 
@@ -55,38 +54,51 @@ def test_own_rules_add_columns_and_exchange_pressures(spark, tmp_path):
     for item, value in [(SYSTOLIC, 120), (220051, 60), (7, 12), (7, 99)]:
         hospital.chart(1, "09:00", item, value)
     catalogue = FeatureCatalogue((*STANDARD_CATALOGUE.rules, FeatureRule(7, CHART, "neuro", "coma_score", 3, 15)))
-    dataset = Extraction.open(spark, hospital.write(tmp_path), catalogue=catalogue).with_pressures_exchanged().dataset()
+    dataset = sepsis_dataset(spark, hospital.write(tmp_path), catalogue=catalogue.exchanging("map", "dbp"))
     assert dataset.columns[10:-4] == [*FEATURES, "coma_score"]
     assert rows(dataset.select("sbp", "dbp", "map", "coma_score")) == [(120, 60, 80, 12)]
 
 
-def test_leaving_out_features_changes_nothing_else(spark, disorderly_tables):
-    extraction = Extraction.open(spark, disorderly_tables)
-    narrow = extraction.dataset(["map", "lactate"])
+def test_leaving_out_columns_changes_nothing_else(spark, disorderly_tables):
+    whole = sepsis_dataset(spark, disorderly_tables).toArrow()
+    narrow = sepsis_dataset(spark, disorderly_tables, features=["map", "lactate"])
     assert narrow.columns[10:-4] == ["map", "lactate"]
-    assert_same_rows(narrow.toArrow(), extraction.dataset().select(narrow.columns).toArrow())
+    assert_same_rows(narrow.toArrow(), whole.select(narrow.columns))
+    bare = sepsis_dataset(spark, disorderly_tables, features=(), with_antibiotics=False)
+    assert bare.columns[9:] == ["hour", "sepsislabel"]
+    assert_same_rows(bare.toArrow(), whole.select(bare.columns))
     with pytest.raises(ValueError, match="unknown features"):
-        extraction.dataset(["pulse"])
+        sepsis_dataset(spark, disorderly_tables, features=["pulse"])
 
 
 def test_one_scan_equals_the_aligned_panels(spark, disorderly_tables):
-    extraction = Extraction.open(spark, disorderly_tables)
-    panels = {name: extraction.vitals(name) for name in ("basic", "pressure", "respiratory")}
-    aligned = align_panels(**panels).select("stay_id", "hour", *(f"{name}.*" for name in panels))
-    fused = extraction.vitals()
+    panels = {name: vitals_hourly(spark, disorderly_tables, name) for name in ("basic", "pressure", "respiratory")}
+    aligned = align_hours(**panels).select("stay_id", "hour", *(f"{name}.*" for name in panels))
+    fused = vitals_hourly(spark, disorderly_tables)
     assert_same_rows(fused.toArrow(), aligned.select(fused.columns).toArrow())
     with pytest.raises(ValueError, match="unknown panel"):
-        extraction.vitals("cardiac")
+        vitals_hourly(spark, disorderly_tables, "cardiac")
 
 
-def test_row_order_partitioning_and_time_zone_do_not_matter(spark, disorderly_tables):
-    elsewhere = spark.newSession()
+def test_row_order_partitioning_and_time_zone_do_not_matter(spark, disorderly_tables, tmp_path):
+    elsewhere, hospital = spark.newSession(), disorderly_hospital(seed=7)
     elsewhere.conf.set("spark.sql.session.timeZone", "Australia/Lord_Howe")
     elsewhere.conf.set("spark.sql.shuffle.partitions", "3")
-    sources = Extraction.open(elsewhere, disorderly_tables).sources
-    shuffled = {name: sources.table(name).orderBy(F.rand(1)).repartition(5) for name in (CHART, LAB, "antibiotic")}
-    expected = Extraction.open(spark, disorderly_tables).dataset()
-    assert_same_rows(Extraction(sources.replacing(**shuffled)).dataset().toArrow(), expected.toArrow())
+    for records in hospital.tables.values():
+        random.Random(1).shuffle(records)
+    shuffled = hospital.write(tmp_path / "shuffled")
+    for table in REQUIRED_COLUMNS:
+        spark.read.parquet(f"{shuffled}/{table}.parquet").repartition(5).write.parquet(f"{tmp_path}/{table}.parquet")
+    expected = sepsis_dataset(spark, disorderly_tables)
+    assert_same_rows(sepsis_dataset(elsewhere, str(tmp_path)).toArrow(), expected.toArrow())
+
+
+def test_a_job_changes_no_setting_of_the_session(without_broadcast, disorderly_tables):
+    session = without_broadcast.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    before = session.conf.getAll
+    sepsis_dataset(session, disorderly_tables)
+    assert session.conf.getAll == before
 
 
 def test_the_point_in_time_dataset_uses_values_only_once_they_are_known(spark, tmp_path):
@@ -107,21 +119,32 @@ def test_the_point_in_time_dataset_uses_values_only_once_they_are_known(spark, t
     ]
 
 
-def test_events_stored_after_an_hour_never_change_its_point_in_time_features(spark, disorderly_tables):
-    sources, now = Sources(spark, disorderly_tables), F.lit("2150-03-08 01:00").cast("timestamp_ntz")
-    so_far = {name: sources.table(name, "storetime").where(F.col("storetime") < now) for name in (CHART, LAB)}
-
-    def medians_until_now(seen):
-        medians = union_all(map(hourly_medians, Extraction(as_known_at_the_time(seen)).readings()))
-        return medians.where(F.col("hour") < now).toArrow()
-
-    then, later = medians_until_now(sources.replacing(**so_far)), medians_until_now(sources)
-    assert then.num_rows > 100
+def test_a_point_in_time_result_needs_a_draw_in_the_stay_but_no_vitals(spark, tmp_path):
+    hospital = Hospital()
+    hospital.admit(1, "08:00", "20:00")
+    hospital.lab(1, "09:10", LACTATE, 9, storetime="09:30")
+    hospital.lab(1, at("09:10", day=-14), LACTATE, 1, storetime="09:40")
+    hospital.lab(1, "19:00", LACTATE, 5, storetime="21:00")
+    hospital.chart(1, "18:00", HEART_RATE, 80, stored="18:00")
+    dataset = sepsis_dataset_point_in_time(spark, hospital.write(tmp_path))
+    assert rows(dataset.select("hour", "hr", "lactate")) == [(at("09:00"), None, 9), (at("18:00"), 80, None)]
+
+
+def test_events_stored_later_change_no_earlier_point_in_time_row(spark, disorderly_tables, tmp_path):
+    now, hospital = at("01:00"), disorderly_hospital(seed=7)
+    for table in (CHART, LAB):
+        hospital.tables[table] = [row for row in hospital.tables[table] if row["storetime"] and row["storetime"] < now]
+    then, later = (
+        sepsis_dataset_point_in_time(spark, folder).where(f"hour < TIMESTAMP_NTZ '{now}'").toArrow()
+        for folder in (hospital.write(tmp_path), disorderly_tables)
+    )
+    assert then.num_rows > 50
     assert_same_rows(then, later)
 
 
-def test_standard_rules_equal_the_rules_table(spark, sample_tables):
-    assert set(Extraction.open(spark, sample_tables).catalogue.rules) == set(STANDARD_CATALOGUE.rules)
+def test_standard_rules_equal_the_rules_table_and_stand_in_for_a_missing_one(spark, sample_tables, tmp_path):
+    assert set(load_catalogue(spark, sample_tables).rules) == set(STANDARD_CATALOGUE.rules)
+    assert load_catalogue(spark, str(tmp_path)) == STANDARD_CATALOGUE
 
 
 def test_plausible_ranges_are_in_converted_units():

@@ -6,9 +6,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tests.hospitals import at, frame, rows
-from wardclock.functions.clock import floor_hour, hours_between
-from wardclock.functions.numeric import differs, percent
-from wardclock.functions.text import name_list, plain_decimal
+from wardclock.challenge.files import plain_decimal
+from wardclock.functions import differs, floor_hour, hours_between, name_list, percent
 
 
 def test_floor_hour_ignores_daylight_saving_and_the_epoch(spark):

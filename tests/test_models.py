@@ -1,19 +1,26 @@
 """Models against exact optima, held-out accuracy and simulated truth."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, stated
-from tests.hospitals import HEART_RATE, Hospital, frame, rows
-from wardclock import Extraction
-from wardclock.models import baseline
-from wardclock.models.evaluation import area_under_roc
+from tests.hospitals import HEART_RATE, Hospital, at, frame, rows
+from wardclock.models import risk
 from wardclock.models.logistic import LogisticModel
+from wardclock.models.outcomes import (
+    HAZARD_TERMS,
+    antibiotic_effect_estimate,
+    estimate_effect,
+    sepsis_mortality_hazard,
+    trial_participants,
+)
 from wardclock.models.phenotypes import PHENOTYPE_FEATURES, cluster_stays, stay_phenotypes
-from wardclock.models.predictors import challenge_transfer_model, history_features, sepsis_risk_model
-from wardclock.models.treatment_effect import estimate_effect, trial_participants
+from wardclock.models.risk import challenge_transfer_model, evaluate_scores, history_features, sepsis_risk_model
+from wardclock.plans.extraction import icu_cohort, sepsis_dataset
 
 KEYS = ["stay_id", "hour"]
 
@@ -36,31 +43,54 @@ def rank_area(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / (len(labels) - positives)
 
 
-def test_area_under_roc_counts_ties_as_half(spark):
+def newton_fit(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The exact optimum of the baseline's objective; the first column of ``design`` is the intercept's."""
+    penalties, best = np.array([0, *[0.005] * (design.shape[1] - 1)]), np.zeros(design.shape[1])
+    for _ in range(12):
+        chances = sigmoid(design @ best)
+        curvature = (design.T * chances * (1 - chances)) @ design / len(labels) + np.diag(2 * penalties)
+        best -= np.linalg.solve(curvature, design.T @ (chances - labels) / len(labels) + 2 * penalties * best)
+    return best
+
+
+def test_scores_are_evaluated_with_ties_counting_half(spark):
     scores = frame(spark, "risk double, sepsislabel int", [(0.0, 0), (0.5, 0), (0.5, 1), (0.9, 1)])
-    assert tuple(area_under_roc(scores).first()) == (2, 2, 0.875)
-    assert tuple(area_under_roc(scores.where("sepsislabel = 1")).first()) == (2, 0, None)
+    assert tuple(evaluate_scores(scores).first()) == pytest.approx((4, 2, 0.475, 0.1275, 0.875, (1 + 2 / 3) / 2))
+    assert evaluate_scores(scores.where("sepsislabel = 1")).first()[-2:] == (None, None)
 
 
 def test_the_baseline_reaches_the_optimum_that_newtons_method_finds(spark, sample_tables, dataset):
-    terms = baseline.sepsis_risk_logistic(spark, sample_tables).toPandas().set_index("term")
-    predictors, labels = dataset[list(baseline.PREDICTORS)], dataset.sepsislabel.to_numpy()
+    terms = risk.sepsis_risk_logistic(spark, sample_tables).toPandas().set_index("term")
+    predictors, labels = dataset[list(risk.PREDICTORS)], dataset.sepsislabel.to_numpy()
     design = np.column_stack([np.ones(len(dataset)), standardised(predictors)])
-    penalties = np.array([0, *[0.005] * predictors.shape[1]])
 
     def objective(weights):
-        return np.mean(np.logaddexp(0, design @ weights) - labels * (design @ weights)) + penalties @ weights**2
+        return np.mean(np.logaddexp(0, design @ weights) - labels * (design @ weights)) + 0.005 * sum(weights[1:] ** 2)
 
-    best = np.zeros(len(penalties))
-    for _ in range(12):
-        risk = sigmoid(design @ best)
-        curvature = (design.T * risk * (1 - risk)) @ design / len(labels) + np.diag(2 * penalties)
-        best -= np.linalg.solve(curvature, design.T @ (risk - labels) / len(labels) + 2 * penalties * best)
+    found = terms.coefficient[["intercept", *predictors]].to_numpy()
     assert len(terms) == 36
-    assert objective(terms.coefficient[["intercept", *predictors]].to_numpy()) - objective(best) < 1e-7
+    assert objective(found) - objective(newton_fit(design, labels)) < 1e-7
     np.testing.assert_allclose(terms.loc[predictors.columns, "spread"], predictors.std(ddof=0))
 
 
+def test_cross_validation_equals_exact_fits_on_the_other_folds(spark, sample_tables, dataset):
+    predictors, scores = dataset[list(risk.PREDICTORS)], pd.Series(0.0, dataset.index)
+    for fold in range(5):
+        unseen = (dataset.subject_id % 5 == fold).to_numpy()
+        scaled = ((predictors - predictors[~unseen].mean()) / predictors[~unseen].std(ddof=0)).fillna(0)
+        design = np.column_stack([np.ones(len(dataset)), scaled])
+        scores[unseen] = sigmoid(design[unseen] @ newton_fit(design[~unseen], dataset.sepsislabel[~unseen].to_numpy()))
+
+    found = {row[:2]: row[2:] for row in rows(risk.risk_cross_validation(spark, sample_tables))}
+    for dimension in ("all", "unit_group", "gender_group", "age_band"):
+        assert sum(row[0] for key, row in found.items() if key[0] == dimension) == len(dataset)
+    for key, members in {("all", "all"): dataset.age > 0, ("gender_group", "F"): dataset.gender == "F"}.items():
+        chances, labels = scores[members], dataset.sepsislabel[members]
+        precision = np.mean([labels[chances >= chance].mean() for chance in chances[labels == 1]])
+        calibration = (len(labels), labels.sum(), chances.mean(), ((chances - labels) ** 2).mean())
+        assert found[key] == pytest.approx((*calibration, rank_area(chances, labels), precision), abs=1e-3)
+
+
 def test_a_single_label_gives_a_model_without_coefficients(spark):
     examples = frame(spark, "x double, y int", [(1.0, 0), (None, 0)])
     model = LogisticModel.fit(examples, ["x"], "y", penalty=0.005)
@@ -73,14 +103,14 @@ def test_constant_and_absent_predictors_are_ignored_and_survive_storage(spark, t
     examples = frame(spark, "x double, same double, absent double, y int", values)
     model = LogisticModel.fit(examples, ["x", "same", "absent"], "y", penalty=0.005)
     assert [np.sign(value) for value in model.coefficients.values()] == [-1, 0, 0]
-    model.save(spark, f"{tmp_path}/model")
-    assert LogisticModel.load(spark, f"{tmp_path}/model") == model
+    model.to_frame(spark).write.parquet(f"{tmp_path}/model")
+    assert LogisticModel.from_frame(spark.read.parquet(f"{tmp_path}/model")) == model
 
 
 def test_contributions_add_up_to_the_risk_and_are_ranked_by_size(spark, sample_tables, dataset):
-    explained = baseline.risk_feature_attribution(spark, sample_tables).toPandas()
+    explained = risk.risk_feature_attribution(spark, sample_tables).toPandas()
     hours = explained.assign(size=explained.contribution.abs()).sort_values("contribution_rank").groupby(KEYS)
-    assert len(explained) == dataset[list(baseline.PREDICTORS)].count().sum()
+    assert len(explained) == dataset[list(risk.PREDICTORS)].count().sum()
     np.testing.assert_allclose(sigmoid(hours.base_log_odds.first() + hours.contribution.sum()), hours.risk.first())
     assert hours["size"].diff().max() <= 0
 
@@ -94,12 +124,12 @@ def test_the_predictor_beats_heart_rate_on_patients_it_never_saw(spark, sample_t
     unseen = scored[scored.held_out]
     area = rank_area(unseen.risk, unseen.sepsislabel)
     assert area > rank_area(unseen.hr.fillna(unseen.hr.mean()), unseen.sepsislabel)
-    assert spark.read.parquet(f"{tmp_path}/evaluation").first().area_under_roc == pytest.approx(area)
+    assert spark.read.parquet(f"{tmp_path}/evaluation").first().roc_area == pytest.approx(area)
 
 
 def test_an_hours_inputs_depend_neither_on_later_hours_nor_on_outcomes(spark, disorderly_tables):
-    extraction = Extraction.open(spark, disorderly_tables)
-    hours = extraction.dataset().join(extraction.cohort.select("stay_id", "icu_intime"), "stay_id").checkpoint()
+    admissions = icu_cohort(spark, disorderly_tables).select("stay_id", "icu_intime")
+    hours = sepsis_dataset(spark, disorderly_tables).join(admissions, "stay_id").checkpoint()
     early = hours.where("hour < icu_intime + INTERVAL 9 HOURS")
     blinded = early.drop("iculos", "antibiotic_flag", "antibiotic_count", "antibiotics_used")
     from_past = history_features(blinded.withColumn("sepsislabel", F.lit(0)), warmup_hours=4)
@@ -113,7 +143,7 @@ def test_a_model_of_the_challenge_carries_over_to_the_dataset(spark, sample_tabl
     assert len(scored) == len(dataset) == len(scores)
     area = rank_area(scored.risk, scored.sepsislabel)
     assert area > rank_area(scored.hr.fillna(scored.hr.mean()), scored.sepsislabel)
-    assert spark.read.parquet(f"{tmp_path}/evaluation").first().area_under_roc == pytest.approx(area)
+    assert spark.read.parquet(f"{tmp_path}/evaluation").first().roc_area == pytest.approx(area)
 
 
 def test_phenotypes_are_tight_and_each_stay_is_nearest_its_own(spark, sample_tables, dataset):
@@ -160,15 +190,65 @@ def test_adjustment_recovers_an_effect_that_confounding_reverses(spark):
     assert estimates["propensity_weighted"].risk_difference == pytest.approx(truth, abs=0.025)
 
 
-def test_who_enters_the_emulated_trial(spark, tmp_path):
+def test_the_emulated_trial_assigns_its_arms_by_exact_times(spark, tmp_path):
     hospital = Hospital()
-    orders = {1: ("14:10", None), 2: ("17:00", None), 3: ("09:00", "10:00"), 4: ("09:00", "13:00"), 5: ("14:40", None)}
+    orders = {
+        1: ("14:10", None),
+        2: ("17:00", None),
+        3: ("09:00", "13:29"),
+        4: ("09:00", "13:30"),
+        5: ("14:40", None),
+        6: ("14:30", None),
+        7: ("17:30", None),
+        8: (at("17:30") + timedelta(microseconds=1), None),
+    }
     for stay, (start, stop) in orders.items():
-        hospital.admit(stay, "08:00", "16:59" if stay == 5 else "23:00")
+        hospital.admit(stay, "08:00", "17:29" if stay == 5 else "23:00")
         hospital.suspect(stay, "14:30", "14:30")
         hospital.order(stay, "Alfa", start, stop)
         hospital.chart(stay, "12:00", HEART_RATE, 90)
         hospital.chart(stay, "13:00", HEART_RATE, 999)
         hospital.chart(stay, "14:20", HEART_RATE, 70)
-    participants = trial_participants(Extraction.open(spark, hospital.write(tmp_path)), grace_hours=3)
-    assert rows(participants.select("stay_id", "treated_early", "hr")) == [(1, 1, 90), (2, 0, 90), (3, 0, 90)]
+    hospital.tables["admissions"][-1]["hospital_expire_flag"] = 1
+    folder = hospital.write(tmp_path)
+    participants = trial_participants(spark, folder, grace_hours=3).select("stay_id", "treated_early", "hr")
+    assert rows(participants) == [(2, 1, 90), (3, 0, 90), (6, 1, 90), (7, 1, 90), (8, 0, 90)]
+    unadjusted = antibiotic_effect_estimate(spark, folder).where("estimator = 'unadjusted'").first()
+    assert unadjusted[1:6] == (3, 2, 0, 0.5, -0.5)
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "disorderly_tables"])
+def test_the_hazard_model_is_the_optimum_over_risk_sets_listed_in_full(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    orders = stated("clip_antibiotic_orders", folder).query("outcome == 'kept'")
+    stays = (
+        stated("icu_cohort", folder)
+        .sort_values(["icu_intime", "stay_id"])
+        .drop_duplicates("hadm_id")
+        .merge(pd.read_parquet(f"{folder}/admissions.parquet"), on="hadm_id")
+        .query("hospital_expire_flag.notna() and dischtime > icu_intime")
+        .merge(stated("sepsis_onsets", folder), "left", "stay_id")
+        .merge(orders.groupby("stay_id", as_index=False).starttime.min(), "left", "stay_id")
+    )
+    follow_up, died = stays.dischtime - stays.icu_intime, stays.hospital_expire_flag == 1
+    fitted = sepsis_mortality_hazard(spark, folder).toPandas().set_index("term").loc[list(HAZARD_TERMS)]
+
+    coefficients = fitted.coefficient.to_numpy()
+    gradient, information = -coefficients, np.eye(5)
+    for death, time in follow_up[died].items():
+        now = stays.icu_intime + time
+        terms = [stays.age / 10, stays.gender == "M", stays.unit1, stays.sepsis_time < now, stays.starttime < now]
+        values = np.column_stack(terms).astype(float)
+        at_risk = values[follow_up >= time]
+        weights = np.exp(at_risk @ coefficients)
+        gradient += values[death] - np.average(at_risk, axis=0, weights=weights)
+        information += np.cov(at_risk.T, aweights=weights, ddof=0)
+    assert died.sum() > 2
+    assert set(zip(fitted.stay_count, fitted.death_count, strict=True)) == {(len(stays), died.sum())}
+    assert np.abs(np.linalg.solve(information, gradient)).max() < 1e-5
+    np.testing.assert_allclose(fitted.standard_error, np.sqrt(np.diag(np.linalg.inv(information))), rtol=2e-3)
+
+
+def test_without_deaths_the_hazard_model_is_its_prior(spark, empty_tables):
+    prior = [(term, 0, 0, 0, 1, 1) for term in sorted(HAZARD_TERMS)]
+    assert rows(sepsis_mortality_hazard(spark, empty_tables)) == prior

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from wardclock import Extraction
+from wardclock.audits.features import gaps_between_readings
+from wardclock.plans import extraction, reports, updates
 
 
 @pytest.fixture
@@ -17,7 +18,7 @@ def plan_of(capsys):
 
 
 def test_the_dataset_scans_each_event_table_once_narrowly_and_stays_in_the_jvm(either_session, sample_tables, plan_of):
-    plan = plan_of(Extraction.open(either_session, sample_tables).dataset())
+    plan = plan_of(extraction.sepsis_dataset(either_session, sample_tables))
     for table in ("chartevents", "labevents"):
         (scan,) = [step for step in plan.split("\n\n") if f"{table}.parquet" in step]
         assert "In(itemid" in scan
@@ -31,14 +32,34 @@ def shuffle_keys(plan: str) -> list[str]:
 
 
 def test_with_a_large_cohort_events_shuffle_once_by_key_and_hour(without_broadcast, sample_tables, plan_of):
-    extraction = Extraction.open(without_broadcast, sample_tables)
-    assert shuffle_keys(plan_of(extraction.vitals())) == ["stay_id, hour"] * 2
-    assert shuffle_keys(plan_of(extraction.labs())) == ["subject_id, hadm_id, hour"] * 2 + ["stay_id, hour"]
+    vitals = extraction.vitals_hourly(without_broadcast, sample_tables)
+    labs = extraction.labs_hourly(without_broadcast, sample_tables)
+    assert shuffle_keys(plan_of(vitals)) == ["stay_id, hour"] * 2
+    assert shuffle_keys(plan_of(labs)) == ["subject_id, hadm_id, hour"] * 2 + ["stay_id, hour"]
 
 
 def test_with_a_small_cohort_cleaning_needs_no_shuffle(spark, sample_tables, plan_of):
-    assert "hashpartitioning" not in plan_of(Extraction.open(spark, sample_tables).chart_readings())
+    assert "hashpartitioning" not in plan_of(extraction.clean_chart_measurements(spark, sample_tables))
 
 
 def test_reports_compute_no_medians(spark, sample_tables, plan_of):
-    assert "valid_readings" not in plan_of(Extraction.open(spark, sample_tables).labelled_hours())
+    assert "valid_readings" not in plan_of(reports.report_summary(spark, sample_tables))
+
+
+@pytest.mark.parametrize("check", [reports.check_label_times, reports.check_early_labels, reports.check_time_window])
+def test_the_checks_of_labels_and_times_read_no_drug_orders(spark, sample_tables, plan_of, check):
+    assert "antibiotic" not in plan_of(check(spark, sample_tables))
+
+
+def test_gaps_shuffle_the_readings_once_and_then_only_their_hours(spark, sample_tables, plan_of):
+    readings = extraction.clean_chart_measurements(spark, sample_tables).withColumnRenamed("clean_value", "value")
+    assert shuffle_keys(plan_of(gaps_between_readings(readings))) == ["stay_id, hour", "stay_id, feature"]
+
+
+@pytest.mark.parametrize("job", [updates.dataset_version_diff, updates.append_discharged_stays])
+def test_a_job_with_several_datasets_scans_each_event_table_once(spark, sample_tables, plan_of, monkeypatch, job):
+    written, write = [], type(spark.range(0)).write
+    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda rows: written.append(rows) or write.fget(rows)))
+    result = job(spark, sample_tables)
+    plans = "".join(map(plan_of, [*written, result]))
+    assert plans.count("chartevents.parquet") == plans.count("labevents.parquet") == 1

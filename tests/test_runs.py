@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
-from tests.hospitals import HEART_RATE, LACTATE, Hospital, at, rows
-from wardclock import Extraction, Settings, Sources, StageStore, run_extraction
-from wardclock.catalogue import CHART, LAB
-from wardclock.plans.late_data import MaintainedDataset
-from wardclock.plans.loads import discharge_years, load_discharge_year, read_loaded
+from tests.hospitals import DAY_NUMBER, HEART_RATE, LACTATE, Hospital, at, rows, spoil
+from wardclock import STANDARD_CATALOGUE, Settings, StageStore, run_extraction
+from wardclock.catalogue import LAB
+from wardclock.plans import updates
 from wardclock.plans.run import measure_results, store_dataset, store_input_stages
+from wardclock.plans.updates import MaintainedDataset, load_discharge_years
+from wardclock.sources.tables import REQUIRED_COLUMNS, open_sources
 from wardclock.specs import spec_sql
 
 
@@ -21,16 +22,20 @@ def file_states(folder: Path) -> dict[Path, int]:
 
 
 def test_a_run_that_fails_in_the_lab_stage_resumes_there(spark, disorderly_tables, tmp_path):
-    sources = Sources(spark, disorderly_tables)
-    unreadable = sources.table(LAB).withColumn("valuenum", F.raise_error("disk failure").cast("double"))
+    session, location = spark.newSession(), {name: name for name in REQUIRED_COLUMNS}
+    sources = open_sources(session, disorderly_tables)
+    unreadable = sources[LAB].withColumn("valuenum", F.raise_error("disk failure").cast("double"))
+    for name, table in {**sources, LAB: unreadable}.items():
+        table.createTempView(name)
     with pytest.raises(Exception, match="disk failure"):
-        run_extraction(Extraction(sources.replacing(labevents=unreadable)), StageStore(spark, str(tmp_path)))
+        run_extraction(location, StageStore(session, str(tmp_path)))
     assert not (tmp_path / "sepsis_dataset").exists()
     spark.range(5).toDF("stay_id").write.parquet(f"{tmp_path}/labs_hourly", mode="append")
     finished = ["icu_cohort", "vitals_hourly", "antibiotic_hours"]
     before = [file_states(tmp_path / name) for name in finished]
 
-    results = run_extraction(Extraction(sources), StageStore(spark, str(tmp_path), resume=True))
+    sources[LAB].createOrReplaceTempView(LAB)
+    results = run_extraction(location, StageStore(session, str(tmp_path), resume=True))
 
     assert [result.name for result in results if result.reused] == finished
     assert [file_states(tmp_path / name) for name in finished] == before
@@ -39,60 +44,87 @@ def test_a_run_that_fails_in_the_lab_stage_resumes_there(spark, disorderly_table
 
 def test_another_label_horizon_redoes_only_the_assembly(spark, disorderly_tables, tmp_path):
     def rebuilt(settings):
-        extraction = Extraction.open(spark, disorderly_tables, settings)
         store = StageStore(spark, str(tmp_path), resume=True)
-        inputs = store_input_stages(extraction, store)
-        return [stage.name for stage in [*inputs, store_dataset(extraction, store, inputs)] if not stage.reused]
+        inputs = store_input_stages(disorderly_tables, store, settings, STANDARD_CATALOGUE)
+        return [stage.name for stage in [*inputs, store_dataset(store, inputs, settings)] if not stage.reused]
 
     assert len(rebuilt(Settings())) == 6
     assert rebuilt(Settings(lead_hours=12)) == ["sepsis_dataset"]
 
 
-def test_a_yearly_load_takes_whole_stays_and_leaves_other_years_alone(spark, tmp_path):
+def test_a_yearly_load_takes_whole_stays_and_leaves_other_years_alone(spark, tmp_path, monkeypatch):
     hospital = Hospital()
     hospital.admit(1, "08:00", "20:00")
     hospital.chart(1, "09:00", HEART_RATE, 70)
     hospital.admit(2, datetime(2150, 12, 31, 12), datetime(2151, 1, 1))
     hospital.chart(2, datetime(2150, 12, 31, 12), HEART_RATE, 80)
     hospital.chart(2, datetime(2151, 1, 1), HEART_RATE, 90)
-    extraction, target = Extraction.open(spark, hospital.write(tmp_path / "sources")), tmp_path / "table"
-    assert discharge_years(extraction.cohort) == [2150, 2151]
-    load_discharge_year(extraction, 2150, str(target))
+    sources, target = hospital.write(tmp_path / "sources"), tmp_path / "table"
+    load_discharge_years(spark, sources, [2150, 2151], str(target))
     first_load = file_states(target / "discharge_year=2150")
-    for _ in range(2):
-        load_discharge_year(extraction, 2151, str(target))
+    load_discharge_years(spark, sources, [2151], str(target))
+
+    failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('lost executor')) AS stay_id")
+    monkeypatch.setattr(updates, "assemble_dataset", lambda *_: failing)
+    with pytest.raises(Exception, match="lost executor"):
+        load_discharge_years(spark, sources, [2151], str(target))
     assert file_states(target / "discharge_year=2150") == first_load
-    assert rows(read_loaded(spark, str(target)).select("stay_id", "hr")) == [(1, 70), (2, 80), (2, 90)]
+    loaded = spark.read.parquet(str(target)).select("discharge_year", "stay_id", "hr")
+    assert rows(loaded) == [(2150, 1, 70), (2151, 2, 80), (2151, 2, 90)]
 
 
 def test_late_batches_insert_update_and_delete_only_what_they_touch(spark, tmp_path):
     hospital = Hospital()
-    for stay in (1, 2, 3):
-        hospital.admit(stay, "08:00", "20:00")
+    for stay in (1, 2, 3, 4):
+        hospital.admit(stay, "08:00", at("20:00", day=1) if stay == 1 else "20:00")
     hospital.chart(1, "09:00", HEART_RATE, 70)
     hospital.chart(1, "10:00", HEART_RATE, 75)
+    hospital.chart(1, at("10:00", day=1), HEART_RATE, 65)
     hospital.lab(2, "09:00", LACTATE, 2)
-    hospital.chart(3, "09:00", HEART_RATE, 60)
-    dataset = MaintainedDataset(Extraction.open(spark, hospital.write(tmp_path / "sources")), f"{tmp_path}/out")
-    dataset.build()
-
-    def batch(name, *readings):
-        late = Hospital()
-        for reading in readings:
-            late.chart(*reading)
-        sources = Sources(spark, late.write(tmp_path / name))
-        return sources.table(CHART), sources.table(LAB)
-
-    first = batch("first", (1, "09:10", HEART_RATE, 100), (1, "10:10", HEART_RATE, 75), (2, "12:00", HEART_RATE, 90))
-    assert dataset.merge(1, *first)
-    assert not dataset.merge(1, *first)
-    assert dataset.merge(2, *batch("second", (1, "09:20", HEART_RATE, 72)))
-    assert rows(dataset.read().select("stay_id", "hour", "hr", "merge_action")) == [
-        (1, at("09:00"), 72, "updated"),
-        (1, at("10:00"), 75, "unchanged"),
-        (2, at("12:00"), 90, "inserted"),
-        (3, at("09:00"), 60, "unchanged"),
+    hospital.chart(3, "13:00", HEART_RATE, 60)
+    hospital.chart(4, "09:00", HEART_RATE, 50)
+    sources = open_sources(spark, hospital.write(tmp_path / "sources"))
+    dataset = MaintainedDataset(spark, f"{tmp_path}/out")
+    dataset.merge(0, **sources)
+    # No batch has a reading of the second day, so none may read that day's readings again.
+    spoil(tmp_path, f"out/received/chartevents/day={DAY_NUMBER + 1}/*/*.parquet")
+
+    def merge(number, name, late):
+        tables = open_sources(spark, late.write(tmp_path / name))
+        arrived = {table: tables[table] for table in updates.FEEDS if late.tables[table]}
+        return dataset.merge(number, sources["patients"], sources["admissions"], **arrived)
+
+    first, second = Hospital(), Hospital()
+    first.chart(1, "09:10", HEART_RATE, 100)
+    first.chart(1, "10:10", HEART_RATE, 75)
+    first.lab(1, "11:00", LACTATE, 3)
+    first.chart(2, "12:00", HEART_RATE, 90)
+    second.chart(1, "09:20", HEART_RATE, 72)
+    second.order(2, "Alfa", "11:30", "12:30")
+    second.suspect(3, "15:00", "15:00")
+    second.admit(4, "08:00", "10:00")
+    assert merge(1, "first", first)
+    assert not merge(1, "again", first)
+    assert rows(dataset.read().where("stay_id = 2").select("hour", "merge_action")) == [(at("12:00"), "inserted")]
+    with pytest.raises(ValueError, match="other rows"):
+        merge(1, "other", second)
+    assert merge(2, "second", second)
+    assert rows(dataset.read().select("stay_id", "hour", "hr", "antibiotics_used", "sepsislabel", "merge_action")) == [
+        (1, at("09:00"), 72, None, 0, "updated"),
+        (1, at("10:00"), 75, None, 0, "unchanged"),
+        (1, at("10:00", day=1), 65, None, 0, "unchanged"),
+        (2, at("12:00"), 90, "Alfa", 0, "updated"),
+        (3, at("13:00"), 60, None, 1, "updated"),
     ]
-    assert spark.read.parquet(f"{tmp_path}/out/dataset/changes-000000002").count() == 1
+    assert dataset.table.changes(2).count() == 4
     with pytest.raises(ValueError, match="out of sequence"):
-        dataset.merge(4, *first)
+        merge(4, "skipping", first)
+
+
+def test_a_maintained_dataset_refuses_other_settings_and_rules(spark, tmp_path):
+    MaintainedDataset(spark, str(tmp_path), Settings(lead_hours=12))
+    MaintainedDataset(spark, str(tmp_path), Settings(lead_hours=12.0))
+    with pytest.raises(ValueError, match="definition"):
+        MaintainedDataset(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="definition"):
+        MaintainedDataset(spark, str(tmp_path), Settings(lead_hours=12), STANDARD_CATALOGUE.exchanging("map", "dbp"))

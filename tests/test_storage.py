@@ -5,11 +5,14 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.hospitals import DAY, frame, rows
-from wardclock.storage.publish import look_up, publish_dataset, with_stored_position
-from wardclock.storage.stages import StageStore, Step, materialize_stage
-from wardclock.storage.upserts import UpsertTable
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from tests.hospitals import DAY, DAY_NUMBER, frame, rows, rows_scanned
+from wardclock import sepsis_dataset
+from wardclock.plans.publish import look_up, open_published, publish_to_catalog, publish_to_folder, with_stored_position
+from wardclock.plans.run import StageStore, Step
+from wardclock.storage.upserts import UpsertTable, touched_days
 from wardclock.storage.workspace import shared_folder
 
 
@@ -43,94 +46,139 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def hourly_rows(spark, count):
-    keys = [(number % 7, number % 21, DAY + timedelta(hours=-number)) for number in range(count)]
-    return frame(spark, "subject_id bigint, stay_id bigint, hour timestamp_ntz", keys), sorted(keys)
+    keys = [(number % 7, number % 21, DAY + timedelta(hours=-number), 0, 0) for number in range(count)]
+    schema = "subject_id bigint, stay_id bigint, hour timestamp_ntz, antibiotic_flag int, sepsislabel int"
+    return frame(spark, schema, keys), sorted(keys)
 
 
 def test_publishing_replaces_the_table_with_files_in_sorted_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    publish_dataset(hourly_rows(session, 900)[0], f"{tmp_path}/table")
+    publish_to_folder(hourly_rows(session, 900)[0], f"{tmp_path}/table")
     dataset, in_order = hourly_rows(session, 500)
-    stored = publish_dataset(dataset, f"{tmp_path}/table")
+    stored = publish_to_folder(dataset, f"{tmp_path}/table")
     files = sorted(tmp_path.glob("table/*.parquet"))
     assert len(files) > 1
     assert [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()] == in_order
-    assert rows(with_stored_position(stored)) == [(*key, position) for position, key in enumerate(in_order, start=1)]
+    assert rows(with_stored_position(stored.table)) == [(*key, place) for place, key in enumerate(in_order, start=1)]
+    assert rows(look_up(stored)) == in_order
 
 
 def test_lookups_in_the_published_table_skip_the_pages_without_a_match(spark, tmp_path):
     dataset = spark.range(100_000).selectExpr(
-        "id div 100 AS subject_id",
-        "id div 50 AS stay_id",
-        f"TIMESTAMP_NTZ '{DAY}' + id * INTERVAL 1 HOUR AS hour",
-        "int(stay_id = 7) AS sepsislabel",
+        "id div 50 AS subject_id",
+        "id div 25 AS stay_id",
+        f"TIMESTAMP_NTZ '{DAY}' + id div 100 * INTERVAL 1 HOUR AS hour",
+        "int(id % 50 = 7) AS sepsislabel",
         "int(stay_id = 900) AS antibiotic_flag",
     )
-    stored = publish_dataset(dataset, f"{tmp_path}/table")
-    for lookup in ("stay_id = 1234", f"hour = TIMESTAMP_NTZ '{DAY}'", "sepsislabel = 1", "antibiotic_flag = 1"):
-        found = look_up(stored, lookup)
-        assert rows(found) == rows(look_up(stored, lookup, max_patients=0)) == rows(stored.where(lookup)) != []
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        assert scan.metrics().apply("numOutputRows").value() <= 2000
-
-
-@pytest.mark.parametrize("write", [publish_dataset, materialize_stage])
-def test_a_target_that_is_not_a_table_is_left_alone(spark, tmp_path, write):
+    stored = publish_to_folder(dataset, f"{tmp_path}/table")
+    # A page has 2,000 rows, and an hour has a page in each of the three combinations of label and flag in its month.
+    lookups = [("stay_id", 1234, 2000), ("hour", DAY, 3 * 2000), ("sepsislabel", 1, 2000), ("antibiotic_flag", 1, 25)]
+    for column, value, limit in lookups:
+        found = look_up(stored, **{column: value})
+        assert rows(found) == rows(stored.table.where(f"{column} = '{value}'")) != []
+        assert rows_scanned(found) <= limit
+
+
+def test_the_published_sample_is_searched_selectively_and_scanned_in_batches(spark, sample_tables, tmp_path, capsys):
+    stored = publish_to_folder(sepsis_dataset(spark, sample_tables), f"{tmp_path}/table")
+    everything = stored.table.toPandas()
+    for flag in ("sepsislabel", "antibiotic_flag"):
+        found = look_up(stored, **{flag: 1})
+        assert len(found.collect()) == rows_scanned(found) == everything[flag].sum()
+    hour = everything.hour.mode()[0].to_pydatetime()
+    found = look_up(stored, hour=hour)
+    assert len(found.collect()) == (everything.hour == hour).sum()
+    assert rows_scanned(found) < len(everything) / 8
+    stored.table.explain()
+    assert "Batched: true" in capsys.readouterr().out
+
+
+def test_a_target_that_is_not_a_table_is_left_alone(spark, tmp_path):
     notes = tmp_path / "patients.txt"
     notes.write_text("keep")
     for target in (tmp_path, notes):
         with pytest.raises(FileExistsError, match="not replaced"):
-            write(hourly_rows(spark, 1)[0], str(target))
+            publish_to_folder(hourly_rows(spark, 1)[0], str(target))
+    with pytest.raises(FileExistsError, match="not replaced"):
+        StageStore(spark, str(tmp_path)).stage(Step(notes.name, lambda: spark.range(1)))
     assert notes.read_text() == "keep"
 
 
+def test_a_task_that_fails_while_writing_leaves_the_earlier_stage_readable(spark, tmp_path):
+    two_stages(StageStore(spark, str(tmp_path)))
+    failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('lost executor')) AS id")
+    with pytest.raises(Exception, match="lost executor"):
+        StageStore(spark, str(tmp_path)).stage(Step("first", lambda: failing))
+    assert rows(spark.read.parquet(f"{tmp_path}/first")) == [(0,), (1,), (2,)]
+
+
+def test_a_publication_that_fails_halfway_leaves_the_earlier_one_readable(spark, tmp_path, monkeypatch):
+    def full_disk(*_):
+        raise OSError("no space left for the companion")
+
+    dataset, in_order = hourly_rows(spark, 5)
+    publish_to_folder(dataset, f"{tmp_path}/table")
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", full_disk)
+    with pytest.raises(OSError, match="no space"):
+        publish_to_folder(hourly_rows(spark, 9)[0], f"{tmp_path}/table")
+    earlier = open_published(spark, f"{tmp_path}/table")
+    assert rows(earlier.table) == rows(look_up(earlier)) == in_order
+    assert list(tmp_path.glob("_drafts/*")) == []
+
+
 def test_publishing_to_the_catalog(spark):
-    publish_dataset(hourly_rows(spark, 9)[0], "published_hours", as_table=True)
+    publish_to_catalog(hourly_rows(spark, 9)[0], "default.published_hours")
     dataset, in_order = hourly_rows(spark, 5)
-    publish_dataset(dataset, "published_hours", as_table=True)
+    published = publish_to_catalog(dataset, "default.published_hours")
     assert list(map(tuple, spark.table("published_hours").collect())) == in_order
+    assert rows(look_up(published, hour=DAY, sepsislabel=0)) == in_order[:1]
+
+
+ENTRIES = "key string, time timestamp_ntz, value bigint"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return UpsertTable.open_or_create(spark, f"{tmp_path}/table", entries(spark).schema, ["key"])
+    return UpsertTable.open_or_create(spark, f"{tmp_path}/table", ENTRIES, "time", ["key", "time"])
 
 
 def entries(spark, **values):
-    return frame(spark, "key string, value bigint", list(values.items()))
+    """Rows dated by their key: 'a' on the tests' day, 'b' on the next, and so on."""
+    dated = [(key, DAY + timedelta(days=ord(key) - ord("a")), value) for key, value in values.items()]
+    return frame(spark, ENTRIES, dated)
 
 
 def test_upserts_insert_update_and_delete(spark, table):
     assert rows(table.read()) == []
     table.commit(0, entries(spark, a=1, b=1, c=1))
-    table.commit(1, entries(spark, b=None, d=2), deletes=entries(spark, c=0))
+    table.commit(1, entries(spark, b=None, d=2), deletes=entries(spark, b=0, c=0))
     table.commit(2, entries(spark, c=3), deletes=entries(spark, a=0))
-    assert rows(table.read(1)) == [("a", 1), ("b", None), ("d", 2)]
-    assert rows(table.read()) == [("b", None), ("c", 3), ("d", 2)]
+    assert rows(table.read(1).drop("time")) == [("a", 1), ("b", None), ("d", 2)]
+    assert rows(table.read().drop("time")) == [("b", None), ("c", 3), ("d", 2)]
 
 
 def test_a_failed_commit_is_invisible_and_a_repeated_one_counts_once(spark, table):
     table.commit(0, entries(spark, a=1))
-    failing = spark.range(8).selectExpr("string(id) AS key", "if(id < 7, id, raise_error('lost executor')) AS value")
+    value = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost executor"))
+    failing = spark.range(8).select(F.col("id").cast("string"), F.lit(str(DAY)).cast("timestamp_ntz"), value)
     with pytest.raises(Exception, match="lost executor"):
-        table.commit(1, failing)
-    assert rows(table.read()) == [("a", 1)]
+        table.commit(1, failing.toDF("key", "time", "value"))
+    assert rows(table.read().drop("time")) == [("a", 1)]
     for _ in range(2):
         table.commit(1, entries(spark, b=2))
-    assert rows(table.read()) == [("a", 1), ("b", 2)]
+    assert rows(table.read().drop("time")) == [("a", 1), ("b", 2)]
 
 
-def test_reads_start_from_the_latest_snapshot(spark, table):
-    table.snapshot_every = 2
-    table.commit(0, entries(spark, a=0, b=0))
-    table.commit(1, entries(spark, c=1), deletes=entries(spark, a=0))
-    table.commit(2, entries(spark, b=2))
-    table.commit(3, entries(spark, c=3))
-    assert rows(table.read()) == [("b", 2), ("c", 3)]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-000000002", "changes-000000003"}
+def test_a_read_of_some_days_opens_only_their_files(spark, table):
+    table.commit(0, entries(spark, a=0, b=0, c=0, d=0))
+    table.commit(1, entries(spark, b=1, d=1))
+    some = table.read(days=touched_days(entries(spark, a=0, d=0), "time", "time"))
+    assert rows(some.drop("time")) == [("a", 0), ("d", 1)]
+    assert {path.split("/")[-3] for path in some.inputFiles()} == {f"day={DAY_NUMBER}", f"day={DAY_NUMBER + 3}"}
 
 
 def test_a_table_of_another_layout_is_not_reused(spark, table):
     with pytest.raises(ValueError, match="another layout"):
-        UpsertTable.open_or_create(spark, table.folder, table.schema, ["value"])
+        UpsertTable.open_or_create(spark, table.folder, ENTRIES, "time", ["value", "time"])

@@ -12,19 +12,32 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tests.hospitals import DAY, HEART_RATE, LACTATE, SYSTOLIC, Hospital, arrow_table, at, frame, rows
-from wardclock import Extraction
+from tests.hospitals import (
+    DAY,
+    DAY_NUMBER,
+    HEART_RATE,
+    LACTATE,
+    SYSTOLIC,
+    Hospital,
+    arrow_table,
+    at,
+    frame,
+    rows,
+    spoil,
+)
 from wardclock.catalogue import CHART, LAB
-from wardclock.models.logistic import LogisticModel
-from wardclock.models.scaling import Scale
-from wardclock.sources.schemas import COLUMN_TYPES
+from wardclock.models.logistic import LogisticModel, Scale
+from wardclock.plans.updates import FEEDS
+from wardclock.sources.tables import COLUMN_TYPES, SCHEMAS
 from wardclock.specs import spec_sql
+from wardclock.storage.upserts import UpsertTable
 from wardclock.streaming import panels
-from wardclock.streaming.feeds import read_current, read_dataset_feed, read_feed
-from wardclock.streaming.intake import read_chart_intake, start_chart_intake
-from wardclock.streaming.scoring import read_risk_scores, start_risk_scoring
-from wardclock.streaming.sessions import maintain_monitoring_sessions
-from wardclock.streaming.shock import maintain_shock_alerts
+from wardclock.streaming.monitoring import (
+    maintain_monitoring_sessions,
+    maintain_shock_alerts,
+    start_chart_intake,
+    start_risk_scoring,
+)
 
 
 def forget_last_commit(output: Path) -> None:
@@ -43,7 +56,7 @@ def run_in_two_deliveries(spark, folder: Path, start, **tables: list[dict]) -> s
             (folder / table).mkdir(exist_ok=True)
             delivery = arrow_table(COLUMN_TYPES[table], records[middle:] if half else records[:middle])
             pq.write_table(delivery, folder / table / f"{half}.parquet")
-        feeds = [read_feed(spark, f"{folder}/{table}", table) for table in tables]
+        feeds = [spark.readStream.schema(SCHEMAS[table]).parquet(f"{folder}/{table}") for table in tables]
         start(*feeds, output=str(output)).awaitTermination()
         if half == 0:
             forget_last_commit(output)
@@ -64,9 +77,61 @@ def test_a_streamed_panel_equals_the_batch_panel(
     spark = request.getfixturevalue(session)
     records = pq.read_table(f"{disorderly_tables}/{table}.parquet").to_pylist()
     random.Random(1).shuffle(records)
-    start = partial(maintain, extraction=Extraction.open(spark, disorderly_tables))
+    start = partial(maintain, folder=disorderly_tables)
     output = run_in_two_deliveries(spark, tmp_path, start, **{table: records})
-    assert_matches_sql(read_current(spark, output), spec_sql(statement), disorderly_tables)
+    assert_matches_sql(UpsertTable(spark, f"{output}/table").read(), spec_sql(statement), disorderly_tables)
+
+
+def test_the_streamed_dataset_equals_the_batch_dataset_whenever_its_stays_close(spark, disorderly_tables, tmp_path):
+    tables = {name: pq.read_table(f"{disorderly_tables}/{name}.parquet").to_pylist() for name in FEEDS}
+    tables["icustays"] += [{**stay, "outtime": None} for stay in tables["icustays"]]
+    for records in tables.values():
+        random.Random(2).shuffle(records)
+
+    def start(*feeds, output):
+        return panels.maintain_sepsis_dataset(dict(zip(tables, feeds, strict=True)), disorderly_tables, output)
+
+    stored = UpsertTable(spark, f"{run_in_two_deliveries(spark, tmp_path, start, **tables)}/table").read()
+    assert_matches_sql(stored.drop("charted", "merge_action"), spec_sql("sepsis_dataset"), disorderly_tables)
+
+
+def test_readings_wait_for_their_stay_to_close_and_follow_its_correction(spark, tmp_path):
+    events = Hospital()
+    for stay, time in [(1, "09:00"), (1, "19:00"), (2, "09:00"), (3, "09:00"), (4, at("09:00", day=5))]:
+        events.chart(stay, time, HEART_RATE, 70)
+    (tmp_path / CHART).mkdir()
+    pq.write_table(arrow_table(COLUMN_TYPES[CHART], events.tables[CHART]), tmp_path / CHART / "0.parquet")
+
+    def hours_after_a_start(outtimes):
+        hospital = Hospital()
+        hospital.admit(4, at("08:00", day=5), at("20:00", day=5))
+        for stay, outtime in outtimes.items():
+            hospital.admit(stay, "08:00", outtime)
+        feed = spark.readStream.schema(SCHEMAS[CHART]).parquet(f"{tmp_path}/{CHART}")
+        panels.maintain_vitals_hourly(feed, hospital.write(tmp_path / "sources"), f"{tmp_path}/out").awaitTermination()
+        return [(stay, hour.hour) for stay, hour, *_ in rows(UpsertTable(spark, f"{tmp_path}/out/table").read())]
+
+    assert hours_after_a_start({1: "20:00", 2: None}) == [(1, 9), (1, 19), (4, 9)]
+    # Nothing changes on the day of the fourth stay, so its readings must not be read again.
+    spoil(tmp_path, f"out/received/day={DAY_NUMBER + 5}/*/*.parquet")
+    assert hours_after_a_start({1: "18:00", 2: "20:00", 3: "20:00"}) == [(1, 9), (2, 9), (3, 9), (4, 9)]
+
+
+@pytest.mark.parametrize("stream", ["intake", "sessions"])
+def test_a_batch_reads_nothing_of_long_past_days(spark, tmp_path, stream):
+    hospital = Hospital()
+    hospital.admit(1, "08:00", None)
+    intake = partial(start_chart_intake, folder=hospital.write(tmp_path / "sources"))
+    (tmp_path / CHART).mkdir()
+    for day in (0, 5):
+        hospital.chart(1, at("09:00", day), HEART_RATE, 70)
+        delivery = arrow_table(COLUMN_TYPES[CHART], hospital.tables[CHART][-1:])
+        pq.write_table(delivery, tmp_path / CHART / f"{day}.parquet")
+        feed = spark.readStream.schema(SCHEMAS[CHART]).parquet(f"{tmp_path}/{CHART}")
+        start = intake if stream == "intake" else maintain_monitoring_sessions
+        start(feed, output=f"{tmp_path}/out").awaitTermination()
+        spoil(tmp_path, f"out/table/day={DAY_NUMBER}/*/*.parquet")
+    assert UpsertTable(spark, f"{tmp_path}/out/table").changes(1).count() == 1
 
 
 def test_the_board_counts_late_readings_but_keeps_the_newest(spark, tmp_path):
@@ -78,10 +143,10 @@ def test_the_board_counts_late_readings_but_keeps_the_newest(spark, tmp_path):
     hospital.chart(1, "09:00", HEART_RATE, 99, stored="19:00")
     hospital.chart(1, "13:00", HEART_RATE, 999, stored="13:00")
     hospital.chart(1, "12:00", SYSTOLIC, 110, stored="12:10")
-    extraction = Extraction.open(spark, hospital.write(tmp_path / "sources"))
-    start = partial(panels.maintain_latest_vitals, extraction=extraction)
+    start = partial(panels.maintain_latest_vitals, folder=hospital.write(tmp_path / "sources"))
     output = run_in_two_deliveries(spark, tmp_path, start, chartevents=hospital.tables[CHART])
-    assert rows(read_current(spark, output)) == [(1, "hr", at("12:00"), 70, 2), (1, "sbp", at("12:00"), 110, 3)]
+    board = UpsertTable(spark, f"{output}/table").read().drop("storetime", "icu_intime")
+    assert rows(board) == [(1, "hr", at("12:00"), 70, 2), (1, "sbp", at("12:00"), 110, 3)]
 
 
 def test_intake_drops_resent_readings_and_quarantines_the_bad(either_session, tmp_path):
@@ -94,12 +159,11 @@ def test_intake_drops_resent_readings_and_quarantines_the_bad(either_session, tm
         hospital.chart(2, "09:00", HEART_RATE, 70)
         hospital.chart(1, "09:00", HEART_RATE, None)
         hospital.chart(1, "09:00", LACTATE, 1)
-    extraction = Extraction.open(either_session, hospital.write(tmp_path / "sources"))
-    start = partial(start_chart_intake, extraction=extraction)
+    start = partial(start_chart_intake, folder=hospital.write(tmp_path / "sources"))
     output = run_in_two_deliveries(either_session, tmp_path, start, chartevents=hospital.tables[CHART])
-    stored = read_chart_intake(either_session, output)
-    assert rows(stored.table) == [(1, at("23:00"), HEART_RATE, 70, "accepted")]
-    assert rows(stored.quarantine.select("outcome")) == [("out_of_range",), ("outside_stay",), ("unknown_stay",)]
+    table, quarantine = (UpsertTable(either_session, f"{output}/{half}").read() for half in ("table", "quarantine"))
+    assert rows(table) == [(1, at("23:00"), HEART_RATE, 70, "accepted")]
+    assert rows(quarantine.select("outcome")) == [("out_of_range",), ("outside_stay",), ("unknown_stay",)]
 
 
 def test_late_rows_extend_and_join_sessions(spark, tmp_path):
@@ -109,7 +173,7 @@ def test_late_rows_extend_and_join_sessions(spark, tmp_path):
     for stay, time in early + late:
         hospital.chart(stay, time, 1, None)
     output = run_in_two_deliveries(spark, tmp_path, maintain_monitoring_sessions, chartevents=hospital.tables[CHART])
-    assert rows(read_current(spark, output)) == [
+    assert rows(UpsertTable(spark, f"{output}/table").read()) == [
         (1, at("01:00"), at("05:00"), 3),
         (1, at("10:30"), at("12:00"), 3),
         (1, at("14:00:00.000001"), at("14:00:00.000001"), 1),
@@ -136,10 +200,11 @@ def test_shock_alerts_equal_comparing_every_pair(spark, tmp_path):
             alert = (result["labevent_id"], reading["stay_id"], result["charttime"], result["valuenum"])
             matches[alert].append(reading["valuenum"])
 
-    start = partial(maintain_shock_alerts, extraction=Extraction.open(spark, hospital.write(tmp_path / "sources")))
+    start = partial(maintain_shock_alerts, folder=hospital.write(tmp_path / "sources"))
     output = run_in_two_deliveries(spark, tmp_path, start, **{name: hospital.tables[name] for name in (CHART, LAB)})
     assert len(matches) > 20
-    assert rows(read_current(spark, output)) == sorted((*key, len(low), min(low)) for key, low in matches.items())
+    alerts = UpsertTable(spark, f"{output}/table").read()
+    assert rows(alerts) == sorted((*key, len(low), min(low)) for key, low in matches.items())
 
 
 def test_a_running_stream_alerts_once_both_kinds_of_evidence_have_arrived(spark, tmp_path):
@@ -150,28 +215,28 @@ def test_a_running_stream_alerts_once_both_kinds_of_evidence_have_arrived(spark,
     hospital.chart(1, "11:00", SYSTOLIC, 80)
     for table in (CHART, LAB):
         (tmp_path / table).mkdir()
-    feeds = [read_feed(spark, f"{tmp_path}/{table}", table) for table in (CHART, LAB)]
-    extraction, output = Extraction.open(spark, hospital.write(tmp_path / "sources")), f"{tmp_path}/output"
-    query, alerts = maintain_shock_alerts(*feeds, extraction, output, every="100 milliseconds"), []
+    feeds = [spark.readStream.schema(SCHEMAS[table]).parquet(f"{tmp_path}/{table}") for table in (CHART, LAB)]
+    sources, output = hospital.write(tmp_path / "sources"), f"{tmp_path}/output"
+    query, alerts = maintain_shock_alerts(*feeds, sources, output, every="100 milliseconds"), []
     try:
         for table, number in [(CHART, 0), (LAB, 0), (CHART, 1)]:
             unfinished = tmp_path / table / "_arriving"
             pq.write_table(arrow_table(COLUMN_TYPES[table], [hospital.tables[table][number]]), unfinished)
             unfinished.rename(unfinished.with_name(f"{number}.parquet"))
             query.processAllAvailable()
-            alerts.append(rows(read_current(spark, output)))
+            alerts.append(rows(UpsertTable(spark, f"{output}/table").read()))
     finally:
         query.stop()
     assert alerts == [[], [], [(0, 1, at("10:00"), 4, 1, 80)]]
 
 
 def test_each_hour_is_scored_once_by_the_stored_model(spark, tmp_path):
-    LogisticModel(0.0, {Scale("hr", 80.0, 10.0): math.log(3)}).save(spark, f"{tmp_path}/model")
+    LogisticModel(0.0, {Scale("hr", 80.0, 10.0): math.log(3)}).to_frame(spark).write.parquet(f"{tmp_path}/model")
     schema, output = "stay_id bigint, hour timestamp_ntz, hr double", tmp_path / "output"
     for stay, heart_rate in enumerate([90.0, None]):
         frame(spark, schema, [(stay, DAY, heart_rate)]).write.parquet(f"{tmp_path}/landing", mode="append")
-        feed = read_dataset_feed(spark, f"{tmp_path}/landing")
+        feed = spark.readStream.schema(schema).parquet(f"{tmp_path}/landing")
         start_risk_scoring(feed, f"{tmp_path}/model", str(output)).awaitTermination()
         if stay == 0:
             forget_last_commit(output)
-    assert rows(read_risk_scores(spark, str(output))) == [(0, DAY, pytest.approx(0.75)), (1, DAY, 0.5)]
+    assert rows(spark.read.parquet(f"{output}/table")) == [(0, DAY, pytest.approx(0.75)), (1, DAY, 0.5)]

@@ -1,11 +1,12 @@
 """Six made-up stays whose dataset, checks and reports were worked out by hand."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.hospitals import CELSIUS, FAHRENHEIT, HEART_RATE, LACTATE, SYSTOLIC, Hospital, at, rows
-from wardclock import Extraction, StageStore, run_extraction
+from wardclock import StageStore, run_extraction
 from wardclock.catalogue import FEATURES
-from wardclock.sources.schemas import DATASET_COLUMNS
+from wardclock.plans.extraction import dataset_schema
 
 
 def example_hospital() -> Hospital:
@@ -62,8 +63,8 @@ def example_hospital() -> Hospital:
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("example")
-    extraction = Extraction.open(spark, example_hospital().write(folder / "sources"))
-    return {result.name: result.frame for result in run_extraction(extraction, StageStore(spark, f"{folder}/out"))}
+    stored = run_extraction(example_hospital().write(folder / "sources"), StageStore(spark, f"{folder}/out"))
+    return {result.name: result.frame for result in stored}
 
 
 def test_cohort_keeps_the_boundaries_and_flags_units(results):
@@ -94,7 +95,7 @@ def test_dataset(results):
         for row in dataset.collect()
     }
     assert len(dataset.columns) == 48
-    assert dataset.dtypes == list(DATASET_COLUMNS.items())
+    assert dataset.schema == StructType.fromDDL(dataset_schema())
     assert found == {
         (100, 9): ({"hr": 85.5, "temp": 36.5, "lactate": 2.0}, 1, 1, "Vancomycin", 0),
         (100, 12): ({"sbp": 120, "dbp": 90, "map": 100}, 1, 2, "Cefepime; Vancomycin", 0),

@@ -1,20 +1,20 @@
 """Labelled hourly intensive-care datasets for early sepsis prediction, on Apache Spark."""
 
 from wardclock.catalogue import STANDARD_CATALOGUE, FeatureCatalogue, FeatureRule
-from wardclock.plans.extraction import Extraction
-from wardclock.plans.run import run_extraction
+from wardclock.plans.extraction import sepsis_dataset
+from wardclock.plans.run import StageStore, run_extraction
 from wardclock.settings import Settings
-from wardclock.sources.tables import SourceError, Sources
-from wardclock.storage.stages import StageStore
+from wardclock.sources.tables import SourceError
+from wardclock.storage.workspace import work_folder
 
 __all__ = [
     "STANDARD_CATALOGUE",
-    "Extraction",
     "FeatureCatalogue",
     "FeatureRule",
     "Settings",
     "SourceError",
-    "Sources",
     "StageStore",
     "run_extraction",
+    "sepsis_dataset",
+    "work_folder",
 ]

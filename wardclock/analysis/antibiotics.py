@@ -1,37 +1,33 @@
 """How antibiotics are used: how soon, for how long, how often changed and in which combinations."""
 
 import math
+from datetime import timedelta
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardclock.functions.clock import hours, hours_between, whole_hours_between
-from wardclock.functions.numeric import total
-from wardclock.functions.text import name_list
-from wardclock.operators.cohort import attach_stay_bounds, stay_bounds
-from wardclock.operators.exposure import hourly_regimens, order_outcome, order_stop
-from wardclock.operators.joins import join_dimension
-from wardclock.operators.panel import align_panels
-from wardclock.operators.reshape import STAY_HOUR, expand_to_days
-from wardclock.operators.runs import merge_runs
-from wardclock.plans.extraction import Extraction
-from wardclock.sources.tables import Location
-from wardclock.storage.workspace import checkpoint
-
-
-def time_to_antibiotics(spark: SparkSession, location: Location) -> DataFrame:
+from wardclock.functions import hour_number, hours_between, name_list
+from wardclock.operators.distributions import STAY_HOUR
+from wardclock.operators.joins import merge_runs
+from wardclock.plans.extraction import accept_onsets, align_hours, hourly_regimens, icu_cohort, kept_orders
+from wardclock.storage.workspace import new_folder
+
+
+def time_to_antibiotics(spark: SparkSession, folder: str) -> DataFrame:
     """For each onset: whether an antibiotic was already running, and how soon the next order began."""
-    extraction = Extraction.open(spark, location)
-    onsets = checkpoint(attach_stay_bounds(extraction.onsets().select("stay_id", "sepsis_time"), extraction.cohort))
-    orders = join_dimension(extraction.sources.table("antibiotic"), onsets, ["stay_id"], "inner")
+    cohort = icu_cohort(spark, folder)
+    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort).select("stay_id", "sepsis_time")
+    orders = kept_orders(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort)
+
     started_before = F.col("starttime") < F.col("sepsis_time")
+    still_runs = F.coalesce("stoptime", "icu_outtime") >= F.col("sepsis_time")
     in_sequence = F.struct("starttime", F.col("antibiotic").isNull().alias("unnamed"), "antibiotic")
     treatment = (
-        orders.where(order_outcome(extraction.settings) == "kept")
+        orders.join(onsets, "stay_id")
         .groupBy("stay_id")
         .agg(
-            F.bool_or(started_before & (order_stop() >= F.col("sepsis_time"))).alias("already_treated"),
+            F.bool_or(started_before & still_runs).alias("already_treated"),
             F.min(F.when(~started_before, in_sequence)).alias("next_order"),
         )
     )
@@ -45,38 +41,34 @@ def time_to_antibiotics(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
-def antibiotic_courses(spark: SparkSession, location: Location) -> DataFrame:
+def antibiotic_courses(spark: SparkSession, folder: str) -> DataFrame:
     """Merge overlapping and renewed orders of one drug into courses without an uncovered hour."""
+    named = spark.read.parquet(f"{folder}/antibiotic.parquet").where(F.col("antibiotic").isNotNull())
     drug = ["stay_id", "antibiotic"]
     # A stay keeps at most one row per drug and hour, however many orders it has.
     spans = (
-        _named_spans(Extraction.open(spark, location))
+        kept_orders(named, icu_cohort(spark, folder))
+        .where(F.col("first_hour") <= F.col("last_hour"))
         .groupBy(*drug, "first_hour")
         .agg(F.max("last_hour").alias("last_hour"), F.count("*").alias("order_count"))
     )
     orders = F.sum("order_count").alias("order_count")
     return merge_runs(spans, drug, "first_hour", "last_hour", orders, max_gap_hours=1).select(
         *drug,
-        F.row_number().over(Window.partitionBy(*drug).orderBy("first_hour")).alias("course_no"),
+        F.row_number().over(Window.partitionBy(drug).orderBy("first_hour")).alias("course_no"),
         "first_hour",
         "last_hour",
-        (whole_hours_between("first_hour", "last_hour") + 1).alias("course_hours"),
+        (hour_number("last_hour") - hour_number("first_hour") + 1).alias("course_hours"),
         "order_count",
     )
 
 
-def antibiotic_regimen_changes(spark: SparkSession, location: Location) -> DataFrame:
+def antibiotic_regimen_changes(spark: SparkSession, folder: str) -> DataFrame:
     """List each hour in which a stay's set of antibiotics starts, widens, narrows, switches or stops."""
-    extraction = Extraction.open(spark, location)
-    hourly = hourly_regimens(_named_spans(extraction))
-    aligned = align_panels(current=hourly, previous=hourly.withColumn("hour", F.col("hour") + hours(1)))
-    regimens = aligned.withColumns({name: F.coalesce(f"{name}.regimen", F.array()) for name in ("current", "previous")})
-    changes = regimens.withColumns(
-        {
-            "started": name_list(F.array_except("current", "previous")),
-            "stopped": name_list(F.array_except("previous", "current")),
-        }
-    ).where("started IS NOT NULL OR stopped IS NOT NULL")
+    cohort = icu_cohort(spark, folder)
+    named = spark.read.parquet(f"{folder}/antibiotic.parquet").where(F.col("antibiotic").isNotNull())
+    hourly = hourly_regimens(kept_orders(named, cohort))
+
     kind = (
         F.when(F.size("previous") == 0, "start")
         .when(F.size("current") == 0, "stop")
@@ -85,53 +77,64 @@ def antibiotic_regimen_changes(spark: SparkSession, location: Location) -> DataF
         .otherwise("switch")
     )
     return (
-        attach_stay_bounds(changes, extraction.cohort)
-        .where("hour <= icu_outtime")
+        align_hours(current=hourly, previous=hourly.withColumn("hour", F.col("hour") + timedelta(hours=1)))
+        .withColumns({name: F.coalesce(f"{name}.regimen", F.array()) for name in ("current", "previous")})
+        .withColumn("started", name_list(F.array_except("current", "previous")))
+        .withColumn("stopped", name_list(F.array_except("previous", "current")))
+        .where(F.col("started").isNotNull() | F.col("stopped").isNotNull())
+        .join(cohort.select("stay_id", "icu_outtime"), "stay_id")
+        .where(F.col("hour") <= F.col("icu_outtime"))
         .select(*STAY_HOUR, kind.alias("change_kind"), "started", "stopped", F.size("current").alias("regimen_size"))
     )
 
 
-def antibiotic_days_of_therapy(spark: SparkSession, location: Location) -> DataFrame:
+def antibiotic_days_of_therapy(spark: SparkSession, folder: str) -> DataFrame:
     """Days of therapy per 1,000 stay-days for each care unit and month; two drugs on one day count twice."""
-    extraction = Extraction.open(spark, location)
-    units = extraction.sources.table("icustays").select(
+    cohort = icu_cohort(spark, folder)
+    named = spark.read.parquet(f"{folder}/antibiotic.parquet").where(F.col("antibiotic").isNotNull())
+    units = spark.read.parquet(f"{folder}/icustays.parquet").select(
         "stay_id", F.coalesce("first_careunit", F.lit("(unknown)")).alias("care_unit")
     )
-    stays = stay_bounds(extraction.cohort).join(units, "stay_id")
-    stay_days = expand_to_days(stays, "icu_intime", "icu_outtime")
+    stay_days = cohort.join(units, "stay_id").withColumn(
+        "day", F.explode(F.sequence(F.col("icu_intime").cast("date"), F.col("icu_outtime").cast("date")))
+    )
     drugs_per_day = (
-        expand_to_days(_named_spans(extraction), "first_hour", "last_hour")
+        kept_orders(named, cohort)
+        .where(F.col("first_hour") <= F.col("last_hour"))
+        .withColumn("day", F.explode(F.sequence(F.col("first_hour").cast("date"), F.col("last_hour").cast("date"))))
         .groupBy("stay_id", "day")
         .agg(F.count_distinct("antibiotic").alias("drugs"))
     )
+    therapy_days = F.coalesce(F.sum("drugs"), F.lit(0))
     return (
         stay_days.join(drugs_per_day, ["stay_id", "day"], "left")
         .groupBy("care_unit", F.trunc("day", "month").alias("month_start"))
         .agg(
             F.count("*").alias("stay_days"),
             F.count("drugs").alias("treated_days"),
-            total("drugs").alias("therapy_days"),
-            (1000 * total("drugs") / F.count("*")).alias("therapy_days_per_1000"),
+            therapy_days.alias("therapy_days"),
+            (1000 * therapy_days / F.count("*")).alias("therapy_days_per_1000"),
         )
     )
 
 
-def antibiotic_frequent_sets(spark: SparkSession, location: Location) -> DataFrame:
-    """Find every set of antibiotics that shares at least one in 500 treated hours, alone or with others."""
-    return frequent_sets(hourly_regimens(_named_spans(Extraction.open(spark, location))), one_in=500)
-
+def antibiotic_frequent_sets(spark: SparkSession, folder: str, one_in: int = 500) -> DataFrame:
+    """Find every set of antibiotics that shares at least one in 500 treated hours, alone or with others.
 
-def frequent_sets(regimens: DataFrame, one_in: int) -> DataFrame:
-    """The sets of names that at least one in ``one_in`` regimens contain, by parallel FP-growth.
-
-    ``lift`` says how much more often a set occurs than if its drugs were given independently.
+    The sets are mined by parallel FP-growth. ``lift`` says how much more often a set occurs than if its drugs were
+    given independently.
     """
-    baskets = checkpoint(regimens.select("regimen"))
+    work = new_folder(spark, "frequent-sets")
+    named = spark.read.parquet(f"{folder}/antibiotic.parquet").where(F.col("antibiotic").isNotNull())
+    hourly_regimens(kept_orders(named, icu_cohort(spark, folder))).select("regimen").write.parquet(f"{work}/baskets")
+    baskets = spark.read.parquet(f"{work}/baskets")
+
     basket_count = max(baskets.count(), 1)
     # Half a basket below the smallest count that qualifies, so that no rounding can move the threshold.
     support = (math.ceil(basket_count / one_in) - 0.5) / basket_count
-    mined = FPGrowth(itemsCol="regimen", minSupport=support).fit(baskets).freqItemsets
-    sets = checkpoint(mined.withColumn("hour_share", F.col("freq") / basket_count))
+    FPGrowth(itemsCol="regimen", minSupport=support).fit(baskets).freqItemsets.write.parquet(f"{work}/sets")
+    sets = spark.read.parquet(f"{work}/sets").withColumn("hour_share", F.col("freq") / basket_count)
+
     singles = sets.where(F.size("items") == 1).select(
         F.col("items")[0].alias("name"), F.col("hour_share").alias("name_share")
     )
@@ -148,7 +151,3 @@ def frequent_sets(regimens: DataFrame, one_in: int) -> DataFrame:
             (F.col("hour_share") / F.col("expected_share")).alias("lift"),
         )
     )
-
-
-def _named_spans(extraction: Extraction) -> DataFrame:
-    return extraction.antibiotic_spans().where("antibiotic IS NOT NULL")

@@ -1,103 +1,96 @@
 """Coverage, distribution and correlation of the hourly features."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardclock.catalogue import FEATURES
-from wardclock.functions.clock import hours
-from wardclock.functions.numeric import TOLERANCE
-from wardclock.operators.cohort import attach_stay_bounds
-from wardclock.operators.distributions import describe
-from wardclock.operators.reshape import literal_table, unpivot_features
-from wardclock.plans.extraction import Extraction
-from wardclock.sources.tables import Location
-from wardclock.storage.workspace import set_aside
+from wardclock.functions import TOLERANCE
+from wardclock.operators.distributions import STAY_HOUR, describe
+from wardclock.plans.extraction import icu_cohort, sepsis_dataset
+from wardclock.storage.workspace import new_folder
 
 
-def feature_profile(spark: SparkSession, location: Location) -> DataFrame:
-    """Describe the coverage and distribution of every feature, in septic and in other hours."""
-    return profile_features(Extraction.open(spark, location).dataset(), FEATURES)
+def feature_profile(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Describe the coverage and distribution of every feature, in septic and in other hours.
 
+    There is one row per feature and label, with exact quartiles, even if the feature is never measured.
+    """
+    path = new_folder(spark, "dataset")
+    sepsis_dataset(spark, folder, features=features, with_antibiotics=False).write.parquet(path)
+    dataset = spark.read.parquet(path)
 
-def profile_features(dataset: DataFrame, features: Sequence[str], by: str = "sepsislabel") -> DataFrame:
-    """One row per feature and value of ``by``, with exact quartiles, even if the feature is never measured."""
-    dataset = set_aside(dataset.selectExpr(by, "stay_id", *features), "dataset")
-    per_stay = dataset.groupBy(by, "stay_id").agg(
-        F.count("*").alias("row_count"), *(F.expr(f"count(`{name}`) > 0 AS `{name}`") for name in features)
-    )
-    stays_having = ", ".join(f"'{name}', count_if(`{name}`)" for name in features)
+    keys = ["feature", "sepsislabel"]
     coverage = (
-        per_stay.groupBy(by)
-        .agg(F.sum("row_count").alias("row_count"), F.expr(f"map({stays_having}) AS stays"))
-        .select(by, "row_count", F.explode("stays").alias("feature", "stay_count"))
-    )
-    values = unpivot_features(dataset, features, keep=[by])
-    return (
-        coverage.join(describe(values, ["feature", by], p25=0.25, p50=0.5, p75=0.75), ["feature", by], "left")
-        .fillna(0, ["value_count"])
-        .select(
-            "feature",
-            by,
-            "row_count",
-            "value_count",
-            "stay_count",
-            (1 - F.col("value_count") / F.col("row_count")).alias("missing_share"),
-            "mean_value",
-            "sd_value",
-            "min_value",
-            "p25",
-            "p50",
-            "p75",
-            "max_value",
+        dataset.groupBy("sepsislabel", "stay_id")
+        .agg(F.count("*").alias("hours"), *(F.count(name).alias(name) for name in features))
+        .unpivot(["sepsislabel", "hours"], list(features), "feature", "measured_hours")
+        .groupBy(keys)
+        .agg(
+            F.sum("hours").alias("row_count"),
+            F.sum("measured_hours").alias("value_count"),
+            F.count_if(F.col("measured_hours") > 0).alias("stay_count"),
+            (1 - F.sum("measured_hours") / F.sum("hours")).alias("missing_share"),
         )
     )
+    values = dataset.unpivot("sepsislabel", list(features), "feature", "value")
+    distributions = describe(values, keys, p25=0.25, p50=0.5, p75=0.75).select(
+        *keys, "mean_value", "sd_value", "min_value", "p25", "p50", "p75", "max_value"
+    )
+    return coverage.join(distributions, keys, "left")
 
 
-def feature_correlations(spark: SparkSession, location: Location) -> DataFrame:
-    """Correlate every two features over the hours in which both were measured."""
-    return correlate_features(Extraction.open(spark, location).dataset(), FEATURES)
-
-
-def correlate_features(dataset: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient of every two columns over the rows that have both; nothing is imputed.
+def feature_correlations(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Correlate every two features over the hours in which both were measured.
 
-    Rows are never combined with each other. Each feeds the running moments of just those column pairs that
-    it fills, and only the moments are shuffled. Fewer than three rows or a constant column give null.
+    Nothing is imputed, and rows are never combined with each other. Each feeds the running moments of just those
+    column pairs that it fills, and only the moments are shuffled. Fewer than three rows or a constant column give null.
     """
     names = sorted(features)
-    varies = [F.max(side) - F.min(side) > TOLERANCE for side in ("value_a", "value_b")]
-    coefficient = F.try_divide(F.covar_pop("value_a", "value_b"), F.stddev_pop("value_a") * F.stddev_pop("value_b"))
+    dataset = sepsis_dataset(spark, folder, features=names, with_antibiotics=False)
+
+    cells = F.transform(F.array(names), lambda value, column: F.struct(column.alias("column"), value.alias("value")))
+    varies = [F.max(side) - F.min(side) > TOLERANCE for side in ("a.value", "b.value")]
+    coefficient = F.try_divide(F.covar_pop("a.value", "b.value"), F.stddev_pop("a.value") * F.stddev_pop("b.value"))
     measured = (
-        _filled_column_pairs(dataset.select(F.array(*names).alias("cells")))
-        .groupBy("column_a", "column_b")
+        dataset.select(F.filter(cells, lambda cell: cell["value"].isNotNull()).alias("filled"))
+        .select("filled", F.posexplode("filled").alias("position", "b"))
+        .select(F.explode(F.slice("filled", 1, F.col("position"))).alias("a"), "b")
+        .groupBy(F.col("a.column").alias("column_a"), F.col("b.column").alias("column_b"))
         .agg(
             F.count("*").alias("pair_count"),
             F.when((F.count("*") >= 3) & varies[0] & varies[1], coefficient).alias("correlation"),
         )
     )
-    listing = _filled_column_pairs(literal_table(dataset.sparkSession, [{"cells": names}])).withColumnsRenamed(
-        {"value_a": "feature_a", "value_b": "feature_b"}
-    )
+    pairs = [
+        {"column_a": a, "feature_a": names[a], "column_b": b, "feature_b": names[b]}
+        for a, b in combinations(range(len(names)), 2)
+    ]
     return (
-        listing.join(measured, ["column_a", "column_b"], "left")
+        spark.createDataFrame(pa.Table.from_pylist(pairs))
+        .join(measured, ["column_a", "column_b"], "left")
         .fillna(0, ["pair_count"])
         .select("feature_a", "feature_b", "pair_count", "correlation")
     )
 
 
-def first_day_summary(spark: SparkSession, location: Location) -> DataFrame:
-    """Summarise each stay's first 24 hours feature by feature, the usual picture of condition on arrival."""
-    return summarise_first_day(Extraction.open(spark, location), FEATURES)
-
+def first_day_summary(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Summarise each stay's first 24 hours feature by feature, the usual picture of condition on arrival.
 
-def summarise_first_day(extraction: Extraction, features: Sequence[str]) -> DataFrame:
-    """One row per stay and feature that has a value in an hour starting within a day of ICU admission."""
-    first_day = attach_stay_bounds(extraction.dataset(features), extraction.cohort).where(is_first_day())
+    There is one row per stay and feature that has a value in an hour starting within a day of ICU admission.
+    """
+    cohort = icu_cohort(spark, folder)
     peak = F.max("value").over(Window.partitionBy("stay_id", "feature"))
     return (
-        unpivot_features(first_day, features, keep=["stay_id", "hour"])
+        sepsis_dataset(spark, folder, cohort=cohort, features=features, with_antibiotics=False)
+        .join(cohort.select("stay_id", "icu_intime"), "stay_id")
+        .where(F.col("hour") < F.col("icu_intime") + timedelta(hours=24))
+        .unpivot(STAY_HOUR, list(features), "feature", "value")
+        .where(F.col("value").isNotNull())
         .withColumn("at_peak", peak - F.col("value") <= TOLERANCE)
         .groupBy("stay_id", "feature")
         .agg(
@@ -110,18 +103,3 @@ def summarise_first_day(extraction: Extraction, features: Sequence[str]) -> Data
             F.min(F.when(F.col("at_peak"), F.col("hour"))).alias("peak_hour"),
         )
     )
-
-
-def is_first_day() -> Column:
-    """Whether ``hour`` starts less than 24 hours after ICU admission."""
-    return F.col("hour") < F.col("icu_intime") + hours(24)
-
-
-def _filled_column_pairs(rows: DataFrame) -> DataFrame:
-    """For each row, every two non-null entries of its fixed-length array ``cells``, the earlier one first."""
-    return (
-        rows.select("cells", F.posexplode("cells").alias("column_b", "value_b"))
-        .where("value_b IS NOT NULL")
-        .select("column_b", "value_b", F.posexplode("cells").alias("column_a", "value_a"))
-        .where("value_a IS NOT NULL AND column_a < column_b")
-    )

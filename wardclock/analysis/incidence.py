@@ -1,42 +1,31 @@
 """How common sepsis is in the cohort: by kind of stay, over time in the ICU, and with what uncertainty."""
 
-import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardclock.functions.clock import hours_between
+from wardclock.functions import hours_between
 from wardclock.operators.distributions import describe
-from wardclock.operators.labels import attach_onsets
-from wardclock.operators.reshape import rows_of
-from wardclock.plans.extraction import Extraction
-from wardclock.sources.tables import Location
-from wardclock.storage.workspace import checkpoint
+from wardclock.plans.extraction import accept_onsets, icu_cohort, sepsis_dataset
+from wardclock.storage.workspace import new_folder
 
-_BOOTSTRAP_BLOCKS = 4096
-_BOOTSTRAP_TASKS = 8
 
-
-def sepsis_incidence_cube(spark: SparkSession, location: Location) -> DataFrame:
+def sepsis_incidence_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Tabulate onsets, deaths and stay length by unit, gender and age, with every subtotal as 'all'."""
-    extraction = Extraction.open(spark, location)
-    medical, surgical, age = F.col("unit1") == 1, F.col("unit2") == 1, F.col("age")
-    dimensions = {
-        "unit_group": (
-            F.when(medical & surgical, "both").when(medical, "medical").when(surgical, "surgical").otherwise("other")
-        ),
-        "gender_group": F.when(F.col("gender").isin("M", "F"), F.col("gender")).otherwise("unknown"),
-        "age_band": F.when(age < 45, "18-44").when(age < 65, "45-64").when(age < 80, "65-79").otherwise("80-89"),
-    }
-    deaths = extraction.sources.table("admissions", "hospital_expire_flag")
-    cells = checkpoint(
-        attach_onsets(extraction.cohort, extraction.onsets())
-        .join(deaths, "hadm_id")
+    cohort, dimensions, path = icu_cohort(spark, folder), stay_groups(), new_folder(spark, "stay-outcomes")
+    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    admissions = spark.read.parquet(f"{folder}/admissions.parquet")
+    (
+        cohort.join(onsets, "stay_id", "left")
+        .join(admissions.select("hadm_id", "hospital_expire_flag"), "hadm_id")
         .withColumns(dimensions)
         .select(*dimensions, "subject_id", "sepsis_time", "hospital_expire_flag", F.col("iculos").alias("value"))
+        .write.parquet(path)
     )
+    cells = spark.read.parquet(path)
     for name in dimensions:
         cells = cells.withColumn(name, F.explode(F.array(name, F.lit("all"))))
     counts = cells.groupBy(*dimensions).agg(
@@ -50,12 +39,24 @@ def sepsis_incidence_cube(spark: SparkSession, location: Location) -> DataFrame:
     return counts.join(lengths.select(*dimensions, "median_iculos"), list(dimensions))
 
 
-def sepsis_free_survival(spark: SparkSession, location: Location) -> DataFrame:
+def stay_groups() -> dict[str, Column]:
+    """The three ways in which results are broken down: by kind of unit, by gender and by age."""
+    medical, surgical, age = F.col("unit1") == 1, F.col("unit2") == 1, F.col("age")
+    return {
+        "unit_group": (
+            F.when(medical & surgical, "both").when(medical, "medical").when(surgical, "surgical").otherwise("other")
+        ),
+        "gender_group": F.when(F.col("gender").isin("M", "F"), F.col("gender")).otherwise("unknown"),
+        "age_band": F.when(age < 45, "18-44").when(age < 65, "45-64").when(age < 80, "65-79").otherwise("80-89"),
+    }
+
+
+def sepsis_free_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Kaplan-Meier estimate of staying free of sepsis by hours in the ICU, for medical and other units."""
-    extraction = Extraction.open(spark, location)
-    stays = attach_onsets(extraction.cohort, extraction.onsets()).withColumn(
-        "ended", F.least("sepsis_time", "icu_outtime")
-    )
+    cohort = icu_cohort(spark, folder)
+    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    stays = cohort.join(onsets, "stay_id", "left").withColumn("ended", F.least("sepsis_time", "icu_outtime"))
+
     onset = F.col("ended").eqNullSafe(F.col("sepsis_time"))
     # One row per hour of the longest stay is all that the windows below ever see.
     table = stays.groupBy("unit1", F.ceil(hours_between("icu_intime", "ended")).alias("elapsed_hours")).agg(
@@ -69,51 +70,48 @@ def sepsis_free_survival(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
-def summary_rate_intervals(spark: SparkSession, location: Location) -> DataFrame:
+def summary_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Put 95 % intervals on the label and antibiotic rates, allowing for a patient's hours being alike."""
-    return bootstrap_rates(Extraction.open(spark, location).labelled_hours(), ["sepsislabel", "antibiotic_flag"])
+    return bootstrap_rates(sepsis_dataset(spark, folder, features=()), ["sepsislabel", "antibiotic_flag"])
 
 
 def bootstrap_rates(dataset: DataFrame, flags: Sequence[str], replicates: int = 3000) -> DataFrame:
     """The rate of each 0/1 flag, with the central 95 % of its distribution when patients are resampled.
 
-    This is the Poisson bootstrap (Chamandy et al., 2012). Patients are hashed into a few thousand blocks that
-    are resampled in their place, which leaves the distribution alone and makes the resampling cost constant.
-    All draws are hashes, so the result depends neither on row order nor on task retries.
+    This is the Poisson bootstrap (Chamandy et al., 2012), in which each patient is drawn a Poisson(1) number of times.
+    The k patients who have the same counts of rows and flags are interchangeable, so together they need just one
+    Poisson(k) draw. It is seeded by those counts, so the result depends neither on row order nor on task retries.
     """
-    blocks = dataset.groupBy(F.pmod(F.xxhash64("subject_id"), F.lit(_BOOTSTRAP_BLOCKS)).alias("block")).agg(
-        F.count_distinct("subject_id").alias("patients"),
-        F.count("*").alias("rows"),
-        *(F.sum(flag).alias(flag) for flag in flags),
-    )
-    # Replicate 0 takes every block once, and so gives the observed rate.
-    observed = F.col("replicate") == 0
-    rates = (
-        blocks.repartition(_BOOTSTRAP_TASKS, "block")
-        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .withColumn("uniform", F.xxhash64("block", "replicate") / 2.0**64 + 0.5)
-        .withColumn("draws", F.when(observed, 1).otherwise(_poisson_draw(F.col("uniform"))))
+    amounts = ["rows", *flags]
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, patients = np.zeros((len(amounts), replicates + 1), np.int64), 0
+        for kind in (kind for batch in batches for kind in batch.to_pylist()):
+            counts = [kind[name] for name in amounts]
+            draws = np.random.default_rng(counts).poisson(kind["count"], replicates + 1)
+            # Replicate 0 takes every patient once, and so gives the observed rate.
+            draws[0] = kind["count"]
+            sums += np.outer(counts, draws)
+            patients += kind["count"]
+        if patients:
+            columns = [np.arange(replicates + 1), np.full(replicates + 1, patients), *sums]
+            yield pa.record_batch(columns, ["replicate", "patients", *amounts])
+
+    observed, rate = F.col("replicate") == 0, F.try_divide("flagged", "rows")
+    return (
+        dataset.groupBy("subject_id")
+        .agg(F.count("*").alias("rows"), *(F.count_if(F.col(flag) == 1).alias(flag) for flag in flags))
+        .groupBy(amounts)
+        .count()
+        .mapInArrow(resample, ", ".join(f"`{name}` bigint" for name in ("replicate", "patients", *amounts)))
         .groupBy("replicate")
+        .agg(*(F.sum(name).alias(name) for name in ("patients", *amounts)))
+        .unpivot(["replicate", "patients", "rows"], list(flags), "flag_name", "flagged")
+        .groupBy("flag_name")
         .agg(
-            F.sum("patients").alias("patients"),
-            *(F.sum(F.col("draws") * F.col(name)).alias(name) for name in ("rows", *flags)),
-        )
-        .select(
-            "replicate", "patients", rows_of({"flag_name": flag, "rate": F.try_divide(flag, "rows")} for flag in flags)
+            F.max("patients").alias("patient_count"),
+            F.max(F.when(observed, rate)).alias("rate"),
+            F.percentile(F.when(~observed, rate), 0.025).alias("rate_low"),
+            F.percentile(F.when(~observed, rate), 0.975).alias("rate_high"),
         )
     )
-    return rates.groupBy("flag_name").agg(
-        F.max("patients").alias("patient_count"),
-        F.max(F.when(observed, F.col("rate"))).alias("rate"),
-        F.percentile(F.when(~observed, F.col("rate")), 0.025).alias("rate_low"),
-        F.percentile(F.when(~observed, F.col("rate")), 0.975).alias("rate_high"),
-    )
-
-
-def _poisson_draw(uniform: Column) -> Column:
-    """A Poisson count with mean 1, from a uniform number by inverting the distribution function."""
-    limits = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
-    draw = F.when(uniform < limits[0], 0)
-    for count, limit in enumerate(limits[1:], start=1):
-        draw = draw.when(uniform < limit, count)
-    return draw.otherwise(len(limits))

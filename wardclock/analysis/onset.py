@@ -1,36 +1,43 @@
-"""What the data looks like around sepsis onset, and how the labels depend on their two time limits."""
+"""Studies around sepsis onset: the data before and after it, matched controls, and the time limits of the label."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from datetime import timedelta
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardclock.catalogue import FEATURES
-from wardclock.functions.clock import hour_number, hours, minutes_between
-from wardclock.functions.numeric import total
-from wardclock.operators.cohort import stay_bounds
-from wardclock.operators.distributions import describe
-from wardclock.operators.labels import attach_onsets, is_after_warmup, is_positive_hour
-from wardclock.operators.medians import hourly_medians
-from wardclock.operators.reshape import rows_of, union_all, unpivot_features
-from wardclock.plans import stages
-from wardclock.plans.extraction import Extraction
-from wardclock.sources.tables import Location
-from wardclock.storage.workspace import checkpoint
-
-
-def onset_aligned_trajectories(spark: SparkSession, location: Location, reach_hours: int = 24) -> DataFrame:
+from wardclock.catalogue import FEATURES, load_catalogue
+from wardclock.functions import hour_number, minutes_between
+from wardclock.operators.distributions import STAY_HOUR, describe, hourly_medians
+from wardclock.plans.extraction import (
+    accept_onsets,
+    chart_readings,
+    icu_cohort,
+    is_positive_hour,
+    lab_readings,
+    onset_times,
+    sepsis_dataset,
+)
+from wardclock.settings import Settings
+from wardclock.storage.workspace import new_folder
+
+# Each block of candidate controls is made of up to 2^5 smaller ones.
+_BLOCK_BITS = 5
+
+
+def onset_aligned_trajectories(spark: SparkSession, folder: str, reach_hours: int = 24) -> DataFrame:
     """Trace the mean and median of each feature over septic stays, from a day before onset to a day after."""
-    extraction = Extraction.open(spark, location).septic_stays()
-    around_onset = (
-        extraction.dataset()
-        .join(extraction.onsets(), "stay_id")
+    cohort, path = icu_cohort(spark, folder), new_folder(spark, "septic-stays")
+    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    cohort.join(onsets, "stay_id", "left_semi").write.parquet(path)
+    values = (
+        sepsis_dataset(spark, folder, cohort=spark.read.parquet(path), with_antibiotics=False)
+        .join(onsets, "stay_id")
         .withColumn("hours_from_onset", hour_number("hour") - hour_number("sepsis_time"))
         .where(F.abs("hours_from_onset") <= reach_hours)
+        .unpivot("hours_from_onset", list(FEATURES), "feature", "value")
     )
-    values = unpivot_features(around_onset, FEATURES, keep=["hours_from_onset"])
     return describe(values, ["feature", "hours_from_onset"], median_value=0.5).select(
         "feature",
         F.col("hours_from_onset").cast("int"),
@@ -40,67 +47,178 @@ def onset_aligned_trajectories(spark: SparkSession, location: Location, reach_ho
     )
 
 
-def values_at_onset(spark: SparkSession, location: Location, max_age_hours: float = 24) -> DataFrame:
+def values_at_onset(spark: SparkSession, folder: str, max_age_hours: float = 24) -> DataFrame:
     """Look up the last valid reading of every feature at each onset, and how old it was by then.
 
-    The stays are cut down to the time before their onset first, so earlier and later events never shuffle.
+    The stays are cut down to the time before their onset first, so earlier and later events are not aggregated.
     """
-    extraction = Extraction.open(spark, location)
-    before_onset = checkpoint(
-        extraction.cohort.join(extraction.onsets(), "stay_id").withColumns(
-            {
-                "icu_intime": F.greatest("icu_intime", F.col("sepsis_time") - hours(max_age_hours)),
-                "icu_outtime": F.least("icu_outtime", "sepsis_time"),
-            }
-        )
+    cohort, catalogue, path = icu_cohort(spark, folder), load_catalogue(spark, folder), new_folder(spark, "spans")
+    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    (
+        cohort.join(onsets, "stay_id")
+        .withColumn("icu_intime", F.greatest("icu_intime", F.col("sepsis_time") - timedelta(hours=max_age_hours)))
+        .withColumn("icu_outtime", F.least("icu_outtime", "sepsis_time"))
+        .write.parquet(path)
     )
-    medians = union_all(
-        hourly_medians(readings.where("value IS NOT NULL"), "charttime")
-        for readings in extraction.readings(stays=before_onset)
-    )
-    latest = medians.groupBy("stay_id", "feature").agg(
-        F.max("charttime").alias("charttime"), F.max_by("median_value", "charttime").alias("reading")
+    before_onset = spark.read.parquet(path)
+    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), before_onset, catalogue)
+    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), before_onset, catalogue)
+
+    is_valid = F.col("value").isNotNull()
+    latest = (
+        hourly_medians(readings.where(is_valid), "charttime")
+        .union(hourly_medians(results.where(is_valid), "charttime"))
+        .groupBy("stay_id", "feature")
+        .agg(F.max("charttime").alias("charttime"), F.max_by("median_value", "charttime").alias("reading"))
     )
     wanted = before_onset.select("stay_id", "sepsis_time", F.explode(F.lit(list(FEATURES))).alias("feature"))
     age = minutes_between("charttime", "sepsis_time")
     return wanted.join(latest, ["stay_id", "feature"], "left").select(*latest.columns, age.alias("age_minutes"))
 
 
+def matched_onset_controls(spark: SparkSession, folder: str, controls: int = 4) -> DataFrame:
+    """Match each onset to similar stays that were still free of sepsis after the same time in the ICU.
+
+    This is risk-set sampling, which keeps a case-control study free of bias by length of stay. A control is a cohort
+    stay of another patient with the case's units and gender. At its ``index_time``, as long after its admission as the
+    case's onset, it is still in the ICU and has no confirmed sepsis, accepted or not. The nearest in age are taken,
+    then the nearest in admission time, then the smaller ids. A stay may serve several cases, and become one later.
+    """
+    cohort = icu_cohort(spark, folder)
+    sepsis3 = spark.read.parquet(f"{folder}/sepsis3.parquet")
+    facts = [F.struct("unit1", "unit2", "gender").alias("stratum"), "stay_id", "subject_id", "age", "icu_intime"]
+
+    cases = (
+        cohort.join(accept_onsets(sepsis3, cohort), "stay_id")
+        .where(F.col("sepsis_time") <= F.col("icu_outtime"))
+        .select(*facts, (F.col("sepsis_time") - F.col("icu_intime")).alias("elapsed"))
+    )
+    confirmed = onset_times(sepsis3).where(F.col("sepsis3")).groupBy("stay_id").agg(F.min("sepsis_time").alias("onset"))
+    last_at_risk = F.least("icu_outtime", F.col("onset") - timedelta(microseconds=1))
+    candidates = cohort.join(confirmed, "stay_id", "left").select(
+        *facts, (last_at_risk - F.col("icu_intime")).alias("at_risk")
+    )
+    return nearest_controls(cases, candidates, controls)
+
+
+def nearest_controls(cases: DataFrame, candidates: DataFrame, controls: int) -> DataFrame:
+    """For each case, the nearest candidates of its ``stratum`` that are ``at_risk`` for at least its ``elapsed`` time.
+
+    Pairing a case with all its candidates would be quadratic, so this is an exact branch-and-bound search. Candidates
+    are sorted and gathered in nested blocks, up to one per stratum and age. A block knows its range of admission times
+    and ids, and enough to tell whether it holds a control for a case. The cases descend a level per join, and give up
+    every block whose best conceivable stay is worse than the worst stays of ``controls`` other blocks.
+    """
+    spark = cases.sparkSession
+    work = new_folder(spark, "candidate-blocks")
+
+    # `at_risk` is the longest time in a block, that of `patient`; `others_at_risk` is the longest of anyone else.
+    single = F.struct(
+        "age",
+        F.monotonically_increasing_id().alias("number"),
+        F.col("icu_intime").alias("first_time"),
+        F.col("icu_intime").alias("last_time"),
+        F.col("stay_id").alias("low_id"),
+        F.col("stay_id").alias("high_id"),
+        "at_risk",
+        F.col("subject_id").alias("patient"),
+        F.lit(None).cast("interval day to second").alias("others_at_risk"),
+    )
+    in_order = candidates.orderBy("stratum", "age", "icu_intime", "stay_id")
+    in_order.select("stratum", single.alias("block")).write.parquet(f"{work}/0")
+    blocks, levels = spark.read.parquet(f"{work}/0"), []
+
+    # The numbers rise with the sort order but have gaps, so bits that none of them uses are skipped.
+    used_bits = blocks.agg(F.bit_or("block.number")).first()[0]
+    while used_bits:
+        shift = (used_bits & -used_bits).bit_length() - 1 + _BLOCK_BITS
+        used_bits >>= shift
+        without_top_patient = F.transform(
+            "parts",
+            lambda part: F.when(part.patient != F.col("top.patient"), part.at_risk).otherwise(part.others_at_risk),
+        )
+        merged = F.struct(
+            "age",
+            "number",
+            F.array_min("parts.first_time").alias("first_time"),
+            F.array_max("parts.last_time").alias("last_time"),
+            F.array_min("parts.low_id").alias("low_id"),
+            F.array_max("parts.high_id").alias("high_id"),
+            "top.at_risk",
+            "top.patient",
+            F.array_max(without_top_patient).alias("others_at_risk"),
+        )
+        path = f"{work}/{len(levels) + 1}"
+        (
+            blocks.groupBy("stratum", "block.age", F.shiftright("block.number", shift).alias("number"))
+            .agg(F.collect_list("block").alias("parts"), F.max(F.struct("block.at_risk", "block.patient")).alias("top"))
+            .select("stratum", "age", "number", "parts", merged.alias("block"))
+            .write.parquet(path)
+        )
+        blocks = spark.read.parquet(path)
+        levels.append(blocks.drop("block"))
+
+    case, block = F.col("case"), F.col("block")
+    age_gap = F.abs(block.age - case.age).alias("age_gap")
+    nearest = F.greatest(case.icu_intime - block.last_time, block.first_time - case.icu_intime, F.lit(timedelta(0)))
+    farthest = F.greatest(case.icu_intime - block.first_time, block.last_time - case.icu_intime)
+    best = F.struct(age_gap, nearest.alias("time_gap"), block.low_id.alias("stay_id"))
+    worst = F.struct(age_gap, farthest.alias("time_gap"), block.high_id.alias("stay_id"))
+    of_others = F.when(block.patient != case.subject_id, block.at_risk).otherwise(block.others_at_risk)
+    ranking = Window.partitionBy("case").orderBy("worst")
+    bound = F.nth_value("worst", controls).over(ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def promising(options: DataFrame) -> DataFrame:
+        ranked = options.where(of_others >= case.elapsed).withColumn("worst", worst).withColumn("bound", bound)
+        return ranked.where(F.col("bound").isNull() | (best <= F.col("bound")))
+
+    searches = cases.select("stratum", F.struct("stay_id", "subject_id", "age", "icu_intime", "elapsed").alias("case"))
+    searches = promising(searches.join(blocks.select("stratum", "block"), "stratum"))
+    for level in reversed(levels):
+        wanted = searches.select("stratum", "case", "block.age", "block.number")
+        opened = wanted.join(level, ["stratum", "age", "number"])
+        searches = promising(opened.select("stratum", "case", F.explode("parts").alias("block")))
+    return searches.select(
+        case.stay_id.alias("case_stay_id"),
+        block.low_id.alias("control_stay_id"),
+        F.row_number().over(ranking).alias("match_rank"),
+        age_gap,
+        (case.icu_intime + case.elapsed).alias("sepsis_time"),
+        (block.first_time + case.elapsed).alias("index_time"),
+    )
+
+
 def label_horizon_sweep(
-    spark: SparkSession,
-    location: Location,
-    leads: Sequence[int] = (0, 3, 6, 12, 24),
-    warmups: Sequence[int] = (0, 4, 8),
+    spark: SparkSession, folder: str, leads: Sequence[int] = (0, 3, 6, 12, 24), warmups: Sequence[int] = (0, 4, 8)
 ) -> DataFrame:
     """Count the onsets and positive labels under every combination of lead and warm-up, in one pass."""
-    extraction = Extraction.open(spark, location)
-    dataset_hours = extraction.labelled_hours().select("stay_id", "hour")
-    lenient = replace(extraction.settings, warmup_hours=min(warmups))
-    onsets = stages.sepsis_onsets(extraction.sources.table("sepsis3"), extraction.cohort, lenient)
-    designs = list(product(leads, warmups))
-    has_onset = {warmup: is_after_warmup("sepsis_time", warmup) for warmup in warmups}
-    positives = [F.count_if(has_onset[warmup] & is_positive_hour(lead, warmup)) for lead, warmup in designs]
+    cohort = icu_cohort(spark, folder)
+    dataset = sepsis_dataset(spark, folder, cohort=cohort, features=(), with_antibiotics=False)
+    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort, Settings(warmup_hours=min(warmups)))
+
+    designs = {f"labels_{lead}_{warmup}": (lead, warmup) for lead, warmup in product(leads, warmups)}
+    has_onset = {warmup: F.col("sepsis_time") >= F.col("icu_intime") + timedelta(hours=warmup) for warmup in warmups}
     per_stay = (
-        attach_onsets(stay_bounds(extraction.cohort), onsets)
-        .join(dataset_hours, "stay_id", "left")
+        cohort.join(onsets, "stay_id", "left")
+        .join(dataset.select(STAY_HOUR), "stay_id", "left")
         .groupBy("stay_id", "icu_intime", "sepsis_time")
-        .agg(F.count("hour").alias("rows"), *(count.alias(f"labels_{n}") for n, count in enumerate(positives)))
-    )
-    totals = per_stay.agg(
-        F.sum("rows").alias("rows"),
-        *(F.count_if(has_onset[warmup]).alias(f"onsets_{warmup}") for warmup in warmups),
-        *(total(f"labels_{n}").alias(f"labels_{n}") for n in range(len(designs))),
-        *(F.count_if(F.col(f"labels_{n}") > 0).alias(f"stays_{n}") for n in range(len(designs))),
-    )
-    sweep = rows_of(
-        {
-            "lead_hours": lead,
-            "warmup_hours": warmup,
-            "onset_stays": F.col(f"onsets_{warmup}"),
-            "positive_labels": F.col(f"labels_{n}"),
-            "sepsis_stays": F.col(f"stays_{n}"),
-        }
-        for n, (lead, warmup) in enumerate(designs)
+        .agg(
+            F.count("hour").alias("hours"),
+            *(
+                F.count_if(has_onset[warmup] & is_positive_hour(lead, warmup)).alias(labels)
+                for labels, (lead, warmup) in designs.items()
+            ),
+        )
     )
-    share = F.try_divide("positive_labels", "rows")
-    return totals.select(sweep, "rows").withColumn("positive_share", share).drop("rows")
+    outcomes = [
+        F.struct(
+            F.lit(lead).alias("lead_hours"),
+            F.lit(warmup).alias("warmup_hours"),
+            F.count_if(has_onset[warmup]).alias("onset_stays"),
+            F.coalesce(F.sum(labels), F.lit(0)).alias("positive_labels"),
+            F.count_if(F.col(labels) > 0).alias("sepsis_stays"),
+            F.try_divide(F.sum(labels), F.sum("hours")).alias("positive_share"),
+        )
+        for labels, (lead, warmup) in designs.items()
+    ]
+    return per_stay.agg(F.array(outcomes).alias("outcomes")).select(F.inline("outcomes"))

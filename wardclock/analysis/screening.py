@@ -1,18 +1,15 @@
 """Rule-based warning signs in the hourly dataset, the baselines that any sepsis predictor has to beat."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardclock.functions.clock import hours_between
-from wardclock.functions.numeric import total
-from wardclock.operators.labels import attach_onsets
-from wardclock.operators.panel import carry_forward
-from wardclock.operators.reshape import STAY_HOUR, literal_table
-from wardclock.operators.runs import merge_runs
-from wardclock.plans.extraction import Extraction
-from wardclock.sources.tables import Location
+from wardclock.functions import hours_between
+from wardclock.operators.distributions import STAY_HOUR
+from wardclock.operators.joins import merge_runs
+from wardclock.plans.extraction import accept_onsets, icu_cohort, sepsis_dataset
 
 # The features of the systemic inflammatory response (SIRS) screen, and for how many hours a value holds.
 SIRS_MAX_AGE_HOURS = {"temp": 4, "hr": 4, "resp": 4, "paco2": 24, "wbc": 24}
@@ -20,9 +17,9 @@ SIRS_MAX_AGE_HOURS = {"temp": 4, "hr": 4, "resp": 4, "paco2": 24, "wbc": 24}
 LOW_SBP = 90
 
 
-def sirs_screening(spark: SparkSession, location: Location) -> DataFrame:
+def sirs_screening(spark: SparkSession, folder: str) -> DataFrame:
     """Score every hour of the dataset with the four-sign SIRS screen."""
-    return sirs_scores(Extraction.open(spark, location).dataset(SIRS_MAX_AGE_HOURS))
+    return sirs_scores(sepsis_dataset(spark, folder, features=SIRS_MAX_AGE_HOURS, with_antibiotics=False))
 
 
 def sirs_scores(dataset: DataFrame) -> DataFrame:
@@ -36,60 +33,70 @@ def sirs_scores(dataset: DataFrame) -> DataFrame:
     return (
         carry_forward(dataset, SIRS_MAX_AGE_HOURS)
         .withColumns({name: F.when(met, 1).otherwise(0) for name, met in signs.items()})
-        .select(*STAY_HOUR, *signs, F.expr(" + ".join(signs)).alias("sirs_score"), "sepsislabel")
+        .select(*STAY_HOUR, *signs, sum(map(F.col, signs)).alias("sirs_score"), "sepsislabel")
     )
 
 
-def screening_evaluation(spark: SparkSession, location: Location) -> DataFrame:
-    """Evaluate alarms at one to four SIRS signs, hour by hour and by how early they catch each onset."""
-    extraction = Extraction.open(spark, location)
-    scores = sirs_scores(extraction.dataset(SIRS_MAX_AGE_HOURS))
-    return evaluate_alarms(scores, extraction.onsets(), "sirs_score", thresholds=[1, 2, 3, 4])
+def carry_forward(panel: DataFrame, max_age_hours: Mapping[str, float]) -> DataFrame:
+    """Fill each named column with the stay's latest earlier value, if that is at most so many hours old."""
+    so_far = Window.partitionBy("stay_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hour = F.col("hour")
 
+    def latest(name: str) -> Column:
+        measured_at = F.max(F.when(F.col(name).isNotNull(), hour)).over(so_far)
+        value = F.last(name, ignorenulls=True).over(so_far)
+        return F.when(hour - measured_at <= timedelta(hours=max_age_hours[name]), value)
 
-def evaluate_alarms(
-    scores: DataFrame, onsets: DataFrame, score: str, thresholds: Sequence[float], catch_hours: float = 12
+    return panel.withColumns({name: latest(name) for name in max_age_hours})
+
+
+def screening_evaluation(
+    spark: SparkSession, folder: str, thresholds: Sequence[int] = (1, 2, 3, 4), catch_hours: float = 12
 ) -> DataFrame:
-    """One row per threshold, for alarms in the hours whose ``score`` reaches it.
+    """Evaluate alarms at one to four SIRS signs, hour by hour and by how early they catch each onset.
 
-    Gives the confusion counts against ``sepsislabel``, how many onsets had an alarm in the ``catch_hours``
-    before them, and how early the first such alarm came.
+    Each threshold gets the confusion counts against ``sepsislabel``, the number of onsets with an alarm in the
+    ``catch_hours`` before them, and how early the first such alarm came.
     """
-    alarm, positive = F.col(score) >= F.col("threshold"), F.col("sepsislabel") == 1
+    cohort = icu_cohort(spark, folder)
+    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    dataset = sepsis_dataset(spark, folder, cohort=cohort, features=SIRS_MAX_AGE_HOURS, with_antibiotics=False)
+
+    alarm, positive, lead = F.col("sirs_score") >= F.col("threshold"), F.col("sepsislabel") == 1, F.col("lead_hours")
     cells = {
         "true_positives": alarm & positive,
         "false_positives": alarm & ~positive,
         "false_negatives": ~alarm & positive,
         "true_negatives": ~alarm & ~positive,
     }
-    lead = F.col("lead_hours")
+    each_threshold = F.explode(F.lit(list(thresholds))).alias("threshold")
     per_stay = (
-        attach_onsets(scores, onsets)
-        .withColumn("lead_hours", hours_between("hour", "sepsis_time"))
-        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        sirs_scores(dataset)
+        .join(onsets.select("stay_id", "sepsis_time"), "stay_id", "left")
+        .select("*", hours_between("hour", "sepsis_time").alias("lead_hours"), each_threshold)
         .groupBy("stay_id", "threshold")
         .agg(
             *(F.count_if(cell).alias(name) for name, cell in cells.items()),
             F.max(F.when(alarm & lead.between(0, catch_hours), lead)).alias("lead_hours"),
         )
     )
-    listing = literal_table(scores.sparkSession, ({"threshold": threshold} for threshold in thresholds))
+    hits, false_alarms, misses, quiet_hours = (F.sum(name) for name in cells)
     return (
-        per_stay.unionByName(listing, allowMissingColumns=True)
+        per_stay.unionByName(spark.range(1).select(each_threshold), allowMissingColumns=True)
         .groupBy("threshold")
         .agg(
-            *(total(name).alias(name) for name in cells),
-            _share("true_positives", "false_negatives").alias("sensitivity"),
-            _share("true_negatives", "false_positives").alias("specificity"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in cells),
+            F.try_divide(hits, hits + misses).alias("sensitivity"),
+            F.try_divide(quiet_hours, quiet_hours + false_alarms).alias("specificity"),
             F.count(lead).alias("caught_onsets"),
             F.avg(lead).alias("mean_lead_hours"),
         )
     )
 
 
-def hypotension_episodes(spark: SparkSession, location: Location, min_hours: int = 2) -> DataFrame:
+def hypotension_episodes(spark: SparkSession, folder: str, min_hours: int = 2) -> DataFrame:
     """Find unbroken runs of hours with low systolic pressure, with their lactate, treatment and labels."""
-    low = Extraction.open(spark, location).dataset(["sbp", "lactate"]).where(F.col("sbp") < LOW_SBP)
+    low = sepsis_dataset(spark, folder, features=["sbp", "lactate"]).where(F.col("sbp") < LOW_SBP)
     episodes = merge_runs(
         low.withColumns({"first_hour": F.col("hour"), "last_hour": F.col("hour")}),
         ["stay_id"],
@@ -103,7 +110,3 @@ def hypotension_episodes(spark: SparkSession, location: Location, min_hours: int
         max_gap_hours=1,
     )
     return episodes.where(F.col("episode_hours") >= min_hours)
-
-
-def _share(hits: str, misses: str) -> Column:
-    return F.try_divide(F.sum(hits), F.sum(hits) + F.sum(misses))

@@ -1,93 +1,91 @@
-"""Accounts for the stays, hours, orders and onsets that do not reach the dataset."""
+"""Accounts for the stays, hours, orders, onsets and readings that do not reach the dataset, and recovers some."""
 
+from datetime import timedelta
 from itertools import accumulate, pairwise
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardclock.catalogue import CHART, LAB
-from wardclock.functions.clock import floor_hour, hour_number, whole_hours_between
-from wardclock.functions.numeric import total
-from wardclock.operators.cohort import (
+from wardclock.catalogue import CHART, LAB, load_catalogue
+from wardclock.functions import floor_hour, hour_number, hours_between
+from wardclock.operators.distributions import STAY_HOUR
+from wardclock.operators.joins import join_within
+from wardclock.plans.extraction import (
+    ADMISSION,
+    COHORT_NAMES,
+    STAY_BOUNDS,
     age_at_admission,
-    has_eligible_age,
-    is_long_enough,
-    join_stay_dimensions,
-    stay_bounds,
-    stay_durations,
+    align_hours,
+    chart_readings,
+    clip_orders,
+    hourly_exposure,
+    icu_cohort,
+    is_chosen_hour,
+    lab_readings,
+    onset_times,
+    sepsis_dataset,
 )
-from wardclock.operators.exposure import clip_intervals, order_outcome
-from wardclock.operators.joins import join_dimension
-from wardclock.operators.labels import is_after_warmup, onset_times
-from wardclock.operators.panel import align_panels, is_chosen_hour
-from wardclock.operators.reshape import rows_of
-from wardclock.plans import stages
-from wardclock.plans.extraction import Extraction
-from wardclock.sources.tables import Location
-
-
-def cohort_attrition(spark: SparkSession, location: Location) -> DataFrame:
-    """Show how many stays and patients survive each selection step, from all stays to the septic ones."""
-    extraction = Extraction.open(spark, location)
-    table, settings = extraction.sources.table, extraction.settings
-    labels = extraction.labelled_hours().groupBy("stay_id").agg(F.max("sepsislabel").alias("top_label"))
-    stays = join_stay_dimensions(
-        table("icustays"),
-        table("patients").withColumn("has_patient", F.lit(True)),
-        table("admissions").withColumn("has_admission", F.lit(True)),
-        how="left",
-    ).join(labels, "stay_id", "left")
+from wardclock.settings import DEFAULT_SETTINGS, Settings
+from wardclock.storage.workspace import new_folder
+
+
+def cohort_attrition(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Show how many stays and patients survive each selection step, from all stays to the septic ones.
+
+    A step keeps the stays that pass its test and all before it. A null fails.
+    """
+    icustays = spark.read.parquet(f"{folder}/icustays.parquet")
+    patients = spark.read.parquet(f"{folder}/patients.parquet")
+    admissions = spark.read.parquet(f"{folder}/admissions.parquet")
+    dataset = sepsis_dataset(spark, folder, settings, features=(), with_antibiotics=False)
+
     tests = {
         "all_stays": F.lit(True),
         "linked": F.col("has_patient") & F.col("has_admission"),
-        "long_enough": is_long_enough(settings),
-        "adult": has_eligible_age(settings),
+        "long_enough": hours_between("intime", "outtime") >= settings.min_stay_hours,
+        "adult": age_at_admission().between(settings.min_age, settings.max_age),
         "has_hours": F.col("top_label").isNotNull(),
         "has_positive": F.col("top_label") == 1,
     }
-    return funnel(age_at_admission(stay_durations(stays)), tests)
-
-
-def funnel(stays: DataFrame, tests: dict[str, Column]) -> DataFrame:
-    """One row per test, with the stays and patients that pass it and all before it. A null fails."""
-    steps = list(tests)
-    survives = dict(zip(steps, accumulate(tests.values(), and_), strict=True))
-    per_patient = stays.groupBy("subject_id").agg(*(F.count_if(survives[step]).alias(step) for step in steps))
-    totals = per_patient.agg(
-        *(total(step).alias(step) for step in steps),
-        *(F.count_if(F.col(step) > 0).alias(f"{step}_patients") for step in steps),
+    survives = dict(zip(tests, accumulate(tests.values(), and_), strict=True))
+    per_patient = (
+        icustays.join(patients.withColumn("has_patient", F.lit(True)), "subject_id", "left")
+        .join(admissions.select("hadm_id", "admittime", F.lit(True).alias("has_admission")), "hadm_id", "left")
+        .join(dataset.groupBy("stay_id").agg(F.max("sepsislabel").alias("top_label")), "stay_id", "left")
+        .groupBy("subject_id")
+        .agg(*(F.count_if(passes).alias(step) for step, passes in survives.items()))
     )
-    return totals.select(
-        rows_of(
-            {
-                "step_no": number,
-                "step_name": step,
-                "stay_count": F.col(step),
-                "patient_count": F.col(f"{step}_patients"),
-                "stays_dropped": F.col(previous) - F.col(step),
-            }
-            for number, (previous, step) in enumerate(pairwise([steps[0], *steps]), start=1)
+    steps = [
+        F.struct(
+            F.lit(number).alias("step_no"),
+            F.lit(step).alias("step_name"),
+            F.sum(step).alias("stay_count"),
+            F.count_if(F.col(step) > 0).alias("patient_count"),
+            (F.sum(previous) - F.sum(step)).alias("stays_dropped"),
         )
-    )
+        for number, (previous, step) in enumerate(pairwise(["all_stays", *tests]), start=1)
+    ]
+    return per_patient.agg(F.array(steps).alias("steps")).select(F.inline("steps")).fillna(0)
 
 
-def lost_hours_audit(spark: SparkSession, location: Location) -> DataFrame:
+def lost_hours_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count, per cohort stay, the measured or treated hours that the dataset's choice of hours leaves out."""
-    extraction = Extraction.open(spark, location)
-    table, cohort, catalogue = extraction.sources.table, extraction.cohort, extraction.catalogue
-    aligned = align_panels(
-        vitals=stages.vitals_hourly(table(CHART), cohort, catalogue, features=()),
-        labs=stages.labs_hourly(table(LAB), cohort, catalogue, features=()),
-        exposure=extraction.exposure().select("stay_id", "hour"),
+    cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
+    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
+    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), cohort, catalogue)
+    exposure = hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort)
+    aligned = align_hours(
+        vitals=readings.select(STAY_HOUR).distinct(),
+        labs=results.select(STAY_HOUR).distinct(),
+        exposure=exposure.select(STAY_HOUR),
     )
     starts_on_the_hour = (floor_hour("icu_intime") == F.col("icu_intime")).cast("int")
     possible = hour_number("icu_outtime") - hour_number("icu_intime") + starts_on_the_hour
     chosen = F.col("chosen")
     source = F.when(F.bool_or(chosen & F.col("has_vitals")), "vitals").when(F.bool_or(chosen), "labs")
     return (
-        stay_bounds(cohort)
-        .withColumn("possible_hours", possible)
+        cohort.select(*STAY_BOUNDS, possible.alias("possible_hours"))
         .join(aligned, "stay_id", "left")
         .withColumn("chosen", is_chosen_hour())
         .groupBy("stay_id")
@@ -102,15 +100,16 @@ def lost_hours_audit(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
-def clip_antibiotic_orders(spark: SparkSession, location: Location) -> DataFrame:
+def clip_antibiotic_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Show every drug order clipped to its stay, or the reason why the extraction drops it."""
-    extraction = Extraction.open(spark, location)
-    orders = extraction.sources.table("antibiotic")
-    placed = join_dimension(orders, stay_bounds(extraction.cohort), ["stay_id"], "left")
+    orders = spark.read.parquet(f"{folder}/antibiotic.parquet")
     kept = F.col("outcome") == "kept"
-    covered = F.greatest(whole_hours_between("first_hour", "last_hour") + 1, F.lit(0))
-    return clip_intervals(placed.withColumn("outcome", order_outcome(extraction.settings))).select(
-        *orders.columns,
+    covered = F.greatest(hour_number("clipped_stop") - hour_number("clipped_start") + 1, F.lit(0))
+    return clip_orders(orders, icu_cohort(spark, folder)).select(
+        "stay_id",
+        "antibiotic",
+        "starttime",
+        "stoptime",
         "outcome",
         F.when(kept, F.col("clipped_start")).alias("clipped_start"),
         F.when(kept, F.col("clipped_stop")).alias("clipped_stop"),
@@ -118,18 +117,82 @@ def clip_antibiotic_orders(spark: SparkSession, location: Location) -> DataFrame
     )
 
 
-def onset_audit(spark: SparkSession, location: Location) -> DataFrame:
+def onset_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Show why each suspected infection is accepted or rejected, as rejected stays become negatives."""
-    extraction = Extraction.open(spark, location)
-    onsets = onset_times(extraction.sources.table("sepsis3"), extraction.settings)
+    onsets = onset_times(spark.read.parquet(f"{folder}/sepsis3.parquet"), settings)
     outcome = (
         F.when(F.col("icu_intime").isNull(), "no_cohort_stay")
         .when(~F.col("sepsis3").eqNullSafe(True), "not_sepsis")
         .when(F.col("time_diff_hours").isNull(), "missing_time")
         .when(~F.col("time_window_valid"), "outside_window")
-        .when(~is_after_warmup("sepsis_time", extraction.settings.warmup_hours), "too_early")
+        .when(F.col("sepsis_time") < F.col("icu_intime") + timedelta(hours=settings.warmup_hours), "too_early")
         .otherwise("accepted")
     )
-    return onsets.join(stay_bounds(extraction.select_cohort()), "stay_id", "left").select(
+    return onsets.join(icu_cohort(spark, folder, settings), "stay_id", "left").select(
         "stay_id", "sepsis_time", "time_diff_hours", "time_window_valid", outcome.alias("outcome")
     )
+
+
+def measurement_disposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every raw reading and result, per item: used, masked or dropped, and why.
+
+    A reading needs a stay of the cohort. A result needs any stay of its admission, and counts once even inside two.
+    """
+    rules = load_catalogue(spark, folder).to_frame(spark).withColumnRenamed("linksto", "table_name")
+    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
+    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
+    icustays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
+    has_stay = F.lit(True).alias("has_stay")
+
+    readings = chartevents.join(icu_cohort(spark, folder).select(*STAY_BOUNDS, has_stay), "stay_id", "left").select(
+        F.lit(CHART).alias("table_name"),
+        "itemid",
+        "valuenum",
+        "has_stay",
+        F.col("charttime").between(F.col("icu_intime"), F.col("icu_outtime")).alias("in_stay"),
+    )
+
+    # Stored, these two are plain inputs of their joins, in which Spark can then split a hot or null admission.
+    draw, work = [*ADMISSION, "charttime"], new_folder(spark, "draws")
+    placed = join_within(labevents.select(draw).distinct(), icustays.select(*STAY_BOUNDS, *ADMISSION), ADMISSION)
+    placed.select(*draw, F.lit(True).alias("in_stay")).distinct().write.parquet(f"{work}/in-stay")
+    icustays.select(*ADMISSION, has_stay).distinct().write.parquet(f"{work}/with-stay")
+    results = (
+        labevents.join(spark.read.parquet(f"{work}/with-stay"), ADMISSION, "left")
+        .join(spark.read.parquet(f"{work}/in-stay"), draw, "left")
+        .select(F.lit(LAB), "itemid", "valuenum", "has_stay", "in_stay")
+    )
+
+    outcome = (
+        F.when(F.col("feature").isNull(), "no_rule")
+        .when(F.col("valuenum").isNull(), "no_value")
+        .when(F.col("has_stay").isNull(), "no_stay")
+        .when(~F.col("in_stay").eqNullSafe(True), "outside_stay")
+        .when(~F.col("valuenum").between(F.col("valid_low"), F.col("valid_high")), "out_of_range")
+        .otherwise("used")
+    )
+    of_item = F.sum("row_count").over(Window.partitionBy("table_name", "itemid"))
+    return (
+        readings.union(results)
+        .join(F.broadcast(rules), ["table_name", "itemid"], "left")
+        .groupBy("table_name", "itemid", outcome.alias("outcome"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("item_share", F.col("row_count") / of_item)
+    )
+
+
+def recover_unlinked_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the stay of results that lack an admission id, by patient and time; the latest admitted wins."""
+    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
+    icustays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
+    unlinked = labevents.where(F.col("hadm_id").isNull()).drop("hadm_id")
+    since_admission = (F.col("charttime") - F.col("icu_intime")).alias("since_admission")
+    return (
+        join_within(unlinked, icustays.select(*STAY_BOUNDS, *ADMISSION), ["subject_id"])
+        .groupBy("labevent_id", "subject_id", "itemid", "charttime")
+        .agg(
+            F.min(F.struct(since_admission, "stay_id", "hadm_id")).alias("best"),
+            F.count("*").alias("candidate_count"),
+        )
+        .select("labevent_id", "subject_id", "best.hadm_id", "best.stay_id", "itemid", "charttime", "candidate_count")
+    )

@@ -8,6 +8,8 @@ from dataclasses import asdict, dataclass, fields, replace
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wardclock.storage import files
+
 CHART = "chartevents"
 LAB = "labevents"
 
@@ -96,11 +98,6 @@ LABS = tuple(dict.fromkeys(rule.feature for rule in STANDARD_RULES if rule.links
 FEATURES = ("hr", "o2sat", "temp", "sbp", "dbp", "resp", "etco2", "map", "fio2", *LABS)
 
 
-def panel_features(panel: str) -> tuple[str, ...]:
-    """The standard features of one panel, in column order."""
-    return tuple(dict.fromkeys(rule.feature for rule in STANDARD_RULES if rule.panel == panel))
-
-
 @dataclass(frozen=True)
 class FeatureCatalogue:
     """A validated set of rules. Rules for features of your own add columns after the standard ones."""
@@ -142,6 +139,13 @@ class FeatureCatalogue:
         standard = VITALS if table == CHART else LABS
         return tuple(dict.fromkeys([*standard, *(rule.feature for rule in self.for_table(table).rules)]))
 
+    def panel_features(self, panel: str) -> tuple[str, ...]:
+        """The columns of one part of an hourly panel, such as 'blood_gas'."""
+        features = tuple(dict.fromkeys(rule.feature for rule in (*STANDARD_RULES, *self.rules) if rule.panel == panel))
+        if not features:
+            raise ValueError(f"unknown panel: {panel}")
+        return features
+
     def plausible_ranges(self) -> dict[str, tuple[float, float]]:
         """The lowest and highest value that each feature can take after masking and unit conversion."""
         bounds: dict[str, list[float]] = {}
@@ -171,3 +175,9 @@ class FeatureCatalogue:
 
 
 STANDARD_CATALOGUE = FeatureCatalogue(STANDARD_RULES)
+
+
+def load_catalogue(spark: SparkSession, folder: str) -> FeatureCatalogue:
+    """The validated rules of the ``feature_rules`` table beside the sources, or the standard ones if there is none."""
+    path = f"{folder}/feature_rules.parquet"
+    return FeatureCatalogue.from_frame(spark.read.parquet(path)) if files.exists(spark, path) else STANDARD_CATALOGUE

@@ -4,47 +4,57 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from wardclock.catalogue import CHART, LAB
-from wardclock.challenge.export import to_challenge_layout, write_challenge_files
-from wardclock.challenge.load import ingest_challenge_files, read_challenge_folder
-from wardclock.models.baseline import sepsis_risk_logistic
-from wardclock.plans.extraction import Extraction
-from wardclock.plans.late_data import MaintainedDataset
-from wardclock.plans.loads import load_discharge_year
-from wardclock.plans.run import run_extraction
+from wardclock.catalogue import CHART, LAB, STANDARD_CATALOGUE, FeatureCatalogue, load_catalogue
+from wardclock.challenge.files import export_challenge_files, ingest_challenge_folder
+from wardclock.models.risk import sepsis_risk_logistic
+from wardclock.plans.extraction import dataset_schema
+from wardclock.plans.publish import publish_to_catalog
+from wardclock.plans.run import StageStore, run_extraction
+from wardclock.plans.updates import FEEDS, MaintainedDataset, load_discharge_years
 from wardclock.registry import JOB_GROUPS, JOBS
+from wardclock.session import RECOMMENDED_SETTINGS
 from wardclock.settings import Settings
-from wardclock.sources.lab_csv import ingest_lab_csv
-from wardclock.sources.tables import Location, SourceError, Sources, database_location
-from wardclock.storage.intake import Intake
-from wardclock.storage.publish import publish_dataset
-from wardclock.storage.stages import StageStore
-from wardclock.streaming import intake, panels, scoring, sessions, shock
-from wardclock.streaming.feeds import read_dataset_feed, read_feed
-
-# Each stream's function of (feeds..., extraction, output, every), and the tables that it takes as feeds.
-STREAMS = {
-    "vitals": (panels.maintain_vitals_hourly, [CHART]),
-    "labs": (panels.maintain_labs_hourly, [LAB]),
-    "antibiotics": (panels.maintain_antibiotic_hours, ["antibiotic"]),
-    "latest-vitals": (panels.maintain_latest_vitals, [CHART]),
-    "intake": (intake.start_chart_intake, [CHART]),
-    "shock-alerts": (shock.maintain_shock_alerts, [CHART, LAB]),
-    "sessions": (lambda feed, _, output, every: sessions.maintain_monitoring_sessions(feed, output, every), [CHART]),
+from wardclock.sources.tables import REQUIRED_COLUMNS, SCHEMAS, SourceError, ingest_lab_csv, open_sources
+from wardclock.storage import files
+from wardclock.storage.workspace import work_folder
+from wardclock.streaming import monitoring, panels
+from wardclock.streaming.feeds import FEED_OPTIONS
+
+# The tables that each stream takes as feeds.
+STREAM_FEEDS = {
+    "dataset": list(FEEDS),
+    "vitals": [CHART],
+    "labs": [LAB],
+    "antibiotics": ["antibiotic"],
+    "latest-vitals": [CHART],
+    "intake": [CHART],
+    "shock-alerts": [CHART, LAB],
+    "sessions": [CHART],
 }
 
+_SOURCES_HELP = "folder with one <table>.parquet per source table"
 _EVERY_HELP = "keep running, with a batch every such interval as '1 minute'; by default, catch up and stop"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command, and remove its intermediate tables when it is done."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    if options.run is None:
+        for title, group in JOB_GROUPS.items():
+            print(title)
+            for function in group:
+                print(f"  {function.__name__:28} {function.__doc__.splitlines()[0]}")
+        return
+
+    spark = SparkSession.builder.appName("wardclock").config(map=RECOMMENDED_SETTINGS).getOrCreate()
     try:
-        options.run(options)
-    except SourceError as error:
+        with work_folder(spark):
+            options.run(spark, options)
+    except (SourceError, AnalysisException) as error:
         parser.exit(1, f"wardclock: {error}\n")
 
 
@@ -53,27 +63,31 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardclock", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[[Namespace], None]) -> ArgumentParser:
+    def command(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         subparser = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
 
-    extract_options = _with_extraction(command(extract))
+    extract_options = _with_definition(command(extract))
+    extract_options.add_argument("--database", action="store_true", help="'sources' names a database of the catalog")
     extract_options.add_argument("--resume", action="store_true", help="keep the stages that are still valid")
     extract_options.add_argument("--publish-as", metavar="TABLE", help="also publish to this catalog table")
 
-    _with_extraction(command(load_year)).add_argument("year", type=int, help="the year of discharge")
-    _with_extraction(command(export_challenge))
+    _with_definition(command(load_year)).add_argument("years", type=int, nargs="+", help="the years of discharge")
+    _with_definition(command(export_challenge))
 
-    late_options = _with_extraction(command(merge_late))
-    late_options.add_argument("--batch", nargs=2, metavar=("NUMBER", "FOLDER"), help="late chartevents and labevents")
+    late_options = _with_definition(command(merge_late))
+    late_options.add_argument("--batch", nargs=2, metavar=("NUMBER", "FOLDER"), help="tables with just the new rows")
 
     stream_options = command(stream)
-    stream_options.add_argument("name", choices=STREAMS)
+    stream_options.add_argument("name", choices=STREAM_FEEDS)
     stream_options.add_argument("landing", help="folder in which files arrive, in one subfolder per table")
-    _with_extraction(stream_options).add_argument("--every", help=_EVERY_HELP)
+    _with_definition(stream_options).add_argument("--every", help=_EVERY_HELP)
+
+    fit_options = command(fit_baseline)
+    fit_options.add_argument("sources", help=_SOURCES_HELP)
+    fit_options.add_argument("model", help="new folder for the model")
 
-    _with_sources(command(fit_baseline)).add_argument("model", help="new folder for the model")
     score_options = command(score)
     score_options.add_argument("model", help="folder of a stored baseline model")
     score_options.add_argument("landing", help="folder in which files of dataset hours arrive")
@@ -92,96 +106,112 @@ def build_parser() -> ArgumentParser:
 
     job_options = command(job)
     job_options.add_argument("name", choices=JOBS, metavar="name", help="see the command 'jobs'")
-    _with_sources(job_options).add_argument("--save", metavar="FOLDER", help="store the whole result in a new folder")
-    command(jobs)
+    job_options.add_argument("sources", help=_SOURCES_HELP)
+    job_options.add_argument("--save", metavar="FOLDER", help="store the whole result in a new folder")
+    commands.add_parser("jobs", help="List the batch jobs.").set_defaults(run=None)
     return parser
 
 
-def extract(options: Namespace) -> None:
+def extract(spark: SparkSession, options: Namespace) -> None:
     """Run the whole extraction, and print its checks and reports."""
-    extraction = _extraction(options)
-    for result in run_extraction(extraction, StageStore(extraction.spark, options.output, options.resume)):
+    location = {name: f"{options.sources}.{name}" for name in REQUIRED_COLUMNS} if options.database else options.sources
+    store = StageStore(spark, options.output, options.resume)
+    for result in run_extraction(location, store, *_definition(spark, options)):
         print(f"{result.name}: {'kept' if result.reused else 'stored'}")
         if result.name.startswith(("check_", "report_")):
             result.frame.show(truncate=60)
         if result.name == "sepsis_dataset" and options.publish_as:
-            publish_dataset(result.frame, options.publish_as, as_table=True)
+            publish_to_catalog(result.frame, options.publish_as)
 
 
-def load_year(options: Namespace) -> None:
-    """Add or refresh the stays that ended in one year."""
-    load_discharge_year(_extraction(options), options.year, options.output)
+def load_year(spark: SparkSession, options: Namespace) -> None:
+    """Add or refresh the stays that ended in one or more years."""
+    load_discharge_years(spark, options.sources, options.years, options.output, *_definition(spark, options))
 
 
-def merge_late(options: Namespace) -> None:
-    """Merge a batch of late events into a stored dataset; without a batch, store the first version."""
-    dataset = MaintainedDataset(_extraction(options), options.output)
-    if options.batch is None:
-        dataset.build()
-        return
-    number, late = int(options.batch[0]), Sources(_session(), options.batch[1])
-    print("merged" if dataset.merge(number, late.table(CHART), late.table(LAB)) else "already merged")
+def merge_late(spark: SparkSession, options: Namespace) -> None:
+    """Merge a batch of late rows into a stored dataset; without a batch, store the first version."""
+    sources = open_sources(spark, options.sources)
+    number, arrived = 0, {name: sources[name] for name in FEEDS}
+    if options.batch:
+        number, paths = int(options.batch[0]), {name: f"{options.batch[1]}/{name}.parquet" for name in FEEDS}
+        arrived = {name: spark.read.parquet(path) for name, path in paths.items() if files.exists(spark, path)}
+        if not arrived:
+            raise SourceError(f"{options.batch[1]} holds none of the tables {', '.join(FEEDS)}")
+    dataset = MaintainedDataset(spark, options.output, *_definition(spark, options))
+    is_new = dataset.merge(number, sources["patients"], sources["admissions"], **arrived)
+    print("merged" if is_new else "already merged")
 
 
-def export_challenge(options: Namespace) -> None:
-    """Write the dataset as one challenge file per stay, and print their folder."""
-    print(write_challenge_files(to_challenge_layout(_extraction(options)), options.output))
+def export_challenge(spark: SparkSession, options: Namespace) -> None:
+    """Write the dataset as one challenge file per stay, in place of an earlier export."""
+    export_challenge_files(spark, options.sources, options.output, *_definition(spark, options))
 
 
-def stream(options: Namespace) -> None:
+def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table up to date from arriving Parquet files."""
-    extraction, (start, tables) = _extraction(options), STREAMS[options.name]
-    feeds = [read_feed(extraction.spark, f"{options.landing}/{table}", table) for table in tables]
-    start(*feeds, extraction, options.output, options.every).awaitTermination()
-
-
-def fit_baseline(options: Namespace) -> None:
+    feeds = {
+        table: spark.readStream.schema(SCHEMAS[table]).options(**FEED_OPTIONS).parquet(f"{options.landing}/{table}")
+        for table in STREAM_FEEDS[options.name]
+    }
+    settings, catalogue = _definition(spark, options)
+    common = (options.sources, options.output, options.every)
+    match options.name:
+        case "dataset":
+            query = panels.maintain_sepsis_dataset(feeds, *common, settings, catalogue)
+        case "vitals":
+            query = panels.maintain_vitals_hourly(feeds[CHART], *common, settings, catalogue)
+        case "labs":
+            query = panels.maintain_labs_hourly(feeds[LAB], *common, catalogue)
+        case "antibiotics":
+            query = panels.maintain_antibiotic_hours(feeds["antibiotic"], *common, settings)
+        case "latest-vitals":
+            query = panels.maintain_latest_vitals(feeds[CHART], *common, settings, catalogue)
+        case "intake":
+            query = monitoring.start_chart_intake(feeds[CHART], *common, catalogue)
+        case "shock-alerts":
+            query = monitoring.maintain_shock_alerts(feeds[CHART], feeds[LAB], *common, settings, catalogue)
+        case _:
+            query = monitoring.maintain_monitoring_sessions(feeds[CHART], options.output, options.every)
+    query.awaitTermination()
+
+
+def fit_baseline(spark: SparkSession, options: Namespace) -> None:
     """Fit and store the baseline risk model, and print its terms."""
-    sepsis_risk_logistic(_session(), _location(options), options.model).show(40)
+    sepsis_risk_logistic(spark, options.sources, options.model).show(40)
 
 
-def score(options: Namespace) -> None:
+def score(spark: SparkSession, options: Namespace) -> None:
     """Score arriving dataset hours with a stored baseline model."""
-    hours = read_dataset_feed(_session(), options.landing)
-    scoring.start_risk_scoring(hours, options.model, options.output, options.every).awaitTermination()
+    hours = spark.readStream.schema(dataset_schema()).options(**FEED_OPTIONS).parquet(options.landing)
+    monitoring.start_risk_scoring(hours, options.model, options.output, options.every).awaitTermination()
 
 
-def ingest_labs(options: Namespace) -> None:
+def ingest_labs(spark: SparkSession, options: Namespace) -> None:
     """Load a CSV dump of laboratory results."""
-    _print_intake(ingest_lab_csv(_session(), options.dump, options.output, "\r\n" if options.crlf else "\n"))
+    stored = ingest_lab_csv(spark, options.dump, options.output, "\r\n" if options.crlf else "\n")
+    print(f"stored {stored.table.count()} records, quarantined {stored.quarantine.count()}")
 
 
-def ingest_challenge(options: Namespace) -> None:
+def ingest_challenge(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of challenge files."""
-    files = read_challenge_folder(_session(), options.folder, options.site)
-    _print_intake(ingest_challenge_files(files, options.output))
+    stored = ingest_challenge_folder(spark, options.folder, options.site, options.output)
+    print(f"stored {stored.table.count()} lines, quarantined {stored.quarantine.count()}")
 
 
-def job(options: Namespace) -> None:
+def job(spark: SparkSession, options: Namespace) -> None:
     """Run one batch job, and show its first rows or store its result."""
-    result = JOBS[options.name](_session(), _location(options))
+    result = JOBS[options.name](spark, options.sources)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(40, truncate=40)
 
 
-def jobs(_: Namespace) -> None:
-    """List the batch jobs."""
-    for title, group in JOB_GROUPS.items():
-        print(title)
-        for function in group:
-            print(f"  {function.__name__:28} {function.__doc__.splitlines()[0]}")
-
-
-def _with_sources(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument("sources", help="folder with one <table>.parquet per source table")
-    parser.add_argument("--database", action="store_true", help="'sources' names a database of the catalog instead")
-    return parser
-
-
-def _with_extraction(parser: ArgumentParser) -> ArgumentParser:
-    _with_sources(parser).add_argument("output", help="folder for the results")
+def _with_definition(parser: ArgumentParser) -> ArgumentParser:
+    parser.set_defaults(database=False)
+    parser.add_argument("sources", help=_SOURCES_HELP)
+    parser.add_argument("output", help="folder for the results")
     parser.add_argument("--fix-pressures", action="store_true", help="exchange the items of 'map' and 'dbp'")
     for setting in fields(Settings):
         flag = f"--{setting.name.replace('_', '-')}"
@@ -189,19 +219,13 @@ def _with_extraction(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("wardclock").getOrCreate()
-
-
-def _location(options: Namespace) -> Location:
-    return database_location(_session(), options.sources) if options.database else options.sources
-
-
-def _extraction(options: Namespace) -> Extraction:
+def _definition(spark: SparkSession, options: Namespace) -> tuple[Settings, FeatureCatalogue]:
+    """The thresholds from the options, and the feature rules that come with the sources."""
+    if not options.database:
+        catalogue = load_catalogue(spark, options.sources)
+    elif spark.catalog.tableExists(f"{options.sources}.feature_rules"):
+        catalogue = FeatureCatalogue.from_frame(spark.table(f"{options.sources}.feature_rules"))
+    else:
+        catalogue = STANDARD_CATALOGUE
     settings = Settings(**{setting.name: getattr(options, setting.name) for setting in fields(Settings)})
-    extraction = Extraction.open(_session(), _location(options), settings)
-    return extraction.with_pressures_exchanged() if options.fix_pressures else extraction
-
-
-def _print_intake(stored: Intake) -> None:
-    print(f"stored {stored.table.count()} records, quarantined {stored.quarantine.count()}")
+    return settings, catalogue.exchanging("map", "dbp") if options.fix_pressures else catalogue

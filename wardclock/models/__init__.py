@@ -1 +1 @@
-"""Models on the hourly dataset. All are fitted by MLlib and scored by plain column expressions."""
+"""Models of the sepsis label, of the outcome of a stay, and of the clinical types of stays."""

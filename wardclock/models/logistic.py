@@ -1,4 +1,4 @@
-"""Ridge logistic regression on standardised predictors, stored as a small readable table."""
+"""Ridge logistic regression on standardised predictors, fitted by MLlib and scored by plain column expressions."""
 
 from __future__ import annotations
 
@@ -12,8 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.functions.numeric import logistic
-from wardclock.models.scaling import Scale, measure_scales, standardised_array
+from wardclock.functions import TOLERANCE
 
 INTERCEPT = "intercept"
 
@@ -22,6 +21,29 @@ _TERM_SCHEMA = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class Scale:
+    """Mean and population standard deviation of a column's non-null values; None if it has none."""
+
+    column: str
+    centre: float | None = None
+    spread: float | None = None
+
+    def standardised(self) -> Column:
+        """The column in standard deviations from its mean. A null or a constant column gives 0."""
+        if self.spread is None or self.spread < TOLERANCE:
+            return F.lit(0.0)
+        return F.coalesce((F.col(self.column) - self.centre) / self.spread, F.lit(0.0))
+
+
+def measure_scales(rows: DataFrame, columns: Sequence[str]) -> list[Scale]:
+    """The scale of each column, from one pass over ``rows``."""
+    cells = rows.unpivot([], list(columns), "feature", "value").where(F.col("value").isNotNull())
+    moments = cells.groupBy("feature").agg(F.avg("value"), F.stddev_pop("value"))
+    found = {row.feature: Scale(*row) for row in moments.collect()}
+    return [found.get(name, Scale(name)) for name in columns]
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """An intercept, and a coefficient for each standardised predictor."""
@@ -40,37 +62,34 @@ class LogisticModel:
         if positives in (0, count):
             return cls(math.log((positives + 1) / (count - positives + 1)), {})
         scales = measure_scales(rows, predictors)
-        examples = rows.select(array_to_vector(standardised_array(scales)).alias("features"), label)
+        vector = array_to_vector(F.array([scale.standardised() for scale in scales]))
         # MLlib's objective halves the squared norm.
         learner = LogisticRegression(labelCol=label, regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=300)
-        fitted = learner.fit(examples)
+        fitted = learner.fit(rows.select(vector.alias("features"), label))
         return cls(fitted.intercept, dict(zip(scales, fitted.coefficients.toArray().tolist(), strict=True)))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
-        """Read a stored model, one row per predictor."""
-        terms = {row.term: row for row in spark.read.parquet(path).collect()}
+    def from_frame(cls, table: DataFrame) -> LogisticModel:
+        """The model that ``to_frame`` turned into ``table``, which has one row per predictor."""
+        terms = {row.term: row for row in table.collect()}
         intercept = terms.pop(INTERCEPT).coefficient
         coefficients = {Scale(name, row.centre, row.spread): row.coefficient for name, row in sorted(terms.items())}
         return cls(intercept, coefficients)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in the new folder ``path``."""
-        self.to_frame(spark).coalesce(1).write.parquet(path)
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per ``term``, with its ``centre``, ``spread`` and ``coefficient``."""
+        """One row per ``term``, with its ``centre``, ``spread`` and ``coefficient``, in a single partition."""
         slopes = [
             {"term": scale.column, "centre": scale.centre, "spread": scale.spread, "coefficient": value}
             for scale, value in self.coefficients.items()
         ]
         terms = [{"term": INTERCEPT, "coefficient": self.intercept}, *slopes]
-        return spark.createDataFrame(pa.Table.from_pylist(terms, _TERM_SCHEMA))
+        return spark.createDataFrame(pa.Table.from_pylist(terms, _TERM_SCHEMA)).coalesce(1)
 
-    def contributions(self) -> dict[str, str]:
-        """SQL for what each predictor adds to the log odds of an average row."""
-        return {scale.column: f"({value!r}D) * {scale.standardised()}" for scale, value in self.coefficients.items()}
+    def contributions(self) -> dict[str, Column]:
+        """What each predictor adds to the log odds of an average row."""
+        return {scale.column: value * scale.standardised() for scale, value in self.coefficients.items()}
 
     def risk(self) -> Column:
         """The probability of label 1. It is never null."""
-        return logistic(F.expr(" + ".join([f"{self.intercept!r}D", *self.contributions().values()])))
+        log_odds = sum(self.contributions().values(), F.lit(self.intercept))
+        return 1 / (1 + F.exp(-log_odds))

@@ -1,6 +1,7 @@
 """Groups stays into clinical types by their first day."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -8,36 +9,38 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.analysis.features import is_first_day
-from wardclock.models.scaling import measure_scales, standardised_array
-from wardclock.operators.cohort import attach_stay_bounds
-from wardclock.plans.extraction import Extraction
+from wardclock.models.logistic import measure_scales
+from wardclock.plans.extraction import icu_cohort, sepsis_dataset
 from wardclock.session import run_together
-from wardclock.sources.tables import Location
-from wardclock.storage.workspace import checkpoint
+from wardclock.storage.workspace import new_folder
 
 # Circulation, breathing, temperature, kidney function, clotting and immune response.
 PHENOTYPE_FEATURES = ("hr", "o2sat", "temp", "sbp", "resp", "creatinine", "platelets", "wbc")
 
 
-def stay_phenotypes(spark: SparkSession, location: Location, types: int = 4) -> DataFrame:
+def stay_phenotypes(spark: SparkSession, folder: str, types: int = 4) -> DataFrame:
     """Cluster the dataset's stays by their first-day means, and say how far each is from its type's mean."""
-    extraction = Extraction.open(spark, location)
-    hours = attach_stay_bounds(extraction.dataset(PHENOTYPE_FEATURES), extraction.cohort)
-    first_day = is_first_day()
-    means = hours.groupBy("stay_id").agg(
-        *(F.avg(F.when(first_day, F.col(name))).alias(name) for name in PHENOTYPE_FEATURES)
+    cohort, path = icu_cohort(spark, folder), new_folder(spark, "first-day-means")
+    is_first_day = F.col("hour") < F.col("icu_intime") + timedelta(hours=24)
+    (
+        sepsis_dataset(spark, folder, cohort=cohort, features=PHENOTYPE_FEATURES, with_antibiotics=False)
+        .join(cohort.select("stay_id", "icu_intime"), "stay_id")
+        .groupBy("stay_id")
+        .agg(*(F.avg(F.when(is_first_day, F.col(name))).alias(name) for name in PHENOTYPE_FEATURES))
+        .write.parquet(path)
     )
-    return cluster_stays(means, PHENOTYPE_FEATURES, types)
+    return cluster_stays(spark.read.parquet(path), PHENOTYPE_FEATURES, types)
 
 
 def cluster_stays(stays: DataFrame, features: Sequence[str], types: int, starts: int = 3) -> DataFrame:
-    """K-means on standardised features, with a missing one as average; the tightest of several starts wins."""
-    stays = checkpoint(stays)
+    """K-means on standardised features, with a missing one as average; the tightest of several starts wins.
+
+    ``stays`` is read several times, so pass a stored table.
+    """
     if stays.isEmpty():
         return stays.select("stay_id", F.lit(0).alias("phenotype"), F.lit(0.0).alias("distance"))
-    points = stays.select("stay_id", standardised_array(measure_scales(stays, features)).alias("point"))
-    points = points.withColumn("features", array_to_vector("point"))
+    point = F.array([scale.standardised() for scale in measure_scales(stays, features)])
+    points = stays.select("stay_id", point.alias("point")).withColumn("features", array_to_vector("point"))
     learners = [KMeans(k=types, seed=seed, predictionCol="phenotype", maxIter=100, tol=0.005) for seed in range(starts)]
     models = run_together(stays.sparkSession, [partial(learner.fit, points) for learner in learners])
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

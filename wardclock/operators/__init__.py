@@ -1 +1 @@
-"""Reusable DataFrame operators. They know columns and rules, but no locations."""
+"""Operators that several jobs need: joins and runs over spans of time, and exact medians and ranks."""

@@ -1,7 +1,11 @@
-"""Exact ranks and quantiles of groups that are too large for one task, such as all values of a feature.
+"""Exact medians, ranks and quantiles that keep no list of values in memory.
 
-Rows are counted per distinct value, and the values of a group are cut into narrow bands. Each band is ranked
-in a task of its own; only the per-band totals of a group ever meet in one place.
+Rows are first counted per distinct value, which shrinks a dense device feed to the resolution of its instrument.
+
+* For the many small groups that readings form, such as one feature in one hour of a stay, the middle is then found in
+  the sorted counts of each group. That sort spills.
+* For groups that are too large for one task, such as all values of a feature, the values are cut into narrow bands.
+  Each band is ranked in a task of its own; only the per-band totals of a group ever meet in one place.
 """
 
 from collections.abc import Sequence
@@ -9,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardclock.storage.workspace import checkpoint
+from wardclock.storage.workspace import new_folder
+
+STAY_HOUR = ["stay_id", "hour"]
+CELL = [*STAY_HOUR, "feature"]
 
 # A band spans 1/4096 on the natural log scale, about 0.02 % of its values' magnitude.
 _BANDS_PER_LOG_UNIT = 4096
@@ -17,15 +24,83 @@ _BANDS_PER_LOG_UNIT = 4096
 _LOG_OFFSET = 746
 
 
+def count_values(readings: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One row per group and distinct ``value``, with its ``valid_readings`` and any ``more`` aggregates.
+
+    ``keys`` must include the stay and the hour, by which the result is partitioned.
+    """
+    counts = readings.groupBy(*keys, "value").agg(F.count("value").alias("valid_readings"), *more)
+    return counts.repartition(*STAY_HOUR)
+
+
+def median_part(keys: Sequence[str], weight: str = "valid_readings") -> Column:
+    """Over value counts: what a row adds to its group's median, which is the sum of this column.
+
+    That is its whole value if the middle lies among its readings, half if the middle is at their edge, else null.
+    """
+    ascending = Window.partitionBy(*keys).orderBy("value")
+    through = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    size = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    own, value = F.col(weight), F.col("value")
+    off_centre = F.abs(2 * through - own - size)
+    return F.when(off_centre < own, value).when((off_centre == own) & (own > 0), value / 2)
+
+
+def hourly_medians(readings: DataFrame, *split_by: str) -> DataFrame:
+    """Count, median and range of the readings per stay, hour, feature and any ``split_by`` columns.
+
+    A group whose readings are all masked keeps its row, with a null median.
+    """
+    keys = [*CELL, *split_by]
+    return (
+        count_values(readings, keys, F.count("*").alias("readings"))
+        .withColumn("part", median_part(keys))
+        .groupBy(keys)
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("valid_readings").alias("valid_readings"),
+            F.sum("part").alias("median_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+
+
+def hourly_panel(readings: DataFrame, features: Sequence[str], joined_on: Sequence[str] = ()) -> DataFrame:
+    """One row per stay and hour with any reading, and one column with the median of each of ``features``.
+
+    Readings of other features still make their hour exist, but their values are dropped early. ``joined_on`` names
+    columns of the stay by which a join may have partitioned the readings, so that counting needs no new shuffle.
+    """
+    if not features:
+        return readings.select(STAY_HOUR).distinct()
+    # A feature's position, which is 0 for an unwanted one, groups and sorts faster than its name.
+    keys = [*STAY_HOUR, "position"]
+    wanted = readings.withColumn("position", F.array_position(F.lit(list(features)), F.col("feature"))).select(
+        *keys, *joined_on, F.when(F.col("position") > 0, F.col("value")).alias("value")
+    )
+    return (
+        count_values(wanted, [*keys, *joined_on])
+        .withColumn("part", median_part(keys))
+        .groupBy(STAY_HOUR)
+        .pivot("position", list(range(1, len(features) + 1)))
+        .sum("part")
+        .toDF(*STAY_HOUR, *features)
+    )
+
+
 def running_totals(counts: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Add running and overall sums to a table with one row per ``by`` group and non-null ``value``.
 
     For each of ``amounts``, ``<amount>_through`` sums the group's rows up to and including this value, and
     ``<amount>_total`` all of them.
     """
+    spark = counts.sparkSession
+    path = new_folder(spark, "value-counts")
+    counts.write.parquet(path)
     magnitude = F.floor((F.log(F.abs("value")) + _LOG_OFFSET) * _BANDS_PER_LOG_UNIT)
     band = F.coalesce(F.signum("value").cast("bigint") * magnitude, F.lit(0))
-    banded = checkpoint(counts).withColumn("_band", F.struct(*by, band.alias("number")))
+    banded = spark.read.parquet(path).withColumn("_band", F.struct(*by, band.alias("number")))
 
     up_to_here = (Window.unboundedPreceding, Window.currentRow)
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -56,6 +131,14 @@ def describe(values: DataFrame, by: Sequence[str], *, weight: Column | None = No
     ``weight`` times, or once by default.
     """
     value, copies = F.col("value"), F.col("copies")
+
+    def quantile(share: float) -> Column:
+        position = (F.col("copies_total") - 1) * float(share)
+        lower = F.min(F.when(F.col("copies_through") > F.floor(position), value))
+        upper = F.min(F.when(F.col("copies_through") > F.ceil(position), value))
+        fraction = F.max(position % 1)
+        return F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)
+
     counts = (
         values.where(value.isNotNull())
         .groupBy(*by, "value")
@@ -73,15 +156,6 @@ def describe(values: DataFrame, by: Sequence[str], *, weight: Column | None = No
             F.sqrt(F.try_divide(squares, size - 1)).alias("sd_value"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            *(_quantile(share).alias(name) for name, share in quantiles.items()),
+            *(quantile(share).alias(name) for name, share in quantiles.items()),
         )
     )
-
-
-def _quantile(share: float) -> Column:
-    """Aggregate of ranked value counts: the value at position ``share * (n - 1)``, counted from 0."""
-    position = (F.col("copies_total") - 1) * float(share)
-    lower = F.min(F.when(F.col("copies_through") > F.floor(position), F.col("value")))
-    upper = F.min(F.when(F.col("copies_through") > F.ceil(position), F.col("value")))
-    fraction = F.max(position % 1)
-    return F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)

@@ -1,25 +1,26 @@
-"""Joins of large event tables with per-stay tables that hold up when one key owns much of the data.
+"""Joins of events with spans of time that hold up when one key owns much of the data, and other work on spans.
 
-Per-stay tables grow with the data, so they are broadcast only after their rows have been counted. Beyond
-that bound each join shuffles, in a way that spreads a hot key over many tasks.
+Tables of spans, such as the stays, grow with the data. So they are broadcast only after their rows have been counted.
+Beyond that bound the join shuffles, in a way that spreads a hot key over many tasks.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardclock.functions.clock import whole_hours_between
-from wardclock.operators.reshape import expand_to_hours
-from wardclock.session import SKEWED_JOINS, apply_defaults
+from wardclock.functions import floor_hour, hour_number
 
 # Session setting for the largest table of ids and times that is broadcast. The default is about 100 MB.
 BROADCAST_ROWS_SETTING = "spark.wardclock.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 _DAY_SLOTS = 1024
-_MAX_MEAN_HOURS = 2000
-_STREAM_SALTS = 16
+_LONG_SPAN = timedelta(days=366)
+
+# Hours are generated in chunks of this size, so that even an absurdly long interval needs no large array.
+_CHUNK_HOURS = 4096
 
 
 def fits_in_broadcast(table: DataFrame) -> bool:
@@ -30,13 +31,6 @@ def fits_in_broadcast(table: DataFrame) -> bool:
     return not switched_off and table.count() <= limit
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Inner or left join of ``facts``, whose keys may be hot or null, with a narrow table of unique keys."""
-    if fits_in_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(on), how)
-    return _join_splitting_hot_keys(facts, dimension, on, how)
-
-
 def join_within(
     events: DataFrame,
     spans: DataFrame,
@@ -45,57 +39,71 @@ def join_within(
     at: str = "charttime",
     start: str = "icu_intime",
     end: str = "icu_outtime",
-    one_span_per_key: bool = False,
 ) -> DataFrame:
     """Pair each event with every span of equal ``on`` keys that holds it, and add the event's clock ``hour``.
 
-    Both ends of a span count, and a null matches nothing. Unless a key is known to have only one span, time
-    becomes part of the join key, so that an event is compared only with the spans around it.
+    Both ends of a span count, and a null matches nothing. Time is part of the join key, so an event is compared only
+    with the spans around it.
 
     * Few spans are broadcast, and the events are not shuffled.
-    * Many spans are cut into clock hours and joined on ``(*on, hour)``. A key with a dense feed is spread over
-      all its hours, and the hourly aggregation that follows needs no further shuffle.
-    * Hours do not help a stream, whose batch may hold just one, and are too many for spans that end on a placeholder
-      date. Both are joined on the keys, with the hot ones split.
+    * Of many spans, each ordinary one is cut into clock hours and joined on ``(*on, hour)``. A key with a dense feed is
+      spread over all its hours, and the hourly aggregation that follows needs no further shuffle.
+    * A span of over a year, as one that ends on a placeholder date, is joined by recurring day slots instead.
     """
     spans = spans.where(F.col(start) <= F.col(end))
     events = events.withColumn("hour", F.window(at, "1 hour").start)
-    keyed_events, keyed_spans, keys = events, spans, list(on)
-    if not one_span_per_key:
-        keyed_events = events.withColumn("day_slot", F.expr(f"pmod({_day_number(at)}, {_DAY_SLOTS})"))
-        keyed_spans, keys = index_by_day(spans, start, end), [*on, "day_slot"]
-
-    if fits_in_broadcast(keyed_spans):
-        nearby = keyed_events.join(F.broadcast(keyed_spans), keys)
-    elif events.isStreaming or _mean_hours(spans, start, end) > _MAX_MEAN_HOURS:
-        nearby = _join_splitting_hot_keys(keyed_events, keyed_spans, keys, "inner")
-    else:
-        apply_defaults(events.sparkSession, SKEWED_JOINS)
-        # Spark's size estimate misses the expansion to hours; the hint keeps it from broadcasting them.
-        nearby = events.join(expand_to_hours(spans, start, end).hint("merge"), [*on, "hour"])
-    return nearby.where(f"{start} <= {at} AND {at} <= {end}").drop("day_slot")
+    slotted_events = events.withColumn("day_slot", F.pmod(F.unix_date(F.col(at).cast("date")), _DAY_SLOTS))
+    slotted_spans = index_by_day(spans, start, end)
+    holds = F.col(at).between(F.col(start), F.col(end))
+    if fits_in_broadcast(slotted_spans):
+        return slotted_events.join(F.broadcast(slotted_spans), [*on, "day_slot"]).where(holds).drop("day_slot")
+
+    # Spark's size estimate misses the expansion of the spans; the hints keep it from broadcasting them.
+    is_long = F.col(end) - F.col(start) > _LONG_SPAN
+    nearby = events.join(expand_to_hours(spans.where(~is_long), start, end).hint("merge"), [*on, "hour"])
+    long_spans = slotted_spans.where(is_long)
+    if not long_spans.isEmpty():
+        long_spans = long_spans.hint("broadcast" if fits_in_broadcast(long_spans) else "merge")
+        nearby = nearby.unionByName(slotted_events.join(long_spans, [*on, "day_slot"]).drop("day_slot"))
+    return nearby.where(holds)
 
 
 def index_by_day(spans: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each span for the ``day_slot`` of each of its days. Slots recur, so no span has very many."""
-    first = _day_number(start)
-    days = F.expr(f"explode(sequence({first}, least({_day_number(end)}, {first} + {_DAY_SLOTS - 1})))")
-    return spans.withColumn("day_slot", days).withColumn("day_slot", F.pmod("day_slot", F.lit(_DAY_SLOTS)))
-
+    first, last = F.unix_date(F.col(start).cast("date")), F.unix_date(F.col(end).cast("date"))
+    days = F.explode(F.sequence(first, F.least(last, first + (_DAY_SLOTS - 1))))
+    return spans.withColumn("day_slot", days).withColumn("day_slot", F.pmod("day_slot", _DAY_SLOTS))
 
-def _join_splitting_hot_keys(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Adaptive execution splits a batch's oversized partitions. Stateful streams run without it, and are salted."""
-    if not facts.isStreaming:
-        apply_defaults(facts.sparkSession, SKEWED_JOINS)
-        return facts.join(dimension, list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(_STREAM_SALTS)))
-    copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
+def expand_to_hours(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Repeat each row for every clock ``hour`` from that of ``start`` to that of ``end``, inclusive.
 
-def _mean_hours(spans: DataFrame, start: str, end: str) -> float:
-    return spans.agg(F.avg(whole_hours_between(start, end))).first()[0] or 0.0
-
+    A row vanishes if an end is null or ``end`` lies in an earlier hour than ``start``.
+    """
+    chunk, last = F.col("_chunk"), F.col("_last")
+    return (
+        intervals.withColumns({"_first": floor_hour(start), "_last": hour_number(end) - hour_number(start)})
+        .withColumn("_chunk", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_CHUNK_HOURS)))))
+        .withColumn("_step", F.explode(F.sequence(chunk, F.least(chunk + (_CHUNK_HOURS - 1), last))))
+        .withColumn("hour", F.col("_first") + F.col("_step") * timedelta(hours=1))
+        .drop("_first", "_last", "_chunk", "_step")
+    )
+
+
+def merge_runs(
+    intervals: DataFrame, by: Sequence[str], start: str, end: str, *measures: Column, max_gap_hours: float
+) -> DataFrame:
+    """One row per unbroken run, with its ``by`` keys, earliest ``start``, latest ``end`` and aggregate ``measures``.
 
-def _day_number(time: str) -> str:
-    return f"unix_date(date({time}))"
+    An interval continues a run if it starts at most ``max_gap_hours`` after the latest end so far. Each
+    ``by`` group is sorted in one task, so reduce raw events to about one interval per hour first.
+    """
+    in_order = Window.partitionBy(*by).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        intervals.withColumn("_opens_run", F.col(start) > reached + timedelta(hours=max_gap_hours))
+        .withColumn("_run", F.count_if("_opens_run").over(in_order))
+        .groupBy(*by, "_run")
+        .agg(F.min(start).alias(start), F.max(end).alias(end), *measures)
+        .drop("_run")
+    )

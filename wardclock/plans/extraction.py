@@ -1,158 +1,509 @@
-"""Wires the stages to one set of sources, settings and feature rules."""
+"""The extraction: from seven tables of intensive-care records to one labelled row per stay and clock hour.
 
-from __future__ import annotations
+The jobs come first. Each takes a session and the folder of the source tables, and reads what it needs from there.
+The transformations that they are made of follow, in the order of the data: the cohort, drug exposure, readings,
+onsets and the assembly. Those take and return DataFrames, so they also serve catalog tables and streams.
+"""
 
-from collections.abc import Collection
-from functools import cached_property, partial
+import math
+from collections.abc import Collection, Sequence
+from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from wardclock.catalogue import CHART, LAB, STANDARD_CATALOGUE, FeatureCatalogue, panel_features
-from wardclock.operators.measurements import is_in_period_of
-from wardclock.plans import stages
-from wardclock.session import run_together
-from wardclock.settings import DEFAULT_SETTINGS, Settings
-from wardclock.sources.tables import Location, Sources
-from wardclock.storage.workspace import set_aside
+from wardclock.catalogue import CHART, FEATURES, LAB, FeatureCatalogue, load_catalogue
+from wardclock.functions import floor_hour, hours_between, name_list
+from wardclock.operators.distributions import CELL, STAY_HOUR, hourly_medians, hourly_panel
+from wardclock.operators.joins import expand_to_hours, join_within
+from wardclock.settings import BROAD_STUDY, DEFAULT_SETTINGS, Settings
+from wardclock.storage.workspace import new_folder
 
+ADMISSION = ["subject_id", "hadm_id"]
+STAY_BOUNDS = ["stay_id", "icu_intime", "icu_outtime"]
 
-class Extraction:
-    """Hands out every table of the extraction as a DataFrame.
+# The bounds of a raw stay, and their names in the cohort.
+COHORT_NAMES = {"intime": "icu_intime", "outtime": "icu_outtime"}
 
-    The cohort feeds all other tables, so it is computed once, on first use. No event is read before an action.
+# The dataset: what is fixed for a stay, the hour, its features, its treatment and its label.
+STAY_COLUMNS = {
+    "subject_id": "bigint",
+    "hadm_id": "bigint",
+    "stay_id": "bigint",
+    "gender": "string",
+    "age": "int",
+    "unit1": "int",
+    "unit2": "int",
+    "hospadmtime": "double",
+    "iculos": "double",
+}
+EXPOSURE_COLUMNS = {"antibiotic_flag": "int", "antibiotic_count": "bigint", "antibiotics_used": "string"}
+
+
+def dataset_schema(features: Sequence[str] = FEATURES) -> str:
+    """The columns of a dataset with these features, in the notation that Spark's readers accept."""
+    measured = {"hour": "timestamp_ntz", **dict.fromkeys(features, "double")}
+    columns = {**STAY_COLUMNS, **measured, **EXPOSURE_COLUMNS, "sepsislabel": "int"}
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def sepsis_dataset(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    catalogue: FeatureCatalogue | None = None,
+    *,
+    cohort: DataFrame | None = None,
+    features: Collection[str] | None = None,
+    with_antibiotics: bool = True,
+) -> DataFrame:
+    """The 48-column dataset: one labelled row per stay and hour, with vitals, labs and antibiotics.
+
+    Pass a ``cohort`` that you hold already, or some of its rows, to get just those stays. Naming ``features`` or
+    turning off ``with_antibiotics`` leaves out the other columns and saves computing them; the rows and all remaining
+    values are the same.
+    """
+    catalogue = catalogue or load_catalogue(spark, folder)
+    vital_names, lab_names = catalogue.features(CHART), catalogue.features(LAB)
+    wanted = {*vital_names, *lab_names} if features is None else set(features)
+    if unknown := wanted.difference(vital_names, lab_names):
+        raise ValueError(f"unknown features: {sorted(unknown)}")
+    needed = wanted | {"sbp", "dbp"} if "map" in wanted else wanted
+
+    if cohort is None:
+        cohort = icu_cohort(spark, folder, settings)
+    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
+    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), cohort, catalogue)
+    vitals = hourly_panel(readings, [name for name in vital_names if name in needed])
+    labs = hourly_panel(results, [name for name in lab_names if name in needed], joined_on=ADMISSION)
+    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort, settings)
+    exposure = None
+    if with_antibiotics:
+        exposure = hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort, settings)
+    return assemble_dataset(cohort, vitals, labs, exposure, onsets, settings).drop(*(needed - wanted))
+
+
+def sepsis_dataset_custom(spark: SparkSession, folder: str, settings: Settings = BROAD_STUDY) -> DataFrame:
+    """The dataset under other thresholds, with mean and diastolic pressure in their right columns."""
+    return sepsis_dataset(spark, folder, settings, load_catalogue(spark, folder).exchanging("map", "dbp"))
+
+
+def sepsis_dataset_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The 48-column dataset without its glimpses of the future, to train models that must work at the bedside.
+
+    The standard dataset files a value under the hour in which it was measured, even if it was reported days later.
+    Here a vital sign, which is stale by the next hour, counts only if it was stored before its own hour ended. A
+    laboratory result belongs to the stay in which it was drawn, and to the hour in which it was reported. An event
+    without a ``storetime`` was never seen.
+
+    Every hour with a vital sign or a result has a row, whatever later hours bring, and ``iculos`` is the time in the
+    ICU so far. Only the choice of stays and the label still use hindsight.
+    """
+    cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
+    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
+    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
+    exposure = hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort)
+    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+
+    readings = chart_readings(chartevents.where(floor_hour("storetime") <= F.col("charttime")), cohort, catalogue)
+    results = lab_readings(labevents.where(F.col("storetime").isNotNull()), cohort, catalogue)
+    reported = results.withColumn("hour", F.greatest("hour", floor_hour("storetime")))
+    vitals, labs = hourly_panel(readings, catalogue.features(CHART)), hourly_panel(reported, catalogue.features(LAB))
+
+    is_measured = is_within_stay() & (F.col("has_vitals") | F.col("has_labs"))
+    dataset = assemble_dataset(cohort, vitals, labs, exposure, onsets, chosen=is_measured)
+    return (
+        dataset.join(cohort.select("stay_id", "icu_intime"), "stay_id")
+        .withColumn("iculos", hours_between("icu_intime", "hour"))
+        .select(dataset.columns)
+    )
+
+
+def icu_cohort(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Select adult ICU stays of at least eight hours, with their static features.
+
+    Every other table is joined with the cohort. So it is stored, which computes it once and tells Spark its size.
+    """
+    icustays = spark.read.parquet(f"{folder}/icustays.parquet")
+    patients = spark.read.parquet(f"{folder}/patients.parquet")
+    admissions = spark.read.parquet(f"{folder}/admissions.parquet")
+    cohort, path = select_cohort(icustays, patients, admissions, settings), new_folder(spark, "cohort")
+    cohort.write.parquet(path)
+    return spark.read.schema(cohort.schema).parquet(path)
+
+
+def antibiotic_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn drug orders into hourly antibiotic exposure of the cohort."""
+    return hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), icu_cohort(spark, folder))
+
+
+def sepsis_onsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the accepted sepsis onset of each cohort stay."""
+    return accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), icu_cohort(spark, folder))
+
+
+def vitals_hourly(spark: SparkSession, folder: str, panel: str | None = None) -> DataFrame:
+    """Hourly medians of all nine vital signs of the cohort, or of those of one ``panel``, from one scan."""
+    catalogue = load_catalogue(spark, folder)
+    features = catalogue.panel_features(panel) if panel else catalogue.features(CHART)
+    rules = catalogue.for_panel(panel) if panel else catalogue
+    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
+    return hourly_panel(chart_readings(chartevents, icu_cohort(spark, folder), rules), features)
+
+
+def vitals_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly heart rate, oxygen saturation and temperature in Celsius."""
+    return vitals_hourly(spark, folder, "basic")
+
+
+def vitals_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly blood pressures, with line and cuff readings pooled."""
+    return vitals_hourly(spark, folder, "pressure")
+
+
+def vitals_respiratory(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly breathing rate, exhaled carbon dioxide and supplied oxygen."""
+    return vitals_hourly(spark, folder, "respiratory")
+
+
+def labs_hourly(spark: SparkSession, folder: str, panel: str | None = None) -> DataFrame:
+    """Hourly medians of all 25 laboratory features, or of those of one ``panel``, for every stay, eligible or not."""
+    catalogue = load_catalogue(spark, folder)
+    features = catalogue.panel_features(panel) if panel else catalogue.features(LAB)
+    rules = catalogue.for_panel(panel) if panel else catalogue
+    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
+    stays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
+    return hourly_panel(lab_readings(labevents, stays, rules), features, joined_on=ADMISSION)
+
+
+def labs_blood_gas(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly blood gas results of every ICU stay."""
+    return labs_hourly(spark, folder, "blood_gas")
+
+
+def labs_liver_kidney(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly liver and kidney results of every ICU stay."""
+    return labs_hourly(spark, folder, "liver_kidney")
+
+
+def labs_metabolic(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly metabolic results of every ICU stay."""
+    return labs_hourly(spark, folder, "metabolic")
+
+
+def labs_electrolyte_cardiac(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly electrolytes and cardiac markers of every ICU stay."""
+    return labs_hourly(spark, folder, "electrolyte_cardiac")
+
+
+def labs_hematology(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly blood counts and clotting results of every ICU stay."""
+    return labs_hourly(spark, folder, "hematology")
+
+
+def clean_chart_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort's bedside readings at their own times, each with its raw and its cleaned value."""
+    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
+    return chart_readings(chartevents, icu_cohort(spark, folder), load_catalogue(spark, folder)).select(
+        "stay_id", "charttime", "hour", "itemid", "feature", "valuenum", F.col("value").alias("clean_value")
+    )
+
+
+def assign_labs_to_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair every laboratory result, of any item, with each ICU stay during which it was drawn."""
+    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
+    stays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
+    return join_within(labevents, stays.select(*STAY_BOUNDS, *ADMISSION), ADMISSION).select(
+        "labevent_id",
+        "stay_id",
+        "itemid",
+        "charttime",
+        "valuenum",
+        hours_between("icu_intime", "charttime").alias("hours_since_intime"),
+        F.count("*").over(Window.partitionBy("labevent_id")).alias("stay_matches"),
+    )
+
+
+def hourly_medians_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hourly median as a row of its own, with the number and range of the readings behind it."""
+    cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
+    stays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
+    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
+    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), stays, catalogue)
+    return hourly_medians(readings).union(hourly_medians(results))
+
+
+def approx_hourly_medians(spark: SparkSession, folder: str, rank_error: float = 0.002) -> DataFrame:
+    """Estimate the hourly vital medians in bounded memory, however dense a device feed is.
+
+    For feeds whose values hardly repeat: each task shrinks its share of an hour to a small mergeable sketch. The
+    estimate is a reading within ``rank_error`` of the middle rank.
     """
+    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
+    estimate = F.percentile_approx("value", 0.5, math.ceil(1 / rank_error))
+    return (
+        chart_readings(chartevents, icu_cohort(spark, folder), load_catalogue(spark, folder))
+        .where(F.col("value").isNotNull())
+        .groupBy(CELL)
+        .agg(F.count("*").alias("value_count"), estimate.alias("median_estimate"))
+    )
 
-    def __init__(
-        self, sources: Sources, settings: Settings = DEFAULT_SETTINGS, catalogue: FeatureCatalogue | None = None
-    ) -> None:
-        self.spark = sources.spark
-        self.sources = sources
-        self.settings = settings
-        self._given_catalogue = catalogue
-
-    @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        location: Location,
-        settings: Settings = DEFAULT_SETTINGS,
-        catalogue: FeatureCatalogue | None = None,
-    ) -> Extraction:
-        """An extraction from the tables at ``location``."""
-        return cls(Sources(spark, location), settings, catalogue)
-
-    def restricted_to(self, stays: DataFrame, **tables: DataFrame) -> Extraction:
-        """The same extraction for some rows of its cohort, optionally with source tables exchanged.
-
-        Events outside the period that these stays span are dropped at the scan.
-        """
-        sources = self.sources.replacing(**tables)
-        in_period = is_in_period_of(stays)
-        events = {name: sources.table(name).where(in_period) for name in (CHART, LAB)}
-        part = Extraction(sources.replacing(**events), self.settings, self.catalogue)
-        part.cohort = stays
-        return part
-
-    def septic_stays(self) -> Extraction:
-        """The same extraction for only the stays with an accepted onset."""
-        return self.restricted_to(set_aside(self.cohort.join(self.onsets(), "stay_id", "semi"), "septic-stays"))
-
-    def for_features(self, *features: str) -> Extraction:
-        """An extraction that reads only the items of the named features."""
-        return Extraction(self.sources, self.settings, self.catalogue.for_features(*features))
-
-    def with_pressures_exchanged(self) -> Extraction:
-        """An extraction in which the items of ``map`` and ``dbp`` change places, which corrects the standard rules."""
-        return Extraction(self.sources, self.settings, self.catalogue.exchanging("map", "dbp"))
-
-    @cached_property
-    def catalogue(self) -> FeatureCatalogue:
-        """The rules that were passed in, else those of the ``feature_rules`` table, else the standard ones."""
-        if self._given_catalogue is not None:
-            return self._given_catalogue
-        if self.sources.has("feature_rules"):
-            return FeatureCatalogue.from_frame(self.sources.table("feature_rules"))
-        return STANDARD_CATALOGUE
-
-    @cached_property
-    def cohort(self) -> DataFrame:
-        """The eligible stays, stored in the shared folder."""
-        return set_aside(self.select_cohort(), "cohort")
-
-    def select_cohort(self) -> DataFrame:
-        """The eligible stays as a lazy plan."""
-        table = self.sources.table
-        return stages.icu_cohort(table("icustays"), table("patients"), table("admissions"), self.settings)
-
-    def antibiotic_spans(self) -> DataFrame:
-        """The cohort's drug orders, each with the range of clock hours that it covers."""
-        return stages.antibiotic_spans(self.sources.table("antibiotic"), self.cohort, self.settings)
-
-    def exposure(self) -> DataFrame:
-        """Hourly antibiotic exposure of the cohort."""
-        return stages.antibiotic_hours(self.sources.table("antibiotic"), self.cohort, self.settings)
-
-    def onsets(self) -> DataFrame:
-        """The accepted sepsis onsets of the cohort."""
-        return stages.sepsis_onsets(self.sources.table("sepsis3"), self.cohort, self.settings)
-
-    def chart_readings(self) -> DataFrame:
-        """The readings behind the vitals panel."""
-        return stages.chart_readings(self.sources.table(CHART), self.cohort, self.catalogue)
-
-    def readings(self, *optional: str, stays: DataFrame | None = None) -> list[DataFrame]:
-        """The bedside and the laboratory readings behind the panels, or inside ``stays``, with ``optional`` columns.
-
-        Aggregate each by hour before stacking them, so that the partitioning of its join is used again.
-        """
-        table = self.sources.table
-        chart_stays, lab_stays = (self.cohort, table("icustays")) if stays is None else (stays, stays)
-        return [
-            stages.chart_readings(table(CHART, *optional), chart_stays, self.catalogue),
-            stages.lab_readings(table(LAB, *optional), lab_stays, self.catalogue),
-        ]
-
-    def vitals(self, panel: str | None = None) -> DataFrame:
-        """Hourly medians of the cohort's vital signs: all of them, or one panel's."""
-        return stages.vitals_hourly(self.sources.table(CHART), self.cohort, *self._panel(panel))
-
-    def labs(self, panel: str | None = None) -> DataFrame:
-        """Hourly medians of the laboratory features, all or one panel's, for every stay, eligible or not."""
-        table = self.sources.table
-        return stages.labs_hourly(table(LAB), table("icustays"), *self._panel(panel))
-
-    def dataset(self, features: Collection[str] | None = None) -> DataFrame:
-        """The labelled hourly table.
-
-        Naming ``features`` leaves out the other feature columns and saves computing their medians. The rows
-        and all remaining values are the same.
-        """
-        self.sources.validate()
-        vitals, labs = self.catalogue.features(CHART), self.catalogue.features(LAB)
-        wanted = {*vitals, *labs} if features is None else set(features)
-        if unknown := wanted.difference(vitals, labs):
-            raise ValueError(f"unknown features: {sorted(unknown)}")
-        needed = wanted | {"sbp", "dbp"} if "map" in wanted else wanted
-        table, cohort, catalogue = self.sources.table, self.cohort, self.catalogue
-        # Planning a stage counts the stays that it may broadcast, so the four are planned together.
-        planners = [
-            partial(stages.vitals_hourly, table(CHART), cohort, catalogue, [name for name in vitals if name in needed]),
-            partial(stages.labs_hourly, table(LAB), cohort, catalogue, [name for name in labs if name in needed]),
-            self.exposure,
-            self.onsets,
-        ]
-        dataset = stages.sepsis_dataset(cohort, *run_together(self.spark, planners), self.settings)
-        return dataset.drop(*(needed - wanted))
-
-    def labelled_hours(self) -> DataFrame:
-        """The dataset without any feature column, which is all that the checks and reports read."""
-        return self.dataset(features=())
-
-    def _panel(self, panel: str | None) -> tuple[FeatureCatalogue, tuple[str, ...] | None]:
-        if panel is None:
-            return self.catalogue, None
-        part = self.catalogue.for_panel(panel)
-        features = tuple(dict.fromkeys([*panel_features(panel), *(rule.feature for rule in part.rules)]))
-        if not features:
-            raise ValueError(f"unknown panel: {panel}")
-        return part, features
+
+def align_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """Vitals, labs and antibiotics on all their hours, including those that the dataset leaves out."""
+    cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
+    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
+    exposure = hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort)
+    aligned = align_hours(
+        vitals=hourly_panel(readings, catalogue.features(CHART)),
+        labs=labs_hourly(spark, folder),
+        antibiotics=exposure.drop("antibiotic_flag"),
+    )
+    return aligned.select("*", "vitals.*", "labs.*", "antibiotics.*").drop("vitals", "labs", "antibiotics")
+
+
+def select_cohort(
+    icustays: DataFrame, patients: DataFrame, admissions: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """One row per stay whose length and age are known and within the settings, with its bounds and static features.
+
+    ``unit1`` and ``unit2`` mark a medical and a surgical unit. ``iculos`` is the length of the whole stay, so a model
+    that uses it sees the future.
+    """
+    return (
+        icustays.select("stay_id", *ADMISSION, "first_careunit", "intime", "outtime")
+        .join(patients.select("subject_id", "gender", "anchor_age", "anchor_year"), "subject_id")
+        .join(admissions.select("hadm_id", "admittime"), "hadm_id")
+        .select(
+            "stay_id",
+            *ADMISSION,
+            F.col("intime").alias("icu_intime"),
+            F.col("outtime").alias("icu_outtime"),
+            F.when(F.col("first_careunit").contains("MICU"), 1).otherwise(0).alias("unit1"),
+            F.when(F.col("first_careunit").contains("SICU"), 1).otherwise(0).alias("unit2"),
+            hours_between("intime", "outtime").alias("iculos"),
+            "gender",
+            age_at_admission().alias("age"),
+            hours_between("admittime", "intime").alias("hospadmtime"),
+        )
+        .where((F.col("iculos") >= settings.min_stay_hours) & F.col("age").between(settings.min_age, settings.max_age))
+    )
+
+
+def age_at_admission() -> Column:
+    """The patient's anchor age, moved on to the year of the hospital admission."""
+    return (F.col("anchor_age").cast("bigint") + F.year("admittime") - F.col("anchor_year")).try_cast("int")
+
+
+def clip_orders(orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every order with its ``outcome``, which is 'kept' or the first reason why it does not count.
+
+    An order that is still open runs until the patient leaves the ICU. Its part inside the stay is given exactly, from
+    ``clipped_start`` to ``clipped_stop``, and in clock hours, from ``first_hour`` to ``last_hour``. It may be inverted.
+    """
+    start, stop, intime = F.col("starttime"), F.coalesce("stoptime", "icu_outtime"), F.col("icu_intime")
+    outcome = (
+        F.when(intime.isNull(), "no_cohort_stay")
+        .when(start.isNull(), "no_start")
+        .when((start >= F.col("icu_outtime")) | (stop <= intime), "no_overlap")
+        .when(start < intime - timedelta(hours=settings.order_lookback_hours), "started_too_early")
+        .otherwise("kept")
+    )
+    inside = {"clipped_start": F.greatest(start, intime), "clipped_stop": F.least(stop, "icu_outtime")}
+    return (
+        orders.select("stay_id", "antibiotic", "starttime", "stoptime")
+        .join(cohort.select(STAY_BOUNDS), "stay_id", "left")
+        .withColumns({"outcome": outcome, **inside})
+        .withColumns({"first_hour": floor_hour("clipped_start"), "last_hour": floor_hour("clipped_stop")})
+    )
+
+
+def kept_orders(orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The orders of ``clip_orders`` that count. Ward orders go first, or their null id would be a hot key."""
+    in_icu = orders.where(F.col("stay_id").isNotNull())
+    return clip_orders(in_icu, cohort, settings).where(F.col("outcome") == "kept")
+
+
+def hourly_regimens(orders: DataFrame) -> DataFrame:
+    """One row per stay and hour from a kept order's ``first_hour`` to its ``last_hour``, with the drugs in ``regimen``.
+
+    An unnamed order covers its hours but adds no name. Orders are shuffled once, as pieces of a day, and become
+    hours only afterwards. Equal pieces collapse, so however many orders a stay has, a day holds few per drug.
+    """
+    midnight = F.col("day").cast("timestamp_ntz")
+    since, until = F.greatest("first_hour", midnight), F.least("last_hour", midnight + timedelta(hours=23))
+    days = (
+        orders.where(F.col("first_hour") <= F.col("last_hour"))
+        .withColumn("day", F.explode(F.sequence(F.col("first_hour").cast("date"), F.col("last_hour").cast("date"))))
+        .groupBy("stay_id", "day")
+        .agg(
+            F.collect_set(F.struct("antibiotic", since.alias("since"), until.alias("until"))).alias("pieces"),
+            F.min(since).alias("since"),
+            F.max(until).alias("until"),
+        )
+    )
+    running = F.filter("pieces", lambda piece: F.col("hour").between(piece["since"], piece["until"]))
+    return (
+        days.withColumn("hour", F.explode(F.sequence("since", "until", F.lit(timedelta(hours=1)))))
+        .select(*STAY_HOUR, running["antibiotic"].alias("names"))
+        .where(F.size("names") > 0)
+        .select(*STAY_HOUR, F.array_distinct(F.array_compact("names")).alias("regimen"))
+    )
+
+
+def hourly_exposure(orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row per cohort stay and hour under an order, with the number and the sorted names of the drugs."""
+    return hourly_regimens(kept_orders(orders, cohort, settings)).select(
+        *STAY_HOUR,
+        F.size("regimen").cast("bigint").alias("antibiotic_count"),
+        name_list("regimen").alias("antibiotics_used"),
+        F.lit(1).alias("antibiotic_flag"),
+    )
+
+
+def clean_measurements(events: DataFrame, catalogue: FeatureCatalogue) -> DataFrame:
+    """The events that have a rule and a number, with their ``feature`` and their ``value`` in the feature's unit.
+
+    A number outside its rule's bounds, or NaN, gives a null ``value``. The row stays, as the hour was still charted.
+    """
+    rules = catalogue.to_frame(events.sparkSession).drop("linksto", "panel")
+    number = F.col("valuenum")
+    converted = F.when(F.col("fahrenheit"), (number - 32) * 5 / 9).otherwise(number)
+    return (
+        # The join alone would do, but only this filter is pushed down to the scan.
+        events.where(F.col("itemid").isin(catalogue.itemids) & number.isNotNull())
+        .join(F.broadcast(rules), "itemid")
+        .withColumn("value", F.when(number.between(F.col("valid_low"), F.col("valid_high")), converted))
+        .drop("valid_low", "valid_high", "fahrenheit")
+    )
+
+
+def chart_readings(chartevents: DataFrame, stays: DataFrame, catalogue: FeatureCatalogue) -> DataFrame:
+    """The cleaned bedside events that were charted during the stay that they name, with their ``hour``."""
+    cleaned = clean_measurements(chartevents, catalogue.for_table(CHART))
+    return join_within(cleaned, stays.select(STAY_BOUNDS), ["stay_id"])
+
+
+def lab_readings(labevents: DataFrame, stays: DataFrame, catalogue: FeatureCatalogue) -> DataFrame:
+    """The cleaned laboratory results, once for each stay of their patient and admission that holds their time."""
+    cleaned = clean_measurements(labevents, catalogue.for_table(LAB))
+    return join_within(cleaned, stays.select(*STAY_BOUNDS, *ADMISSION), ADMISSION)
+
+
+def onset_times(sepsis3: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each suspected infection's ``sepsis_time``, the earlier of suspicion and organ failure, and how the two lie."""
+    difference = hours_between("suspected_infection_time", "sofa_time")
+    close_enough = difference.between(-settings.sofa_before_hours, settings.sofa_after_hours)
+    return sepsis3.select(
+        "stay_id",
+        F.least("suspected_infection_time", "sofa_time").alias("sepsis_time"),
+        "sepsis3",
+        F.col("suspected_infection_time").alias("suspicion_time"),
+        "sofa_time",
+        F.coalesce(close_enough, F.lit(False)).alias("time_window_valid"),
+        difference.alias("time_diff_hours"),
+    )
+
+
+def accept_onsets(sepsis3: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The confirmed onsets of cohort stays that lie within the window and after the warm-up, even after discharge.
+
+    A stay whose onset is rejected counts as free of sepsis.
+    """
+    return (
+        onset_times(sepsis3, settings)
+        .where(F.col("sepsis3") & F.col("time_window_valid"))
+        .join(cohort.select("stay_id", "icu_intime"), "stay_id")
+        .where(F.col("sepsis_time") >= F.col("icu_intime") + timedelta(hours=settings.warmup_hours))
+        .drop("icu_intime")
+    )
+
+
+def assemble_dataset(
+    cohort: DataFrame,
+    vitals: DataFrame,
+    labs: DataFrame,
+    exposure: DataFrame | None,
+    onsets: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    chosen: Column | None = None,
+) -> DataFrame:
+    """Assemble the labelled hourly table, with whatever features the two panels have.
+
+    ``chosen`` says which hours get a row, by default ``is_chosen_hour``. Without ``exposure`` its columns are left out.
+    A stay has at most one row per hour here, however dense its raw feed was, so this may partition by stay.
+    """
+    measured = [name for name in (*vitals.columns, *labs.columns) if name not in STAY_HOUR]
+    columns = {
+        name: F.col("vitals" if name in vitals.columns else "labs")[name]
+        for name in (*FEATURES, *measured)
+        if name in measured
+    }
+    if {"sbp", "dbp", "map"}.issubset(columns):
+        # The textbook estimate of mean pressure, as diastole lasts about twice as long as systole.
+        columns["map"] = F.coalesce(columns["map"], (columns["sbp"] + 2 * columns["dbp"]) / 3)
+
+    panels = {"labs": labs, "vitals": vitals}
+    if exposure is not None:
+        panels["exposure"] = exposure
+        columns["antibiotic_flag"] = F.coalesce("exposure.antibiotic_flag", F.lit(0))
+        columns["antibiotic_count"] = F.coalesce("exposure.antibiotic_count", F.lit(0))
+        columns["antibiotics_used"] = F.col("exposure.antibiotics_used")
+    columns["sepsislabel"] = F.when(is_positive_hour(settings.lead_hours, settings.warmup_hours), 1).otherwise(0)
+
+    stays = cohort.join(onsets.select("stay_id", "sepsis_time"), "stay_id", "left")
+    return (
+        align_hours(**panels)
+        .join(stays, "stay_id")
+        .withColumn("chosen", is_chosen_hour() if chosen is None else chosen)
+        .where(F.col("chosen"))
+        .select(*STAY_COLUMNS, "hour", *(column.alias(name) for name, column in columns.items()))
+    )
+
+
+def align_hours(**panels: DataFrame) -> DataFrame:
+    """Put panels side by side, on every stay and hour that any of them has.
+
+    Each panel becomes a struct column of its name. ``has_<name>`` says whether it has the row, even if all
+    its values are null. Any number of panels costs one shuffle, where full outer joins cost one for each,
+    and the result is partitioned by stay and sorted by hour for whatever follows.
+    """
+    packed = [
+        panel.select(*STAY_HOUR, F.struct([column for column in panel.columns if column not in STAY_HOUR]).alias(name))
+        for name, panel in panels.items()
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+        .repartition("stay_id")
+        .groupBy(STAY_HOUR)
+        .agg(
+            *((F.count(name) > 0).alias(f"has_{name}") for name in panels),
+            *(F.first(name, ignorenulls=True).alias(name) for name in panels),
+        )
+    )
+
+
+def is_within_stay() -> Column:
+    """Whether ``hour`` starts during the stay. A partial first hour does not; a partial last hour does."""
+    return F.col("hour").between(F.col("icu_intime"), F.col("icu_outtime"))
+
+
+def is_chosen_hour() -> Column:
+    """Whether an aligned hour belongs in the dataset.
+
+    A stay's hours are those within it that have vitals. Only a stay without any falls back on the hours
+    within it that have laboratory results. Drug exposure alone never makes an hour.
+    """
+    within, has_vitals = is_within_stay(), F.col("has_vitals")
+    stay_has_vitals = F.bool_or(within & has_vitals).over(Window.partitionBy("stay_id"))
+    return within & F.when(stay_has_vitals, has_vitals).otherwise(F.col("has_labs"))
+
+
+def is_positive_hour(lead_hours: float, warmup_hours: float) -> Column:
+    """Whether ``hour`` starts after the warm-up and no earlier than ``lead_hours`` before the onset.
+
+    Once that is so, it stays so until discharge.
+    """
+    near_onset = F.col("hour") >= F.col("sepsis_time") - timedelta(hours=lead_hours)
+    return near_onset & (F.col("hour") >= F.col("icu_intime") + timedelta(hours=warmup_hours))

@@ -1,45 +1,174 @@
-"""Three summary reports on a labelled hourly dataset."""
+"""Five quality checks and three summary reports on the labelled hourly dataset. Checks inform; none raises an error.
 
-from pyspark.sql import DataFrame
+Each job builds just the columns of the dataset that it looks at, so none computes a median. The functions after the
+jobs take any table of the dataset's shape, such as a published one. Those that count stays sum up per stay first,
+which gives all distinct counts in one pass, without the copy of the input per distinct count that Spark would make.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardclock.operators.summaries import flag_rates, top_k, value_frequencies
+from wardclock.functions import percent
+from wardclock.plans.extraction import STAY_BOUNDS, icu_cohort, is_within_stay, sepsis_dataset
+from wardclock.settings import DEFAULT_SETTINGS, Settings
+from wardclock.storage.workspace import new_folder
+
+
+def check_label_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Check how many hours and stays are labelled septic, and when."""
+    return label_times(sepsis_dataset(spark, folder, features=(), with_antibiotics=False))
+
+
+def check_early_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that no hour of a stay's warm-up is labelled septic."""
+    cohort = icu_cohort(spark, folder)
+    return early_labels(sepsis_dataset(spark, folder, cohort=cohort, features=(), with_antibiotics=False), cohort)
+
+
+def check_antibiotics(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the overall antibiotic exposure."""
+    return antibiotic_use(sepsis_dataset(spark, folder, features=()))
+
+
+def check_antibiotics_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare antibiotic exposure between septic and other hours."""
+    return antibiotic_use_by_label(sepsis_dataset(spark, folder, features=()))
+
+
+def check_time_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that every hour of the dataset lies inside its stay."""
+    cohort = icu_cohort(spark, folder)
+    return hours_in_stay(sepsis_dataset(spark, folder, cohort=cohort, features=(), with_antibiotics=False), cohort)
+
+
+def report_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the dataset's size, label rate and antibiotic rate."""
+    return summary(sepsis_dataset(spark, folder, features=()))
+
+
+def report_antibiotic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Report how many antibiotics share an hour, and how often."""
+    return antibiotic_counts(sepsis_dataset(spark, folder, features=()))
+
+
+def report_top_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the ten most frequent hourly combinations of antibiotics."""
+    return top_combinations(sepsis_dataset(spark, folder, features=()))
+
+
+def label_times(dataset: DataFrame) -> DataFrame:
+    """How many hours and stays are labelled septic, and over what span of time."""
+    return dataset.where(F.col("sepsislabel") == 1).agg(
+        F.lit("Sepsis Label Time Logic Validation").alias("check_type"),
+        F.count("*").alias("total_sepsis_hours"),
+        F.count_distinct("stay_id").alias("sepsis_stays"),
+        F.min("hour").alias("earliest_positive_label"),
+        F.max("hour").alias("latest_positive_label"),
+    )
+
+
+def early_labels(dataset: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How many positive labels fall into a stay's warm-up. A correct dataset has none."""
+    in_warmup = F.col("hour") < F.col("icu_intime") + timedelta(hours=settings.warmup_hours)
+    return dataset.join(cohort.select(STAY_BOUNDS), "stay_id").agg(
+        F.lit("Early Label Validation (Should be 0)").alias("check_type"),
+        F.count_if((F.col("sepsislabel") == 1) & in_warmup).alias("invalid_early_labels"),
+    )
+
+
+def antibiotic_use(dataset: DataFrame) -> DataFrame:
+    """How many hours and stays are exposed to antibiotics, and to how many at most in one hour."""
+    per_stay = dataset.groupBy("stay_id").agg(
+        F.count("*").alias("hours"), F.sum("antibiotic_flag").alias("treated"), F.max("antibiotic_count").alias("drugs")
+    )
+    return per_stay.agg(
+        F.lit("Antibiotic Data Validation").alias("check_type"),
+        F.coalesce(F.sum("hours"), F.lit(0)).alias("total_records"),
+        F.sum("treated").alias("records_with_antibiotics"),
+        F.count_if(F.col("treated") > 0).alias("stays_with_antibiotics"),
+        percent(F.sum("treated"), F.sum("hours")).alias("antibiotic_usage_rate_percent"),
+        F.max("drugs").alias("max_concurrent_antibiotics"),
+    )
+
+
+def antibiotic_use_by_label(dataset: DataFrame) -> DataFrame:
+    """Antibiotic exposure in septic and in other hours."""
+    per_label = dataset.groupBy("sepsislabel").agg(
+        F.count("*").alias("total_records"),
+        F.sum("antibiotic_flag").alias("records_with_antibiotics"),
+        percent(F.sum("antibiotic_flag"), F.count("*")).alias("antibiotic_rate_percent"),
+    )
+    return per_label.orderBy("sepsislabel").select(F.lit("Antibiotic-Sepsis Relationship").alias("check_type"), "*")
+
 
+def hours_in_stay(dataset: DataFrame, cohort: DataFrame) -> DataFrame:
+    """What share of the hours lies inside their stay. A correct dataset gives 100."""
+    inside = F.count_if(is_within_stay())
+    return dataset.join(cohort.select(STAY_BOUNDS), "stay_id").agg(
+        F.lit("Time Window Consistency").alias("check_type"),
+        F.count("*").alias("total_records"),
+        inside.alias("valid_time_records"),
+        percent(inside, F.count("*")).alias("time_consistency_percentage"),
+    )
 
-def report_summary(dataset: DataFrame) -> DataFrame:
+
+def summary(dataset: DataFrame) -> DataFrame:
     """The size of the dataset, its label rate and its antibiotic rate."""
-    return flag_rates(dataset, ["sepsislabel", "antibiotic_flag"]).select(
+    per_stay = dataset.groupBy("stay_id").agg(
+        F.count("*").alias("hours"), F.sum("sepsislabel").alias("positive"), F.sum("antibiotic_flag").alias("treated")
+    )
+    return per_stay.agg(
         F.lit("Final Data Summary").alias("report_type"),
-        F.col("stays").alias("total_stays"),
-        F.col("rows").alias("total_records"),
-        F.col("sepsislabel_rows").alias("positive_labels"),
-        F.col("sepsislabel_stays").alias("sepsis_stays"),
-        F.col("sepsislabel_percent").alias("positive_rate_percent"),
-        F.col("antibiotic_flag_rows").alias("antibiotic_records"),
-        F.col("antibiotic_flag_stays").alias("antibiotic_stays"),
-        F.col("antibiotic_flag_percent").alias("antibiotic_rate_percent"),
+        F.count("*").alias("total_stays"),
+        F.coalesce(F.sum("hours"), F.lit(0)).alias("total_records"),
+        F.sum("positive").alias("positive_labels"),
+        F.count_if(F.col("positive") > 0).alias("sepsis_stays"),
+        percent(F.sum("positive"), F.sum("hours")).alias("positive_rate_percent"),
+        F.sum("treated").alias("antibiotic_records"),
+        F.count_if(F.col("treated") > 0).alias("antibiotic_stays"),
+        percent(F.sum("treated"), F.sum("hours")).alias("antibiotic_rate_percent"),
     )
 
 
-def report_antibiotic_counts(dataset: DataFrame) -> DataFrame:
+def antibiotic_counts(dataset: DataFrame) -> DataFrame:
     """How often one, two or more antibiotics share an hour. Count 0 means only unnamed orders."""
-    frequencies = value_frequencies(dataset.where(F.col("antibiotic_flag") == 1), "antibiotic_count")
-    return frequencies.orderBy("antibiotic_count").select(
+    counts = (
+        dataset.where(F.col("antibiotic_flag") == 1)
+        .groupBy("antibiotic_count")
+        .agg(F.count("*").alias("record_count"), F.count_distinct("stay_id").alias("stay_count"))
+    )
+    # The window sees one row per number of drugs.
+    treated_hours = F.sum("record_count").over(Window.partitionBy())
+    return counts.select(
         F.lit("Antibiotic Usage Details").alias("report_type"),
-        "antibiotic_count",
-        F.col("rows").alias("record_count"),
-        F.col("stays").alias("stay_count"),
-        "percentage",
-    )
-
-
-def report_top_combinations(dataset: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent hourly drug lists, each with its share of all hours that have a list."""
-    frequencies = value_frequencies(dataset.where(F.col("antibiotics_used").isNotNull()), "antibiotics_used")
-    return top_k(frequencies, "antibiotics_used", k).select(
-        F.lit("Top Antibiotic Combinations").alias("report_type"),
-        "antibiotics_used",
-        F.col("rows").alias("usage_count"),
-        F.col("stays").alias("unique_stays"),
-        "percentage",
+        "*",
+        percent(F.col("record_count"), treated_hours).alias("percentage"),
+    ).orderBy("antibiotic_count")
+
+
+def top_combinations(dataset: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent hourly drug lists, each with its share of all hours that have a list.
+
+    Ties go to the smaller list. Lists can be many, so their total is a subquery and no task sees them all.
+    """
+    spark = dataset.sparkSession
+    path = new_folder(spark, "drug-lists")
+    (
+        dataset.where(F.col("antibiotics_used").isNotNull())
+        .groupBy("antibiotics_used")
+        .agg(F.count("*").alias("usage_count"), F.count_distinct("stay_id").alias("unique_stays"))
+        .write.parquet(path)
+    )
+    lists = spark.read.parquet(path)
+    return (
+        lists.withColumn("listed_hours", lists.agg(F.sum("usage_count")).scalar())
+        .orderBy(F.desc("usage_count"), "antibiotics_used")
+        .limit(k)
+        .select(
+            F.lit("Top Antibiotic Combinations").alias("report_type"),
+            *lists.columns,
+            percent(F.col("usage_count"), F.col("listed_hours")).alias("percentage"),
+        )
     )

@@ -1,19 +1,54 @@
-"""The whole extraction as one resumable run: five stages, five checks, the published table, three reports."""
-
-from collections.abc import Sequence
-from functools import partial
+"""The whole extraction as one resumable run: five stages, five checks, the published table and three reports.
+
+Every result is stored, together with what it was built from. So a run can be resumed, or partly redone under other
+settings, without leaving stale data.
+"""
+
+import hashlib
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.catalogue import CHART, LAB
-from wardclock.functions.numeric import total
-from wardclock.operators.reshape import literal_table, union_all
-from wardclock.plans import checks, reports, stages
-from wardclock.plans.extraction import Extraction
-from wardclock.storage.publish import publish_dataset
-from wardclock.storage.stages import StageStore, Step, StoredStage
+from wardclock.catalogue import CHART, LAB, STANDARD_CATALOGUE, FeatureCatalogue, load_catalogue
+from wardclock.operators.distributions import hourly_panel
+from wardclock.plans import extraction, reports
+from wardclock.plans.publish import write_both_copies
+from wardclock.session import run_together
+from wardclock.settings import DEFAULT_SETTINGS, Settings
+from wardclock.sources.tables import Location, open_sources
+from wardclock.storage import files
+from wardclock.storage.workspace import new_folder, work_folder
+
+
+@dataclass(frozen=True)
+class StoredStage:
+    """A finished stage. ``version`` changes with every write; ``reused`` says that this call made none."""
+
+    name: str
+    frame: DataFrame
+    version: str
+    reused: bool
+
+
+@dataclass(frozen=True)
+class Step:
+    """How to make a stage: ``build`` makes it of the frames of the ``inputs``.
+
+    ``parameters`` stands for everything else that the result depends on, and is compared by its ``repr``. ``write``
+    stores a frame in a new folder, where plain Parquet files will not do.
+    """
+
+    name: str
+    build: Callable[..., DataFrame]
+    inputs: Sequence[StoredStage] = ()
+    parameters: object = None
+    write: Callable[[DataFrame, str], None] | None = None
 
 
 class InputStages(NamedTuple):
@@ -26,88 +61,163 @@ class InputStages(NamedTuple):
     onsets: StoredStage
 
 
-def run_extraction(extraction: Extraction, store: StageStore) -> list[StoredStage]:
+class StageStore:
+    """A folder with one Parquet table per stage.
+
+    A stage takes the place of its earlier version only once it is fully written, with a marker that records what it
+    was built from: the run, its parameters and the versions of its input stages. A resumed run keeps exactly the
+    stages whose marker still holds. A new run keeps none, as the sources may have changed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, resume: bool = False) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._run = files.read_bytes(spark, f"{folder}/_RUN") if resume else None
+        if not self._run:
+            self._run = uuid.uuid4().hex.encode()
+            files.write_bytes(spark, f"{folder}/_RUN", self._run)
+
+    def stage(self, step: Step) -> StoredStage:
+        """Carry out a step, unless its very result is stored already."""
+        path = f"{self.folder}/{step.name}"
+        recipe = json.dumps([repr(step.parameters), [stage.version for stage in step.inputs]])
+        signature = hashlib.sha256(self._run + recipe.encode()).hexdigest()
+        marker = files.read_bytes(self.spark, f"{path}/_FINISHED") or b""
+        version, _, stored_signature = marker.decode().partition(" ")
+        if stored_signature == signature:
+            return StoredStage(step.name, self.spark.read.parquet(path), version, reused=True)
+
+        version = uuid.uuid4().hex
+        with work_folder(self.spark), files.replacing(self.spark, path) as draft:
+            frame = step.build(*(stage.frame for stage in step.inputs))
+            if step.write:
+                step.write(frame, draft)
+            else:
+                frame.write.parquet(draft)
+            files.write_bytes(self.spark, f"{draft}/_FINISHED", f"{version} {signature}".encode())
+        return StoredStage(step.name, self.spark.read.schema(frame.schema).parquet(path), version, reused=False)
+
+    def stages(self, *steps: Step) -> list[StoredStage]:
+        """Carry out independent steps at the same time. If one fails, the others still finish and are kept."""
+        return run_together(self.spark, [partial(self.stage, step) for step in steps])
+
+
+def sepsis_extraction_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the whole extraction, store its 14 results and measure each of them."""
+    store = StageStore(spark, output or new_folder(spark, "extraction"))
+    return measure_results(run_extraction(folder, store, catalogue=load_catalogue(spark, folder))).drop("reused")
+
+
+def replace_cohort_stage(
+    spark: SparkSession, folder: str, output: str | None = None, min_stay_hours: float = 24
+) -> DataFrame:
+    """Store the stages, then narrow the cohort to longer stays and show which stages that redoes, and how."""
+    output, catalogue = output or new_folder(spark, "stages"), load_catalogue(spark, folder)
+
+    def stage_sizes(settings: Settings, resume: bool) -> DataFrame:
+        store, path = StageStore(spark, output, resume), new_folder(spark, "stage-sizes")
+        inputs = store_input_stages(folder, store, settings, catalogue)
+        measure_results([*inputs, store_dataset(store, inputs, settings)]).write.parquet(path)
+        return spark.read.parquet(path)
+
+    before = stage_sizes(DEFAULT_SETTINGS, resume=False)
+    after = stage_sizes(replace(DEFAULT_SETTINGS, min_stay_hours=min_stay_hours), resume=True)
+    return before.join(after, "result_name").select(
+        F.col("result_name").alias("stage_name"),
+        before["row_count"].alias("rows_before"),
+        after["row_count"].alias("rows_after"),
+        (~after["reused"]).alias("rebuilt"),
+    )
+
+
+def run_extraction(
+    location: Location,
+    store: StageStore,
+    settings: Settings = DEFAULT_SETTINGS,
+    catalogue: FeatureCatalogue = STANDARD_CATALOGUE,
+) -> list[StoredStage]:
     """Compute and store all 14 results, keeping those that ``store`` still holds from the same run.
 
     The dataset is stored as a draft and checked before it replaces the published table. The reports then
     describe what was really published.
     """
-    inputs = store_input_stages(extraction, store)
-    cohort, draft = inputs.cohort, store_dataset(extraction, store, inputs, name="draft_dataset")
-    early_labels = partial(checks.check_early_labels, settings=extraction.settings)
+    inputs = store_input_stages(location, store, settings, catalogue)
+    cohort, draft = inputs.cohort, store_dataset(store, inputs, settings, name="draft_dataset")
     checked = store.stages(
-        Step("check_label_times", checks.check_label_times, [draft]),
-        Step("check_early_labels", early_labels, [draft, cohort]),
-        Step("check_antibiotics", checks.check_antibiotics, [draft]),
-        Step("check_antibiotics_by_label", checks.check_antibiotics_by_label, [draft]),
-        Step("check_time_window", checks.check_time_window, [draft, cohort]),
+        Step("check_label_times", reports.label_times, [draft]),
+        Step("check_early_labels", partial(reports.early_labels, settings=settings), [draft, cohort]),
+        Step("check_antibiotics", reports.antibiotic_use, [draft]),
+        Step("check_antibiotics_by_label", reports.antibiotic_use_by_label, [draft]),
+        Step("check_time_window", reports.hours_in_stay, [draft, cohort]),
     )
-    published = store.stage(Step("sepsis_dataset", lambda rows: rows, [draft], write=publish_dataset))
+    published = store.stage(Step("sepsis_dataset", lambda rows: rows, [draft], write=write_both_copies))
     reported = store.stages(
-        Step("report_summary", reports.report_summary, [published]),
-        Step("report_antibiotic_counts", reports.report_antibiotic_counts, [published]),
-        Step("report_top_combinations", reports.report_top_combinations, [published]),
+        Step("report_summary", reports.summary, [published]),
+        Step("report_antibiotic_counts", reports.antibiotic_counts, [published]),
+        Step("report_top_combinations", reports.top_combinations, [published]),
     )
     return [*inputs, published, *checked, *reported]
 
 
-def store_input_stages(extraction: Extraction, store: StageStore) -> InputStages:
+def store_input_stages(
+    location: Location, store: StageStore, settings: Settings, catalogue: FeatureCatalogue
+) -> InputStages:
     """Store the five stages. Each names the settings that it uses, so that a change redoes only what it affects."""
-    extraction.sources.validate()
-    table, settings, location = extraction.sources.table, extraction.settings, extraction.sources.location
-    chart_rules, lab_rules = extraction.catalogue.for_table(CHART), extraction.catalogue.for_table(LAB)
+    sources = open_sources(store.spark, location)
+
+    def build_cohort() -> DataFrame:
+        return extraction.select_cohort(sources["icustays"], sources["patients"], sources["admissions"], settings)
+
+    def build_vitals(cohort: DataFrame) -> DataFrame:
+        return hourly_panel(extraction.chart_readings(sources[CHART], cohort, catalogue), catalogue.features(CHART))
+
+    def build_labs() -> DataFrame:
+        stays = sources["icustays"].withColumnsRenamed(extraction.COHORT_NAMES)
+        results = extraction.lab_readings(sources[LAB], stays, catalogue)
+        return hourly_panel(results, catalogue.features(LAB), joined_on=extraction.ADMISSION)
+
+    build_exposure = partial(extraction.hourly_exposure, sources["antibiotic"], settings=settings)
+    build_onsets = partial(extraction.accept_onsets, sources["sepsis3"], settings=settings)
     eligibility = settings.values("min_stay_hours", "min_age", "max_age")
     onset_window = settings.values("sofa_before_hours", "sofa_after_hours", "warmup_hours")
 
-    build_exposure = partial(stages.antibiotic_hours, table("antibiotic"), settings=settings)
-    build_vitals = partial(stages.vitals_hourly, table(CHART), catalogue=chart_rules)
-    build_labs = partial(stages.labs_hourly, table(LAB), table("icustays"), lab_rules)
-    build_onsets = partial(stages.sepsis_onsets, table("sepsis3"), settings=settings)
-
-    cohort = store.stage(Step("icu_cohort", extraction.select_cohort, parameters=(location, eligibility)))
+    cohort = store.stage(Step("icu_cohort", build_cohort, parameters=(location, eligibility)))
     exposure, vitals, labs = store.stages(
         Step("antibiotic_hours", build_exposure, [cohort], parameters=settings.values("order_lookback_hours")),
-        Step("vitals_hourly", build_vitals, [cohort], parameters=chart_rules),
-        Step("labs_hourly", build_labs, parameters=(location, lab_rules)),
+        Step("vitals_hourly", build_vitals, [cohort], parameters=catalogue.for_table(CHART)),
+        Step("labs_hourly", build_labs, parameters=(location, catalogue.for_table(LAB))),
     )
     onsets = store.stage(Step("sepsis_onsets", build_onsets, [cohort], parameters=onset_window))
     return InputStages(cohort, vitals, labs, exposure, onsets)
 
 
 def store_dataset(
-    extraction: Extraction, store: StageStore, inputs: InputStages, name: str = "sepsis_dataset"
+    store: StageStore, inputs: InputStages, settings: Settings, name: str = "sepsis_dataset"
 ) -> StoredStage:
     """Assemble the dataset from the stored ``inputs`` and store it, unsorted."""
-    build = partial(stages.sepsis_dataset, settings=extraction.settings)
-    return store.stage(Step(name, build, inputs, parameters=extraction.settings.values("lead_hours", "warmup_hours")))
+    build = partial(extraction.assemble_dataset, settings=settings)
+    return store.stage(Step(name, build, inputs, parameters=settings.values("lead_hours", "warmup_hours")))
 
 
 def measure_results(results: Sequence[StoredStage]) -> DataFrame:
     """One row per stored result, even an empty one: its rows, stays and non-null cells as read back."""
-    rows = union_all(_row_sizes(result) for result in results)
-    listing = literal_table(
-        rows.sparkSession,
-        (
-            {"result_name": result.name, "per_stay": "stay_id" in result.frame.columns, "reused": result.reused}
-            for result in results
-        ),
-    )
+    sizes, entries = [], []
+    for result in results:
+        name, per_stay = F.lit(result.name).alias("result_name"), "stay_id" in result.frame.columns
+        stay_id = F.col("stay_id") if per_stay else F.lit(None).cast("bigint")
+        cells = sum(F.col(column).isNotNull().cast("int") for column in result.frame.columns)
+        sizes.append(result.frame.select(name, stay_id.alias("stay_id"), cells.alias("cells")))
+        entries.append(F.struct(name, F.lit(per_stay).alias("per_stay"), F.lit(result.reused).alias("reused")))
+
+    rows = reduce(DataFrame.union, sizes)
+    listing = rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(F.array(entries)))
     return (
-        union_all([rows, listing])
+        rows.unionByName(listing, allowMissingColumns=True)
         .groupBy("result_name")
         .agg(
             F.count("cells").alias("row_count"),
             F.when(F.bool_or("per_stay"), F.count_distinct("stay_id")).alias("stay_count"),
-            total("cells").alias("filled_cells"),
+            F.coalesce(F.sum("cells"), F.lit(0)).alias("filled_cells"),
             F.bool_or("reused").alias("reused"),
         )
     )
-
-
-def _row_sizes(result: StoredStage) -> DataFrame:
-    columns = result.frame.columns
-    return result.frame.select(
-        F.lit(result.name).alias("result_name"),
-        (F.col("stay_id") if "stay_id" in columns else F.lit(None).cast("bigint")).alias("stay_id"),
-        F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in columns)).alias("cells"),
-    )

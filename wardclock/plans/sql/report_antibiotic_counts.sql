@@ -1,11 +1,9 @@
--- Treated hours per number of drugs.
+-- Treated hours and their stays per number of drugs, with each number's share of all treated hours.
 -- uses: sepsis_dataset
-WITH counts AS (
-    SELECT antibiotic_count, count(hour) AS record_count, list_unique(list(stay_id))::BIGINT AS stay_count
-    FROM sepsis_dataset
-    WHERE antibiotic_flag > 0
-    GROUP BY ALL
-)
-SELECT 'Antibiotic Usage Details' AS report_type, *,
-       floor(10000 * record_count / (SELECT sum(record_count) FROM counts) + 0.5) / 100 AS percentage
-FROM counts
+WITH treated AS (SELECT * FROM sepsis_dataset WHERE antibiotic_flag = 1)
+SELECT 'Antibiotic Usage Details' AS report_type, antibiotic_count, count(*) AS record_count,
+       count(DISTINCT stay_id) AS stay_count,
+       floor(10000 * count(*) / (SELECT count(*) FROM treated) + 0.5) / 100 AS percentage
+FROM treated
+GROUP BY antibiotic_count
+ORDER BY antibiotic_count

@@ -1,13 +1,10 @@
--- The ten most frequent drug lists.
+-- The ten most frequent drug lists, with each one's share of all hours that have a list.
 -- uses: sepsis_dataset
-WITH counts AS (
-    SELECT antibiotics_used, count(antibiotics_used) AS usage_count,
-           list_unique(list(stay_id))::BIGINT AS unique_stays
-    FROM sepsis_dataset
-    GROUP BY ALL
-    HAVING usage_count > 0
-)
-SELECT 'Top Antibiotic Combinations' AS report_type, *,
-       floor(10000 * usage_count / (SELECT sum(usage_count) FROM counts) + 0.5) / 100 AS percentage
-FROM counts
-QUALIFY row_number() OVER (ORDER BY usage_count DESC, antibiotics_used) <= 10
+WITH listed AS (SELECT * FROM sepsis_dataset WHERE antibiotics_used IS NOT NULL)
+SELECT 'Top Antibiotic Combinations' AS report_type, antibiotics_used, count(*) AS usage_count,
+       count(DISTINCT stay_id) AS unique_stays,
+       floor(10000 * count(*) / (SELECT count(*) FROM listed) + 0.5) / 100 AS percentage
+FROM listed
+GROUP BY antibiotics_used
+ORDER BY usage_count DESC, antibiotics_used
+LIMIT 10

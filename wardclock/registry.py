@@ -1,14 +1,16 @@
-"""Every batch job by name. A job takes a session and the location of the source tables, and returns a table."""
+"""Every batch job by name. A job takes a session and the folder of the source tables, and returns a table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from wardclock.analysis import antibiotics, features, incidence, onset, screening
-from wardclock.audits import dataset, disposition, integrity, items, losses, rules, timing
-from wardclock.challenge import compare, export, load, utility
-from wardclock.models import baseline, phenotypes, predictors, treatment_effect
-from wardclock.plans import jobs, point_in_time
+from wardclock.audits import features as feature_audits
+from wardclock.audits import losses
+from wardclock.audits import sources as source_audits
+from wardclock.challenge import comparison, files
+from wardclock.models import outcomes, phenotypes, risk
+from wardclock.plans import extraction, publish, reports, run, updates
 from wardclock.sources import tables
 
 Job = Callable[..., DataFrame]
@@ -16,63 +18,63 @@ Job = Callable[..., DataFrame]
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Extraction": (
         tables.load_sources,
-        jobs.icu_cohort,
-        jobs.antibiotic_hours,
-        jobs.sepsis_onsets,
-        jobs.clean_chart_measurements,
-        jobs.assign_labs_to_stays,
-        jobs.hourly_medians_long,
-        jobs.approx_hourly_medians,
-        jobs.vitals_hourly,
-        jobs.vitals_basic,
-        jobs.vitals_pressure,
-        jobs.vitals_respiratory,
-        jobs.labs_hourly,
-        jobs.labs_blood_gas,
-        jobs.labs_liver_kidney,
-        jobs.labs_metabolic,
-        jobs.labs_electrolyte_cardiac,
-        jobs.labs_hematology,
-        jobs.align_panels,
-        jobs.sepsis_dataset,
-        jobs.sepsis_dataset_custom,
-        point_in_time.sepsis_dataset_point_in_time,
+        extraction.icu_cohort,
+        extraction.antibiotic_hours,
+        extraction.sepsis_onsets,
+        extraction.clean_chart_measurements,
+        extraction.assign_labs_to_stays,
+        extraction.hourly_medians_long,
+        extraction.approx_hourly_medians,
+        extraction.vitals_hourly,
+        extraction.vitals_basic,
+        extraction.vitals_pressure,
+        extraction.vitals_respiratory,
+        extraction.labs_hourly,
+        extraction.labs_blood_gas,
+        extraction.labs_liver_kidney,
+        extraction.labs_metabolic,
+        extraction.labs_electrolyte_cardiac,
+        extraction.labs_hematology,
+        extraction.align_panels,
+        extraction.sepsis_dataset,
+        extraction.sepsis_dataset_custom,
+        extraction.sepsis_dataset_point_in_time,
     ),
     "Checks and reports": (
-        jobs.check_label_times,
-        jobs.check_early_labels,
-        jobs.check_antibiotics,
-        jobs.check_antibiotics_by_label,
-        jobs.check_time_window,
-        jobs.report_summary,
-        jobs.report_antibiotic_counts,
-        jobs.report_top_combinations,
+        reports.check_label_times,
+        reports.check_early_labels,
+        reports.check_antibiotics,
+        reports.check_antibiotics_by_label,
+        reports.check_time_window,
+        reports.report_summary,
+        reports.report_antibiotic_counts,
+        reports.report_top_combinations,
     ),
     "Stored tables": (
-        jobs.sepsis_extraction_run,
-        jobs.replace_cohort_stage,
-        jobs.publish_dataset,
-        jobs.append_discharged_stays,
-        jobs.dataset_version_diff,
+        run.sepsis_extraction_run,
+        run.replace_cohort_stage,
+        publish.publish_dataset,
+        updates.append_discharged_stays,
+        updates.dataset_version_diff,
     ),
     "Audits": (
-        integrity.source_integrity_audit,
+        source_audits.source_integrity_audit,
         losses.cohort_attrition,
         losses.lost_hours_audit,
         losses.clip_antibiotic_orders,
         losses.onset_audit,
-        disposition.measurement_disposition,
-        disposition.recover_unlinked_labs,
-        items.item_unit_inventory,
-        items.approx_item_quantiles,
-        items.approx_distinct_patients,
-        rules.pressure_mapping_audit,
-        rules.synonym_item_agreement,
-        rules.plausible_range_refit,
-        timing.measurement_gaps,
-        timing.late_result_leakage,
-        dataset.dataset_integrity_audit,
-        dataset.feature_drift,
+        losses.measurement_disposition,
+        losses.recover_unlinked_labs,
+        source_audits.item_unit_inventory,
+        source_audits.approx_item_quantiles,
+        source_audits.approx_distinct_patients,
+        feature_audits.pressure_mapping_audit,
+        feature_audits.synonym_item_agreement,
+        feature_audits.plausible_range_refit,
+        feature_audits.measurement_gaps,
+        feature_audits.late_result_leakage,
+        feature_audits.dataset_integrity_audit,
+        feature_audits.feature_drift,
     ),
     "Analysis": (
         features.feature_profile,
@@ -80,6 +82,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         features.first_day_summary,
         onset.onset_aligned_trajectories,
         onset.values_at_onset,
+        onset.matched_onset_controls,
         onset.label_horizon_sweep,
         incidence.sepsis_incidence_cube,
         incidence.sepsis_free_survival,
@@ -94,19 +97,21 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         antibiotics.antibiotic_frequent_sets,
     ),
     "Outside challenge": (
-        load.load_challenge_files,
-        export.export_challenge_files,
-        compare.compare_with_challenge,
-        compare.cohort_raking_weights,
-        utility.screening_utility,
+        files.load_challenge_files,
+        files.export_challenge_files,
+        comparison.compare_with_challenge,
+        comparison.cohort_raking_weights,
+        comparison.screening_utility,
     ),
     "Models": (
-        baseline.sepsis_risk_logistic,
-        baseline.risk_feature_attribution,
-        predictors.sepsis_risk_model,
-        predictors.challenge_transfer_model,
+        risk.sepsis_risk_logistic,
+        risk.risk_feature_attribution,
+        risk.risk_cross_validation,
+        risk.sepsis_risk_model,
+        risk.challenge_transfer_model,
         phenotypes.stay_phenotypes,
-        treatment_effect.antibiotic_effect_estimate,
+        outcomes.antibiotic_effect_estimate,
+        outcomes.sepsis_mortality_hazard,
     ),
 }
 

@@ -1,6 +1,9 @@
-"""How the library uses a session: the settings it relies on, and submitting several jobs at once."""
+"""The session settings that suit the jobs, and a way to submit several actions at once.
 
-from collections.abc import Callable, Mapping, Sequence
+The library never changes a setting of the caller's session. The command line starts its own with these.
+"""
+
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -9,31 +12,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Adaptive execution leaves an oversized join partition whole if splitting it would cost the next step a
-# shuffle. Here that next step pre-aggregates, so the split is always the cheaper choice.
-SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-
-# Whole-stage code for a row with all features is one long method, which the JVM compiles late or, beyond 8000 bytes,
-# never. Such stages run faster as separate operators: sorting the stored dataset takes less than half the time.
-WIDE_ROWS = {"spark.sql.codegen.maxFields": "32", "spark.sql.codegen.hugeMethodLimit": "8000"}
-
-# No reading is ever too late, so streaming state only grows and must live on disk rather than on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+RECOMMENDED_SETTINGS = {
+    # Adaptive execution leaves an oversized join partition whole if splitting it would cost the next step a
+    # shuffle. Here that next step pre-aggregates, so the split is always the cheaper choice.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Whole-stage code for a row with all features is one long method, which the JVM never compiles beyond 8000 bytes.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Set each of ``defaults`` that the session has no explicit value for."""
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions at once, so that none leaves the cluster idle while it finishes."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -35,8 +35,19 @@ class Settings:
             raise ValueError("min_age must not exceed max_age")
 
     def values(self, *names: str) -> tuple[float, ...]:
-        """The named thresholds in one form, whether they were given as 8 or as 8.0."""
-        return tuple(float(getattr(self, name)) for name in names)
+        """The named thresholds, or all, in one form, whether they were given as 8 or as 8.0."""
+        return tuple(float(getattr(self, name)) for name in names or [field.name for field in fields(self)])
 
 
 DEFAULT_SETTINGS = Settings()
+
+# A broader study design: more ages, longer stays, a wider onset window and an earlier warning.
+BROAD_STUDY = Settings(
+    min_stay_hours=12,
+    min_age=16,
+    max_age=99,
+    sofa_before_hours=48,
+    sofa_after_hours=24,
+    warmup_hours=6,
+    lead_hours=12,
+)

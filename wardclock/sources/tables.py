@@ -1,22 +1,96 @@
-"""Opens source tables, from a folder or from the catalog, and holds them to their declared schemas."""
-
-from __future__ import annotations
+"""The source tables: their declared schemas, their validation, and the ingestion of laboratory dumps."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.operators.reshape import rows_of, union_all
-from wardclock.session import WIDE_ROWS, apply_defaults, run_together
-from wardclock.sources.schemas import COLUMN_TYPES, EXTRACTION_TABLES, declared_columns
-from wardclock.storage import files
+from wardclock.catalogue import LAB
 
 # A folder that holds `<table>.parquet` for each table, or a mapping from each table to its catalog name.
 Location = str | Mapping[str, str]
 
+TIME = "timestamp_ntz"
+
+# Every column that some job reads, with its type.
+COLUMN_TYPES: dict[str, dict[str, str]] = {
+    "icustays": {
+        "stay_id": "bigint",
+        "subject_id": "bigint",
+        "hadm_id": "bigint",
+        "first_careunit": "string",
+        "intime": TIME,
+        "outtime": TIME,
+    },
+    "patients": {"subject_id": "bigint", "gender": "string", "anchor_age": "int", "anchor_year": "int"},
+    "admissions": {
+        "hadm_id": "bigint",
+        "subject_id": "bigint",
+        "admittime": TIME,
+        "dischtime": TIME,
+        "hospital_expire_flag": "int",
+    },
+    "chartevents": {
+        "stay_id": "bigint",
+        "subject_id": "bigint",
+        "charttime": TIME,
+        "storetime": TIME,
+        "itemid": "bigint",
+        "valuenum": "double",
+        "valueuom": "string",
+    },
+    "labevents": {
+        "labevent_id": "bigint",
+        "subject_id": "bigint",
+        "hadm_id": "bigint",
+        "specimen_id": "bigint",
+        "charttime": TIME,
+        "storetime": TIME,
+        "itemid": "bigint",
+        "valuetext": "string",
+        "valuenum": "double",
+        "valueuom": "string",
+        "remarks": "string",
+    },
+    "antibiotic": {"stay_id": "bigint", "antibiotic": "string", "starttime": TIME, "stoptime": TIME},
+    "sepsis3": {
+        "stay_id": "bigint",
+        "suspected_infection_time": TIME,
+        "sofa_time": TIME,
+        "sepsis3": "boolean",
+    },
+    "feature_rules": {
+        "itemid": "bigint",
+        "linksto": "string",
+        "panel": "string",
+        "feature": "string",
+        "valid_low": "double",
+        "valid_high": "double",
+        "fahrenheit": "boolean",
+    },
+    "item_dictionary": {"itemid": "bigint", "item_label": "string", "unitname": "string"},
+    "challenge_files": {"file_name": "string", "site": "string", "file_text": "string"},
+}
+
+# The same in the notation that Spark's readers accept.
+SCHEMAS = {
+    table: ", ".join(f"{name} {kind}" for name, kind in columns.items()) for table, columns in COLUMN_TYPES.items()
+}
+
+# The seven tables of the extraction, and the columns that it needs of each.
+REQUIRED_COLUMNS = {
+    "icustays": ["stay_id", "subject_id", "hadm_id", "first_careunit", "intime", "outtime"],
+    "patients": ["subject_id", "gender", "anchor_age", "anchor_year"],
+    "admissions": ["hadm_id", "admittime"],
+    "chartevents": ["stay_id", "charttime", "itemid", "valuenum"],
+    "labevents": ["subject_id", "hadm_id", "charttime", "itemid", "valuenum"],
+    "antibiotic": ["stay_id", "antibiotic", "starttime", "stoptime"],
+    "sepsis3": ["stay_id", "suspected_infection_time", "sofa_time", "sepsis3"],
+}
+
 # Narrower types that a declared type can take over without changing any value. A zoned timestamp is not
 # among them: its wall-clock time would depend on the session time zone.
 _WIDENS_FROM = {
@@ -25,98 +99,98 @@ _WIDENS_FROM = {
     "double": {"tinyint", "smallint", "int", "float"},
 }
 
+# RFC 4180 text in UTF-8: a header, doubled quotes, line breaks inside quotes, and no trimming.
+CSV_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+
 
 class SourceError(ValueError):
     """A source table is missing, lacks a column or holds a column of an unusable type."""
 
 
-def database_location(spark: SparkSession, database: str) -> Location:
-    """The source tables that one database of the catalog holds under their own names."""
-    names = {table: f"{database}.{table}" for table in COLUMN_TYPES}
-    return {table: name for table, name in names.items() if spark.catalog.tableExists(name)}
+class Intake(NamedTuple):
+    """The accepted and the rejected records of a load, read back from storage."""
+
+    table: DataFrame
+    quarantine: DataFrame
+
+
+def load_sources(spark: SparkSession, location: Location) -> DataFrame:
+    """Validate the seven tables of the extraction and report how complete each required column is."""
+    reports = []
+    for table_name, table in open_sources(spark, location).items():
+        columns = [
+            F.struct(
+                F.lit(table_name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(name)).alias("null_count"),
+            )
+            for name, kind in table.dtypes
+        ]
+        reports.append(table.agg(F.array(columns).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.union, reports)
+
+
+def open_sources(spark: SparkSession, location: Location) -> dict[str, DataFrame]:
+    """The seven tables of the extraction by name, or a ``SourceError`` if one is unusable. No row is read."""
+    sources = {}
+    for name in REQUIRED_COLUMNS:
+        try:
+            if isinstance(location, Mapping):
+                table = spark.table(location[name])
+            else:
+                table = spark.read.parquet(f"{location}/{name}.parquet")
+        except (KeyError, AnalysisException) as error:
+            raise SourceError(f"table {name} cannot be read from {location}") from error
+        sources[name] = conform(table, name)
+    return sources
+
 
+def conform(frame: DataFrame, table: str) -> DataFrame:
+    """Check ``frame`` against the required columns of ``table``, and keep just those, in their declared types.
 
-def conform(frame: DataFrame, table: str, *optional: str) -> DataFrame:
-    """Project ``frame`` onto the declared columns of ``table``; no row is dropped and no value changed."""
+    No row is dropped and no value changed. A missing column or an unusable type is a ``SourceError`` that names it.
+    """
     found = {name.lower(): kind for name, kind in frame.dtypes}
-    columns = declared_columns(table, optional)
-    for name, kind in columns.items():
+    required = {name: COLUMN_TYPES[table][name] for name in REQUIRED_COLUMNS[table]}
+    for name, kind in required.items():
         if name not in found:
             raise SourceError(f"{table}.{name} is missing")
         if found[name] != kind and found[name] not in _WIDENS_FROM.get(kind, ()):
             raise SourceError(f"{table}.{name} is {found[name]}, which cannot be loaded as {kind}")
-    return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
-
-
-class Sources:
-    """The source tables at one location. Each is opened when it is first asked for."""
-
-    def __init__(self, spark: SparkSession, location: Location, **frames: DataFrame) -> None:
-        """Tables passed by name in ``frames`` take the place of those at ``location``."""
-        apply_defaults(spark, WIDE_ROWS)
-        self.spark = spark
-        self.location = location
-        self._frames = frames
-        self._conformed: dict[tuple[str, ...], DataFrame] = {}
-
-    def table(self, name: str, *optional: str) -> DataFrame:
-        """The required columns of a table and the named optional ones, in their declared types."""
-        if name not in self._frames:
-            self._frames[name] = self._open(name)
-        request = (name, *optional)
-        if request not in self._conformed:
-            self._conformed[request] = conform(self._frames[name], *request)
-        return self._conformed[request]
-
-    def has(self, name: str) -> bool:
-        """Whether the location offers a table."""
-        if name in self._frames:
-            return True
-        if isinstance(self.location, Mapping):
-            return name in self.location
-        return files.exists(self.spark, self._path(name))
-
-    def replacing(self, **frames: DataFrame) -> Sources:
-        """The same sources with some tables exchanged for the given DataFrames."""
-        return Sources(self.spark, self.location, **{**self._frames, **frames})
-
-    def validate(self, *names: str) -> None:
-        """Open the named tables, by default all of the extraction's, and raise ``SourceError`` if one is unusable.
-
-        No rows are read. Listing files and reading footers is mostly waiting, so the tables are opened together.
-        """
-        run_together(self.spark, [partial(self.table, name) for name in names or EXTRACTION_TABLES])
-
-    def _path(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
-
-    def _open(self, name: str) -> DataFrame:
-        try:
-            if isinstance(self.location, Mapping):
-                return self.spark.table(self.location[name])
-            return self.spark.read.parquet(self._path(name))
-        except (KeyError, AnalysisException) as error:
-            raise SourceError(f"table {name} cannot be read from {self.location}") from error
-
-
-def column_completeness(table_name: str, table: DataFrame) -> DataFrame:
-    """One row per column of ``table``, with its type and its numbers of rows and nulls, in one scan."""
-    counts = table.agg(F.count("*").alias("row_count"), *(F.count(c).alias(c) for c in table.columns))
-    return counts.select(
-        rows_of(
-            {
-                "table_name": table_name,
-                "column_name": name,
-                "data_type": kind,
-                "row_count": F.col("row_count"),
-                "null_count": F.col("row_count") - F.col(name),
-            }
-            for name, kind in table.dtypes
-        )
+    return frame.select([F.col(name).cast(kind).alias(name) for name, kind in required.items()])
+
+
+def ingest_lab_csv(spark: SparkSession, dump: str, output: str, line_end: str = "\n") -> Intake:
+    """Load the plain or compressed CSV files at ``dump`` into a typed table and a quarantine under ``output``.
+
+    An empty field is null. A record that does not fit the schema is quarantined with its ``raw_record`` text.
+    A file whose header does not name the schema's columns fails the load, as its fields cannot be trusted.
+    Files are parsed in parallel, each by one task, so deliver a large dump as many files.
+    """
+    records = spark.read.options(**CSV_DIALECT).csv(
+        dump,
+        schema=f"{SCHEMAS[LAB]}, raw_record string",
+        lineSep=line_end,
+        enforceSchema=False,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="raw_record",
+    )
+    # As two partitions of one output, the halves are parsed once and committed together or not at all.
+    routed = records.withColumn("destination", F.when(F.col("raw_record").isNull(), "table").otherwise("quarantine"))
+    routed.write.partitionBy("destination").parquet(output)
+
+    stored = spark.read.schema(routed.schema).parquet(output)
+    return Intake(
+        table=stored.where(F.col("destination") == "table").select(*COLUMN_TYPES[LAB]),
+        quarantine=stored.where(F.col("destination") == "quarantine").select("labevent_id", "raw_record"),
     )
-
-
-def load_sources(spark: SparkSession, location: Location) -> DataFrame:
-    """Validate the seven tables of the extraction and report how complete each required column is."""
-    sources = Sources(spark, location)
-    return union_all(column_completeness(name, sources.table(name)) for name in EXTRACTION_TABLES)

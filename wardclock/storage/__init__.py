@@ -1 +1 @@
-"""Where results go: the shared work folder, resumable stages, the published table and upsert tables."""
+"""Where results go: the shared work folder, folders that are replaced whole, and tables that take upserts."""

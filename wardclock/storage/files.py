@@ -1,6 +1,9 @@
-"""Small marker files on whatever file system Spark itself would use for a path."""
+"""Marker files and the replacement of whole folders, on whatever file system Spark itself would use for a path."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,14 +16,9 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(hadoop_path)
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as a full URI, which means the same on every machine of the cluster."""
-    return resolve(spark, path)[1].toUri().toASCIIString()
-
-
 def arrow_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as a URI that tasks can open with PyArrow, which knows Hadoop's s3a under the name s3."""
-    return as_uri(spark, path).replace("s3a://", "s3://", 1)
+    """``path`` as a full URI that tasks can open with PyArrow, which knows Hadoop's s3a under the name s3."""
+    return resolve(spark, path)[1].toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,19 +27,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(qualified)
 
 
-def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The names of the folders in ``parent`` that hold a file called ``marker``."""
-    return [status.getPath().getParent().getName() for status in _matches(spark, parent, f"*/{marker}")]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match a glob ``pattern``."""
+    file_system, qualified = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(qualified) or []]
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise unless ``path`` is free or holds just a Spark table, so that a mistyped target costs no data."""
-    file_system, qualified = resolve(spark, path)
-    if not file_system.exists(qualified):
-        return
-    entries, table_files = _matches(spark, path, "*"), _matches(spark, path, "{part-*,_*,.*}")
-    if file_system.isFile(qualified) or len(entries) > len(table_files):
-        raise FileExistsError(f"{path} holds something other than a table, and is not replaced")
+@contextmanager
+def replacing(spark: SparkSession, target: str, holds: str = "part-*") -> Iterator[str]:
+    """Give a new folder to write to, and put it in the place of ``target`` once the ``with`` block has succeeded.
+
+    A write that fails leaves ``target`` as it was. The earlier version is never deleted: it moves to the folder
+    ``_replaced`` beside the target, from where it can be restored or expired. A target with visible files other than
+    ``holds`` is refused, so that a mistyped path displaces nothing.
+    """
+    file_system, final = resolve(spark, target)
+    if file_system.exists(final):
+        expected = file_system.globStatus(resolve(spark, f"{target}/{{{holds},_*,.*}}")[1]) or []
+        if file_system.isFile(final) or len(file_system.listStatus(final)) > len(expected):
+            raise FileExistsError(f"{target} holds something other than an earlier result, and is not replaced")
+
+    parent, version = final.getParent().toString(), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    _, draft = resolve(spark, f"{parent}/_drafts/{version}")
+    _, retired = resolve(spark, f"{parent}/_replaced/{final.getName()}-{version}")
+    try:
+        yield draft.toString()
+    except BaseException:
+        file_system.delete(draft, True)
+        raise
+    if file_system.exists(final):
+        file_system.mkdirs(retired.getParent())
+        if not file_system.rename(final, retired):
+            raise OSError(f"{target} could not be moved aside; its new version is at {draft}")
+    if not file_system.rename(draft, final):
+        raise OSError(f"{draft} could not be moved to {target}; any earlier version is at {retired}")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
@@ -64,19 +83,3 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
     finally:
         stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None if there is no such file."""
-    content = read_bytes(spark, path)
-    return None if content is None else content.decode()
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
-    write_bytes(spark, path, text.encode())
-
-
-def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
-    file_system, qualified = resolve(spark, f"{folder}/{pattern}")
-    return file_system.globStatus(qualified) or []

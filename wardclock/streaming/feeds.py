@@ -1,67 +1,84 @@
-"""Opens feeds of arriving files, and starts streams that write them to stored tables."""
+"""Follows a feed of events whose stays may be unknown or still open when the events arrive."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from wardclock.session import STATE_ON_DISK, apply_defaults
-from wardclock.sources.schemas import COLUMN_TYPES, DATASET_COLUMNS, as_ddl
-from wardclock.storage.upserts import UpsertTable
+from wardclock.plans.updates import SPAN_COLUMNS
+from wardclock.session import run_together
+from wardclock.storage import files
+from wardclock.storage.upserts import UpsertTable, touched_days
+from wardclock.storage.workspace import work_folder
 
-# Spark ignores files whose modification time lags a week behind the newest. Here an old file still counts.
-_ANY_FILE_AGE = "36500d"
+# Reader options for a feed of files that appear anywhere in a folder. Spark would ignore those whose modification time
+# lags a week behind the newest; here an old file still counts.
+FEED_OPTIONS = {"recursiveFileLookup": "true", "maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
 
+_STAYS = "stay_id bigint, icu_intime timestamp_ntz, icu_outtime timestamp_ntz, subject_id bigint, hadm_id bigint"
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of a source table's rows, from the Parquet files that appear anywhere in ``folder``."""
-    return _read_files(spark, folder, COLUMN_TYPES[table], files_per_batch)
 
+class Batch(NamedTuple):
+    """A micro-batch with its ``events``, and all the events ``received`` so far, these included.
 
-def read_dataset_feed(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of dataset hours, from the Parquet files that appear anywhere in ``folder``."""
-    return _read_files(spark, folder, DATASET_COLUMNS, files_per_batch)
+    ``settled`` stays were the same in the batch before, so only the new events change their rows. ``added`` stays have
+    closed or were corrected since, so all their rows are due.
+    """
 
+    number: int
+    events: DataFrame
+    received: UpsertTable
+    settled: DataFrame
+    added: DataFrame
 
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Start a stream that looks for input ``every`` interval, such as '1 minute', or that catches up and stops."""
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{output}/progress").start()
 
-
-def start_merging(
-    feed: DataFrame,
-    merge: Callable[[UpsertTable, DataFrame, int], None],
-    schema: StructType,
-    keys: Sequence[str],
+def follow_stays(
+    events: DataFrame,
+    time: str,
+    read_stays: Callable[[], DataFrame],
+    rows_due: Callable[[Batch], DataFrame],
+    table: UpsertTable,
     output: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Start a stream that calls ``merge(table, batch, batch number)`` to commit each batch to an upsert table."""
-    table = UpsertTable.open_or_create(feed.sparkSession, table_folder(output), schema, keys)
-    writer = feed.writeStream.outputMode("update").foreachBatch(lambda batch, number: merge(table, batch, number))
-    return start(writer, output, every)
-
-
-def start_upserting(aggregated: DataFrame, keys: Sequence[str], output: str, every: str | None) -> StreamingQuery:
-    """Start a streaming aggregation that upserts the groups which each batch has changed."""
-    apply_defaults(aggregated.sparkSession, STATE_ON_DISK)
-    return start_merging(
-        aggregated, lambda table, changed, number: table.commit(number, changed), aggregated.schema, keys, output, every
+    """Start a stream that upserts the ``rows_due`` after each batch of ``events`` into ``table``.
+
+    All events are kept by their ``time``, and the stays are read anew for every batch. So an event counts as soon as
+    its stay has closed, and the rows of a stay that was corrected or withdrawn are removed.
+    """
+    spark, days = events.sparkSession, table.partition_days
+    received = UpsertTable.open_or_create(spark, f"{output}/received", events.schema.simpleString(), time, (), days)
+    known = UpsertTable.open_or_create(spark, f"{output}/stays", _STAYS, "icu_outtime", SPAN_COLUMNS, days)
+
+    def note_changed_stays(number: int) -> None:
+        stays = read_stays().select(SPAN_COLUMNS).where(F.col("icu_intime") <= F.col("icu_outtime"))
+        before = known.read(number - 1)
+        known.commit(number, stays.subtract(before), deletes=before.subtract(stays))
+
+    def process(arrived: DataFrame, number: int) -> None:
+        with work_folder(spark) as work:
+            # Both inputs are stored first, so that a batch which is replayed after a crash sees the same stays again.
+            run_together(spark, [partial(received.commit, number, arrived), partial(note_changed_stays, number)])
+            changes = known.changes(number)
+            added, removed = changes.where(~F.col("deleted")).select(SPAN_COLUMNS), changes.where(F.col("deleted"))
+            known.read(number - 1).join(removed, "stay_id", "left_anti").write.parquet(f"{work}/settled")
+            settled = spark.read.schema(_STAYS).parquet(f"{work}/settled")
+            batch = Batch(number, received.changes(number).select(events.columns), received, settled, added)
+            outdated = table.read(number - 1, touched_days(removed)).join(removed, "stay_id", "left_semi")
+            table.commit(number, rows_due(batch), deletes=outdated)
+
+    # A file without records makes every start run a batch, which takes up the stays that closed in the meantime.
+    files.write_bytes(spark, f"{output}/starts/{uuid.uuid4().hex}.json", b"\n")
+    starts = spark.readStream.schema(received.schema).json(f"{output}/starts")
+    return (
+        events.where(F.col(time).isNotNull())
+        .union(starts)
+        .writeStream.foreachBatch(process)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .option("checkpointLocation", f"{output}/progress")
+        .start()
     )
-
-
-def table_folder(output: str) -> str:
-    """Where a stream with this output folder keeps its result."""
-    return f"{output}/table"
-
-
-def read_current(spark: SparkSession, output: str) -> DataFrame:
-    """The result of an upserting stream, as of its last finished batch."""
-    return UpsertTable(spark, table_folder(output)).read()
-
-
-def _read_files(spark: SparkSession, folder: str, columns: dict[str, str], files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
-    return reader.schema(as_ddl(columns)).parquet(folder, recursiveFileLookup=True)
