@@ -53,6 +53,19 @@ def test_features_of_worked_examples(spark):
     assert (learned.learned_density, learned.insult_density, learned.abuse_count) == (0.5, 0.25, 3)
 
 
+def test_a_stem_that_harmless_texts_also_use_now_and_then_is_learned(spark):
+    # "Grobnak" is a made-up insult. It takes many endings, and one in ten harmless texts has it once.
+    def text(n):
+        uses = 4 if n % 4 == 0 else n % 10 == 1
+        return prose(n, 120) + "".join(f" grobnak{chr(97 + (n + use) % 26)}" for use in range(uses))
+
+    known = labels(spark, [(n, int(n % 4 == 0)) for n in range(300)])
+    documents = corpus(spark, [(n, text(n)) for n in range(400)])
+    model = fit_toxicity_model(documents, known)
+    assert model.lexicon == ("grobnak",)
+    assert rows(drop_toxic(documents, model).select("doc_id")) == [(n,) for n in range(400) if n % 4]
+
+
 def test_held_out_documents_of_the_sample_corpus(sample_scores, sample_tables):
     assert not re.search("Python|Exchange", plan_of(sample_scores))
     scores = sample_scores.toPandas()

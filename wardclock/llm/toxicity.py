@@ -53,19 +53,20 @@ FEATURES = (
 _WORD = r"[\p{L}\p{N}](?:\S*[\p{L}\p{M}\p{N}])?"
 _OBFUSCATION = r"[0-9@$!*#](?<=\p{L}.)[0-9@$!*#]*+\p{L}\S*+|[._-](?<=\p{L}.)\p{L}[._-]\p{L}\S*+"
 _SIGNS, _LETTERS = "013457@$!._-", "oieastasi"
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 10)
 _NEAR_WORDS = 5
 
 _FOLDS = 5
 _CALIBRATION_FOLDS = (0, 1)
 
-# The lexicon is chosen from so many candidate terms. A candidate, and an entry, must be so many times as common among
-# toxic texts as among harmless ones. An entry must supply so many hits to toxic texts that still lack some of theirs.
+# A lexicon fully marks a text with one hit, and one more per so many words. An entry must lower the squared error of
+# those marks by as much as two texts that go from wrong to right.
+_WORDS_PER_HIT = 100
+_MIN_GAIN = 2.0
+
+# Entries are chosen from so many candidate terms, each so many times as dense in toxic texts as in harmless ones.
 _CANDIDATE_TERMS = 3000
-_CANDIDATE_LIFT = 10
-_ENTRY_LIFT = 60
-_MIN_NEW_HITS = 5
-_HITS_PER_TEXT = 6
+_CANDIDATE_LIFT = 5
 
 
 @dataclass(frozen=True)
@@ -121,12 +122,14 @@ def _score_rows(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def with_features(texts: DataFrame, lexicon: Sequence[str]) -> DataFrame:
     """Add the ``FEATURES`` of a non-null ``text``. Densities and rates are per word; an empty text has all zeros."""
     listed = {**LEXICONS, "second_person": SECOND_PERSON}
+    listed_words, shortest = [entry for entries in listed.values() for entry in entries], _STEM_LENGTHS[0]
 
     def hit(word: Column, place: Column) -> Column:
-        is_listed = word.isin([entry for entries in listed.values() for entry in entries])
-        is_learned = reduce(or_, (term.isin(list(lexicon)) for term in _terms_of(word)))
+        # Its first letters rule out nearly every word with a single lookup.
+        may_hit = word.substr(1, shortest).isin([entry[:shortest] for entry in (*listed_words, *lexicon)])
+        is_hit = reduce(or_, (term.isin(list(lexicon)) for term in _terms_of(word)), word.isin(listed_words))
         kind = F.coalesce(*(F.when(word.isin(entries), name) for name, entries in listed.items()), F.lit("learned"))
-        return F.when(is_listed | is_learned, F.struct(kind.alias("kind"), place.alias("place")))
+        return F.when(may_hit & is_hit, F.struct(kind.alias("kind"), place.alias("place")))
 
     def distance(one: Column, following: Column) -> Column:
         is_directed = (one["kind"] == "second_person") != (following["kind"] == "second_person")
@@ -215,7 +218,7 @@ def fit_toxicity_model(
 
         hits = _candidate_hits(examples, base_rate).toArrow().to_pandas()
         folds = [
-            with_features(examples.where(F.col("fold") == fold), _choose_lexicon(hits[hits.fold != fold], base_rate))
+            with_features(examples.where(F.col("fold") == fold), _choose_lexicon(hits[hits.fold != fold]))
             for fold in range(_FOLDS)
         ]
         reduce(DataFrame.union, folds).drop("text").write.parquet(f"{work}/features")
@@ -234,59 +237,55 @@ def fit_toxicity_model(
         isotonic = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, labelCol="toxic")
         calibration = isotonic.setPredictionCol("toxicity").fit(ensemble.transform(for_calibration))
         sample.unpersist()
-    return ToxicityModel(_choose_lexicon(hits, base_rate), PipelineModel([assembler, ensemble, calibration]), base_rate)
+    return ToxicityModel(_choose_lexicon(hits), PipelineModel([assembler, ensemble, calibration]), base_rate)
 
 
 def _candidate_hits(examples: DataFrame, base_rate: float) -> DataFrame:
-    """How often each example uses each of the ``_CANDIDATE_TERMS`` terms that speak most for toxicity."""
-    worded = _with_words(examples)
-    terms = worded.select("example", "fold", "toxic", F.explode_outer("words").alias("word")).withColumn(
-        "term", F.explode(F.array_distinct(F.array(*_terms_of(F.col("word")))))
-    )
-    in_toxic = (
-        terms.where(F.col("toxic") == 1)
-        .groupBy("term", "example")
-        .count()
-        .groupBy("term")
-        .agg(F.count("*").alias("toxic_texts"), F.sum(F.least("count", F.lit(_HITS_PER_TEXT))).alias("evidence"))
-        .where((F.col("evidence") >= _MIN_NEW_HITS) & (F.col("toxic_texts") > 1))
+    """The ``mark`` that each example gets from each of the ``_CANDIDATE_TERMS`` terms that speak most for toxicity."""
+    mark, is_toxic = F.col("mark"), F.col("toxic") == 1
+    term = F.explode(F.array_distinct(F.array(*_terms_of(F.col("word")))))
+    words = (
+        _with_words(examples)
+        .withColumn("mark", 1 / (1 + F.size("words") / _WORDS_PER_HIT))
+        .select("example", "fold", "toxic", mark.cast("decimal(8, 7)"), F.explode_outer("words").alias("word"))
     )
-    own_terms = F.flatten(F.transform(F.array_distinct("words"), lambda word: F.array(*_terms_of(word))))
-    in_harmless = (
-        worded.where(F.col("toxic") == 0)
-        .select(F.explode(F.array_distinct(own_terms)).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("harmless_texts"))
-    )
-    least_toxic_texts = _CANDIDATE_LIFT * base_rate / (1 - base_rate) * F.coalesce("harmless_texts", F.lit(0))
+    # Decimal sums do not depend on the order of the rows, so neither does the choice of candidates.
     candidates = (
-        in_toxic.join(in_harmless, "term", "left")
-        .where(F.col("toxic_texts") >= least_toxic_texts)
-        .orderBy(F.desc("evidence"), "term")
+        words.groupBy("word")
+        .agg(F.sum(F.when(is_toxic, mark)).alias("in_toxic"), F.sum(F.when(~is_toxic, mark)).alias("in_harmless"))
+        .withColumn("term", term)
+        .groupBy("term")
+        .agg(F.sum("in_toxic").alias("in_toxic"), F.coalesce(F.sum("in_harmless"), F.lit(0)).alias("in_harmless"))
+        .where(F.col("in_toxic") / base_rate >= _CANDIDATE_LIFT * F.col("in_harmless") / (1 - base_rate))
+        .orderBy(F.desc("in_toxic"), "term")
         .limit(_CANDIDATE_TERMS)
     )
-    used = terms.join(F.broadcast(candidates), "term", "left_semi")
-    return used.groupBy("term", "example", "fold", "toxic").agg(F.count("*").alias("uses"))
+    used = words.withColumn("term", term).join(F.broadcast(candidates), "term", "left_semi")
+    return used.groupBy("term", "example", "fold", "toxic").agg(F.sum(mark).cast("double").alias("mark"))
 
 
-def _choose_lexicon(hits: pd.DataFrame, base_rate: float) -> tuple[str, ...]:
-    """Greedily pick the telling term that adds most hits to the toxic texts that still lack some.
+def _choose_lexicon(hits: pd.DataFrame) -> tuple[str, ...]:
+    """Greedily add the term that brings the texts' summed marks, capped at 1, closest to their labels.
 
-    The ordinary words of a much-copied toxic text look telling too, but add nothing once its real insults are picked.
+    A stray use of an ambiguous word in a harmless text costs little, so such words are learned too. The ordinary words
+    of a much-copied toxic text look telling as well, but gain nothing once its real insults are picked.
     """
-    labels_by_term = hits.groupby("term").toxic
-    toxic_texts = labels_by_term.transform("sum")
-    harmless_texts = labels_by_term.transform("count") - toxic_texts
-    is_telling = (toxic_texts > 1) & (toxic_texts * (1 - base_rate) >= _ENTRY_LIFT * base_rate * harmless_texts)
-    usable = hits[is_telling & (hits.toxic == 1)]
-    term_numbers, terms = pd.factorize(usable.term, sort=True)
-    owners, examples = pd.factorize(usable.example)
-
-    uses, lacking, lexicon = usable.uses.to_numpy(copy=True), np.full(len(examples), _HITS_PER_TEXT), []
-    while (gains := np.bincount(term_numbers, np.minimum(uses, lacking[owners]))).max(initial=0) >= _MIN_NEW_HITS:
-        lexicon.append(terms[gains.argmax()])
-        own = term_numbers == gains.argmax()
-        lacking[owners[own]] -= np.minimum(uses[own], lacking[owners[own]])
-        # A longer term with this stem would only count the same words again.
-        uses[terms.str.startswith(lexicon[-1])[term_numbers]] = 0
-    return tuple(lexicon)
+    hits = hits.sort_values(["term", "example"])
+    term_numbers, terms = pd.factorize(hits.term)
+    owners, examples = pd.factorize(hits.example)
+    labels, marks = hits.toxic.to_numpy(), hits.mark.to_numpy(copy=True)
+
+    totals, lexicon = np.zeros(len(examples)), []
+    while True:
+        raised = np.minimum(totals[owners] + marks, 1)
+        gains = np.bincount(term_numbers, (labels - totals[owners]) ** 2 - (labels - raised) ** 2)
+        if gains.max(initial=0) < _MIN_GAIN:
+            return tuple(lexicon)
+        # Of stems that gain about the same, the longest matches the fewest words that the examples lack.
+        best = (gains * (1 + np.minimum(terms.str.len().to_numpy(), _STEM_LENGTHS[-1]) / 100)).argmax()
+        entry, own = terms[best], term_numbers == best
+        lexicon.append(entry)
+        totals[owners[own]] = raised[own]
+        # A longer or shorter form of this stem would only count the same words again.
+        is_related = np.array([term.startswith(entry) or entry.startswith(term) for term in terms])
+        marks[is_related[term_numbers]] = 0
