@@ -15,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardclock.operators.joins import fits_in_broadcast
+from wardclock.storage.workspace import new_folder
+
 PART_TYPE = "struct<type:string, text:string, uri:string, width:int, height:int, seconds:double, pages:int>"
 
 TURN, BODY, END = "<|turn|>", "<|body|>", "<|end|>"
@@ -161,30 +164,40 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers each turn's role and text, each ended by a line break, and ``loss_sha256`` the text under
     the loss mask. Such a digest cannot be built from parts, so this audit holds one conversation's text in one row.
+    Only the conversations that go on beyond their first segment are shuffled for that.
     """
+    spark = segments.sparkSession
+    path = new_folder(spark, "long-conversations")
+    segments.where(~F.col("segment").eqNullSafe(0)).select("conv_id").distinct().write.parquet(path)
+    long_ids = spark.read.parquet(path).toDF("long_id")
+    if fits_in_broadcast(long_ids):
+        long_ids = F.broadcast(long_ids)
+
     turns = F.transform(parse_turns(F.col("formatted")), lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     read_back = F.struct(
         F.col("segment").isNull().alias("is_last"),
         "segment",
         turns.alias("turns"),
         text_under_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+        F.length("formatted").alias("formatted_chars"),
+        F.size("attachments").alias("n_attachments"),
+        "attachment_tokens",
     )
-    whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sum(F.size("attachments")).alias("n_attachments"),
-        F.sum("attachment_tokens").alias("attachment_tokens"),
-    )
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = segments.join(long_ids, is_long, "left_anti").select("conv_id", F.array(read_back).alias("segments"))
+    long = segments.join(long_ids, is_long, "left_semi").groupBy("conv_id").agg(F.sort_array(F.collect_list(read_back)))
+
+    def summed(field: str) -> Column:
+        return F.aggregate(f"segments.{field}", F.lit(0).cast("long"), lambda total, part: total + part).alias(field)
+
     all_turns, loss = F.flatten("segments.turns"), F.array_join("segments.loss", "")
-    return whole.select(
+    return short.union(long).select(
         "conv_id",
         F.size(all_turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_attachments",
-        "attachment_tokens",
+        *map(summed, ("formatted_chars", "n_attachments", "attachment_tokens")),
     )
 
 
