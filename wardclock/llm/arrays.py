@@ -70,10 +70,14 @@ class WordMemo:
 
     def look_up(self, words: pa.Array) -> pa.Array:
         """The result for each of ``words``. Only distinct words that are not remembered are computed."""
+        coded = words.cast(pa.string()).dictionary_encode()
+        slots = self._slots_of(coded.dictionary)
+        return self._results.take(slots).take(coded.indices)
+
+    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the result of each of the ``distinct`` words is kept, once the missing ones have been added."""
         self._make_room()
         self._clock += 1
-        coded = words.cast(pa.string()).dictionary_encode()
-        distinct = coded.dictionary
         # Probing the small table of this call's words is cheaper than hashing all remembered words into a large one.
         hits = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(hits >= 0)
@@ -88,7 +92,9 @@ class WordMemo:
             self._results = pa.concat_arrays([self._results, self._compute(new_words.to_pylist())])
             self._words = pa.concat_arrays([self._words, new_words])
             self._last_used = np.append(self._last_used, np.full(len(missing), self._clock, np.int32))
-        return self._results.take(slots).take(coded.indices)
+        # Arrow's allocator would keep the outgrown arrays, which come to several times the size of the live ones.
+        pa.default_memory_pool().release_unused()
+        return slots
 
     def _make_room(self) -> None:
         if len(self) > self._capacity:

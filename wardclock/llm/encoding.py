@@ -6,7 +6,9 @@ wherever that pattern is sure to split it, and the ids of its words looked up. A
 
 import json
 import os
+import re
 import string
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ _BYTE_KINDS[list(string.whitespace.encode())] |= _SPACE
 _BYTE_KINDS[list(b'!"#$%&()*+,-./:;=?@')] |= _MARK
 
 _ID_LISTS = pa.list_(pa.uint32())
-_TEXTS_PER_CALL = 1000
+_TEXTS_PER_CALL = 250
 
 
 class Encoder:
@@ -50,7 +52,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self.by_word = _is_word_local(json.loads(definition))
-        self._memo = WordMemo(self._encode_each, _ID_LISTS)
+        self._memo = WordMemo(partial(_encode_words, self._tokenizer), _ID_LISTS)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, each text's followed by ``end_id``, and the offsets of the texts."""
@@ -58,16 +60,36 @@ class Encoder:
             words, first_words = cut_into_words(texts)
             lists = self._memo.look_up(words)
         else:
-            lists, first_words = self._encode_each(texts.to_pylist()), np.arange(len(texts) + 1)
+            lists, first_words = _encode_each(self._tokenizer, texts.to_pylist()), np.arange(len(texts) + 1)
         offsets = lists.offsets.to_numpy()[first_words]
         return np.insert(lists.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_each(self, texts: list[str]) -> pa.Array:
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        return pa.array([result.ids for call in calls for result in encode(call, add_special_tokens=False)], _ID_LISTS)
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    # Spark runs one task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return pa.array([result.ids for call in calls for result in encode(call)], _ID_LISTS)
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    """Like ``_encode_each``, with less overhead per word: many go in as one text, with a special token after each.
+
+    A tokenizer splits at its special tokens before anything else, and those in angle brackets cannot overlap.
+    """
+    special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    if special and all(re.fullmatch(r"<[^<>]+>", content) for content in special):
+        separator, starts = min(special), range(0, len(words), _TEXTS_PER_CALL)
+        texts = (separator.join(words[start : start + _TEXTS_PER_CALL]) + separator for start in starts)
+        results = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.concatenate([np.array(result.ids, np.uint32) for result in results])
+        ends = np.flatnonzero(ids == special[separator])
+        # There are more if a word holds the separator itself.
+        if len(ends) == len(words):
+            offsets = np.append(0, ends - np.arange(len(ends)))
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.delete(ids, ends))
+    return _encode_each(tokenizer, words)
 
 
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
