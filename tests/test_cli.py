@@ -36,6 +36,20 @@ def test_extract_takes_settings_publishes_and_resumes(spark, sources, tmp_path,
     assert capsys.readouterr().out.count(": kept") == 14
 
 
+def test_loads_exports_and_late_batches_take_the_same_settings(spark, sources, tmp_path):
+    short_stays, late = ["--min-stay-hours", "4"], Hospital()
+    main(["load-year", sources, f"{tmp_path}/years", "2150", *short_stays])
+    assert rows(spark.read.parquet(f"{tmp_path}/years").select("discharge_year", "hr")) == [(2150, 70)]
+    main(["export-challenge", sources, f"{tmp_path}/export", *short_stays])
+    assert (tmp_path / "export/1.psv").exists()
+
+    late.chart(1, "09:30", HEART_RATE, 90)
+    main(["merge-late", sources, f"{tmp_path}/merged", *short_stays])
+    main(["merge-late", sources, f"{tmp_path}/merged", *short_stays, "--batch", "1", late.write(tmp_path / "late")])
+    merged = UpsertTable(spark, f"{tmp_path}/merged/table").read()
+    assert rows(merged.select("hr", "merge_action")) == [(80, "updated")]
+
+
 def test_a_job_is_saved(spark, sources, tmp_path):
     main(["job", "load_sources", sources, "--save", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 29

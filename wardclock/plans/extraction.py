@@ -17,6 +17,7 @@ from wardclock.catalogue import CHART, FEATURES, LAB, FeatureCatalogue, load_cat
 from wardclock.functions import floor_hour, hours_between, name_list
 from wardclock.operators.distributions import CELL, STAY_HOUR, hourly_medians, hourly_panel
 from wardclock.operators.joins import join_within
+from wardclock.session import run_together
 from wardclock.settings import BROAD_STUDY, DEFAULT_SETTINGS, Settings
 from wardclock.storage.workspace import new_folder
 
@@ -64,24 +65,38 @@ def sepsis_dataset(
     turning off ``with_antibiotics`` leaves out the other columns and saves computing them; the rows and all remaining
     values are the same.
     """
-    catalogue = catalogue or load_catalogue(spark, folder)
-    vital_names, lab_names = catalogue.features(CHART), catalogue.features(LAB)
-    wanted = {*vital_names, *lab_names} if features is None else set(features)
-    if unknown := wanted.difference(vital_names, lab_names):
+    # Opening a table or counting the stays is mostly waiting, so independent steps are prepared at the same time.
+    cohort, catalogue = run_together(
+        spark,
+        [
+            lambda: icu_cohort(spark, folder, settings) if cohort is None else cohort,
+            lambda: catalogue or load_catalogue(spark, folder),
+        ],
+    )
+    known = {*catalogue.features(CHART), *catalogue.features(LAB)}
+    wanted = known if features is None else set(features)
+    if unknown := wanted - known:
         raise ValueError(f"unknown features: {sorted(unknown)}")
     needed = wanted | {"sbp", "dbp"} if "map" in wanted else wanted
 
-    if cohort is None:
-        cohort = icu_cohort(spark, folder, settings)
-    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
-    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), cohort, catalogue)
-    vitals = hourly_panel(readings, [name for name in vital_names if name in needed])
-    labs = hourly_panel(results, [name for name in lab_names if name in needed], joined_on=ADMISSION)
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort, settings)
-    exposure = None
-    if with_antibiotics:
-        exposure = hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort, settings)
-    return assemble_dataset(cohort, vitals, labs, exposure, onsets, settings).drop(*(needed - wanted))
+    def panel(table: str, on: list[str]) -> DataFrame:
+        events, rules = spark.read.parquet(f"{folder}/{table}.parquet"), catalogue.for_table(table)
+        names = [name for name in catalogue.features(table) if name in needed]
+        # Without any feature only the hours matter, so no value is cleaned.
+        measured = clean_measurements(events, rules) if names else events.where(has_rule_and_number(rules))
+        other_keys = [key for key in on if key != "stay_id"]
+        return hourly_panel(join_within(measured, cohort.select(*STAY_BOUNDS, *other_keys), on), names, other_keys)
+
+    def exposure() -> DataFrame | None:
+        if not with_antibiotics:
+            return None
+        return hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort, settings)
+
+    def onsets() -> DataFrame:
+        return accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort, settings)
+
+    stages = run_together(spark, [partial(panel, CHART, ["stay_id"]), partial(panel, LAB, ADMISSION), exposure, onsets])
+    return assemble_dataset(cohort, *stages, settings).drop(*(needed - wanted))
 
 
 def sepsis_dataset_custom(spark: SparkSession, folder: str, settings: Settings = BROAD_STUDY) -> DataFrame:
@@ -362,6 +377,11 @@ def hourly_exposure(orders: DataFrame, cohort: DataFrame, settings: Settings = D
     )
 
 
+def has_rule_and_number(catalogue: FeatureCatalogue) -> Column:
+    """Whether an event counts as a measurement. Unlike a join with the rules, this is pushed down to the scan."""
+    return F.col("itemid").isin(catalogue.itemids) & F.col("valuenum").isNotNull()
+
+
 def clean_measurements(events: DataFrame, catalogue: FeatureCatalogue) -> DataFrame:
     """The events that have a rule and a number, with their ``feature`` and their ``value`` in the feature's unit.
 
@@ -371,8 +391,7 @@ def clean_measurements(events: DataFrame, catalogue: FeatureCatalogue) -> DataFr
     number = F.col("valuenum")
     converted = F.when(F.col("fahrenheit"), (number - 32) * 5 / 9).otherwise(number)
     return (
-        # The join alone would do, but only this filter is pushed down to the scan.
-        events.where(F.col("itemid").isin(catalogue.itemids) & number.isNotNull())
+        events.where(has_rule_and_number(catalogue))
         .join(F.broadcast(rules), "itemid")
         .withColumn("value", F.when(number.between(F.col("valid_low"), F.col("valid_high")), converted))
         .drop("valid_low", "valid_high", "fahrenheit")

@@ -16,7 +16,9 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution leaves an oversized join partition whole if splitting it would cost the next step a
     # shuffle. Here that next step pre-aggregates, so the split is always the cheaper choice.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Whole-stage code for a row with all features is one long method, which the JVM never compiles beyond 8000 bytes.
+    # Whole-stage code for a row with all features is one long method, which the JVM compiles late or, beyond 8000
+    # bytes, never. Such stages run faster as separate operators, although wider tables are then scanned row by row.
+    "spark.sql.codegen.maxFields": "32",
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

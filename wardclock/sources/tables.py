@@ -1,7 +1,7 @@
 """The source tables: their declared schemas, their validation, and the ingestion of laboratory dumps."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardclock.catalogue import LAB
+from wardclock.session import run_together
 
 # A folder that holds `<table>.parquet` for each table, or a mapping from each table to its catalog name.
 Location = str | Mapping[str, str]
@@ -142,17 +143,18 @@ def load_sources(spark: SparkSession, location: Location) -> DataFrame:
 
 def open_sources(spark: SparkSession, location: Location) -> dict[str, DataFrame]:
     """The seven tables of the extraction by name, or a ``SourceError`` if one is unusable. No row is read."""
-    sources = {}
-    for name in REQUIRED_COLUMNS:
+
+    def open_one(name: str) -> DataFrame:
         try:
             if isinstance(location, Mapping):
-                table = spark.table(location[name])
-            else:
-                table = spark.read.parquet(f"{location}/{name}.parquet")
+                return conform(spark.table(location[name]), name)
+            return conform(spark.read.parquet(f"{location}/{name}.parquet"), name)
         except (KeyError, AnalysisException) as error:
             raise SourceError(f"table {name} cannot be read from {location}") from error
-        sources[name] = conform(table, name)
-    return sources
+
+    # Listing files and reading footers is mostly waiting, so the tables are opened together.
+    tables = run_together(spark, [partial(open_one, name) for name in REQUIRED_COLUMNS])
+    return dict(zip(REQUIRED_COLUMNS, tables, strict=True))
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:

@@ -18,7 +18,7 @@ from wardclock.functions import hour_number
 from wardclock.models.logistic import LogisticModel
 from wardclock.operators.distributions import STAY_HOUR
 from wardclock.operators.joins import join_within, merge_runs
-from wardclock.plans.extraction import ADMISSION, clean_measurements, icu_cohort
+from wardclock.plans.extraction import ADMISSION, clean_measurements, has_rule_and_number, icu_cohort
 from wardclock.plans.updates import SPAN_COLUMNS, spans_to_redo
 from wardclock.settings import DEFAULT_SETTINGS, Settings
 from wardclock.sources.tables import conform
@@ -80,7 +80,7 @@ def start_chart_intake(
 
     return (
         conform(chartevents, CHART)
-        .where(F.col("itemid").isin(rules.itemids) & number.isNotNull())
+        .where(has_rule_and_number(rules))
         .writeStream.foreachBatch(sort_out)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .option("checkpointLocation", f"{output}/progress")
