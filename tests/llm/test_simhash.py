@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.hospitals import frame, rows
@@ -93,5 +94,16 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert rows(kept.select("doc_id", "row")) == [(doc_id, "mine") for doc_id in (None, -7, 1, 4, 5, 5, 8, 9)]
 
 
+def test_a_large_group_of_copies_is_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    groups = near_duplicate_groups(corpus(session, [(doc_id, prose(1, 10)) for doc_id in range(4000)]))
+    per_task = groups.groupBy(F.spark_partition_id(), "component_id").count().toPandas()
+    assert set(per_task.component_id) == {0}
+    assert per_task["count"].sum() == 4000
+    assert per_task["count"].max() < 1000
+
+
 def test_an_empty_corpus(spark):
     assert near_duplicate_groups(corpus(spark, [])).isEmpty()

@@ -12,7 +12,7 @@ from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,6 +27,9 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _LINKS_AT_ONCE = 1 << 17
 
+# A group of copies learns its keeper in up to so many separate parts, so that no task holds all its rows.
+_SALTS = 1024
+
 # Where a document without an id ranks.
 _LAST_ID = 2**63 - 1
 
@@ -50,8 +53,10 @@ def near_duplicate_groups(
     Repeated rows each get their row. Other columns are ignored, and an empty table gives no rows.
     """
     prints = _store_fingerprints(documents, shingle_words)
+    salted = prints.withColumn("salt", F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), _SALTS))
+    keepers = salted.select("fingerprint", "salt").distinct().join(_keepers(prints, max_distance), "fingerprint")
     component_id = F.nullif(F.col("keeper.id_rank"), F.lit(_LAST_ID)).alias("component_id")
-    return prints.join(_keepers(prints, max_distance), "fingerprint").select("doc_id", "fingerprint", component_id)
+    return salted.join(keepers, ["fingerprint", "salt"]).select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -125,11 +130,16 @@ def _keepers(prints: DataFrame, max_distance: int) -> DataFrame:
 
     components = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "leader")
     distinct.join(components, "fingerprint").write.parquet(f"{folder}/linked")
-    linked = spark.read.parquet(f"{folder}/linked")
+    linked = spark.read.parquet(f"{folder}/linked").withColumn("salt", F.pmod(F.xxhash64("fingerprint"), _SALTS))
 
-    keepers = linked.join(linked.groupBy("leader").agg(F.min("earliest").alias("keeper")), "leader")
-    found = distinct.join(keepers.select("fingerprint", "keeper"), "fingerprint", "left")
-    return found.withColumn("keeper", F.coalesce("keeper", "earliest"))
+    # The window sees at most one row per salt of a group.
+    keepers = (
+        linked.groupBy("leader", "salt")
+        .agg(F.min("earliest").alias("earliest"))
+        .select("leader", "salt", F.min("earliest").over(Window.partitionBy("leader")).alias("keeper"))
+    )
+    found = linked.join(keepers, ["leader", "salt"]).select("fingerprint", "keeper")
+    return distinct.join(found, "fingerprint", "left").withColumn("keeper", F.coalesce("keeper", "earliest"))
 
 
 def close_links(
