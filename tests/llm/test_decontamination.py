@@ -3,10 +3,18 @@
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tests.hospitals import frame, rows
-from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, prose, stored_documents
-from wardclock.llm.decontamination import benchmark_leaks, drop_contaminated, find_contamination, with_templates
+from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, plan_of, prose, stored_documents
+from wardclock.llm.decontamination import (
+    benchmark_leaks,
+    drop_contaminated,
+    find_contamination,
+    screen_windows,
+    suspect_texts,
+    with_templates,
+)
 
 QUESTION = (
     "{0} walks {2} {3} to school with {1}. On the way home {4} walks the same road but {5} takes the bus."
@@ -82,6 +90,24 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert rows(kept.select("doc_id", "text")) == in_order([*ODD_DOCUMENTS, (0, "1," * 50_000)])
 
 
+def test_the_screen_for_a_large_benchmark_loses_no_window_and_passes_few_others(without_broadcast):
+    windows = without_broadcast.range(12_000_000).withColumn("hash", F.xxhash64("id"))
+    is_known = F.col("id") < 10_000_000
+    passed = screen_windows(windows, windows.where(is_known).select("hash"))
+    known, others = passed.agg(F.count_if(is_known), F.count_if(~is_known)).first()
+    assert known == 10_000_000
+    assert others < 0.06 * 2_000_000
+
+
+def test_copies_collapse_before_texts_are_shuffled(without_broadcast):
+    documents = corpus(without_broadcast, [*((n, ITEM) for n in range(500)), (500, prose(1, 50)), (501, None)])
+    known = with_templates(benchmark(without_broadcast), 8).select(F.explode("hashes").alias("hash"))
+    suspects = suspect_texts(documents, known, 8)
+    plan = plan_of(suspects)
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("partial_first(text")
+    assert rows(suspects.select("text")) == [(ITEM,)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(corpus(spark, []), benchmark(spark)).isEmpty()
     assert rows(find_contamination(corpus(spark, [(1, ITEM)]), benchmark(spark, []))) == [(1, False, 0, *[None] * 3)]

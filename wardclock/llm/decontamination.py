@@ -4,10 +4,12 @@
 templates are hash-joined. Matches at one offset form an alignment, which counts only if its slots are consistent:
 where the item repeats a value the document must repeat one too, and the other way round.
 
-Bare hashes screen the whole corpus. Only the distinct texts with a hit are shuffled and aligned.
+Bare hashes screen the whole corpus, behind a Bloom filter that is broadcast even where the benchmark is too large for
+that. Only the distinct texts with a hit are aligned.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,11 @@ FUNCTION_WORDS = """
 # Words, numbers and unit signs. Other marks and all spacing are dropped.
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[\p{N}\p{Sc}%°]"
 
+# The Bloom filter has at most 2 ** 20 blocks of 64 bits, and a window sets four bits of one block. With ten million
+# windows in it, about one other window in twenty passes.
+_FILTER_BLOCK_BITS = 20
+_FILTER_PROBES = 4
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -121,30 +128,51 @@ def with_templates(texts: DataFrame, window: int) -> DataFrame:
     return texts
 
 
+def screen_windows(windows: DataFrame, known: DataFrame) -> DataFrame:
+    """Every row of ``windows`` whose ``hash`` is in ``known``, and a few others, without shuffling ``windows``."""
+    block = F.shiftrightunsigned("hash", 64 - _FILTER_BLOCK_BITS)
+    places = (F.shiftright("hash", 6 * probe).bitwiseAND(63).cast("int") for probe in range(_FILTER_PROBES))
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    blocks = known.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits"))
+    may_be_known = (block == F.col("block")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return windows.join(F.broadcast(blocks), may_be_known, "left_semi")
+
+
+def suspect_texts(documents: DataFrame, known: DataFrame, window: int) -> DataFrame:
+    """``text_key`` and ``text`` of each distinct text that has a window whose ``hash`` is in ``known``."""
+    spark = documents.sparkSession
+    path = new_folder(spark, "suspects")
+    texts = documents.select(F.sha1("text").alias("text_key"), "text")
+    hashes = with_templates(texts, window).select("text_key", F.explode_outer("hashes").alias("hash"))
+    (
+        screen_windows(hashes, known)
+        .join(F.broadcast(known) if fits_in_broadcast(known) else known, "hash", "left_semi")
+        .select("text_key")
+        .distinct()
+        .write.parquet(path)
+    )
+    keys = spark.read.parquet(path)
+    if fits_in_broadcast(keys):
+        return texts.join(F.broadcast(keys), "text_key", "left_semi").distinct()
+    # Copies collapse in each task before the shuffle, so that no group of them is a hot key of the join.
+    return texts.dropDuplicates(["text_key"]).join(keys, "text_key")
+
+
 def _leaking_texts(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row per contaminated text: its ``text_key``, ``n_items``, and what is known of the ``best`` covered item."""
     spark = documents.sparkSession
     folder = new_folder(spark, "contamination")
     _item_windows(benchmark, rules).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
-    known = items.select("hash").distinct()
-    if fits_in_broadcast(known):
-        known = F.broadcast(known)
-
-    texts = documents.select(F.sha1("text").alias("text_key"), "text")
-    hashes = with_templates(texts, rules.window).select("text_key", F.explode_outer("hashes").alias("hash"))
-    hashes.join(known, "hash", "left_semi").select("text_key").distinct().write.parquet(f"{folder}/suspects")
-    suspect_keys = spark.read.parquet(f"{folder}/suspects")
-    if fits_in_broadcast(suspect_keys):
-        suspect_keys = F.broadcast(suspect_keys)
-    suspects = texts.join(suspect_keys, "text_key", "left_semi").distinct()
+    known = items.select("hash")
+    suspects = suspect_texts(documents, known, rules.window)
 
     def window(code: Column, start: Column) -> Column:
         values = F.slice("values", start + 1, rules.window)
         return F.struct(code.alias("hash"), start.alias("doc_start"), values.alias("doc_values"))
 
     windows = with_templates(suspects, rules.window).select("text_key", F.inline(F.transform("hashes", window)))
-    matches = windows.join(known, "hash", "left_semi").join(items, "hash")
+    matches = screen_windows(windows, known).join(items, "hash")
     best = F.min_by(F.struct("item_id", "coverage", "changed_slots"), F.struct(-F.col("coverage"), "item_id", "item"))
     leaks = _held_items(matches, rules).groupBy("text_key").agg(F.count("*").alias("n_items"), best.alias("best"))
     leaks.write.parquet(f"{folder}/leaks")
