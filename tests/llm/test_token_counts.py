@@ -38,9 +38,10 @@ def library_counts(documents, pieces):
     st.lists(st.text("abé", max_size=9), max_size=15),
 )
 def test_counts_equal_the_best_of_all_segmentations_with_ties_to_the_shortest(pieces, words):
-    trie = ForwardTrie(pieces, max_nodes=25)
+    trie, shallow = ForwardTrie(pieces, max_nodes=25), ForwardTrie(pieces, max_depth=3)
     for word in words:
-        assert trie.insert(word) == min((-score, count) for score, count in segmentations(word, pieces))[1]
+        best = min((-score, count) for score, count in segmentations(word, pieces))[1]
+        assert trie.insert(word) == shallow.insert(word) == best
 
 
 def test_a_shared_prefix_is_scored_once():
@@ -49,6 +50,12 @@ def test_a_shared_prefix_is_scored_once():
     assert len(trie) == len("ababb")
 
 
+def test_a_long_text_without_spaces_is_counted_whole_in_few_nodes():
+    trie = ForwardTrie({"a": -1.0, "b": -1.0, "c": -1.0, "abc": -1.5})
+    assert trie.insert("abc" * 50_000 + "é") == 50_002
+    assert len(trie) < 1000
+
+
 def test_the_sample_corpus_equals_a_unigram_tokenizer_and_is_close_to_the_models_own_merges(spark, sample_tables):
     documents = stored_documents(sample_tables)
     counts = rows(unigram_token_counts(spark, sample_tables).drop("n_bytes"))

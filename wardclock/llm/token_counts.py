@@ -8,6 +8,7 @@ every pre-token that it has met before.
 
 import math
 import os
+from collections import deque
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -26,6 +27,10 @@ WORD_START = "▁"
 # A character without a piece is spelled in bytes, and scores this much below the least likely piece.
 _FALLBACK_PENALTY = 10.0
 _MAX_NODES = 200_000
+_MAX_DEPTH = 256
+
+# A node's number, and the forward score and token count of its prefix.
+Node = tuple[int, float, int]
 
 
 def unigram_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -80,16 +85,19 @@ def sentencepiece_scores(model_path: str | Path) -> dict[str, float]:
 class ForwardTrie:
     """A trie of pre-tokens in which each node knows the best segmentation of its prefix.
 
-    Beyond ``max_nodes`` it starts afresh, which bounds its memory and changes no count.
+    Beyond ``max_nodes`` it starts afresh. Text without spaces makes pre-tokens of any length, so nodes deeper than
+    ``max_depth`` are scored but not stored. Both bound its memory, and neither changes a count.
     """
 
-    def __init__(self, pieces: Mapping[str, float], max_nodes: int = _MAX_NODES) -> None:
+    def __init__(self, pieces: Mapping[str, float], max_nodes: int = _MAX_NODES, max_depth: int = _MAX_DEPTH) -> None:
         # Every ending of a piece, so that the search backwards from a node stops as soon as no piece can match.
         self._endings = {piece[cut:]: -math.inf for piece in pieces for cut in range(1, len(piece))} | dict(pieces)
         self._fallback = min(pieces.values(), default=0.0) - _FALLBACK_PENALTY
+        self._longest_piece = max([1, *map(len, pieces)])
         self._max_nodes = max_nodes
-        # From a parent's number and a character, packed into one integer, to the child's number, score and count.
-        self._nodes: dict[int, tuple[int, float, int]] = {}
+        self._max_depth = max_depth
+        # From a parent's number and a character, packed into one integer, to the child.
+        self._nodes: dict[int, Node] = {}
 
     def __len__(self) -> int:
         return len(self._nodes)
@@ -105,18 +113,21 @@ class ForwardTrie:
         if len(nodes) > self._max_nodes:
             nodes.clear()
         node = (0, 0.0, 0)
-        path = [node]
-        for character in pre_token:
+        # No piece starts at an older ancestor than these.
+        path = deque([node], self._longest_piece)
+        for end, character in enumerate(pre_token[: self._max_depth], 1):
             edge = node[0] << 21 | ord(character)
             node = nodes.get(edge)
             if node is None:
-                node = nodes[edge] = self._next_node(pre_token, path)
+                node = nodes[edge] = self._next_node(pre_token, end, path)
             path.append(node)
-        return node[2]
+        for end in range(self._max_depth + 1, len(pre_token) + 1):
+            path.append(self._next_node(pre_token, end, path))
+        return path[-1][2]
 
-    def _next_node(self, pre_token: str, path: list[tuple[int, float, int]]) -> tuple[int, float, int]:
-        """The node after ``path``: the best of the pieces that end here, each added to the ancestor it starts at."""
-        end, score_of = len(path), self._endings.get
+    def _next_node(self, pre_token: str, end: int, path: deque[Node]) -> Node:
+        """The node after ``path``: the best piece that stops at ``end``, added to the ancestor that it starts at."""
+        score_of = self._endings.get
         _, score, count = path[-1]
         last = pre_token[end - 1]
         own = score_of(last, -math.inf)
@@ -124,11 +135,11 @@ class ForwardTrie:
             score, count = score + own, count + 1
         else:
             score, count = score + self._fallback, count + len(last.encode())
-        for start in range(end - 2, -1, -1):
-            own = score_of(pre_token[start:end])
+        for size in range(2, len(path) + 1):
+            own = score_of(pre_token[end - size : end])
             if own is None:
                 break
-            _, before, tokens = path[start]
+            _, before, tokens = path[-size]
             before += own
             if before > score or (before == score and tokens < count - 1):
                 score, count = before, tokens + 1
