@@ -53,13 +53,20 @@ class WordMemo:
     """Remembers what ``compute`` gave for recent words. Arrow arrays hold them in a fraction of a dict's memory.
 
     Inside a broadcast variable, each Python worker fills a copy of its own and keeps it for all its tasks of a job.
+    The least recently used words are forgotten beyond ``capacity`` words or, as a text without spaces is one long word,
+    beyond ``max_bytes`` of them.
     """
 
     def __init__(
-        self, compute: Callable[[list[str]], pa.Array], result_type: pa.DataType, capacity: int = 1_500_000
+        self,
+        compute: Callable[[list[str]], pa.Array],
+        result_type: pa.DataType,
+        capacity: int = 1_500_000,
+        max_bytes: int = 24 << 20,
     ) -> None:
         self._compute = compute
         self._capacity = capacity
+        self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self._results = pa.array([], result_type)
         self._last_used = np.zeros(0, np.int32)
@@ -97,7 +104,9 @@ class WordMemo:
         return slots
 
     def _make_room(self) -> None:
-        if len(self) > self._capacity:
+        sizes = pc.binary_length(self._words).to_numpy()
+        if len(self) > self._capacity or sizes.sum() > self._max_bytes:
             recent = np.argsort(-self._last_used, kind="stable")[: self._capacity * 2 // 3]
+            recent = recent[offsets_of(sizes[recent])[1:] <= self._max_bytes * 2 // 3]
             self._words, self._results = self._words.take(recent), self._results.take(recent)
             self._last_used = self._last_used[recent]

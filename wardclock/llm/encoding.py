@@ -8,13 +8,14 @@ import json
 import os
 import re
 import string
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wardclock.llm.arrays import WordMemo, binary_runs, flat_bytes
+from wardclock.llm.arrays import WordMemo, binary_runs, bounded_runs, flat_bytes
 
 # The split pattern of word-level BPE vocabularies: contractions, letters, single digits and other marks.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -40,7 +41,10 @@ _BYTE_KINDS[list(string.whitespace.encode())] |= _SPACE
 _BYTE_KINDS[list(b'!"#$%&()*+,-./:;=?@')] |= _MARK
 
 _ID_LISTS = pa.list_(pa.uint32())
+
+# The library needs some hundred bytes of memory for each character of a call.
 _TEXTS_PER_CALL = 250
+_CHARACTERS_PER_CALL = 64_000
 
 
 class Encoder:
@@ -65,12 +69,17 @@ class Encoder:
         return np.insert(lists.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
+def _calls(texts: list[str]) -> Iterator[list[str]]:
+    """Consecutive runs of ``texts`` within both limits of a call. A longer text is a call of its own."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)).clip(min=_CHARACTERS_PER_CALL // _TEXTS_PER_CALL)
+    return (texts[run] for run in bounded_runs(sizes, _CHARACTERS_PER_CALL))
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
     # Spark runs one task per core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
     encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    return pa.array([result.ids for call in calls for result in encode(call)], _ID_LISTS)
+    return pa.array([result.ids for call in _calls(texts) for result in encode(call)], _ID_LISTS)
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
@@ -80,8 +89,8 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
     """
     special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
     if special and all(re.fullmatch(r"<[^<>]+>", content) for content in special):
-        separator, starts = min(special), range(0, len(words), _TEXTS_PER_CALL)
-        texts = (separator.join(words[start : start + _TEXTS_PER_CALL]) + separator for start in starts)
+        separator = min(special)
+        texts = (separator.join(call) + separator for call in _calls(words))
         results = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         ids = np.concatenate([np.array(result.ids, np.uint32) for result in results])
         ends = np.flatnonzero(ids == special[separator])
