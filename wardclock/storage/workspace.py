@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardclock.storage import files
 
@@ -33,6 +33,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back, so that they are computed once and survive an executor."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def work_folder(spark: SparkSession) -> Iterator[str]:
     """Keep all intermediate tables made inside the ``with`` block in one new folder, and remove it at the end.
