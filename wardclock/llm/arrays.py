@@ -9,6 +9,18 @@ import pyarrow.compute as pc
 # Tasks work on this much text at a time, whatever batch size Spark hands them. A longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
 
+# Odd multipliers with well-spread bits, from the SplitMix64 generator.
+_SPREAD, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+
+
+def mix(first: np.ndarray, second: np.ndarray | int = 1) -> np.ndarray:
+    """A 64-bit hash of each unsigned 64-bit value, or of each ordered pair of them."""
+    hashes = first * _SPREAD
+    hashes += second
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _SCRAMBLE
+    return hashes
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs begins, followed by where the last one ends."""
