@@ -87,18 +87,20 @@ class Hospital:
             "icustays", stay_id=stay, subject_id=stay, hadm_id=stay, first_careunit=unit, intime=intime, outtime=outtime
         )
 
-    def chart(self, stay: int, time: Time, item: int, value: float | None, stored: Time = None) -> None:
-        self.add(CHART, stay_id=stay, subject_id=stay, charttime=time, itemid=item, valuenum=value, storetime=stored)
+    def chart(self, stay: int, time: Time, item: int, value: float | None, stored: Time = None, **more: object) -> None:
+        ids = {"stay_id": stay, "subject_id": stay}
+        self.add(CHART, **ids, charttime=time, itemid=item, valuenum=value, storetime=stored, **more)
 
     def lab(self, stay: int, time: Time, item: int, value: float | None, **columns: object) -> None:
         ids = {"labevent_id": len(self.tables[LAB]), "subject_id": stay, "hadm_id": stay}
         self.add(LAB, **{**ids, "charttime": time, "itemid": item, "valuenum": value, **columns})
 
     def order(self, stay: int | None, drug: str | None, start: Time, stop: Time) -> None:
-        self.add("antibiotic", stay_id=stay, antibiotic=drug, starttime=start, stoptime=stop)
+        self.add("antibiotic", stay_id=stay, subject_id=stay, antibiotic=drug, starttime=start, stoptime=stop)
 
     def suspect(self, stay: int, suspicion: Time, sofa: Time, confirmed: bool | None = True) -> None:
-        self.add("sepsis3", stay_id=stay, suspected_infection_time=suspicion, sofa_time=sofa, sepsis3=confirmed)
+        times = {"suspected_infection_time": suspicion, "sofa_time": sofa}
+        self.add("sepsis3", stay_id=stay, subject_id=stay, **times, sofa_score=2 + stay % 3, sepsis3=confirmed)
 
     def write(self, folder: Path) -> str:
         folder.mkdir(parents=True, exist_ok=True)
@@ -124,6 +126,7 @@ def disorderly_hospital(seed: int, patients: int = 45) -> Hospital:
         if chance.random() < 0.95:
             discharged = admitted + timedelta(days=patient % 5) if patient % 11 else None
             outcome = {"dischtime": discharged, "hospital_expire_flag": chance.choice([0, 0, 1, None])}
+            outcome["admission_type"] = "urgent" if patient % 6 else "observation"
             hospital.add("admissions", hadm_id=patient, subject_id=patient, admittime=admitted, **outcome)
         intime = admitted + timedelta(minutes=chance.choice([-30, 0, 60, 95]), microseconds=chance.choice([0, 0, 1]))
         for number in range(chance.choice([1, 1, 2, 3])):
@@ -133,6 +136,8 @@ def disorderly_hospital(seed: int, patients: int = 45) -> Hospital:
     hospital.chart(9999, "08:00", HEART_RATE, 80)
     hospital.suspect(9999, "08:00", "09:00")
     hospital.order(9999, "Alfa", "08:00", None)
+    for row in (*hospital.tables["antibiotic"], *hospital.tables["sepsis3"]):
+        row["subject_id"] = (row["stay_id"] or 0) // 10
     for rule in STANDARD_RULES[::2]:
         label, unit = chance.choice([rule.feature, None]), chance.choice([None, " MMHG", ""])
         hospital.add("item_dictionary", itemid=rule.itemid, item_label=label, unitname=unit)

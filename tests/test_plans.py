@@ -1,9 +1,11 @@
 """The physical plans have the shape that lets them scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 
+from tests.hospitals import HEART_RATE, LACTATE, Hospital, at, rows
 from wardclock.audits.features import gaps_between_readings
 from wardclock.plans import extraction, reports, updates
 
@@ -63,3 +65,33 @@ def test_a_job_with_several_datasets_scans_each_event_table_once(spark, sample_t
     result = job(spark, sample_tables)
     plans = "".join(map(plan_of, [*written, result]))
     assert plans.count("chartevents.parquet") == plans.count("labevents.parquet") == 1
+
+
+def most_rows_generated(plan) -> int:
+    """The largest number of rows that any generator of an executed plan gave."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return most_rows_generated(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if name == "Generate" else 0
+    return max(own, 0, *(most_rows_generated(plan.children().apply(n)) for n in range(plan.children().size())))
+
+
+def test_an_open_order_in_an_endless_stay_costs_no_second_scan_and_few_rows(either_session, tmp_path_factory, plan_of):
+    hospital, much_later = Hospital(), datetime(5000, 1, 1)
+    hospital.admit(1, "08:00", datetime(9999, 12, 31, 23, 59))
+    hospital.admit(2, "08:00", "20:00")
+    for stay, time in [(1, "09:00"), (1, "11:00"), (1, much_later), (2, "09:00"), (2, much_later)]:
+        hospital.chart(stay, time, HEART_RATE, 70)
+        hospital.lab(stay, time, LACTATE, 2)
+    hospital.order(1, "Alfa", "10:00", None)
+    hospital.order(1, "Beta", "11:30", "12:00")
+    dataset = extraction.sepsis_dataset(either_session, hospital.write(tmp_path_factory.mktemp("open")))
+    dataset = dataset.select("stay_id", "hour", "lactate", "antibiotics_used")
+    assert plan_of(dataset).count("chartevents.parquet") == plan_of(dataset).count("labevents.parquet") == 1
+    assert rows(dataset) == [
+        (1, at("09:00"), 2, None),
+        (1, at("11:00"), 2, "Alfa; Beta"),
+        (1, much_later, 2, "Alfa"),
+        (2, at("09:00"), 2, None),
+    ]
+    assert 0 < most_rows_generated(dataset._jdf.queryExecution().executedPlan()) < 1100

@@ -1,5 +1,6 @@
 """Resumed runs, yearly loads and late batches all end up equal to a build from scratch."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tests.hospitals import DAY_NUMBER, HEART_RATE, LACTATE, Hospital, at, rows,
 from wardclock import STANDARD_CATALOGUE, Settings, StageStore, run_extraction
 from wardclock.catalogue import LAB
 from wardclock.plans import updates
-from wardclock.plans.run import measure_results, store_dataset, store_input_stages
+from wardclock.plans.run import measure_results, refresh_extraction, store_dataset, store_input_stages
 from wardclock.plans.updates import MaintainedDataset, load_discharge_years
 from wardclock.sources.tables import REQUIRED_COLUMNS, open_sources
 from wardclock.specs import spec_sql
@@ -31,7 +32,7 @@ def test_a_run_that_fails_in_the_lab_stage_resumes_there(spark, disorderly_table
         run_extraction(location, StageStore(session, str(tmp_path)))
     assert not (tmp_path / "sepsis_dataset").exists()
     spark.range(5).toDF("stay_id").write.parquet(f"{tmp_path}/labs_hourly", mode="append")
-    finished = ["icu_cohort", "vitals_hourly", "antibiotic_hours"]
+    finished = ["icu_cohort", "vitals_hourly", "antibiotic_hours", "sepsis_onsets"]
     before = [file_states(tmp_path / name) for name in finished]
 
     sources[LAB].createOrReplaceTempView(LAB)
@@ -52,6 +53,53 @@ def test_another_label_horizon_redoes_only_the_assembly(spark, disorderly_tables
     assert rebuilt(Settings(lead_hours=12)) == ["sepsis_dataset"]
 
 
+def test_a_scheduled_run_redoes_exactly_what_reads_the_changed_labs(spark, tmp_path):
+    hospital, output = Hospital(), tmp_path / "out"
+    hospital.admit(1, "08:00", "20:00")
+    hospital.chart(1, "09:00", HEART_RATE, 70)
+    hospital.lab(1, "09:00", LACTATE, 2)
+    sources = hospital.write(tmp_path / "sources")
+
+    def kept():
+        results = refresh_extraction(spark, sources, str(output))
+        return [name for (name,) in rows(results.where(~results.rebuilt).select("result_name"))]
+
+    assert kept() == []
+    first_run = file_states(output)
+    assert len(kept()) == 14
+    assert file_states(output) == first_run
+
+    hospital.tables[LAB][0]["valuenum"] = 3
+    corrected = Path(hospital.write(tmp_path / "corrected"), "labevents.parquet")
+    Path(sources, corrected.name).write_bytes(corrected.read_bytes())
+    assert kept() == ["antibiotic_hours", "icu_cohort", "sepsis_onsets", "vitals_hourly"]
+    assert file_states(output / "vitals_hourly").items() <= first_run.items()
+    assert rows(spark.read.parquet(f"{output}/sepsis_dataset").select("hr", "lactate")) == [(70, 3)]
+    behind_the_report = json.loads((output / "report_summary/_SOURCES").read_text())
+    assert behind_the_report.keys() == REQUIRED_COLUMNS.keys()
+    assert behind_the_report[LAB]["bytes"] == corrected.stat().st_size
+
+
+def test_each_source_redoes_the_stages_that_read_it(spark, tmp_path):
+    sources = Hospital().write(tmp_path / "sources")
+
+    def rebuilt_after_rewriting(*tables, location=sources):
+        for table in tables:
+            Path(sources, f"{table}.parquet").touch()
+        store = StageStore(spark, f"{tmp_path}/out", resume=True)
+        inputs = store_input_stages(location, store, Settings(), STANDARD_CATALOGUE)
+        return " ".join(name for name, stage in inputs._asdict().items() if not stage.reused)
+
+    assert rebuilt_after_rewriting() == rebuilt_after_rewriting("icustays") == "cohort vitals labs exposure onsets"
+    for table in ("patients", "admissions"):
+        assert rebuilt_after_rewriting(table) == "cohort vitals exposure onsets"
+    assert rebuilt_after_rewriting("chartevents", "sepsis3") == "vitals onsets"
+    # Nothing can be known of a table without files, so what reads it is always redone.
+    tables = open_sources(spark, sources)
+    tables["antibiotic"] = spark.createDataFrame([], tables["antibiotic"].schema)
+    assert rebuilt_after_rewriting(location=tables) == rebuilt_after_rewriting(location=tables) == "exposure"
+
+
 def test_a_yearly_load_takes_whole_stays_and_leaves_other_years_alone(spark, tmp_path, monkeypatch):
     hospital = Hospital()
     hospital.admit(1, "08:00", "20:00")

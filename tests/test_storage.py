@@ -182,3 +182,27 @@ def test_a_read_of_some_days_opens_only_their_files(spark, table):
 def test_a_table_of_another_layout_is_not_reused(spark, table):
     with pytest.raises(ValueError, match="another layout"):
         UpsertTable.open_or_create(spark, table.folder, ENTRIES, "time", ["value", "time"])
+
+
+def test_after_fifty_batches_a_read_opens_few_files_and_few_are_kept(spark, table, tmp_path):
+    table.commit(0, entries(spark, a=0, b=0, c=0))
+    for batch in range(1, 50):
+        table.commit(batch, entries(spark, a=batch), deletes=entries(spark, b=0) if batch == 20 else None)
+    assert rows(table.read().drop("time")) == [("a", 49), ("c", 0)]
+    assert rows(table.read(47).drop("time")) == [("a", 47), ("c", 0)]
+    assert len(table.read().inputFiles()) <= 6
+    assert len(list(tmp_path.rglob("*.parquet"))) < 25
+    with pytest.raises(ValueError, match="compacted since"):
+        table.read(30)
+
+
+def test_compaction_keeps_appended_rows_with_their_batches_and_deletes_no_earlier_run(spark, tmp_path):
+    earlier = UpsertTable.open_or_create(spark, str(tmp_path), ENTRIES, "time")
+    earlier.commit(0, entries(spark, a=1, b=1))
+    table = UpsertTable(spark, str(tmp_path))
+    table.commit(1, entries(spark, a=1))
+    table.compact(1, min_folders=2)
+    table.delete_superseded()
+    assert [folder.split("/")[-2:] for folder in table.superseded()] == [[f"day={DAY_NUMBER}", "batch=0"]]
+    assert rows(table.read().drop("time")) == [("a", 1), ("a", 1), ("b", 1)]
+    assert rows(table.changes(0).select("key")) == [("a",), ("b",)]

@@ -117,6 +117,33 @@ def test_readings_wait_for_their_stay_to_close_and_follow_its_correction(spark,
     assert hours_after_a_start({1: "18:00", 2: "20:00", 3: "20:00"}) == [(1, 9), (2, 9), (3, 9), (4, 9)]
 
 
+def test_a_batch_of_one_reading_among_many_stays_handles_only_its_own(without_broadcast, tmp_path, monkeypatch):
+    spark, hospital, settled = without_broadcast, Hospital(), []
+    for stay in range(300):
+        hospital.admit(stay, "08:00", "20:00")
+        hospital.chart(stay, "09:00", HEART_RATE, 70)
+    hospital.chart(7, "09:30", HEART_RATE, 90)
+    sources = hospital.write(tmp_path / "sources")
+    (tmp_path / CHART).mkdir()
+
+    def deliver(name, records):
+        pq.write_table(arrow_table(COLUMN_TYPES[CHART], records), tmp_path / CHART / name)
+        feed = spark.readStream.schema(SCHEMAS[CHART]).parquet(f"{tmp_path}/{CHART}")
+        panels.maintain_vitals_hourly(feed, sources, f"{tmp_path}/out").awaitTermination()
+
+    def join_and_note(events, stays, on, join=panels.join_within):
+        settled.append(rows(stays.select("stay_id")))
+        return join(events, stays, on)
+
+    deliver("0.parquet", hospital.tables[CHART][:-1])
+    monkeypatch.setattr(panels, "join_within", join_and_note)
+    monkeypatch.delattr("wardclock.streaming.feeds.select_cohort")
+    deliver("1.parquet", hospital.tables[CHART][-1:])
+    assert settled == [[(7,)]]
+    assert rows(UpsertTable(spark, f"{tmp_path}/out/table").changes(1).select("stay_id", "hr")) == [(7, 80)]
+    assert not list(tmp_path.glob("out/stays/*/batch=1"))
+
+
 @pytest.mark.parametrize("stream", ["intake", "sessions"])
 def test_a_batch_reads_nothing_of_long_past_days(spark, tmp_path, stream):
     hospital = Hospital()

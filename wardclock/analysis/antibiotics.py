@@ -11,14 +11,15 @@ from wardclock.functions import hour_number, hours_between, name_list
 from wardclock.operators.distributions import STAY_HOUR
 from wardclock.operators.joins import merge_runs
 from wardclock.plans.extraction import accept_onsets, align_hours, hourly_regimens, icu_cohort, kept_orders
+from wardclock.sources.tables import Location, read_source
 from wardclock.storage.workspace import new_folder
 
 
-def time_to_antibiotics(spark: SparkSession, folder: str) -> DataFrame:
+def time_to_antibiotics(spark: SparkSession, folder: Location) -> DataFrame:
     """For each onset: whether an antibiotic was already running, and how soon the next order began."""
     cohort = icu_cohort(spark, folder)
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort).select("stay_id", "sepsis_time")
-    orders = kept_orders(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort)
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort).select("stay_id", "sepsis_time")
+    orders = kept_orders(read_source(spark, folder, "antibiotic"), cohort)
 
     started_before = F.col("starttime") < F.col("sepsis_time")
     still_runs = F.coalesce("stoptime", "icu_outtime") >= F.col("sepsis_time")
@@ -41,9 +42,9 @@ def time_to_antibiotics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def antibiotic_courses(spark: SparkSession, folder: str) -> DataFrame:
+def antibiotic_courses(spark: SparkSession, folder: Location) -> DataFrame:
     """Merge overlapping and renewed orders of one drug into courses without an uncovered hour."""
-    named = spark.read.parquet(f"{folder}/antibiotic.parquet").where(F.col("antibiotic").isNotNull())
+    named = read_source(spark, folder, "antibiotic").where(F.col("antibiotic").isNotNull())
     drug = ["stay_id", "antibiotic"]
     # A stay keeps at most one row per drug and hour, however many orders it has.
     spans = (
@@ -63,10 +64,10 @@ def antibiotic_courses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def antibiotic_regimen_changes(spark: SparkSession, folder: str) -> DataFrame:
+def antibiotic_regimen_changes(spark: SparkSession, folder: Location) -> DataFrame:
     """List each hour in which a stay's set of antibiotics starts, widens, narrows, switches or stops."""
     cohort = icu_cohort(spark, folder)
-    named = spark.read.parquet(f"{folder}/antibiotic.parquet").where(F.col("antibiotic").isNotNull())
+    named = read_source(spark, folder, "antibiotic").where(F.col("antibiotic").isNotNull())
     hourly = hourly_regimens(kept_orders(named, cohort))
 
     kind = (
@@ -88,11 +89,11 @@ def antibiotic_regimen_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def antibiotic_days_of_therapy(spark: SparkSession, folder: str) -> DataFrame:
+def antibiotic_days_of_therapy(spark: SparkSession, folder: Location) -> DataFrame:
     """Days of therapy per 1,000 stay-days for each care unit and month; two drugs on one day count twice."""
     cohort = icu_cohort(spark, folder)
-    named = spark.read.parquet(f"{folder}/antibiotic.parquet").where(F.col("antibiotic").isNotNull())
-    units = spark.read.parquet(f"{folder}/icustays.parquet").select(
+    named = read_source(spark, folder, "antibiotic").where(F.col("antibiotic").isNotNull())
+    units = read_source(spark, folder, "icustays").select(
         "stay_id", F.coalesce("first_careunit", F.lit("(unknown)")).alias("care_unit")
     )
     stay_days = cohort.join(units, "stay_id").withColumn(
@@ -118,14 +119,14 @@ def antibiotic_days_of_therapy(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def antibiotic_frequent_sets(spark: SparkSession, folder: str, one_in: int = 500) -> DataFrame:
+def antibiotic_frequent_sets(spark: SparkSession, folder: Location, one_in: int = 500) -> DataFrame:
     """Find every set of antibiotics that shares at least one in 500 treated hours, alone or with others.
 
     The sets are mined by parallel FP-growth. ``lift`` says how much more often a set occurs than if its drugs were
     given independently.
     """
     work = new_folder(spark, "frequent-sets")
-    named = spark.read.parquet(f"{folder}/antibiotic.parquet").where(F.col("antibiotic").isNotNull())
+    named = read_source(spark, folder, "antibiotic").where(F.col("antibiotic").isNotNull())
     hourly_regimens(kept_orders(named, icu_cohort(spark, folder))).select("regimen").write.parquet(f"{work}/baskets")
     baskets = spark.read.parquet(f"{work}/baskets")
 

@@ -12,10 +12,11 @@ from wardclock.catalogue import FEATURES
 from wardclock.functions import TOLERANCE
 from wardclock.operators.distributions import STAY_HOUR, describe
 from wardclock.plans.extraction import icu_cohort, sepsis_dataset
+from wardclock.sources.tables import Location
 from wardclock.storage.workspace import new_folder
 
 
-def feature_profile(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+def feature_profile(spark: SparkSession, folder: Location, features: Sequence[str] = FEATURES) -> DataFrame:
     """Describe the coverage and distribution of every feature, in septic and in other hours.
 
     There is one row per feature and label, with exact quartiles, even if the feature is never measured.
@@ -44,7 +45,7 @@ def feature_profile(spark: SparkSession, folder: str, features: Sequence[str] =
     return coverage.join(distributions, keys, "left")
 
 
-def feature_correlations(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+def feature_correlations(spark: SparkSession, folder: Location, features: Sequence[str] = FEATURES) -> DataFrame:
     """Correlate every two features over the hours in which both were measured.
 
     Nothing is imputed, and rows are never combined with each other. Each feeds the running moments of just those
@@ -78,7 +79,7 @@ def feature_correlations(spark: SparkSession, folder: str, features: Sequence[st
     )
 
 
-def first_day_summary(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+def first_day_summary(spark: SparkSession, folder: Location, features: Sequence[str] = FEATURES) -> DataFrame:
     """Summarise each stay's first 24 hours feature by feature, the usual picture of condition on arrival.
 
     There is one row per stay and feature that has a value in an hour starting within a day of ICU admission.

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from wardclock.functions import hours_between
 from wardclock.operators.distributions import describe
 from wardclock.plans.extraction import accept_onsets, icu_cohort, sepsis_dataset
+from wardclock.sources.tables import Location, read_source
 from wardclock.storage.workspace import new_folder
 
 
-def sepsis_incidence_cube(spark: SparkSession, folder: str) -> DataFrame:
+def sepsis_incidence_cube(spark: SparkSession, folder: Location) -> DataFrame:
     """Tabulate onsets, deaths and stay length by unit, gender and age, with every subtotal as 'all'."""
     cohort, dimensions, path = icu_cohort(spark, folder), stay_groups(), new_folder(spark, "stay-outcomes")
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
-    admissions = spark.read.parquet(f"{folder}/admissions.parquet")
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort)
+    admissions = read_source(spark, folder, "admissions")
     (
         cohort.join(onsets, "stay_id", "left")
         .join(admissions.select("hadm_id", "hospital_expire_flag"), "hadm_id")
@@ -51,10 +52,10 @@ def stay_groups() -> dict[str, Column]:
     }
 
 
-def sepsis_free_survival(spark: SparkSession, folder: str) -> DataFrame:
+def sepsis_free_survival(spark: SparkSession, folder: Location) -> DataFrame:
     """Kaplan-Meier estimate of staying free of sepsis by hours in the ICU, for medical and other units."""
     cohort = icu_cohort(spark, folder)
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort)
     stays = cohort.join(onsets, "stay_id", "left").withColumn("ended", F.least("sepsis_time", "icu_outtime"))
 
     onset = F.col("ended").eqNullSafe(F.col("sepsis_time"))
@@ -70,7 +71,7 @@ def sepsis_free_survival(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def summary_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def summary_rate_intervals(spark: SparkSession, folder: Location) -> DataFrame:
     """Put 95 % intervals on the label and antibiotic rates, allowing for a patient's hours being alike."""
     return bootstrap_rates(sepsis_dataset(spark, folder, features=()), ["sepsislabel", "antibiotic_flag"])
 

@@ -20,16 +20,17 @@ from wardclock.plans.extraction import (
     sepsis_dataset,
 )
 from wardclock.settings import Settings
+from wardclock.sources.tables import Location, read_source
 from wardclock.storage.workspace import new_folder
 
 # Each block of candidate controls is made of up to 2^5 smaller ones.
 _BLOCK_BITS = 5
 
 
-def onset_aligned_trajectories(spark: SparkSession, folder: str, reach_hours: int = 24) -> DataFrame:
+def onset_aligned_trajectories(spark: SparkSession, folder: Location, reach_hours: int = 24) -> DataFrame:
     """Trace the mean and median of each feature over septic stays, from a day before onset to a day after."""
     cohort, path = icu_cohort(spark, folder), new_folder(spark, "septic-stays")
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort)
     cohort.join(onsets, "stay_id", "left_semi").write.parquet(path)
     values = (
         sepsis_dataset(spark, folder, cohort=spark.read.parquet(path), with_antibiotics=False)
@@ -47,13 +48,13 @@ def onset_aligned_trajectories(spark: SparkSession, folder: str, reach_hours: in
     )
 
 
-def values_at_onset(spark: SparkSession, folder: str, max_age_hours: float = 24) -> DataFrame:
+def values_at_onset(spark: SparkSession, folder: Location, max_age_hours: float = 24) -> DataFrame:
     """Look up the last valid reading of every feature at each onset, and how old it was by then.
 
     The stays are cut down to the time before their onset first, so earlier and later events are not aggregated.
     """
     cohort, catalogue, path = icu_cohort(spark, folder), load_catalogue(spark, folder), new_folder(spark, "spans")
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort)
     (
         cohort.join(onsets, "stay_id")
         .withColumn("icu_intime", F.greatest("icu_intime", F.col("sepsis_time") - timedelta(hours=max_age_hours)))
@@ -61,8 +62,8 @@ def values_at_onset(spark: SparkSession, folder: str, max_age_hours: float = 24)
         .write.parquet(path)
     )
     before_onset = spark.read.parquet(path)
-    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), before_onset, catalogue)
-    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), before_onset, catalogue)
+    readings = chart_readings(read_source(spark, folder, "chartevents"), before_onset, catalogue)
+    results = lab_readings(read_source(spark, folder, "labevents"), before_onset, catalogue)
 
     is_valid = F.col("value").isNotNull()
     latest = (
@@ -76,7 +77,7 @@ def values_at_onset(spark: SparkSession, folder: str, max_age_hours: float = 24)
     return wanted.join(latest, ["stay_id", "feature"], "left").select(*latest.columns, age.alias("age_minutes"))
 
 
-def matched_onset_controls(spark: SparkSession, folder: str, controls: int = 4) -> DataFrame:
+def matched_onset_controls(spark: SparkSession, folder: Location, controls: int = 4) -> DataFrame:
     """Match each onset to similar stays that were still free of sepsis after the same time in the ICU.
 
     This is risk-set sampling, which keeps a case-control study free of bias by length of stay. A control is a cohort
@@ -85,7 +86,7 @@ def matched_onset_controls(spark: SparkSession, folder: str, controls: int = 4)
     then the nearest in admission time, then the smaller ids. A stay may serve several cases, and become one later.
     """
     cohort = icu_cohort(spark, folder)
-    sepsis3 = spark.read.parquet(f"{folder}/sepsis3.parquet")
+    sepsis3 = read_source(spark, folder, "sepsis3")
     facts = [F.struct("unit1", "unit2", "gender").alias("stratum"), "stay_id", "subject_id", "age", "icu_intime"]
 
     cases = (
@@ -189,12 +190,12 @@ def nearest_controls(cases: DataFrame, candidates: DataFrame, controls: int) ->
 
 
 def label_horizon_sweep(
-    spark: SparkSession, folder: str, leads: Sequence[int] = (0, 3, 6, 12, 24), warmups: Sequence[int] = (0, 4, 8)
+    spark: SparkSession, folder: Location, leads: Sequence[int] = (0, 3, 6, 12, 24), warmups: Sequence[int] = (0, 4, 8)
 ) -> DataFrame:
     """Count the onsets and positive labels under every combination of lead and warm-up, in one pass."""
     cohort = icu_cohort(spark, folder)
     dataset = sepsis_dataset(spark, folder, cohort=cohort, features=(), with_antibiotics=False)
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort, Settings(warmup_hours=min(warmups)))
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort, Settings(warmup_hours=min(warmups)))
 
     designs = {f"labels_{lead}_{warmup}": (lead, warmup) for lead, warmup in product(leads, warmups)}
     has_onset = {warmup: F.col("sepsis_time") >= F.col("icu_intime") + timedelta(hours=warmup) for warmup in warmups}

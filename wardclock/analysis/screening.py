@@ -10,6 +10,7 @@ from wardclock.functions import hours_between
 from wardclock.operators.distributions import STAY_HOUR
 from wardclock.operators.joins import merge_runs
 from wardclock.plans.extraction import accept_onsets, icu_cohort, sepsis_dataset
+from wardclock.sources.tables import Location, read_source
 
 # The features of the systemic inflammatory response (SIRS) screen, and for how many hours a value holds.
 SIRS_MAX_AGE_HOURS = {"temp": 4, "hr": 4, "resp": 4, "paco2": 24, "wbc": 24}
@@ -17,7 +18,7 @@ SIRS_MAX_AGE_HOURS = {"temp": 4, "hr": 4, "resp": 4, "paco2": 24, "wbc": 24}
 LOW_SBP = 90
 
 
-def sirs_screening(spark: SparkSession, folder: str) -> DataFrame:
+def sirs_screening(spark: SparkSession, folder: Location) -> DataFrame:
     """Score every hour of the dataset with the four-sign SIRS screen."""
     return sirs_scores(sepsis_dataset(spark, folder, features=SIRS_MAX_AGE_HOURS, with_antibiotics=False))
 
@@ -51,7 +52,7 @@ def carry_forward(panel: DataFrame, max_age_hours: Mapping[str, float]) -> DataF
 
 
 def screening_evaluation(
-    spark: SparkSession, folder: str, thresholds: Sequence[int] = (1, 2, 3, 4), catch_hours: float = 12
+    spark: SparkSession, folder: Location, thresholds: Sequence[int] = (1, 2, 3, 4), catch_hours: float = 12
 ) -> DataFrame:
     """Evaluate alarms at one to four SIRS signs, hour by hour and by how early they catch each onset.
 
@@ -59,7 +60,7 @@ def screening_evaluation(
     ``catch_hours`` before them, and how early the first such alarm came.
     """
     cohort = icu_cohort(spark, folder)
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort)
     dataset = sepsis_dataset(spark, folder, cohort=cohort, features=SIRS_MAX_AGE_HOURS, with_antibiotics=False)
 
     alarm, positive, lead = F.col("sirs_score") >= F.col("threshold"), F.col("sepsislabel") == 1, F.col("lead_hours")
@@ -94,7 +95,7 @@ def screening_evaluation(
     )
 
 
-def hypotension_episodes(spark: SparkSession, folder: str, min_hours: int = 2) -> DataFrame:
+def hypotension_episodes(spark: SparkSession, folder: Location, min_hours: int = 2) -> DataFrame:
     """Find unbroken runs of hours with low systolic pressure, with their lactate, treatment and labels."""
     low = sepsis_dataset(spark, folder, features=["sbp", "lactate"]).where(F.col("sbp") < LOW_SBP)
     episodes = merge_runs(

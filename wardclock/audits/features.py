@@ -20,10 +20,11 @@ from wardclock.plans.extraction import (
     sepsis_dataset,
     vitals_pressure,
 )
+from wardclock.sources.tables import Location, read_source
 from wardclock.storage.workspace import new_folder
 
 
-def pressure_mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
+def pressure_mapping_audit(spark: SparkSession, folder: Location) -> DataFrame:
     """Test whether the rules exchange mean and diastolic pressure.
 
     Under the right mapping the three pressures are in order, and the mean is close to its textbook estimate.
@@ -43,14 +44,14 @@ def pressure_mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
     return vitals_pressure(spark, folder).agg(mappings.alias("mappings")).select(F.inline("mappings"))
 
 
-def synonym_item_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def synonym_item_agreement(spark: SparkSession, folder: Location) -> DataFrame:
     """Compare the two items of a pooled feature, such as line and cuff pressure, in the hours that have both."""
     cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
     items_per_feature = Counter(rule.feature for rule in catalogue.rules)
     pooled = catalogue.for_features(*(name for name, items in items_per_feature.items() if items == 2))
-    stays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
-    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, pooled)
-    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), stays, pooled)
+    stays = read_source(spark, folder, "icustays").withColumnsRenamed(COHORT_NAMES)
+    readings = chart_readings(read_source(spark, folder, "chartevents"), cohort, pooled)
+    results = lab_readings(read_source(spark, folder, "labevents"), stays, pooled)
 
     difference = F.max_by("median_value", "itemid") - F.min_by("median_value", "itemid")
     charted, reported = (
@@ -74,12 +75,12 @@ def synonym_item_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.join(agreement, "feature", "left").fillna(0, ["paired_hours"])
 
 
-def plausible_range_refit(spark: SparkSession, folder: str) -> DataFrame:
+def plausible_range_refit(spark: SparkSession, folder: Location) -> DataFrame:
     """Derive each item's range from its data by repeated outlier removal, and hold it against the rule's."""
     catalogue, path = load_catalogue(spark, folder), new_folder(spark, "item-values")
     number, count = F.col("valuenum"), F.col("count")
     charted, reported = (
-        spark.read.parquet(f"{folder}/{table}.parquet")
+        read_source(spark, folder, table)
         .where(F.col("itemid").isin(catalogue.for_table(table).itemids) & (F.abs(number) < float("inf")))
         .groupBy("itemid", "valuenum")
         .count()
@@ -142,12 +143,12 @@ def clip_outliers(counts: DataFrame, deviations: float = 4, max_passes: int = 10
     return limits
 
 
-def measurement_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def measurement_gaps(spark: SparkSession, folder: Location) -> DataFrame:
     """Describe, per feature, the time between consecutive readings, to see whether hours are the right grain."""
     cohort, catalogue, path = icu_cohort(spark, folder), load_catalogue(spark, folder), new_folder(spark, "gaps")
-    stays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
-    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
-    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), stays, catalogue)
+    stays = read_source(spark, folder, "icustays").withColumnsRenamed(COHORT_NAMES)
+    readings = chart_readings(read_source(spark, folder, "chartevents"), cohort, catalogue)
+    results = lab_readings(read_source(spark, folder, "labevents"), stays, catalogue)
     (
         gaps_between_readings(readings)
         .union(gaps_between_readings(results))
@@ -202,15 +203,15 @@ def gaps_between_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def late_result_leakage(spark: SparkSession, folder: str) -> DataFrame:
+def late_result_leakage(spark: SparkSession, folder: Location) -> DataFrame:
     """Count, per feature, the hourly values that were unknown or different when their hour ended.
 
     A model trained on such values learns from information that it would not have had at the bedside.
     """
     cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
-    stays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
-    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
-    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), stays, catalogue)
+    stays = read_source(spark, folder, "icustays").withColumnsRenamed(COHORT_NAMES)
+    readings = chart_readings(read_source(spark, folder, "chartevents"), cohort, catalogue)
+    results = lab_readings(read_source(spark, folder, "labevents"), stays, catalogue)
 
     # Per stay, hour and feature: the median of all valid readings, and of those stored before the hour ended.
     on_time = F.count_if(F.col("storetime") < F.col("hour") + timedelta(hours=1))
@@ -238,7 +239,7 @@ def late_result_leakage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def feature_drift(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+def feature_drift(spark: SparkSession, folder: Location, features: Sequence[str] = FEATURES) -> DataFrame:
     """Follow each feature's coverage and level by quarter, to notice a retired item id or a change of unit.
 
     ``coverage_ratio`` is 1 if the feature is measured as often as in all quarters together. ``mean_shift`` is the
@@ -272,7 +273,7 @@ def feature_drift(spark: SparkSession, folder: str, features: Sequence[str] = FE
     )
 
 
-def dataset_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+def dataset_integrity_audit(spark: SparkSession, folder: Location) -> DataFrame:
     """Count the dataset's violations of six invariants that its users rely on. Every count should be 0."""
     catalogue = load_catalogue(spark, folder)
     return audit_dataset(sepsis_dataset(spark, folder, catalogue=catalogue), catalogue)

@@ -27,17 +27,18 @@ from wardclock.plans.extraction import (
     sepsis_dataset,
 )
 from wardclock.settings import DEFAULT_SETTINGS, Settings
+from wardclock.sources.tables import Location, read_source
 from wardclock.storage.workspace import new_folder
 
 
-def cohort_attrition(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def cohort_attrition(spark: SparkSession, folder: Location, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Show how many stays and patients survive each selection step, from all stays to the septic ones.
 
     A step keeps the stays that pass its test and all before it. A null fails.
     """
-    icustays = spark.read.parquet(f"{folder}/icustays.parquet")
-    patients = spark.read.parquet(f"{folder}/patients.parquet")
-    admissions = spark.read.parquet(f"{folder}/admissions.parquet")
+    icustays = read_source(spark, folder, "icustays")
+    patients = read_source(spark, folder, "patients")
+    admissions = read_source(spark, folder, "admissions")
     dataset = sepsis_dataset(spark, folder, settings, features=(), with_antibiotics=False)
 
     tests = {
@@ -69,12 +70,12 @@ def cohort_attrition(spark: SparkSession, folder: str, settings: Settings = DEFA
     return per_patient.agg(F.array(steps).alias("steps")).select(F.inline("steps")).fillna(0)
 
 
-def lost_hours_audit(spark: SparkSession, folder: str) -> DataFrame:
+def lost_hours_audit(spark: SparkSession, folder: Location) -> DataFrame:
     """Count, per cohort stay, the measured or treated hours that the dataset's choice of hours leaves out."""
     cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
-    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
-    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), cohort, catalogue)
-    exposure = hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort)
+    readings = chart_readings(read_source(spark, folder, "chartevents"), cohort, catalogue)
+    results = lab_readings(read_source(spark, folder, "labevents"), cohort, catalogue)
+    exposure = hourly_exposure(read_source(spark, folder, "antibiotic"), cohort)
     aligned = align_hours(
         vitals=readings.select(STAY_HOUR).distinct(),
         labs=results.select(STAY_HOUR).distinct(),
@@ -100,9 +101,9 @@ def lost_hours_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def clip_antibiotic_orders(spark: SparkSession, folder: str) -> DataFrame:
+def clip_antibiotic_orders(spark: SparkSession, folder: Location) -> DataFrame:
     """Show every drug order clipped to its stay, or the reason why the extraction drops it."""
-    orders = spark.read.parquet(f"{folder}/antibiotic.parquet")
+    orders = read_source(spark, folder, "antibiotic")
     kept = F.col("outcome") == "kept"
     covered = F.greatest(hour_number("clipped_stop") - hour_number("clipped_start") + 1, F.lit(0))
     return clip_orders(orders, icu_cohort(spark, folder)).select(
@@ -117,9 +118,9 @@ def clip_antibiotic_orders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def onset_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def onset_audit(spark: SparkSession, folder: Location, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Show why each suspected infection is accepted or rejected, as rejected stays become negatives."""
-    onsets = onset_times(spark.read.parquet(f"{folder}/sepsis3.parquet"), settings)
+    onsets = onset_times(read_source(spark, folder, "sepsis3"), settings)
     outcome = (
         F.when(F.col("icu_intime").isNull(), "no_cohort_stay")
         .when(~F.col("sepsis3").eqNullSafe(True), "not_sepsis")
@@ -133,15 +134,15 @@ def onset_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULT_S
     )
 
 
-def measurement_disposition(spark: SparkSession, folder: str) -> DataFrame:
+def measurement_disposition(spark: SparkSession, folder: Location) -> DataFrame:
     """Account for every raw reading and result, per item: used, masked or dropped, and why.
 
     A reading needs a stay of the cohort. A result needs any stay of its admission, and counts once even inside two.
     """
     rules = load_catalogue(spark, folder).to_frame(spark).withColumnRenamed("linksto", "table_name")
-    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
-    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
-    icustays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
+    chartevents = read_source(spark, folder, "chartevents")
+    labevents = read_source(spark, folder, "labevents")
+    icustays = read_source(spark, folder, "icustays").withColumnsRenamed(COHORT_NAMES)
     has_stay = F.lit(True).alias("has_stay")
 
     readings = chartevents.join(icu_cohort(spark, folder).select(*STAY_BOUNDS, has_stay), "stay_id", "left").select(
@@ -181,10 +182,10 @@ def measurement_disposition(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def recover_unlinked_labs(spark: SparkSession, folder: str) -> DataFrame:
+def recover_unlinked_labs(spark: SparkSession, folder: Location) -> DataFrame:
     """Find the stay of results that lack an admission id, by patient and time; the latest admitted wins."""
-    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
-    icustays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
+    labevents = read_source(spark, folder, "labevents")
+    icustays = read_source(spark, folder, "icustays").withColumnsRenamed(COHORT_NAMES)
     unlinked = labevents.where(F.col("hadm_id").isNull()).drop("hadm_id")
     since_admission = (F.col("charttime") - F.col("icu_intime")).alias("since_admission")
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardclock.catalogue import CHART, LAB, load_catalogue
 from wardclock.operators.joins import index_by_day
+from wardclock.sources.tables import Location, read_source
 
 ITEM = ["table_name", "itemid"]
 
@@ -21,18 +22,18 @@ _QUANTILE_ACCURACY = 1000
 _SKETCH_BITS = 14
 
 
-def source_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+def source_integrity_audit(spark: SparkSession, folder: Location) -> DataFrame:
     """Count the violations of twelve assumptions that the extraction makes about its sources.
 
     Event tables are counted per key before they meet their parent table, so a hot or null key is one row.
     """
-    icustays = spark.read.parquet(f"{folder}/icustays.parquet")
-    patients = spark.read.parquet(f"{folder}/patients.parquet")
-    admissions = spark.read.parquet(f"{folder}/admissions.parquet")
-    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
-    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
-    antibiotic = spark.read.parquet(f"{folder}/antibiotic.parquet")
-    sepsis3 = spark.read.parquet(f"{folder}/sepsis3.parquet")
+    icustays = read_source(spark, folder, "icustays")
+    patients = read_source(spark, folder, "patients")
+    admissions = read_source(spark, folder, "admissions")
+    chartevents = read_source(spark, folder, "chartevents")
+    labevents = read_source(spark, folder, "labevents")
+    antibiotic = read_source(spark, folder, "antibiotic")
+    sepsis3 = read_source(spark, folder, "sepsis3")
 
     known_stays = icustays.select("stay_id", F.lit(True).alias("has_stay"))
     owners = admissions.select("hadm_id", F.col("subject_id").alias("owner"), F.lit(True).alias("has_admission"))
@@ -104,14 +105,14 @@ def count_violations(groups: DataFrame, violations: Mapping[str, Column]) -> Dat
     return groups.agg(F.array(checks).alias("checks")).select(F.inline("checks"))
 
 
-def item_unit_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def item_unit_inventory(spark: SparkSession, folder: Location) -> DataFrame:
     """List the items and units in use, to find items without a rule and units that are not the expected one."""
 
     def unit_text(unit: str) -> Column:
         return F.when(F.trim(unit) != "", F.lower(F.trim(unit))).otherwise("(none)")
 
     charted, reported = (
-        spark.read.parquet(f"{folder}/{table}.parquet")
+        read_source(spark, folder, table)
         .groupBy(F.lit(table).alias("table_name"), "itemid", unit_text("valueuom").alias("unit_text"), "subject_id")
         .agg(F.count("*").alias("row_count"), F.count("valuenum").alias("numeric_rows"))
         for table in (CHART, LAB)
@@ -125,7 +126,7 @@ def item_unit_inventory(spark: SparkSession, folder: str) -> DataFrame:
             F.count("subject_id").alias("patient_count"),
         )
     )
-    dictionary = spark.read.parquet(f"{folder}/item_dictionary.parquet").select(
+    dictionary = read_source(spark, folder, "item_dictionary").select(
         "itemid", "item_label", unit_text("unitname").alias("expected")
     )
     rules = load_catalogue(spark, folder).to_frame(spark).withColumnRenamed("linksto", "table_name")
@@ -138,12 +139,12 @@ def item_unit_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_item_quantiles(
-    spark: SparkSession, folder: str, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
+    spark: SparkSession, folder: Location, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
     """Estimate percentiles of every item's finite raw values in one pass, with a mergeable sketch per item."""
     estimates = F.percentile_approx("valuenum", [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY)
     charted, reported = (
-        spark.read.parquet(f"{folder}/{table}.parquet")
+        read_source(spark, folder, table)
         .where(F.abs("valuenum") < float("inf"))
         .groupBy(F.lit(table).alias("table_name"), "itemid")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
@@ -153,10 +154,10 @@ def approx_item_quantiles(
     return charted.union(reported).select("*", by_percentile).select(*ITEM, "pct", "value_count", "estimate")
 
 
-def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_patients(spark: SparkSession, folder: Location) -> DataFrame:
     """Estimate how many patients have each item, per year and, by merging the yearly sketches, overall."""
     charted, reported = (
-        spark.read.parquet(f"{folder}/{table}.parquet")
+        read_source(spark, folder, table)
         .where(F.col("charttime").isNotNull())
         .groupBy(F.lit(table).alias("table_name"), "itemid", F.year("charttime").alias("year"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("subject_id", _SKETCH_BITS).alias("patients"))

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, fields, replace
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardclock.storage import files
+from wardclock.sources.tables import Location, has_source, read_source
 
 CHART = "chartevents"
 LAB = "labevents"
@@ -177,7 +177,8 @@ class FeatureCatalogue:
 STANDARD_CATALOGUE = FeatureCatalogue(STANDARD_RULES)
 
 
-def load_catalogue(spark: SparkSession, folder: str) -> FeatureCatalogue:
+def load_catalogue(spark: SparkSession, folder: Location) -> FeatureCatalogue:
     """The validated rules of the ``feature_rules`` table beside the sources, or the standard ones if there is none."""
-    path = f"{folder}/feature_rules.parquet"
-    return FeatureCatalogue.from_frame(spark.read.parquet(path)) if files.exists(spark, path) else STANDARD_CATALOGUE
+    if not has_source(spark, folder, "feature_rules"):
+        return STANDARD_CATALOGUE
+    return FeatureCatalogue.from_frame(read_source(spark, folder, "feature_rules", *_RULE_SCHEMA.names))

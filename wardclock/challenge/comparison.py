@@ -12,6 +12,7 @@ from wardclock.challenge.files import challenge_hours
 from wardclock.functions import hours_between
 from wardclock.operators.distributions import running_totals
 from wardclock.plans.extraction import accept_onsets, icu_cohort, sepsis_dataset
+from wardclock.sources.tables import Location, read_source
 
 # Whether male, and the age band.
 Stratum = tuple[bool, int]
@@ -24,9 +25,9 @@ FALSE_ALARM_COST, MISS_COST = 0.05, 2.0
 _SIDES = ("own", "challenge")
 
 
-def compare_with_challenge(spark: SparkSession, folder: str) -> DataFrame:
+def compare_with_challenge(spark: SparkSession, folder: Location) -> DataFrame:
     """Check feature by feature that the dataset is really on the same scale as the challenge's data."""
-    challenge = challenge_hours(spark.read.parquet(f"{folder}/challenge_files.parquet"))
+    challenge = challenge_hours(read_source(spark, folder, "challenge_files"))
     return compare_distributions(sepsis_dataset(spark, folder, with_antibiotics=False), challenge, FEATURES)
 
 
@@ -70,13 +71,13 @@ def compare_distributions(own: DataFrame, challenge: DataFrame, features: Sequen
     return listing.join(compared, "feature", "left").fillna(0, ["own_count", "challenge_count"])
 
 
-def cohort_raking_weights(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_raking_weights(spark: SparkSession, folder: Location) -> DataFrame:
     """Weight the cohort's stays so that their gender and age mix equals that of the challenge's patients."""
     age, gender = F.col("age"), F.col("gender")
     age_band = F.when(age < 45, 1).when(age < 65, 2).when(age < 80, 3).otherwise(4).alias("age_band")
     stays = icu_cohort(spark, folder).select("stay_id", gender.eqNullSafe("M").alias("is_male"), age_band)
     patients = (
-        challenge_hours(spark.read.parquet(f"{folder}/challenge_files.parquet"))
+        challenge_hours(read_source(spark, folder, "challenge_files"))
         .groupBy("file_name")
         .agg(F.min_by(gender, "line_no").alias("gender"), F.min_by(age, "line_no").alias("age"))
         .where(age.isNotNull())
@@ -116,10 +117,10 @@ def rake(sizes: Mapping[Stratum, int], target_sizes: Mapping[Stratum, int], swee
     return weights
 
 
-def screening_utility(spark: SparkSession, folder: str) -> DataFrame:
+def screening_utility(spark: SparkSession, folder: Location) -> DataFrame:
     """Score alarms at one to four SIRS signs by the challenge's utility, to compare them with published models."""
     cohort = icu_cohort(spark, folder)
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort)
     dataset = sepsis_dataset(spark, folder, cohort=cohort, features=SIRS_MAX_AGE_HOURS, with_antibiotics=False)
     return alarm_utility(sirs_scores(dataset), onsets, "sirs_score", thresholds=[1, 2, 3, 4])
 

@@ -15,7 +15,7 @@ from wardclock.functions import hour_number
 from wardclock.operators.joins import expand_to_hours
 from wardclock.plans.extraction import accept_onsets, icu_cohort, is_positive_hour, sepsis_dataset
 from wardclock.settings import DEFAULT_SETTINGS, Settings
-from wardclock.sources.tables import Intake
+from wardclock.sources.tables import Intake, Location, read_source
 from wardclock.storage.files import arrow_uri, replacing, write_bytes
 from wardclock.storage.workspace import new_folder
 
@@ -40,9 +40,9 @@ _VALUE_PATTERN = rf"(?:{MISSING}|-?[0-9]++(?:\.[0-9]++)?){_SEPARATOR_PATTERN}"
 _LINE_PATTERN = rf"\A(?:{_VALUE_PATTERN}){{{len(FIELDS) - 1}}}[01]\z"
 
 
-def load_challenge_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def load_challenge_files(spark: SparkSession, folder: Location, output: str | None = None) -> DataFrame:
     """Load the ``challenge_files`` table, quarantine its bad files and lines, and return the typed table."""
-    files = spark.read.parquet(f"{folder}/challenge_files.parquet")
+    files = read_source(spark, folder, "challenge_files")
     return ingest_challenge_files(files, output or new_folder(spark, "challenge")).table
 
 
@@ -110,7 +110,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 def export_challenge_files(
     spark: SparkSession,
-    folder: str,
+    folder: Location,
     output: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     catalogue: FeatureCatalogue | None = None,
@@ -121,7 +121,7 @@ def export_challenge_files(
     Its ``iculos`` counts the hours so far, and its ``hospadmtime`` looks back from ICU admission.
     """
     cohort, target = icu_cohort(spark, folder, settings), output or new_folder(spark, "export")
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort, settings)
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort, settings)
     dataset = sepsis_dataset(spark, folder, settings, catalogue, cohort=cohort, with_antibiotics=False)
 
     in_time = Window.partitionBy("stay_id").orderBy("hour")

@@ -5,6 +5,8 @@ falls in a daylight-saving gap. Interval arithmetic does not, so the time functi
 session time zone. Times are passed as column names.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ TOLERANCE = 1e-9
 # Earlier than any data, so that the distance from it is positive and truncates downwards.
 _ORIGIN = "0001-01-01 00:00:00"
 
+# The `hour_number` of the first hour of 1970.
+HOURS_BEFORE_1970 = 719_162 * 24
+
 
 def floor_hour(time: str) -> Column:
     """The start of the clock hour that holds ``time``."""
@@ -26,6 +31,11 @@ def hour_number(time: str) -> Column:
     return (F.col(time) - F.lit(_ORIGIN).cast("timestamp_ntz")).cast("interval hour").cast("bigint")
 
 
+def numbered_hour(number: Column) -> Column:
+    """The start of the clock hour with this ``hour_number``."""
+    return F.lit(_ORIGIN).cast("timestamp_ntz") + number * timedelta(hours=1)
+
+
 def hours_between(start: str, end: str) -> Column:
     """``end - start`` in fractional hours."""
     return (F.col(end) - F.col(start)).cast("decimal(18, 6)").cast("double") / 3600

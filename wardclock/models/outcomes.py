@@ -19,6 +19,7 @@ from wardclock.models.logistic import LogisticModel
 from wardclock.operators.distributions import running_totals
 from wardclock.plans.extraction import accept_onsets, icu_cohort, kept_orders, sepsis_dataset
 from wardclock.session import run_together
+from wardclock.sources.tables import Location, read_source
 from wardclock.storage.workspace import new_folder, work_folder
 
 HAZARD_TERMS = ("age", "male", "unit1", "septic", "treated")
@@ -42,7 +43,7 @@ _Z_95 = 1.959964
 _ARMS = ("early", "later")
 
 
-def sepsis_mortality_hazard(spark: SparkSession, folder: str) -> DataFrame:
+def sepsis_mortality_hazard(spark: SparkSession, folder: Location) -> DataFrame:
     """Estimate how the hazard of dying in hospital changes once sepsis begins and once antibiotics start.
 
     Each admission is followed from the start of its first cohort stay until a known discharge. ``septic`` and
@@ -50,9 +51,9 @@ def sepsis_mortality_hazard(spark: SparkSession, folder: str) -> DataFrame:
     to survive to get there. The other terms are age in decades, male gender and a medical unit.
     """
     cohort = icu_cohort(spark, folder)
-    admissions = spark.read.parquet(f"{folder}/admissions.parquet")
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
-    orders = kept_orders(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort)
+    admissions = read_source(spark, folder, "admissions")
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort)
+    orders = kept_orders(read_source(spark, folder, "antibiotic"), cohort)
 
     followed = (
         cohort.groupBy("hadm_id")
@@ -152,14 +153,14 @@ def fit_proportional_hazards(episodes: DataFrame, terms: Sequence[str]) -> tuple
     raise RuntimeError(f"the hazard model has not converged after {_MAX_STEPS} steps")
 
 
-def antibiotic_effect_estimate(spark: SparkSession, folder: str, grace_hours: int = 3) -> DataFrame:
+def antibiotic_effect_estimate(spark: SparkSession, folder: Location, grace_hours: int = 3) -> DataFrame:
     """Compare hospital mortality under antibiotics within ``grace_hours`` of onset with later or no treatment."""
     path = new_folder(spark, "participants")
     trial_participants(spark, folder, grace_hours).write.parquet(path)
     return estimate_effect(spark.read.parquet(path), CONFOUNDERS)
 
 
-def trial_participants(spark: SparkSession, folder: str, grace_hours: int) -> DataFrame:
+def trial_participants(spark: SparkSession, folder: Location, grace_hours: int) -> DataFrame:
     """One row per stay that could have entered a trial, with ``treated_early``, ``died`` and the confounders.
 
     A stay needs an onset, a known outcome and no antibiotic running in the hour before the onset. It must still
@@ -168,8 +169,8 @@ def trial_participants(spark: SparkSession, folder: str, grace_hours: int) -> Da
     onset, so treatment cannot alter it.
     """
     cohort, path = icu_cohort(spark, folder), new_folder(spark, "septic-stays")
-    admissions = spark.read.parquet(f"{folder}/admissions.parquet")
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    admissions = read_source(spark, folder, "admissions")
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort)
     onset, deadline = F.col("sepsis_time"), F.col("sepsis_time") + timedelta(hours=grace_hours)
     (
         cohort.join(onsets.select("stay_id", "sepsis_time"), "stay_id")
@@ -181,7 +182,7 @@ def trial_participants(spark: SparkSession, folder: str, grace_hours: int) -> Da
     timeline = septic.select("stay_id", "sepsis_time")
 
     treatment = (
-        kept_orders(spark.read.parquet(f"{folder}/antibiotic.parquet"), septic)
+        kept_orders(read_source(spark, folder, "antibiotic"), septic)
         .join(timeline, "stay_id")
         .where(F.greatest("clipped_start", "clipped_stop") >= onset - _WASHOUT)
         .groupBy("stay_id")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from wardclock.models.logistic import measure_scales
 from wardclock.plans.extraction import icu_cohort, sepsis_dataset
 from wardclock.session import run_together
+from wardclock.sources.tables import Location
 from wardclock.storage.workspace import new_folder
 
 # Circulation, breathing, temperature, kidney function, clotting and immune response.
 PHENOTYPE_FEATURES = ("hr", "o2sat", "temp", "sbp", "resp", "creatinine", "platelets", "wbc")
 
 
-def stay_phenotypes(spark: SparkSession, folder: str, types: int = 4) -> DataFrame:
+def stay_phenotypes(spark: SparkSession, folder: Location, types: int = 4) -> DataFrame:
     """Cluster the dataset's stays by their first-day means, and say how far each is from its type's mean."""
     cohort, path = icu_cohort(spark, folder), new_folder(spark, "first-day-means")
     is_first_day = F.col("hour") < F.col("icu_intime") + timedelta(hours=24)

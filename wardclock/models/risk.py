@@ -21,6 +21,7 @@ from wardclock.operators.distributions import STAY_HOUR, running_totals
 from wardclock.plans.extraction import icu_cohort, sepsis_dataset
 from wardclock.session import run_together
 from wardclock.settings import DEFAULT_SETTINGS
+from wardclock.sources.tables import Location, read_source
 from wardclock.storage.workspace import new_folder
 
 # The baseline is a logistic model of the label on one hour's age and features, with each hour weighing the same.
@@ -39,7 +40,7 @@ _PLAUSIBLE_AGE = (0, 120)
 _CONTRIBUTION = "struct<size: double, feature: string, value: double, contribution: double>"
 
 
-def sepsis_risk_logistic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def sepsis_risk_logistic(spark: SparkSession, folder: Location, output: str | None = None) -> DataFrame:
     """Fit and store the baseline model and return its terms; there are none unless both labels occur."""
     output, dataset_path = output or new_folder(spark, "baseline-model"), new_folder(spark, "dataset")
     sepsis_dataset(spark, folder, with_antibiotics=False).write.parquet(dataset_path)
@@ -48,7 +49,7 @@ def sepsis_risk_logistic(spark: SparkSession, folder: str, output: str | None =
     return spark.read.parquet(output).where(F.lit(bool(model.coefficients)))
 
 
-def risk_feature_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def risk_feature_attribution(spark: SparkSession, folder: Location) -> DataFrame:
     """Explain each hour's baseline risk by what every measured value contributed, so that alarms can be checked.
 
     There is one row per hour and measured predictor, ranked within the hour by the size of its ``contribution``. That
@@ -82,7 +83,7 @@ def risk_feature_attribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def risk_cross_validation(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+def risk_cross_validation(spark: SparkSession, folder: Location, folds: int = 5) -> DataFrame:
     """Validate the baseline on patients that it never saw, overall and by care unit, gender and age.
 
     Patients are dealt into folds by their id. Each fold is scored by a model that was standardised and fitted on the
@@ -137,7 +138,7 @@ def evaluate_scores(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def sepsis_risk_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def sepsis_risk_model(spark: SparkSession, folder: Location, output: str | None = None) -> DataFrame:
     """Train on four in five patients and score every hour; store the model and its evaluation on the others."""
     output, examples_path = output or new_folder(spark, "risk-model"), new_folder(spark, "examples")
     cohort = icu_cohort(spark, folder)
@@ -180,13 +181,13 @@ def history_features(hours: DataFrame, warmup_hours: float = DEFAULT_SETTINGS.wa
     )
 
 
-def challenge_transfer_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def challenge_transfer_model(spark: SparkSession, folder: Location, output: str | None = None) -> DataFrame:
     """Train on the challenge's data alone and score the dataset; store the model and its evaluation.
 
     Values that the extraction would have masked are masked in the challenge's data too.
     """
     output, examples_path = output or new_folder(spark, "transfer-model"), new_folder(spark, "examples")
-    challenge = challenge_hours(spark.read.parquet(f"{folder}/challenge_files.parquet"))
+    challenge = challenge_hours(read_source(spark, folder, "challenge_files"))
     ranges = {"age": _PLAUSIBLE_AGE, **load_catalogue(spark, folder).plausible_ranges()}
     inputs = (
         F.when(F.col(name).between(*ranges[name]), F.col(name)).alias(name) if name in ranges else name

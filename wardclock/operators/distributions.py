@@ -24,13 +24,14 @@ _BANDS_PER_LOG_UNIT = 4096
 _LOG_OFFSET = 746
 
 
-def count_values(readings: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+def count_values(readings: DataFrame, keys: Sequence[str], *more: Column, weight: str | None = None) -> DataFrame:
     """One row per group and distinct ``value``, with its ``valid_readings`` and any ``more`` aggregates.
 
-    ``keys`` must include the stay and the hour, by which the result is partitioned.
+    ``keys`` must include the stay and the hour, by which the result is partitioned. A row counts once, or as often as
+    its column ``weight`` says.
     """
-    counts = readings.groupBy(*keys, "value").agg(F.count("value").alias("valid_readings"), *more)
-    return counts.repartition(*STAY_HOUR)
+    valid = F.sum(F.nvl2("value", weight, F.lit(0))) if weight else F.count("value")
+    return readings.groupBy(*keys, "value").agg(valid.alias("valid_readings"), *more).repartition(*STAY_HOUR)
 
 
 def median_part(keys: Sequence[str], weight: str = "valid_readings") -> Column:
@@ -66,21 +67,23 @@ def hourly_medians(readings: DataFrame, *split_by: str) -> DataFrame:
     )
 
 
-def hourly_panel(readings: DataFrame, features: Sequence[str], joined_on: Sequence[str] = ()) -> DataFrame:
+def hourly_panel(
+    readings: DataFrame, features: Sequence[str], joined_on: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """One row per stay and hour with any reading, and one column with the median of each of ``features``.
 
     Readings of other features still make their hour exist, but their values are dropped early. ``joined_on`` names
     columns of the stay by which a join may have partitioned the readings, so that counting needs no new shuffle.
+    ``weight`` names a column that says how many readings a row stands for.
     """
     if not features:
         return readings.select(STAY_HOUR).distinct()
     # A feature's position, which is 0 for an unwanted one, groups and sorts faster than its name.
     keys = [*STAY_HOUR, "position"]
-    wanted = readings.withColumn("position", F.array_position(F.lit(list(features)), F.col("feature"))).select(
-        *keys, *joined_on, F.when(F.col("position") > 0, F.col("value")).alias("value")
-    )
+    wanted = readings.withColumn("position", F.array_position(F.lit(list(features)), F.col("feature")))
+    wanted = wanted.withColumn("value", F.when(F.col("position") > 0, F.col("value")))
     return (
-        count_values(wanted, [*keys, *joined_on])
+        count_values(wanted, [*keys, *joined_on], weight=weight)
         .withColumn("part", median_part(keys))
         .groupBy(STAY_HOUR)
         .pivot("position", list(range(1, len(features) + 1)))

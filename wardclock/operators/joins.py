@@ -16,19 +16,42 @@ from wardclock.functions import floor_hour, hour_number
 BROADCAST_ROWS_SETTING = "spark.wardclock.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-_DAY_SLOTS = 1024
+# So many bytes of text count as one more such row.
+_ROW_BYTES = 100
+
+# A lookup table that is too large to broadcast is copied so many times, and each key's rows are dealt among the copies.
+_SALTS = 32
+
+# Days, and the hours of a long span, are numbered in cycles of this length.
+_SLOTS = 1024
 _LONG_SPAN = timedelta(days=366)
 
 # Hours are generated in chunks of this size, so that even an absurdly long interval needs no large array.
 _CHUNK_HOURS = 4096
 
 
-def fits_in_broadcast(table: DataFrame) -> bool:
-    """Count the rows of a table of fixed-width columns, and say whether it may be broadcast."""
+def fits_in_broadcast(table: DataFrame, texts: Sequence[str] = ()) -> bool:
+    """Measure a table of fixed-width columns, and of these ``texts`` of any length, and say if it may be broadcast."""
     conf = table.sparkSession.conf
     limit = int(conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    switched_off = limit <= 0 or conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and table.count() <= limit
+    if limit <= 0 or conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    if not texts:
+        return table.count() <= limit
+    size = table.agg(F.sum(1 + F.octet_length(F.concat_ws("", *texts)) / _ROW_BYTES)).first()[0]
+    return (size or 0) <= limit
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, which may be a stream, with a table that has one row per key. That table is read twice.
+
+    A small one is broadcast. Otherwise the rows of a key go to many tasks, by the hash of their column ``spread_by``.
+    """
+    if fits_in_broadcast(lookup, [name for name, kind in lookup.dtypes if kind == "string"]):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def join_within(
@@ -46,33 +69,34 @@ def join_within(
     with the spans around it.
 
     * Few spans are broadcast, and the events are not shuffled.
-    * Of many spans, each ordinary one is cut into clock hours and joined on ``(*on, hour)``. A key with a dense feed is
-      spread over all its hours, and the hourly aggregation that follows needs no further shuffle.
-    * A span of over a year, as one that ends on a placeholder date, is joined by recurring day slots instead.
+    * Many spans are cut into clock hours and joined on ``(*on, hour)``. A key with a dense feed is spread over all its
+      hours, and the hourly aggregation that follows needs no further shuffle.
+    * If one of them lasts over a year, as one that ends on a placeholder date does, the hours are numbered in cycles.
+      A span then has no more rows than a cycle has hours, and the events are still scanned and shuffled once.
     """
     spans = spans.where(F.col(start) <= F.col(end))
     events = events.withColumn("hour", F.window(at, "1 hour").start)
-    slotted_events = events.withColumn("day_slot", F.pmod(F.unix_date(F.col(at).cast("date")), _DAY_SLOTS))
+    slotted_events = events.withColumn("day_slot", F.pmod(F.unix_date(F.col(at).cast("date")), _SLOTS))
     slotted_spans = index_by_day(spans, start, end)
     holds = F.col(at).between(F.col(start), F.col(end))
     if fits_in_broadcast(slotted_spans):
         return slotted_events.join(F.broadcast(slotted_spans), [*on, "day_slot"]).where(holds).drop("day_slot")
 
     # Spark's size estimate misses the expansion of the spans; the hints keep it from broadcasting them.
-    is_long = F.col(end) - F.col(start) > _LONG_SPAN
-    nearby = events.join(expand_to_hours(spans.where(~is_long), start, end).hint("merge"), [*on, "hour"])
-    long_spans = slotted_spans.where(is_long)
-    if not long_spans.isEmpty():
-        long_spans = long_spans.hint("broadcast" if fits_in_broadcast(long_spans) else "merge")
-        nearby = nearby.unionByName(slotted_events.join(long_spans, [*on, "day_slot"]).drop("day_slot"))
-    return nearby.where(holds)
+    if spans.where(F.col(end) - F.col(start) > _LONG_SPAN).isEmpty():
+        return events.join(expand_to_hours(spans, start, end).hint("merge"), [*on, "hour"]).where(holds)
+    hour_slot = F.pmod(hour_number("hour"), _SLOTS)
+    first_cycle = spans.withColumn("_cycle_end", F.least(end, F.col(start) + timedelta(hours=_SLOTS - 1)))
+    by_slot = expand_to_hours(first_cycle, start, "_cycle_end").select(*spans.columns, hour_slot.alias("hour_slot"))
+    nearby = events.withColumn("hour_slot", hour_slot).join(by_slot.hint("merge"), [*on, "hour_slot"])
+    return nearby.where(holds).drop("hour_slot")
 
 
 def index_by_day(spans: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each span for the ``day_slot`` of each of its days. Slots recur, so no span has very many."""
     first, last = F.unix_date(F.col(start).cast("date")), F.unix_date(F.col(end).cast("date"))
-    days = F.explode(F.sequence(first, F.least(last, first + (_DAY_SLOTS - 1))))
-    return spans.withColumn("day_slot", days).withColumn("day_slot", F.pmod("day_slot", _DAY_SLOTS))
+    days = F.explode(F.sequence(first, F.least(last, first + (_SLOTS - 1))))
+    return spans.withColumn("day_slot", days).withColumn("day_slot", F.pmod("day_slot", _SLOTS))
 
 
 def expand_to_hours(intervals: DataFrame, start: str, end: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The extraction: from seven tables of intensive-care records to one labelled row per stay and clock hour.
 
-The jobs come first. Each takes a session and the folder of the source tables, and reads what it needs from there.
+The jobs come first. Each takes a session and the location of the source tables, and reads and checks what it needs.
 The transformations that they are made of follow, in the order of the data: the cohort, drug exposure, readings,
-onsets and the assembly. Those take and return DataFrames, so they also serve catalog tables and streams.
+onsets and the assembly. Those take and return DataFrames, so they also serve updates and streams.
 """
 
 import math
@@ -19,6 +19,7 @@ from wardclock.operators.distributions import CELL, STAY_HOUR, hourly_medians, h
 from wardclock.operators.joins import join_within
 from wardclock.session import run_together
 from wardclock.settings import BROAD_STUDY, DEFAULT_SETTINGS, Settings
+from wardclock.sources.tables import Location, read_source
 from wardclock.storage.workspace import new_folder
 
 ADMISSION = ["subject_id", "hadm_id"]
@@ -51,7 +52,7 @@ def dataset_schema(features: Sequence[str] = FEATURES) -> str:
 
 def sepsis_dataset(
     spark: SparkSession,
-    folder: str,
+    folder: Location,
     settings: Settings = DEFAULT_SETTINGS,
     catalogue: FeatureCatalogue | None = None,
     *,
@@ -80,7 +81,7 @@ def sepsis_dataset(
     needed = wanted | {"sbp", "dbp"} if "map" in wanted else wanted
 
     def panel(table: str, on: list[str]) -> DataFrame:
-        events, rules = spark.read.parquet(f"{folder}/{table}.parquet"), catalogue.for_table(table)
+        events, rules = read_source(spark, folder, table), catalogue.for_table(table)
         names = [name for name in catalogue.features(table) if name in needed]
         # Without any feature only the hours matter, so no value is cleaned.
         measured = clean_measurements(events, rules) if names else events.where(has_rule_and_number(rules))
@@ -90,21 +91,21 @@ def sepsis_dataset(
     def exposure() -> DataFrame | None:
         if not with_antibiotics:
             return None
-        return hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort, settings)
+        return exposure_periods(read_source(spark, folder, "antibiotic"), cohort, settings)
 
     def onsets() -> DataFrame:
-        return accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort, settings)
+        return accept_onsets(read_source(spark, folder, "sepsis3"), cohort, settings)
 
     stages = run_together(spark, [partial(panel, CHART, ["stay_id"]), partial(panel, LAB, ADMISSION), exposure, onsets])
     return assemble_dataset(cohort, *stages, settings).drop(*(needed - wanted))
 
 
-def sepsis_dataset_custom(spark: SparkSession, folder: str, settings: Settings = BROAD_STUDY) -> DataFrame:
+def sepsis_dataset_custom(spark: SparkSession, folder: Location, settings: Settings = BROAD_STUDY) -> DataFrame:
     """The dataset under other thresholds, with mean and diastolic pressure in their right columns."""
     return sepsis_dataset(spark, folder, settings, load_catalogue(spark, folder).exchanging("map", "dbp"))
 
 
-def sepsis_dataset_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+def sepsis_dataset_point_in_time(spark: SparkSession, folder: Location) -> DataFrame:
     """The 48-column dataset without its glimpses of the future, to train models that must work at the bedside.
 
     The standard dataset files a value under the hour in which it was measured, even if it was reported days later.
@@ -116,10 +117,10 @@ def sepsis_dataset_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     ICU so far. Only the choice of stays and the label still use hindsight.
     """
     cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
-    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
-    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
-    exposure = hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort)
-    onsets = accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), cohort)
+    chartevents = read_source(spark, folder, "chartevents")
+    labevents = read_source(spark, folder, "labevents")
+    exposure = exposure_periods(read_source(spark, folder, "antibiotic"), cohort)
+    onsets = accept_onsets(read_source(spark, folder, "sepsis3"), cohort)
 
     readings = chart_readings(chartevents.where(floor_hour("storetime") <= F.col("charttime")), cohort, catalogue)
     results = lab_readings(labevents.where(F.col("storetime").isNotNull()), cohort, catalogue)
@@ -135,100 +136,100 @@ def sepsis_dataset_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def icu_cohort(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def icu_cohort(spark: SparkSession, folder: Location, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Select adult ICU stays of at least eight hours, with their static features.
 
     Every other table is joined with the cohort. So it is stored, which computes it once and tells Spark its size.
     """
-    icustays = spark.read.parquet(f"{folder}/icustays.parquet")
-    patients = spark.read.parquet(f"{folder}/patients.parquet")
-    admissions = spark.read.parquet(f"{folder}/admissions.parquet")
+    icustays = read_source(spark, folder, "icustays")
+    patients = read_source(spark, folder, "patients")
+    admissions = read_source(spark, folder, "admissions")
     cohort, path = select_cohort(icustays, patients, admissions, settings), new_folder(spark, "cohort")
     cohort.write.parquet(path)
     return spark.read.schema(cohort.schema).parquet(path)
 
 
-def antibiotic_hours(spark: SparkSession, folder: str) -> DataFrame:
+def antibiotic_hours(spark: SparkSession, folder: Location) -> DataFrame:
     """Turn drug orders into hourly antibiotic exposure of the cohort."""
-    return hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), icu_cohort(spark, folder))
+    return hourly_exposure(read_source(spark, folder, "antibiotic"), icu_cohort(spark, folder))
 
 
-def sepsis_onsets(spark: SparkSession, folder: str) -> DataFrame:
+def sepsis_onsets(spark: SparkSession, folder: Location) -> DataFrame:
     """Find the accepted sepsis onset of each cohort stay."""
-    return accept_onsets(spark.read.parquet(f"{folder}/sepsis3.parquet"), icu_cohort(spark, folder))
+    return accept_onsets(read_source(spark, folder, "sepsis3"), icu_cohort(spark, folder))
 
 
-def vitals_hourly(spark: SparkSession, folder: str, panel: str | None = None) -> DataFrame:
+def vitals_hourly(spark: SparkSession, folder: Location, panel: str | None = None) -> DataFrame:
     """Hourly medians of all nine vital signs of the cohort, or of those of one ``panel``, from one scan."""
     catalogue = load_catalogue(spark, folder)
     features = catalogue.panel_features(panel) if panel else catalogue.features(CHART)
     rules = catalogue.for_panel(panel) if panel else catalogue
-    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
+    chartevents = read_source(spark, folder, "chartevents")
     return hourly_panel(chart_readings(chartevents, icu_cohort(spark, folder), rules), features)
 
 
-def vitals_basic(spark: SparkSession, folder: str) -> DataFrame:
+def vitals_basic(spark: SparkSession, folder: Location) -> DataFrame:
     """Hourly heart rate, oxygen saturation and temperature in Celsius."""
     return vitals_hourly(spark, folder, "basic")
 
 
-def vitals_pressure(spark: SparkSession, folder: str) -> DataFrame:
+def vitals_pressure(spark: SparkSession, folder: Location) -> DataFrame:
     """Hourly blood pressures, with line and cuff readings pooled."""
     return vitals_hourly(spark, folder, "pressure")
 
 
-def vitals_respiratory(spark: SparkSession, folder: str) -> DataFrame:
+def vitals_respiratory(spark: SparkSession, folder: Location) -> DataFrame:
     """Hourly breathing rate, exhaled carbon dioxide and supplied oxygen."""
     return vitals_hourly(spark, folder, "respiratory")
 
 
-def labs_hourly(spark: SparkSession, folder: str, panel: str | None = None) -> DataFrame:
+def labs_hourly(spark: SparkSession, folder: Location, panel: str | None = None) -> DataFrame:
     """Hourly medians of all 25 laboratory features, or of those of one ``panel``, for every stay, eligible or not."""
     catalogue = load_catalogue(spark, folder)
     features = catalogue.panel_features(panel) if panel else catalogue.features(LAB)
     rules = catalogue.for_panel(panel) if panel else catalogue
-    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
-    stays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
+    labevents = read_source(spark, folder, "labevents")
+    stays = read_source(spark, folder, "icustays").withColumnsRenamed(COHORT_NAMES)
     return hourly_panel(lab_readings(labevents, stays, rules), features, joined_on=ADMISSION)
 
 
-def labs_blood_gas(spark: SparkSession, folder: str) -> DataFrame:
+def labs_blood_gas(spark: SparkSession, folder: Location) -> DataFrame:
     """Hourly blood gas results of every ICU stay."""
     return labs_hourly(spark, folder, "blood_gas")
 
 
-def labs_liver_kidney(spark: SparkSession, folder: str) -> DataFrame:
+def labs_liver_kidney(spark: SparkSession, folder: Location) -> DataFrame:
     """Hourly liver and kidney results of every ICU stay."""
     return labs_hourly(spark, folder, "liver_kidney")
 
 
-def labs_metabolic(spark: SparkSession, folder: str) -> DataFrame:
+def labs_metabolic(spark: SparkSession, folder: Location) -> DataFrame:
     """Hourly metabolic results of every ICU stay."""
     return labs_hourly(spark, folder, "metabolic")
 
 
-def labs_electrolyte_cardiac(spark: SparkSession, folder: str) -> DataFrame:
+def labs_electrolyte_cardiac(spark: SparkSession, folder: Location) -> DataFrame:
     """Hourly electrolytes and cardiac markers of every ICU stay."""
     return labs_hourly(spark, folder, "electrolyte_cardiac")
 
 
-def labs_hematology(spark: SparkSession, folder: str) -> DataFrame:
+def labs_hematology(spark: SparkSession, folder: Location) -> DataFrame:
     """Hourly blood counts and clotting results of every ICU stay."""
     return labs_hourly(spark, folder, "hematology")
 
 
-def clean_chart_measurements(spark: SparkSession, folder: str) -> DataFrame:
+def clean_chart_measurements(spark: SparkSession, folder: Location) -> DataFrame:
     """The cohort's bedside readings at their own times, each with its raw and its cleaned value."""
-    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
+    chartevents = read_source(spark, folder, "chartevents")
     return chart_readings(chartevents, icu_cohort(spark, folder), load_catalogue(spark, folder)).select(
         "stay_id", "charttime", "hour", "itemid", "feature", "valuenum", F.col("value").alias("clean_value")
     )
 
 
-def assign_labs_to_stays(spark: SparkSession, folder: str) -> DataFrame:
+def assign_labs_to_stays(spark: SparkSession, folder: Location) -> DataFrame:
     """Pair every laboratory result, of any item, with each ICU stay during which it was drawn."""
-    labevents = spark.read.parquet(f"{folder}/labevents.parquet")
-    stays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
+    labevents = read_source(spark, folder, "labevents")
+    stays = read_source(spark, folder, "icustays").withColumnsRenamed(COHORT_NAMES)
     return join_within(labevents, stays.select(*STAY_BOUNDS, *ADMISSION), ADMISSION).select(
         "labevent_id",
         "stay_id",
@@ -240,22 +241,22 @@ def assign_labs_to_stays(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hourly_medians_long(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_medians_long(spark: SparkSession, folder: Location) -> DataFrame:
     """Every hourly median as a row of its own, with the number and range of the readings behind it."""
     cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
-    stays = spark.read.parquet(f"{folder}/icustays.parquet").withColumnsRenamed(COHORT_NAMES)
-    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
-    results = lab_readings(spark.read.parquet(f"{folder}/labevents.parquet"), stays, catalogue)
+    stays = read_source(spark, folder, "icustays").withColumnsRenamed(COHORT_NAMES)
+    readings = chart_readings(read_source(spark, folder, "chartevents"), cohort, catalogue)
+    results = lab_readings(read_source(spark, folder, "labevents"), stays, catalogue)
     return hourly_medians(readings).union(hourly_medians(results))
 
 
-def approx_hourly_medians(spark: SparkSession, folder: str, rank_error: float = 0.002) -> DataFrame:
+def approx_hourly_medians(spark: SparkSession, folder: Location, rank_error: float = 0.002) -> DataFrame:
     """Estimate the hourly vital medians in bounded memory, however dense a device feed is.
 
     For feeds whose values hardly repeat: each task shrinks its share of an hour to a small mergeable sketch. The
     estimate is a reading within ``rank_error`` of the middle rank.
     """
-    chartevents = spark.read.parquet(f"{folder}/chartevents.parquet")
+    chartevents = read_source(spark, folder, "chartevents")
     estimate = F.percentile_approx("value", 0.5, math.ceil(1 / rank_error))
     return (
         chart_readings(chartevents, icu_cohort(spark, folder), load_catalogue(spark, folder))
@@ -265,11 +266,11 @@ def approx_hourly_medians(spark: SparkSession, folder: str, rank_error: float =
     )
 
 
-def align_panels(spark: SparkSession, folder: str) -> DataFrame:
+def align_panels(spark: SparkSession, folder: Location) -> DataFrame:
     """Vitals, labs and antibiotics on all their hours, including those that the dataset leaves out."""
     cohort, catalogue = icu_cohort(spark, folder), load_catalogue(spark, folder)
-    readings = chart_readings(spark.read.parquet(f"{folder}/chartevents.parquet"), cohort, catalogue)
-    exposure = hourly_exposure(spark.read.parquet(f"{folder}/antibiotic.parquet"), cohort)
+    readings = chart_readings(read_source(spark, folder, "chartevents"), cohort, catalogue)
+    exposure = hourly_exposure(read_source(spark, folder, "antibiotic"), cohort)
     aligned = align_hours(
         vitals=hourly_panel(readings, catalogue.features(CHART)),
         labs=labs_hourly(spark, folder),
@@ -367,10 +368,53 @@ def hourly_regimens(orders: DataFrame) -> DataFrame:
     )
 
 
+def regimen_periods(orders: DataFrame) -> DataFrame:
+    """The rows of ``hourly_regimens`` as periods from ``hour`` to ``last_hour``, in which no order starts or stops.
+
+    The work follows the number of orders, not their length. Starts and stops are summed per drug and hour before a
+    stay's are sorted in one task, and each drug is then repeated for the turns that pass while it runs.
+    """
+    one_hour, turn, is_running = timedelta(hours=1), F.col("turn"), F.col("is_running")
+    edges = F.create_map("first_hour", F.lit(1), F.col("last_hour") + one_hour, F.lit(-1))
+    of_stay, of_drug = Window.partitionBy("stay_id"), Window.partitionBy("stay_id", "antibiotic").orderBy("turn")
+    return (
+        orders.where(F.col("first_hour") <= F.col("last_hour"))
+        .select("stay_id", "antibiotic", F.explode(edges).alias("hour", "step"))
+        .groupBy(*STAY_HOUR, "antibiotic")
+        .agg(F.sum("step").alias("step"))
+        .repartition("stay_id")
+        .withColumn("turn", F.dense_rank().over(of_stay.orderBy("hour")))
+        .withColumns({"is_running": F.sum("step").over(of_drug) > 0, "next_turn": F.lead(turn).over(of_drug)})
+        .withColumn("turn", F.explode(F.sequence(turn, F.when(is_running, F.col("next_turn") - 1).otherwise(turn))))
+        .groupBy("stay_id", "turn")
+        .agg(
+            F.max("hour").alias("hour"),
+            F.bool_or(is_running).alias("is_running"),
+            F.collect_list(F.when(is_running, F.col("antibiotic"))).alias("regimen"),
+        )
+        .withColumn("last_hour", F.lead("hour").over(of_stay.orderBy("turn")) - one_hour)
+        .where(is_running)
+        .select(*STAY_HOUR, "last_hour", "regimen")
+    )
+
+
 def hourly_exposure(orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per cohort stay and hour under an order, with the number and the sorted names of the drugs."""
-    return hourly_regimens(kept_orders(orders, cohort, settings)).select(
-        *STAY_HOUR,
+    return _as_exposure(hourly_regimens(kept_orders(orders, cohort, settings)))
+
+
+def exposure_periods(orders: DataFrame, cohort: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The rows of ``hourly_exposure`` as periods from ``hour`` to ``last_hour``.
+
+    The dataset needs exposure only for measured hours. This way an open order in a stay that ends on a placeholder
+    date costs it one row, not millions.
+    """
+    return _as_exposure(regimen_periods(kept_orders(orders, cohort, settings)))
+
+
+def _as_exposure(regimens: DataFrame) -> DataFrame:
+    return regimens.select(
+        *regimens.drop("regimen").columns,
         F.size("regimen").cast("bigint").alias("antibiotic_count"),
         name_list("regimen").alias("antibiotics_used"),
         F.lit(1).alias("antibiotic_flag"),
@@ -450,8 +494,9 @@ def assemble_dataset(
 ) -> DataFrame:
     """Assemble the labelled hourly table, with whatever features the two panels have.
 
-    ``chosen`` says which hours get a row, by default ``is_chosen_hour``. Without ``exposure`` its columns are left out.
-    A stay has at most one row per hour here, however dense its raw feed was, so this may partition by stay.
+    ``chosen`` says which hours get a row, by default ``is_chosen_hour``. ``exposure`` comes in hours or in periods;
+    without it its columns are left out. A stay has at most one row per hour here, however dense its raw feed was, so
+    this may partition by stay.
     """
     measured = [name for name in (*vitals.columns, *labs.columns) if name not in STAY_HOUR]
     columns = {
@@ -463,9 +508,12 @@ def assemble_dataset(
         # The textbook estimate of mean pressure, as diastole lasts about twice as long as systole.
         columns["map"] = F.coalesce(columns["map"], (columns["sbp"] + 2 * columns["dbp"]) / 3)
 
-    panels = {"labs": labs, "vitals": vitals}
+    aligned = align_hours(labs=labs, vitals=vitals, **({} if exposure is None else {"exposure": exposure}))
     if exposure is not None:
-        panels["exposure"] = exposure
+        if "last_hour" in exposure.columns:
+            so_far = Window.partitionBy("stay_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+            period = F.last("exposure", ignorenulls=True).over(so_far)
+            aligned = aligned.withColumn("exposure", F.when(F.col("hour") <= period["last_hour"], period))
         columns["antibiotic_flag"] = F.coalesce("exposure.antibiotic_flag", F.lit(0))
         columns["antibiotic_count"] = F.coalesce("exposure.antibiotic_count", F.lit(0))
         columns["antibiotics_used"] = F.col("exposure.antibiotics_used")
@@ -473,8 +521,7 @@ def assemble_dataset(
 
     stays = cohort.join(onsets.select("stay_id", "sepsis_time"), "stay_id", "left")
     return (
-        align_hours(**panels)
-        .join(stays, "stay_id")
+        aligned.join(stays, "stay_id")
         .withColumn("chosen", is_chosen_hour() if chosen is None else chosen)
         .where(F.col("chosen"))
         .select(*STAY_COLUMNS, "hour", *(column.alias(name) for name, column in columns.items()))

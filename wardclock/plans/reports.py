@@ -13,47 +13,48 @@ from pyspark.sql import functions as F
 from wardclock.functions import percent
 from wardclock.plans.extraction import STAY_BOUNDS, icu_cohort, is_within_stay, sepsis_dataset
 from wardclock.settings import DEFAULT_SETTINGS, Settings
+from wardclock.sources.tables import Location
 from wardclock.storage.workspace import new_folder
 
 
-def check_label_times(spark: SparkSession, folder: str) -> DataFrame:
+def check_label_times(spark: SparkSession, folder: Location) -> DataFrame:
     """Check how many hours and stays are labelled septic, and when."""
     return label_times(sepsis_dataset(spark, folder, features=(), with_antibiotics=False))
 
 
-def check_early_labels(spark: SparkSession, folder: str) -> DataFrame:
+def check_early_labels(spark: SparkSession, folder: Location) -> DataFrame:
     """Check that no hour of a stay's warm-up is labelled septic."""
     cohort = icu_cohort(spark, folder)
     return early_labels(sepsis_dataset(spark, folder, cohort=cohort, features=(), with_antibiotics=False), cohort)
 
 
-def check_antibiotics(spark: SparkSession, folder: str) -> DataFrame:
+def check_antibiotics(spark: SparkSession, folder: Location) -> DataFrame:
     """Check the overall antibiotic exposure."""
     return antibiotic_use(sepsis_dataset(spark, folder, features=()))
 
 
-def check_antibiotics_by_label(spark: SparkSession, folder: str) -> DataFrame:
+def check_antibiotics_by_label(spark: SparkSession, folder: Location) -> DataFrame:
     """Compare antibiotic exposure between septic and other hours."""
     return antibiotic_use_by_label(sepsis_dataset(spark, folder, features=()))
 
 
-def check_time_window(spark: SparkSession, folder: str) -> DataFrame:
+def check_time_window(spark: SparkSession, folder: Location) -> DataFrame:
     """Check that every hour of the dataset lies inside its stay."""
     cohort = icu_cohort(spark, folder)
     return hours_in_stay(sepsis_dataset(spark, folder, cohort=cohort, features=(), with_antibiotics=False), cohort)
 
 
-def report_summary(spark: SparkSession, folder: str) -> DataFrame:
+def report_summary(spark: SparkSession, folder: Location) -> DataFrame:
     """Report the dataset's size, label rate and antibiotic rate."""
     return summary(sepsis_dataset(spark, folder, features=()))
 
 
-def report_antibiotic_counts(spark: SparkSession, folder: str) -> DataFrame:
+def report_antibiotic_counts(spark: SparkSession, folder: Location) -> DataFrame:
     """Report how many antibiotics share an hour, and how often."""
     return antibiotic_counts(sepsis_dataset(spark, folder, features=()))
 
 
-def report_top_combinations(spark: SparkSession, folder: str) -> DataFrame:
+def report_top_combinations(spark: SparkSession, folder: Location) -> DataFrame:
     """Report the ten most frequent hourly combinations of antibiotics."""
     return top_combinations(sepsis_dataset(spark, folder, features=()))
 

@@ -1,19 +1,21 @@
 """The whole extraction as one resumable run: five stages, five checks, the published table and three reports.
 
-Every result is stored, together with what it was built from. So a run can be resumed, or partly redone under other
-settings, without leaving stale data.
+Every result is stored, together with what it was built from: its settings, its input stages and the state of the source
+files behind it. So a run can be resumed after a crash, repeated on a schedule or changed in its settings, and each time
+redoes exactly the results that would otherwise be stale.
 """
 
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardclock.catalogue import CHART, LAB, STANDARD_CATALOGUE, FeatureCatalogue, load_catalogue
 from wardclock.operators.distributions import hourly_panel
@@ -21,24 +23,29 @@ from wardclock.plans import extraction, reports
 from wardclock.plans.publish import write_both_copies
 from wardclock.session import run_together
 from wardclock.settings import DEFAULT_SETTINGS, Settings
+from wardclock.sources.states import State, source_states
 from wardclock.sources.tables import Location, open_sources
 from wardclock.storage import files
-from wardclock.storage.workspace import new_folder, work_folder
+from wardclock.storage.workspace import new_folder, stored, work_folder
 
 
 @dataclass(frozen=True)
 class StoredStage:
-    """A finished stage. ``version`` changes with every write; ``reused`` says that this call made none."""
+    """A finished stage. ``version`` changes with every write; ``reused`` says that this call made none.
+
+    ``sources`` has the state of each source table behind it, whether it was read directly or through another stage.
+    """
 
     name: str
     frame: DataFrame
     version: str
     reused: bool
+    sources: Mapping[str, State | None]
 
 
 @dataclass(frozen=True)
 class Step:
-    """How to make a stage: ``build`` makes it of the frames of the ``inputs``.
+    """How to make a stage: ``build`` makes it of the frames of the ``inputs``, and of ``sources`` in these states.
 
     ``parameters`` stands for everything else that the result depends on, and is compared by its ``repr``. ``write``
     stores a frame in a new folder, where plain Parquet files will not do.
@@ -49,6 +56,7 @@ class Step:
     inputs: Sequence[StoredStage] = ()
     parameters: object = None
     write: Callable[[DataFrame, str], None] | None = None
+    sources: Mapping[str, State | None] = field(default_factory=dict)
 
 
 class InputStages(NamedTuple):
@@ -65,8 +73,9 @@ class StageStore:
     """A folder with one Parquet table per stage.
 
     A stage takes the place of its earlier version only once it is fully written, with a marker that records what it
-    was built from: the run, its parameters and the versions of its input stages. A resumed run keeps exactly the
-    stages whose marker still holds. A new run keeps none, as the sources may have changed.
+    was built from: the run, its parameters, the versions of its input stages and the states of its sources. With
+    ``resume``, exactly the stages whose marker still holds are kept, and a source of unknown state counts as changed.
+    Without it none is kept, which is for changes that no marker shows, such as one to the code.
     """
 
     def __init__(self, spark: SparkSession, folder: str, resume: bool = False) -> None:
@@ -80,12 +89,14 @@ class StageStore:
     def stage(self, step: Step) -> StoredStage:
         """Carry out a step, unless its very result is stored already."""
         path = f"{self.folder}/{step.name}"
-        recipe = json.dumps([repr(step.parameters), [stage.version for stage in step.inputs]])
+        sources = {name: state for stage in (*step.inputs, step) for name, state in stage.sources.items()}
+        recipe = json.dumps([repr(step.parameters), [stage.version for stage in step.inputs], sources], sort_keys=True)
         signature = hashlib.sha256(self._run + recipe.encode()).hexdigest()
-        marker = files.read_bytes(self.spark, f"{path}/_FINISHED") or b""
-        version, _, stored_signature = marker.decode().partition(" ")
-        if stored_signature == signature:
-            return StoredStage(step.name, self.spark.read.parquet(path), version, reused=True)
+        heading, _, schema = (files.read_bytes(self.spark, f"{path}/_FINISHED") or b"").decode().partition("\n")
+        version, _, stored_signature = heading.partition(" ")
+        if stored_signature == signature and None not in step.sources.values():
+            frame = self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
+            return StoredStage(step.name, frame, version, True, sources)
 
         version = uuid.uuid4().hex
         with work_folder(self.spark), files.replacing(self.spark, path) as draft:
@@ -94,22 +105,36 @@ class StageStore:
                 step.write(frame, draft)
             else:
                 frame.write.parquet(draft)
-            files.write_bytes(self.spark, f"{draft}/_FINISHED", f"{version} {signature}".encode())
-        return StoredStage(step.name, self.spark.read.schema(frame.schema).parquet(path), version, reused=False)
+            files.write_bytes(self.spark, f"{draft}/_SOURCES", json.dumps(sources, indent=1).encode())
+            marker = f"{version} {signature}\n{frame.schema.json()}"
+            files.write_bytes(self.spark, f"{draft}/_FINISHED", marker.encode())
+        return StoredStage(step.name, self.spark.read.schema(frame.schema).parquet(path), version, False, sources)
 
     def stages(self, *steps: Step) -> list[StoredStage]:
         """Carry out independent steps at the same time. If one fails, the others still finish and are kept."""
         return run_together(self.spark, [partial(self.stage, step) for step in steps])
 
 
-def sepsis_extraction_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def sepsis_extraction_run(spark: SparkSession, folder: Location, output: str | None = None) -> DataFrame:
     """Run the whole extraction, store its 14 results and measure each of them."""
     store = StageStore(spark, output or new_folder(spark, "extraction"))
     return measure_results(run_extraction(folder, store, catalogue=load_catalogue(spark, folder))).drop("reused")
 
 
+def refresh_extraction(
+    spark: SparkSession, folder: Location, output: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Bring the 14 results in ``output`` up to date with the sources, and say which had to be ``rebuilt``.
+
+    This is the run to schedule: it is not told what changed, and if nothing did it reads no row of any source. The
+    results are measured at once, as the next run may replace them.
+    """
+    results = run_extraction(folder, StageStore(spark, output, resume=True), settings, load_catalogue(spark, folder))
+    return stored(measure_results(results).withColumn("rebuilt", ~F.col("reused")).drop("reused"), "result-sizes")
+
+
 def replace_cohort_stage(
-    spark: SparkSession, folder: str, output: str | None = None, min_stay_hours: float = 24
+    spark: SparkSession, folder: Location, output: str | None = None, min_stay_hours: float = 24
 ) -> DataFrame:
     """Store the stages, then narrow the cohort to longer stays and show which stages that redoes, and how."""
     output, catalogue = output or new_folder(spark, "stages"), load_catalogue(spark, folder)
@@ -136,7 +161,7 @@ def run_extraction(
     settings: Settings = DEFAULT_SETTINGS,
     catalogue: FeatureCatalogue = STANDARD_CATALOGUE,
 ) -> list[StoredStage]:
-    """Compute and store all 14 results, keeping those that ``store`` still holds from the same run.
+    """Compute and store all 14 results, keeping those in ``store`` that are still up to date.
 
     The dataset is stored as a draft and checked before it replaces the published table. The reports then
     describe what was really published.
@@ -162,8 +187,12 @@ def run_extraction(
 def store_input_stages(
     location: Location, store: StageStore, settings: Settings, catalogue: FeatureCatalogue
 ) -> InputStages:
-    """Store the five stages. Each names the settings that it uses, so that a change redoes only what it affects."""
+    """Store the five stages. Each names its settings and sources, so that a change redoes only what it affects."""
     sources = open_sources(store.spark, location)
+    states = source_states(sources)
+
+    def step(name: str, build: Callable, tables: list[str], parameters: object, *inputs: StoredStage) -> Step:
+        return Step(name, build, inputs, parameters, sources={table: states[table] for table in tables})
 
     def build_cohort() -> DataFrame:
         return extraction.select_cohort(sources["icustays"], sources["patients"], sources["admissions"], settings)
@@ -181,13 +210,18 @@ def store_input_stages(
     eligibility = settings.values("min_stay_hours", "min_age", "max_age")
     onset_window = settings.values("sofa_before_hours", "sofa_after_hours", "warmup_hours")
 
-    cohort = store.stage(Step("icu_cohort", build_cohort, parameters=(location, eligibility)))
-    exposure, vitals, labs = store.stages(
-        Step("antibiotic_hours", build_exposure, [cohort], parameters=settings.values("order_lookback_hours")),
-        Step("vitals_hourly", build_vitals, [cohort], parameters=catalogue.for_table(CHART)),
-        Step("labs_hourly", build_labs, parameters=(location, catalogue.for_table(LAB))),
-    )
-    onsets = store.stage(Step("sepsis_onsets", build_onsets, [cohort], parameters=onset_window))
+    def cohort_and_its_readers() -> list[StoredStage]:
+        cohort = store.stage(step("icu_cohort", build_cohort, ["icustays", "patients", "admissions"], eligibility))
+        readers = store.stages(
+            step("vitals_hourly", build_vitals, [CHART], catalogue.for_table(CHART), cohort),
+            step("antibiotic_hours", build_exposure, ["antibiotic"], settings.values("order_lookback_hours"), cohort),
+            step("sepsis_onsets", build_onsets, ["sepsis3"], onset_window, cohort),
+        )
+        return [cohort, *readers]
+
+    # The laboratory panel is of all stays, and so need not wait for the cohort.
+    store_labs = partial(store.stage, step("labs_hourly", build_labs, [LAB, "icustays"], catalogue.for_table(LAB)))
+    (cohort, vitals, exposure, onsets), labs = run_together(store.spark, [cohort_and_its_readers, store_labs])
     return InputStages(cohort, vitals, labs, exposure, onsets)
 
 

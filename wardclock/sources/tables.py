@@ -8,11 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.catalogue import LAB
 from wardclock.session import run_together
+from wardclock.storage import files
+from wardclock.storage.catalog import replacing_tables
 
-# A folder that holds `<table>.parquet` for each table, or a mapping from each table to its catalog name.
-Location = str | Mapping[str, str]
+# A folder that holds `<table>.parquet` for each table, or a mapping from each table to its catalog name or its rows.
+Location = str | Mapping[str, str | DataFrame]
 
 TIME = "timestamp_ntz"
 
@@ -32,6 +33,7 @@ COLUMN_TYPES: dict[str, dict[str, str]] = {
         "subject_id": "bigint",
         "admittime": TIME,
         "dischtime": TIME,
+        "admission_type": "string",
         "hospital_expire_flag": "int",
     },
     "chartevents": {
@@ -56,11 +58,19 @@ COLUMN_TYPES: dict[str, dict[str, str]] = {
         "valueuom": "string",
         "remarks": "string",
     },
-    "antibiotic": {"stay_id": "bigint", "antibiotic": "string", "starttime": TIME, "stoptime": TIME},
+    "antibiotic": {
+        "stay_id": "bigint",
+        "subject_id": "bigint",
+        "antibiotic": "string",
+        "starttime": TIME,
+        "stoptime": TIME,
+    },
     "sepsis3": {
         "stay_id": "bigint",
+        "subject_id": "bigint",
         "suspected_infection_time": TIME,
         "sofa_time": TIME,
+        "sofa_score": "int",
         "sepsis3": "boolean",
     },
     "feature_rules": {
@@ -145,31 +155,70 @@ def open_sources(spark: SparkSession, location: Location) -> dict[str, DataFrame
     """The seven tables of the extraction by name, or a ``SourceError`` if one is unusable. No row is read."""
 
     def open_one(name: str) -> DataFrame:
-        try:
-            if isinstance(location, Mapping):
-                return conform(spark.table(location[name]), name)
-            return conform(spark.read.parquet(f"{location}/{name}.parquet"), name)
-        except (KeyError, AnalysisException) as error:
-            raise SourceError(f"table {name} cannot be read from {location}") from error
+        return read_source(spark, location, name).select(REQUIRED_COLUMNS[name])
 
     # Listing files and reading footers is mostly waiting, so the tables are opened together.
     tables = run_together(spark, [partial(open_one, name) for name in REQUIRED_COLUMNS])
     return dict(zip(REQUIRED_COLUMNS, tables, strict=True))
 
 
-def conform(frame: DataFrame, table: str) -> DataFrame:
-    """Check ``frame`` against the required columns of ``table``, and keep just those, in their declared types.
+def read_source(spark: SparkSession, location: Location, table: str, *also_required: str) -> DataFrame:
+    """One source table ``with_declared_types``, or a ``SourceError`` if it is missing or unusable. No row is read."""
+    path = f"{location}/{table}.parquet" if isinstance(location, str) else None
+    try:
+        rows = spark.read.parquet(path) if path else location[table]
+        return with_declared_types(spark.table(rows) if isinstance(rows, str) else rows, table, *also_required)
+    except (KeyError, AnalysisException) as error:
+        raise SourceError(f"table {table} cannot be read from {path or location.get(table, 'the catalog')}") from error
+
+
+def has_source(spark: SparkSession, location: Location, table: str) -> bool:
+    """Whether ``location`` has this table at all."""
+    return table in location if isinstance(location, Mapping) else files.exists(spark, f"{location}/{table}.parquet")
+
+
+def database_sources(spark: SparkSession, database: str) -> dict[str, str]:
+    """The location of the source tables that a database of the catalog has."""
+    return {table: f"{database}.{table}" for table in COLUMN_TYPES if spark.catalog.tableExists(f"{database}.{table}")}
 
-    No row is dropped and no value changed. A missing column or an unusable type is a ``SourceError`` that names it.
+
+def register_sources(spark: SparkSession, folder: str, database: str) -> dict[str, str]:
+    """Check the extraction's tables in ``folder``, and any rules beside them, and name them in ``database``.
+
+    No file is copied. The tables of these names that the database had before are set aside.
+    """
+    tables = [*open_sources(spark, folder), *["feature_rules"] * has_source(spark, folder, "feature_rules")]
+    with replacing_tables(spark, [f"{database}.{table}" for table in tables]) as drafts:
+        paths = [files.resolve(spark, f"{folder}/{table}.parquet")[1].toString() for table in tables]
+        creations = [partial(spark.catalog.createTable, *named, "parquet") for named in zip(drafts, paths, strict=True)]
+        run_together(spark, creations)
+    return {table: f"{database}.{table}" for table in tables}
+
+
+def with_declared_types(frame: DataFrame, table: str, *also_required: str) -> DataFrame:
+    """Check ``frame`` against the declared columns of ``table``, and give those their types. No value is changed.
+
+    A required column that is missing or of an unusable type is a ``SourceError`` that names it. Another declared
+    column of an unusable type is left out, so that only the jobs which need it fail. Undeclared columns stay.
     """
     found = {name.lower(): kind for name, kind in frame.dtypes}
-    required = {name: COLUMN_TYPES[table][name] for name in REQUIRED_COLUMNS[table]}
-    for name, kind in required.items():
-        if name not in found:
-            raise SourceError(f"{table}.{name} is missing")
-        if found[name] != kind and found[name] not in _WIDENS_FROM.get(kind, ()):
-            raise SourceError(f"{table}.{name} is {found[name]}, which cannot be loaded as {kind}")
-    return frame.select([F.col(name).cast(kind).alias(name) for name, kind in required.items()])
+    required = [*REQUIRED_COLUMNS.get(table, ()), *also_required]
+    for name, kind in COLUMN_TYPES[table].items():
+        if found.get(name) == kind and name in frame.columns:
+            continue
+        if found.get(name) in {kind, *_WIDENS_FROM.get(kind, ())}:
+            frame = frame.withColumn(name, F.col(name).cast(kind))
+        elif name in required:
+            problem = f"{found[name]}, which cannot be loaded as {kind}" if name in found else "missing"
+            raise SourceError(f"{table}.{name} is {problem}")
+        elif name in found:
+            frame = frame.drop(name)
+    return frame
+
+
+def conform(frame: DataFrame, table: str) -> DataFrame:
+    """Just the columns of ``frame`` that the extraction needs of ``table``, ``with_declared_types``."""
+    return with_declared_types(frame, table).select(REQUIRED_COLUMNS[table])
 
 
 def ingest_lab_csv(spark: SparkSession, dump: str, output: str, line_end: str = "\n") -> Intake:
@@ -181,7 +230,7 @@ def ingest_lab_csv(spark: SparkSession, dump: str, output: str, line_end: str =
     """
     records = spark.read.options(**CSV_DIALECT).csv(
         dump,
-        schema=f"{SCHEMAS[LAB]}, raw_record string",
+        schema=f"{SCHEMAS['labevents']}, raw_record string",
         lineSep=line_end,
         enforceSchema=False,
         mode="PERMISSIVE",
@@ -193,6 +242,6 @@ def ingest_lab_csv(spark: SparkSession, dump: str, output: str, line_end: str =
 
     stored = spark.read.schema(routed.schema).parquet(output)
     return Intake(
-        table=stored.where(F.col("destination") == "table").select(*COLUMN_TYPES[LAB]),
+        table=stored.where(F.col("destination") == "table").select(*COLUMN_TYPES["labevents"]),
         quarantine=stored.where(F.col("destination") == "quarantine").select("labevent_id", "raw_record"),
     )

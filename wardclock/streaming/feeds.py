@@ -1,19 +1,24 @@
 """Follows a feed of events whose stays may be unknown or still open when the events arrive."""
 
+import sys
 import uuid
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardclock.plans.extraction import COHORT_NAMES, select_cohort
 from wardclock.plans.updates import SPAN_COLUMNS
 from wardclock.session import run_together
+from wardclock.settings import Settings
+from wardclock.sources.states import source_states
+from wardclock.sources.tables import Location, read_source
 from wardclock.storage import files
 from wardclock.storage.upserts import UpsertTable, touched_days
-from wardclock.storage.workspace import work_folder
+from wardclock.storage.workspace import stored, work_folder
 
 # Reader options for a feed of files that appear anywhere in a folder. Spark would ignore those whose modification time
 # lags a week behind the newest; here an old file still counts.
@@ -25,8 +30,8 @@ _STAYS = "stay_id bigint, icu_intime timestamp_ntz, icu_outtime timestamp_ntz, s
 class Batch(NamedTuple):
     """A micro-batch with its ``events``, and all the events ``received`` so far, these included.
 
-    ``settled`` stays were the same in the batch before, so only the new events change their rows. ``added`` stays have
-    closed or were corrected since, so all their rows are due.
+    ``settled`` stays are named by the events and were the same in the batch before, so only the new events change their
+    rows. ``added`` stays have closed or were corrected since, so all their rows are due.
     """
 
     number: int
@@ -39,7 +44,8 @@ class Batch(NamedTuple):
 def follow_stays(
     events: DataFrame,
     time: str,
-    read_stays: Callable[[], DataFrame],
+    folder: Location,
+    cohort: Settings | None,
     rows_due: Callable[[Batch], DataFrame],
     table: UpsertTable,
     output: str,
@@ -47,29 +53,45 @@ def follow_stays(
 ) -> StreamingQuery:
     """Start a stream that upserts the ``rows_due`` after each batch of ``events`` into ``table``.
 
-    All events are kept by their ``time``, and the stays are read anew for every batch. So an event counts as soon as
-    its stay has closed, and the rows of a stay that was corrected or withdrawn are removed.
+    The stays are those of ``folder`` that the settings of the ``cohort`` admit, or with None all of them. They are
+    compared with the known ones whenever their files have changed, and all events are kept by their ``time``. So an
+    event counts as soon as its stay has closed, and the rows of a stay that was corrected or withdrawn are removed.
     """
     spark, days = events.sparkSession, table.partition_days
     received = UpsertTable.open_or_create(spark, f"{output}/received", events.schema.simpleString(), time, (), days)
     known = UpsertTable.open_or_create(spark, f"{output}/stays", _STAYS, "icu_outtime", SPAN_COLUMNS, days)
 
     def note_changed_stays(number: int) -> None:
-        stays = read_stays().select(SPAN_COLUMNS).where(F.col("icu_intime") <= F.col("icu_outtime"))
-        before = known.read(number - 1)
-        known.commit(number, stays.subtract(before), deletes=before.subtract(stays))
+        if known.has_batch(number):
+            return
+        names = ["icustays", "patients", "admissions"] if cohort else ["icustays"]
+        sources = {name: read_source(spark, folder, name) for name in names}
+        states = source_states(sources)
+        record = repr((cohort, states)).encode()
+        if None not in states.values() and record == files.read_bytes(spark, f"{known.folder}/_sources/{number - 1}"):
+            known.commit(number, None)
+        else:
+            stays = select_cohort(*sources.values(), cohort) if cohort else sources["icustays"]
+            stays = stays.withColumnsRenamed(COHORT_NAMES).where(F.col("icu_intime") <= F.col("icu_outtime"))
+            now, before = stays.select(SPAN_COLUMNS), known.read(number - 1)
+            known.commit(number, now.subtract(before), deletes=before.subtract(now))
+        files.write_bytes(spark, f"{known.folder}/_sources/{number}", record)
+
+    def named_stays(new: DataFrame, number: int) -> DataFrame:
+        # Stays are filed by their end, and one that ended before the earliest event has no part in the batch.
+        recent = known.read(number - 1, [(first, sys.maxsize) for first, _ in touched_days(new, time, time)])
+        ids = [new.select(key).distinct() for key in ("stay_id", "hadm_id") if key in new.columns]
+        return reduce(DataFrame.unionByName, [recent.join(named, named.columns, "left_semi") for named in ids])
 
     def process(arrived: DataFrame, number: int) -> None:
-        with work_folder(spark) as work:
+        with work_folder(spark):
             # Both inputs are stored first, so that a batch which is replayed after a crash sees the same stays again.
             run_together(spark, [partial(received.commit, number, arrived), partial(note_changed_stays, number)])
-            changes = known.changes(number)
+            new, changes = received.changes(number).select(events.columns), known.changes(number)
             added, removed = changes.where(~F.col("deleted")).select(SPAN_COLUMNS), changes.where(F.col("deleted"))
-            known.read(number - 1).join(removed, "stay_id", "left_anti").write.parquet(f"{work}/settled")
-            settled = spark.read.schema(_STAYS).parquet(f"{work}/settled")
-            batch = Batch(number, received.changes(number).select(events.columns), received, settled, added)
+            settled = stored(named_stays(new, number).distinct().join(removed, "stay_id", "left_anti"), "settled")
             outdated = table.read(number - 1, touched_days(removed)).join(removed, "stay_id", "left_semi")
-            table.commit(number, rows_due(batch), deletes=outdated)
+            table.commit(number, rows_due(Batch(number, new, received, settled, added)), deletes=outdated)
 
     # A file without records makes every start run a batch, which takes up the stays that closed in the meantime.
     files.write_bytes(spark, f"{output}/starts/{uuid.uuid4().hex}.json", b"\n")

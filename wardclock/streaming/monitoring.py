@@ -6,7 +6,6 @@ The first three store their result in ``<output>/table``; read it with ``UpsertT
 
 import sys
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,11 +16,11 @@ from wardclock.catalogue import CHART, LAB, FeatureCatalogue, load_catalogue
 from wardclock.functions import hour_number
 from wardclock.models.logistic import LogisticModel
 from wardclock.operators.distributions import STAY_HOUR
-from wardclock.operators.joins import join_within, merge_runs
-from wardclock.plans.extraction import ADMISSION, clean_measurements, has_rule_and_number, icu_cohort
+from wardclock.operators.joins import join_lookup, join_within, merge_runs
+from wardclock.plans.extraction import ADMISSION, clean_measurements, has_rule_and_number
 from wardclock.plans.updates import SPAN_COLUMNS, spans_to_redo
 from wardclock.settings import DEFAULT_SETTINGS, Settings
-from wardclock.sources.tables import conform
+from wardclock.sources.tables import Location, conform, read_source
 from wardclock.storage.upserts import UpsertTable, touched_days
 from wardclock.storage.workspace import work_folder
 from wardclock.streaming.feeds import Batch, follow_stays
@@ -35,7 +34,7 @@ _ALERT_KEYS = ["labevent_id", "stay_id", "charttime"]
 
 def start_chart_intake(
     chartevents: DataFrame,
-    folder: str,
+    folder: Location,
     output: str,
     every: str | None = None,
     catalogue: FeatureCatalogue | None = None,
@@ -60,16 +59,16 @@ def start_chart_intake(
     )
 
     def sort_out(arrived: DataFrame, batch: int) -> None:
-        icustays = spark.read.parquet(f"{folder}/icustays.parquet")
+        icustays = read_source(spark, folder, "icustays")
+        stays = icustays.select("stay_id", "intime", "outtime", F.lit(True).alias("has_stay"))
         with work_folder(spark) as work:
             arrived.write.parquet(f"{work}/arrived")
             readings = spark.read.schema(arrived.schema).parquet(f"{work}/arrived")
             days = touched_days(readings, "charttime", "charttime")
             seen = accepted.read(batch - 1, days).union(quarantine.read(batch - 1, days))
             (
-                readings.subtract(seen.select(readings.columns))
+                join_lookup(readings.subtract(seen.select(readings.columns)), stays, ["stay_id"], "charttime", "left")
                 .join(F.broadcast(rules.to_frame(spark)), "itemid")
-                .join(icustays.select("stay_id", "intime", "outtime", F.lit(True).alias("has_stay")), "stay_id", "left")
                 .select(*readings.columns, outcome.alias("outcome"), time.cast("date").alias("date"))
                 .hint("rebalance", "date")
                 .write.parquet(f"{work}/checked")
@@ -143,7 +142,7 @@ def maintain_monitoring_sessions(
 def maintain_shock_alerts(
     chartevents: DataFrame,
     labevents: DataFrame,
-    folder: str,
+    folder: Location,
     output: str,
     every: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
@@ -188,8 +187,8 @@ def maintain_shock_alerts(
         results = stored_evidence(high.columns, ADMISSION, timedelta(hours=REACH_HOURS))
         return match_low_pressures(results, stored_evidence(low.columns, ["stay_id"], timedelta(hours=2 * REACH_HOURS)))
 
-    evidence, cohort = high.unionByName(low, allowMissingColumns=True), partial(icu_cohort, spark, folder, settings)
-    return follow_stays(evidence, "charttime", cohort, rows_due, alerts, output, every)
+    evidence = high.unionByName(low, allowMissingColumns=True)
+    return follow_stays(evidence, "charttime", folder, settings, rows_due, alerts, output, every)
 
 
 def match_low_pressures(results: DataFrame, pressures: DataFrame) -> DataFrame:
