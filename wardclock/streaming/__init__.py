@@ -1,8 +1,8 @@
 """Streams that keep the dataset, hourly tables, boards and alerts up to date as events arrive.
 
-Results may be reported weeks after they were measured, so no stream has a watermark: nothing is too late. For the same
-reason none uses Spark's state store, which could never drop a key. What a stream must remember is kept in tables that
-are partitioned by date, and a batch reads only the dates that it touches.
+Results may be reported weeks after they were measured, so the streams that must equal a batch job have no watermark:
+nothing is too late. What they must remember is kept in tables that are partitioned by date, and a batch reads only the
+dates that it touches. Only the warnings for open stays limit lateness, and keep their windows in Spark's state store.
 
 Every stream keeps its progress in its ``output`` folder, and continues from there when it is started again. It looks
 for input ``every`` interval, such as '1 minute', or by default catches up and stops.

@@ -1,0 +1,161 @@
+"""Warns of deterioration while patients are still in the unit, from sliding windows over the live bedside feed.
+
+A warning is of use only while it is fresh, so unlike the other streams this one limits how late a reading may be. That
+lets it keep its windows in Spark's state store, which drops each one when no reading can reach it any more. The state
+therefore follows the number of occupied beds, not the history.
+"""
+
+import sys
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wardclock.catalogue import CHART, FeatureCatalogue, load_catalogue
+from wardclock.functions import HOURS_BEFORE_1970, hour_number, numbered_hour
+from wardclock.operators.joins import join_lookup
+from wardclock.plans.extraction import clean_measurements
+from wardclock.session import run_together
+from wardclock.sources.tables import Location, read_source, with_declared_types
+from wardclock.storage import files
+from wardclock.storage.upserts import UpsertTable
+from wardclock.storage.workspace import stored, work_folder
+
+# The vital signs that warn when a window's highest value lies above, or its lowest below, these limits.
+UPPER_LIMITS = {"hr": 90, "resp": 20, "temp": 38}
+LOWER_LIMITS = {"sbp": 90}
+
+_KEYS = ["stay_id", "window_end"]
+_WINDOWS = (
+    "stay_id bigint, window_end timestamp_ntz, reading_count bigint, max_hr double, max_resp double, max_temp double,"
+    " min_sbp double, warning_count int, provisional boolean"
+)
+_UNTIMELY = (
+    "stay_id bigint, charttime timestamp_ntz, storetime timestamp_ntz, itemid bigint, valuenum double, reason string"
+)
+
+
+@dataclass(frozen=True)
+class WindowRules:
+    """A window of ``hours`` ends on every clock hour.
+
+    A reading is timely if it was stored from ``early_hours`` before to ``late_hours`` after it was taken. The feed is
+    in the order of storing, but for rows that lag at most ``disorder_hours`` behind the newest of an earlier batch.
+    """
+
+    hours: int = 4
+    early_hours: int = 1
+    late_hours: int = 6
+    disorder_hours: int = 0
+
+
+def maintain_open_stay_warnings(
+    chartevents: DataFrame,
+    folder: Location,
+    output: str,
+    every: str | None = None,
+    catalogue: FeatureCatalogue | None = None,
+    rules: WindowRules = WindowRules(),
+    partition_days: int = 1,
+) -> StreamingQuery:
+    """Keep each stay's windows, with their extreme vital signs and the number of those that warn, in ``table``.
+
+    Every stay that ``folder`` holds at the start counts from its ``intime``, eligible or not and open or not. A window
+    is stored as soon as it has a reading. It is ``provisional`` until the feed has moved so far past its end that any
+    further reading would be too late. Untimely readings go to ``quarantine``, with their ``reason``.
+
+    A feed in worse order than the ``rules`` allow loses readings, which the query's progress reports as
+    ``numRowsDroppedByWatermark``.
+    """
+    spark = chartevents.sparkSession
+    signs = (catalogue or load_catalogue(spark, folder)).for_table(CHART).for_features(*UPPER_LIMITS, *LOWER_LIMITS)
+    table = UpsertTable.open_or_create(
+        spark, f"{output}/table", _WINDOWS, "window_end", _KEYS, partition_days, definition=(signs, rules)
+    )
+    quarantine = UpsertTable.open_or_create(spark, f"{output}/quarantine", _UNTIMELY, "charttime", (), partition_days)
+
+    taken, arrived = F.col("charttime"), F.col("storetime")
+    reason = (
+        F.when(arrived.isNull(), "no_storetime")
+        .when(arrived < taken - timedelta(hours=rules.early_hours), "too_early")
+        .when(arrived > taken + timedelta(hours=rules.late_hours), "too_late")
+    )
+    valid = clean_measurements(with_declared_types(chartevents, CHART, "storetime"), signs).dropna(subset="value")
+    stays = read_source(spark, folder, "icustays").select("stay_id", "intime")
+    readings = join_lookup(valid, stays, ["stay_id"], "charttime").where(taken >= F.col("intime"))
+    readings = readings.withColumn("reason", reason)
+
+    # As one query, the windows and the quarantine share their progress.
+    windows = sliding_extremes(readings.where(F.col("reason").isNull()), rules).select(F.struct("*").alias("changed"))
+    untimely = readings.where(F.col("reason").isNotNull()).select(F.struct(quarantine.schema.names).alias("untimely"))
+
+    def store(batch: DataFrame, number: int) -> None:
+        with work_folder(spark):
+            batch = stored(batch, "batch")
+            changed, rejected = (batch.where(F.col(part).isNotNull()).select(f"{part}.*") for part in batch.columns)
+            store_windows = partial(_store_windows, table, number, changed, rules)
+            run_together(spark, [store_windows, partial(quarantine.commit, number, rejected)])
+
+    return (
+        windows.unionByName(untimely, allowMissingColumns=True)
+        .writeStream.outputMode("update")
+        .foreachBatch(store)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .option("checkpointLocation", f"{output}/progress")
+        .start()
+    )
+
+
+def sliding_extremes(readings: DataFrame, rules: WindowRules) -> DataFrame:
+    """The windows of timely ``readings``, each with the number of the latest hour in which one of them was stored.
+
+    Once a reading of some time has been seen, the feed is at most ``early_hours`` before that time, and what it still
+    brings was taken at most ``late_hours`` before that. So a watermark that lags by their sum drops nothing. Each task
+    sums up its readings before they are shuffled, so a dense device feed makes no hot key.
+    """
+
+    def values_of(feature: str) -> Column:
+        return F.when(F.col("feature") == feature, F.col("value"))
+
+    highest = {name: F.max(values_of(name)) for name in UPPER_LIMITS}
+    lowest = {name: F.min(values_of(name)) for name in LOWER_LIMITS}
+    # 100.4 °F converts to a hair above 38 °C.
+    compared = {**highest, "temp": F.round(highest["temp"], 2)}
+    tests = [compared[name] > limit for name, limit in UPPER_LIMITS.items()]
+    tests += [lowest[name] < limit for name, limit in LOWER_LIMITS.items()]
+    return (
+        # A watermark needs a zoned time. One that is counted from the hour's number depends on no time zone.
+        readings.withColumn("instant", F.timestamp_seconds(hour_number("charttime") * 3600))
+        .withWatermark("instant", f"{rules.early_hours + rules.late_hours + rules.disorder_hours} hours")
+        .groupBy("stay_id", F.window("instant", f"{rules.hours} hours", "1 hour"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            *(value.alias(f"max_{name}") for name, value in highest.items()),
+            *(value.alias(f"min_{name}") for name, value in lowest.items()),
+            sum(test.eqNullSafe(True).cast("int") for test in tests).alias("warning_count"),
+            F.max(hour_number("storetime")).alias("stored_hour"),
+        )
+        .withColumn("window_end", numbered_hour(F.floor(F.unix_seconds("window.end") / 3600)))
+        .drop("window")
+    )
+
+
+def _store_windows(table: UpsertTable, batch: int, changed: DataFrame, rules: WindowRules) -> None:
+    """Store the ``changed`` windows, and those that have become final without a further reading.
+
+    The feed's clock is the latest hour in which a timely reading was stored. It is recorded per batch, so that a batch
+    which is replayed after a crash starts from the same time.
+    """
+    spark, wait = table.spark, rules.late_hours + rules.disorder_hours
+    before = int(files.read_bytes(spark, f"{table.folder}/_clock/{batch - 1}") or 0)
+    clock = max(before, changed.agg(F.max("stored_hour")).first()[0] or 0)
+    files.write_bytes(spark, f"{table.folder}/_clock/{batch}", str(clock).encode())
+
+    is_provisional = hour_number("window_end") + wait > clock
+    recent = table.read(batch - 1, [((before - wait - HOURS_BEFORE_1970) // 24, sys.maxsize)])
+    settled = recent.where(F.col("provisional") & ~is_provisional).join(changed, _KEYS, "left_anti")
+    windows = changed.unionByName(settled, allowMissingColumns=True)
+    table.commit(batch, windows.withColumn("provisional", is_provisional))
