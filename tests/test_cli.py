@@ -6,8 +6,11 @@ import pytest
 
 from tests.hospitals import HEART_RATE, Hospital, at, rows
 from wardclock.cli import main
+from wardclock.plans.corrections import add_to_feed, signed_changes
 from wardclock.registry import JOBS
 from wardclock.session import RECOMMENDED_SETTINGS
+from wardclock.sources.tables import register_sources
+from wardclock.storage.catalog import scratch_database
 from wardclock.storage.upserts import UpsertTable
 
 
@@ -50,6 +53,21 @@ def test_loads_exports_and_late_batches_take_the_same_settings(spark, sources, t
     assert rows(merged.select("hr", "merge_action")) == [(80, "updated")]
 
 
+def test_corrections_are_applied_from_a_feed(spark, sources, tmp_path, capsys):
+    pulse = spark.read.parquet(f"{sources}/chartevents.parquet").where(f"itemid = {HEART_RATE}")
+    add_to_feed(spark, f"{tmp_path}/feed", 1, signed_changes(withdrawn={"chartevents": pulse}))
+    main(["correct", sources, f"{tmp_path}/out", f"{tmp_path}/feed", "--min-stay-hours", "4"])
+    assert "applied batches: [1]" in capsys.readouterr().out
+    assert rows(UpsertTable(spark, f"{tmp_path}/out/table").read().select("hr", "map")) == [(None, 60)]
+
+
+def test_study_tables_are_published_from_a_database(spark, sources):
+    database = scratch_database(spark, "ward")
+    register_sources(spark, sources, database)
+    main(["publish-study", database, database, "--database", "--buckets", "2", "--min-stay-hours", "4"])
+    assert rows(spark.table(f"{database}.sepsis_hours").select("hr")) == [(70,)]
+
+
 def test_a_job_is_saved(spark, sources, tmp_path):
     main(["job", "load_sources", sources, "--save", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 29

@@ -7,20 +7,25 @@ from dataclasses import fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from wardclock.catalogue import CHART, LAB, STANDARD_CATALOGUE, FeatureCatalogue, load_catalogue
+from wardclock.catalogue import CHART, LAB, FeatureCatalogue, load_catalogue
 from wardclock.challenge.files import export_challenge_files, ingest_challenge_folder
+from wardclock.cleaning.drug_names import resolve_antibiotic_names
+from wardclock.cleaning.units import store_harmonized
+from wardclock.models.imputation import impute_hourly_features
 from wardclock.models.risk import sepsis_risk_logistic
+from wardclock.plans.corrections import CorrectableDataset
 from wardclock.plans.extraction import dataset_schema
 from wardclock.plans.publish import publish_to_catalog
 from wardclock.plans.run import StageStore, run_extraction
+from wardclock.plans.study import publish_by_stay
 from wardclock.plans.updates import FEEDS, MaintainedDataset, load_discharge_years
 from wardclock.registry import JOB_GROUPS, JOBS
 from wardclock.session import RECOMMENDED_SETTINGS
 from wardclock.settings import Settings
-from wardclock.sources.tables import REQUIRED_COLUMNS, SCHEMAS, SourceError, ingest_lab_csv, open_sources
+from wardclock.sources.tables import SCHEMAS, SourceError, database_sources, ingest_lab_csv, open_sources
 from wardclock.storage import files
 from wardclock.storage.workspace import work_folder
-from wardclock.streaming import monitoring, panels
+from wardclock.streaming import monitoring, panels, warnings
 from wardclock.streaming.feeds import FEED_OPTIONS
 
 # The tables that each stream takes as feeds.
@@ -33,9 +38,9 @@ STREAM_FEEDS = {
     "intake": [CHART],
     "shock-alerts": [CHART, LAB],
     "sessions": [CHART],
+    "warnings": [CHART],
 }
 
-_SOURCES_HELP = "folder with one <table>.parquet per source table"
 _EVERY_HELP = "keep running, with a batch every such interval as '1 minute'; by default, catch up and stop"
 
 
@@ -52,6 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("wardclock").config(map=RECOMMENDED_SETTINGS).getOrCreate()
     try:
+        if options.database:
+            options.sources = database_sources(spark, options.sources)
         with work_folder(spark):
             options.run(spark, options)
     except (SourceError, AnalysisException) as error:
@@ -65,12 +72,11 @@ def build_parser() -> ArgumentParser:
 
     def command(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         subparser = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, database=False)
         return subparser
 
     extract_options = _with_definition(command(extract))
-    extract_options.add_argument("--database", action="store_true", help="'sources' names a database of the catalog")
-    extract_options.add_argument("--resume", action="store_true", help="keep the stages that are still valid")
+    extract_options.add_argument("--resume", action="store_true", help="redo only the results that are out of date")
     extract_options.add_argument("--publish-as", metavar="TABLE", help="also publish to this catalog table")
 
     _with_definition(command(load_year)).add_argument("years", type=int, nargs="+", help="the years of discharge")
@@ -79,14 +85,20 @@ def build_parser() -> ArgumentParser:
     late_options = _with_definition(command(merge_late))
     late_options.add_argument("--batch", nargs=2, metavar=("NUMBER", "FOLDER"), help="tables with just the new rows")
 
+    _with_definition(command(correct)).add_argument("feed", help="folder with the numbered batches of changes")
+
+    study_options = _with_definition(command(publish_study), "database of the catalog for the two tables")
+    study_options.add_argument("--buckets", type=int, metavar="N", help="default: one per shuffle partition")
+
+    for run in (harmonize_units, resolve_drugs, impute):
+        _with_sources(command(run)).add_argument("output", help="folder for the results")
+
     stream_options = command(stream)
     stream_options.add_argument("name", choices=STREAM_FEEDS)
     stream_options.add_argument("landing", help="folder in which files arrive, in one subfolder per table")
     _with_definition(stream_options).add_argument("--every", help=_EVERY_HELP)
 
-    fit_options = command(fit_baseline)
-    fit_options.add_argument("sources", help=_SOURCES_HELP)
-    fit_options.add_argument("model", help="new folder for the model")
+    _with_sources(command(fit_baseline)).add_argument("model", help="new folder for the model")
 
     score_options = command(score)
     score_options.add_argument("model", help="folder of a stored baseline model")
@@ -106,17 +118,15 @@ def build_parser() -> ArgumentParser:
 
     job_options = command(job)
     job_options.add_argument("name", choices=JOBS, metavar="name", help="see the command 'jobs'")
-    job_options.add_argument("sources", help=_SOURCES_HELP)
-    job_options.add_argument("--save", metavar="FOLDER", help="store the whole result in a new folder")
+    _with_sources(job_options).add_argument("--save", metavar="FOLDER", help="store the whole result in a new folder")
     commands.add_parser("jobs", help="List the batch jobs.").set_defaults(run=None)
     return parser
 
 
 def extract(spark: SparkSession, options: Namespace) -> None:
     """Run the whole extraction, and print its checks and reports."""
-    location = {name: f"{options.sources}.{name}" for name in REQUIRED_COLUMNS} if options.database else options.sources
     store = StageStore(spark, options.output, options.resume)
-    for result in run_extraction(location, store, *_definition(spark, options)):
+    for result in run_extraction(options.sources, store, *_definition(spark, options)):
         print(f"{result.name}: {'kept' if result.reused else 'stored'}")
         if result.name.startswith(("check_", "report_")):
             result.frame.show(truncate=60)
@@ -143,6 +153,38 @@ def merge_late(spark: SparkSession, options: Namespace) -> None:
     print("merged" if is_new else "already merged")
 
 
+def correct(spark: SparkSession, options: Namespace) -> None:
+    """Store the dataset if it is not there yet, and apply the new batches of a feed of source changes."""
+    dataset = CorrectableDataset(spark, options.output, *_definition(spark, options))
+    dataset.start(options.sources)
+    print(f"applied batches: {dataset.follow(options.feed)}")
+    for folder in dataset.superseded():
+        print(f"superseded, to be deleted: {folder}")
+
+
+def publish_study(spark: SparkSession, options: Namespace) -> None:
+    """Publish the hourly and the stay table to a database, bucketed for joins by stay."""
+    publish_by_stay(spark, options.sources, options.output, *_definition(spark, options), options.buckets)
+
+
+def harmonize_units(spark: SparkSession, options: Namespace) -> None:
+    """Store all measurements in standard units, and the unusable ones in a quarantine."""
+    stored = store_harmonized(spark, options.sources, options.output)
+    print(f"stored {stored.table.count()} measurements, quarantined {stored.quarantine.count()}")
+
+
+def resolve_drugs(spark: SparkSession, options: Namespace) -> None:
+    """Store the links between drug names and the exposure under resolved names, and show what was renamed."""
+    names = resolve_antibiotic_names(spark, options.sources, options.output)
+    names.where(names.antibiotic != names.resolved_name).show(40, truncate=40)
+
+
+def impute(spark: SparkSession, options: Namespace) -> None:
+    """Store the hourly features with their gaps filled, and show the errors on hidden cells."""
+    impute_hourly_features(spark, options.sources, options.output)
+    spark.read.parquet(f"{options.output}/errors").orderBy("feature").show(40)
+
+
 def export_challenge(spark: SparkSession, options: Namespace) -> None:
     """Write the dataset as one challenge file per stay, in place of an earlier export."""
     export_challenge_files(spark, options.sources, options.output, *_definition(spark, options))
@@ -171,6 +213,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
             query = monitoring.start_chart_intake(feeds[CHART], *common, catalogue)
         case "shock-alerts":
             query = monitoring.maintain_shock_alerts(feeds[CHART], feeds[LAB], *common, settings, catalogue)
+        case "warnings":
+            query = warnings.maintain_open_stay_warnings(feeds[CHART], *common, catalogue)
         case _:
             query = monitoring.maintain_monitoring_sessions(feeds[CHART], options.output, options.every)
     query.awaitTermination()
@@ -208,10 +252,14 @@ def job(spark: SparkSession, options: Namespace) -> None:
         result.show(40, truncate=40)
 
 
-def _with_definition(parser: ArgumentParser) -> ArgumentParser:
-    parser.set_defaults(database=False)
-    parser.add_argument("sources", help=_SOURCES_HELP)
-    parser.add_argument("output", help="folder for the results")
+def _with_sources(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("sources", help="folder with one <table>.parquet per source table")
+    parser.add_argument("--database", action="store_true", help="'sources' names a database of the catalog")
+    return parser
+
+
+def _with_definition(parser: ArgumentParser, output: str = "folder for the results") -> ArgumentParser:
+    _with_sources(parser).add_argument("output", help=output)
     parser.add_argument("--fix-pressures", action="store_true", help="exchange the items of 'map' and 'dbp'")
     for setting in fields(Settings):
         flag = f"--{setting.name.replace('_', '-')}"
@@ -221,11 +269,6 @@ def _with_definition(parser: ArgumentParser) -> ArgumentParser:
 
 def _definition(spark: SparkSession, options: Namespace) -> tuple[Settings, FeatureCatalogue]:
     """The thresholds from the options, and the feature rules that come with the sources."""
-    if not options.database:
-        catalogue = load_catalogue(spark, options.sources)
-    elif spark.catalog.tableExists(f"{options.sources}.feature_rules"):
-        catalogue = FeatureCatalogue.from_frame(spark.table(f"{options.sources}.feature_rules"))
-    else:
-        catalogue = STANDARD_CATALOGUE
+    catalogue = load_catalogue(spark, options.sources)
     settings = Settings(**{setting.name: getattr(options, setting.name) for setting in fields(Settings)})
     return settings, catalogue.exchanging("map", "dbp") if options.fix_pressures else catalogue

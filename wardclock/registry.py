@@ -1,16 +1,17 @@
-"""Every batch job by name. A job takes a session and the folder of the source tables, and returns a table."""
+"""Every batch job by name. A job takes a session and the location of the source tables, and returns a table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wardclock.analysis import antibiotics, features, incidence, onset, screening
+from wardclock.analysis import antibiotics, bedside, features, incidence, onset, screening
 from wardclock.audits import features as feature_audits
 from wardclock.audits import losses
 from wardclock.audits import sources as source_audits
 from wardclock.challenge import comparison, files
-from wardclock.models import outcomes, phenotypes, risk
-from wardclock.plans import extraction, publish, reports, run, updates
+from wardclock.cleaning import drug_names, units
+from wardclock.models import imputation, lagged, outcomes, phenotypes, risk
+from wardclock.plans import extraction, publish, reports, run, study, updates
 from wardclock.sources import tables
 
 Job = Callable[..., DataFrame]
@@ -54,6 +55,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         run.sepsis_extraction_run,
         run.replace_cohort_stage,
         publish.publish_dataset,
+        study.publish_study_tables,
         updates.append_discharged_stays,
         updates.dataset_version_diff,
     ),
@@ -76,10 +78,16 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         feature_audits.dataset_integrity_audit,
         feature_audits.feature_drift,
     ),
+    "Cleaning": (
+        units.harmonize_measurement_units,
+        units.sepsis_dataset_harmonized,
+        drug_names.resolve_antibiotic_names,
+    ),
     "Analysis": (
         features.feature_profile,
         features.feature_correlations,
         features.first_day_summary,
+        bedside.vitals_at_lab_draws,
         onset.onset_aligned_trajectories,
         onset.values_at_onset,
         onset.matched_onset_controls,
@@ -109,6 +117,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         risk.risk_cross_validation,
         risk.sepsis_risk_model,
         risk.challenge_transfer_model,
+        imputation.impute_hourly_features,
+        lagged.lagged_feature_graph,
         phenotypes.stay_phenotypes,
         outcomes.antibiotic_effect_estimate,
         outcomes.sepsis_mortality_hazard,
