@@ -43,11 +43,11 @@ def fits_in_broadcast(table: DataFrame, texts: Sequence[str] = ()) -> bool:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may be a stream, with a table that has one row per key. That table is read twice.
+    """Join ``rows``, which may be a stream, with a table that has few rows per key. That table is read twice.
 
     A small one is broadcast. Otherwise the rows of a key go to many tasks, by the hash of their column ``spread_by``.
     """
-    if fits_in_broadcast(lookup, [name for name, kind in lookup.dtypes if kind == "string"]):
+    if fits_in_broadcast(lookup, [name for name, kind in lookup.dtypes if kind in ("string", "array<string>")]):
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
