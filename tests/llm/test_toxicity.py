@@ -2,7 +2,10 @@
 
 import random
 import re
+import string
 import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -10,11 +13,14 @@ from pyspark.sql import functions as F
 
 from tests.hospitals import frame, rows
 from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, plan_of, prose
+from wardclock.llm.labels import is_held_out
 from wardclock.llm.toxicity import (
     FEATURES,
+    LEXICONS,
+    SECOND_PERSON,
     drop_toxic,
     fit_toxicity_model,
-    is_held_out,
+    learn_lexicons,
     score_toxicity,
     toxicity_scores,
     with_features,
@@ -53,6 +59,75 @@ def test_features_of_worked_examples(spark):
     assert (learned.learned_density, learned.insult_density, learned.abuse_count) == (0.5, 0.25, 3)
 
 
+def test_features_equal_plain_counting(spark):
+    chance, kinds = random.Random(1), {**LEXICONS, "second_person": SECOND_PERSON, "learned": ["grobnak"]}
+    vocabulary = ["you", "Your", "IDIOT", "damn!", "(kill)", "grobnak,", "st0pid", "1d10t", *["so", "be", "it."] * 4]
+    texts = [chance.choices(vocabulary, k=size) for size in range(1, 80)]
+
+    def plain_features(written):
+        words = [word.strip(string.punctuation).lower().replace("1", "i").replace("0", "o") for word in written]
+        hits = [(place, kind) for place, word in enumerate(words) for kind in kinds if word in kinds[kind]]
+        counts = Counter(kind for _, kind in hits)
+        gaps = [b - a for (a, one), (b, other) in pairwise(hits) if (one, other).count("second_person") == 1]
+        abuse = len(hits) - counts["second_person"]
+        per_word = [
+            *(counts[kind] for kind in (*LEXICONS, "learned", "second_person")),
+            abuse,
+            sum(gap <= 5 for gap in gaps),
+            written.count("IDIOT"),
+            written.count("damn!"),
+            sum(letter in string.punctuation for letter in "".join(written)),
+            written.count("st0pid") + written.count("1d10t"),
+        ]
+        return [*(count / len(words) for count in per_word), abuse, 1 / min(gaps) if gaps else 0]
+
+    found = with_features(corpus(spark, list(enumerate(map(" ".join, texts)))), ["grobn"]).select("doc_id", *FEATURES)
+    assert [list(row[1:]) for row in rows(found)] == [pytest.approx(plain_features(words)) for words in texts]
+
+
+def plain_lexicon(examples, left_out):
+    marks, labels = defaultdict(Counter), {key: toxic for key, _, toxic, _ in examples}
+    for key, _, _, text in examples:
+        words = text.split()
+        for word, uses in Counter(words).items():
+            for term in {word, *(word[:length] for length in range(3, 10))}:
+                marks[term][key] += uses / (1 + len(words) / 100)
+
+    def density(term, toxic):
+        return sum(mark for key, mark in marks[term].items() if labels[key] == toxic) / sizes[toxic]
+
+    def gain(term):
+        raised = {key: min(totals[key] + mark, 1) for key, mark in marks[term].items() if key % 5 != left_out}
+        return sum((labels[key] - totals[key]) ** 2 - (labels[key] - total) ** 2 for key, total in raised.items())
+
+    sizes, totals, lexicon = Counter(labels.values()), Counter(), []
+    terms = sorted(term for term in marks if density(term, 1) >= 5 * density(term, 0))
+    assert len(terms) > 10_000
+    while useful := [term for term in terms if gain(term) >= 2]:
+        lexicon.append(best := max(useful, key=lambda term: gain(term) * (1 + min(len(term), 9) / 100)))
+        totals = Counter({key: min(total, 1) for key, total in (totals + marks[best]).items()})
+        terms = [term for term in terms if not term.startswith(best) and not best.startswith(term)]
+    return tuple(lexicon)
+
+
+def test_the_lexicons_equal_a_greedy_search_over_all_terms(spark):
+    chance = random.Random(2)
+
+    def words(count):
+        return ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 12))) for _ in range(count)]
+
+    # The thousands of words of a much-copied toxic text all look telling, and the last insult is rare.
+    common, copied, insults = words(300), words(2500), words(8)
+    texts = [(0, chance.choices(common + insults[:1], k=chance.randint(5, 150))) for _ in range(150)]
+    texts += [(1, chance.choices(common + insults[1:7] * 3, k=chance.randint(30, 150))) for _ in range(60)]
+    texts += [(1, copied * 5 + words(number)) for number in range(30)]
+    texts += [(1, [insults[7], *words(number)]) for number in range(3)]
+    examples = [(key, key % 5, toxic, " ".join(text)) for key, (toxic, text) in enumerate(texts)]
+    found = learn_lexicons(frame(spark, "example bigint, fold int, toxic int, text string", examples), 93 / 243)
+    assert (found[0], found[-1]) == (plain_lexicon(examples, 0), plain_lexicon(examples, None))
+    assert any(insults[7].startswith(entry) for entry in found[-1])
+
+
 def test_a_stem_that_harmless_texts_also_use_now_and_then_is_learned(spark):
     # "Grobnak" is a made-up insult. It takes many endings, and one in ten harmless texts has it once.
     def text(n):

@@ -7,21 +7,25 @@
 4. Every document is scored in the JVM, from column expressions and without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.storage.workspace import work_folder
+from wardclock.llm.labels import is_held_out, labelled_examples
+from wardclock.operators.joins import join_lookup
+from wardclock.storage.workspace import stored, work_folder
 
 THRESHOLD = 0.7
 
@@ -64,9 +68,11 @@ _CALIBRATION_FOLDS = (0, 1)
 _WORDS_PER_HIT = 100
 _MIN_GAIN = 2.0
 
-# Entries are chosen from so many candidate terms, each so many times as dense in toxic texts as in harmless ones.
-_CANDIDATE_TERMS = 3000
-_CANDIDATE_LIFT = 5
+# An entry is also at least so many times as dense in toxic texts as in harmless ones.
+_MIN_LIFT = 5
+
+# The sample is bounded, so a few tasks are enough to weigh all its terms.
+_SEARCH_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -91,11 +97,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def is_held_out() -> Column:
-    """Whether ``doc_id`` is among a fixed third of all ids, whose labels are kept to measure the model."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-
-
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, the probability that the whole text is toxic. It depends on the text alone.
 
@@ -191,23 +192,8 @@ def fit_toxicity_model(
     If there are too few of either to be split, the trees are fitted and calibrated on the same examples.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    drawn = (
-        labels.groupBy("doc_id")
-        .agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
-        .where(F.col("toxic").isNotNull())
-        .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
-    labelled = texts.join(F.broadcast(drawn), "doc_id").withColumn("example", F.xxhash64("text"))
-    one_per_id = labelled.groupBy("doc_id").agg(F.min("example").alias("example"))
-    examples = (
-        labelled.join(F.broadcast(one_per_id), ["doc_id", "example"], "left_semi")
-        .groupBy("example", "text")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("fold", F.pmod("example", F.lit(_FOLDS)).cast("int"))
-    )
+    examples = labelled_examples(documents, labels, "toxic", max_examples)
+    examples = examples.withColumn("fold", F.pmod("example", F.lit(_FOLDS)).cast("int"))
     with work_folder(spark) as work:
         examples.write.parquet(f"{work}/examples")
         examples = spark.read.parquet(f"{work}/examples")
@@ -216,11 +202,8 @@ def fit_toxicity_model(
         if base_rate in (0, 1):
             return ToxicityModel((), None, base_rate)
 
-        hits = _candidate_hits(examples, base_rate).toArrow().to_pandas()
-        folds = [
-            with_features(examples.where(F.col("fold") == fold), _choose_lexicon(hits[hits.fold != fold]))
-            for fold in range(_FOLDS)
-        ]
+        *without_fold, lexicon = learn_lexicons(examples, base_rate)
+        folds = [with_features(examples.where(F.col("fold") == fold), own) for fold, own in enumerate(without_fold)]
         reduce(DataFrame.union, folds).drop("text").write.parquet(f"{work}/features")
 
         # The sample is bounded and its rows are narrow, so the many small jobs of boosting run on one sorted partition.
@@ -237,55 +220,90 @@ def fit_toxicity_model(
         isotonic = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, labelCol="toxic")
         calibration = isotonic.setPredictionCol("toxicity").fit(ensemble.transform(for_calibration))
         sample.unpersist()
-    return ToxicityModel(_choose_lexicon(hits), PipelineModel([assembler, ensemble, calibration]), base_rate)
+    return ToxicityModel(lexicon, PipelineModel([assembler, ensemble, calibration]), base_rate)
+
 
+def learn_lexicons(examples: DataFrame, base_rate: float) -> list[tuple[str, ...]]:
+    """The lexicons that are learned without each ``fold`` in turn, and last the one that is learned from all.
 
-def _candidate_hits(examples: DataFrame, base_rate: float) -> DataFrame:
-    """The ``mark`` that each example gets from each of the ``_CANDIDATE_TERMS`` terms that speak most for toxicity."""
+    Each greedily adds the term that brings the texts' summed marks, capped at 1, closest to their labels. A stray use
+    of an ambiguous word in a harmless text costs little, so such words are learned too. The ordinary words of a
+    much-copied toxic text look telling as well, but gain nothing once its real insults are picked.
+
+    In every step the cluster weighs all terms for all lexicons. The driver holds only the sums of the examples.
+    """
+    in_order = examples.select("example", "fold", "toxic").toArrow().sort_by("example")
+    keys, folds, labels = (column.to_numpy() for column in in_order.columns)
+    search = _LexiconSearch(keys, labels, folds != np.arange(_FOLDS + 1)[:, None])
+    terms = stored(_marks_by_term(examples, base_rate).repartition(_SEARCH_TASKS), "terms")
+    schema = "lexicon long, rank double, term string, examples array<long>, marks array<double>"
+    while offers := terms.mapInArrow(search.best_terms, schema).collect():
+        search.accept(offers)
+    return [tuple(entries) for entries in search.lexicons]
+
+
+def _marks_by_term(examples: DataFrame, base_rate: float) -> DataFrame:
+    """Each ``term`` that could become an entry, with the ``examples`` that use it and their ``marks`` for that."""
     mark, is_toxic = F.col("mark"), F.col("toxic") == 1
     term = F.explode(F.array_distinct(F.array(*_terms_of(F.col("word")))))
     words = (
         _with_words(examples)
         .withColumn("mark", 1 / (1 + F.size("words") / _WORDS_PER_HIT))
-        .select("example", "fold", "toxic", mark.cast("decimal(8, 7)"), F.explode_outer("words").alias("word"))
+        .select("example", "toxic", mark.cast("decimal(8, 7)"), F.explode_outer("words").alias("word"))
     )
-    # Decimal sums do not depend on the order of the rows, so neither does the choice of candidates.
+    # Decimal sums do not depend on the order of the rows. A mark lowers a squared error by at most twice its size.
     candidates = (
         words.groupBy("word")
         .agg(F.sum(F.when(is_toxic, mark)).alias("in_toxic"), F.sum(F.when(~is_toxic, mark)).alias("in_harmless"))
         .withColumn("term", term)
         .groupBy("term")
         .agg(F.sum("in_toxic").alias("in_toxic"), F.coalesce(F.sum("in_harmless"), F.lit(0)).alias("in_harmless"))
-        .where(F.col("in_toxic") / base_rate >= _CANDIDATE_LIFT * F.col("in_harmless") / (1 - base_rate))
-        .orderBy(F.desc("in_toxic"), "term")
-        .limit(_CANDIDATE_TERMS)
+        .where(F.col("in_toxic") / base_rate >= _MIN_LIFT * F.col("in_harmless") / (1 - base_rate))
+        .where(2 * F.col("in_toxic") >= _MIN_GAIN)
+        .select("term")
+    )
+    return (
+        join_lookup(words.withColumn("term", term), stored(candidates, "candidates"), ["term"], "example")
+        .groupBy("term", "example")
+        .agg(F.sum(mark).cast("double").alias("mark"))
+        .groupBy("term")
+        .agg(F.sort_array(F.collect_list(F.struct("example", "mark"))).alias("uses"))
+        .select("term", F.col("uses.example").alias("examples"), F.col("uses.mark").alias("marks"))
     )
-    used = words.withColumn("term", term).join(F.broadcast(candidates), "term", "left_semi")
-    return used.groupBy("term", "example", "fold", "toxic").agg(F.sum(mark).cast("double").alias("mark"))
-
 
-def _choose_lexicon(hits: pd.DataFrame) -> tuple[str, ...]:
-    """Greedily add the term that brings the texts' summed marks, capped at 1, closest to their labels.
 
-    A stray use of an ambiguous word in a harmless text costs little, so such words are learned too. The ordinary words
-    of a much-copied toxic text look telling as well, but gain nothing once its real insults are picked.
-    """
-    hits = hits.sort_values(["term", "example"])
-    term_numbers, terms = pd.factorize(hits.term)
-    owners, examples = pd.factorize(hits.example)
-    labels, marks = hits.toxic.to_numpy(), hits.mark.to_numpy(copy=True)
-
-    totals, lexicon = np.zeros(len(examples)), []
-    while True:
-        raised = np.minimum(totals[owners] + marks, 1)
-        gains = np.bincount(term_numbers, (labels - totals[owners]) ** 2 - (labels - raised) ** 2)
-        if gains.max(initial=0) < _MIN_GAIN:
-            return tuple(lexicon)
-        # Of stems that gain about the same, the longest matches the fewest words that the examples lack.
-        best = (gains * (1 + np.minimum(terms.str.len().to_numpy(), _STEM_LENGTHS[-1]) / 100)).argmax()
-        entry, own = terms[best], term_numbers == best
-        lexicon.append(entry)
-        totals[owners[own]] = raised[own]
-        # A longer or shorter form of this stem would only count the same words again.
-        is_related = np.array([term.startswith(entry) or entry.startswith(term) for term in terms])
-        marks[is_related[term_numbers]] = 0
+class _LexiconSearch:
+    """Several greedy searches over the examples with these sorted ``keys``, each of which ``counts`` some of them."""
+
+    def __init__(self, keys: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> None:
+        self.keys, self.labels, self.counts = keys, labels, counts
+        self.totals = np.zeros(counts.shape)
+        self.lexicons: list[list[str]] = [[] for _ in counts]
+
+    def best_terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each lexicon, the row of ``_marks_by_term`` in each batch that gains most, if it gains enough."""
+        for terms in batches:
+            uses, names = terms["examples"].value_parent_indices().to_numpy(), terms["term"].to_pylist()
+            owners = np.searchsorted(self.keys, terms["examples"].flatten())
+            labels, marks = self.labels[owners], terms["marks"].flatten().to_numpy()
+            # Of stems that gain about the same, the longest matches the fewest words that the examples lack.
+            bonus = 1 + np.minimum(pc.utf8_length(terms["term"]), _STEM_LENGTHS[-1]) / 100
+            for number, entries in enumerate(map(tuple, self.lexicons)):
+                totals = self.totals[number, owners]
+                falls = (labels - totals) ** 2 - (labels - np.minimum(totals + marks, 1)) ** 2
+                gains = np.bincount(uses, falls * self.counts[number, owners])
+                # A longer or shorter form of an entry would only count the same words again.
+                stems = {entry[:length] for entry in entries for length in range(len(entry))}
+                useful = np.flatnonzero(gains >= _MIN_GAIN)
+                for rank, name, row in sorted((-gains[row] * bonus[row], names[row], row) for row in useful):
+                    if name not in stems and not name.startswith(entries):
+                        yield pa.record_batch({"lexicon": [number], "rank": [rank], **terms[row : row + 1].to_pydict()})
+                        break
+
+    def accept(self, offers: list[Row]) -> None:
+        """Add to each lexicon the best of the ``best_terms``, and in a tie the first."""
+        for number, own in groupby(sorted(offers), lambda offer: offer.lexicon):
+            best = next(own)
+            owners = np.searchsorted(self.keys, best.examples)
+            self.totals[number, owners] = np.minimum(self.totals[number, owners] + best.marks, 1)
+            self.lexicons[number].append(best.term)
