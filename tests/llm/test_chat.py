@@ -22,7 +22,7 @@ from wardclock.llm.chat import (
     unescape,
 )
 
-FORGERIES = [*CONTROL_STRINGS, "<|end|>", "<|turn|>", "<|body|>", "<|image|>", ESCAPE, *"<|>s\n\\$😀"]
+FORGERIES = [*CONTROL_STRINGS, "<|end|>", "<|turn|>", "<|body|>", "<|image|>", ESCAPE, *"<|>s\n\\$😀\ufeff"]
 
 
 def digest(text):
@@ -83,7 +83,7 @@ def test_escaping_leaves_no_control_string_and_is_reversible(spark):
         assert not any(control in escaped for control in CONTROL_STRINGS)
 
 
-def test_odd_conversations_are_read_back_exactly_across_segments(spark):
+def test_odd_conversations_are_read_back_exactly_across_chunks(spark):
     chance = random.Random(1)
     turns = [
         (
@@ -101,9 +101,31 @@ def test_odd_conversations_are_read_back_exactly_across_segments(spark):
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         expected.append((conv_id, len(own), digest(whole), len(loss), digest(loss)))
-    segments = format_conversations(cluttered(text_messages(spark, turns)), turns_per_segment=4)
-    assert segments.where(F.col("conv_id") == 1).count() == 5
-    assert [row[:5] for row in rows(conversation_digests(segments))] == in_order(expected)
+    chunks = format_conversations(cluttered(text_messages(spark, turns)), chunk_chars=400)
+    assert chunks.where(F.col("conv_id") == 1).count() >= 5
+    assert [row[:5] for row in rows(conversation_digests(chunks))] == in_order(expected)
+
+
+def test_a_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    numbers = {1: (255, 256), 2: (1000, 2000), 3: (-1, None)}
+    turns = [(key, turn, role, "x") for key in numbers for turn, role in zip(numbers[key], ["q", "a"], strict=True)]
+    formatted = format_conversations(text_messages(spark, turns))
+    whole = "<|turn|>q<|body|>x<|end|><|turn|>a<|body|>x<|end|>"
+    assert rows(formatted.select("conv_id", "formatted")) == [(key, whole) for key in numbers]
+    assert plan_of(formatted).count("Exchange hashpartitioning") == 1
+
+
+def test_the_chunks_of_a_long_conversation_with_null_and_equal_turns_are_bounded_and_join_up_exactly(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = [(1, turn, "assistant", f"é {n % 700}") for n in range(1000) for turn in (None, 7)]
+    long = text_messages(session, turns + [(1, 7, "assistant", "again")] * 2500)
+    (whole,) = format_conversations(long).collect()
+    chunks = format_conversations(long, chunk_chars=5000).orderBy("offset").collect()
+    assert max(len(chunk.formatted) for chunk in chunks) < 5050
+    assert "".join(chunk.formatted for chunk in chunks) == whole.formatted
+    assert all(whole.formatted.startswith(chunk.formatted, chunk.offset) for chunk in chunks)
+    assert [span for chunk in chunks for span in chunk.loss_spans] == whole.loss_spans
 
 
 def test_the_loss_mask_of_the_sample_conversations_covers_what_the_assistant_said(spark, sample_tables):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardclock.operators.joins import fits_in_broadcast
-from wardclock.storage.workspace import new_folder
+from wardclock.storage.workspace import stored
 
 PART_TYPE = "struct<type:string, text:string, uri:string, width:int, height:int, seconds:double, pages:int>"
 
@@ -26,6 +26,8 @@ ESCAPE = "␛"
 # What opens this template's markers, and the control strings of other common templates.
 CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
+_COPIES_AT_ONCE = 1024
+
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The plain-text ``conversations`` of a corpus folder as training text, with their loss masks."""
@@ -95,48 +97,99 @@ class PartVisitor:
 
 
 def format_conversations(
-    messages: DataFrame, visitor: PartVisitor = PartVisitor(), turns_per_segment: int = 256
+    messages: DataFrame, visitor: PartVisitor = PartVisitor(), chunk_chars: int = 1 << 20
 ) -> DataFrame:
     """Format ``messages`` (``conv_id``, ``turn``, ``role``, and ``parts``, an array of ``PART_TYPE``).
 
-    There is a row per ``conv_id`` and ``segment`` of ``turns_per_segment`` turn numbers, so that an endless
-    conversation is spread over many tasks; an ordinary one has a single row. It holds:
+    There is a row per ``conv_id``, however its turns are numbered. It holds:
 
     * ``formatted``: the text, with a line break between the parts of a message.
     * ``loss_spans``: ``start`` and ``end``, in code points, of each text part of the assistant.
     * ``attachments``: ``type``, ``uri``, ``start`` and expanded ``tokens`` of each placeholder, in order.
     * ``attachment_tokens``: the sum of those tokens.
 
-    Messages are ordered by turn, then role, then content; those without a turn come last, in a null segment. Repeated
-    rows are repeated turns. A null role or text is empty, null parts are skipped, long texts stay whole, and rows
-    without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no rows.
+    A conversation of over ``chunk_chars`` ``is_chunked``, so that even an endless one is spread over many tasks. Each
+    of its rows has the messages that start within so many characters, and the ``offset`` of its text. Positions always
+    count from the start of the conversation, so the rows end to end are exactly the one row that it would have had.
+
+    Messages are ordered by turn, then role, then content; those without a turn come last. Repeated rows are repeated
+    turns. A null role or text is empty, null parts are skipped, long texts stay whole, and rows without a ``conv_id``
+    form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    keys = ["conv_id", "segment"]
-    in_segment = Window.partitionBy(*keys)
     tidy = messages.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_segment).alias("segment"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(F.filter("parts", lambda part: part.isNotNull()), F.array()).alias("parts"),
     )
-    number = F.row_number().over(in_segment.orderBy("turn", "role", "parts"))
-    pieces = tidy.withColumn("number", number).select(
-        *keys, "number", "role", F.posexplode(_message_pieces(visitor)).alias("index", "piece")
+    lengths = F.transform(_message_pieces(visitor), lambda piece: F.length(piece["text"]))
+    sized = tidy.withColumn("size", _total(lengths))
+    totals = sized.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("size").alias("total"))
+    long_ids = stored(totals.where(F.col("total") > chunk_chars), "long-conversations")
+    long_ids = F.broadcast(long_ids) if fits_in_broadcast(long_ids) else long_ids
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+
+    so_far = Window.partitionBy("conv_id").orderBy(*_message_order()).rowsBetween(Window.unboundedPreceding, 0)
+    ordinary = sized.join(long_ids, is_long, "left_anti").withColumns(
+        {"offset": F.sum("size").over(so_far) - F.col("size"), "chunk": F.lit(0), "is_chunked": F.lit(False)}
+    )
+    if long_ids.isEmpty():
+        return _assemble(ordinary, visitor)
+    chunked = _with_offsets(sized.join(long_ids, is_long, "left_semi")).withColumns(
+        {"chunk": F.floor(F.col("offset") / chunk_chars), "is_chunked": F.lit(True)}
     )
+    return _assemble(ordinary, visitor).union(_assemble(chunked.repartition("conv_id", "chunk"), visitor))
+
+
+def _message_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("parts")]
+
+
+def _with_offsets(messages: DataFrame) -> DataFrame:
+    """Add each message's ``offset`` in its conversation, of which only the sizes of sorted ranges meet in one task.
+
+    Equal messages collapse before they are sorted, so that not even those make a range too large.
+    """
+    distinct = messages.groupBy(messages.columns).agg(F.count("*").alias("copies"))
+    in_order = distinct.orderBy("conv_id", *_message_order())
+    ranges = stored(in_order.withColumn("range", F.struct("conv_id", F.spark_partition_id())), "messages")
+    chars = F.col("size") * F.col("copies")
+    earlier = F.sum("chars").over(Window.partitionBy("range.conv_id").orderBy("range")) - F.col("chars")
+    starts = ranges.groupBy("range").agg(F.sum(chars).alias("chars")).select("range", earlier.alias("range_start"))
+    in_range = Window.partitionBy("range").orderBy(*_message_order()).rowsBetween(Window.unboundedPreceding, 0)
+    first, last = F.col("first_copy"), F.col("copies") - 1
+    return (
+        ranges.join(starts, "range")
+        .withColumn("offset", F.col("range_start") + F.sum(chars).over(in_range) - chars)
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+        .repartition("conv_id", "offset", "first_copy")
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + (_COPIES_AT_ONCE - 1), last))))
+        .select(*messages.columns, (F.col("offset") + F.col("copy") * F.col("size")).alias("offset"))
+    )
+
+
+def _assemble(messages: DataFrame, visitor: PartVisitor) -> DataFrame:
+    """One row for each ``chunk`` of messages whose ``offset`` is known."""
+    keys = ["conv_id", "is_chunked", "chunk"]
+    pieces = messages.select(*keys, "offset", "role", F.posexplode(_message_pieces(visitor)).alias("index", "piece"))
     length = F.length("piece.text")
-    end = F.sum(length).over(in_segment.orderBy("number", "index"))
+    end = F.col("offset") + F.sum(length).over(Window.partitionBy(*keys, "offset").orderBy("index"))
     is_learned = (F.col("role") == "assistant") & (F.col("piece.type") == "text")
     placed = pieces.select(*keys, (end - length).alias("start"), end.alias("end"), is_learned.alias("loss"), "piece.*")
 
     def in_order(condition: Column, *fields: str) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct("start", *fields))))
 
-    return placed.groupBy(*keys).agg(
-        F.array_join(in_order(F.lit(True), "text")["text"], "").alias("formatted"),
-        in_order(F.col("loss"), "end").alias("loss_spans"),
-        in_order(F.col("tokens").isNotNull(), "type", "uri", "tokens").alias("attachments"),
-        F.coalesce(F.sum("tokens"), F.lit(0)).alias("attachment_tokens"),
+    return (
+        placed.groupBy(*keys)
+        .agg(
+            F.min("start").alias("offset"),
+            F.array_join(in_order(F.lit(True), "text")["text"], "").alias("formatted"),
+            in_order(F.col("loss"), "end").alias("loss_spans"),
+            in_order(F.col("tokens").isNotNull(), "type", "uri", "tokens").alias("attachments"),
+            F.coalesce(F.sum("tokens"), F.lit(0)).alias("attachment_tokens"),
+        )
+        .drop("chunk")
     )
 
 
@@ -150,57 +203,55 @@ def parse_turns(formatted: Column) -> Column:
     return F.transform(F.array_remove(F.split(formatted, rf"\Q{TURN}\E"), ""), parse)
 
 
-def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """All text that the loss mask covers, unescaped and end to end."""
+def text_under_loss(formatted: Column, loss_spans: Column, offset: Column) -> Column:
+    """All text that the loss mask covers in a row that starts at ``offset``, unescaped and end to end."""
 
-    def covered(span: Column) -> Column:
-        return unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
+    def covered(wide: Column, span: Column) -> Column:
+        # The marker's last character is decoded too, so that a text's first is never taken for a byte order mark.
+        cut = wide.substr(4 * (span["start"] - offset) - 3, 4 * (span["end"] - span["start"] + 1))
+        return unescape(F.substr(F.decode(cut, "UTF-32"), F.lit(2)))
 
-    return F.array_join(F.transform(loss_spans, covered), "")
+    # With four bytes to every character, a span is found without counting through all the text before it.
+    wide_text = F.array(F.encode(formatted, "UTF-32"))
+    texts = F.transform(wide_text, lambda wide: F.transform(loss_spans, lambda span: covered(wide, span)))
+    return F.array_join(F.flatten(texts), "")
 
 
-def conversation_digests(segments: DataFrame) -> DataFrame:
+def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read the output of ``format_conversations`` back, and give counts and SHA-256 digests per conversation.
 
     ``turns_sha256`` covers each turn's role and text, each ended by a line break, and ``loss_sha256`` the text under
     the loss mask. Such a digest cannot be built from parts, so this audit holds one conversation's text in one row.
-    Only the conversations that go on beyond their first segment are shuffled for that.
+    Only the chunked conversations are shuffled for that.
     """
-    spark = segments.sparkSession
-    path = new_folder(spark, "long-conversations")
-    segments.where(~F.col("segment").eqNullSafe(0)).select("conv_id").distinct().write.parquet(path)
-    long_ids = spark.read.parquet(path).toDF("long_id")
-    if fits_in_broadcast(long_ids):
-        long_ids = F.broadcast(long_ids)
-
-    turns = F.transform(parse_turns(F.col("formatted")), lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    text, is_chunked = F.col("formatted"), F.col("is_chunked")
+    turns = F.transform(parse_turns(text), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     read_back = F.struct(
-        F.col("segment").isNull().alias("is_last"),
-        "segment",
+        "offset",
         turns.alias("turns"),
-        text_under_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"),
-        F.length("formatted").alias("formatted_chars"),
+        text_under_loss(text, F.col("loss_spans"), F.col("offset")).alias("loss"),
+        F.length(text).alias("formatted_chars"),
         F.size("attachments").alias("n_attachments"),
         "attachment_tokens",
     )
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    short = segments.join(long_ids, is_long, "left_anti").select("conv_id", F.array(read_back).alias("segments"))
-    long = segments.join(long_ids, is_long, "left_semi").groupBy("conv_id").agg(F.sort_array(F.collect_list(read_back)))
-
-    def summed(field: str) -> Column:
-        return F.aggregate(f"segments.{field}", F.lit(0).cast("long"), lambda total, part: total + part).alias(field)
+    whole = formatted.where(~is_chunked).select("conv_id", F.array(read_back).alias("chunks"))
+    rejoined = formatted.where(is_chunked).groupBy("conv_id").agg(F.sort_array(F.collect_list(read_back)))
 
-    all_turns, loss = F.flatten("segments.turns"), F.array_join("segments.loss", "")
-    return short.union(long).select(
+    all_turns, loss = F.flatten("chunks.turns"), F.array_join("chunks.loss", "")
+    return whole.union(rejoined).select(
         "conv_id",
         F.size(all_turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        *map(summed, ("formatted_chars", "n_attachments", "attachment_tokens")),
+        *(_total(f"chunks.{name}").alias(name) for name in ("formatted_chars", "n_attachments", "attachment_tokens")),
     )
 
 
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
 def _piece(kind: str, text: Column, uri: Column | None = None, tokens: Column | None = None) -> Column:
     return F.struct(
         F.lit(kind).alias("type"),
