@@ -1,6 +1,9 @@
 """Benchmark leaks, verbatim and re-parameterised. The questions are made up for the tests."""
 
+import random
 import re
+from collections import defaultdict
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -8,6 +11,9 @@ from pyspark.sql import functions as F
 from tests.hospitals import frame, rows
 from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, plan_of, prose, stored_documents
 from wardclock.llm.decontamination import (
+    FUNCTION_WORDS,
+    NUMBER_WORDS,
+    UNITS,
     benchmark_leaks,
     drop_contaminated,
     find_contamination,
@@ -15,6 +21,7 @@ from wardclock.llm.decontamination import (
     suspect_texts,
     with_templates,
 )
+from wardclock.storage.workspace import work_folder
 
 QUESTION = (
     "{0} walks {2} {3} to school with {1}. On the way home {4} walks the same road but {5} takes the bus."
@@ -50,7 +57,8 @@ def test_copies_are_caught_if_their_slots_are_consistent(either_session):
         "a new name in every slot": QUESTION.format("Omar", "Zoë", "3", "miles", "Ian", "Uma", "Lev", "Ada"),
         "one name in every slot": QUESTION.format("Omar", "Omar", "3", "miles", "Omar", "Omar", "Omar", "Omar"),
         "a shared phrase": "On the way home Ian walks the same road",
-        "figures": "9 8 7 6 5 4 3 2 1 " * 3 + "too short",
+        "figures": "9 8 7 6 5 4 3 2 1 " * 3 + "too, too",
+        "tiny item": "far TOO short",
     }
     documents = [(n, f"{prose(n, 30)} {text} {prose(-n, 30)}") for n, text in enumerate(texts.values())]
     found = rows(find_contamination(corpus(either_session, documents), benchmark(either_session)))
@@ -68,9 +76,99 @@ def test_copies_are_caught_if_their_slots_are_consistent(either_session):
         "one name in every slot": clean,
         "a shared phrase": clean,
         "figures": clean,
+        "tiny item": (True, 1, 3, 1.0, 0),
     }
 
 
+def test_a_verbatim_item_of_any_length_script_or_case_is_caught_and_a_near_miss_is_not(spark):
+    problem = "小明有十二个苹果，他给了小红五个，又买了八个，请问小明现在一共有多少个苹果？"
+    cases = [
+        ("Who wrote the novel Moby Dick?", "who wrote the novel moby dick", "Who wrote the novel Jane Eyre?"),
+        ("3 + 4 * 12 - 7 / 2 + 19 * 5 - 8 + 1 - 6 + 2 * 9 = 157", "3+4*12-7/2+19*5-8+1-6+2*9=157", "3 + 4 * 12 = 51"),
+        (problem, f"练习{problem}答案", "小明有很多朋友，他们一共有三个足球。"),
+        (ITEM, ITEM.title(), "Takes The Bus"),
+        ("Straßenbahnhaltestelle", "STRASSENBAHNHALTESTELLE", "Straßenbahn"),
+        ("la " * 40, "la " * 20_000, "la " * 7),
+    ]
+    items = benchmark(spark, [(number, item) for number, (item, _, _) in enumerate(cases)])
+    texts = [text for _, *copy_and_miss in cases for text in copy_and_miss]
+    documents = corpus(spark, [(n, f"{prose(n, 30)} {text} {prose(-n, 30)}") for n, text in enumerate(texts)])
+    found = find_contamination(documents, items).where("contaminated").select("doc_id", "item_id", "coverage")
+    assert rows(found) == [(2 * number, number, 1.0) for number in range(len(cases))]
+
+
+def plain_template(text):
+    def canonical(token):
+        if token.isdigit() or token.lower() in NUMBER_WORDS:
+            return "<number>"
+        if token.lower() in UNITS:
+            return "<unit>"
+        return "<name>" if token.istitle() and token.lower() not in FUNCTION_WORDS else token.lower()
+
+    return [canonical(token) for token in text.split()]
+
+
+def plainly_holds(text, item):
+    template, new, old = plain_template(text), text.lower().split(), item.lower().split()
+    size = min(len(old), 13)
+    if any(f" {' '.join(old[n : n + size])} " in f" {text.lower()} " for n in range(len(old) - size + 1)):
+        return True
+    starts, alignments, covered = defaultdict(list), defaultdict(set), set()
+    for start in range(len(new) - 7):
+        starts[tuple(template[start : start + 8])].append(start)
+    for spelling in map(plain_template, (item, item.lower())):
+        for first in range(len(old) - 7):
+            if sum(part[0] != "<" for part in spelling[first : first + 8]) >= 3:
+                for start in starts[tuple(spelling[first : first + 8])]:
+                    alignments[start - first].update(range(first, first + 8))
+    for shift, places in alignments.items():
+        fillings = {(old[place], new[place + shift]) for place in places if template[place + shift][0] == "<"}
+        if all(len(set(side)) >= 0.8 * len(fillings) for side in zip(*fillings, strict=True)):
+            covered |= places
+    return len(covered) >= min(13, 0.8 * len(old))
+
+
+def test_items_patched_together_from_shared_phrases_equal_a_search_of_every_pair(either_session):
+    chance = random.Random(4)
+    fillings = {"N": ["Ann", "Bob", "Eve", "Tom"], "#": ["2", "7", "twelve"], "U": ["kg", "miles"]}
+    vocabulary = [*"NNN##U", *(word.strip(".") for word in prose(1, 12).split())]
+    phrases = [chance.choices(vocabulary, k=size) for size in (3, 5, 8, 8, 9, 9, 10, 11, 12, 16)]
+
+    def text(separator):
+        pattern = [part for phrase in chance.choices(phrases, k=chance.randint(1, 3)) for part in [*phrase, *separator]]
+        return " ".join(chance.choice(fillings.get(part, [part])) for part in pattern)
+
+    items = [item for item in (text([]) for _ in range(50)) if item.count(" ") > 14]
+    texts = [text(chance.choice([[], ["meanwhile"], ["meanwhile"]])) for _ in range(300)]
+    expected = [(number, any(plainly_holds(text, item) for item in items)) for number, text in enumerate(texts)]
+    documents = corpus(either_session, list(enumerate(texts)))
+    found = find_contamination(documents, benchmark(either_session, list(enumerate(items))))
+    assert 60 < sum(holds for _, holds in expected) < 240
+    assert rows(found.select("doc_id", "contaminated")) == expected
+
+
+def test_thousands_of_items_and_documents_with_one_stem_give_rows_in_proportion(spark):
+    stem = "read the question below with care and then choose the best of the given answers to it".split()
+    items = benchmark(spark, [(n, " ".join([*stem, prose(n, 12)])) for n in range(5000)])
+    texts = [" ".join([*stem[: (8, 11, 12, 17)[n % 4]], "xyz", prose(n + 5000, 12)]) for n in range(5000)]
+    with work_folder(spark) as work:
+        found = find_contamination(corpus(spark, list(enumerate(texts))), items).where("contaminated")
+        assert rows(found.select("doc_id", "n_items", "item_id")) == [(n, 1, 0) for n in range(3, 5000, 4)]
+        (pairs,), (hits,) = Path(work).glob("pairs-*"), Path(work).glob("hits-*")
+        assert spark.read.parquet(str(pairs)).count() == 3 * 5000
+        assert spark.read.parquet(str(hits)).count() < 7 * 5000
+
+
+def test_the_sample_items_are_caught_with_every_name_and_number_replaced(spark, sample_tables):
+    def replaced(match):
+        return {"<name>": f"{match[0]}ova", "<number>": "41"}.get(plain_template(match[0])[0], match[0])
+
+    items = spark.read.parquet(f"{sample_tables}/benchmark.parquet")
+    copies = [(n, prose(n, 20) + " " + re.sub(r"\w{2,}", replaced, text)) for n, text in items.collect()]
+    found = find_contamination(corpus(spark, copies), items).toPandas()
+    assert (found.item_id == found.doc_id).all() and (found.changed_slots > 0).mean() > 0.9
+
+
 def test_the_sample_corpus_equals_a_search_for_thirteen_shared_words(spark, sample_tables):
     def windows(text):
         words = re.findall(r"\w+", text.lower())

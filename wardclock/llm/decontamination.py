@@ -4,18 +4,26 @@
 templates are hash-joined. Matches at one offset form an alignment, which counts only if its slots are consistent:
 where the item repeats a value the document must repeat one too, and the other way round.
 
+A second kind of window holds the tokens themselves, without their case. It finds the verbatim copies that no template
+shows: of short items, of equations, and those that are capitalised differently.
+
 Bare hashes screen the whole corpus, behind a Bloom filter that is broadcast even where the benchmark is too large for
-that. Only the distinct texts with a hit are aligned.
+that. Only the distinct texts with a hit are aligned. Many items may share a stem, so a text does not meet them all:
+
+1. Each of its windows names the first item that has it. That settles every text that holds one of those items.
+2. The other texts shrink to one for each way in which they match, and the items to one per template. Those meet only on
+   the rarer windows of an item, without which it cannot be covered far enough.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardclock.operators.joins import fits_in_broadcast
-from wardclock.storage.workspace import new_folder
+from wardclock.operators.joins import fits_in_broadcast, join_lookup
+from wardclock.storage.workspace import new_folder, stored
 
 # Words that fill a number slot or a unit slot, and words that are no name even with a capital.
 NUMBER_WORDS = """
@@ -36,8 +44,14 @@ FUNCTION_WORDS = """
     in on at by for from of to with as is are was were do does did can could will would should has have had
 """.split()
 
-# Words, numbers and unit signs. Other marks and all spacing are dropped.
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[\p{N}\p{Sc}%°]"
+# The scripts that are written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+
+# Words, numbers, the single characters of those scripts, and signs. Other marks and all spacing are dropped.
+_TOKEN = (
+    rf"(?:[a-zA-Z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++)++|[0-9]++(?:[.,][0-9]++)*+"
+    r"|[\p{L}\p{M}\p{N}\p{Sc}%°]"
+)
 
 # The Bloom filter has at most 2 ** 20 blocks of 64 bits, and a window sets four bits of one block. With ten million
 # windows in it, about one other window in twenty passes.
@@ -50,8 +64,8 @@ class LeakRules:
     """When a document holds an item.
 
     Consistent alignments of ``window`` tokens or more must cover ``min_tokens`` tokens of the item, or ``min_share`` of
-    a shorter one. A window with fewer than ``min_words`` tokens outside slots, such as a row of figures, matches
-    nothing, and neither does an item shorter than a window.
+    a shorter one. So many tokens in a row, or a whole shorter item, always count if they are verbatim. They count only
+    then if the item is shorter than a window, or where a window has fewer than ``min_words`` tokens outside slots.
     """
 
     window: int = 8
@@ -69,14 +83,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``contaminated`` and the number ``n_items`` of benchmark items that it holds.
+    """One row per input row: ``doc_id``, ``contaminated`` and the number ``n_items`` of benchmark items found in it.
 
-    For the item with the largest ``coverage``, and the smallest id in a tie, there are also ``item_id`` and
-    ``changed_slots``, the number of its values that the document replaces. These three are null for a clean document.
+    Wording that several items share is put down to the first of them. For the found item with the largest ``coverage``
+    there are also ``item_id`` and ``changed_slots``, the number of its values that the document replaces; in a tie,
+    the fewest changes and then the smallest id decide. These three are null for a clean document.
 
     ``benchmark`` has ``item_id`` and ``text``; items of equal text count once, under their smallest id. Texts are
-    searched whole, and a null or empty one on either side matches nothing. The verdict depends on the text alone, so
-    null and repeated ids are just passed on. Other columns are ignored. With an empty benchmark all rows are clean.
+    searched whole, and a null or wordless one on either side matches nothing. The verdict depends on the text alone,
+    so null and repeated ids are just passed on. Other columns are ignored. An empty benchmark leaves all clean.
     """
     leaks = _leaking_texts(documents, benchmark, rules)
     rows = documents.select("doc_id", F.sha1("text").alias("text_key"))
@@ -95,10 +110,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     return rows.join(F.broadcast(leaks) if fits_in_broadcast(leaks) else leaks, "text_key", "left_anti").select("row.*")
 
 
-def with_templates(texts: DataFrame, window: int) -> DataFrame:
-    """Add the lower-case ``values`` of the tokens of ``text``, their ``template``, and its windows' ``hashes``.
+def with_templates(texts: DataFrame, window: int, verbatim_sizes: Sequence[int] = ()) -> DataFrame:
+    """Add the caseless ``values`` of the tokens of ``text``, their ``template``, and its windows' ``hashes``.
 
     The template has the placeholder ``<number>``, ``<unit>`` or ``<name>`` for each token that fills a slot.
+    ``verbatim`` has the hashes of the windows of values, in one array for each of ``verbatim_sizes``.
     """
 
     def canonical(token: Column, value: Column) -> Column:
@@ -113,19 +129,32 @@ def with_templates(texts: DataFrame, window: int) -> DataFrame:
 
     texts = (
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("values", F.transform("tokens", lambda token: F.lower(F.upper(token))))
         .withColumn("template", F.zip_with("tokens", "values", canonical))
-        .withColumn("hashes", F.transform("template", lambda token: F.xxhash64(token)))
     )
-    # Each pass combines the hashes of two stretches into that of one up to twice as long.
-    reach = 1
-    while reach < window:
-        step = min(reach, window - reach)
-        count = F.greatest(F.size("hashes") - step, F.lit(0))
-        heads, tails = F.slice("hashes", 1, count), F.slice("hashes", 1 + step, count)
-        texts = texts.withColumn("hashes", F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail)))
-        reach += step
-    return texts
+    texts, (of_template,) = _hash_windows(texts, "template", [window])
+    texts, of_values = _hash_windows(texts, "values", verbatim_sizes)
+    return texts.withColumns({"hashes": of_template, "verbatim": F.array(*of_values).cast("array<array<long>>")})
+
+
+def _hash_windows(texts: DataFrame, tokens: str, sizes: Sequence[int]) -> tuple[DataFrame, list[Column]]:
+    """``texts`` with some helping columns, and over those, for each of ``sizes``, the hashes of all windows of it.
+
+    Two windows whose size is a power of two cover one of any size up to the next, so each size costs one more pass.
+    """
+
+    def hashes(size: int) -> Column:
+        if size == 1:
+            return F.transform(tokens, lambda token: F.xxhash64(token, F.lit(tokens)))
+        half = 1 << (size - 1).bit_length() - 1
+        halves = F.col(f"{tokens}_by_{half}")
+        count = F.greatest(F.size(halves) - (size - half), F.lit(0))
+        heads, tails = F.slice(halves, 1, count), F.slice(halves, 1 + size - half, count)
+        return F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail, F.lit(size)))
+
+    for power in range((max(sizes, default=1) - 1).bit_length()):
+        texts = texts.withColumn(f"{tokens}_by_{1 << power}", hashes(1 << power))
+    return texts, [hashes(size) for size in sizes]
 
 
 def screen_windows(windows: DataFrame, known: DataFrame) -> DataFrame:
@@ -138,12 +167,13 @@ def screen_windows(windows: DataFrame, known: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(blocks), may_be_known, "left_semi")
 
 
-def suspect_texts(documents: DataFrame, known: DataFrame, window: int) -> DataFrame:
+def suspect_texts(documents: DataFrame, known: DataFrame, window: int, verbatim_sizes: Sequence[int] = ()) -> DataFrame:
     """``text_key`` and ``text`` of each distinct text that has a window whose ``hash`` is in ``known``."""
     spark = documents.sparkSession
     path = new_folder(spark, "suspects")
     texts = documents.select(F.sha1("text").alias("text_key"), "text")
-    hashes = with_templates(texts, window).select("text_key", F.explode_outer("hashes").alias("hash"))
+    every_hash = F.explode_outer(F.concat("hashes", F.flatten("verbatim"))).alias("hash")
+    hashes = with_templates(texts, window, verbatim_sizes).select("text_key", every_hash)
     (
         screen_windows(hashes, known)
         .join(F.broadcast(known) if fits_in_broadcast(known) else known, "hash", "left_semi")
@@ -160,62 +190,80 @@ def suspect_texts(documents: DataFrame, known: DataFrame, window: int) -> DataFr
 
 def _leaking_texts(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row per contaminated text: its ``text_key``, ``n_items``, and what is known of the ``best`` covered item."""
-    spark = documents.sparkSession
-    folder = new_folder(spark, "contamination")
-    _item_windows(benchmark, rules).write.parquet(f"{folder}/items")
-    items = spark.read.parquet(f"{folder}/items")
-    known = items.select("hash")
-    suspects = suspect_texts(documents, known, rules.window)
-
-    def window(code: Column, start: Column) -> Column:
-        values = F.slice("values", start + 1, rules.window)
-        return F.struct(code.alias("hash"), start.alias("doc_start"), values.alias("doc_values"))
-
-    windows = with_templates(suspects, rules.window).select("text_key", F.inline(F.transform("hashes", window)))
-    matches = screen_windows(windows, known).join(items, "hash")
-    best = F.min_by(F.struct("item_id", "coverage", "changed_slots"), F.struct(-F.col("coverage"), "item_id", "item"))
-    leaks = _held_items(matches, rules).groupBy("text_key").agg(F.count("*").alias("n_items"), best.alias("best"))
-    leaks.write.parquet(f"{folder}/leaks")
-    return spark.read.parquet(f"{folder}/leaks")
-
-
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The windows of each distinct item. A copy in a single case shows no names, so those spellings are added."""
-    text = F.col("text")
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    spellings = items.select(
-        "item_id",
-        F.xxhash64(text).alias("item"),
-        F.explode(F.array(text, F.lower(text), F.upper(text))).alias("text"),
+    items = _distinct_items(benchmark, rules)
+    sizes = items.agg(F.collect_set(F.least("item_tokens", F.lit(rules.min_tokens)))).first()[0]
+    windows = stored(_item_windows(items, rules, sizes), "item-windows")
+    first_item = F.min_by("item", F.struct("item_id", "item")).alias("item")
+    owners = stored(windows.groupBy("hash").agg(first_item, F.count_distinct("item").alias("sharers")), "owners")
+
+    suspects = suspect_texts(documents, owners.select("hash"), rules.window, sizes)
+    screened = screen_windows(_windows(suspects, ["text_key"], rules.window, sizes), owners)
+    in_text = screened.select("text_key", "hash", F.col("start").alias("doc_start"), F.col("slots").alias("doc_slots"))
+    hits = stored(join_lookup(in_text, owners, ["hash"], "text_key"), "hits")
+
+    held = stored(_held_items(hits.select("text_key", "item").distinct(), hits, windows, rules), "held")
+    sharing = hits.where(F.col("sharers") > 1).select("text_key").distinct().join(held, "text_key", "left_anti")
+    if not sharing.isEmpty():
+        further = _further_items(hits.join(sharing, "text_key", "left_semi"), windows, owners, rules)
+        held = held.unionByName(_held_items(further, hits, windows, rules))
+
+    rank = F.struct(-F.col("coverage"), "changed_slots", "item_id", "item")
+    best = F.min_by(F.struct("item_id", "coverage", "changed_slots"), rank)
+    return stored(held.groupBy("text_key").agg(F.count("*").alias("n_items"), best.alias("best")), "leaks")
+
+
+def _distinct_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each distinct ``item`` that has tokens, with their number and how many of them a leak has ``needed``."""
+    tokens = F.size(F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+    share = F.ceil(F.col("item_tokens") * F.lit(rules.min_share).cast("decimal(10, 9)"))
+    return (
+        benchmark.groupBy("text")
+        .agg(F.min("item_id").alias("item_id"))
+        .withColumns({"item": F.xxhash64("text"), "item_tokens": tokens})
+        .withColumn("needed", F.least(share, F.lit(rules.min_tokens)).cast("int"))
+        .where(F.col("item_tokens") > 0)
     )
 
-    def window(code: Column, start: Column) -> Column:
-        return F.struct(
-            code.alias("hash"),
-            start.alias("start"),
-            F.slice("values", start + 1, rules.window).alias("values"),
-            F.transform(F.slice("template", start + 1, rules.window), lambda part: part.startswith("<")).alias("slots"),
-        )
 
-    windows = with_templates(spellings, rules.window).select(
-        "item", "item_id", F.size("template").alias("item_tokens"), F.inline(F.transform("hashes", window))
+def _windows(texts: DataFrame, keys: Sequence[str], window: int, verbatim_sizes: Sequence[int]) -> DataFrame:
+    """A row for each window of either kind, with its ``hash``, ``start``, ``size`` and the values in its ``slots``."""
+
+    def windows_of(hashes: Column, size: int, is_verbatim: bool) -> Column:
+        def described(code: Column, start: Column) -> Column:
+            slots = F.array_compact(F.slice("fillings", start + 1, 0 if is_verbatim else size))
+            kind = F.lit(size).alias("size"), F.lit(is_verbatim).alias("is_verbatim")
+            return F.struct(code.alias("hash"), start.alias("start"), *kind, slots.alias("slots"))
+
+        return F.transform(hashes, described)
+
+    verbatim = [windows_of(F.col("verbatim")[number], size, True) for number, size in enumerate(verbatim_sizes)]
+    return (
+        with_templates(texts, window, verbatim_sizes)
+        .withColumn("fillings", F.zip_with("template", "values", lambda part, value: F.when(part != value, value)))
+        # As the output of a generator, these arrays are computed once and not again for every window.
+        .select(*keys, F.inline(F.array(F.struct("fillings", "hashes", "verbatim"))))
+        .select(*keys, F.inline(F.concat(windows_of(F.col("hashes"), window, False), *verbatim)))
     )
-    return windows.where(F.size(F.array_remove("slots", True)) >= rules.min_words).distinct()
 
 
-def _held_items(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """From matching windows to the items that each text holds. No set that is gathered here outgrows its item."""
-    pair = ["text_key", "item", "item_id", "item_tokens"]
-    aligned_tokens = matches.select(
-        *pair,
-        "start",
-        (F.col("doc_start") - F.col("start")).alias("offset"),
-        F.posexplode(F.arrays_zip("slots", "values", "doc_values")).alias("step", "token"),
+def _item_windows(items: DataFrame, rules: LeakRules, verbatim_sizes: Sequence[int]) -> DataFrame:
+    """The windows that count of each item. A copy in a single case shows no names, so those spellings are added."""
+    spellings = items.withColumn("text", F.explode(F.array("text", F.lower("text"), F.upper("text"))))
+    size = F.col("size")
+    counts = F.when(F.col("is_verbatim"), size == F.least("item_tokens", F.lit(rules.min_tokens))).otherwise(
+        size - F.size("slots") >= rules.min_words
     )
-    filling = F.struct(F.col("token.values").alias("old"), F.col("token.doc_values").alias("new"))
-    alignments = aligned_tokens.groupBy(*pair, "offset").agg(
-        F.collect_set(F.col("start") + F.col("step")).alias("covered"),
-        F.collect_set(F.when(F.col("token.slots"), filling)).alias("fillings"),
+    return _windows(spellings, items.drop("text").columns, rules.window, verbatim_sizes).where(counts).distinct()
+
+
+def _held_items(pairs: DataFrame, hits: DataFrame, windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """Those ``pairs`` of a text and an item in which the one holds the other. No set here outgrows its item."""
+    pair = ["text_key", "item", "item_id", "item_tokens", "needed"]
+    matches = join_lookup(pairs, windows, ["item"], "text_key").join(hits.drop("item"), ["text_key", "hash"])
+    fillings = F.arrays_zip(F.col("slots").alias("old"), F.col("doc_slots").alias("new"))
+    alignments = matches.groupBy(*pair, "is_verbatim", F.col("doc_start") - F.col("start")).agg(
+        F.array_distinct(F.flatten(F.collect_list(_tokens_of_window()))).alias("covered"),
+        F.array_distinct(F.flatten(F.collect_list(fillings))).alias("fillings"),
     )
 
     # A one-to-one substitution has as many distinct pairs as it has distinct values on either side.
@@ -230,5 +278,54 @@ def _held_items(matches: DataFrame, rules: LeakRules) -> DataFrame:
         .groupBy(*pair)
         .agg(F.size(F.collect_set("covered")).alias("tokens"), F.max("changed").alias("changed_slots"))
         .withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
-        .where((F.col("tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_share))
+        .where(F.col("tokens") >= F.col("needed"))
+    )
+
+
+def _further_items(hits: DataFrame, windows: DataFrame, owners: DataFrame, rules: LeakRules) -> DataFrame:
+    """For each text of ``hits`` that holds any item at all, one such item."""
+    texts = stored(_with_stand_in(hits, "text_key", "doc_start", "doc_slots"), "alike-texts")
+    text_windows = hits.join(texts.where(F.col("text_key") == F.col("stand_in")), "text_key", "left_semi")
+    templates = windows.where(~F.col("is_verbatim"))
+    items = _with_stand_in(templates, "item", "start", "slots").where(F.col("item") == F.col("stand_in"))
+    sharers = owners.select("hash", "sharers")
+    item_windows = join_lookup(templates.join(items, "item", "left_semi"), sharers, ["hash"], "item")
+
+    # Windows that more items share than the `limit` cover too little of their item, even all of them together.
+    limits = (
+        item_windows.withColumn("token", F.explode(_tokens_of_window()))
+        .groupBy("item", "needed", "token")
+        .agg(F.max("sharers").alias("sharers"))
+        .groupBy("item", "needed")
+        .agg(F.try_element_at(F.sort_array(F.collect_list("sharers"), asc=False), "needed").alias("limit"))
+    )
+    rarer = item_windows.join(limits, "item").where(F.col("sharers") <= F.col("limit")).select("hash", "item")
+    pairs = text_windows.select("text_key", "hash").distinct().join(rarer, "hash").select("text_key", "item").distinct()
+    firsts = (
+        _held_items(stored(pairs, "pairs"), hits, windows, rules)
+        .groupBy(F.col("text_key").alias("stand_in"))
+        .agg(F.min_by("item", F.struct("item_id", "item")).alias("item"))
     )
+    return join_lookup(texts, stored(firsts, "first-items"), ["stand_in"], "text_key").select("text_key", "item")
+
+
+def _with_stand_in(windows: DataFrame, key: str, start: str, slots: str) -> DataFrame:
+    """Each ``key`` with the smallest that aligns in just the same way, as its ``stand_in``.
+
+    That is so if it has the same windows at the same distances, and repeats its values in the same slots.
+    """
+    own = F.sort_array(F.collect_list(F.struct(F.col(start).alias("start"), "hash", F.col(slots).alias("slots"))))
+    distances = F.transform("own.start", lambda place: place - F.col("own")[0]["start"])
+    repeats = F.transform("values", lambda value: F.array_position("values", value))
+    shapes = (
+        windows.groupBy(key)
+        .agg(own.alias("own"))
+        .withColumn("values", F.flatten("own.slots"))
+        .select(key, F.sha1(F.to_json(F.struct("own.hash", distances, repeats))).alias("shape"))
+    )
+    stand_ins = stored(shapes.groupBy("shape").agg(F.min(key).alias("stand_in")), "stand-ins")
+    return join_lookup(shapes, stand_ins, ["shape"], key).drop("shape")
+
+
+def _tokens_of_window() -> Column:
+    return F.sequence("start", F.col("start") + F.col("size") - 1)
