@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 
 from tests.hospitals import rows
 from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, prose, stored_documents
-from wardclock.llm.repeats import DIVERSE, left_diverse_intervals, remove_repeats, repeat_groups, repeated_bytes
+from wardclock.llm.interval_tree import DIVERSE, left_diverse_intervals
+from wardclock.llm.repeats import remove_repeats, repeat_groups, repeated_bytes, repeated_passages
 
 
 def plain_removal(documents, window):
@@ -94,4 +95,44 @@ def test_groups_are_maximal_and_list_every_occurrence(spark, crowd_size):
         groups[row.n_occurrences, row.group_id].append((row.doc_id, row.start, row.start + row.length, row.is_first))
     (of_two, of_three), size = (groups[key] for key in sorted(groups)), len(shared)
     assert of_three == [(1, 2, size + 2, True), (2, 0, size, False), (3, 1, size + 1, False)]
-    assert [(doc_id, end) for doc_id, _, end, _ in of_two] == [(1, size + len(tail) + 2), (3, size + len(tail) + 1)]
+    assert of_two == [(1, 2, size + len(tail) + 2, True), (3, 1, size + len(tail) + 1, False)]
+
+
+def plain_groups(documents, window):
+    """Lengthen every repeated window a byte at a time, and keep it wherever its occurrences differ on both sides."""
+    texts, by_window, found = {doc_id: (text or "").encode() for doc_id, text in documents}, defaultdict(list), []
+    for doc_id, data in texts.items():
+        for start in range(len(data) - window + 1):
+            by_window[data[start : start + window]].append((doc_id, start))
+    growing = [(window, places) for places in by_window.values()]
+    while growing:
+        length, places = growing.pop()
+        if len({texts[doc_id][start - 1] if start else (doc_id,) for doc_id, start in places}) < 2:
+            continue
+        by_next_byte = defaultdict(list)
+        for doc_id, start in places:
+            by_next_byte[texts[doc_id][start + length : start + length + 1] or doc_id].append((doc_id, start))
+        if len(by_next_byte) > 1:
+            doc_id, start = first = min(places, key=lambda place: (place[0] is None, place))
+            group_id = hashlib.sha1(texts[doc_id][start : start + length]).hexdigest()
+            found += [(group_id, length, len(places), *place, place == first) for place in places]
+        growing += [(length + 1, some) for some in by_next_byte.values()]
+    return in_order(found)
+
+
+@pytest.mark.parametrize(("window", "crowd_size"), [(13, 10**6), (13, 40), (30, 1)])
+def test_nested_periodic_and_crowded_groups_in_small_slices_equal_lengthening_every_window(spark, window, crowd_size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
+    documents = tangled_documents(window, window)
+    documents += [(None, documents[0][1] + documents[1][1]), (-1, None)]
+    groups = repeat_groups(cluttered(corpus(session, documents)).repartition(3), window, crowd_size)
+    assert rows(groups) == plain_groups(documents, window)
+
+
+def test_the_groups_of_the_shorter_sample_documents_and_of_an_empty_corpus(spark, sample_tables, tmp_path):
+    # The long documents that repeat one line have millions of nested occurrences, too many for plain Python.
+    documents = [(doc_id, text) for doc_id, text in stored_documents(sample_tables) if len(text) < 2500]
+    corpus(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(repeated_passages(spark, str(tmp_path))) == plain_groups(documents, 100) != []
+    assert repeat_groups(corpus(spark, [])).collect() == []

@@ -7,8 +7,8 @@
    their suffixes and scans the common-prefix interval tree for maximal repeats. Bytes are compared, not hashes.
 4. The occurrences go back to their blocks, where all but the first of each group are cut out.
 
-An anchor that is too crowded for one task is split down to single windows. The tree of each is a single interval, which
-a Spark aggregation finds with its usual partial sums, so no group is ever gathered in one place.
+The passages of an anchor that is too crowded for one task collapse where they are equal. Their suffixes are then sorted
+across the cluster, and the same tree is scanned in slices. So no group is ever gathered in one place.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,20 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardclock.llm.arrays import binary_runs, bounded_runs, flat_bytes, offsets_of, ranges, text_slices
-from wardclock.operators.joins import fits_in_broadcast
-from wardclock.storage.workspace import new_folder
+from wardclock.llm.interval_tree import DIVERSE, groups_by_suffix, left_diverse_intervals
+from wardclock.operators.joins import fits_in_broadcast, join_lookup
+from wardclock.storage.workspace import new_folder, stored
 
 MIN_LENGTH = 100
 
-# Stands for the byte before the start of a string, which differs from everything, and for several different bytes.
-DIVERSE = -1
-
 # A byte's address is its `block` and its `place`: its document's number in the block, shifted, plus its offset there.
 _ROW_SHIFT = 32
 _BLOCK_BYTES = 1 << 20
 _ENTRIES_AT_ONCE = 1 << 20
 _PASSAGE_BYTES_AT_ONCE = 4 << 20
 _WINDOWS_AT_ONCE = 1 << 15
+_SALTS = 1024
 
 # Where a document without an id ranks.
 _LAST_ID = 2**63 - 1
@@ -45,7 +44,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64((1 << 32) - 1)
 
 _PASSAGES = "anchor long, lead long, passage binary, block long, doc_ids array<long>, places array<long>"
-_OCCURRENCES = ("first_block", "first_place", "length", "doc_id", "block", "place")
+_SUFFIXES = "doc_id long, block long, place long, suffix binary, before long"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -62,6 +61,11 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every occurrence of every maximal repeat in the documents of a corpus folder."""
+    return repeat_groups(spark.read.parquet(f"{folder}/documents.parquet"), MIN_LENGTH)
+
+
 def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, crowd_size: int = 100_000) -> DataFrame:
     """Remove every byte that lies in a string of ``min_length`` bytes which also starts earlier in the corpus.
 
@@ -77,12 +81,13 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, crowd_siz
     scan = partial(_later_occurrences, min_length=min_length)
     cuts = passages.mapInArrow(scan, "block long, starts array<long>, ends array<long>")
     if crowded is not None:
-        copies, originals, windows = _crowded_windows(crowded, min_length)
-        later_copies = copies.join(originals.select("first.*"), ["block", "place"], "left_anti")
-        later_windows = windows.where(F.col("first") != F.col("head")).select("first.*", "window")
+        copies, members = _crowded_members(crowded, min_length)
+        earliest = stored(members.groupBy("group_id").agg(F.min("first").alias("earliest")), "earliest")
+        later_members = join_lookup(members, earliest, ["group_id"], "key").where(F.col("first") != F.col("earliest"))
         cuts = cuts.union(
-            later_copies.select("block", "place", F.length("passage").alias("length"))
-            .union(later_windows.select("block", "place", F.length("window")))
+            copies.where(F.col("is_later"))
+            .select("block", "place", "length")
+            .union(later_members.select("first.block", "first.place", "length"))
             .groupBy("block")
             .agg(F.collect_list("place"), F.collect_list(F.col("place") + F.col("length")))
         )
@@ -96,54 +101,77 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, crowd_siz
 
 
 def repeat_groups(documents: DataFrame, min_length: int = MIN_LENGTH, crowd_size: int = 100_000) -> DataFrame:
-    """The repeats behind ``remove_repeats``, as a row for every occurrence of every group.
+    """A row for every occurrence of every repeat of ``min_length`` bytes or more that no byte on either side extends.
 
     The columns are ``group_id``, the ``length`` in bytes, ``n_occurrences``, ``doc_id``, the ``start`` in bytes and
-    ``is_first``. A repeat that spans several passages is joined up for as long as it has the same occurrences. So it is
-    reported in parts only around a stretch that is shared more widely, and that stretch is a group of its own.
-    Odd input is treated as in ``remove_repeats``.
+    ``is_first``. Repeats nest, so many slightly different copies, or a long periodic text, have a number of rows that
+    grows with their square. Odd input and ``crowd_size`` are as in ``remove_repeats``.
+
+    Within a passage, a repeat ends where the passage does. So the places at which one starts are looked up in the real
+    texts. Those whose window follows different bytes there start the suffixes of a second tree, which has them whole.
     """
-    spark = documents.sparkSession
-    passages, crowded = _recurring_passages(_store_blocks(documents), min_length, crowd_size)
-    scan = partial(_all_occurrences, min_length=min_length)
-    found = passages.mapInArrow(scan, ", ".join(f"{name} long" for name in _OCCURRENCES))
+    blocks = _store_blocks(documents)
+    passages, crowded = _recurring_passages(blocks, min_length, crowd_size)
+    parts = passages.mapInArrow(partial(_all_occurrences, min_length=min_length), "block long, place long, end long")
     if crowded is not None:
-        copies, _, windows = _crowded_windows(crowded, min_length)
-        found = found.union(
-            copies.join(windows, "passage").select(
-                "head.block", "head.place", F.lit(min_length), "doc_id", "block", F.col("place") + F.col("shift")
-            )
-        )
-    path = new_folder(spark, "repeat-occurrences")
-    found.write.parquet(path)
-    found = spark.read.parquet(path)
-
-    # Parts whose occurrences lie the same way around their first ones, and that overlap there, form a chain.
-    part_key = ["first_block", "first_place", "length"]
-    layout = F.bit_xor(F.xxhash64("block", F.col("place") - F.col("first_place"))).alias("layout")
-    parts = found.groupBy(*part_key).agg(F.count("*").alias("n_occurrences"), layout)
-    chain_key = ["first_block", "first_row", "n_occurrences", "layout"]
-    along = Window.partitionBy(*chain_key).orderBy("first_place", "length")
-    end = F.col("first_place") + F.col("length")
-    is_apart = F.col("first_place") > F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    chains = (
-        parts.withColumn("first_row", F.shiftright("first_place", _ROW_SHIFT))
+        copies, members = _crowded_members(crowded, min_length)
+        spans = stored(members.groupBy("passage_key", "shift").agg(F.max("length").alias("reach")), "spans")
+        place = F.col("place") + F.col("shift")
+        located = join_lookup(copies, spans, ["passage_key"], "place")
+        parts = parts.union(located.select("block", place, place + F.col("reach")))
+
+    # No repeat reaches beyond the unbroken stretch of parts in which it starts.
+    along = Window.partitionBy("block").orderBy("place")
+    is_apart = F.col("place") > F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    starts = stored(
+        parts.groupBy("block", "place")
+        .agg(F.max("end").alias("end"))
         .withColumn("is_apart", is_apart)
-        .withColumn("chain", F.count_if("is_apart").over(along))
-        .groupBy(*chain_key, "chain")
-        .agg(F.min(F.struct("first_place", "length")).alias("head"), F.max(end).alias("end"))
-        .select("first_block", "head.*", "end", "n_occurrences")
+        .withColumn("stretch", F.count_if("is_apart").over(along))
+        .select("block", "place", F.max("end").over(Window.partitionBy("block", "stretch")).alias("end")),
+        "starts",
     )
-    return found.join(chains, part_key).select(
-        F.xxhash64(*part_key).alias("group_id"),
-        (F.col("end") - F.col("first_place")).alias("length"),
+    windows = _read_suffixes(blocks, starts.withColumn("end", F.col("place") + min_length))
+    windows = stored(windows.select("block", "place", "before", F.sha1("suffix").alias("window")), "windows")
+    is_diverse = (F.min("before") == DIVERSE) | (F.min("before") != F.max("before"))
+    openings = stored(windows.groupBy("window").agg(is_diverse.alias("opens")).where(F.col("opens")), "openings")
+    opening_starts = starts.join(join_lookup(windows, openings, ["window"], "place"), ["block", "place"], "left_semi")
+
+    suffixes = stored(_read_suffixes(blocks, opening_starts), "suffixes")
+    groups = stored(groups_by_suffix(suffixes.withColumn("copies", F.lit(1)), min_length), "groups")
+    # The groups of a suffix are repeated for each salt that its copies have, so that many copies make no hot key.
+    salt = F.pmod(F.hash("block"), F.lit(_SALTS)).alias("salt")
+    addresses = suffixes.select(F.sha1("suffix").alias("key"), salt, F.struct("doc_id", "block", "place").alias("at"))
+    members = groups.join(addresses.groupBy("key", "salt").agg(F.min("at").alias("first")), "key")
+    earliest = stored(members.groupBy("group_id").agg(F.min("first").alias("earliest")), "earliest")
+    return addresses.join(join_lookup(members, earliest, ["group_id"], "key"), ["key", "salt"]).select(
+        "group_id",
+        "length",
         "n_occurrences",
-        F.nullif("doc_id", F.lit(_LAST_ID)).alias("doc_id"),
-        F.col("place").bitwiseAND((1 << _ROW_SHIFT) - 1).alias("start"),
-        ((F.col("block") == F.col("first_block")) & (F.col("place") == F.col("first_place"))).alias("is_first"),
+        F.nullif("at.doc_id", F.lit(_LAST_ID)).alias("doc_id"),
+        F.col("at.place").bitwiseAND((1 << _ROW_SHIFT) - 1).alias("start"),
+        (F.col("at") == F.col("earliest")).alias("is_first"),
     )
 
 
+def _read_suffixes(blocks: DataFrame, spans: DataFrame) -> DataFrame:
+    """The bytes of a ``block`` from each ``place`` to before its ``end``, and the byte before them."""
+
+    def read(batches: Batches) -> Batches:
+        for block, texts, (places, ends) in _open_blocks(batches, "places", "ends"):
+            data, offsets = flat_bytes(texts["text"])
+            rows, within, sizes = *np.divmod(places, 1 << _ROW_SHIFT), ends - places
+            starts, doc_ids = offsets[rows] + within, texts["doc_id"].fill_null(_LAST_ID).to_numpy()[rows]
+            before = np.where(within > 0, data[starts - 1].astype(np.int64), DIVERSE)
+            for some in bounded_runs(sizes, _PASSAGE_BYTES_AT_ONCE):
+                suffixes = binary_runs(data[ranges(starts[some], sizes[some])], offsets_of(sizes[some]))
+                columns = [doc_ids[some], np.full(len(suffixes), block), places[some], suffixes, before[some]]
+                yield pa.record_batch(columns, ["doc_id", "block", "place", "suffix", "before"])
+
+    wanted = spans.groupBy("block").agg(F.collect_list("place").alias("places"), F.collect_list("end").alias("ends"))
+    return blocks.join(wanted.hint("merge"), "block").mapInArrow(read, _SUFFIXES)
+
+
 def _store_blocks(documents: DataFrame) -> DataFrame:
     """The stored table of ``block`` numbers, which follow the input order, and their compressed ``content``."""
 
@@ -206,26 +234,30 @@ def _recurring_passages(blocks: DataFrame, min_length: int, crowd_size: int) ->
     return passages_of(recurring).repartition("anchor").sortWithinPartitions("anchor"), crowded
 
 
-def _crowded_windows(passages: DataFrame, min_length: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Three tables for crowded anchors, whose equal passages collapse before they are split into windows.
+def _crowded_members(passages: DataFrame, min_length: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables for crowded anchors, whose equal passages collapse under a ``passage_key`` before they are scanned.
 
-    * The copies: every occurrence of each ``passage``.
-    * The originals: the ``first`` occurrence of each distinct ``passage``.
-    * Each repeated ``window`` of an original, ``shift`` bytes into it, with its own ``first`` occurrence and the
-      ``head`` of its group.
+    * The copies: every occurrence of each passage, with its ``length`` and whether it ``is_later`` than another.
+    * The members: each repeat of a passage, ``shift`` bytes into it, with its place in the ``first`` of the copies.
     """
     occurrences = F.arrays_zip(F.col("doc_ids").alias("doc_id"), F.col("places").alias("place"))
-    copies = passages.select("passage", "block", F.inline(occurrences))
-    originals = copies.groupBy("passage").agg(
-        F.min(F.struct("doc_id", "block", "place")).alias("first"), F.count("*").alias("copies")
-    )
-    windows = (
+    address, key = F.struct("doc_id", "block", "place"), F.sha1("passage").alias("passage_key")
+    copies = passages.select("passage", key, F.length("passage").alias("length"), "block", F.inline(occurrences))
+    first_and_count = F.min(address).alias("first"), F.count("*").alias("copies")
+    originals = stored(copies.groupBy("passage", "passage_key").agg(*first_and_count), "originals")
+
+    shift = F.col("shift")
+    byte_before = F.conv(F.hex(F.substring("passage", shift, 1)), 16, 10).cast("long")
+    suffixes = (
         originals.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("passage") - min_length)))
-        .withColumn("window", F.col("passage").substr(F.col("shift") + 1, F.lit(min_length)))
-        .withColumn("first", F.col("first").withField("place", F.col("first.place") + F.col("shift")))
+        .withColumn("suffix", F.substr("passage", shift + 1))
+        .withColumn("before", F.when(shift > 0, byte_before).otherwise(DIVERSE))
+        .withColumn("first", F.col("first").withField("place", F.col("first.place") + shift))
     )
-    groups = windows.groupBy("window").agg(F.min("first").alias("head"), F.sum("copies").alias("size"))
-    return copies, originals, windows.join(groups.where(F.col("size") > 1).hint("merge"), "window")
+    groups = stored(groups_by_suffix(suffixes, min_length), "groups")
+    keyed = suffixes.select(F.sha1("suffix").alias("key"), "passage_key", "shift", "first")
+    firsts = join_lookup(copies.drop("passage"), originals.select("passage_key", "first"), ["passage_key"], "place")
+    return firsts.withColumn("is_later", address != F.col("first")), join_lookup(keyed, groups, ["key"], "passage_key")
 
 
 def _open_blocks(batches: Batches, *lists: str) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray]]]:
@@ -380,30 +412,6 @@ def maximal_repeats(
             yield Groups(lengths, stops - firsts, members, column - begins[members])
 
 
-def left_diverse_intervals(common_prefixes: list[int], bytes_before: list[int]) -> Iterator[tuple[int, int, int]]:
-    """Prefix length, first index and end index of each interval of sorted suffixes that is a maximal repeat.
-
-    Sorted suffixes that share a prefix form an interval, and the intervals nest into a tree, which one pass with a
-    stack walks bottom-up (Abouelhoda, Kurtz and Ohlebusch, 2004). No interval's prefix can be extended to the right. If
-    the bytes before its suffixes are not all the same, it cannot be extended to the left either.
-
-    ``common_prefixes[i]`` is shared by suffixes ``i`` and ``i + 1``. Children come before their parent.
-    """
-    stack = [[0, 0, DIVERSE]]
-    for index, (depth, before) in enumerate(zip([*common_prefixes, 0], bytes_before, strict=False)):
-        first = index
-        while depth < stack[-1][0]:
-            length, first, seen = stack.pop()
-            if seen != before:
-                before = DIVERSE
-            if before == DIVERSE:
-                yield length, first, index + 1
-        if depth > stack[-1][0]:
-            stack.append([depth, first, before])
-        elif stack[-1][2] != before:
-            stack[-1][2] = DIVERSE
-
-
 def _sort_with_common_prefixes(
     buckets: np.ndarray, rows: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -483,13 +491,12 @@ def _later_occurrences(batches: Batches, min_length: int) -> Batches:
 
 
 def _all_occurrences(batches: Batches, min_length: int) -> Batches:
-    """Every occurrence of every group, beside the address of the group's first."""
+    """The range that every occurrence of every group covers."""
     for found in _whole_anchors(batches):
-        for groups, is_earliest in found.groups(min_length):
-            heads = found.firsts[groups.strings[is_earliest]]
-            keys = np.array([found.blocks[heads], found.places[heads] + groups.offsets[is_earliest], groups.lengths])
-            keys = keys.repeat(groups.sizes, axis=1)
+        for groups, _ in found.groups(min_length):
+            lengths = groups.lengths.repeat(groups.sizes)
             for some in bounded_runs(found.counts[groups.strings], _ENTRIES_AT_ONCE):
                 at, owners = found.of_strings(groups.strings[some])
-                where = [found.doc_ids[at], found.blocks[at], found.places[at] + groups.offsets[some][owners]]
-                yield pa.record_batch([*keys[:, some][:, owners], *where], list(_OCCURRENCES))
+                places = found.places[at] + groups.offsets[some][owners]
+                ends = places + lengths[some][owners]
+                yield pa.record_batch({"block": found.blocks[at], "place": places, "end": ends})
