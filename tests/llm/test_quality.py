@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pandas as pd
@@ -60,6 +61,8 @@ def test_each_line_fails_the_rule_that_it_should(spark):
         "« Back to top": "navigation",
         "© Example Ltd. All rights reserved.": "boilerplate",
         "Please enable JavaScript.": "boilerplate",
+        "© Beispiel GmbH. Alle Rechte vorbehalten.": "boilerplate",
+        "Leer más…": "navigation",
         "cheap tickets best price": "punctuation",
         "BUY!! THIS!! RIGHT!! NOW!!": "punctuation",
     }
@@ -73,3 +76,10 @@ def test_failing_lines_go_first_and_only_a_large_loss_rejects(spark):
     kept = keep_quality_text(documents)
     assert kept.columns == documents.columns
     assert rows(kept.select("doc_id", "text", "quality")) == [(1, body, "mine")]
+
+
+def test_prose_is_kept_whole_at_any_width_but_lines_that_never_end_a_sentence_are_not(spark):
+    paragraph = " ".join(prose(seed, 30).replace(".", "") + "." for seed in range(5))
+    wrapped = [(width, textwrap.fill(paragraph, width)) for width in (50, 72, 120)]
+    keywords = (0, textwrap.fill(paragraph.replace(".", ""), 72))
+    assert rows(keep_quality_text(corpus(spark, [*wrapped, keywords]))) == wrapped

@@ -12,29 +12,37 @@ from pyspark.sql import functions as F
 
 LINE_RULES = ("boilerplate", "navigation", "punctuation")
 
-# Phrases of legal notices and site furniture, and lines that are nothing but a link.
+# Phrases of legal notices and site furniture, and lines that are nothing but a link, in English, German, French and
+# Spanish.
 BOILERPLATE_PHRASES = (
     "all rights reserved", "copyright ©", "copyright (c)", "privacy policy", "cookie policy", "terms of use",
     "terms of service", "uses cookies", "use of cookies", "accept cookies", "enable javascript", "lorem ipsum",
     "licensed under", "released under", "general public license", "creative commons", "spdx-license-identifier",
     "subscribe to our newsletter", "follow us on", "powered by",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies",
+    "tous droits réservés", "politique de confidentialité", "mentions légales", "utilise des cookies",
+    "todos los derechos reservados", "política de privacidad", "aviso legal", "utiliza cookies",
 )
 NAVIGATION_LABELS = (
     "home", "menu", "search", "next", "previous", "back to top", "skip to content", "read more", "click here",
     "log in", "sign in", "sign up", "about us", "contact us", "share this",
+    "startseite", "weiterlesen", "nach oben", "anmelden", "impressum",
+    "accueil", "lire la suite", "haut de page", "se connecter",
+    "inicio", "leer más", "volver arriba", "iniciar sesión",
 )
 
 _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…]["')\]»”’]*+(?:\s|$)|[。！？।؟]|[:;,]\s*+$"""
 _MARK_RUN = r"[\p{P}\p{S}]{2,}"
 _MENU_SEPARATOR = r"[|•·›]| [>/] "
+_MAX_WRAPPED_LINES = 6
 _REPEAT_WINDOW = 3
 _POSITION_BITS = 31
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Thresholds for lines and for whole documents."""
+    """Thresholds for lines and for whole documents. Prose is wrapped at a width between the last two."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -42,6 +50,8 @@ class QualityRules:
     max_mark_run_share: float = 0.15
     max_menu_entry_words: int = 4
     max_notice_chars: int = 200
+    min_wrapped_chars: int = 30
+    max_wrapped_chars: int = 130
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +84,11 @@ def keep_quality_text(documents: DataFrame, rules: QualityRules = QualityRules()
     return _judge(documents, rules).where(F.col("quality.kept")).select(cleaned.alias("row")).select("row.*")
 
 
-def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
-    """The first of ``LINE_RULES`` that a line fails, or null. A blank line fails none."""
+def failed_rule(line: Column, rules: QualityRules = QualityRules(), goes_on: Column | None = None) -> Column:
+    """The first of ``LINE_RULES`` that a line fails, or null. A blank line fails none.
+
+    A line must end a sentence, unless that ``goes_on`` in the next lines.
+    """
     notice = "|".join(rf"\Q{phrase}\E" for phrase in BOILERPLATE_PHRASES)
     is_notice = (F.length(line) <= rules.max_notice_chars) & F.lower(line).rlike(rf"(?<![a-z])(?:{notice})")
 
@@ -86,6 +99,8 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     in_runs = F.length(line) - F.length(F.regexp_replace(line, _MARK_RUN, ""))
     is_noise = (F.regexp_count(line, F.lit(_MARK_RUN)) >= 3) & (in_runs > F.length(line) * rules.max_mark_run_share)
     ends_no_sentence = ~line.endswith(".") & ~line.rlike(_SENTENCE_END)
+    if goes_on is not None:
+        ends_no_sentence &= ~goes_on
     return (
         F.when(~line.rlike(r"\S"), F.lit(None))
         .when(is_notice, "boilerplate")
@@ -97,8 +112,13 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
 def _judge(documents: DataFrame, rules: QualityRules) -> DataFrame:
     """Each input ``row`` as one struct, so that its column names clash with nothing, beside its ``quality``."""
 
-    def judged(line: Column) -> Column:
-        return F.struct(line.alias("text"), failed_rule(line, rules).alias("rule"))
+    def goes_on(number: Column, within: int = _MAX_WRAPPED_LINES) -> Column:
+        is_full = F.length(F.get("raw_lines", number)).between(rules.min_wrapped_chars, rules.max_wrapped_chars)
+        ends_next = F.get("raw_lines", number + 1).rlike(_SENTENCE_END)
+        return is_full & (ends_next | goes_on(number + 1, within - 1) if within > 1 else ends_next)
+
+    def judged(line: Column, number: Column) -> Column:
+        return F.struct(line.alias("text"), failed_rule(line, rules, goes_on(number).eqNullSafe(True)).alias("rule"))
 
     def failures(rule: str) -> Column:
         return F.size(F.filter("lines", lambda line: line["rule"] == rule)).cast("long").alias(f"n_{rule}_lines")
@@ -107,7 +127,8 @@ def _judge(documents: DataFrame, rules: QualityRules) -> DataFrame:
         documents.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
         .transform(_count_repeated_words)
-        .withColumn("lines", F.transform(F.split("text", "\n"), judged))
+        .withColumn("raw_lines", F.split("text", "\n"))
+        .withColumn("lines", F.transform("raw_lines", judged))
         .withColumn("worded_lines", F.filter("lines.text", lambda line: line.rlike(r"\S")))
         .withColumn("clean_text", F.array_join(F.filter("lines", lambda line: line["rule"].isNull())["text"], "\n"))
     )
