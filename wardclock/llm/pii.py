@@ -1,8 +1,9 @@
 """Finds and redacts e-mail addresses, IP addresses, card numbers and phone numbers, disguised ones included.
 
-A chain of transducers undoes look-alike characters, spelled digits and spelled "at" and "dot", and remembers where each
-character came from. The same detectors run on the text as it is and on its normalised form. What only the second run
-finds is mapped back to the source characters, so redaction removes the disguise itself and touches no other text.
+A chain of transducers undoes look-alike characters, accents, spacing, spelled numbers and spelled "at" and "dot", and
+remembers where each character came from. The same detectors run on the text as it is and on its normalised form. What
+only the second run finds is mapped back to the source characters, so redaction removes the disguise itself and touches
+no other text. Redaction also removes credentials, which give access to personal data.
 
 Spark's regular expressions give no offsets of matches, so each text goes through an Arrow UDF. Nothing is shuffled.
 """
@@ -34,28 +35,57 @@ _LOOKALIKES = str.maketrans(
     "аеіјорсѕухһԁ" "АВСЕНІЈКМОРЅТХУ" "αικνορυ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "。｡−",
     "aeijopcsyxhd" "ABCEHIJKMOPSTXY" "aikvopu" "ABEZHIKMNOPTYX" "..-",
 )
-# The digits from zero to nine in English, German, French and Spanish.
+# The digits from zero to nine in English, German, French and Spanish, and the English names of pairs of digits.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
     "null eins zwei drei vier fünf sechs sieben acht neun",
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_TEEN_NAMES = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TEN_NAMES = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+_TEENS = {name: str(number) for number, name in enumerate(_TEEN_NAMES, start=10)}
+_TENS = {name: str(digit) for digit, name in enumerate(_TEN_NAMES, start=2)}
+_REPEATS = {"double": 2, "triple": 3}
 
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
 _INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe0f\ufeff]+")
-_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
-_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
+_SPACING_HINT = re.compile(r" [@.+0-9] \S ")
+_SPACED = re.compile(r"(?<!\S)[\w@.+-](?: [\w@.+-](?![\w@])){6,}+")
+_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |_dot_|-dot-)"
+_NAME = (
+    rf"(?:(?:(?:{'|'.join(_REPEATS)})[ -]|(?:{'|'.join(_TENS)})[ -](?!zero|oh))?(?:{'|'.join(_DIGITS)})"
+    rf"|{'|'.join([*_TEENS, *_TENS])})\b"
+)
 _NUMBER = re.compile(rf"(?<!\w)(plus ?)?(?:[0-9]++|{_NAME})(?:(?:{_DOT}|[ ().,-]{{1,3}}+)(?:[0-9]++|{_NAME}))*+")
 _SPELLED_DIGIT = re.compile(rf"\b({_NAME})(?:(?:,? |-)(?={_NAME}))?")
-_SEPARATOR_HINT = re.compile(r"[ \[({<](?:at|dot|[.@])[ \])}>]", re.I)
+_FIGURE = re.compile(r"[0-9][0-9lIOo]*+")
+_SEPARATOR_HINT = re.compile(r"[ \[({<_-](?:at|dot|[.@])[ \])}>_-]", re.I)
 _SEPARATOR = re.compile(
-    rf"(?P<dot>{_DOT})|(?P<at> ?[\[({{<] ?(?:at|@) ?[\])}}>] ?| @ )| at (?=[a-z0-9-]++(?:(?P<spelled>{_DOT})|\.[a-z]))",
+    rf"(?P<dot>{_DOT})|(?P<at> ?[\[({{<] ?(?:at|@) ?[\])}}>] ?| @ )"
+    rf"|(?: at |_at_|-at-)(?=(?:[^\W_]|-(?!dot-|at-))++(?:(?P<spelled>{_DOT})|\.[a-z]))",
     re.I,
 )
 _MAILBOX_END = re.compile(r"[a-z](?:[._][a-z0-9]+|[0-9]+)\Z", re.I)
 _MAX_MAILBOX = 64
+_WITH_AT_SIGN = re.compile(r"(?<!\S)[^\s@]++@\S++")
+_ACCENTED = re.compile(r"[\xc0-\u024f\u0300-\u036f]")
+
+# The letters that pass for digits, and those digits.
+_DIGIT_LETTERS, _LETTER_DIGITS = "lIOo", "1100"
+
+# A value that is assigned to a word for a secret, a bearer token, a password in a URL, the body of a private key, and
+# keys that their issuers mark with a prefix. Each pattern's last group is the secret.
+_CREDENTIAL = re.compile(
+    r"(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)[\"']? ?[:=] ?"
+    r"(?:[\"']([^\s\"']{6,}+)[\"']|((?=[A-Za-z_/+.~-]{0,64}+[0-9])[\w/+=.~-]{7,}[\w=]))"
+    r"|Bearer ([\w/+=.~-]{15,}[\w=])"
+    r"|://[^\s:/@]++:([^\s/@]++)@"
+    r"|PRIVATE KEY-----\s++((?:[A-Za-z0-9/+=]++\s*+)++)(?=-----END)"
+    r"|\b(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|xox[abps]-[\w-]{10,}+|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)"
+)
+_CREDENTIAL_HINTS = ("=", ":", "Bearer ", "-----", "AKIA", "_", "xox", "eyJ")
 
 # The characters from a start to before an end, and what replaces them.
 Edit = tuple[int, int, str]
@@ -113,13 +143,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """All rows and columns, with each span of ``find_personal_data`` in ``text`` replaced by a tag like ``[EMAIL]``.
 
-    Overlapping spans become one tag, that of the first. A text without spans, null included, stays as it is.
+    Credentials become ``[SECRET]``. Overlapping spans become one tag, that of the first. A text without spans, null
+    included, stays as it is.
     """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         values = (text.as_py() for text in texts)
-        return pa.array([text and redact(text, find_spans(text)) for text in values], texts.type)
+        results = [text and redact(text, find_spans(text) + find_credentials(text)) for text in values]
+        return pa.array(results, texts.type)
 
     return documents.withColumn("text", redacted(F.col("text").cast("string")))
 
@@ -136,10 +168,17 @@ def find_spans(text: str) -> list[Span]:
     return sorted(spans.values(), key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def find_credentials(text: str) -> list[Span]:
+    """The passwords, keys and tokens of one text, as spans of the kind 'secret'."""
+    if not any(hint in text for hint in _CREDENTIAL_HINTS):
+        return []
+    return [Span("secret", *match.span(match.lastindex), disguised=False) for match in _CREDENTIAL.finditer(text)]
+
+
 def redact(text: str, spans: list[Span]) -> str:
-    """``text`` with tags in place of ``spans``, which are ordered by start."""
+    """``text`` with tags in place of ``spans``."""
     pieces, copied_to = [], 0
-    for span in spans:
+    for span in sorted(spans, key=lambda span: span.start):
         if span.start >= copied_to:
             pieces += [text[copied_to : span.start], f"[{span.kind.upper()}]"]
         copied_to = max(copied_to, span.end)
@@ -184,9 +223,14 @@ class Normalised:
         if _UNUSUAL.search(source):
             self.text = without_homoglyphs(source)
             self._rewrite((*match.span(), "") for match in _INVISIBLE.finditer(self.text))
+        if _SPACING_HINT.search(self.text):
+            self._rewrite(spaced_characters(self.text))
+        self._rewrite(lettered_digits(self.text))
         self._rewrite(spelled_digits(self.text))
         if _SEPARATOR_HINT.search(self.text):
             self._rewrite(spelled_separators(self.text))
+        if "@" in self.text:
+            self._rewrite(accents_in_addresses(self.text))
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The source characters that became ``text[start:end]``, which must not be empty."""
@@ -231,8 +275,33 @@ def without_homoglyphs(text: str) -> str:
     return text.translate(plain_forms) if plain_forms else text
 
 
+def spaced_characters(text: str) -> Iterator[Edit]:
+    """Write "a n n @ e x . o r g" as "ann@ex.org"."""
+    return ((gap, gap + 1, "") for run in _SPACED.finditer(text) for gap in range(run.start() + 1, run.end(), 2))
+
+
+def lettered_digits(text: str) -> Iterator[Edit]:
+    """Write "l92" as "192", in words that have a digit and no letters but those that pass for one."""
+    free_from = 0
+    for figure in _FIGURE.finditer(text):
+        start = free_from + len(text[free_from : figure.start()].rstrip(_DIGIT_LETTERS))
+        free_from = figure.end()
+        if not text[start - 1 : start].isalnum() and not text[free_from : free_from + 1].isalnum():
+            places = (place for place in range(start, figure.end()) if text[place] in _DIGIT_LETTERS)
+            yield from ((place, place + 1, _LETTER_DIGITS[_DIGIT_LETTERS.index(text[place])]) for place in places)
+
+
+def accents_in_addresses(text: str) -> Iterator[Edit]:
+    """Write "ánn@exämple.org" as "ann@example.org". Other words keep their accents."""
+    for word in _WITH_AT_SIGN.finditer(text):
+        for letter in _ACCENTED.finditer(text, *word.span()):
+            base = unicodedata.normalize("NFD", letter[0].casefold())[0]
+            if base.isascii() or unicodedata.combining(base):
+                yield *letter.span(), base if base.isascii() else ""
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """Write "plus four four 20 seven" as "+44 20 7". A single name at either end of a number is an ordinary word."""
+    """Write "plus double four 20 seven" as "+44 20 7". A single name at either end of a number is an ordinary word."""
     # The dotted capital I is the one character whose lower case is longer.
     text = text.replace("İ", "I").lower()
     for number in _NUMBER.finditer(text):
@@ -242,7 +311,13 @@ def spelled_digits(text: str) -> Iterator[Edit]:
         if len(names) == 1 and (names[0].start() == number.start() or names[0].end() == number.end()):
             continue
         for name in names:
-            yield *name.span(), _DIGITS[name[1]]
+            yield *name.span(), _value_of(*name[1].replace("-", " ").split())
+
+
+def _value_of(first: str, second: str = "zero") -> str:
+    if first in _REPEATS:
+        return _DIGITS[second] * _REPEATS[first]
+    return _TENS[first] + _DIGITS[second] if first in _TENS else _TEENS.get(first) or _DIGITS[first]
 
 
 def spelled_separators(text: str) -> Iterator[Edit]:
