@@ -37,11 +37,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every row stays, and ``n_chars``, where there is one, follows the new text."""
-    redacted = pii.redact_personal_data(docs)
-    if "n_chars" not in docs.columns:
+    """Replace personal data and credentials by tags. Every row stays.
+
+    An ``n_chars`` of type int or bigint follows the new text, and is 0 for a null one. One of another type stays.
+    """
+    redacted, kind = pii.redact_personal_data(docs), dict(docs.dtypes).get("n_chars")
+    if kind not in ("int", "bigint"):
         return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(kind))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
