@@ -22,6 +22,9 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _PROOF_TYPE = "array<struct<left: binary, right: binary>>"
 
+# The proofs are stored after so many levels, which keeps the plans, and the work that a lost executor undoes, small.
+_LEVELS_AT_ONCE = 4
+
 
 def corpus_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored manifest of the documents of a corpus folder, with a tree per language."""
@@ -188,6 +191,8 @@ def _descend(leaves: DataFrame, levels: list[DataFrame], roots: DataFrame, arity
         # Spark's size estimate misses how long the proofs get; the hint keeps it from broadcasting them.
         proven = children.join(parents.hint("merge"), ["tree", "parent"])
         proven = proven.withColumn("proof", F.array_prepend("proof", F.col("siblings")))
+        if height % _LEVELS_AT_ONCE == 0:
+            proven = stored(proven.select("tree", "index", *handed_down), "proofs")
     columns = [*leaves.columns, *handed_down]
     lone = leaves.where(F.col("width") == 1).join(roots, "tree").select(columns)
     return lone if proven is None else proven.select(columns).union(lone)
