@@ -56,7 +56,7 @@ def test_loads_exports_and_late_batches_take_the_same_settings(spark, sources, t
 def test_corrections_are_applied_from_a_feed(spark, sources, tmp_path, capsys):
     pulse = spark.read.parquet(f"{sources}/chartevents.parquet").where(f"itemid = {HEART_RATE}")
     add_to_feed(spark, f"{tmp_path}/feed", 1, signed_changes(withdrawn={"chartevents": pulse}))
-    main(["correct", sources, f"{tmp_path}/out", f"{tmp_path}/feed", "--min-stay-hours", "4"])
+    main(["correct", sources, f"{tmp_path}/out", "--feed", f"{tmp_path}/feed", "--min-stay-hours", "4"])
     assert "applied batches: [1]" in capsys.readouterr().out
     assert rows(UpsertTable(spark, f"{tmp_path}/out/table").read().select("hr", "map")) == [(None, 60)]
 

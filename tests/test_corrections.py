@@ -132,3 +132,27 @@ def test_an_erased_patient_is_in_no_file_even_of_days_that_were_emptied_before(s
     assert rows(dataset.read().select("stay_id", "hr", "sepsislabel", "revision_count")) == [(1, 70, 1, 0)]
     assert bool(dataset.superseded()) == in_a_later_run
     assert ids_in_files(tmp_path / "out", ignored=dataset.superseded()) == {1}
+
+
+def test_reconciling_compares_only_changed_tables_and_finishes_an_interrupted_erasure(spark, tmp_path, monkeypatch):
+    before, after = Hospital(), Hospital()
+    for hospital, stays, stop in [(before, (1, 2), None), (after, (1,), "12:30")]:
+        for stay in stays:
+            hospital.admit(stay, "08:00", "20:00")
+        hospital.chart(1, "13:00", HEART_RATE, 70)
+        hospital.order(1, "Alfa", "12:00", stop)
+    sources, dataset = before.write(tmp_path / "sources"), CorrectableDataset(spark, f"{tmp_path}/out")
+    assert (len(dataset.reconcile(sources)), dataset.reconcile(sources)) == (7, [])
+
+    delivery = after.write(tmp_path / "delivery")
+    for name in ("icustays", "patients", "admissions", "antibiotic"):
+        Path(sources, f"{name}.parquet").write_bytes(Path(delivery, f"{name}.parquet").read_bytes())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(dataset.ledgers["patients"], "compact", lambda *_, **__: 1 / 0)
+        dataset.reconcile(sources)
+    assert len(dataset.reconcile(sources)) == 7
+    assert rows(dataset.read().select("stay_id", "hr", "antibiotic_flag", "revision_count")) == [(1, 70, 0, 1)]
+    assert ids_in_files(tmp_path / "out") == {1}
+    Path(sources, f"{CHART}.parquet").touch()
+    assert dataset.reconcile(sources) == [CHART]
+    assert all(table.changes(n).isEmpty() for table in (dataset.ledgers[CHART], dataset.table) for n in (2, 3))

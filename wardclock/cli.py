@@ -25,7 +25,7 @@ from wardclock.settings import Settings
 from wardclock.sources.tables import SCHEMAS, SourceError, database_sources, ingest_lab_csv, open_sources
 from wardclock.storage import files
 from wardclock.storage.workspace import work_folder
-from wardclock.streaming import monitoring, panels, warnings
+from wardclock.streaming import deterioration, monitoring, panels
 from wardclock.streaming.feeds import FEED_OPTIONS
 
 # The tables that each stream takes as feeds.
@@ -85,7 +85,7 @@ def build_parser() -> ArgumentParser:
     late_options = _with_definition(command(merge_late))
     late_options.add_argument("--batch", nargs=2, metavar=("NUMBER", "FOLDER"), help="tables with just the new rows")
 
-    _with_definition(command(correct)).add_argument("feed", help="folder with the numbered batches of changes")
+    _with_definition(command(correct)).add_argument("--feed", help="folder with the numbered batches of changes")
 
     study_options = _with_definition(command(publish_study), "database of the catalog for the two tables")
     study_options.add_argument("--buckets", type=int, metavar="N", help="default: one per shuffle partition")
@@ -154,10 +154,13 @@ def merge_late(spark: SparkSession, options: Namespace) -> None:
 
 
 def correct(spark: SparkSession, options: Namespace) -> None:
-    """Store the dataset if it is not there yet, and apply the new batches of a feed of source changes."""
+    """Store the dataset, or bring it in line with a feed of changes, or else with the sources as they are now."""
     dataset = CorrectableDataset(spark, options.output, *_definition(spark, options))
-    dataset.start(options.sources)
-    print(f"applied batches: {dataset.follow(options.feed)}")
+    if options.feed:
+        dataset.start(options.sources)
+        print(f"applied batches: {dataset.follow(options.feed)}")
+    else:
+        print(f"compared tables: {dataset.reconcile(options.sources)}")
     for folder in dataset.superseded():
         print(f"superseded, to be deleted: {folder}")
 
@@ -214,7 +217,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         case "shock-alerts":
             query = monitoring.maintain_shock_alerts(feeds[CHART], feeds[LAB], *common, settings, catalogue)
         case "warnings":
-            query = warnings.maintain_open_stay_warnings(feeds[CHART], *common, catalogue)
+            query = deterioration.maintain_open_stay_warnings(feeds[CHART], *common, catalogue)
         case _:
             query = monitoring.maintain_monitoring_sessions(feeds[CHART], options.output, options.every)
     query.awaitTermination()

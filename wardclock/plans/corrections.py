@@ -8,13 +8,15 @@ both. Changes flow through three layers of tables, all filed by date:
 3. The stays that a change touches are assembled again from their stored hours, and only rows that differ are written.
 
 So withdrawing a reading costs one hour of its stay's feed, and closing an order or retracting an onset reads no event.
+Changes come either from a feed or, where sources are only ever delivered whole, from comparing those with the ledgers.
 """
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardclock.catalogue import CHART, FEATURES, LAB, STANDARD_CATALOGUE, FeatureCatalogue
@@ -35,6 +37,7 @@ from wardclock.plans.extraction import (
 from wardclock.plans.updates import FEEDS, SPAN_COLUMNS, changed_columns, spans_to_redo
 from wardclock.session import run_together
 from wardclock.settings import DEFAULT_SETTINGS, Settings
+from wardclock.sources.states import source_states
 from wardclock.sources.tables import COLUMN_TYPES, REQUIRED_COLUMNS, Location, open_sources, with_declared_types
 from wardclock.storage import files
 from wardclock.storage.upserts import Days, UpsertTable, touched_days
@@ -85,14 +88,12 @@ class Ledger(UpsertTable):
         return self.changes(days=days).where(F.col("batch") <= batch).select(self.schema.names)
 
     def current(self, changes: DataFrame) -> DataFrame:
-        row = changes.drop("copies", "batch").columns
-        totals = changes.groupBy(row).agg(F.sum("copies").alias("copies"), F.max("batch").alias("batch"))
-        return totals.where(F.col("copies") != 0)
+        return net_changes(changes, F.max("batch").alias("batch"))
 
 
-def net_changes(entries: DataFrame) -> DataFrame:
-    """Each distinct row with the sum of its ``copies``, unless they cancel out."""
-    totals = entries.groupBy(entries.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+def net_changes(entries: DataFrame, *more: Column) -> DataFrame:
+    """Each distinct row whose ``copies`` do not cancel out, with their sum and any ``more`` aggregates."""
+    totals = entries.groupBy(entries.drop("copies", "batch").columns).agg(F.sum("copies").alias("copies"), *more)
     return totals.where(F.col("copies") != 0)
 
 
@@ -139,6 +140,7 @@ class CorrectableDataset:
             path, schema = f"{folder}/ledgers/{name}", f"{columns}, copies bigint"
             self.ledgers[name] = Ledger.open_or_create(spark, path, schema, time, (), partition_days)
         self._tables = [self.table, *self.panels.values(), *self.ledgers.values()]
+        self._erasure_marker = f"{folder}/_ERASURE"
 
     def read(self) -> DataFrame:
         """The dataset. A row's ``revision_count`` is 1 if a batch of changes inserted it, plus 1 per alteration."""
@@ -150,16 +152,41 @@ class CorrectableDataset:
 
     def follow(self, feed: str) -> list[int]:
         """Apply the complete batches of a ``feed`` that are next in sequence, and return their numbers."""
-        applied = []
-        # The last batch comes again, as the run that applied it may have ended before its erasure was through.
-        batch = max(self.table.last_batch(), 1)
+        self._finish_erasures()
+        first = batch = self.table.last_batch() + 1
         while files.exists(self.spark, f"{feed}/{batch}/_COMPLETE"):
             paths = files.matching(self.spark, f"{feed}/{batch}/*.parquet")
             changes = {path.rsplit("/", 1)[1].removesuffix(".parquet"): self.spark.read.parquet(path) for path in paths}
-            if self.apply(batch, changes):
-                applied.append(batch)
+            self.apply(batch, changes)
             batch += 1
-        return applied
+        return list(range(first, batch))
+
+    def reconcile(self, sources: Location) -> list[str]:
+        """Make the next batch, or the first version, out of how ``sources`` differ from the ledgers.
+
+        Only the tables whose files have changed since the last time are compared, and their names are returned. As
+        this numbers the batches itself, a dataset is either reconciled or follows a feed.
+        """
+        tables, batch = open_sources(self.spark, sources), self.table.last_batch() + 1
+        if any(ledger.has_batch(batch) for ledger in self.ledgers.values()):
+            # An earlier attempt booked some tables as they were then. That batch is finished as it is, and the next
+            # brings the rest, which may be the other half of an erasure.
+            self.apply(batch, {})
+            files.write_bytes(self.spark, self._erasure_marker, b"due")
+            batch += 1
+        states, records = source_states(tables), f"{self.table.folder}/_sources"
+        known = json.loads(files.read_bytes(self.spark, f"{records}/{batch - 1}") or "{}")
+        changed = {name: rows for name, rows in tables.items() if not states[name] or states[name] != known.get(name)}
+        if not changed:
+            self._finish_erasures()
+            return []
+        changes = signed_changes(added=changed)
+        for name, rows in changes.items():
+            undone = self.ledgers[name].entries(batch - 1).withColumn("copies", -F.col("copies"))
+            changes[name] = rows.unionByName(undone)
+        self.apply(batch, changes)
+        files.write_bytes(self.spark, f"{records}/{batch}", json.dumps(states).encode())
+        return list(changed)
 
     def apply(self, batch: int, changes: Tables) -> bool:
         """Apply one batch of changes, by source table. False if its number was applied before.
@@ -173,25 +200,32 @@ class CorrectableDataset:
         checked = {name: with_declared_types(rows, name) for name, rows in changes.items()}
 
         if is_new := not self.table.has_batch(batch):
+            run_together(self.spark, [partial(self._book, batch, name, checked.get(name)) for name in self.ledgers])
+            changed = [name for name, ledger in self.ledgers.items() if ledger.changes(batch).inputFiles()]
+            if batch and "patients" in changed:
+                balances = net_changes(self.ledgers["patients"].changes(batch).select("subject_id", "copies"))
+                if not balances.where(F.col("copies") < 0).isEmpty():
+                    files.write_bytes(self.spark, self._erasure_marker, b"due")
             with work_folder(self.spark):
-                run_together(self.spark, [partial(self._book, batch, name, checked.get(name)) for name in self.ledgers])
-                stays = stored(self._touched_stays(batch, list(changes)), "stays")
-                redoing = [partial(self._redo_panel, batch, name, stays, changes) for name in self.panels]
+                stays = stored(self._touched_stays(batch, changed), "stays")
+                redoing = [partial(self._redo_panel, batch, name, stays, changed) for name in self.panels]
                 run_together(self.spark, redoing)
                 self._redo_rows(batch, stays)
-
-        if "patients" in changes:
-            balances = net_changes(changes["patients"].select("subject_id", "copies"))
-            if not balances.where(F.col("copies") < 0).isEmpty():
-                last = self.table.last_batch()
-                run_together(self.spark, [partial(table.compact, last, min_folders=2) for table in self._tables])
-                run_together(self.spark, [table.delete_superseded for table in self._tables])
+        self._finish_erasures()
         return is_new
 
     def superseded(self) -> list[str]:
         """The folders that no table reads any more, and that are left for their owner to delete."""
         return [folder for table in self._tables for folder in table.superseded()]
 
+    def _finish_erasures(self) -> None:
+        """Compact all tables if an erasure is due, also one that a crash cut short, once its batch has been applied."""
+        marker, last = self._erasure_marker, self.table.last_batch()
+        if files.read_bytes(self.spark, marker) == b"due" and not self.ledgers["patients"].has_batch(last + 1):
+            run_together(self.spark, [partial(table.compact, last, min_folders=2) for table in self._tables])
+            run_together(self.spark, [table.delete_superseded for table in self._tables])
+            files.write_bytes(self.spark, marker, b"done")
+
     def _book(self, batch: int, name: str, changes: DataFrame | None) -> None:
         """Append to a source's ledger those of its changes that can ever count."""
         ledger = self.ledgers[name]
@@ -205,14 +239,14 @@ class CorrectableDataset:
             changes = net_changes(changes) if batch else changes
         ledger.commit(batch, changes)
 
-    def _touched_stays(self, batch: int, names: Sequence[str]) -> DataFrame:
+    def _touched_stays(self, batch: int, changed: Collection[str]) -> DataFrame:
         """Every stay that the batch has changes for, as it is now and, where that differs, as it was.
 
         ``is_current`` tells the two apart, and ``has_moved`` marks both if the stay's own row was changed.
         """
         entries = self.ledgers["icustays"].changes().where(F.col("batch") <= batch)
         named = [entries.select("stay_id").limit(0)]
-        for name in names:
+        for name in changed:
             keys = self.ledgers[name].changes(batch).select(_STAY_KEYS[name]).distinct()
             named.append(keys if keys.columns == ["stay_id"] else entries.join(keys, keys.columns).select("stay_id"))
         return (
@@ -222,13 +256,13 @@ class CorrectableDataset:
             .where(F.col("is_current") | F.col("has_moved"))
         )
 
-    def _redo_panel(self, batch: int, name: str, stays: DataFrame, changes: Tables) -> None:
+    def _redo_panel(self, batch: int, name: str, stays: DataFrame, changed: Collection[str]) -> None:
         """Recompute the medians of the hours with a changed event, and all those of stays whose own row changed.
 
         The panels hold every stay, eligible or not, so that a corrected age does not touch them.
         """
         panel, ledger, on = self.panels[name], self.ledgers[name], _STAY_KEYS[name]
-        if name not in changes and "icustays" not in changes:
+        if name not in changed and "icustays" not in changed:
             panel.commit(batch, None)
             return
         moved = stays.where(F.col("has_moved"))

@@ -6,6 +6,7 @@ therefore follows the number of occupied beds, not the history.
 """
 
 import sys
+import uuid
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -63,9 +64,10 @@ def maintain_open_stay_warnings(
 ) -> StreamingQuery:
     """Keep each stay's windows, with their extreme vital signs and the number of those that warn, in ``table``.
 
-    Every stay that ``folder`` holds at the start counts from its ``intime``, eligible or not and open or not. A window
-    is stored as soon as it has a reading. It is ``provisional`` until the feed has moved so far past its end that any
-    further reading would be too late. Untimely readings go to ``quarantine``, with their ``reason``.
+    Every stay counts from its ``intime``, eligible or not and open or not. The stays' files are listed again after each
+    batch, so an admission counts from the next. A window is stored as soon as it has a reading. It is ``provisional``
+    until the feed has moved so far past its end that any further reading would be too late. Untimely readings go to
+    ``quarantine``, with their ``reason``.
 
     A feed in worse order than the ``rules`` allow loses readings, which the query's progress reports as
     ``numRowsDroppedByWatermark``.
@@ -85,6 +87,7 @@ def maintain_open_stay_warnings(
     )
     valid = clean_measurements(with_declared_types(chartevents, CHART, "storetime"), signs).dropna(subset="value")
     stays = read_source(spark, folder, "icustays").select("stay_id", "intime")
+    stays.createTempView(stays_view := f"stays_{uuid.uuid4().hex}")
     readings = join_lookup(valid, stays, ["stay_id"], "charttime").where(taken >= F.col("intime"))
     readings = readings.withColumn("reason", reason)
 
@@ -98,6 +101,7 @@ def maintain_open_stay_warnings(
             changed, rejected = (batch.where(F.col(part).isNotNull()).select(f"{part}.*") for part in batch.columns)
             store_windows = partial(_store_windows, table, number, changed, rules)
             run_together(spark, [store_windows, partial(quarantine.commit, number, rejected)])
+        spark.catalog.refreshTable(stays_view)
 
     return (
         windows.unionByName(untimely, allowMissingColumns=True)
