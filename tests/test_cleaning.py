@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, open_duckdb
 from tests.hospitals import CELSIUS, FAHRENHEIT, HEART_RATE, SYSTOLIC, Hospital, at, frame, rows
 from wardclock.cleaning.drug_names import resolve_antibiotic_names
 from wardclock.cleaning.units import sepsis_dataset_harmonized, store_harmonized
@@ -78,6 +78,18 @@ def test_the_harmonized_dataset_converts_before_it_masks(spark, tmp_path):
     assert tuple(masked) == (None,) * 5
 
 
+def test_the_harmonized_sample_is_the_dataset_of_its_converted_events(spark, sample_tables):
+    number = "if(outcome = 'no_unit', valuenum, coalesce(expected_value, 'NaN')) AS valuenum"
+    with open_duckdb(sample_tables) as connection:
+        events = connection.sql(spec_sql("converted_events"))
+        events.project(f"* REPLACE ({number}), 0 AS labevent_id, charttime AS storetime").create("converted")
+        for table, foreign_key in (("chartevents", "hadm_id"), ("labevents", "stay_id")):
+            own = connection.sql(f"SELECT * EXCLUDE ({foreign_key}) FROM converted WHERE linksto = '{table}'")
+            own.create_view(table)
+        expected = connection.sql(spec_sql("sepsis_dataset")).to_arrow_table()
+    assert_same_rows(sepsis_dataset_harmonized(spark, sample_tables).toArrow(), expected)
+
+
 def edit_distance(one, other):
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):

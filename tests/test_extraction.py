@@ -8,7 +8,16 @@ from tests.comparison import assert_same_rows
 from tests.hospitals import HEART_RATE, LACTATE, SYSTOLIC, Hospital, at, disorderly_hospital, rows
 from wardclock import STANDARD_CATALOGUE, FeatureCatalogue, FeatureRule, Settings, sepsis_dataset
 from wardclock.catalogue import CHART, FEATURES, LAB, MAX_RULES, load_catalogue
-from wardclock.plans.extraction import align_hours, antibiotic_hours, sepsis_dataset_point_in_time, vitals_hourly
+from wardclock.operators.joins import expand_to_hours
+from wardclock.plans.extraction import (
+    align_hours,
+    antibiotic_hours,
+    assign_labs_to_stays,
+    exposure_periods,
+    icu_cohort,
+    sepsis_dataset_point_in_time,
+    vitals_hourly,
+)
 from wardclock.sources.tables import REQUIRED_COLUMNS
 
 
@@ -170,3 +179,20 @@ def test_unusable_catalogues_are_refused(rules, complaint):
 def test_impossible_settings_are_refused(values):
     with pytest.raises(ValueError):
         Settings(**values)
+
+
+def test_a_result_counts_the_stays_that_hold_it(spark, tmp_path):
+    hospital = Hospital()
+    hospital.admit(1, "08:00", "12:00")
+    hospital.add("icustays", stay_id=2, subject_id=1, hadm_id=1, intime="12:00", outtime="14:00")
+    for time in ("09:30", "12:00", "14:01"):
+        hospital.lab(1, time, LACTATE, None)
+    assigned = assign_labs_to_stays(spark, hospital.write(tmp_path))
+    assert rows(assigned.drop("itemid", "charttime", "valuenum")) == [(0, 1, 1.5, 1), (1, 1, 4, 2), (1, 2, 0, 2)]
+
+
+def test_periods_of_exposure_cover_exactly_its_hours(spark, disorderly_tables):
+    orders, cohort = spark.read.parquet(f"{disorderly_tables}/antibiotic.parquet"), icu_cohort(spark, disorderly_tables)
+    periods = exposure_periods(orders, cohort).withColumnRenamed("hour", "first_hour")
+    hourly = antibiotic_hours(spark, disorderly_tables)
+    assert rows(expand_to_hours(periods, "first_hour", "last_hour").select(hourly.columns)) == rows(hourly)

@@ -12,7 +12,13 @@ from tests.hospitals import DAY_NUMBER, HEART_RATE, LACTATE, Hospital, at, rows,
 from wardclock import STANDARD_CATALOGUE, Settings, StageStore, run_extraction
 from wardclock.catalogue import LAB
 from wardclock.plans import updates
-from wardclock.plans.run import measure_results, refresh_extraction, store_dataset, store_input_stages
+from wardclock.plans.run import (
+    measure_results,
+    refresh_extraction,
+    replace_cohort_stage,
+    store_dataset,
+    store_input_stages,
+)
 from wardclock.plans.updates import MaintainedDataset, load_discharge_years
 from wardclock.sources.tables import REQUIRED_COLUMNS, open_sources
 from wardclock.specs import spec_sql
@@ -53,6 +59,24 @@ def test_another_label_horizon_redoes_only_the_assembly(spark, disorderly_tables
     assert rebuilt(Settings(lead_hours=12)) == ["sepsis_dataset"]
 
 
+def test_a_narrower_cohort_shrinks_every_stage_but_the_labs(spark, tmp_path):
+    hospital = Hospital()
+    for stay, outtime in [(1, at("08:00", day=1)), (2, at("07:59", day=1))]:
+        hospital.admit(stay, "08:00", outtime)
+        hospital.chart(stay, "09:00", HEART_RATE, 70)
+        hospital.lab(stay, "10:00", LACTATE, 2)
+        hospital.order(stay, "Alfa", "12:00", "14:00")
+        hospital.suspect(stay, "15:00", "15:00")
+    assert rows(replace_cohort_stage(spark, hospital.write(tmp_path))) == [
+        ("antibiotic_hours", 6, 3, True),
+        ("icu_cohort", 2, 1, True),
+        ("labs_hourly", 2, 2, False),
+        ("sepsis_dataset", 2, 1, True),
+        ("sepsis_onsets", 2, 1, True),
+        ("vitals_hourly", 2, 1, True),
+    ]
+
+
 def test_a_scheduled_run_redoes_exactly_what_reads_the_changed_labs(spark, tmp_path):
     hospital, output = Hospital(), tmp_path / "out"
     hospital.admit(1, "08:00", "20:00")

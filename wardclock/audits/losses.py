@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardclock.catalogue import CHART, LAB, load_catalogue
 from wardclock.functions import floor_hour, hour_number, hours_between
 from wardclock.operators.distributions import STAY_HOUR
-from wardclock.operators.joins import join_within
+from wardclock.operators.joins import join_lookup, join_within
 from wardclock.plans.extraction import (
     ADMISSION,
     COHORT_NAMES,
@@ -106,7 +106,10 @@ def clip_antibiotic_orders(spark: SparkSession, folder: Location) -> DataFrame:
     orders = read_source(spark, folder, "antibiotic")
     kept = F.col("outcome") == "kept"
     covered = F.greatest(hour_number("clipped_stop") - hour_number("clipped_start") + 1, F.lit(0))
-    return clip_orders(orders, icu_cohort(spark, folder)).select(
+    # Ward orders meet an empty cohort, which takes no join, or their null id would be a hot key.
+    cohort, on_ward = icu_cohort(spark, folder), F.col("stay_id").isNull()
+    clipped = clip_orders(orders.where(~on_ward), cohort).union(clip_orders(orders.where(on_ward), cohort.limit(0)))
+    return clipped.select(
         "stay_id",
         "antibiotic",
         "starttime",
@@ -145,7 +148,8 @@ def measurement_disposition(spark: SparkSession, folder: Location) -> DataFrame:
     icustays = read_source(spark, folder, "icustays").withColumnsRenamed(COHORT_NAMES)
     has_stay = F.lit(True).alias("has_stay")
 
-    readings = chartevents.join(icu_cohort(spark, folder).select(*STAY_BOUNDS, has_stay), "stay_id", "left").select(
+    cohort = icu_cohort(spark, folder).select(*STAY_BOUNDS, has_stay)
+    readings = join_lookup(chartevents, cohort, ["stay_id"], "charttime", "left").select(
         F.lit(CHART).alias("table_name"),
         "itemid",
         "valuenum",
