@@ -14,11 +14,13 @@ from wardclock.llm.decontamination import (
     FUNCTION_WORDS,
     NUMBER_WORDS,
     UNITS,
+    bare_hashes,
     benchmark_leaks,
     drop_contaminated,
     find_contamination,
     screen_windows,
     suspect_texts,
+    text_windows,
     with_templates,
 )
 from wardclock.storage.workspace import work_folder
@@ -38,10 +40,12 @@ def benchmark(spark, items=ITEMS):
 
 def test_a_template_has_typed_placeholders_and_a_hash_per_window(spark):
     texts = corpus(spark, [(1, "The boy Omar pays $3.50 for two kg."), (2, "the BOY Li pays € 4 for 9 lbs"), (3, "Hi")])
-    first, second, short = with_templates(texts, window=5).orderBy("doc_id").collect()
+    first = with_templates(texts).orderBy("doc_id").first()
     assert " ".join(first.template) == "the boy <name> pays <unit> <number> for <number> <unit>"
-    assert first.hashes == second.hashes and len(set(first.hashes)) == 5
-    assert short.hashes == []
+    windows = text_windows(texts, window=5)
+    sharing = windows.groupBy("hash").agg(F.collect_set("start"), F.sort_array(F.collect_list("doc_id")))
+    assert rows(sharing.drop("hash")) == [([start], [1, 2]) for start in range(5)]
+    assert rows(windows.where("start = 0").select("slots")) == [(["li", "€"],), (["omar", "$"],)]
 
 
 def test_copies_are_caught_if_their_slots_are_consistent(either_session):
@@ -199,7 +203,7 @@ def test_the_screen_for_a_large_benchmark_loses_no_window_and_passes_few_others(
 
 def test_copies_collapse_before_texts_are_shuffled(without_broadcast):
     documents = corpus(without_broadcast, [*((n, ITEM) for n in range(500)), (500, prose(1, 50)), (501, None)])
-    known = with_templates(benchmark(without_broadcast), 8).select(F.explode("hashes").alias("hash"))
+    known = bare_hashes(benchmark(without_broadcast), 8).select("hash")
     suspects = suspect_texts(documents, known, 8)
     plan = plan_of(suspects)
     assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("partial_first(text")

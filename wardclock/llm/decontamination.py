@@ -15,7 +15,7 @@ that. Only the distinct texts with a hit are aligned. Many items may share a ste
    the rarer windows of an item, without which it cannot be covered far enough.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -53,6 +53,9 @@ _TOKEN = (
     r"|[\p{L}\p{M}\p{N}\p{Sc}%°]"
 )
 
+# Fewer tokens in a row than this are too common to stand for a longer verbatim window.
+_MIN_BLOCK = 6
+
 # The Bloom filter has at most 2 ** 20 blocks of 64 bits, and a window sets four bits of one block. With ten million
 # windows in it, about one other window in twenty passes.
 _FILTER_BLOCK_BITS = 20
@@ -110,11 +113,10 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     return rows.join(F.broadcast(leaks) if fits_in_broadcast(leaks) else leaks, "text_key", "left_anti").select("row.*")
 
 
-def with_templates(texts: DataFrame, window: int, verbatim_sizes: Sequence[int] = ()) -> DataFrame:
-    """Add the caseless ``values`` of the tokens of ``text``, their ``template``, and its windows' ``hashes``.
+def with_templates(texts: DataFrame) -> DataFrame:
+    """Add the caseless ``values`` of the tokens of ``text``, and their ``template``.
 
     The template has the placeholder ``<number>``, ``<unit>`` or ``<name>`` for each token that fills a slot.
-    ``verbatim`` has the hashes of the windows of values, in one array for each of ``verbatim_sizes``.
     """
 
     def canonical(token: Column, value: Column) -> Column:
@@ -127,34 +129,73 @@ def with_templates(texts: DataFrame, window: int, verbatim_sizes: Sequence[int]
             .otherwise(value)
         )
 
-    texts = (
+    return (
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("values", F.transform("tokens", lambda token: F.lower(F.upper(token))))
         .withColumn("template", F.zip_with("tokens", "values", canonical))
     )
-    texts, (of_template,) = _hash_windows(texts, "template", [window])
-    texts, of_values = _hash_windows(texts, "values", verbatim_sizes)
-    return texts.withColumns({"hashes": of_template, "verbatim": F.array(*of_values).cast("array<array<long>>")})
 
 
-def _hash_windows(texts: DataFrame, tokens: str, sizes: Sequence[int]) -> tuple[DataFrame, list[Column]]:
-    """``texts`` with some helping columns, and over those, for each of ``sizes``, the hashes of all windows of it.
+def text_windows(texts: DataFrame, window: int, verbatim_sizes: Collection[int] = ()) -> DataFrame:
+    """In place of ``text``, a row for each ``window`` of its template and for each of its values in those sizes.
+
+    It has a ``hash``, a ``start`` and a ``size``, says if it ``is_verbatim``, and lists the values in its ``slots``.
+    """
+
+    def tokens(kind: str, size: int) -> list[Column]:
+        return [F.col(f"ahead.{kind}_{step}") for step in range(size)]
+
+    def described(kind: str, size: int) -> Column:
+        own = tokens(kind, size)
+        code = F.when(own[-1].isNotNull(), F.xxhash64(F.lit(kind), *own)).alias("hash")
+        fillings = [F.when(part != value, value) for part, value in zip(own, tokens("values", size), strict=True)]
+        details = {"size": F.lit(size), "is_verbatim": F.lit(kind == "values"), "slots": F.array(fillings)}
+        return F.struct(code, "start", *(part.alias(name) for name, part in details.items()))
+
+    # Shifted copies side by side give each token those ahead of it.
+    reach = {"template": window, "values": max([window, *verbatim_sizes])}
+    shifted = [F.slice(kind, 1 + n, F.size(kind)).alias(f"{kind}_{n}") for kind in reach for n in range(reach[kind])]
+    windows = F.array(described("template", window), *(described("values", size) for size in verbatim_sizes))
+    keys = texts.drop("text").columns
+    return (
+        with_templates(texts)
+        .select(*keys, F.posexplode_outer(F.arrays_zip(*shifted)).alias("start", "ahead"))
+        .select(*keys, F.inline_outer(windows))
+        .dropna(subset="hash")
+        .withColumn("slots", F.array_compact("slots"))
+    )
+
+
+def bare_hashes(texts: DataFrame, window: int, verbatim_sizes: Collection[int] = (), sparse: bool = False) -> DataFrame:
+    """In place of ``text``, a ``hash`` for each of the ``text_windows`` or a part of it, at a fraction of their cost.
 
-    Two windows whose size is a power of two cover one of any size up to the next, so each size costs one more pass.
+    If a text is cut into blocks half as long as a verbatim window, each such window holds a whole block. So one side
+    of a comparison may be ``sparse`` and hash only those, as long as the other hashes every stretch of that length.
     """
 
-    def hashes(size: int) -> Column:
-        if size == 1:
-            return F.transform(tokens, lambda token: F.xxhash64(token, F.lit(tokens)))
-        half = 1 << (size - 1).bit_length() - 1
-        halves = F.col(f"{tokens}_by_{half}")
-        count = F.greatest(F.size(halves) - (size - half), F.lit(0))
-        heads, tails = F.slice(halves, 1, count), F.slice(halves, 1 + size - half, count)
-        return F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail, F.lit(size)))
+    def stretches(size: int) -> str:
+        is_halved = (size + 1) // 2 >= _MIN_BLOCK
+        stretch = f"((?:[^ ]++ ){{{(size + 1) // 2 if is_halved else min(size, window)}}})"
+        return stretch if sparse and is_halved else f"(?<![^ ])(?={stretch})"
 
-    for power in range((max(sizes, default=1) - 1).bit_length()):
-        texts = texts.withColumn(f"{tokens}_by_{1 << power}", hashes(1 << power))
-    return texts, [hashes(size) for size in sizes]
+    hashed = with_templates(texts).withColumns(
+        {
+            "hashes": F.transform("template", lambda token: F.xxhash64(token)),
+            "values": F.concat(F.array_join("values", " "), F.lit(" ")),
+        }
+    )
+    # Each pass combines the hashes of two stretches into that of one up to twice as long.
+    reach = 1
+    while reach < window:
+        step = min(reach, window - reach)
+        count = F.greatest(F.size("hashes") - step, F.lit(0))
+        heads, tails = F.slice("hashes", 1, count), F.slice("hashes", 1 + step, count)
+        hashed = hashed.withColumn("hashes", F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail)))
+        reach += step
+    verbatim = [F.regexp_extract_all("values", F.lit(pattern)) for pattern in set(map(stretches, verbatim_sizes))]
+    both_kinds = F.concat("hashes", *(F.transform(found, lambda stretch: F.xxhash64(stretch)) for found in verbatim))
+    keys = texts.drop("text").columns
+    return hashed.withColumn("hashes", both_kinds).select(*keys, F.explode_outer("hashes").alias("hash"))
 
 
 def screen_windows(windows: DataFrame, known: DataFrame) -> DataFrame:
@@ -167,15 +208,15 @@ def screen_windows(windows: DataFrame, known: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(blocks), may_be_known, "left_semi")
 
 
-def suspect_texts(documents: DataFrame, known: DataFrame, window: int, verbatim_sizes: Sequence[int] = ()) -> DataFrame:
-    """``text_key`` and ``text`` of each distinct text that has a window whose ``hash`` is in ``known``."""
+def suspect_texts(
+    documents: DataFrame, known: DataFrame, window: int, verbatim_sizes: Collection[int] = ()
+) -> DataFrame:
+    """``text_key`` and ``text`` of each distinct text that has one of the ``known`` ``bare_hashes``."""
     spark = documents.sparkSession
     path = new_folder(spark, "suspects")
     texts = documents.select(F.sha1("text").alias("text_key"), "text")
-    every_hash = F.explode_outer(F.concat("hashes", F.flatten("verbatim"))).alias("hash")
-    hashes = with_templates(texts, window, verbatim_sizes).select("text_key", every_hash)
     (
-        screen_windows(hashes, known)
+        screen_windows(bare_hashes(texts, window, verbatim_sizes, sparse=True), known)
         .join(F.broadcast(known) if fits_in_broadcast(known) else known, "hash", "left_semi")
         .select("text_key")
         .distinct()
@@ -190,14 +231,18 @@ def suspect_texts(documents: DataFrame, known: DataFrame, window: int, verbatim_
 
 def _leaking_texts(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row per contaminated text: its ``text_key``, ``n_items``, and what is known of the ``best`` covered item."""
-    items = _distinct_items(benchmark, rules)
-    sizes = items.agg(F.collect_set(F.least("item_tokens", F.lit(rules.min_tokens)))).first()[0]
-    windows = stored(_item_windows(items, rules, sizes), "item-windows")
+    items = stored(_item_spellings(benchmark, rules), "items")
+    sizes, size = items.agg(F.collect_set("verbatim_size")).first()[0], F.col("size")
+    has_words = size - F.size("slots") >= rules.min_words
+    counts = F.when(F.col("is_verbatim"), size == F.col("verbatim_size")).otherwise(has_words)
+    windows = stored(text_windows(items, rules.window, sizes).where(counts).distinct(), "item-windows")
     first_item = F.min_by("item", F.struct("item_id", "item")).alias("item")
     owners = stored(windows.groupBy("hash").agg(first_item, F.count_distinct("item").alias("sharers")), "owners")
 
-    suspects = suspect_texts(documents, owners.select("hash"), rules.window, sizes)
-    screened = screen_windows(_windows(suspects, ["text_key"], rules.window, sizes), owners)
+    by_size = [bare_hashes(items.where(F.col("verbatim_size") == own), rules.window, [own]) for own in sizes or [1]]
+    known = stored(reduce(DataFrame.union, by_size).select("hash").distinct(), "known")
+    suspects = suspect_texts(documents, known, rules.window, sizes)
+    screened = screen_windows(text_windows(suspects, rules.window, sizes), owners)
     in_text = screened.select("text_key", "hash", F.col("start").alias("doc_start"), F.col("slots").alias("doc_slots"))
     hits = stored(join_lookup(in_text, owners, ["hash"], "text_key"), "hits")
 
@@ -212,50 +257,24 @@ def _leaking_texts(documents: DataFrame, benchmark: DataFrame, rules: LeakRules)
     return stored(held.groupBy("text_key").agg(F.count("*").alias("n_items"), best.alias("best")), "leaks")
 
 
-def _distinct_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each distinct ``item`` that has tokens, with their number and how many of them a leak has ``needed``."""
+def _item_spellings(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each distinct ``item`` that has tokens, with their number and how many are ``needed``, or suffice if verbatim.
+
+    A copy in a single case shows no names, so an item comes in those spellings too.
+    """
     tokens = F.size(F.regexp_extract_all("text", F.lit(_TOKEN), 0))
     share = F.ceil(F.col("item_tokens") * F.lit(rules.min_share).cast("decimal(10, 9)"))
     return (
         benchmark.groupBy("text")
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item": F.xxhash64("text"), "item_tokens": tokens})
-        .withColumn("needed", F.least(share, F.lit(rules.min_tokens)).cast("int"))
         .where(F.col("item_tokens") > 0)
+        .withColumn("needed", F.least(share, F.lit(rules.min_tokens)).cast("int"))
+        .withColumn("verbatim_size", F.least("item_tokens", F.lit(rules.min_tokens)))
+        .withColumn("text", F.explode(F.array("text", F.lower("text"), F.upper("text"))))
     )
 
 
-def _windows(texts: DataFrame, keys: Sequence[str], window: int, verbatim_sizes: Sequence[int]) -> DataFrame:
-    """A row for each window of either kind, with its ``hash``, ``start``, ``size`` and the values in its ``slots``."""
-
-    def windows_of(hashes: Column, size: int, is_verbatim: bool) -> Column:
-        def described(code: Column, start: Column) -> Column:
-            slots = F.array_compact(F.slice("fillings", start + 1, 0 if is_verbatim else size))
-            kind = F.lit(size).alias("size"), F.lit(is_verbatim).alias("is_verbatim")
-            return F.struct(code.alias("hash"), start.alias("start"), *kind, slots.alias("slots"))
-
-        return F.transform(hashes, described)
-
-    verbatim = [windows_of(F.col("verbatim")[number], size, True) for number, size in enumerate(verbatim_sizes)]
-    return (
-        with_templates(texts, window, verbatim_sizes)
-        .withColumn("fillings", F.zip_with("template", "values", lambda part, value: F.when(part != value, value)))
-        # As the output of a generator, these arrays are computed once and not again for every window.
-        .select(*keys, F.inline(F.array(F.struct("fillings", "hashes", "verbatim"))))
-        .select(*keys, F.inline(F.concat(windows_of(F.col("hashes"), window, False), *verbatim)))
-    )
-
-
-def _item_windows(items: DataFrame, rules: LeakRules, verbatim_sizes: Sequence[int]) -> DataFrame:
-    """The windows that count of each item. A copy in a single case shows no names, so those spellings are added."""
-    spellings = items.withColumn("text", F.explode(F.array("text", F.lower("text"), F.upper("text"))))
-    size = F.col("size")
-    counts = F.when(F.col("is_verbatim"), size == F.least("item_tokens", F.lit(rules.min_tokens))).otherwise(
-        size - F.size("slots") >= rules.min_words
-    )
-    return _windows(spellings, items.drop("text").columns, rules.window, verbatim_sizes).where(counts).distinct()
-
-
 def _held_items(pairs: DataFrame, hits: DataFrame, windows: DataFrame, rules: LeakRules) -> DataFrame:
     """Those ``pairs`` of a text and an item in which the one holds the other. No set here outgrows its item."""
     pair = ["text_key", "item", "item_id", "item_tokens", "needed"]
