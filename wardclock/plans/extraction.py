@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardclock.catalogue import CHART, FEATURES, LAB, FeatureCatalogue, load_catalogue
@@ -20,7 +20,7 @@ from wardclock.operators.joins import join_within
 from wardclock.session import run_together
 from wardclock.settings import BROAD_STUDY, DEFAULT_SETTINGS, Settings
 from wardclock.sources.tables import Location, read_source
-from wardclock.storage.workspace import new_folder
+from wardclock.storage.workspace import stored
 
 ADMISSION = ["subject_id", "hadm_id"]
 STAY_BOUNDS = ["stay_id", "icu_intime", "icu_outtime"]
@@ -67,11 +67,13 @@ def sepsis_dataset(
     values are the same.
     """
     # Opening a table or counting the stays is mostly waiting, so independent steps are prepared at the same time.
-    cohort, catalogue = run_together(
+    cohort, catalogue, orders, chartevents, labevents, sepsis3 = run_together(
         spark,
         [
             lambda: icu_cohort(spark, folder, settings) if cohort is None else cohort,
             lambda: catalogue or load_catalogue(spark, folder),
+            lambda: read_source(spark, folder, "antibiotic") if with_antibiotics else None,
+            *(partial(read_source, spark, folder, table) for table in (CHART, LAB, "sepsis3")),
         ],
     )
     known = {*catalogue.features(CHART), *catalogue.features(LAB)}
@@ -80,23 +82,22 @@ def sepsis_dataset(
         raise ValueError(f"unknown features: {sorted(unknown)}")
     needed = wanted | {"sbp", "dbp"} if "map" in wanted else wanted
 
-    def panel(table: str, on: list[str]) -> DataFrame:
-        events, rules = read_source(spark, folder, table), catalogue.for_table(table)
-        names = [name for name in catalogue.features(table) if name in needed]
+    def panel(events: DataFrame, table: str, on: list[str]) -> DataFrame:
+        rules, names = catalogue.for_table(table), [name for name in catalogue.features(table) if name in needed]
         # Without any feature only the hours matter, so no value is cleaned.
         measured = clean_measurements(events, rules) if names else events.where(has_rule_and_number(rules))
         other_keys = [key for key in on if key != "stay_id"]
         return hourly_panel(join_within(measured, cohort.select(*STAY_BOUNDS, *other_keys), on), names, other_keys)
 
-    def exposure() -> DataFrame | None:
-        if not with_antibiotics:
-            return None
-        return exposure_periods(read_source(spark, folder, "antibiotic"), cohort, settings)
-
-    def onsets() -> DataFrame:
-        return accept_onsets(read_source(spark, folder, "sepsis3"), cohort, settings)
-
-    stages = run_together(spark, [partial(panel, CHART, ["stay_id"]), partial(panel, LAB, ADMISSION), exposure, onsets])
+    stages = run_together(
+        spark,
+        [
+            lambda: panel(chartevents, CHART, ["stay_id"]),
+            lambda: panel(labevents, LAB, ADMISSION),
+            lambda: exposure_periods(orders, cohort, settings) if with_antibiotics else None,
+            lambda: accept_onsets(sepsis3, cohort, settings),
+        ],
+    )
     return assemble_dataset(cohort, *stages, settings).drop(*(needed - wanted))
 
 
@@ -141,12 +142,8 @@ def icu_cohort(spark: SparkSession, folder: Location, settings: Settings = DEFAU
 
     Every other table is joined with the cohort. So it is stored, which computes it once and tells Spark its size.
     """
-    icustays = read_source(spark, folder, "icustays")
-    patients = read_source(spark, folder, "patients")
-    admissions = read_source(spark, folder, "admissions")
-    cohort, path = select_cohort(icustays, patients, admissions, settings), new_folder(spark, "cohort")
-    cohort.write.parquet(path)
-    return spark.read.schema(cohort.schema).parquet(path)
+    opening = [partial(read_source, spark, folder, table) for table in ("icustays", "patients", "admissions")]
+    return stored(select_cohort(*run_together(spark, opening), settings), "cohort")
 
 
 def antibiotic_hours(spark: SparkSession, folder: Location) -> DataFrame:
@@ -508,12 +505,12 @@ def assemble_dataset(
         # The textbook estimate of mean pressure, as diastole lasts about twice as long as systole.
         columns["map"] = F.coalesce(columns["map"], (columns["sbp"] + 2 * columns["dbp"]) / 3)
 
-    aligned = align_hours(labs=labs, vitals=vitals, **({} if exposure is None else {"exposure": exposure}))
+    panels, per_stay = {"labs": labs, "vitals": vitals}, {"chosen": is_chosen_hour() if chosen is None else chosen}
     if exposure is not None:
+        panels["exposure"] = exposure
         if "last_hour" in exposure.columns:
-            so_far = Window.partitionBy("stay_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-            period = F.last("exposure", ignorenulls=True).over(so_far)
-            aligned = aligned.withColumn("exposure", F.when(F.col("hour") <= period["last_hour"], period))
+            period = F.last("exposure", ignorenulls=True).over(_hours_of_stay(until=Window.currentRow))
+            per_stay["exposure"] = F.when(F.col("hour") <= period["last_hour"], period)
         columns["antibiotic_flag"] = F.coalesce("exposure.antibiotic_flag", F.lit(0))
         columns["antibiotic_count"] = F.coalesce("exposure.antibiotic_count", F.lit(0))
         columns["antibiotics_used"] = F.col("exposure.antibiotics_used")
@@ -521,8 +518,9 @@ def assemble_dataset(
 
     stays = cohort.join(onsets.select("stay_id", "sepsis_time"), "stay_id", "left")
     return (
-        aligned.join(stays, "stay_id")
-        .withColumn("chosen", is_chosen_hour() if chosen is None else chosen)
+        align_hours(**panels)
+        .join(stays, "stay_id")
+        .withColumns(per_stay)
         .where(F.col("chosen"))
         .select(*STAY_COLUMNS, "hour", *(column.alias(name) for name, column in columns.items()))
     )
@@ -562,10 +560,15 @@ def is_chosen_hour() -> Column:
     within it that have laboratory results. Drug exposure alone never makes an hour.
     """
     within, has_vitals = is_within_stay(), F.col("has_vitals")
-    stay_has_vitals = F.bool_or(within & has_vitals).over(Window.partitionBy("stay_id"))
+    stay_has_vitals = F.bool_or(within & has_vitals).over(_hours_of_stay(until=Window.unboundedFollowing))
     return within & F.when(stay_has_vitals, has_vitals).otherwise(F.col("has_labs"))
 
 
+def _hours_of_stay(until: int) -> WindowSpec:
+    """Aligned hours already lie in this order, and all windows that share it are computed in one pass."""
+    return Window.partitionBy("stay_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, until)
+
+
 def is_positive_hour(lead_hours: float, warmup_hours: float) -> Column:
     """Whether ``hour`` starts after the warm-up and no earlier than ``lead_hours`` before the onset.
 
