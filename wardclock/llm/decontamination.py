@@ -176,7 +176,7 @@ def bare_hashes(texts: DataFrame, window: int, verbatim_sizes: Collection[int] =
     def stretches(size: int) -> str:
         is_halved = (size + 1) // 2 >= _MIN_BLOCK
         stretch = f"((?:[^ ]++ ){{{(size + 1) // 2 if is_halved else min(size, window)}}})"
-        return stretch if sparse and is_halved else f"(?<![^ ])(?={stretch})"
+        return "(?<![^ ])" + (stretch if sparse and is_halved else f"(?={stretch})")
 
     hashed = with_templates(texts).withColumns(
         {
