@@ -68,6 +68,20 @@ def test_study_tables_are_published_from_a_database(spark, sources):
     assert rows(spark.table(f"{database}.sepsis_hours").select("hr")) == [(70,)]
 
 
+@pytest.mark.parametrize(
+    ("command", "printed", "table"),
+    [
+        ("harmonize-units", "quarantined 2", "destination=quarantine"),
+        ("resolve-drugs", "resolved_name", "links"),
+        ("impute", "carried_forward_error", "hours"),
+    ],
+)
+def test_a_preparing_command_stores_its_tables_and_reports(spark, sources, tmp_path, capsys, command, printed, table):
+    main([command, sources, f"{tmp_path}/out"])
+    assert printed in capsys.readouterr().out
+    assert (tmp_path / "out" / table).is_dir()
+
+
 def test_a_job_is_saved(spark, sources, tmp_path):
     main(["job", "load_sources", sources, "--save", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 29
