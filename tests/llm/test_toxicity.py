@@ -7,13 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.hospitals import frame, rows
 from tests.llm.corpora import ODD_DOCUMENTS, cluttered, corpus, in_order, plan_of, prose
-from wardclock.llm.labels import is_held_out
+from wardclock.llm.labels import is_held_out, labelled_examples
 from wardclock.llm.toxicity import (
     FEATURES,
     LEXICONS,
@@ -173,6 +174,35 @@ def test_scores_are_calibrated_where_two_signs_only_count_together(spark):
     assert scores == pytest.approx(list(risks.values()), abs=0.05)
 
 
+def plain_isotonic(examples):
+    """Each margin's fitted rate, by pooling neighbours for as long as their rates fall."""
+    pools = []
+    for margin in sorted({margin for margin, _ in examples}):
+        pools.append(([margin], [toxic for own, toxic in examples if own == margin]))
+        while len(pools) > 1 and np.mean(pools[-2][1]) > np.mean(pools[-1][1]):
+            margins, outcomes = pools.pop()
+            pools[-1] = (pools[-1][0] + margins, pools[-1][1] + outcomes)
+    return {margin: np.mean(outcomes) for margins, outcomes in pools for margin in margins}
+
+
+def test_calibration_equals_plain_pooling_on_the_folds_that_the_trees_never_saw(spark):
+    chance = random.Random(3)
+    insults = [chance.randrange(5) for _ in range(600)]
+    # No word here is worth learning, so every fold has the same features as the final model.
+    texts = [str(n) + " so" * chance.randint(10, 40) + " idiot" * count for n, count in enumerate(insults)]
+    documents = corpus(spark, list(enumerate(texts)))
+    known = labels(spark, [(n, int(chance.random() < 0.1 + count / 5)) for n, count in enumerate(insults)])
+    model = fit_toxicity_model(documents, known)
+    assert model.lexicon == ()
+
+    examples = with_features(labelled_examples(documents, known, "toxic", len(texts)), model.lexicon)
+    scored = model.classifier.transform(examples).collect()
+    rates = plain_isotonic([(row.rawPrediction[1], row.toxic) for row in scored if row.example % 5 < 2])
+    assert 3 < len(set(rates.values())) < len(rates)
+    expected = np.interp([row.rawPrediction[1] for row in scored], list(rates), list(rates.values()))
+    assert [row.toxicity for row in scored] == pytest.approx(expected)
+
+
 def test_unknown_insults_are_learned_from_a_bounded_sample_with_odd_rows(spark):
     def insulting(seed):
         return f"{prose(seed, 40)} grobn{prose(seed, 1)} {prose(-seed, 20)} Grobn{prose(-seed, 1)}"
