@@ -1,5 +1,6 @@
 """The quality classifier by its arithmetic and by held-out accuracy. Texts and labels are made up for the tests."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -17,6 +18,7 @@ from wardclock.llm.classifier import (
     bags,
     fit_quality_model,
     hashed_grams,
+    piecewise_bag,
     quality_scores,
     score_quality,
 )
@@ -65,6 +67,27 @@ def test_a_score_is_the_softmax_of_the_average_vector_whatever_lies_beside_the_t
     assert [row.quality for row in scored.collect()] == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("piece", [1, 2, 3, 5, 16, 1000])
+@pytest.mark.parametrize("text", ["", " \n", "a", "é😀 ab\té😀  ab é😀\n", "x" * 40 + " y " + "x" * 40])
+def test_a_bag_is_the_same_wherever_its_text_is_cut(text, piece):
+    (table_rows, shares), (whole_rows, whole_shares) = piecewise_bag(text, piece), next(bags([text]))
+    np.testing.assert_array_equal(table_rows, whole_rows)
+    np.testing.assert_allclose(shares, whole_shares, rtol=1e-6)
+
+
+def test_a_book_scores_as_if_read_at_once_in_little_memory(spark):
+    model, book = random_model(), prose(1, 400_000)
+    average = np.mean([model.embeddings[table_rows].mean(axis=0) for table_rows, _ in hashed_grams([book])], axis=0)
+    odds = np.exp(model.output @ average + model.bias)
+    assert score_quality(corpus(spark, [(1, book)]), model).first().quality == pytest.approx(odds[1] / odds.sum(), 1e-5)
+
+    tracemalloc.start()
+    next(bags([book]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30 * len(book)
+
+
 def test_the_gradients_equal_finite_differences():
     model, ((table_rows, shares),) = random_model(), bags(["a short text"])
     in_average, in_output, in_bias = model.gradients(shares @ model.embeddings[table_rows], label=1)

@@ -45,6 +45,9 @@ _FIRST_SQUARES = 1e-5
 _CLASSES = 2
 _BYTES_AT_ONCE = 64 << 10
 
+# Listing the n-grams of a text takes some hundred bytes per character, so longer texts are counted piece by piece.
+_PIECE_CHARACTERS = 64 << 10
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -112,8 +115,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality``, the probability that the whole text is a good one. It depends on the text alone.
 
-    A null text scores like the empty one. Rows are scored one by one, so null ids, repeats and empty tables need no
-    care. An input column ``quality`` is replaced; all others stay.
+    A null text scores like the empty one, and a long one is read in pieces, which changes no score. Rows are scored one
+    by one, so null ids, repeats and empty tables need no care. An input column ``quality`` is replaced; others stay.
     """
     # The output layer is linear, so it is applied once to every vector rather than to every text's average.
     row_logits = documents.sparkSession.sparkContext.broadcast(model.output @ model.embeddings.T + model.bias[:, None])
@@ -122,11 +125,16 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
         sums = np.add.reduceat(row_logits.value.take(rows, axis=1), offsets[:-1], axis=1, dtype=float)
         return (sums / np.diff(offsets)).T
 
+    def logits_of(texts: list[str]) -> np.ndarray:
+        if max(map(len, texts)) > _PIECE_CHARACTERS:
+            return np.array([(row_logits.value[:, rows] * shares).sum(axis=1) for rows, shares in bags(texts)])
+        return np.mean([average(*kind) for kind in hashed_grams(texts)], axis=0)
+
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
         texts, logits = texts.fill_null(""), np.zeros((len(texts), _CLASSES))
         for some in text_slices(texts, _BYTES_AT_ONCE):
-            logits[some] = np.mean([average(*kind) for kind in hashed_grams(texts[some].to_pylist())], axis=0)
+            logits[some] = logits_of(texts[some].to_pylist())
         return pa.array(_softmax(logits)[:, 1])
 
     return documents.withColumn("quality", probability("text"))
@@ -189,6 +197,9 @@ def _descend_shard(batches: Batches, start: Broadcast, training: Training, pace:
 
 def bags(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct rows of the table, and their shares in its average. Each kind of n-gram weighs the same."""
+    if max(map(len, texts)) > _PIECE_CHARACTERS:
+        yield from map(piecewise_bag, texts)
+        return
     kinds = hashed_grams(texts)
     for number in range(len(texts)):
         grams = [rows[offsets[number] : offsets[number + 1]] for rows, offsets in kinds]
@@ -197,6 +208,34 @@ def bags(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield distinct, np.bincount(places, np.repeat(1 / sizes / len(kinds), sizes)).astype(np.float32)
 
 
+def piecewise_bag(text: str, piece: int = _PIECE_CHARACTERS) -> tuple[np.ndarray, np.ndarray]:
+    """The bag of one text, read ``piece`` characters at a time. Only a hash per word is kept from piece to piece.
+
+    A word's hash is a sum over its letters. So it is the rise of one running sum, however many pieces the word spans.
+    """
+    spaced, counts, sums_at_ends = f" {text} ", np.zeros(BUCKETS), []
+    size, last_gap, total = len(spaced) + _END_LENGTH, 0, np.uint64(0)
+    for start in range(0, size, piece):
+        # A piece looks far enough ahead to complete its n-grams, and to see whether its last word goes on.
+        own, codes = min(piece, size - start), np.full(min(piece + _END_LENGTH, size - start), _END, np.uint64)
+        letters = np.frombuffer(spaced[start : start + len(codes)].encode("utf-32-le"), np.uint32)
+        codes[: len(letters)] = letters
+        for _, hashes in _grams(mix(codes), np.array([0, len(codes)]), CHARACTER_GRAMS):
+            counts += np.bincount(_rows_of(hashes[:own]), minlength=BUCKETS)
+
+        in_word, places = np.append(codes > ord(" "), False)[: own + 1], np.arange(start, start + own)
+        gaps = np.maximum.accumulate(np.where(in_word[:-1], last_gap, places))
+        sums = total + np.cumsum(mix(mix(codes[:own]), (places - gaps - 1).view(np.uint64)) * in_word[:-1])
+        sums_at_ends.append(sums[in_word[:-1] & ~in_word[1:]])
+        last_gap, total = gaps[-1], sums[-1]
+
+    words, shares = np.diff(np.concatenate(sums_at_ends), prepend=np.uint64(0)), counts / size
+    for rows in _word_rows(words, np.array([0, len(words)])):
+        shares += np.bincount(rows, minlength=BUCKETS) / len(words)
+    distinct = np.flatnonzero(shares)
+    return distinct, (shares[distinct] / len(CHARACTER_GRAMS + WORD_GRAMS)).astype(np.float32)
+
+
 def hashed_grams(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each kind of n-gram, the rows of the table that the texts use, end to end, and each text's offset in those.
 
@@ -214,15 +253,19 @@ def hashed_grams(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     places = np.arange(first_letters[-1]) - np.repeat(first_letters[:-1], ends - starts)
     words = np.add.reduceat(mix(mix(codes[in_word]), places.view(np.uint64)), first_letters[:-1])
     first_words = np.searchsorted(starts, offsets)
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(first_words))
 
     kinds = [(_rows_of(hashes), offsets) for _, hashes in _grams(mix(codes), offsets, CHARACTER_GRAMS)]
+    return kinds + [(rows, first_words) for rows in _word_rows(words, first_words)]
+
+
+def _word_rows(words: np.ndarray, first_words: np.ndarray) -> Iterator[np.ndarray]:
+    """For each size of word n-gram, the row of the one that starts at each of the hashed ``words``."""
+    owners = np.repeat(np.arange(len(first_words) - 1, dtype=np.uint64), np.diff(first_words))
     for size, hashes in _grams(words, first_words, WORD_GRAMS):
         _, firsts = np.unique(mix(hashes, owners), return_index=True)
         rows = np.full(len(hashes), size)
         rows[firsts] = _rows_of(hashes[firsts])
-        kinds.append((rows, first_words))
-    return kinds
+        yield rows
 
 
 def _grams(units: np.ndarray, offsets: np.ndarray, sizes: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray]]:
