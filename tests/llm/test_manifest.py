@@ -81,6 +81,19 @@ def test_changed_lost_and_added_rows_and_a_forged_proof_are_not_verified(spark,
     ]
 
 
+def test_a_manifest_that_was_written_anew_for_changed_rows_fails_against_the_trusted_root(spark, tmp_path):
+    documents = [(n, "web", "en", 4, "text") for n in range(2)]
+    changed = frame(spark, COLUMNS, [documents[0], (1, "web", "en", 4, "fake")])
+    forged = write_manifest(changed, f"{tmp_path}/forged")
+    *_, root, _ = next(plain_manifest(documents))
+
+    def verdicts(trusted_root):
+        return rows(verify_documents(changed, forged, trusted_root=trusted_root).select("verified"))
+
+    assert verdicts(root) == [(False,), (False,)]
+    assert verdicts(forged.first().root.upper()) == [(True,), (True,)]
+
+
 def test_a_single_row_is_its_own_root_and_no_rows_have_no_entries(spark, tmp_path):
     lone = [(1, None, None, None, "")]
     assert_equals_plain(write_manifest(frame(spark, COLUMNS, lone), f"{tmp_path}/one"), lone)

@@ -74,14 +74,20 @@ def write_manifest(
     return documents.sparkSession.read.schema(entries.schema).parquet(output)
 
 
-def verify_documents(documents: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def verify_documents(
+    documents: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS, trusted_root: str | None = None
+) -> DataFrame:
     """Hold a copy of the corpus against its manifest: each entry, with its ``folded_root`` and if that is the root.
 
     The root is folded from the entry's proof and the row as it is now, so ``verified`` is false if either has changed.
     A changed row is found by its id; of several with one id, the one with the smallest digest stands for all. A row
     that is gone folds to null. One whose id has no such entry gets a row without a ``leaf``, and is not verified.
     Row order, further copies of a row and other columns do not matter.
+
+    Whoever can change the rows may also write a new manifest for them. Pass a ``trusted_root``, in hex, that you got in
+    another way, and a row is verified only if it folds to that.
     """
+    root = F.col("root") if trusted_root is None else F.lit(trusted_root.lower())
     rows = stored(documents.select("doc_id", leaf_digest(fields).alias("leaf")).distinct(), "leaves")
     unknown_rows = (
         rows.join(manifest.select("leaf").distinct(), "leaf", "left_anti")
@@ -98,7 +104,7 @@ def verify_documents(documents: DataFrame, manifest: DataFrame, fields: Sequence
         manifest.withColumn("entry", F.struct("group", "index"))
         .join(changes, "entry", "full")
         .withColumns({"doc_id": F.coalesce("doc_id", "id.doc_id"), "folded_root": fold_proof(leaf, F.col("proof"))})
-        .withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
+        .withColumn("verified", (F.col("folded_root") == root).eqNullSafe(True))
         .select(*manifest.columns, "folded_root", "verified")
     )
 
