@@ -11,7 +11,7 @@ from tests.comparison import assert_matches_sql
 from tests.hospitals import DAY_NUMBER, HEART_RATE, LACTATE, Hospital, at, rows, spoil
 from wardclock import STANDARD_CATALOGUE, Settings, StageStore, run_extraction
 from wardclock.catalogue import LAB
-from wardclock.plans import updates
+from wardclock.plans import extraction, updates
 from wardclock.plans.run import (
     measure_results,
     refresh_extraction,
@@ -49,6 +49,28 @@ def test_a_run_that_fails_in_the_lab_stage_resumes_there(spark, disorderly_table
     assert_matches_sql(measure_results(results).drop("reused"), spec_sql("sepsis_extraction_run"), disorderly_tables)
 
 
+def test_of_an_order_that_is_open_for_years_only_measured_days_are_assembled(either_session, tmp_path, monkeypatch):
+    hospital, aligned, align_hours = Hospital(), {}, extraction.align_hours
+    for stay in (1, 2):
+        hospital.admit(stay, "00:00", at("23:00", day=999))
+        hospital.order(stay, "Alfa", "00:00", None)
+    hospital.chart(1, "09:00", HEART_RATE, 70)
+    hospital.chart(1, at("23:59", day=500), HEART_RATE, 80)
+    hospital.lab(2, at("00:00", day=700), LACTATE, 2)
+    monkeypatch.setattr(extraction, "align_hours", lambda **panels: aligned.update(panels) or align_hours(**panels))
+
+    store = StageStore(either_session, f"{tmp_path}/out")
+    inputs = store_input_stages(hospital.write(tmp_path / "sources"), store, Settings(), STANDARD_CATALOGUE)
+    dataset = store_dataset(store, inputs, Settings()).frame
+    assert rows(dataset.select("stay_id", "hour", "antibiotics_used")) == [
+        (1, at("09:00"), "Alfa"),
+        (1, at("23:00", day=500), "Alfa"),
+        (2, at("00:00", day=700), "Alfa"),
+    ]
+    assert inputs.exposure.frame.count() == 2 * 1000 * 24
+    assert aligned["exposure"].count() == 3 * 24
+
+
 def test_another_label_horizon_redoes_only_the_assembly(spark, disorderly_tables, tmp_path):
     def rebuilt(settings):
         store = StageStore(spark, str(tmp_path), resume=True)

@@ -83,7 +83,7 @@ def join_within(
         return slotted_events.join(F.broadcast(slotted_spans), [*on, "day_slot"]).where(holds).drop("day_slot")
 
     # Spark's size estimate misses the expansion of the spans; the hints keep it from broadcasting them.
-    if spans.where(F.col(end) - F.col(start) > _LONG_SPAN).isEmpty():
+    if not has_long_span(spans, start, end):
         return events.join(expand_to_hours(spans, start, end).hint("merge"), [*on, "hour"]).where(holds)
     hour_slot = F.pmod(hour_number("hour"), _SLOTS)
     first_cycle = spans.withColumn("_cycle_end", F.least(end, F.col(start) + timedelta(hours=_SLOTS - 1)))
@@ -92,6 +92,11 @@ def join_within(
     return nearby.where(holds).drop("hour_slot")
 
 
+def has_long_span(spans: DataFrame, start: str = "icu_intime", end: str = "icu_outtime") -> bool:
+    """Whether a span lasts over a year, and so has too many hours to hand them all to one task."""
+    return not spans.where(F.col(end) - F.col(start) > _LONG_SPAN).isEmpty()
+
+
 def index_by_day(spans: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each span for the ``day_slot`` of each of its days. Slots recur, so no span has very many."""
     first, last = F.unix_date(F.col(start).cast("date")), F.unix_date(F.col(end).cast("date"))

@@ -526,6 +526,16 @@ def assemble_dataset(
     )
 
 
+def on_measured_days(hours: DataFrame, *panels: DataFrame) -> DataFrame:
+    """The rows of ``hours`` on the days for which a panel has a row of their stay.
+
+    The join is by stay and day, so the millions of hours up to a placeholder date never meet in one task.
+    """
+    day = F.col("hour").cast("date").alias("day")
+    measured = reduce(DataFrame.union, (panel.select("stay_id", day) for panel in panels)).distinct()
+    return hours.select("*", day).join(measured, ["stay_id", "day"], "left_semi").select(hours.columns)
+
+
 def align_hours(**panels: DataFrame) -> DataFrame:
     """Put panels side by side, on every stay and hour that any of them has.
 

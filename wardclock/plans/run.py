@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from wardclock.catalogue import CHART, LAB, STANDARD_CATALOGUE, FeatureCatalogue, load_catalogue
 from wardclock.operators.distributions import hourly_panel
+from wardclock.operators.joins import has_long_span
 from wardclock.plans import extraction, reports
 from wardclock.plans.publish import write_both_copies
 from wardclock.session import run_together
@@ -229,7 +230,11 @@ def store_dataset(
     store: StageStore, inputs: InputStages, settings: Settings, name: str = "sepsis_dataset"
 ) -> StoredStage:
     """Assemble the dataset from the stored ``inputs`` and store it, unsorted."""
-    build = partial(extraction.assemble_dataset, settings=settings)
+
+    def build(cohort: DataFrame, vitals: DataFrame, labs: DataFrame, hours: DataFrame, onsets: DataFrame) -> DataFrame:
+        exposure = extraction.on_measured_days(hours, vitals, labs) if has_long_span(cohort) else hours
+        return extraction.assemble_dataset(cohort, vitals, labs, exposure, onsets, settings)
+
     return store.stage(Step(name, build, inputs, parameters=settings.values("lead_hours", "warmup_hours")))
 
 
