@@ -8,6 +8,7 @@ import pytest
 from tests.hospitals import HEART_RATE, LACTATE, Hospital, at, rows
 from wardclock.audits.features import gaps_between_readings
 from wardclock.plans import extraction, reports, updates
+from wardclock.sources.tables import open_sources
 
 
 @pytest.fixture
@@ -95,3 +96,16 @@ def test_an_open_order_in_an_endless_stay_costs_no_second_scan_and_few_rows(eith
         (2, at("09:00"), 2, None),
     ]
     assert 0 < most_rows_generated(dataset._jdf.queryExecution().executedPlan()) < 1100
+
+
+def test_a_merge_broadcasts_no_table_of_hours(spark, tmp_path, plan_of, monkeypatch):
+    hospital = Hospital()
+    hospital.admit(1, "08:00", "20:00")
+    hospital.chart(1, "09:00", HEART_RATE, 70)
+    tables = open_sources(spark, hospital.write(tmp_path))
+    dataset, written = updates.MaintainedDataset(spark, f"{tmp_path}/dataset"), []
+    monkeypatch.setattr(dataset.table, "commit", lambda _, new, deletes: written.extend(map(plan_of, [new, deletes])))
+    dataset.merge(0, **tables)
+    joins = [step for plan in written for step in plan.split("\n\n") if re.search(r"Right keys.*hour#", step)]
+    assert joins
+    assert not [step for step in joins if "Broadcast" in step]
