@@ -136,3 +136,14 @@ def test_the_groups_of_the_shorter_sample_documents_and_of_an_empty_corpus(spark
     corpus(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows(repeated_passages(spark, str(tmp_path))) == plain_groups(documents, 100) != []
     assert repeat_groups(corpus(spark, [])).collect() == []
+
+
+def test_the_occurrences_of_nested_repeats_are_not_stored_on_the_way(spark, monkeypatch):
+    written, write = [], type(spark.range(0)).write
+    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda rows: written.append(rows) or write.fget(rows)))
+    documents = [(1, "one line " * 600)]
+    groups = repeat_groups(corpus(spark, documents), 20)
+    sizes = [table.count() for table in written if "group_id" in table.columns]
+    found = rows(groups.select("length", "start"))
+    assert found == [(9 * lines, 9 * start) for lines in range(3, 600) for start in range(601 - lines)]
+    assert 0 < max(sizes) < len(found) / 50
