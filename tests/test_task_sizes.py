@@ -7,8 +7,18 @@ from io import StringIO
 import pytest
 
 from tests.hospitals import rows
+from wardclock.audits.features import gaps_between_readings
 from wardclock.operators.partitions import TASK_BYTES_SETTING, spread, tasks_for
 
+READINGS = [
+    "id % 7 AS stay_id",
+    "TIMESTAMP_NTZ '2150-01-01' + make_dt_interval(0, id % 11) AS hour",
+    "TIMESTAMP_NTZ '2150-01-01' + make_dt_interval(0, id % 11, pmod(hash(id), 60)) AS charttime",
+    "if(id % 3 = 0, 'hr', 'sbp') AS feature",
+    "if(id % 13 = 0, NULL, double(pmod(hash(id, 1), 50))) AS value",
+    "xxhash64(id) AS event",
+]
+
 
 @pytest.fixture(scope="module")
 def small_tasks(spark):
@@ -44,3 +54,16 @@ def test_the_number_of_tasks_follows_the_files(spark, small_tasks, tmp_path):
     assert sized_shuffles(spread(one, "key")) == ["key"]
     assert tasks_for(spark.read.parquet(f"{tmp_path}/rows 100% 5000")) is None
     assert tasks_for(small_tasks.range(10)) is None
+
+
+@pytest.fixture
+def readings(spark, small_tasks, tmp_path):
+    """The same stored readings as a large input and as a small one."""
+    large = as_table(small_tasks, tmp_path, *READINGS)
+    return large, spark.read.parquet(f"{tmp_path}/rows 100% 6000")
+
+
+def test_gaps_are_sorted_in_tasks_of_a_fixed_size(readings):
+    large, small = map(gaps_between_readings, readings)
+    assert sized_shuffles(large) == ["stay_id, feature", "stay_id, hour"]
+    assert rows(large) == rows(small) != []

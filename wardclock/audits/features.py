@@ -11,6 +11,7 @@ from wardclock.audits.sources import count_violations
 from wardclock.catalogue import CHART, FEATURES, LAB, FeatureCatalogue, load_catalogue
 from wardclock.functions import TOLERANCE, differs, floor_hour, minutes_between
 from wardclock.operators.distributions import CELL, STAY_HOUR, count_values, describe, hourly_medians, median_part
+from wardclock.operators.partitions import spread, spread_if_large
 from wardclock.plans.extraction import (
     COHORT_NAMES,
     STAY_COLUMNS,
@@ -183,8 +184,7 @@ def gaps_between_readings(readings: DataFrame) -> DataFrame:
     from the first and last times in those rows.
     """
     hours = (
-        readings.where(F.col("value").isNotNull())
-        .repartition(*STAY_HOUR)
+        spread(readings.where(F.col("value").isNotNull()), *STAY_HOUR)
         .withColumn("previous", F.lag("charttime").over(Window.partitionBy(CELL).orderBy("charttime")))
         .groupBy(*CELL, minutes_between("previous", "charttime").alias("minutes"))
         .agg(F.count("*").alias("gaps"), F.min("charttime").alias("first"), F.max("charttime").alias("last"))
@@ -197,7 +197,8 @@ def gaps_between_readings(readings: DataFrame) -> DataFrame:
     )
     since_hour_before = F.struct(minutes_between("previous", "first").alias("minutes"), F.lit(1).alias("gaps"))
     return (
-        hours.withColumn("previous", F.lag("last").over(Window.partitionBy("stay_id", "feature").orderBy("hour")))
+        spread_if_large(hours, "stay_id", "feature")
+        .withColumn("previous", F.lag("last").over(Window.partitionBy("stay_id", "feature").orderBy("hour")))
         .select("stay_id", "feature", F.inline(F.concat("tally", F.array(since_hour_before))))
         .where(F.col("minutes").isNotNull())
     )
