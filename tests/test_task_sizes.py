@@ -8,6 +8,7 @@ import pytest
 
 from tests.hospitals import rows
 from wardclock.audits.features import gaps_between_readings
+from wardclock.operators.distributions import hourly_medians, hourly_panel
 from wardclock.operators.partitions import TASK_BYTES_SETTING, spread, tasks_for
 
 READINGS = [
@@ -67,3 +68,12 @@ def test_gaps_are_sorted_in_tasks_of_a_fixed_size(readings):
     large, small = map(gaps_between_readings, readings)
     assert sized_shuffles(large) == ["stay_id, feature", "stay_id, hour"]
     assert rows(large) == rows(small) != []
+
+
+@pytest.mark.parametrize("medians", [hourly_medians, lambda table: hourly_panel(table, ["sbp", "temp"])])
+def test_many_readings_are_shuffled_once_and_counted_only_afterwards(readings, medians):
+    large, small = map(medians, readings)
+    _, before_the_shuffle = plan_of(large).split("Exchange")
+    assert sized_shuffles(large) == ["stay_id, hour"]
+    assert "Aggregate" not in before_the_shuffle
+    assert rows(large) == rows(small) != []
