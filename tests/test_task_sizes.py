@@ -10,6 +10,7 @@ from tests.hospitals import rows
 from wardclock.audits.features import gaps_between_readings
 from wardclock.operators.distributions import hourly_medians, hourly_panel
 from wardclock.operators.partitions import TASK_BYTES_SETTING, spread, tasks_for
+from wardclock.storage.upserts import UpsertTable
 
 READINGS = [
     "id % 7 AS stay_id",
@@ -77,3 +78,13 @@ def test_many_readings_are_shuffled_once_and_counted_only_afterwards(readings, m
     assert sized_shuffles(large) == ["stay_id, hour"]
     assert "Aggregate" not in before_the_shuffle
     assert rows(large) == rows(small) != []
+
+
+def test_a_large_upsert_table_is_read_in_tasks_of_a_fixed_size(small_tasks, readings, tmp_path):
+    events = readings[0].select("event", "hour", "value")
+    schema = "event bigint, hour timestamp_ntz, value double"
+    table = UpsertTable.open_or_create(small_tasks, f"{tmp_path}/table", schema, "hour", ["event", "hour"])
+    table.commit(0, events)
+    table.commit(1, events.where("value = 1"), deletes=events.where("value = 2"))
+    assert sized_shuffles(table.read()) == ["event, hour"]
+    assert rows(table.read()) == rows(events.where("NOT value <=> 2"))
