@@ -10,6 +10,7 @@ from tests.hospitals import rows
 from wardclock.audits.features import gaps_between_readings
 from wardclock.operators.distributions import hourly_medians, hourly_panel
 from wardclock.operators.partitions import TASK_BYTES_SETTING, spread, tasks_for
+from wardclock.plans.extraction import sepsis_dataset_point_in_time
 from wardclock.storage.upserts import UpsertTable
 
 READINGS = [
@@ -88,3 +89,9 @@ def test_a_large_upsert_table_is_read_in_tasks_of_a_fixed_size(small_tasks, read
     table.commit(1, events.where("value = 1"), deletes=events.where("value = 2"))
     assert sized_shuffles(table.read()) == ["event, hour"]
     assert rows(table.read()) == rows(events.where("NOT value <=> 2"))
+
+
+def test_the_dataset_is_assembled_in_tasks_of_a_fixed_size(spark, small_tasks, disorderly_tables):
+    large, small = (sepsis_dataset_point_in_time(session, disorderly_tables) for session in (small_tasks, spark))
+    assert sized_shuffles(large)[0] == "stay_id"
+    assert rows(large) == rows(small) != []
