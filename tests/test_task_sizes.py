@@ -8,6 +8,7 @@ import pytest
 
 from tests.hospitals import rows
 from wardclock.audits.features import gaps_between_readings
+from wardclock.operators.asof import join_as_of
 from wardclock.operators.distributions import hourly_medians, hourly_panel
 from wardclock.operators.partitions import TASK_BYTES_SETTING, spread, tasks_for
 from wardclock.plans.extraction import sepsis_dataset_point_in_time
@@ -95,3 +96,12 @@ def test_the_dataset_is_assembled_in_tasks_of_a_fixed_size(spark, small_tasks, d
     large, small = (sepsis_dataset_point_in_time(session, disorderly_tables) for session in (small_tasks, spark))
     assert sized_shuffles(large)[0] == "stay_id"
     assert rows(large) == rows(small) != []
+
+
+def test_an_as_of_join_sorts_in_tasks_of_a_fixed_size(readings):
+    large, small = (
+        join_as_of(table.select("event", "stay_id", "charttime"), table["stay_id", "charttime", "value"], ["stay_id"])
+        for table in readings
+    )
+    assert sized_shuffles(large) == ["stay_id, _block"] * 2
+    assert rows(large) == rows(small) != []

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardclock.functions import hour_number
+from wardclock.operators.partitions import spread_if_large
 
 
 def join_as_of(
@@ -41,8 +42,9 @@ def join_as_of(
     probes = rows.select(*by, own_block.alias("_block"), at, F.struct("*").alias("_row"))
 
     earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    asked = probes.select(*by, "_block", F.lit(True).alias("_is_asked"))
     carries = (
-        values.unionByName(probes.select(*by, "_block", F.lit(True).alias("_is_asked")), allowMissingColumns=True)
+        spread_if_large(values.unionByName(asked, allowMissingColumns=True), *by, "_block")
         .groupBy(*by, "_block")
         .agg(F.bool_or("_is_asked").alias("_is_asked"), *(F.max(name).alias(name) for name in names))
         .withColumns({name: F.max(name).over(earlier_blocks) for name in names})
@@ -58,9 +60,9 @@ def join_as_of(
     for name in names:
         latest = F.col(name) if max_age is None else F.when(F.col(name)[at] >= time - max_age, F.col(name))
         found += [latest[name].alias(name), latest[at].alias(f"{name}_time")]
+    together = probes.unionByName(values, allowMissingColumns=True).unionByName(carries, allowMissingColumns=True)
     return (
-        probes.unionByName(values, allowMissingColumns=True)
-        .unionByName(carries, allowMissingColumns=True)
+        spread_if_large(together, *by, "_block")
         .withColumns({name: F.max(name).over(so_far) for name in names})
         .where(is_probe)
         .select("_row.*", *found)
