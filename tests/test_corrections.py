@@ -21,7 +21,9 @@ from tests.hospitals import (
     spoil,
 )
 from wardclock.catalogue import CHART
+from wardclock.operators.partitions import TASK_BYTES_SETTING
 from wardclock.plans.corrections import CorrectableDataset, add_to_feed, erasure, signed_changes
+from wardclock.plans.updates import touched_hours
 from wardclock.sources.tables import COLUMN_TYPES, REQUIRED_COLUMNS, SCHEMAS
 from wardclock.specs import spec_sql
 
@@ -156,3 +158,33 @@ def test_reconciling_compares_only_changed_tables_and_finishes_an_interrupted_er
     Path(sources, f"{CHART}.parquet").touch()
     assert dataset.reconcile(sources) == [CHART]
     assert all(table.changes(n).isEmpty() for table in (dataset.ledgers[CHART], dataset.table) for n in (2, 3))
+
+
+def test_a_large_delivery_is_stored_without_a_comparison_and_then_reconciled(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set(TASK_BYTES_SETTING, "2000")
+    before, after = Hospital(), Hospital()
+    for hospital, values in [(before, (60, 90, 90)), (after, (60, 90))]:
+        hospital.admit(1, "08:00", "20:00")
+        hospital.chart(1, "10:00", HEART_RATE, 70)
+        for value in values:
+            hospital.chart(1, "09:00", HEART_RATE, value)
+
+    dataset = CorrectableDataset(session, f"{tmp_path}/out")
+    with monkeypatch.context() as patch:
+        patch.setattr(dataset.table, "read", lambda *_: pytest.fail("the first version was compared with nothing"))
+        dataset.reconcile(before.write(tmp_path / "before"))
+    dataset.reconcile(after.write(tmp_path / "after"))
+    assert rows(dataset.ledgers[CHART].changes(1).select("valuenum", "copies")) == [(90, -1)]
+    assert rows(dataset.read().select("hour", "hr", "revision_count")) == [(at("09:00"), 75, 1), (at("10:00"), 70, 0)]
+
+
+def test_events_touch_each_hour_once_and_only_within_their_stay(either_session):
+    bounds = "stay_id long, icu_intime timestamp_ntz, icu_outtime timestamp_ntz, subject_id long, hadm_id long"
+    stays = frame(either_session, bounds, [(stay, at("08:30"), at("12:30"), stay, stay) for stay in (1, 2)])
+    times = {1: ["08:10", "08:30", "10:05", "10:10", "12:30", "12:50"], 2: ["07:00", "08:29", "12:31", "13:00"]}
+    records = [(stay, at(time)) for stay in times for time in times[stay]] + [(None, at("09:00")), (2, None)]
+    events = frame(either_session, "stay_id long, charttime timestamp_ntz", records)
+    touched = touched_hours(events, stays, ["stay_id"]).select("stay_id", "hour")
+    assert rows(touched) == [(1, at("08:00")), (1, at("10:00")), (1, at("12:00"))]

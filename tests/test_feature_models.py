@@ -6,11 +6,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import stated
 from tests.hospitals import DAY, HEART_RATE, LACTATE, Hospital, frame, rows
 from wardclock.catalogue import FEATURES
+from wardclock.functions import hour_number
+from wardclock.models import imputation
 from wardclock.models.imputation import ImputationModel, fit_covariance, impute_hourly_features, with_history
 from wardclock.models.lagged import SOURCES, lagged_feature_graph, learn_lagged_graph
 
@@ -57,6 +60,47 @@ def test_a_stored_model_uses_the_same_hour_and_the_past_but_nothing_later(spark,
     np.testing.assert_allclose(estimates(hours.where(F.col("hour").cast("date") == DAY.date())), whole[:, :24])
 
 
+def test_the_packed_history_equals_windows_over_the_earlier_hours_wherever_a_batch_ends(spark):
+    session, chance = spark.newSession(), np.random.default_rng(2)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    records = [
+        (stay, DAY + timedelta(hours=int(hour)), *np.where(chance.random(3) < [0.9, 0.2, 0], chance.random(3), None))
+        for stay, length in enumerate([1, 30, 7, 2, 14])
+        for hour in chance.choice(60, length, replace=False)
+    ]
+    hours, number = frame(session, HOURS, records + records[5:9]), hour_number("hour")
+    in_order = Window.partitionBy("stay_id").orderBy(number)
+    earlier, recent = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rangeBetween(-8, -1)
+    summaries = [
+        *(F.count(name).over(earlier) for name in "abc"),
+        *(F.avg(name).over(window) for window in (earlier, recent) for name in "abc"),
+        *(F.last(name, ignorenulls=True).over(earlier) for name in "abc"),
+        *(number - F.max(F.when(F.col(name).isNotNull(), number)).over(earlier) for name in "abc"),
+    ]
+    expected = [row[2] for row in sorted(hours.select("stay_id", "hour", F.array(summaries)).collect(), key=by_hour)]
+    found = [np.frombuffer(row.earlier) for row in sorted(with_history(hours, "abc").collect(), key=by_hour)]
+    np.testing.assert_allclose(found, np.array(expected, float))
+
+
+def by_hour(row):
+    return row.stay_id, row.hour
+
+
+def test_only_the_covariance_of_measured_features_is_inverted(monkeypatch):
+    chance, invert, sizes = np.random.default_rng(3), np.linalg.inv, set()
+    covariance = np.cov(chance.normal(size=(12, 50)))
+    values = np.where(chance.random((200, 12)) < 0.15, chance.normal(size=(200, 12)), np.nan)
+    precisions = np.zeros((200, 12, 12))
+    for precision, seen in zip(precisions, ~np.isnan(values), strict=True):
+        precision[np.ix_(seen, seen)] = invert(covariance[np.ix_(seen, seen)])
+
+    monkeypatch.setattr(np.linalg, "inv", lambda matrices: sizes.add(matrices.shape[-1]) or invert(matrices))
+    weighted, total = imputation._weigh_by_precision(values, covariance)
+    assert sizes == set(np.isfinite(values).sum(axis=1)) - {0}
+    np.testing.assert_allclose(weighted, np.einsum("rij,rj->ri", precisions, np.nan_to_num(values)))
+    np.testing.assert_allclose(total, precisions.sum(axis=0))
+
+
 def test_expectation_maximisation_undoes_the_bias_of_selective_measuring(spark):
     values = np.random.default_rng(1).multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], 20_000)
     # The second value is measured only when the first is alarming.

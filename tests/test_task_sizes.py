@@ -6,12 +6,15 @@ from io import StringIO
 
 import pytest
 
-from tests.hospitals import rows
+from tests.hospitals import HEART_RATE, Hospital, at, rows
 from wardclock.audits.features import gaps_between_readings
 from wardclock.operators.asof import join_as_of
 from wardclock.operators.distributions import hourly_medians, hourly_panel
+from wardclock.operators.joins import BROADCAST_ROWS_SETTING, join_within
 from wardclock.operators.partitions import TASK_BYTES_SETTING, spread, tasks_for
 from wardclock.plans.extraction import sepsis_dataset_point_in_time
+from wardclock.plans.publish import open_published, with_stored_position, write_both_copies
+from wardclock.plans.updates import append_discharged_stays, diff_datasets
 from wardclock.storage.upserts import UpsertTable
 
 READINGS = [
@@ -105,3 +108,53 @@ def test_an_as_of_join_sorts_in_tasks_of_a_fixed_size(readings):
     )
     assert sized_shuffles(large) == ["stay_id, _block"] * 2
     assert rows(large) == rows(small) != []
+
+
+@pytest.mark.parametrize(
+    ("days", "keys"), [(0, ["stay_id, hour"] * 2), (400, ["stay_id, hour", *["stay_id, hour_slot"] * 2])]
+)
+def test_readings_meet_many_stays_in_tasks_of_a_fixed_size(spark, small_tasks, readings, tmp_path, days, keys):
+    session = spark.newSession()
+    for name in ("spark.sql.shuffle.partitions", TASK_BYTES_SETTING):
+        session.conf.set(name, small_tasks.conf.get(name))
+    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    start = "TIMESTAMP_NTZ '2150-01-01 02:30:00'"
+    bounds = [f"{start} AS icu_intime", f"{start} + make_dt_interval({days}, 5) AS icu_outtime"]
+    as_table(session, tmp_path, "id AS stay_id", *bounds, count=5)
+
+    def medians(session):
+        events, stays = (session.read.parquet(f"{tmp_path}/rows 100% {count}") for count in (6000, 5))
+        return hourly_panel(join_within(events, stays, ["stay_id"]), ["hr", "sbp"])
+
+    large, small = medians(session), medians(spark)
+    assert sized_shuffles(large) == keys
+    assert plan_of(large).count("Exchange") == len(keys)
+    assert rows(large) == rows(small) != []
+
+
+def test_discharged_stays_are_summed_up_before_they_meet_their_month(small_tasks, tmp_path):
+    hospital = Hospital()
+    for stay, time in [(1, "09:00"), (2, "11:00")]:
+        hospital.admit(stay, "08:00", "20:00")
+        hospital.chart(stay, time, HEART_RATE, 70)
+        hospital.chart(stay, "10:00", HEART_RATE, 70)
+    months = append_discharged_stays(small_tasks, hospital.write(tmp_path / "sources"), f"{tmp_path}/out")
+    assert "HashAggregate(keys=[stay_id]" in plan_of(months).split("Join")[-1]
+    assert rows(months.drop("discharge_month")) == [(2, 4, 0, 0, at("09:00"), at("11:00"))]
+
+
+def test_two_versions_are_compared_in_tasks_of_a_fixed_size(readings):
+    versions = (table.selectExpr("event AS stay_id", "hour", "value", "0 AS sepsislabel") for table in readings)
+    large, small = (diff_datasets(old.where("value > 1"), old.where("value < 40").replace(5, 6)) for old in versions)
+    assert sized_shuffles(large) == ["stay_id, hour"] * 2
+    assert rows(large) == rows(small) != []
+
+
+def test_both_published_copies_are_sorted_in_tasks_of_a_fixed_size(small_tasks, readings, tmp_path):
+    labels = ["0 AS sepsislabel", "1 AS antibiotic_flag"]
+    dataset = readings[0].selectExpr("stay_id AS subject_id", "event AS stay_id", "hour", *labels)
+    write_both_copies(dataset, f"{tmp_path}/published")
+    table, companion = open_published(small_tasks, f"{tmp_path}/published")
+    assert len(table.inputFiles()) == len(companion.inputFiles()) == tasks_for(dataset) > 2
+    in_files = with_stored_position(table).orderBy("stored_position").drop("stored_position")
+    assert list(map(tuple, in_files.collect())) == rows(companion.select(dataset.columns)) == rows(dataset)

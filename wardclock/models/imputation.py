@@ -8,7 +8,7 @@ An estimate has two parts, and neither looks ahead, so that the filled table can
   the others. Their covariance is learned by expectation-maximisation (Dempster et al., 1977), which uses every row
   whatever it lacks, and inverts one matrix per pattern of gaps.
 
-Windows sum up the earlier hours in one shuffle by stay. After that, each pass sends only moments to the driver.
+The earlier hours are summed up in one shuffle by stay. After that, each pass sends only moments to the driver.
 """
 
 from __future__ import annotations
@@ -18,20 +18,26 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardclock.catalogue import FEATURES
 from wardclock.functions import HOURS_BEFORE_1970, TOLERANCE, hour_number
 from wardclock.models.moments import BLOCK_ROWS, as_matrix, products, sum_over_rows
+from wardclock.operators import partitions
 from wardclock.operators.distributions import STAY_HOUR
 from wardclock.plans.extraction import sepsis_dataset
 from wardclock.sources.tables import Location
 from wardclock.storage import files
 from wardclock.storage.workspace import new_folder, stored, work_folder
 
-# The arrays of ``with_history``, in the order in which the model takes them.
-HISTORY = ("values", "counts", "means", "recent_means", "lasts", "ages")
+# The columns of ``with_history``, in the order in which the model takes them.
+HISTORY = ("values", "earlier")
+
+# What ``earlier`` holds, each with one double per feature.
+SUMMARIES = ("counts", "means", "recent_means", "lasts", "ages")
 
 _RECENT_HOURS = 8
 _OWN_TERMS = 5
@@ -63,7 +69,7 @@ def impute_hourly_features(spark: SparkSession, folder: Location, output: str |
         )
         history = stored(with_history(masked, FEATURES), "history")
         model = ImputationModel.fit(history, FEATURES)
-        last = F.col("lasts")[F.col("turn")].alias("last")
+        last = _last_value(F.col("turn")).alias("last")
         estimated = stored(history.select(*STAY_HOUR, "turn", "hidden", "values", last, model.estimates()), "estimates")
 
         is_hiding, turn = F.col("hidden").isNotNull(), F.col("turn")
@@ -86,23 +92,71 @@ def impute_hourly_features(spark: SparkSession, folder: Location, output: str |
 
 
 def with_history(hours: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace the ``features`` by the array of their ``values``, and add arrays that sum up the stay's earlier hours.
+    """Replace the ``features`` by the array of their ``values``, and add the ``SUMMARIES`` of the ``earlier`` hours.
 
-    These hold each feature's number and mean of values, its mean over the last few hours, its last value and that
-    value's age in hours. A stay has at most one row per hour, so it may be sorted in one task.
+    These are each feature's number and mean of values in the stay, its mean over the last few hours, its last value and
+    that value's age in hours. They are packed into bytes, which are stored and passed on whole instead of number by
+    number. A stay has at most one row per hour, so it may be held by one task.
     """
-    in_order, number = Window.partitionBy("stay_id").orderBy("hour_number"), F.col("hour_number")
-    earlier, recent = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rangeBetween(-_RECENT_HOURS, -1)
-    arrays = [
-        [F.col(name) for name in features],
-        [F.count(name).over(earlier) for name in features],
-        [F.avg(name).over(earlier) for name in features],
-        [F.avg(name).over(recent) for name in features],
-        [F.last(name, ignorenulls=True).over(earlier) for name in features],
-        [number - F.max(F.when(F.col(name).isNotNull(), number)).over(earlier) for name in features],
-    ]
-    summaries = [F.array(cells).cast("array<double>").alias(name) for name, cells in zip(HISTORY, arrays, strict=True)]
-    return hours.withColumn("hour_number", hour_number("hour")).select(*hours.drop(*features).columns, *summaries)
+    values = F.array(*features).cast("array<double>").alias("values")
+    rows = hours.select(*hours.drop(*features).columns, values)
+
+    def summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stays in _whole_stays(batches):
+            earlier = _sum_up_earlier(stays)
+            for start in range(0, len(stays), BLOCK_ROWS):
+                packed = pa.array(map(np.ndarray.tobytes, earlier[start : start + BLOCK_ROWS]), pa.binary())
+                yield stays.slice(start, BLOCK_ROWS).append_column("earlier", packed)
+
+    in_order = partitions.spread(rows, "stay_id").sortWithinPartitions(STAY_HOUR)
+    return in_order.mapInArrow(summed_up, StructType(list(rows.schema)).add("earlier", "binary"))
+
+
+def _whole_stays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches, cut anew so that none ends inside a stay."""
+    held = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()
+        if last_start := _stay_bounds(rows)[-2]:
+            yield rows.slice(0, last_start)
+        held = [rows.slice(last_start)]
+    yield from held
+
+
+def _stay_bounds(rows: pa.RecordBatch) -> list[int]:
+    return [0, *pc.run_end_encode(rows["stay_id"]).run_ends.to_pylist()]
+
+
+def _sum_up_earlier(stays: pa.RecordBatch) -> np.ndarray:
+    """The ``SUMMARIES`` side by side, for each of the sorted rows of whole stays. NaN stands for none."""
+    values, bounds = as_matrix(stays["values"]), _stay_bounds(stays)
+    hours = stays["hour"].to_numpy().astype("datetime64[h]").astype(np.int64)
+    seen = ~np.isnan(values)
+    amounts = np.hstack([seen, np.where(seen, values, 0)])
+    before = np.zeros_like(amounts)
+    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+        amounts[start : end - 1].cumsum(axis=0, out=before[start + 1 : end])
+
+    # On this clock the stays follow one another, too far apart for one to be recent to the next.
+    clock = hours + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * (np.ptp(hours) + _RECENT_HOURS + 1)
+    recent = before[clock.searchsorted(clock)] - before[clock.searchsorted(clock - _RECENT_HOURS)]
+    (counts, sums), (recent_counts, recent_sums) = np.hsplit(before, 2), np.hsplit(recent, 2)
+    last_rows = np.roll(np.maximum.accumulate(seen * np.arange(len(seen))[:, None]), 1, axis=0)
+    latest = np.where(counts > 0, [np.take_along_axis(values, last_rows, 0), hours[:, None] - hours[last_rows]], np.nan)
+    with np.errstate(invalid="ignore"):
+        return np.hstack([counts, sums / counts, recent_sums / recent_counts, *latest])
+
+
+def _last_value(number: Column) -> Column:
+    """Over ``with_history``: the stay's last earlier value of the feature with this ``number``."""
+
+    @F.arrow_udf("double")
+    def unpacked(cells: pa.Array) -> pa.Array:
+        return pa.array(as_matrix(cells).ravel(), from_pandas=True)
+
+    width = np.dtype(float).itemsize
+    cell = SUMMARIES.index("lasts") * F.size("values") + number
+    return unpacked(F.substring("earlier", cell * width + 1, width))
 
 
 @dataclass(frozen=True)
@@ -156,27 +210,32 @@ class ImputationModel:
     def _standardised(self, values: np.ndarray) -> np.ndarray:
         return (values - self.centre) / np.where(self.spread >= TOLERANCE, self.spread, np.inf)
 
-    def _predictors(self, counts: np.ndarray, *earlier: np.ndarray) -> Iterator[np.ndarray]:
-        """For each feature in turn, the terms of its forecast. A level counts for more, the more values it rests on."""
-        *summaries, ages = earlier
+    def _own_terms(self, earlier: np.ndarray) -> np.ndarray:
+        """By term, row and feature: what a feature's past adds to its forecast.
+
+        The first term is its level, which also serves the other features and counts for more, the more values it has.
+        """
+        counts, *summaries, ages = np.hsplit(earlier, len(SUMMARIES))
         means, recent_means, lasts = map(self._standardised, summaries)
         levels, latest = means * counts / (counts + 1), lasts - means
-        own = np.nan_to_num([levels, means - levels, recent_means - means, latest, latest / (1 + ages / _RECENT_HOURS)])
-        return (np.hstack([own[0], own[:, :, number].T]) for number in range(len(self.features)))
+        own = np.array([levels, means - levels, recent_means - means, latest, latest / (1 + ages / _RECENT_HOURS)])
+        own[np.isnan(own)] = 0
+        return own
 
-    def _forecast_products(self, values: np.ndarray, *history: np.ndarray) -> np.ndarray:
-        by_feature = zip(self._predictors(*history), self._standardised(values).T, ~np.isnan(values).T, strict=True)
-        return np.array([products(terms[seen], target[seen]) for terms, target, seen in by_feature])
+    def _forecast_products(self, values: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        own, targets = self._own_terms(earlier), self._standardised(values)
+        measured = enumerate(map(np.flatnonzero, ~np.isnan(values).T))
+        return np.array([products(np.hstack([own[0, at], own[:, at, of].T]), targets[at, of]) for of, at in measured])
 
-    def _forecasts(self, *history: np.ndarray) -> np.ndarray:
-        by_feature = zip(self._predictors(*history), self.weights, strict=True)
-        return np.column_stack([weights[0] + terms @ weights[1:] for terms, weights in by_feature])
+    def _forecasts(self, earlier: np.ndarray) -> np.ndarray:
+        own, (constants, of_levels, of_own) = self._own_terms(earlier), np.split(self.weights.T, [1, -_OWN_TERMS])
+        return constants + own[0] @ of_levels + np.einsum("trf,tf->rf", own, of_own)
 
-    def _forecast_errors(self, values: np.ndarray, *history: np.ndarray) -> np.ndarray:
-        return self._standardised(values) - self._forecasts(*history)
+    def _forecast_errors(self, values: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        return self._standardised(values) - self._forecasts(earlier)
 
-    def _estimates(self, values: np.ndarray, *history: np.ndarray) -> np.ndarray:
-        forecasts = self._forecasts(*history)
+    def _estimates(self, values: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        forecasts = self._forecasts(earlier)
         weighted, _ = _weigh_by_precision(self._standardised(values) - forecasts, self.covariance)
         return np.clip(self.centre + self.spread * (forecasts + weighted @ self.covariance), self.lowest, self.highest)
 
@@ -205,12 +264,22 @@ def fit_covariance(errors: DataFrame, size: int, rounds: int) -> np.ndarray:
 
 
 def _weigh_by_precision(values: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row times the inverse covariance of the values that it has, and the sum of those inverses over the rows."""
-    patterns, owners, counts = np.unique(~np.isnan(values), axis=0, return_inverse=True, return_counts=True)
-    both_seen = patterns[:, :, None] & patterns[:, None, :]
-    precisions = np.linalg.inv(np.where(both_seen, covariance, np.eye(len(covariance)))) * both_seen
-    weighted = np.einsum("rij,rj->ri", precisions[owners.ravel()], np.nan_to_num(values))
-    return weighted, np.tensordot(counts, precisions, 1)
+    """Each row times the inverse covariance of the values that it has, and the sum of those inverses over the rows.
+
+    Rows with equally many values are solved together, in matrices of just that size.
+    """
+    seen, weighted, total = ~np.isnan(values), np.zeros(values.shape), np.zeros(covariance.size)
+    sizes, bits = seen.sum(axis=1), np.ascontiguousarray(np.packbits(seen, axis=1))
+    patterns = bits.view(f"S{bits.shape[1]}").ravel()
+    for size in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == size)
+        columns = np.nonzero(seen[rows])[1].reshape(-1, size)
+        _, first, owners, counts = np.unique(patterns[rows], return_index=True, return_inverse=True, return_counts=True)
+        cells = columns[first, :, None] * len(covariance) + columns[first, None, :]
+        precisions = np.linalg.inv(covariance.take(cells))
+        weighted[rows[:, None], columns] = np.einsum("rij,rj->ri", precisions[owners], values[rows[:, None], columns])
+        total += np.bincount(cells.ravel(), (counts[:, None, None] * precisions).ravel(), covariance.size)
+    return weighted, total.reshape(covariance.shape)
 
 
 def _invertible(covariance: np.ndarray) -> np.ndarray:

@@ -15,7 +15,9 @@ BLOCK_ROWS = 2048
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
-    """A column of equally long arrays of doubles as a matrix, with NaN for null."""
+    """A column of equally long arrays of doubles, or of the bytes of such arrays, as a matrix with NaN for null."""
+    if lists.type in (pa.binary(), pa.large_binary()):
+        return np.frombuffer(b"".join(lists.to_pylist())).reshape(len(lists), -1)
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 

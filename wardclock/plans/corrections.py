@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wardclock.catalogue import CHART, FEATURES, LAB, STANDARD_CATALOGUE, FeatureCatalogue
 from wardclock.operators.distributions import STAY_HOUR, hourly_panel
 from wardclock.operators.joins import join_within
+from wardclock.operators.partitions import tasks_for
 from wardclock.plans.extraction import (
     ADMISSION,
     COHORT_NAMES,
@@ -34,7 +35,7 @@ from wardclock.plans.extraction import (
     has_rule_and_number,
     select_cohort,
 )
-from wardclock.plans.updates import FEEDS, SPAN_COLUMNS, changed_columns, spans_to_redo
+from wardclock.plans.updates import FEEDS, SPAN_COLUMNS, changed_columns, spans_to_redo, touched_hours
 from wardclock.session import run_together
 from wardclock.settings import DEFAULT_SETTINGS, Settings
 from wardclock.sources.states import source_states
@@ -236,7 +237,12 @@ class CorrectableDataset:
             if name in self.panels:
                 changes = changes.where(has_rule_and_number(self.catalogue.for_table(name)))
             # The first version, which is by far the largest batch, withdraws nothing and so needs no shuffle.
-            changes = net_changes(changes) if batch else changes
+            if batch and (tasks := tasks_for(changes)):
+                # A row and its withdrawal lie in different files, so summing them where they are read saves nothing.
+                keys = [*_STAY_KEYS[name], ledger.time] if ledger.time else _STAY_KEYS[name]
+                changes = net_changes(changes.repartition(tasks, *keys)).hint("rebalance")
+            elif batch:
+                changes = net_changes(changes)
         ledger.commit(batch, changes)
 
     def _touched_stays(self, batch: int, changed: Collection[str]) -> DataFrame:
@@ -268,8 +274,7 @@ class CorrectableDataset:
         moved = stays.where(F.col("has_moved"))
         current = stays.where(F.col("is_current")).withColumnsRenamed(COHORT_NAMES)
         settled = current.where(~F.col("has_moved")).select(SPAN_COLUMNS)
-        touched = join_within(ledger.changes(batch), settled, on)
-        hours = stored(touched.select(*SPAN_COLUMNS, "hour").distinct(), "hours")
+        hours = stored(touched_hours(ledger.changes(batch), settled, on).distinct(), "hours")
         spans = spans_to_redo(current.where(F.col("has_moved")), hours)
 
         other_keys = [key for key in on if key != "stay_id"]
@@ -292,20 +297,29 @@ class CorrectableDataset:
         def source(name: str, days: Days | None = None) -> DataFrame:
             return standing_rows(self.ledgers[name].entries(batch, days).join(stays, _STAY_KEYS[name], "left_semi"))
 
+        def hours(panel: UpsertTable) -> DataFrame:
+            # The first version has each hour once, and all stays are due.
+            if not batch:
+                return panel.changes(batch).select(panel.schema.names)
+            return panel.read(batch, days).join(cohort, "stay_id", "left_semi")
+
         cohort = select_cohort(stays.where(F.col("is_current")), source("patients"), source("admissions"), settings)
         cohort = stored(cohort, "cohort")
         onsets = accept_onsets(source("sepsis3", near_days), cohort, settings)
         fresh = assemble_dataset(
             cohort,
-            *(panel.read(batch, days).join(cohort, "stay_id", "left_semi") for panel in self.panels.values()),
+            *map(hours, self.panels.values()),
             exposure_periods(source("antibiotic", near_days), cohort, settings),
             onsets.groupBy("stay_id").agg(F.min("sepsis_time").alias("sepsis_time")),
             settings,
         )
+        if not batch:
+            self.table.commit(batch, fresh.withColumn("revision_count", F.lit(0)))
+            return
 
         row, old, new = F.struct(fresh.columns), F.col("old"), F.col("new")
         before = self.table.read(batch - 1, days).join(stays, "stay_id", "left_semi")
-        is_revised = F.lit(batch > 0) & (old.isNull() | (changed_columns(fresh.dtypes) != ""))
+        is_revised = old.isNull() | (changed_columns(fresh.dtypes) != "")
         revisions = F.coalesce("revision_count", F.lit(0)) + is_revised.cast("int")
         differences = stored(
             fresh.select(*STAY_HOUR, row.alias("new"))
