@@ -16,6 +16,7 @@ from wardclock.functions import hour_number
 from wardclock.models import imputation
 from wardclock.models.imputation import ImputationModel, fit_covariance, impute_hourly_features, with_history
 from wardclock.models.lagged import SOURCES, lagged_feature_graph, learn_lagged_graph
+from wardclock.models.moments import as_bytes, as_matrix
 
 NAMES = list(FEATURES)
 HOURS = "stay_id bigint, hour timestamp_ntz, a double, b double, c double"
@@ -143,3 +144,24 @@ def test_the_graph_has_the_planted_edge_alone_and_pairs_only_adjacent_hours(spar
     graph = learn_lagged_graph(frame(spark, HOURS, records), "abc", "abc", absolute_penalty=0.1)
     assert graph.count() == 6
     assert rows(graph.where("coefficient != 0")) == [("a", "b", 30 * 97, pytest.approx(-0.9 / 1.01, abs=0.01))]
+
+
+def test_estimates_go_straight_into_the_filled_hours(spark, tmp_path, monkeypatch):
+    hospital, purposes, stored = Hospital(), [], imputation.stored
+    hospital.admit(1, "08:00", "20:00")
+    hospital.chart(1, "09:00", HEART_RATE, 70)
+
+    def noting(table, purpose, *options):
+        purposes.append(purpose)
+        return stored(table, purpose, *options)
+
+    monkeypatch.setattr(imputation, "stored", noting)
+    assert rows(impute_hourly_features(spark, hospital.write(tmp_path)).select("hr")) == [(70,)]
+    assert purposes == ["history", "errors"]
+
+
+def test_packed_rows_are_read_without_a_copy():
+    matrix = np.arange(12.0).reshape(4, 3)
+    for packed in (as_bytes(matrix), as_bytes(matrix).cast(pa.large_binary())):
+        middle = as_matrix(packed.slice(1, 2))
+        assert middle.tolist() == matrix[1:3].tolist() and np.shares_memory(middle, matrix)

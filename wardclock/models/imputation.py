@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from wardclock.catalogue import FEATURES
 from wardclock.functions import HOURS_BEFORE_1970, TOLERANCE, hour_number
-from wardclock.models.moments import BLOCK_ROWS, as_matrix, products, sum_over_rows
+from wardclock.models.moments import BLOCK_ROWS, as_bytes, as_matrix, products, sum_over_rows
 from wardclock.operators import partitions
 from wardclock.operators.distributions import STAY_HOUR
 from wardclock.plans.extraction import sepsis_dataset
@@ -41,6 +41,7 @@ SUMMARIES = ("counts", "means", "recent_means", "lasts", "ages")
 
 _RECENT_HOURS = 8
 _OWN_TERMS = 5
+_SUMMED_ROWS = 512
 
 # Ridge penalties, as a number of rows that speak against a term. Another feature needs far more evidence than a
 # feature's own past, and two features need to share some hours before their errors count as related.
@@ -51,6 +52,9 @@ _COVARIANCE_PENALTY = 50.0
 # The least variance of the errors in any direction, which keeps a feature that follows from others invertible.
 _MIN_VARIANCE = 0.01
 
+# Computed numbers hardly repeat, so Parquet would build a dictionary of them for each file and then give it up.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+
 
 def impute_hourly_features(spark: SparkSession, folder: Location, output: str | None = None) -> DataFrame:
     """The dataset's hours with every gap filled, and an estimate of one hidden cell per hour to measure the model by.
@@ -67,12 +71,13 @@ def impute_hourly_features(spark: SparkSession, folder: Location, output: str |
             F.array(*FEATURES)[turn].alias("hidden"),
             *(F.when(turn != number, F.col(name)).alias(name) for number, name in enumerate(FEATURES)),
         )
-        history = stored(with_history(masked, FEATURES), "history")
+        history = stored(with_history(masked, FEATURES), "history", _NO_DICTIONARY)
         model = ImputationModel.fit(history, FEATURES)
-        last = _last_value(F.col("turn")).alias("last")
-        estimated = stored(history.select(*STAY_HOUR, "turn", "hidden", "values", last, model.estimates()), "estimates")
-
         is_hiding, turn = F.col("hidden").isNotNull(), F.col("turn")
+        estimated = history.select(*STAY_HOUR, "turn", "hidden", "values", model.estimates())
+        # Estimating the rows with a hidden cell once more costs less than storing all estimates twice.
+        tested = history.where(is_hiding).select("turn", "hidden", _last_value(turn).alias("last"), model.estimates())
+
         filled = [
             F.coalesce(F.col("values")[number], F.when(turn == number, F.col("hidden")), F.col("estimates")[number])
             for number in range(len(FEATURES))
@@ -84,10 +89,10 @@ def impute_hourly_features(spark: SparkSession, folder: Location, output: str |
             F.when(is_hiding, F.lit(list(FEATURES))[turn]).alias("hidden_feature"),
             F.when(is_hiding, F.col("estimates")[turn]).alias("hidden_estimate"),
         )
-        results = {"hours": hours, "model": model.to_frame(spark), "errors": _hidden_errors(estimated, model)}
+        results = {"hours": hours, "model": model.to_frame(spark), "errors": _hidden_errors(tested, model)}
         for name, rows in results.items():
             with files.replacing(spark, f"{output}/{name}") as draft:
-                rows.write.parquet(draft)
+                rows.write.options(**_NO_DICTIONARY).parquet(draft)
     return spark.read.parquet(f"{output}/hours")
 
 
@@ -105,7 +110,7 @@ def with_history(hours: DataFrame, features: Sequence[str]) -> DataFrame:
         for stays in _whole_stays(batches):
             earlier = _sum_up_earlier(stays)
             for start in range(0, len(stays), BLOCK_ROWS):
-                packed = pa.array(map(np.ndarray.tobytes, earlier[start : start + BLOCK_ROWS]), pa.binary())
+                packed = as_bytes(earlier[start : start + BLOCK_ROWS])
                 yield stays.slice(start, BLOCK_ROWS).append_column("earlier", packed)
 
     in_order = partitions.spread(rows, "stay_id").sortWithinPartitions(STAY_HOUR)
@@ -113,14 +118,18 @@ def with_history(hours: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _whole_stays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted batches, cut anew so that none ends inside a stay."""
+    """Sorted batches, cut anew so that none ends inside a stay, and small enough for the processor's cache."""
     held = []
-    for batch in filter(len, batches):
-        (rows,) = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()
-        if last_start := _stay_bounds(rows)[-2]:
-            yield rows.slice(0, last_start)
-        held = [rows.slice(last_start)]
-    yield from held
+    for batch in batches:
+        for start in range(0, len(batch), _SUMMED_ROWS):
+            block = batch.slice(start, _SUMMED_ROWS)
+            last_start = _stay_bounds(block)[-2]
+            if last_start or (held and held[-1]["stay_id"][-1] != block["stay_id"][0]):
+                yield from pa.Table.from_batches([*held, block.slice(0, last_start)]).combine_chunks().to_batches()
+                held = []
+            held.append(block.slice(last_start))
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def _stay_bounds(rows: pa.RecordBatch) -> list[int]:
@@ -189,7 +198,7 @@ class ImputationModel:
         penalties = np.diag([_OWN_PENALTY, *[_OTHERS_PENALTY] * size, *[_OWN_PENALTY] * _OWN_TERMS])
         model = replace(model, weights=np.linalg.solve(sums[:, :-1, :-1] + penalties, sums[:, :-1, -1:])[..., 0])
         with work_folder(history.sparkSession):
-            errors = stored(history.select(_per_block(model._forecast_errors).alias("errors")), "errors")
+            errors = stored(history.select(_per_block(model._forecast_errors).alias("errors")), "errors", _NO_DICTIONARY)
             return replace(model, covariance=fit_covariance(errors, size, rounds))
 
     @classmethod
@@ -300,7 +309,7 @@ def _per_block(compute: Callable[..., np.ndarray]) -> Column:
     return computed(F.struct(*HISTORY))
 
 
-def _hidden_errors(estimated: DataFrame, model: ImputationModel) -> DataFrame:
+def _hidden_errors(tested: DataFrame, model: ImputationModel) -> DataFrame:
     """The mean absolute error on the hidden cells, in standard deviations, per ``feature`` and, under null, overall.
 
     Carrying forward takes the stay's last earlier value, or else the feature's mean.
@@ -309,7 +318,7 @@ def _hidden_errors(estimated: DataFrame, model: ImputationModel) -> DataFrame:
     feature, centre, spread = (F.lit(values.tolist())[turn] for values in (model.features, model.centre, model.spread))
     guesses = {"model_error": F.col("estimates")[turn], "carried_forward_error": F.coalesce("last", centre)}
     return (
-        estimated.where(F.col("hidden").isNotNull() & ~F.isnan(spread) & (spread >= TOLERANCE))
+        tested.where(~F.isnan(spread) & (spread >= TOLERANCE))
         .withColumn("feature", feature)
         .withColumns({name: F.abs(guess - F.col("hidden")) / spread for name, guess in guesses.items()})
         .rollup("feature")

@@ -17,10 +17,20 @@ BLOCK_ROWS = 2048
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """A column of equally long arrays of doubles, or of the bytes of such arrays, as a matrix with NaN for null."""
     if lists.type in (pa.binary(), pa.large_binary()):
-        return np.frombuffer(b"".join(lists.to_pylist())).reshape(len(lists), -1)
+        _, offsets, content = lists.buffers()
+        kind = np.int32 if lists.type == pa.binary() else np.int64
+        bounds = np.frombuffer(offsets, kind, lists.offset + len(lists) + 1)
+        return np.frombuffer(content[int(bounds[lists.offset]) : int(bounds[-1])]).reshape(len(lists), -1)
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def as_bytes(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix of doubles. Neither this nor ``as_matrix`` copies them."""
+    cells = np.ascontiguousarray(matrix, float)
+    offsets = np.arange(len(cells) + 1, dtype=np.int32) * np.int32(cells.shape[1] * cells.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(cells), [None, pa.py_buffer(offsets), pa.py_buffer(cells)])
+
+
 def sum_over_rows(rows: DataFrame, measure: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``measure`` over all blocks of ``rows``. It turns each column ``as_matrix`` into one array."""
 
