@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wardclock.catalogue import CHART, FEATURES, LAB, STANDARD_CATALOGUE, FeatureCatalogue
 from wardclock.operators.distributions import STAY_HOUR, hourly_panel
 from wardclock.operators.joins import join_within
-from wardclock.operators.partitions import tasks_for
+from wardclock.operators.partitions import merge_join, tasks_for
 from wardclock.plans.extraction import (
     ADMISSION,
     COHORT_NAMES,
@@ -283,7 +283,7 @@ class CorrectableDataset:
         readings = clean_measurements(events, self.catalogue.for_table(name))
         medians = hourly_panel(readings, self.catalogue.features(name), other_keys, weight="copies")
 
-        outdated = panel.read(batch - 1, touched_days(moved, "intime", "outtime")).join(moved, "stay_id", "left_semi")
+        outdated = panel.read_for(moved.select("stay_id"), batch - 1, touched_days(moved, "intime", "outtime"))
         panel.commit(batch, medians, deletes=outdated.select(STAY_HOUR).union(hours.select(STAY_HOUR)))
 
     def _redo_rows(self, batch: int, stays: DataFrame) -> None:
@@ -301,7 +301,7 @@ class CorrectableDataset:
             # The first version has each hour once, and all stays are due.
             if not batch:
                 return panel.changes(batch).select(panel.schema.names)
-            return panel.read(batch, days).join(cohort, "stay_id", "left_semi")
+            return panel.read_for(cohort.select("stay_id"), batch, days)
 
         cohort = select_cohort(stays.where(F.col("is_current")), source("patients"), source("admissions"), settings)
         cohort = stored(cohort, "cohort")
@@ -318,15 +318,13 @@ class CorrectableDataset:
             return
 
         row, old, new = F.struct(fresh.columns), F.col("old"), F.col("new")
-        before = self.table.read(batch - 1, days).join(stays, "stay_id", "left_semi")
+        before = self.table.read_for(stays.select("stay_id"), batch - 1, days)
         is_revised = old.isNull() | (changed_columns(fresh.dtypes) != "")
         revisions = F.coalesce("revision_count", F.lit(0)) + is_revised.cast("int")
-        differences = stored(
-            fresh.select(*STAY_HOUR, row.alias("new"))
-            .join(before.select(*STAY_HOUR, row.alias("old"), "revision_count"), STAY_HOUR, "full")
-            .where(~old.eqNullSafe(new))
-            .select(*STAY_HOUR, "new", revisions.alias("revision_count")),
-            "differences",
-        )
-        upserts = differences.where(new.isNotNull()).select("new.*", "revision_count")
-        self.table.commit(batch, upserts, deletes=differences.where(new.isNull()))
+        now = fresh.select(*STAY_HOUR, row.alias("new"))
+        earlier = before.select(*STAY_HOUR, row.alias("old"), "revision_count")
+        values = [new[name].alias(name) for name in fresh.columns if name not in STAY_HOUR]
+        differences = merge_join(now, earlier, STAY_HOUR, "full").where(~old.eqNullSafe(new))
+        revisions = F.when(new.isNotNull(), revisions).alias("revision_count")
+        rows = differences.select(*STAY_HOUR, *values, revisions, new.isNull().alias("is_gone"))
+        self.table.commit(batch, rows, deleted="is_gone")
