@@ -181,10 +181,10 @@ def test_a_large_delivery_is_stored_without_a_comparison_and_then_reconciled(spa
 
 
 def test_events_touch_each_hour_once_and_only_within_their_stay(either_session):
-    bounds = "stay_id long, icu_intime timestamp_ntz, icu_outtime timestamp_ntz, subject_id long, hadm_id long"
+    bounds = "stay_id bigint, icu_intime timestamp_ntz, icu_outtime timestamp_ntz, subject_id bigint, hadm_id bigint"
     stays = frame(either_session, bounds, [(stay, at("08:30"), at("12:30"), stay, stay) for stay in (1, 2)])
     times = {1: ["08:10", "08:30", "10:05", "10:10", "12:30", "12:50"], 2: ["07:00", "08:29", "12:31", "13:00"]}
     records = [(stay, at(time)) for stay in times for time in times[stay]] + [(None, at("09:00")), (2, None)]
-    events = frame(either_session, "stay_id long, charttime timestamp_ntz", records)
+    events = frame(either_session, "stay_id bigint, charttime timestamp_ntz", records)
     touched = touched_hours(events, stays, ["stay_id"]).select("stay_id", "hour")
     assert rows(touched) == [(1, at("08:00")), (1, at("10:00")), (1, at("12:00"))]

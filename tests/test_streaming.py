@@ -27,6 +27,7 @@ from tests.hospitals import (
 )
 from wardclock.catalogue import CHART, LAB
 from wardclock.models.logistic import LogisticModel, Scale
+from wardclock.plans import updates
 from wardclock.plans.updates import FEEDS
 from wardclock.sources.tables import COLUMN_TYPES, SCHEMAS
 from wardclock.specs import spec_sql
@@ -131,12 +132,12 @@ def test_a_batch_of_one_reading_among_many_stays_handles_only_its_own(without_br
         feed = spark.readStream.schema(SCHEMAS[CHART]).parquet(f"{tmp_path}/{CHART}")
         panels.maintain_vitals_hourly(feed, sources, f"{tmp_path}/out").awaitTermination()
 
-    def join_and_note(events, stays, on, join=panels.join_within):
+    def join_and_note(events, stays, on, join=updates.join_within):
         settled.append(rows(stays.select("stay_id")))
         return join(events, stays, on)
 
     deliver("0.parquet", hospital.tables[CHART][:-1])
-    monkeypatch.setattr(panels, "join_within", join_and_note)
+    monkeypatch.setattr(updates, "join_within", join_and_note)
     monkeypatch.delattr("wardclock.streaming.feeds.select_cohort")
     deliver("1.parquet", hospital.tables[CHART][-1:])
     assert settled == [[(7,)]]
