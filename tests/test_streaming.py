@@ -132,9 +132,9 @@ def test_a_batch_of_one_reading_among_many_stays_handles_only_its_own(without_br
         feed = spark.readStream.schema(SCHEMAS[CHART]).parquet(f"{tmp_path}/{CHART}")
         panels.maintain_vitals_hourly(feed, sources, f"{tmp_path}/out").awaitTermination()
 
-    def join_and_note(events, stays, on, join=updates.join_within):
+    def join_and_note(events, stays, on, join=updates.join_within, **options):
         settled.append(rows(stays.select("stay_id")))
-        return join(events, stays, on)
+        return join(events, stays, on, **options)
 
     deliver("0.parquet", hospital.tables[CHART][:-1])
     monkeypatch.setattr(updates, "join_within", join_and_note)
