@@ -104,8 +104,15 @@ def test_a_merge_broadcasts_no_table_of_hours(spark, tmp_path, plan_of, monkeypa
     hospital.chart(1, "09:00", HEART_RATE, 70)
     tables = open_sources(spark, hospital.write(tmp_path))
     dataset, written = updates.MaintainedDataset(spark, f"{tmp_path}/dataset"), []
-    monkeypatch.setattr(dataset.table, "commit", lambda _, new, deletes: written.extend(map(plan_of, [new, deletes])))
-    dataset.merge(0, **tables)
+    commit = dataset.table.commit
+
+    def record(batch, new, deletes=None, deleted=None):
+        written.extend(plan_of(changes) for changes in (new, deletes) if changes is not None)
+        commit(batch, new, deletes, deleted)
+
+    monkeypatch.setattr(dataset.table, "commit", record)
+    for batch in (0, 1):
+        dataset.merge(batch, **tables)
     joins = [step for plan in written for step in plan.split("\n\n") if re.search(r"Right keys.*hour#", step)]
     assert joins
     assert not [step for step in joins if "Broadcast" in step]
