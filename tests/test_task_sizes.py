@@ -158,3 +158,21 @@ def test_both_published_copies_are_sorted_in_tasks_of_a_fixed_size(small_tasks,
     assert len(table.inputFiles()) == len(companion.inputFiles()) == tasks_for(dataset) > 2
     in_files = with_stored_position(table).orderBy("stored_position").drop("stored_position")
     assert list(map(tuple, in_files.collect())) == rows(companion.select(dataset.columns)) == rows(dataset)
+
+
+def test_a_large_panel_sorts_its_readings_without_a_hash_table_of_their_values(readings):
+    large, small = (hourly_panel(table, ["hr", "sbp"]) for table in readings)
+    assert set(re.findall(r"Aggregate\(keys=\[(.*?)\]", plan_of(large))) == {"stay_id, hour"}
+    assert rows(large) == rows(small) != []
+
+
+@pytest.mark.parametrize(
+    ("values", "median"),
+    [([None], None), ([5, 5], 5), ([None, 1, 2], 1.5), ([1, 1, None, 9], 1), ([7, 1, 7, 9], 7), ([1, 1, 4, 4], 2.5)],
+)
+def test_the_median_of_a_large_panel_allows_for_equal_and_masked_values(small_tasks, tmp_path, values, median):
+    listed = ", ".join("NULL" if value is None else str(value) for value in values)
+    value = f"double(array({listed})[id % {len(values)}]) AS value"
+    table = as_table(small_tasks, tmp_path, f"id DIV {len(values)} AS stay_id", "0 AS hour", "'hr' AS feature", value)
+    assert tasks_for(table)
+    assert rows(hourly_panel(table, ["hr"]).groupBy("hr").count()) == [(median, 6000 // len(values))]
