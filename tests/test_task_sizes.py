@@ -176,3 +176,9 @@ def test_the_median_of_a_large_panel_allows_for_equal_and_masked_values(small_ta
     table = as_table(small_tasks, tmp_path, f"id DIV {len(values)} AS stay_id", "0 AS hour", "'hr' AS feature", value)
     assert tasks_for(table)
     assert rows(hourly_panel(table, ["hr"]).groupBy("hr").count()) == [(median, 6000 // len(values))]
+
+
+def test_the_stays_are_dealt_into_the_tasks_of_their_hours(small_tasks, disorderly_tables):
+    plan = plan_of(sepsis_dataset_point_in_time(small_tasks, disorderly_tables))
+    of_hours, of_stays = re.findall(r"hashpartitioning\(stay_id, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert of_hours == of_stays
